@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.operators.joins import balanced_join
 
-# Words in more texts than this do not tell topics apart, and words in fewer are too rare to mark one.
-MAX_TEXT_SHARE = 0.4
+# Words in a smaller share of the texts are too rare to mark a topic.
 MIN_TEXT_SHARE = 0.005
 # The length of a topic's centre, which is the only thing that every task has to hold.
 VOCABULARY_SIZE = 2**15
+MAX_PASSES = 20
 TOP_WORDS = 5
 SEED = 7
 
 
-def _assign(texts: DataFrame, n_texts: int, topics: int) -> DataFrame:
-    """Add ``topic`` to rows with ``words``. Texts without a word that tells them apart share one topic."""
-    fewest, most = max(2, round(MIN_TEXT_SHARE * n_texts)), max(2, round(MAX_TEXT_SHARE * n_texts))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=fewest, maxDF=most, vocabSize=VOCABULARY_SIZE)
-    counted = counter.fit(texts).transform(texts)
-    if not n_texts or not counted.first()["counts"].size:
-        return texts.withColumn("topic", F.lit(0))
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=topics, seed=SEED, maxIter=12, tol=0.01, predictionCol="topic").fit(vectors)
-    return model.transform(vectors).select(*texts.columns, "topic")
+def _assign(texts: DataFrame, topics: int) -> DataFrame:
+    """Add ``topic`` to rows with ``words``.
+
+    Cosine distance is undefined for a vector of zeros. So every text also gets an empty word,
+    and one wordless row in the training set keeps that word's weight just above zero.
+    """
+    marked = texts.withColumn("terms", F.array_append("words", ""))
+    corpus = marked.select("terms").union(texts.sparkSession.range(1, numPartitions=1).select(F.array()))
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=MIN_TEXT_SHARE, vocabSize=VOCABULARY_SIZE)
+    vectors = Pipeline(stages=[counter, IDF(inputCol="counts", outputCol="features")]).fit(corpus).transform(marked)
+    clusters = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic")
+    return clusters.fit(vectors).transform(vectors).select(*texts.columns, "topic")
 
 
 def _top_words(assigned: DataFrame) -> DataFrame:
@@ -45,6 +47,7 @@ def _top_words(assigned: DataFrame) -> DataFrame:
 def cluster_topics(texts: DataFrame, key: str, topics: int) -> DataFrame:
     """(key, topic, top_words) for each row of (key, words); both are null for a text without words."""
     texts, found = scratch.materialize_measured(texts, worded=F.expr("count_if(size(words) > 0)"))
-    assigned = _assign(texts.where("size(words) > 0"), found["worded"], topics)
+    worded = texts.where("size(words) > 0")
+    assigned = _assign(worded, topics) if found["worded"] else worded.withColumn("topic", F.lit(0))
     described = balanced_join(assigned, _top_words(assigned), "topic").select(key, "topic", "top_words")
     return described.unionByName(texts.where("size(words) = 0").select(key), allowMissingColumns=True)

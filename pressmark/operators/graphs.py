@@ -13,10 +13,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.operators.joins import balanced_join, lookup, stack
+from pressmark.operators.joins import balanced_join, broadcast_if_small, lookup, stack
 from pressmark.scratch import materialize, materialize_measured
 
 STEPS_PER_PASS = 5
+# The bytes that a row of a broadcast takes beyond its two node names.
+ROW_OVERHEAD = 64
 
 
 def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,89 +28,63 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return every.groupBy("node").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
 
 
+def _fixed_links(links: DataFrame) -> DataFrame:
+    """Store the links that every step joins. If they measure small, one broadcast serves a whole pass."""
+    size = F.expr(f"sum(octet_length(string(source)) + octet_length(string(target)) + {ROW_OVERHEAD})")
+    links, measured = materialize_measured(links, size=size)
+    return broadcast_if_small(links, measured["size"] or 0)
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(node, n_in, n_out, score) with each score within ``tolerance`` of its PageRank, relatively.
 
     Edges are distinct and join different nodes. The ranks are proportional to the solution of
-    ``score = jump + damping * inflow`` for any positive ``jump``, so the loop needs no separate sum
-    over dead ends: it only retunes ``jump`` after each pass to keep the total steady, which speeds
-    it up. Once no score moves by more than a fraction of ``jump`` in a step, no score is off by
-    more than that fraction of itself.
+    ``score = 1 + damping * inflow``, so no step needs a sum over the dead ends. Once no score
+    moves by more than some small amount in a step, none is off by more than that share of itself.
+    Between passes all scores are rescaled to the level at which their total would hold steady,
+    which removes the slowest part of the error.
     """
     edges = materialize(edges.select("source", "target"))
-    sized, graph = materialize_measured(degrees(nodes, edges), nodes=F.count("*"))
+    sized = degrees(nodes, edges)
     # A link of share 0 from each node to itself keeps the node, and its last score, in every step.
     shares = balanced_join(edges, sized.selectExpr("node AS source", "n_out"), "source")
-    links = materialize(shares.selectExpr("source", "target", "1 / n_out AS share").union(sized.selectExpr("node", "node", "0")))
+    links = _fixed_links(shares.selectExpr("source", "target", "1 / n_out AS share").union(nodes.selectExpr("node", "node", "0")))
 
-    inflow = F.sum(F.col("score") * F.col("share")) * damping
-    previous = F.expr("max(IF(share = 0, score, NULL)) AS previous")
-    ranks, jump, total = sized.selectExpr("node AS target", "1.0D AS score"), 1 - damping, 1.0
-    while graph["nodes"]:
-        score = (inflow + jump).alias("score")
+    score = F.expr(f"1 + {damping}D * sum(score * share) AS score")
+    move = F.expr(f"1 + {damping}D * sum(score * share) - sum(IF(share = 0, score, 0)) AS move")
+    measures = {"nodes": F.count("*"), "total": F.sum("score"), "drift": F.sum("move"), "largest_move": F.max(F.abs("move"))}
+    ranks = links.where("share = 0").selectExpr("target", f"{1 / (1 - damping)}D AS score")
+    while True:
         for _ in range(STEPS_PER_PASS):
-            sent = balanced_join(links, ranks.selectExpr("target AS source", "score"), "source")
-            ranks = sent.groupBy("target").agg(score, previous)
-        ranks, last = materialize_measured(
-            ranks, total=F.sum("score"), before=F.sum("previous"), move=F.expr("max(abs(score - previous))")
-        )
-        total = last["total"]
+            sent = balanced_join(ranks.selectExpr("target AS source", "score"), links, "source")
+            ranks = sent.groupBy("target").agg(score, move)
+        ranks, last = materialize_measured(ranks, **measures)
         # Dividing by the total, which has an error of its own, can double a score's error.
-        if last["move"] <= jump * tolerance / (2 + tolerance):
-            break
-        jump = (jump - (total - last["before"]) / graph["nodes"]) * total / last["before"]
-    return sized.join(ranks.select(F.col("target").alias("node"), (F.col("score") / total).alias("score")), "node")
+        if not last["nodes"] or last["largest_move"] <= tolerance / (2 + tolerance):
+            return sized.join(ranks.select(F.col("target").alias("node"), (F.col("score") / last["total"]).alias("score")), "node")
+        ranks = ranks.withColumn("score", F.col("score") * (1 - last["drift"] / last["total"]) / (1 - last["drift"] / last["nodes"]))
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, depth, start) for each node that can be reached from the ``node`` values of ``starts``.
 
     ``depth`` is the least number of edges from any start, and ``start`` the least start that near.
+    Only the nodes that the last pass ended on are expanded in the next.
     """
-    edges = materialize(edges.selectExpr("source", "target", "1 AS length"))
-    reached = starts.distinct().selectExpr("node AS target", "(0 AS depth, node AS start) AS best")
-    # An edge of length 0 from each node to itself keeps what is known through every step.
-    stays = edges.select("target").union(starts).distinct().selectExpr("target", "target", "0")
-    links = materialize(edges.union(stays))
-    best = F.expr("min((best.depth + length AS depth, best.start AS start)) AS best")
-    for steps in count(STEPS_PER_PASS, STEPS_PER_PASS):
+    links = _fixed_links(edges.select("source", "target"))
+    nearest = F.min("best").alias("best")
+    reached = frontier = starts.selectExpr("node AS source", "(0 AS depth, node AS start) AS best").distinct()
+    for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
+        waves = [reached]
         for _ in range(STEPS_PER_PASS):
-            reached = balanced_join(links, reached.toDF("source", "best"), "source").groupBy("target").agg(best)
-        reached, found = materialize_measured(reached, deepest=F.max("best.depth"))
-        if found["deepest"] != steps:
-            return reached.selectExpr("target AS node", "best.*")
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Each edge between different nodes once in either direction."""
-    both = "inline(array((source AS source, target AS target), (target AS source, source AS target)))"
-    return edges.where("source != target").selectExpr(both).distinct()
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(node, component) for each node with an edge to another; the component is one of its nodes.
-
-    In each pass every node joins whichever of itself and its neighbours has the least hash, and
-    the graph is contracted. A constant share of the nodes goes each time, so even a long chain
-    takes only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", ICDE 2020).
-    """
-    merges = []
-    for seed in count():
-        edges, graph = materialize_measured(_undirected(edges), edges=F.count("*"))
-        if not graph["edges"]:
-            break
-        ranked = (f"(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("source", "target"))
-        leaders = materialize(edges.groupBy("source").agg(F.expr(f"min(least({', '.join(ranked)})).node AS leader")))
-        merges.append(leaders)
-        for _ in ("source", "target"):
-            edges = balanced_join(edges, leaders, "source").selectExpr("target AS source", "leader AS target")
-
-    labels = (merges.pop() if merges else edges).toDF("node", "component")
-    for leaders in reversed(merges):
-        labelled = lookup(leaders, labels.toDF("leader", "component"), "leader")
-        labels = labelled.selectExpr("source AS node", "coalesce(component, leader) AS component")
-    return labels
+            onward = balanced_join(frontier, links, "source")
+            onward = onward.selectExpr("target AS source", "(best.depth + 1 AS depth, best.start AS start) AS best")
+            frontier = onward.groupBy("source").agg(nearest)
+            waves.append(frontier)
+        reached, found = materialize_measured(stack(waves).groupBy("source").agg(nearest), deepest=F.max("best.depth"))
+        if found["deepest"] != depth:
+            return reached.selectExpr("source AS node", "best.*")
+        frontier = reached.where(F.col("best.depth") == depth)
 
 
 def chain_ends(steps: DataFrame, max_hops: int | None = None) -> DataFrame:

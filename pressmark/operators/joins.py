@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side only if its size is under the session's
-threshold, and otherwise shuffles and splits the hot partitions.
+A side is broadcast only if its size is under the session's threshold. Beyond that, Spark shuffles
+both sides and splits the hot partitions.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -16,6 +17,7 @@ from pressmark import scratch
 from pressmark.functions.columns import named, quoted
 
 Keys = str | Sequence[str]
+BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
 def _names(keys: Keys) -> list[str]:
@@ -27,6 +29,13 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark the rows for broadcast if their measured size is within the session's threshold."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return F.broadcast(rows) if measured_bytes <= int(number) * BYTE_UNITS[unit] else rows
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An inner or left equi-join in the shape that lets Spark split a hot key over many tasks.
 

@@ -74,7 +74,8 @@ def count_in_spans(events: DataFrame, spans: DataFrame, by: str) -> DataFrame:
 
     cells = hits.selectExpr(*cell, "1 AS n").union(probes.selectExpr(*cell, "0 AS n"))
     cells = cells.groupBy(*cell).agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("is_probed"))
-    siblings = Window.partitionBy(by, "level", F.shiftright("tick", TICK_BITS)).orderBy("tick")
+    coarser_tick = F.when(F.col("level") < TICK_LEVELS - 1, F.shiftright("tick", TICK_BITS))
+    siblings = Window.partitionBy(by, "level", coarser_tick).orderBy("tick")
     earlier = cells.withColumn("earlier", F.sum("n").over(siblings) - F.col("n")).where("is_probed").select(*cell, "earlier")
     return balanced_join(probes, earlier, cell).groupBy(*span_key).agg(F.expr("sum(sign * earlier) AS n"))
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pressmark import scratch
 from pressmark.functions import text, times, variants
 from pressmark.functions.columns import named
-from pressmark.operators import charts, graphs
+from pressmark.operators import charts
+from pressmark.operators.components import components
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import balanced_join, flag_matches, lookup, with_group_totals
 from pressmark.sources.tables import Database
@@ -90,8 +91,8 @@ def chart_families(spark: SparkSession, folder: str) -> DataFrame:
     """
     sets = charts.with_variable_ids(Database(spark, folder)["charts"])
     sets = scratch.materialize(sets.selectExpr("chart_id", "get(variable_ids, 0) AS node", "variable_ids"))
-    components = graphs.components(sets.selectExpr("node AS source", "explode(variable_ids) AS target"))
-    members = lookup(sets, components, "node").selectExpr(
+    connected = components(sets.selectExpr("node AS source", "explode(variable_ids) AS target"))
+    members = lookup(sets, connected, "node").selectExpr(
         "chart_id", "(coalesce(component, node) AS variable, IF(node IS NULL, chart_id, NULL) AS lone_chart) AS family"
     )
     return with_group_totals(members, "family", family_id=F.min("chart_id"), n_charts=F.count("*")).drop("family")

@@ -62,7 +62,7 @@ def build_snapshot(spark: SparkSession, folder: str, output: str | None = None,
 
 
 def publish_public_snapshot(
-    spark: SparkSession, folder: str, output: str | None = None, policy: publishing.Policy = publishing.PUBLIC_POLICY
+    spark: SparkSession, folder: str, output: str | None = None, *, policy: publishing.Policy = publishing.PUBLIC_POLICY
 ) -> DataFrame:
     """Write the public copy of a snapshot; returns (table_name, column_name, n_rows, n_filled) of the copy.
 
@@ -77,7 +77,7 @@ def publish_public_snapshot(
     return audits.column_profile(written).select("table_name", "column_name", "n_rows", "n_filled")
 
 
-def open_snapshot_catalogue(spark: SparkSession, folder: str, catalog: Catalog = EDITORIAL) -> DataFrame:
+def open_snapshot_catalogue(spark: SparkSession, folder: str, *, catalog: Catalog = EDITORIAL) -> DataFrame:
     """Offer a snapshot's tables to SQL by name, and list each column with its type, size and role.
 
     Annotations that name a table or column which the snapshot lacks are logged as warnings.

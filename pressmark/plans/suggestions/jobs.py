@@ -36,6 +36,8 @@ def learn_post_type(spark: SparkSession, folder: str, held_out_from: str = "2024
     model = WordClassifier.train(docs.where("is_example").selectExpr("words", "post_type AS label"), smoothing=2)
 
     untyped = posts.legacy_rows(db.for_parsing("posts"), _legacy_words()).unionByName(docs.where("NOT is_example").drop("is_example"))
+    if not model.n_examples:
+        return untyped.selectExpr(*POST_KEY, "string(NULL) AS predicted_type", "double(NULL) AS confidence")
     return model.rank_labels(untyped, POST_KEY, 1).selectExpr(*POST_KEY, "label AS predicted_type", "score AS confidence")
 
 

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pressmark.errors import PressmarkError
+from pressmark.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +32,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for use by several branches or loop passes."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, for use by several branches or loop passes.
+
+    Unlike a checkpoint, a written table has a true size, so Spark plans the joins that follow on
+    facts, and its estimates do not compound from pass to pass. The table gets a folder of its own,
+    which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "intermediate"))
+    rows.write.parquet(folder.uri)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

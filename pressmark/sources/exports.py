@@ -28,6 +28,8 @@ def _options(file_format: str) -> dict[str, str]:
 
 def write_export(rows: DataFrame, file_format: str, root: str) -> str:
     """Export the rows and return the folder of the files. Once whole, they replace the last export."""
+    if file_format == "csv" and len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
+        raise ValueError("a null in the only column would be a blank line of CSV, which readers skip; add the key")
     with Versions(rows.sparkSession, root).writing() as version:
         rows.write.format(file_format).options(**_options(file_format)).save(version.folder)
     return version.folder

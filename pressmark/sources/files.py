@@ -27,10 +27,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
-    def size(self, relative: str) -> int:
-        """The bytes in all files at or below a path."""
-        return self._system.getContentSummary(self._path(relative)).getLength()
-
     def touch(self, relative: str) -> None:
         """Create an empty file, and fail if there is one already."""
         self._system.create(self._path(relative), False).close()
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run has just made."""
+        self._system.deleteOnExit(self._path(""))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import takewhile
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,21 +36,17 @@ class RunningTable:
         self._current = Versions(spark, f"{root}/current")
 
     def next_batch(self) -> int:
-        return max(self._changes.next_number(), self._current.next_number())
+        return max((version.number for version in self._newest()), default=0) + 1
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the batch was applied already. Batches are applied in rising order."""
-        newest = (next(versions.newest_first(), None) for versions in (self._changes, self._current))
-        return any(version and version.number >= batch for version in newest)
-
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Store the changes of a batch, unless it was applied already."""
-        if self.has_batch(batch):
-            return
+    def apply(self, batch: int, changes: DataFrame) -> bool:
+        """Store the changes of a batch, unless that was done already. Batches come in rising order."""
+        if any(version.number >= batch for version in self._newest()):
+            return False
         with self._changes.writing(batch) as version:
             changes.write.parquet(version.folder)
         if len(self._parts()[1]) >= self._max_pending:
             self.compact()
+        return True
 
     def read(self) -> DataFrame:
         return self._rows(*self._parts())
@@ -64,6 +60,9 @@ class RunningTable:
             base = version
         return self._rows(base, [])
 
+    def _newest(self) -> list[Version]:
+        return [version for versions in (self._changes, self._current) for version in islice(versions.newest_first(), 1)]
+
     def _parts(self) -> tuple[Version | None, list[Version]]:
         """The newest compacted version, and the changes since, newest first."""
         base = next(self._current.newest_first(), None)

@@ -76,6 +76,8 @@ def read_cells(
     spark: SparkSession, files: Sequence[str], spec: TableSpec, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The declared columns of a table in all the files, each cell as the bytes of its text."""
+    if not files:
+        raise ValueError("there is no SQLite file to import")
     table, names = quoted(spec.name), list(spec.columns)
     paths = spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
     starts = paths.mapInArrow(partial(_range_starts, table=table, size=rows_per_task), "path string, start bigint")

@@ -48,6 +48,8 @@ class Database:
         return self._files.exists(name + SUFFIX)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.catalog:
+            raise ValueError(f"unknown table {name!r}; the tables are {', '.join(self.catalog)}")
         if name not in self._opened:
             self._opened[name] = self.spark.read.schema(self.catalog[name].ddl).parquet(table_path(self.folder, name))
         return self._opened[name]

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: file sources, checkpoints and an exactly-once table sink."""
+"""What all streaming jobs share: file sources, checkpoints, a quarantine and an exactly-once table."""
 
 from __future__ import annotations
 
@@ -18,12 +18,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-def read_arrivals(spark: SparkSession, table: str, landing: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(ALL_TABLES[table].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+FILES_PER_BATCH = 1000
+POLL_SECONDS = 5
 
 
 @contextmanager
@@ -40,19 +38,27 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 
 
 class StreamJob(ABC):
-    """Keeps one :class:`RunningTable` under ``folder`` current.
+    """Keeps a :class:`RunningTable` of ``schema`` under ``output`` current with the table ``source``.
 
     Spark's checkpoint fixes the rows of each numbered batch, and the table takes each number once.
-    A job that stops at any point therefore resumes without losing or doubling a row.
+    A job that stops at any point therefore resumes without losing or doubling a row. Arrivals that
+    fail the SQL condition ``usable``, which must never be null, are set aside in a quarantine table.
     """
 
+    source: str
     schema: str
+    usable: str | None = None
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
-        self.folder = folder
-        self.table = RunningTable(spark, f"{folder}/table", self.schema, self.merge)
+        self.output = output
+        self.files_per_batch = files_per_batch
+        self.table = RunningTable(spark, f"{output}/table", self.schema, self.merge)
+
+    def arrivals(self, landing: str) -> DataFrame:
+        """The stream that the job follows."""
+        return self.read_stream(landing, self.source)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, including any step with state."""
@@ -70,45 +76,44 @@ class StreamJob(ABC):
         """The stored table as of the last finished batch."""
         return self.table.read()
 
-    def store_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.apply(number, self.changes(batch))
+    def quarantined(self) -> DataFrame:
+        """The rows that were set aside, as they arrived."""
+        return self.spark.read.schema(ALL_TABLES[self.source].ddl).parquet(f"{self.output}/quarantine")
+
+    def read_stream(self, landing: str, table: str) -> DataFrame:
+        """The Parquet files that land in ``LANDING/TABLE``, with the table's declared schema."""
+        reader = self.spark.readStream.schema(ALL_TABLES[table].ddl).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(f"{landing}/{table}")
 
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if self.table.has_batch(number):
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        if not self.table.apply(number, self.changes(batch)):
             # Spark saves a batch's state only if the batch is consumed, even when it is a replay.
             batch.write.format("noop").mode("append").save()
-        else:
-            self.store_batch(batch, number)
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, landing: str, interval: str | None = None) -> list[StreamingQuery]:
         """Process arrivals every ``interval``, such as "1 minute", or without one until none are left."""
+        arrivals = self.arrivals(landing)
+        prepared = self.prepare(arrivals.where(self.usable or "true"))
+        writers = {"table": prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)}
+        if self.usable:
+            unusable = arrivals.where(f"NOT ({self.usable})")
+            writers["quarantine"] = unusable.writeStream.format("parquet").option("path", f"{self.output}/quarantine")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _unless_set(self.spark, STATE_SETTINGS):
-            return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
-
-    def catch_up(self, arrivals: DataFrame, compact: bool = False) -> DataFrame:
-        """Process all that has arrived since the last run, and return the result."""
-        self.start(arrivals).awaitTermination()
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoints/{name}")
+                for name, writer in writers.items()
+            ]
+
+    def run(self, landing: str, interval: str | None = None, compact: bool = False) -> DataFrame:
+        """Start the job, wait until it ends, and return the result. A failure of one part stops the other."""
+        running = self.start(landing, interval)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        finally:
+            for query in running:
+                query.stop()
         if compact:
             self.table.compact()
         return self.result()
-
-
-class QuarantiningJob(StreamJob):
-    """A job that sets aside the rows of ``source_table`` that fail the SQL condition ``usable``."""
-
-    source_table: str
-    usable: str
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.quarantine = RunningTable(spark, f"{folder}/quarantine", ALL_TABLES[self.source_table].ddl, lambda rows: rows)
-
-    def store_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            self.quarantine.apply(number, batch.where(f"({self.usable}) IS NOT TRUE"))
-            super().store_batch(batch.where(self.usable), number)
-        finally:
-            batch.unpersist()

@@ -19,10 +19,9 @@ class LivePosts(StreamJob):
 
     schema = DERIVED["posts_unified"].ddl
 
-    @staticmethod
-    def arrivals(legacy: DataFrame, gdocs: DataFrame) -> DataFrame:
-        """The published rows of the two systems' streams, as the one stream that the job takes."""
-        return posts.legacy_rows(published_only(legacy)).unionByName(posts.document_rows(published_only(gdocs)))
+    def arrivals(self, landing: str) -> DataFrame:
+        legacy, gdocs = (published_only(self.read_stream(landing, table)) for table in ("posts", "posts_gdocs"))
+        return posts.legacy_rows(legacy).unionByName(posts.document_rows(gdocs))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         documents = rows.where("gdoc_id IS NOT NULL")

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from pressmark.catalog import OBSERVATIONS
 from pressmark.operators import series, statistics
-from pressmark.streaming.job import QuarantiningJob, StreamJob
+from pressmark.streaming.job import StreamJob
 
 
-class CurrentValues(QuarantiningJob):
+class CurrentValues(StreamJob):
     """One observation per variable, entity and year, in which revisions replace what they revise.
 
     The latest load wins, and within it the greatest finite value. That is a maximum, so neither
     the order of the batches nor a repeated batch matters. Rows with an incomplete key are quarantined.
     """
 
+    source = "data_values"
     schema = OBSERVATIONS["data_values"].ddl
-    source_table = "data_values"
     usable = series.HAS_WHOLE_KEY
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ class LiveVariableStatistics(StreamJob):
     Each batch stores the variables that it touched. Their row counts only grow, which tells the newest.
     """
 
+    source = "data_values"
     schema = (
         "variable_id bigint, n_rows bigint, n_values bigint, min_year int, max_year int, min_value double, "
         "max_value double, mean_value double, stddev_value double, last_loaded_at timestamp_ntz"

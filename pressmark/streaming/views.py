@@ -14,22 +14,22 @@ from pressmark.functions import times
 from pressmark.operators import posts, redirects, traffic
 from pressmark.operators.joins import without_match
 from pressmark.sources.tables import Database
-from pressmark.streaming.job import QuarantiningJob, StreamJob
+from pressmark.streaming.job import FILES_PER_BATCH, StreamJob
 
 
-class DailyPageViews(QuarantiningJob):
+class DailyPageViews(StreamJob):
     """Views per day and page. Views without a time are quarantined; those without a page get a null slug."""
 
+    source = "pageviews"
     schema = "day date, slug string, n_views bigint"
-    source_table = "pageviews"
     usable = "viewed_at IS NOT NULL"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.dropDuplicates(["view_id"])
+        views = traffic.with_slug(arrivals).select("view_id", times.day("viewed_at").alias("day"), "slug")
+        return views.dropDuplicates(["view_id"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        days = traffic.with_slug(batch).groupBy(times.day("viewed_at").alias("day"), "slug")
-        return days.agg(F.count("*").alias("n_views"))
+        return batch.groupBy("day", "slug").agg(F.count("*").alias("n_views"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "slug").agg(F.sum("n_views").alias("n_views"))
@@ -41,10 +41,11 @@ class DeadPageHits(StreamJob):
     The known addresses are worked out once per run, and only the views that miss them enter the state.
     """
 
+    source = "pageviews"
     schema = "slug string, n_views bigint, first_viewed_at timestamp_ntz, last_viewed_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str, editorial: Database):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output: str, editorial: Database, files_per_batch: int = FILES_PER_BATCH):
+        super().__init__(spark, output, files_per_batch)
         self.editorial = editorial
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ class VisitSessions(StreamJob):
     still extends its session or unites two. Spark's session windows would drop it at the watermark.
     """
 
+    source = "pageviews"
     schema = (
         "visitor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "n_views bigint, entry_path string, entry_view_id bigint"
