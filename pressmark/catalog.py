@@ -207,6 +207,57 @@ DERIVED = catalog_of(
     ),
 )
 
+
+def _tag_bridge(item: str) -> TableSpec:
+    columns = {f"{item}_id": "bigint", "tag_id": "bigint"}
+    parents = {f"{item}_id": f"{item}s", "tag_id": "tags"}
+    return TableSpec(f"{item}_tags", f"Which {item} carries which tag.", columns, parents=parents)
+
+
+# Relations that no snapshot stores. They are computed when someone asks for them by name.
+VIEWS = catalog_of(
+    TableSpec(
+        "posts_unified_with_content",
+        "The pages that readers see, with their parsed document and their markdown.",
+        {**DERIVED["posts_unified"].columns, "archieml": "string", "markdown": "string"},
+    ),
+    TableSpec(
+        "variable_statistics",
+        "Counts, spans and averages of each variable's observations.",
+        {
+            "variable_id": "bigint",
+            "n_rows": "bigint",
+            "n_values": "bigint",
+            "n_entities": "bigint",
+            "min_year": "int",
+            "max_year": "int",
+            "min_value": "double",
+            "max_value": "double",
+            "mean_value": "double",
+            "stddev_value": "double",
+            "median_value": "double",
+        },
+        key="variable_id",
+        parents={"variable_id": "variables"},
+    ),
+    TableSpec(
+        "chart_slug_redirects",
+        "Former slugs of charts.",
+        {"redirect_id": "bigint", "slug": "string", "chart_id": "bigint"},
+        key="redirect_id",
+        sort_descending="redirect_id",
+        parents={"chart_id": "charts"},
+    ),
+    TableSpec(
+        "namespaces",
+        "Groups of datasets: the publisher's own uploads, and one group per provider of bulk imports.",
+        {"namespace_name": "string", "upload_kind": "string", "n_datasets": "bigint"},
+        key="namespace_name",
+        label="namespace_name",
+    ),
+    *map(_tag_bridge, ("chart", "dataset", "post")),
+)
+
 OBSERVATIONS = catalog_of(
     TableSpec(
         "data_values",
@@ -238,4 +289,5 @@ ANALYTICS = catalog_of(
     ),
 )
 
-ALL_TABLES = EDITORIAL | DERIVED | OBSERVATIONS | ANALYTICS
+INPUTS = EDITORIAL | OBSERVATIONS | ANALYTICS
+ALL_TABLES = INPUTS | DERIVED | VIEWS

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pressmark import plans
@@ -81,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.pop("latest", False):
             source = Versions(spark, source).latest().folder
         result = job(spark, source, **options)
-    except (PressmarkError, ValueError) as error:
+    except (PressmarkError, AnalysisException, ValueError) as error:
         print(f"pressmark: {error}", file=sys.stderr)
         return 1
     if save:

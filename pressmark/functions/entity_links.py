@@ -40,7 +40,9 @@ def link_rules(site: Site) -> list[LinkRule]:
     root, admin = f"https://{site.host}/", site.admin_url
     on_site = f"on {site.host} (only works if published)"
     return [
-        LinkRule(("posts.slug", "posts_gdocs.slug", "posts_unified.slug", "post_slug"), root + "{}", f"Open post {on_site}"),
+        LinkRule(
+            ("posts.slug", "posts_gdocs.slug", "posts_unified.slug", "post_slug"), root + "{}", f"Open post {on_site}"
+        ),
         LinkRule(("slug", "chart_slug"), root + site.chart_prefix + "{}", f"Open chart {on_site}"),
         LinkRule(("gdoc_id",), admin + "/gdocs/{}/preview", "Preview post in grapher admin", "posts_gdocs"),
         LinkRule(("chart_id",), admin + "/charts/{}/edit", "Open chart in grapher admin", "charts"),

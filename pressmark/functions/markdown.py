@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pressmark.functions import markup
 from pressmark.functions.columns import ColumnOrName
 
-# Control characters that stand in for the brackets of real tags during the rewrites, so that
-# angle brackets in text and in attribute values cannot be taken for markup.
-OPEN, CLOSE = "\x01", "\x02"
+# Control characters that stand in for the brackets of real tags during the rewrites, so that angle
+# brackets in text and in attribute values cannot be taken for markup. A tag opens with four of them
+# because Java skips through text several times faster when a pattern starts with that long a literal.
+MARK, CLOSE = "\x01", "\x02"
+OPEN = MARK * 4
 
 # Elements that stand apart from the text around them.
 BLOCKS = "p|div|section|article|aside|header|footer|nav|main|blockquote|pre|figure|figcaption|table|dl|ul|ol|hr|h[1-6]"
 LINES = "br|tr|dt|dd"
+SAME_NAME = r"\1"
 
 
 def _tag(names: str, inside: str = "") -> str:
@@ -22,9 +25,9 @@ def _tag(names: str, inside: str = "") -> str:
 
 
 def _element(names: str, inside: str = "") -> str:
-    """A closed element that holds none of its own kind. The last group is its content."""
-    content = rf"(?:[^{OPEN}]++|(?!{_tag(f'/?(?:{names})')}){OPEN})*+"
-    return f"{_tag(names, inside)}({content}){_tag(f'/(?:{names})')}"
+    """A closed element that holds none of its own kind. The first group is its name and the last its content."""
+    content = rf"(?:[^{MARK}]++|(?!{_tag(f'/?{SAME_NAME}')}){OPEN})*+"
+    return f"{_tag(f'({names})', inside)}({content}){_tag(f'/{SAME_NAME}')}"
 
 
 def _attribute(name: str) -> str:
@@ -33,22 +36,23 @@ def _attribute(name: str) -> str:
 
 def _rewrites() -> list[tuple[str, str]]:
     """Patterns and their replacements, in the order they apply."""
-    leading_wrappers = rf"(?: |{_tag('p|div|br')})*+"
+    any_tag = f"{OPEN}[^{CLOSE}]*+{CLOSE}"
+    leading_wrappers = f"(?: |{OPEN}{CLOSE}|{_tag('p|div|br')})*+"
     return [
-        (f"<(?:{markup.UNSEEN}|({markup.TAG_CONTENT})>)|[{OPEN}{CLOSE}]", f"{OPEN}$1{CLOSE}"),
-        (rf"(?:\s|{OPEN}{CLOSE})(?:(?:\s|{OPEN}{CLOSE})++|(?<! ))", " "),
+        (f"[<{MARK}{CLOSE}](?:(?<!<)|{markup.UNSEEN}|({markup.TAG_CONTENT})>)", f"{OPEN}$1{CLOSE}"),
+        (r"[\t-\r]\s*+", " "),
         (_tag("img", f"{_attribute('src')}(?:{_attribute('alt')}|)"), "![$2]($1)"),
-        (_element("a", _attribute("href")), "[$2]($1)"),
-        (_element("strong"), "**$1**"),
-        (_element("b"), "**$1**"),
-        (_element("em"), "*$1*"),
-        (_element("i"), "*$1*"),
+        (_element("a", _attribute("href")), "[$3]($2)"),
+        (_element("strong|b"), "**$2**"),
+        (_element("em|i"), "*$2*"),
         *((_tag(f"h{level}") + leading_wrappers, f"\n\n{'#' * level} ") for level in range(1, 7)),
         (_tag("li") + leading_wrappers, "\n- "),
         (_tag(f"/?(?:{BLOCKS})"), "\n\n"),
         (_tag(LINES), "\n"),
-        (f"(?: ?{OPEN}[^{CLOSE}]*+{CLOSE})++ ?", " "),
-        (r" *+\n *+(\n?)[ \n]*+", "\n$1"),
+        (f"{any_tag}(?: |{any_tag})*+", " "),
+        ("  ++", " "),
+        (" \n", "\n"),
+        ("\n(\n?+)[ \n]++", "\n$1"),
     ]
 
 

@@ -12,6 +12,8 @@ from pressmark.functions.columns import ColumnOrName, as_column, let, null_if_em
 SPACE = r"\p{IsWhite_Space}"
 OUTER_SPACE = rf"\A{SPACE}++|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z"
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
+# Java looks behind by whole code points only if the rest of the pattern spells out one beyond 16 bits.
+WIDE_LETTER = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
 
 def literal_pattern(text: str) -> str:
@@ -45,30 +47,40 @@ def shorten(text: ColumnOrName, width: int) -> Column:
     return F.when(F.length(text) > width, cut).otherwise(as_column(text))
 
 
-def word_line(text: ColumnOrName) -> Column:
-    """The words of the text in lower case, joined by single spaces.
+def words(text: ColumnOrName) -> Column:
+    """The words of the text in lower case, as an array.
 
     A word is a longest run of letters and decimal digits. Words are found before they are
     lower-cased, because lower-casing can turn one letter into a letter and a combining mark.
     """
-    gap = f"[^{WORD_CHARACTERS}]"
-    return F.lower(F.trim(F.regexp_replace(text, f"{gap}(?:{gap}++|(?<! ))", " ")))
-
-
-def words(text: ColumnOrName) -> Column:
-    """The words of the text in lower case, as an array."""
-    return F.array_remove(F.split(word_line(text), " "), "")
+    return F.transform(F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]++"), 0), lambda word: F.lower(word))
 
 
-def term_words(term: str) -> list[str]:
-    """The words of a search term, by the rule that :func:`words` applies to columns."""
+def _spelled_words(term: str) -> list[str]:
     runs = groupby(term, lambda character: character.isalpha() or character.isdecimal())
-    found = ["".join(run).lower() for is_word, run in runs if is_word]
+    found = ["".join(run) for is_word, run in runs if is_word]
     if not found:
         raise ValueError(f"the search term {term!r} holds no word")
     return found
 
 
+def term_words(term: str) -> list[str]:
+    """The words of a search term, by the rule that :func:`words` applies to columns."""
+    return [word.lower() for word in _spelled_words(term)]
+
+
+def term_count(text: ColumnOrName, term: str) -> Column:
+    """How often the text has a word, or a phrase as consecutive words.
+
+    A pattern finds the likely places without splitting the whole text into words. Java's matching
+    ignores case more freely than lower-casing does, so those few places are then checked.
+    """
+    first, *others = map(literal_pattern, _spelled_words(term))
+    phrase = f"[^{WORD_CHARACTERS}]++".join([f"{first}(?<![{WORD_CHARACTERS}]{first})", *others])
+    places = F.regexp_extract_all(text, F.lit(f"(?iu){phrase}(?![{WORD_CHARACTERS}{WIDE_LETTER}])"), 0)
+    return F.array_size(F.filter(places, lambda place: words(place) == F.lit(term_words(term))))
+
+
 def word_counts(word_array: ColumnOrName) -> Column:
     """Each distinct element of an array with its count, as (word, n), without a shuffle."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pressmark.functions.columns import ColumnOrName, as_column
 
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
-MICROS_PER_SECOND = 1_000_000
 
 
 def moment(text: str) -> Column:
@@ -34,8 +33,7 @@ def period(time: ColumnOrName, unit: str) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970, reading the timestamp as UTC."""
-    seconds = (as_column(time) - moment("1970-01-01")).cast("decimal(20,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", as_column(time) - moment("1970-01-01"), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def slot_start(micros: Column, width: int) -> Column:

@@ -67,10 +67,16 @@ class WordClassifier:
         # A window over one word has one row per label.
         word, n, share = Window.partitionBy("word"), F.col("n"), F.col("share")
         cells = balanced_join(pairs.where(is_word), labels, "label")
-        cells = cells.withColumn("surprise", _in_units(2 * n * F.log(n / (F.sum(n).over(word) * share)) - EVIDENCE_PER_LABEL))
-        telling = cells.withColumn("evidence", F.sum("surprise").over(word)).where(F.col("evidence") > BASE_EVIDENCE * UNIT)
+        cells = cells.withColumn(
+            "surprise", _in_units(2 * n * F.log(n / (F.sum(n).over(word) * share)) - EVIDENCE_PER_LABEL)
+        )
+        telling = cells.withColumn("evidence", F.sum("surprise").over(word)).where(
+            F.col("evidence") > BASE_EVIDENCE * UNIT
+        )
         weight = _in_units(F.log1p(n / (smoothing * share))).alias("weight")
-        return cls(labels.select("label", "prior"), telling.select("word", "label", "prior", weight), totals["n_texts"] or 0)
+        return cls(
+            labels.select("label", "prior"), telling.select("word", "label", "prior", weight), totals["n_texts"] or 0
+        )
 
     def rank_labels(self, texts: DataFrame, key: Sequence[str], count: int, rivals: int = 8) -> DataFrame:
         """The key with rank, label and score for the ``count`` likeliest labels of each row of (key, words).

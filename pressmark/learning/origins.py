@@ -52,7 +52,9 @@ def learn_clues(working: DataFrame) -> DataFrame:
         )
     )
     odds_against = F.try_divide(1 - F.avg("agreement"), F.avg("agreement")).cast("double")
-    doubts = tallies.groupBy("basis").agg(F.greatest(F.least(odds_against, F.lit(MAX_DOUBT)), F.lit(1.0)).alias("doubt"))
+    doubts = tallies.groupBy("basis").agg(
+        F.greatest(F.least(odds_against, F.lit(MAX_DOUBT)), F.lit(1.0)).alias("doubt")
+    )
     return balanced_join(tallies, doubts, "basis").selectExpr(
         *CLUE, "best.slug AS suggested_slug", "-best.against / (n_charts + doubt) AS confidence"
     )
@@ -83,5 +85,7 @@ def address_suggestions(charts: DataFrame, live_slugs: DataFrame, redirect_ends:
 
 def best_suggestions(*suggestions: DataFrame) -> DataFrame:
     """The most confident suggestion for each chart."""
-    best = stack(suggestions).groupBy("chart_id").agg(F.max(F.struct("confidence", *CLUE, "suggested_slug")).alias("best"))
+    best = stack(suggestions).groupBy("chart_id").agg(
+        F.max(F.struct("confidence", *CLUE, "suggested_slug")).alias("best")
+    )
     return best.select("chart_id", "best.suggested_slug", "best.confidence", "best.basis", "best.clue")

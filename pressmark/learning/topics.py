@@ -15,7 +15,7 @@ from pressmark.operators.joins import balanced_join
 MIN_TEXT_SHARE = 0.005
 # The length of a topic's centre, which is the only thing that every task has to hold.
 VOCABULARY_SIZE = 2**15
-MAX_PASSES = 20
+MAX_PASSES = 10
 TOP_WORDS = 5
 SEED = 7
 
@@ -30,7 +30,9 @@ def _assign(texts: DataFrame, topics: int) -> DataFrame:
     corpus = marked.select("terms").union(texts.sparkSession.range(1, numPartitions=1).select(F.array()))
     counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=MIN_TEXT_SHARE, vocabSize=VOCABULARY_SIZE)
     vectors = Pipeline(stages=[counter, IDF(inputCol="counts", outputCol="features")]).fit(corpus).transform(marked)
-    clusters = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic")
+    clusters = KMeans(
+        k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic"
+    )
     return clusters.fit(vectors).transform(vectors).select(*texts.columns, "topic")
 
 
@@ -39,7 +41,8 @@ def _top_words(assigned: DataFrame) -> DataFrame:
     in_topic = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     typical = F.col("count") * F.pow(F.col("count") / F.sum("count").over(Window.partitionBy("word")), 2)
     order = Window.partitionBy("topic").orderBy(F.desc("typical"), "word")
-    best = in_topic.withColumn("typical", typical).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_WORDS)
+    ranked = in_topic.withColumn("typical", typical).withColumn("rank", F.row_number().over(order))
+    best = ranked.where(F.col("rank") <= TOP_WORDS)
     ranked_words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return best.groupBy("topic").agg(F.array_join(ranked_words, " ").alias("top_words"))
 

@@ -78,7 +78,9 @@ def findings(tables: Tables, catalog: Catalog) -> DataFrame:
     for name, rows in tables.items():
         spec = catalog[name]
         for column, parent in spec.parents.items():
-            references.append(_cells(rows, column, table_name=name, column_name=column, problem="orphan", parent=parent))
+            references.append(
+                _cells(rows, column, table_name=name, column_name=column, problem="orphan", parent=parent)
+            )
             parents.add(parent)
         if column := spec.unique_slug:
             slugs.append(_cells(rows, column, table_name=name, column_name=column, problem="repeated_slug"))

@@ -24,8 +24,12 @@ def with_origin(charts: DataFrame, site: Site) -> DataFrame:
 
     The slug is null for an origin that is off-site or the site's root.
     """
-    origins = variants.with_parsed(charts, "config").withColumn("origin_url", once(variants.string_at("config", "$.originUrl")))
-    return origins.where(text.is_present("origin_url")).withColumn("origin_slug", once(urls.url_slug("origin_url", site)))
+    origins = variants.with_parsed(charts, "config").withColumn(
+        "origin_url", once(variants.string_at("config", "$.originUrl"))
+    )
+    return origins.where(text.is_present("origin_url")).withColumn(
+        "origin_slug", once(urls.url_slug("origin_url", site))
+    )
 
 
 def with_origin_state(charts: DataFrame, live_slugs: DataFrame, site: Site) -> DataFrame:
@@ -55,8 +59,8 @@ def chart_variables(charts: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_settings(charts: DataFrame) -> DataFrame:
-    """Replace the config by ``settings``, a map of its top-level entries; null unless it is a JSON object."""
-    return charts.withColumn("settings", once(variants.object_at(variants.parse("config")))).drop("config")
+    """Add ``settings``, a map of the config's top-level entries; null unless it is a JSON object."""
+    return charts.withColumn("settings", once(variants.object_at(variants.parse("config"))))
 
 
 def _setting(key: str) -> Column:
@@ -66,20 +70,30 @@ def _setting(key: str) -> Column:
 def apply_defaults(charts: DataFrame, defaults: Mapping[str, Any] = DEFAULT_CONFIG) -> DataFrame:
     """Each chart's config laid over the defaults, as it is drawn.
 
-    Only top-level keys are merged, and the config wins even with a JSON null. ``defaulted`` lists
-    the keys that came from the defaults.
+    Only top-level keys are merged, and the config wins even with a JSON null. The missing entries
+    are put into the config's own text, so nothing in it is respelled. ``defaulted`` lists their keys.
     """
-    fallback = F.parse_json(F.lit(json.dumps(dict(defaults)))).cast("map<string,variant>")
-    lacking = F.array_except(F.lit(list(defaults)), F.map_keys("settings"))
-    added = F.map_filter(fallback, lambda key, _: F.array_contains("lacking", key))
-    merged = with_settings(charts).withColumn("lacking", lacking).withColumn("settings", once(F.map_concat("settings", added)))
-    return merged.select(
-        "chart_id",
-        F.to_json("settings").alias("config_with_defaults"),
-        F.array_size(F.map_keys("settings")).alias("n_keys"),
-        F.array_join("lacking", ",").alias("defaulted"),
-        variants.string_at(_setting("type")).alias("chart_type"),
-        variants.string_at(_setting("tab")).alias("tab"),
+    lacks = {key: ~F.map_contains_key("settings", key) for key in defaults}
+    added = [
+        F.when(lacks[key], json.dumps({key: value}, separators=(",", ":"))[1:-1]) for key, value in defaults.items()
+    ]
+    own = F.when(F.size("settings") > 0, F.regexp_extract("config", r"(?s)\{(.*)\}", 1))
+
+    def merged_string(key: str) -> Column:
+        default = defaults.get(key) if isinstance(defaults.get(key), str) else None
+        return F.when(_setting(key).isNull(), default).otherwise(variants.string_at(_setting(key)))
+
+    defaulted = names_that_apply(lacks)
+    merged = {
+        "config_with_defaults": F.concat(F.lit("{"), F.concat_ws(",", *added, own), F.lit("}")),
+        "n_keys": F.size("settings") + F.size(defaulted),
+        "defaulted": F.array_join(defaulted, ","),
+        "chart_type": merged_string("type"),
+        "tab": merged_string("tab"),
+    }
+    is_object = F.isnotnull("settings")
+    return with_settings(charts).select(
+        "chart_id", *(F.when(is_object, value).alias(name) for name, value in merged.items())
     )
 
 

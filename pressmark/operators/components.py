@@ -36,7 +36,9 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, BATCHES_AT_ONCE)):
         sources, targets, source_ranks, target_ranks = (column.to_numpy() for column in pa.Table.from_batches(chunk))
         ends = np.concatenate([sources, targets])
-        _, first, numbered = np.unique(np.concatenate([source_ranks, target_ranks]), return_index=True, return_inverse=True)
+        _, first, numbered = np.unique(
+            np.concatenate([source_ranks, target_ranks]), return_index=True, return_inverse=True
+        )
         nodes = ends[first]
         yield pa.record_batch({"source": nodes, "target": nodes[_roots(len(nodes), *np.split(numbered, 2))]})
 
@@ -55,7 +57,9 @@ def components(edges: DataFrame) -> DataFrame:
         # For a fixed seed, xxhash64 permutes the 64-bit integers, so a rank identifies its node.
         source_rank, target_rank = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
         ranked = edges.where("source != target").select("source", "target", source_rank, target_rank)
-        edges, left = materialize_measured(ranked.mapInArrow(_stars, "source bigint, target bigint"), edges=F.count("*"))
+        edges, left = materialize_measured(
+            ranked.mapInArrow(_stars, "source bigint, target bigint"), edges=F.count("*")
+        )
         if not left["edges"]:
             break
         merges.append(edges.groupBy("source").agg(F.min_by("target", target_rank).alias("leader")))

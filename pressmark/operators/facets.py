@@ -15,11 +15,14 @@ from pressmark.session import concurrently
 
 FACET_SIZE = 30
 PROBE_ROWS = 2000
+SKETCH_MERGERS = 512
 
 
 def _cells(rows: DataFrame, facets: Mapping[str, Column], *keep: str) -> DataFrame:
     """One row per facet and non-null value, so that one scan and one shuffle serve all facets."""
-    cells = (F.struct(*literals(facet=name), value.cast("string").alias("facet_value")) for name, value in facets.items())
+    cells = (
+        F.struct(*literals(facet=name), value.cast("string").alias("facet_value")) for name, value in facets.items()
+    )
     return rows.select(F.inline(F.array(*cells)), *keep).where("facet_value IS NOT NULL")
 
 
@@ -65,17 +68,21 @@ def array_facet(rows: DataFrame, values: Column, size: int = FACET_SIZE) -> Data
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Estimate the values that hold at least ``share`` of a column's non-null cells.
 
-    Each task sends one fixed-size frequent-items sketch per column and no rows. The sketch is sized
-    to keep counts within a tenth of the share, and values are reported from three quarters of it,
-    so none above the share is missed and none below half of it appears.
+    Each task sends one fixed-size frequent-items sketch per column and no rows, and the sketches are
+    merged in two tiers so that no task has to merge them all. They are sized to keep counts within a
+    tenth of the share. Values are reported from three quarters of it, so none above the share is
+    missed and none below half of it appears.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketched = _cells(rows, _by_name(columns)).groupBy("facet")
-    sketched = sketched.agg(
-        F.call_function("approx_top_k", "facet_value", F.lit(reported), F.lit(tracked)).alias("top"),
-        F.count("*").alias("n_filled"),
+    tiers = _cells(rows, _by_name(columns)).withColumn("tier", F.spark_partition_id() % SKETCH_MERGERS)
+    sketches = tiers.groupBy("facet", "tier").agg(
+        F.expr(f"approx_top_k_accumulate(facet_value, {tracked}) AS sketch"), F.count("*").alias("n_filled")
+    )
+    merged = sketches.groupBy("facet").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
+        F.sum("n_filled").alias("n_filled"),
     )
-    estimates = sketched.select("facet", F.inline("top").alias("facet_value", "n"), "n_filled")
+    estimates = merged.select("facet", F.inline("top").alias("facet_value", "n"), "n_filled")
     return estimates.where(F.col("n") >= 0.75 * share * F.col("n_filled"))
 
 

@@ -1,38 +1,55 @@
 """Graph algorithms as loops of joins and aggregates.
 
 Edges have the columns ``source`` and ``target``. Every step pre-aggregates what it sends to a
-node and joins through :func:`balanced_join`, so a node with a third of all edges never lands in
+node and joins by :func:`balanced_condition`, so a node with a third of all edges never lands in
 one task. A few steps are planned at a time, which lets them share one shuffle of the edges; then
 the state is written to the shared folder, and the same pass measures whether to go on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.operators.joins import balanced_join, broadcast_if_small, lookup, stack
+from pressmark.operators.joins import balanced_condition, balanced_join, broadcast_size, fits_broadcast, stack
 from pressmark.scratch import materialize, materialize_measured
 
-STEPS_PER_PASS = 5
-# The bytes that a row of a broadcast takes beyond its two node names.
-ROW_OVERHEAD = 64
+STEPS_PER_PASS = 8
+JUMPS_PER_PASS = 5
+RESCALED_PASSES = 8
 
 
 def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, n_in, n_out) for each node, isolated ones included."""
-    ends = edges.selectExpr("inline(array((source AS node, 0 AS n_in, 1 AS n_out), (target AS node, 1 AS n_in, 0 AS n_out)))")
+    ends = edges.selectExpr(
+        "inline(array((source AS node, 0 AS n_in, 1 AS n_out), (target AS node, 1 AS n_in, 0 AS n_out)))"
+    )
     every = ends.union(nodes.selectExpr("node", "0", "0"))
     return every.groupBy("node").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
 
 
 def _fixed_links(links: DataFrame) -> DataFrame:
     """Store the links that every step joins. If they measure small, one broadcast serves a whole pass."""
-    size = F.expr(f"sum(octet_length(string(source)) + octet_length(string(target)) + {ROW_OVERHEAD})")
-    links, measured = materialize_measured(links, size=size)
-    return broadcast_if_small(links, measured["size"] or 0)
+    links, measured = materialize_measured(links, size=broadcast_size("source", "target"))
+    return F.broadcast(links) if fits_broadcast(links.sparkSession, measured["size"]) else links
+
+
+def _advance(state: DataFrame, links: DataFrame, *updates: Column) -> DataFrame:
+    """Plan one pass: in each step, every ``node`` sends its state along its links to be aggregated."""
+    along, receiver = balanced_condition({"node": "source"}), F.expr("target AS node")
+    for _ in range(STEPS_PER_PASS):
+        state = state.join(links, along).groupBy(receiver).agg(*updates)
+    return state
+
+
+def _steadying_factor(last: Mapping[str, float]) -> float:
+    """What to multiply all scores by so that their total would hold steady; 1 while they are far off."""
+    if abs(last["drift"]) > last["nodes"] / 2:
+        return 1.0
+    return (1 - last["drift"] / last["total"]) / (1 - last["drift"] / last["nodes"])
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -41,28 +58,34 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     Edges are distinct and join different nodes. The ranks are proportional to the solution of
     ``score = 1 + damping * inflow``, so no step needs a sum over the dead ends. Once no score
     moves by more than some small amount in a step, none is off by more than that share of itself.
-    Between passes all scores are rescaled to the level at which their total would hold steady,
-    which removes the slowest part of the error.
+    After each of the first passes all scores are rescaled, which removes the slowest part of the error.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and less than 1")
     edges = materialize(edges.select("source", "target"))
     sized = degrees(nodes, edges)
-    # A link of share 0 from each node to itself keeps the node, and its last score, in every step.
     shares = balanced_join(edges, sized.selectExpr("node AS source", "n_out"), "source")
-    links = _fixed_links(shares.selectExpr("source", "target", "1 / n_out AS share").union(nodes.selectExpr("node", "node", "0")))
-
-    score = F.expr(f"1 + {damping}D * sum(score * share) AS score")
-    move = F.expr(f"1 + {damping}D * sum(score * share) - sum(IF(share = 0, score, 0)) AS move")
-    measures = {"nodes": F.count("*"), "total": F.sum("score"), "drift": F.sum("move"), "largest_move": F.max(F.abs("move"))}
-    ranks = links.where("share = 0").selectExpr("target", f"{1 / (1 - damping)}D AS score")
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            sent = balanced_join(ranks.selectExpr("target AS source", "score"), links, "source")
-            ranks = sent.groupBy("target").agg(score, move)
-        ranks, last = materialize_measured(ranks, **measures)
+    # A link of share 0 from each node to itself keeps the node, and its last score, in every step.
+    stays = nodes.selectExpr("node AS source", "node AS target", "0 AS share")
+    links = _fixed_links(shares.selectExpr("source", "target", "1 / n_out AS share").union(stays))
+
+    score = 1 + damping * F.expr("sum(score * share)")
+    updates = score.alias("score"), (score - F.expr("sum(IF(share = 0, score, 0))")).alias("move")
+    measures = {
+        "nodes": F.count("*"),
+        "total": F.sum("score"),
+        "drift": F.sum("move"),
+        "largest_move": F.max(F.abs("move")),
+    }
+    ranks = links.where("share = 0").selectExpr("target AS node", "1D AS score")
+    for finished_passes in count(1):
+        ranks, last = materialize_measured(_advance(ranks, links, *updates), **measures)
         # Dividing by the total, which has an error of its own, can double a score's error.
         if not last["nodes"] or last["largest_move"] <= tolerance / (2 + tolerance):
-            return sized.join(ranks.select(F.col("target").alias("node"), (F.col("score") / last["total"]).alias("score")), "node")
-        ranks = ranks.withColumn("score", F.col("score") * (1 - last["drift"] / last["total"]) / (1 - last["drift"] / last["nodes"]))
+            break
+        if finished_passes <= RESCALED_PASSES:
+            ranks = ranks.withColumn("score", F.col("score") * _steadying_factor(last))
+    return sized.join(ranks.select("node", (F.col("score") / last["total"]).alias("score")), "node")
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -71,20 +94,19 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``depth`` is the least number of edges from any start, and ``start`` the least start that near.
     Only the nodes that the last pass ended on are expanded in the next.
     """
-    links = _fixed_links(edges.select("source", "target"))
-    nearest = F.min("best").alias("best")
-    reached = frontier = starts.selectExpr("node AS source", "(0 AS depth, node AS start) AS best").distinct()
+    # A link of length 0 from each reached node to itself keeps what is known through every step.
+    move = F.struct("source", "target", F.lit(1).alias("length"))
+    stay = F.struct(F.col("target").alias("source"), "target", F.lit(0).alias("length"))
+    links = _fixed_links(edges.select(F.inline(F.array(move, stay))).distinct())
+    onward = F.expr("min((best.depth + length AS depth, best.start AS start)) AS best")
+    reached = frontier = starts.distinct().selectExpr("node", "(0 AS depth, node AS start) AS best")
     for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
-        waves = [reached]
-        for _ in range(STEPS_PER_PASS):
-            onward = balanced_join(frontier, links, "source")
-            onward = onward.selectExpr("target AS source", "(best.depth + 1 AS depth, best.start AS start) AS best")
-            frontier = onward.groupBy("source").agg(nearest)
-            waves.append(frontier)
-        reached, found = materialize_measured(stack(waves).groupBy("source").agg(nearest), deepest=F.max("best.depth"))
+        known = reached.union(_advance(frontier, links, onward)).groupBy("node").agg(F.min("best").alias("best"))
+        reached, found = materialize_measured(known, deepest=F.max("best.depth"))
         if found["deepest"] != depth:
-            return reached.selectExpr("source AS node", "best.*")
+            break
         frontier = reached.where(F.col("best.depth") == depth)
+    return reached.select("node", "best.*")
 
 
 def chain_ends(steps: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -101,14 +123,16 @@ def chain_ends(steps: DataFrame, max_hops: int | None = None) -> DataFrame:
         "hops + coalesce(onward.hops, 0) AS hops",
         "onward.open_end",
     )
-    walks = materialize(steps.selectExpr("source", "target", "is_goal", "1L AS hops", "IF(is_goal, NULL, target) AS open_end"))
+    walks = materialize(
+        steps.selectExpr("source", "target", "is_goal", "1L AS hops", "IF(is_goal, NULL, target) AS open_end")
+    )
     reach = 1
     while max_hops is None or reach <= max_hops:
-        onward = walks.selectExpr("source AS open_end", "struct(target, is_goal, hops, open_end) AS onward")
+        onward = walks.selectExpr("source AS start", "struct(target, is_goal, hops, open_end) AS onward")
         moving = walks.where("open_end IS NOT NULL")
-        for _ in range(STEPS_PER_PASS):
-            moving = lookup(moving, onward, "open_end").selectExpr(*extend)
-        reach *= STEPS_PER_PASS + 1
+        for _ in range(JUMPS_PER_PASS):
+            moving = moving.join(onward, balanced_condition({"open_end": "start"}), "left").selectExpr(*extend)
+        reach *= JUMPS_PER_PASS + 1
         walks, stopped = materialize_measured(
             stack([walks.where("open_end IS NULL"), moving]), longest=F.expr("max(IF(open_end IS NULL, hops, 0))")
         )

@@ -7,10 +7,10 @@ both sides and splits the hot partitions.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark import scratch
@@ -18,6 +18,8 @@ from pressmark.functions.columns import named, quoted
 
 Keys = str | Sequence[str]
 BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+# The bytes that a broadcast row takes for its fixed-size fields and its place in the hash table.
+ROW_OVERHEAD = 64
 
 
 def _names(keys: Keys) -> list[str]:
@@ -29,25 +31,35 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark the rows for broadcast if their measured size is within the session's threshold."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def broadcast_size(*columns: str) -> Column:
+    """An aggregate that measures the bytes which the rows, with these columns of varying length, take in memory."""
+    lengths = " + ".join(f"octet_length(string({quoted(column)}))" for column in columns)
+    return F.expr(f"coalesce(sum({lengths} + {ROW_OVERHEAD}), 0)")
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether that many bytes are within the session's threshold for broadcasts."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", setting.strip().lower()).groups()
-    return F.broadcast(rows) if measured_bytes <= int(number) * BYTE_UNITS[unit] else rows
+    return size <= int(number) * BYTE_UNITS[unit]
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in the shape that lets Spark split a hot key over many tasks.
+def balanced_condition(keys: Mapping[str, str]) -> Column:
+    """An equi-join condition, for keys never null on one side, that lets Spark split a hot key over tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight out of a shuffle
     and nothing later relies on the join's partitioning. An aggregate on the same key, before or
     after a plain join, silently rules that out. Null-safe equality partitions on expressions of
-    its own, so both conditions always hold. Null keys still match nothing.
+    its own, which no aggregate shares.
     """
+    return F.expr(" AND ".join(f"{quoted(left)} <=> {quoted(right)}" for left, right in keys.items()))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """An inner or left join on columns of the same name, by :func:`balanced_condition`. Null keys match nothing."""
     keys = {key: f"_right_{key}" for key in _names(on)}
     keyed = right.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).withColumnsRenamed(keys)
-    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in keys.items()))
-    return left.join(keyed, condition, how).drop(*keys.values())
+    return left.join(keyed, balanced_condition(keys), how).drop(*keys.values())
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: Keys) -> DataFrame:

@@ -58,15 +58,22 @@ def large_group_medians(values: DataFrame, groups: DataFrame, key: str, limit: i
         return f"get(contents, CAST({index} AS INT))"
 
     def ranked(rank: str) -> Column:
-        return F.expr(f"CASE WHEN {rank} < 1 THEN low WHEN {rank} > n_inside THEN high ELSE {grid_point(rank + ' - 1')} END")
+        return F.expr(
+            f"CASE WHEN {rank} < 1 THEN low WHEN {rank} > n_inside THEN high ELSE {grid_point(rank + ' - 1')} END"
+        )
 
-    quantiles = F.percentile_approx(inside, F.expr(f"array({', '.join(f'{i / GRID}D' for i in range(GRID + 1))})"), 10 * GRID)
+    quantiles = F.percentile_approx(
+        inside, F.expr(f"array({', '.join(f'{i / GRID}D' for i in range(GRID + 1))})"), 10 * GRID
+    )
     below = f"greatest(-1, least({GRID}, floor(lower_rank * {GRID} / greatest(n_inside, 1)) - 1))"
     above = f"greatest(0, least({GRID + 1}, ceil(upper_rank * {GRID} / greatest(n_inside, 1)) + 1))"
     brackets = groups.selectExpr(key, "double('-inf') AS low", "double('inf') AS high")
     while True:
         narrowed = examine(brackets, quantiles).selectExpr(
-            key, f"coalesce({grid_point(below)}, low) AS low", f"coalesce({grid_point(above)}, high) AS high", "n_inside"
+            key,
+            f"coalesce({grid_point(below)}, low) AS low",
+            f"coalesce({grid_point(above)}, high) AS high",
+            "n_inside",
         )
         brackets, before = materialize_measured(narrowed, largest=F.max("n_inside"))
         # A new bracket spans under five steps of the grid, and the two middle values.

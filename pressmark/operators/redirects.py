@@ -29,7 +29,9 @@ def chart_slug_targets(charts: DataFrame, redirects: DataFrame) -> DataFrame:
     return (
         claims.groupBy("chart_slug")
         .agg(winner)
-        .selectExpr("chart_slug", "winner.chart_id", "winner.current_slug", "IF(winner.is_direct, 'direct', 'redirect') AS via")
+        .selectExpr(
+            "chart_slug", "winner.chart_id", "winner.current_slug", "IF(winner.is_direct, 'direct', 'redirect') AS via"
+        )
     )
 
 

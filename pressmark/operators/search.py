@@ -1,30 +1,22 @@
-"""Searching the ``prose`` column of a table, by scanning it or through a stored word index."""
+"""Searching the ``prose`` column of a table, row by row."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions import text
 from pressmark.functions.columns import once
 from pressmark.operators.filters import names_that_apply
-from pressmark.operators.posts import POST_KEY
-from pressmark.sources.tables import table_path, write_tables
-from pressmark.sources.versions import Versions
 
 SNIPPET_WIDTH = 120
 
 
-def _term_pattern(term: str) -> str:
-    """Matches a word or phrase as whole words of a word line."""
-    return f"(?<![^ ]){text.literal_pattern(' '.join(text.term_words(term)))}(?![^ ])"
-
-
 def word_mentions(rows: DataFrame, word: str) -> DataFrame:
     """The rows that have a whole word or phrase, with ``n_mentions`` in place of the prose."""
-    mentions = F.regexp_count(text.word_line("prose"), F.lit(_term_pattern(word))).cast("bigint")
+    mentions = text.term_count("prose", word).cast("bigint")
     return rows.withColumn("n_mentions", once(mentions)).drop("prose").where("n_mentions > 0")
 
 
@@ -40,7 +32,7 @@ def substring_mentions(rows: DataFrame, needle: str, width: int = SNIPPET_WIDTH)
     return found.withColumns(
         {
             "n_mentions": F.regexp_count("prose", F.lit(pattern)).cast("bigint"),
-            "snippet": F.substr("prose", start, F.lit(max(width, len(needle)))),
+            "snippet": F.trim(F.substr("prose", start, F.lit(max(width, len(needle))))),
         }
     ).drop("prose")
 
@@ -52,64 +44,10 @@ def boolean_matches(
 
     A term is a word or a phrase of consecutive words. ``matched_terms`` lists the alternatives found.
     """
-
-    def has(term: str) -> Column:
-        return F.col("prose").contains(f" {' '.join(text.term_words(term))} ")
-
-    lines = rows.withColumn("prose", once(F.concat(F.lit(" "), text.word_line("prose"), F.lit(" "))))
-    for condition in (F.isnotnull("prose"), *map(has, all_of), *(~has(term) for term in none_of)):
-        lines = lines.where(condition)
-    alternatives = F.array_join(names_that_apply({term: has(term) for term in any_of}), ",")
-    matched = lines.withColumn("matched_terms", once(alternatives)).drop("prose")
+    has = {term: text.term_count("prose", term) > 0 for term in (*all_of, *any_of, *none_of)}
+    pages = rows.withColumn("prose", once(F.col("prose")))
+    for condition in (F.isnotnull("prose"), *(has[term] for term in all_of), *(~has[term] for term in none_of)):
+        pages = pages.where(condition)
+    alternatives = F.array_join(names_that_apply({term: has[term] for term in any_of}), ",")
+    matched = pages.withColumn("matched_terms", once(alternatives)).drop("prose")
     return matched.where("matched_terms != ''") if any_of else matched
-
-
-class WordIndex:
-    """A stored index of the words in a set of posts, which ranks them for any search by BM25.
-
-    The index is partitioned by post and sorted by word within each file. Building it shuffles no
-    postings, the commonest word is spread as evenly as the posts are, and a search skips the
-    Parquet pages whose range of words it does not need.
-    """
-
-    POSTINGS = "word string, wordpress_id bigint, gdoc_id string, n int, n_words int"
-    TOTALS = "n_posts bigint, n_words bigint"
-    SATURATION = 1.2
-    LENGTH_WEIGHT = 0.75
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._versions = Versions(spark, root)
-
-    @staticmethod
-    def count_words(rows: DataFrame) -> DataFrame:
-        """Reduce rows with ``prose`` to what :meth:`build` needs."""
-        split = rows.select("slug", *POST_KEY, once(text.words("prose")).alias("words"))
-        return split.select("slug", *POST_KEY, text.word_counts("words").alias("counts"), F.size("words").alias("n_words"))
-
-    def build(self, counted: DataFrame) -> None:
-        """Write a new version of the index. Searches use the previous one until it is complete."""
-        corpus = Observation()
-        posts = counted.where("n_words > 0").observe(corpus, F.count("*").alias("n_posts"), F.sum("n_words").alias("n_words"))
-        postings = posts.select(F.inline("counts"), *POST_KEY, "n_words").sortWithinPartitions("word")
-        with self._versions.writing() as version:
-            write_tables(self._spark, {"postings": postings}, version.folder)
-            totals = (F.lit(value or 0).cast("bigint").alias(name) for name, value in corpus.get.items())
-            write_tables(self._spark, {"totals": self._spark.range(1, numPartitions=1).select(*totals)}, version.folder)
-
-    def search(self, terms: Sequence[str]) -> DataFrame:
-        """(wordpress_id, gdoc_id, n_terms, score) for each post that has any word of the terms."""
-        folder = self._versions.latest().folder
-        corpus = self._spark.read.schema(self.TOTALS).parquet(table_path(folder, "totals")).first()
-        wanted = sorted({word for term in terms for word in text.term_words(term)})
-        postings = self._spark.read.schema(self.POSTINGS).parquet(table_path(folder, "postings"))
-        hits = postings.where(F.col("word").isin(wanted))
-
-        having = F.count("*")
-        rarity = hits.groupBy("word").agg(F.log1p((corpus.n_posts - having + 0.5) / (having + 0.5)).alias("rarity"))
-        relative_length = F.col("n_words") * (corpus.n_posts / max(corpus.n_words, 1))
-        damping = self.SATURATION * (1 - self.LENGTH_WEIGHT + self.LENGTH_WEIGHT * relative_length)
-        weight = F.col("rarity") * (self.SATURATION + 1) * F.col("n") / (F.col("n") + damping)
-        # The broadcast side has one row per word of the search.
-        scored = hits.join(F.broadcast(rarity), "word").groupBy(*POST_KEY)
-        return scored.agg(F.count("*").cast("int").alias("n_terms"), F.sum(weight).alias("score"))

@@ -79,7 +79,9 @@ def leading_entities(current: DataFrame, count: int) -> DataFrame:
     by_value = Window.partitionBy(*group).orderBy(F.desc("obs_value"))
     by_value_and_id = Window.partitionBy(*group).orderBy(F.desc("obs_value"), "entity_id")
     leaders = current.withColumn("position", F.row_number().over(by_value_and_id)).where(F.col("position") <= count)
-    ranked = leaders.withColumns({"value_rank": F.rank().over(by_value), "distinct_rank": F.dense_rank().over(by_value)})
+    ranked = leaders.withColumns(
+        {"value_rank": F.rank().over(by_value), "distinct_rank": F.dense_rank().over(by_value)}
+    )
     sizes = current.groupBy(*group).agg(F.count("*").alias("n_entities"))
     quartile = _quartile(F.col("position"), F.col("n_entities")).alias("quartile")
     return ranked.join(sizes, group).select(

@@ -4,29 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark import scratch
+from pressmark.catalog import VIEWS
 from pressmark.functions import numbers, times
 from pressmark.functions.columns import named
 from pressmark.operators import medians
 from pressmark.operators.joins import balanced_join, with_match, without_match
-from pressmark.sources.running_table import RunningTable
-
-STATISTICS = {
-    "variable_id": "bigint",
-    "n_rows": "bigint",
-    "n_values": "bigint",
-    "n_entities": "bigint",
-    "min_year": "int",
-    "max_year": "int",
-    "min_value": "double",
-    "max_value": "double",
-    "mean_value": "double",
-    "stddev_value": "double",
-    "median_value": "double",
-}
+
+STATISTICS = VIEWS["variable_statistics"]
 
 
 def with_finite_value(values: DataFrame) -> DataFrame:
@@ -49,29 +37,39 @@ def fixed_size_statistics() -> list[Column]:
     )
 
 
-def variable_statistics(values: DataFrame, group_limit: int = medians.GROUP_LIMIT) -> DataFrame:
-    """The exact ``STATISTICS`` of each variable, over all its rows, repeats and revisions included.
+def variable_statistics(
+    values: DataFrame, since: str | None = None, group_limit: int = medians.GROUP_LIMIT
+) -> DataFrame:
+    """The exact statistics of each variable, or of each that has a row loaded at or after ``since``.
 
-    The variables are counted first, which reads one column. Those of at most ``group_limit`` rows
-    are summarised in a single aggregate. Larger ones are never held by one task: their entities are
-    counted in two stages and their medians are found by narrowing a bracket.
+    All rows of a variable count, repeats and revisions included. The variables are sized first, and
+    those of at most ``group_limit`` rows are summarised in a single aggregate. Larger ones are never
+    held by one task: their entities are counted in two stages and their medians are found by
+    narrowing a bracket.
     """
     values = with_finite_value(values)
-    sizes = values.groupBy("variable_id").count()
-    large, found = scratch.materialize_measured(sizes.where(F.col("count") > group_limit), variables=F.count("*"))
-
-    small = without_match(values, large, "variable_id") if found["variables"] else values
+    sizes = values.groupBy("variable_id").agg(
+        (F.count("*") > group_limit).alias("is_large"), F.max("loaded_at").alias("loaded_at")
+    )
+    listed = sizes.where(F.col("loaded_at") >= times.moment(since) if since else "is_large").drop("loaded_at")
+    listed, found = scratch.materialize_measured(listed, large=F.count_if("is_large"))
+    large = listed.where("is_large")
+
+    if since:
+        small = with_match(values, listed.where("NOT is_large"), "variable_id")
+    else:
+        small = without_match(values, large, "variable_id") if found["large"] else values
     summary = small.groupBy("variable_id").agg(
         *fixed_size_statistics(),
         F.size(F.collect_set("entity_id")).cast("bigint").alias("n_entities"),
         medians.small_group_median(F.col("value")).alias("median_value"),
     )
-    if found["variables"]:
+    if found["large"]:
         totals = with_match(values, large, "variable_id").groupBy("variable_id")
         totals = totals.agg(*fixed_size_statistics(), F.count_distinct("entity_id").alias("n_entities"))
         middles = medians.large_group_medians(values, large, "variable_id", group_limit)
         summary = summary.unionByName(totals.join(middles.toDF("variable_id", "median_value"), "variable_id", "left"))
-    return summary.select(*STATISTICS)
+    return summary.select(*STATISTICS.columns)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -80,29 +78,6 @@ def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("row")).select(key, "row.*")
 
 
-class StoredStatistics:
-    """The variable statistics as a stored table that can be refreshed in part.
-
-    A run writes only the rows it computed, and readers see them once all are written. The column
-    ``run`` says which run each row is from.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in (STATISTICS | {"run": "int"}).items())
-        self.table = RunningTable(spark, root, schema, lambda rows: latest_per_key(rows, "variable_id", "run"))
-
-    def refresh(self, values: DataFrame, since: str | None = None) -> DataFrame:
-        """Recompute the variables with a row loaded at or after ``since``, or all of them.
-
-        Returns the whole stored table, in which ``refreshed`` marks the rows of this run.
-        """
-        if since is not None:
-            values = with_match(values, values.where(F.col("loaded_at") >= times.moment(since)), "variable_id")
-        run = self.table.next_batch()
-        self.table.apply(run, variable_statistics(values).withColumn("run", F.lit(run)))
-        return self.table.read().select(*STATISTICS, (F.col("run") == run).alias("refreshed"))
-
-
 def _finite_rows(values: DataFrame) -> DataFrame:
     return with_finite_value(values).select("variable_id", "value").where("value IS NOT NULL")
 
@@ -110,7 +85,9 @@ def _finite_rows(values: DataFrame) -> DataFrame:
 def approximate_quantiles(values: DataFrame, percents: Sequence[int], rank_error: float = 0.002) -> DataFrame:
     """(variable_id, n_values, p05, ...): for each percent, one of the variable's own values near that rank."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
-    sketched = _finite_rows(values).groupBy("variable_id").agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
+    sketched = _finite_rows(values).groupBy("variable_id").agg(
+        F.count("*").alias("n_values"), estimates.alias("estimates")
+    )
     picks = {f"p{percent:02d}": F.col("estimates")[index] for index, percent in enumerate(percents)}
     return sketched.select("variable_id", "n_values", *named(picks))
 

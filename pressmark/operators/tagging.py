@@ -32,9 +32,13 @@ def cooccurrence(tag_links: DataFrame) -> DataFrame:
     each of its pairs is a row of the result.
     """
     tag_sets = item_links(tag_links).groupBy(*ITEM).agg(F.sort_array(F.collect_list("tag_id")).alias("tags"))
-    members = scratch.materialize(tag_sets.groupBy("tags").count()).select("*", F.posexplode("tags").alias("place", "tag_a"))
+    members = scratch.materialize(tag_sets.groupBy("tags").count()).select(
+        "*", F.posexplode("tags").alias("place", "tag_a")
+    )
     sizes = members.groupBy("tag_a").agg(F.sum("count"))
     pairs = members.selectExpr("tag_a", "explode(slice(tags, place + 2, size(tags))) AS tag_b", "count")
     shared = pairs.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("n_shared"))
-    sized = balanced_join(balanced_join(shared, sizes.toDF("tag_a", "n_a"), "tag_a"), sizes.toDF("tag_b", "n_b"), "tag_b")
+    sized = balanced_join(
+        balanced_join(shared, sizes.toDF("tag_a", "n_a"), "tag_a"), sizes.toDF("tag_b", "n_b"), "tag_b"
+    )
     return sized.selectExpr("tag_a", "tag_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS overlap")

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions import times, urls
-from pressmark.operators.joins import balanced_join
-
-SESSION_GAP = timedelta(minutes=30)
+from pressmark.operators.joins import lookup
+from pressmark.operators.spans import count_in_spans
 
-# An instant in microseconds is cut into fields of this many bits, which caps the rows of a window.
-TICK_BITS = 22
-TICK_LEVELS = 3
+# Stands for all pages together where views are grouped by slug. No view's slug starts with a slash.
+WHOLE_SITE = "/"
 
 
 def with_slug(views: DataFrame) -> DataFrame:
@@ -31,7 +27,9 @@ def weekly_series(views: DataFrame, by: str) -> DataFrame:
         .agg(F.count_distinct("view_id").alias("n_views"))
     )
     weeks = counts.selectExpr("sequence(min(week), max(week), INTERVAL 7 DAYS)").scalar()
-    zeros = counts.select("series").distinct().select(F.explode(weeks).alias("week"), "series", F.lit(0).alias("n_views"))
+    zeros = counts.select("series").distinct().select(
+        F.explode(weeks).alias("week"), "series", F.lit(0).alias("n_views")
+    )
     return counts.unionByName(zeros).groupBy("week", "series").agg(F.sum("n_views").alias("n_views"))
 
 
@@ -51,70 +49,26 @@ def approximate_visitors(views: DataFrame, precision: int = 14) -> DataFrame:
     return periods.groupBy("slug", "period").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_visitors"))
 
 
-def _ticks(instant: str) -> Column:
-    """One (level, tick) row per level: the instant counted in ever coarser units."""
-    ticks = (f"({level} AS level, shiftright({instant}, {level * TICK_BITS}) AS tick)" for level in range(TICK_LEVELS))
-    return F.expr(f"inline(array({', '.join(ticks)}))")
-
-
-def count_in_spans(events: DataFrame, spans: DataFrame, by: str) -> DataFrame:
-    """Count, for each span, the events of its ``by`` group from ``start`` up to but excluding ``end``.
+def launch_shares(launches: DataFrame, views: DataFrame, key: str) -> DataFrame:
+    """(key, own_views, site_views, share) for each row of (key, slug, start, end).
 
-    Events have the time ``at``. The result has the other columns of ``spans``, which must tell
-    them apart, and ``n``. A range join would pair each event with every span around it. Instead a
-    count is the difference of two running totals, and a running total is added up like a
-    number from its digits: earlier coarse ticks, plus earlier fine ticks within the same coarse
-    one. The work is linear, and no window has more than ``2 ** TICK_BITS`` rows.
+    The page's views and the site's are counted in one pass, by treating the site as one more slug.
     """
-    span_key = [name for name in spans.columns if name not in ("start", "end")]
-    cell = [by, "level", "tick"]
-    ends = [F.struct(times.epoch_micros(name).alias("instant"), F.lit(sign).alias("sign")) for name, sign in (("start", -1), ("end", 1))]
-    probes = spans.select(*span_key, F.inline(F.array(*ends))).select(*span_key, "sign", _ticks("instant"))
-    hits = events.select(by, times.epoch_micros("at").alias("instant")).select(by, _ticks("instant"))
-
-    cells = hits.selectExpr(*cell, "1 AS n").union(probes.selectExpr(*cell, "0 AS n"))
-    cells = cells.groupBy(*cell).agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("is_probed"))
-    coarser_tick = F.when(F.col("level") < TICK_LEVELS - 1, F.shiftright("tick", TICK_BITS))
-    siblings = Window.partitionBy(by, "level", coarser_tick).orderBy("tick")
-    earlier = cells.withColumn("earlier", F.sum("n").over(siblings) - F.col("n")).where("is_probed").select(*cell, "earlier")
-    return balanced_join(probes, earlier, cell).groupBy(*span_key).agg(F.expr("sum(sign * earlier) AS n"))
-
-
-def view_sessions(views: DataFrame) -> DataFrame:
-    """Each distinct view of a known visitor and time as a session of its own, for :func:`merge_sessions`."""
-    return views.where("visitor_id IS NOT NULL AND viewed_at IS NOT NULL").selectExpr(
-        "visitor_id",
-        "viewed_at AS started_at",
-        "viewed_at AS ended_at",
-        "1L AS n_views",
-        "page_path AS entry_path",
-        "view_id AS entry_view_id",
+    dated = with_slug(views).where("viewed_at IS NOT NULL").select("view_id", "slug", "viewed_at").distinct()
+    # A view is counted for its page only while some launch of that page may be under way.
+    seasons = launches.groupBy("slug").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    own_page = F.expr("IF(viewed_at >= start AND viewed_at < end, slug, NULL)")
+    scopes = F.explode(F.array_compact(F.array(F.lit(WHOLE_SITE), own_page)))
+    events = lookup(dated, seasons, "slug").select(scopes.alias("slug"), F.col("viewed_at").alias("at"))
+
+    is_site = F.col("slug") == WHOLE_SITE
+    spans = launches.where(~is_site).union(launches.withColumn("slug", F.lit(WHOLE_SITE)))
+    return (
+        count_in_spans(events, spans, "slug")
+        .groupBy(key)
+        .agg(
+            F.sum(F.when(is_site, 0).otherwise(F.col("n"))).alias("own_views"),
+            F.sum(F.when(is_site, F.col("n"))).alias("site_views"),
+        )
+        .withColumn("share", F.try_divide("own_views", "site_views"))
     )
-
-
-def _unite(sessions: DataFrame, group: Column) -> DataFrame:
-    """Make one session of all those of a visitor that have the same ``group``."""
-    united = sessions.withColumn("group", group).groupBy("visitor_id", "group")
-    united = united.agg(
-        F.min(F.struct("started_at", "entry_view_id", "entry_path")).alias("first"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("n_views").alias("n_views"),
-    )
-    return united.select("visitor_id", "first.started_at", "ended_at", "n_views", "first.entry_path", "first.entry_view_id")
-
-
-def merge_close_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Unite the sessions that start in the same slot of the clock, a slot being as long as the gap.
-
-    They belong together whatever else arrives. This is a plain aggregate, so it shrinks a robot's
-    views to 48 rows a day before any shuffle.
-    """
-    return _unite(sessions, times.slot_start(times.epoch_micros("started_at"), gap // timedelta(microseconds=1)))
-
-
-def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Unite the sessions of a visitor that overlap or lie at most ``gap`` apart."""
-    timeline = Window.partitionBy("visitor_id").orderBy("started_at")
-    busy_until = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    slots = merge_close_sessions(sessions, gap).withColumn("is_new", F.col("started_at") > busy_until + gap)
-    return _unite(slots, F.count_if("is_new").over(timeline))

@@ -1,4 +1,5 @@
-SELECT 'posts' AS table_name, row_number() OVER (ORDER BY post_id DESC) AS position, post_id::VARCHAR AS row_id FROM posts
+SELECT 'posts' AS table_name, row_number() OVER (ORDER BY post_id DESC) AS position, post_id::VARCHAR AS row_id
+FROM posts
 UNION ALL SELECT 'posts_gdocs', row_number() OVER (ORDER BY gdoc_id DESC), gdoc_id FROM posts_gdocs
 UNION ALL SELECT 'charts', row_number() OVER (ORDER BY chart_id DESC), chart_id FROM charts
 UNION ALL SELECT 'slug_redirects', row_number() OVER (ORDER BY redirect_id DESC), redirect_id FROM slug_redirects

@@ -1,23 +1,28 @@
-"""Jobs for looking through any table. Their defaults are the requests that editors make most."""
+"""Jobs for looking through any table. The defaults of their parameters are worked examples."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressmark.catalog import ALL_TABLES, EDITORIAL
+from pressmark.catalog import EDITORIAL, INPUTS
 from pressmark.functions import documents, sql_helpers, variants
 from pressmark.functions.columns import literals, once
 from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering
 from pressmark.operators.filters import Filter
 from pressmark.operators.joins import stack, with_match
 from pressmark.operators.ordering import ROW_CAP, Cursor
+from pressmark.plans import derived
 from pressmark.sources.tables import Database, register_views
 
-RECENT_RATES = (Filter("variable_name", "contains", "rate"), *filters.in_period("created_at", "2019-01-01", "2024-07-01"))
+RECENT_RATES = (
+    Filter("variable_name", "contains", "rate"),
+    *filters.in_period("created_at", "2019-01-01", "2024-07-01"),
+)
 RECENT_VIEWS = (Filter("viewed_at", "ge", "2024-07-01"),)
 OUTSIDE_CHART_VIEWS = (
     Filter("device", "in", ("mobile", "tablet")),
@@ -45,11 +50,16 @@ SUBTITLES_AND_ORIGINS = """
            pattern_test(subtitle, '[0-9]') AS has_number,
            pattern_capture(subtitle, '([0-9]+)') AS first_number,
            url_slug(origin_url) AS origin_slug
-    FROM (SELECT chart_id, json_string(config, '$.subtitle') AS subtitle, json_string(config, '$.originUrl') AS origin_url
+    FROM (SELECT chart_id, json_string(config, '$.subtitle') AS subtitle,
+                 json_string(config, '$.originUrl') AS origin_url
           FROM charts)
 """
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return derived.table(Database(spark, folder), name)
+
+
 def table_page(
     spark: SparkSession,
     folder: str,
@@ -63,19 +73,24 @@ def table_page(
     Each row has its ``position``, ``n_matching`` for all matches, and whether the page is ``truncated``.
     """
     db = Database(spark, folder)
+    matching = filters.keep_rows(derived.table(db, table), where)
     spec = db.catalog[table]
-    matching = filters.keep_rows(db[table], where)
     order = [F.desc(spec.sort_descending)] if spec.sort_descending else []
     tie_breaks = [spec.key] if spec.key else spec.columns
-    shown = filters.project(matching.orderBy(*order, *tie_breaks), columns)
-    page = ordering.cap_rows(labels.with_urls(shown, table, db.site).withColumnRenamed("position", "row_position"), cap)
+    shown = labels.with_urls(filters.project(matching.orderBy(*order, *tie_breaks), columns), table, db.site)
+    # The link tables have a position of their own, within the post.
+    page = ordering.cap_rows(shown.withColumnRenamed("position", "position_in_post"), cap)
     for column, parent in spec.parents.items():
         if column in page.columns:
             page = labels.with_label(page, column, db[parent], db.catalog[parent])
-    return page.withColumn("n_matching", matching.select(F.count("*")).scalar()).orderBy("position").limit(cap)
+    cells = [name for name in page.columns if name != "truncated"]
+    n_matching = matching.select(F.count("*")).scalar().alias("n_matching")
+    return page.select(*cells, n_matching, "truncated").orderBy("position").limit(cap)
 
 
-def browse_table(spark: SparkSession, folder: str, where: Sequence[Filter] = RECENT_RATES, cap: int = ROW_CAP) -> DataFrame:
+def browse_table(
+    spark: SparkSession, folder: str, where: Sequence[Filter] = RECENT_RATES, cap: int = ROW_CAP
+) -> DataFrame:
     """Show the page of variables that match by name and date added: :func:`table_page` in a fixed layout."""
     columns = ["variable_id", "variable_name", "created_at", "dataset_id"]
     page = table_page(spark, folder, "variables", where, columns, cap)
@@ -88,14 +103,25 @@ def run_sql(
     statement: str = DATASET_YEARS,
     parameters: Mapping[str, Any] = DATASET_YEARS_PARAMETERS,
     cap: int = ROW_CAP,
+    attach: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run a read-only query over a folder's tables, and return at most ``cap`` rows in its order.
 
-    The statement may use the SQL helpers and ``:name`` parameters. The default one counts the
-    observations of in-house datasets per year.
+    The statement may use every table and view of the catalogue, the SQL helpers and ``:name``
+    parameters. ``attach`` maps database names to further folders, which it can then address as
+    ``database.table``. The default statement counts the observations of in-house datasets per year.
     """
     db = Database(spark, folder)
-    register_views({name: db[name] for name in ALL_TABLES if name in db})
+    # Opening a table lists its files, so only those are opened whose name occurs in the request.
+    mentioned = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
+    register_views({name: derived.table(db, name) for name in mentioned if name in derived.RECIPES})
+    for name in mentioned & INPUTS.keys():
+        if name in db:
+            register_views({name: derived.table(db, name)})
+        else:
+            spark.catalog.dropTempView(name)
+    for database, other_folder in (attach or {}).items():
+        Database(spark, other_folder).attach(database)
     sql_helpers.register_helpers(spark)
     return ordering.cap_rows(adhoc.read_only_query(spark, statement, parameters), cap)
 
@@ -134,7 +160,7 @@ def filter_rows(
     drop: Sequence[str] = ("received_at",),
 ) -> DataFrame:
     """Keep the rows of a table that pass all filters of at least one alternative."""
-    return filters.keep_rows(Database(spark, folder)[table], *alternatives).drop(*drop)
+    return filters.keep_rows(_table(spark, folder, table), *alternatives).drop(*drop)
 
 
 def linkable_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,12 +218,12 @@ def facet_columns(
     size: int = facets.FACET_SIZE,
 ) -> DataFrame:
     """Count the commonest values of some columns over all rows that pass the filters."""
-    return facets.column_facets(filters.keep_rows(Database(spark, folder)[table], where), columns, size)
+    return facets.column_facets(filters.keep_rows(_table(spark, folder, table), where), columns, size)
 
 
 def facet_dates(spark: SparkSession, folder: str, table: str = "variables", column: str = "created_at") -> DataFrame:
     """Show the days, months and years with the most rows."""
-    return facets.date_facets(Database(spark, folder)[table], column).drop("truncated")
+    return facets.date_facets(_table(spark, folder, table), column).drop("truncated")
 
 
 def facet_array(
@@ -205,7 +231,7 @@ def facet_array(
 ) -> DataFrame:
     """Count rows by the strings in an array of their JSON column."""
     strings = F.transform(variants.array_at(variants.parse(column), path), lambda element: variants.string_at(element))
-    return facets.array_facet(Database(spark, folder)[table], strings)
+    return facets.array_facet(_table(spark, folder, table), strings)
 
 
 def suggest_facets(
@@ -226,7 +252,7 @@ def approx_frequent_values(
     share: float = 0.01,
 ) -> DataFrame:
     """Estimate the frequent values of columns that have too many values to count quickly."""
-    return facets.frequent_values(Database(spark, folder)[table], columns, share)
+    return facets.frequent_values(_table(spark, folder, table), columns, share)
 
 
 def regex_columns(

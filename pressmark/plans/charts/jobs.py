@@ -46,7 +46,9 @@ def chart_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return flag_matches(shown, db["variables"], "variable_id", "variable_exists")
 
 
-def config_with_defaults(spark: SparkSession, folder: str, defaults: Mapping[str, Any] = charts.DEFAULT_CONFIG) -> DataFrame:
+def config_with_defaults(
+    spark: SparkSession, folder: str, defaults: Mapping[str, Any] = charts.DEFAULT_CONFIG
+) -> DataFrame:
     """Lay every chart's config over the default settings, to give the config it is drawn with."""
     return charts.apply_defaults(Database(spark, folder)["charts"], defaults)
 
@@ -80,7 +82,9 @@ def duplicate_charts(spark: SparkSession, folder: str) -> DataFrame:
     grouped = with_group_totals(
         sets.where("size(variable_ids) > 0"), "variable_ids", first_chart_id=F.min("chart_id"), n_charts=F.count("*")
     )
-    return grouped.where("n_charts > 1").selectExpr("chart_id", "first_chart_id", "n_charts", "size(variable_ids) AS n_variables")
+    return grouped.where("n_charts > 1").selectExpr(
+        "chart_id", "first_chart_id", "n_charts", "size(variable_ids) AS n_variables"
+    )
 
 
 def chart_families(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ UNION SELECT chart_id, 'version' FROM objects WHERE json_type(config, '$.version
 UNION SELECT chart_id, 'hasMapTab' FROM objects WHERE json_type(config, '$.hasMapTab') != 'BOOLEAN'
 UNION SELECT chart_id, 'originUrl' FROM objects WHERE json_type(config, '$.originUrl') != 'VARCHAR'
 UNION SELECT chart_id, 'keywords' FROM objects
-      WHERE json_type(config, '$.keywords') != 'ARRAY' OR NOT list_has_all(['VARCHAR'], json_type(config, '$.keywords[*]'))
+      WHERE json_type(config, '$.keywords') != 'ARRAY'
+        OR NOT list_has_all(['VARCHAR'], json_type(config, '$.keywords[*]'))
 UNION SELECT chart_id, 'type' FROM objects
-      WHERE json_exists(config, '$.type') AND (config ->> '$.type') IN ('line', 'bar', 'area', 'scatter', 'slope') IS NOT TRUE
+      WHERE json_exists(config, '$.type')
+        AND (config ->> '$.type') IN ('line', 'bar', 'area', 'scatter', 'slope') IS NOT TRUE

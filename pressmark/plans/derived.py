@@ -6,49 +6,93 @@ them, and otherwise derived on the spot, so every job also runs on a raw dump.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions import urls
 from pressmark.functions.columns import once
-from pressmark.operators import extraction, posts, redirects
+from pressmark.operators import charts, extraction, posts, redirects, statistics
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import balanced_join, with_match
 from pressmark.sources.tables import Database
 
+CONTENT_TABLES = ("posts", "posts_gdocs")
+
 
 def live_slugs(db: Database) -> DataFrame:
     return posts.live_slugs(db["posts"], db["posts_gdocs"])
 
 
-def post_links(db: Database) -> DataFrame:
-    return db["post_links"] if "post_links" in db else extraction.legacy_links(db.for_parsing("posts"), db.site)
+def upload_kind(db: Database) -> Column:
+    """Whether a ``namespace_name`` holds ``individual`` uploads or a provider's ``bulk`` imports."""
+    is_own = F.col("namespace_name") == db.site.own_namespace
+    return F.when(is_own, "individual").when(~is_own, "bulk").alias("upload_kind")
+
+
+def _namespaces(db: Database) -> DataFrame:
+    named = db["datasets"].where("namespace_name IS NOT NULL")
+    return named.groupBy("namespace_name", upload_kind(db)).agg(F.count("*").alias("n_datasets"))
+
+
+def _tag_bridge(db: Database, item: str) -> DataFrame:
+    return db["tag_links"].where(F.isnotnull(item)).select(item, "tag_id").distinct()
 
 
-def post_charts(db: Database) -> DataFrame:
-    return db["post_charts"] if "post_charts" in db else extraction.chart_embeds(db.for_parsing("posts"), db.site)
+RECIPES: dict[str, Callable[[Database], DataFrame]] = {
+    "post_links": lambda db: extraction.legacy_links(db.for_parsing("posts"), db.site),
+    "post_charts": lambda db: extraction.chart_embeds(db.for_parsing("posts"), db.site),
+    "posts_unified": lambda db: posts.unify(db["posts"], db["posts_gdocs"]),
+    "charts_broken_origin_url": lambda db: charts.broken_origins(db["charts"], live_slugs(db), db.site),
+    "posts_unified_with_content": lambda db: posts.unify_with_content(table(db, "posts"), table(db, "posts_gdocs")),
+    "variable_statistics": lambda db: statistics.variable_statistics(db["data_values"]),
+    "chart_slug_redirects": lambda db: db["slug_redirects"].where("kind = 'chart'").drop("kind", "to_slug"),
+    "namespaces": _namespaces,
+    "chart_tags": partial(_tag_bridge, item="chart_id"),
+    "dataset_tags": partial(_tag_bridge, item="dataset_id"),
+    "post_tags": partial(_tag_bridge, item="post_id"),
+}
+
+
+def table(db: Database, name: str) -> DataFrame:
+    """Any table or view of the catalogue as a snapshot offers it: posts of both systems have their markdown."""
+    if name in CONTENT_TABLES:
+        stored = db.as_stored([name]).get(name, db[name])
+        return stored if "markdown" in stored.columns else posts.with_markdown(db.for_parsing(name))
+    return RECIPES[name](db) if name in RECIPES and name not in db else db[name]
 
 
 def resolved_embeds(db: Database) -> DataFrame:
     """The chart embeds of legacy posts, each with the chart that its slug leads to."""
-    return redirects.resolve_chart_slugs(post_charts(db), db["charts"], db["slug_redirects"])
+    return redirects.resolve_chart_slugs(table(db, "post_charts"), db["charts"], db["slug_redirects"])
+
+
+def _with_post_slug(db: Database, rows: DataFrame) -> DataFrame:
+    """The rows that belong to published legacy posts, with the post's slug in place of its id."""
+    return balanced_join(rows, published_only(db["posts"]).select("post_id", "slug"), "post_id").drop("post_id")
+
+
+def _document_links(db: Database) -> DataFrame:
+    return extraction.document_links(published_only(db.for_parsing("posts_gdocs")), db.site, keep=["slug"])
 
 
-def with_markdown(db: Database, table: str) -> DataFrame:
-    """``posts`` or ``posts_gdocs`` with the markdown copy of its content."""
-    stored = db.as_stored([table])[table]
-    return stored if "markdown" in stored.columns else posts.with_markdown(db.for_parsing(table))
+def published_embeds(db: Database) -> tuple[DataFrame, DataFrame]:
+    """(slug, chart_slug) for each chart embed of the published legacy posts, and of the published documents."""
+    shown = once(urls.chart_slug(urls.url_slug("url", db.site), db.site)).alias("chart_slug")
+    in_documents = _document_links(db).where("kind = 'chart'").select("slug", shown).where("chart_slug IS NOT NULL")
+    return _with_post_slug(db, table(db, "post_charts")).select("slug", "chart_slug"), in_documents
 
 
 def link_graph(db: Database) -> DataFrame:
     """(from_slug, to_slug, n_links) for the direct links between different live pages."""
 
     def internal(links: DataFrame, owner: str) -> DataFrame:
-        return links.where("kind = 'internal_link'").select(owner, once(urls.url_slug("url", db.site)).alias("to_slug"))
+        target = once(urls.url_slug("url", db.site)).alias("to_slug")
+        return links.where("kind = 'internal_link'").select(owner, target)
 
-    authors = published_only(db["posts"]).select("post_id", "slug")
-    legacy = balanced_join(internal(post_links(db), "post_id"), authors, "post_id").drop("post_id")
-    documents = extraction.document_links(published_only(db.for_parsing("posts_gdocs")), db.site, keep=["slug"])
-    links = posts.prefer_documents(legacy, internal(documents, "slug"), published_only(db["posts_gdocs"]))
+    legacy = _with_post_slug(db, internal(table(db, "post_links"), "post_id"))
+    links = posts.prefer_documents(legacy, internal(_document_links(db), "slug"), published_only(db["posts_gdocs"]))
     pairs = links.where("slug != to_slug").groupBy(F.col("slug").alias("from_slug"), "to_slug")
     return with_match(pairs.agg(F.count("*").alias("n_links")), live_slugs(db).toDF("to_slug"), "to_slug")

@@ -11,6 +11,7 @@ from pressmark.catalog import ALL_TABLES
 from pressmark.errors import NoCompleteVersion
 from pressmark.sources import drift, sqlite, upstream
 from pressmark.sources.files import Folder
+from pressmark.sources.running_table import obsolete_folders
 from pressmark.sources.tables import Database, read_latest, table_path
 from pressmark.sources.versions import Versions
 
@@ -24,13 +25,25 @@ def latest_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def table_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table from all complete versions under a root as one, with today's columns."""
-    versions = (version for version in Versions(spark, folder).newest_first() if table in Database(spark, version.folder))
+    versions = (
+        version for version in Versions(spark, folder).newest_first() if table in Database(spark, version.folder)
+    )
     paths = {str(version.number): table_path(version.folder, table) for version in versions}
     if not paths:
         raise NoCompleteVersion(f"no complete version under {folder} has the table {table}")
     return drift.read_drifted(spark, paths, ALL_TABLES[table])[0]
 
 
+def obsolete_versions(spark: SparkSession, folder: str, keep: int) -> DataFrame:
+    """List the folders under a versioned root or a running table that its ``keep`` newest versions do not need.
+
+    Nothing is removed. Keep enough versions to outlast the longest-running reader.
+    """
+    versions = Versions(spark, folder)
+    found = versions.folders_below(versions.oldest_of_latest(keep)) + obsolete_folders(spark, folder, keep)
+    return spark.createDataFrame([(path,) for path in found], "folder string")
+
+
 def import_sqlite_table(spark: SparkSession, folder: str, table: str, output: str | None = None) -> DataFrame:
     """Store a table from all SQLite files in a folder with its declared types; misfit cells become null."""
     source = Folder(spark, folder)

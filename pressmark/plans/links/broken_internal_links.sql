@@ -6,4 +6,5 @@ WITH links AS (
 SELECT post_id, target, target_kind, n_links,
        EXISTS (SELECT 1 FROM slug_redirects WHERE kind = target_kind AND slug = own_slug) AS has_redirect
 FROM links
-WHERE IF(target_kind = 'chart', own_slug IN (SELECT slug FROM charts), own_slug IN (SELECT slug FROM live_slugs)) IS NOT TRUE
+WHERE IF(target_kind = 'chart', own_slug IN (SELECT slug FROM charts),
+     own_slug IN (SELECT slug FROM live_slugs)) IS NOT TRUE

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pressmark.functions import urls
 from pressmark.functions.columns import once
-from pressmark.operators import charts, extraction, graphs, redirects
+from pressmark.operators import charts, extraction, graphs, posts, redirects
 from pressmark.operators.filters import published_only
-from pressmark.operators.joins import lookup, with_group_totals, with_match
+from pressmark.operators.joins import balanced_join, lookup, with_group_totals, with_match
 from pressmark.plans import derived
 from pressmark.sources.tables import Database, store
 
@@ -24,13 +24,17 @@ def url_to_slug(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the origin URL of each chart that has one to the slug of the page it points at."""
     db = Database(spark, folder)
     on_site = urls.is_on_site("origin_url", db.site).alias("on_site")
-    return charts.with_origin(db["charts"], db.site).select("chart_id", "origin_url", on_site, F.col("origin_slug").alias("slug"))
+    return charts.with_origin(db["charts"], db.site).select(
+        "chart_id", "origin_url", on_site, F.col("origin_slug").alias("slug")
+    )
 
 
 def charts_broken_origin_url(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the charts whose origin URL leads to no published page, even if a redirect saves the link."""
     db = Database(spark, folder)
-    return store(charts.broken_origins(db["charts"], derived.live_slugs(db), db.site), "charts_broken_origin_url", output)
+    return store(
+        charts.broken_origins(db["charts"], derived.live_slugs(db), db.site), "charts_broken_origin_url", output
+    )
 
 
 def related_charts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +62,40 @@ def resolve_chart_slugs(spark: SparkSession, folder: str) -> DataFrame:
     return derived.resolved_embeds(Database(spark, folder))
 
 
+def chart_placements(spark: SparkSession, folder: str) -> DataFrame:
+    """List the live pages of both systems that show each chart, and how many embeds still use a former slug."""
+    db = Database(spark, folder)
+    embeds = posts.prefer_documents(*derived.published_embeds(db), published_only(db["posts_gdocs"]))
+    placed = balanced_join(embeds, redirects.chart_slug_targets(db["charts"], db["slug_redirects"]), "chart_slug")
+    return (
+        placed.where("slug IS NOT NULL")
+        .groupBy("chart_id", F.col("slug").alias("post_slug"))
+        .agg(F.count("*").alias("n_embeds"), F.expr("count_if(via = 'redirect') AS n_outdated"))
+    )
+
+
+def migration_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the charts that a legacy post showed and that the document which replaced it does not.
+
+    Charts are compared by id, so one that the document embeds under a newer slug is no loss.
+    """
+    db = Database(spark, folder)
+    legacy, documents = derived.published_embeds(db)
+    replaced = with_match(legacy, published_only(db["posts_gdocs"]), "slug")
+    embeds = replaced.withColumn("is_kept", F.lit(False)).unionByName(documents.withColumn("is_kept", F.lit(True)))
+    return (
+        balanced_join(embeds, redirects.chart_slug_targets(db["charts"], db["slug_redirects"]), "chart_slug")
+        .groupBy("slug", "chart_id", "current_slug")
+        .agg(F.max("is_kept").alias("is_kept"))
+        .where("NOT is_kept")
+        .selectExpr("slug AS post_slug", "chart_id", "current_slug AS chart_slug")
+    )
+
+
 def broken_internal_links(spark: SparkSession, folder: str) -> DataFrame:
     """Find the links of published legacy posts to pages and charts that were renamed or are gone."""
     db = Database(spark, folder)
-    internal = derived.post_links(db).where("kind = 'internal_link'")
+    internal = derived.table(db, "post_links").where("kind = 'internal_link'")
     targets = internal.select("post_id", once(urls.url_slug("url", db.site)).alias("slug")).where("slug IS NOT NULL")
     counted = targets.groupBy("post_id", "slug").agg(F.count("*").alias("n_links"))
     addresses = redirects.site_addresses(derived.live_slugs(db), db["charts"], db["slug_redirects"], db.site)
@@ -80,7 +114,7 @@ def external_link_hosts(spark: SparkSession, folder: str) -> DataFrame:
     db = Database(spark, folder)
     in_documents = extraction.document_links(db.for_parsing("posts_gdocs"), db.site)
     return (
-        derived.post_links(db)
+        derived.table(db, "post_links")
         .unionByName(in_documents, allowMissingColumns=True)
         .where("kind = 'external_link'")
         .groupBy(urls.host_name("url").alias("host"))

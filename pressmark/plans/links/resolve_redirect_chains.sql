@@ -9,7 +9,9 @@ walks AS (
     FROM walks JOIN steps ON steps.slug = reached
     WHERE reached NOT IN (SELECT slug FROM live_slugs) AND NOT list_contains(seen, steps.to_slug))
 SELECT slug,
-       CASE WHEN reached IS NULL THEN 'loop' WHEN reached IN (SELECT slug FROM live_slugs) THEN 'live' ELSE 'dead' END AS status,
+       CASE WHEN reached IS NULL THEN 'loop' WHEN reached IN (SELECT slug FROM live_slugs) THEN 'live'
+            ELSE 'dead' END AS status,
        reached AS final_slug, len(seen)::INT AS hops
 FROM steps LEFT JOIN (
-    SELECT * FROM walks WHERE reached IN (SELECT slug FROM live_slugs) OR reached NOT IN (SELECT slug FROM steps)) USING (slug)
+    SELECT * FROM walks WHERE reached IN (SELECT slug FROM live_slugs) OR reached NOT IN (SELECT slug FROM steps))
+    USING (slug)

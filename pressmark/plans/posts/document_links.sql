@@ -11,7 +11,8 @@ classified AS (
                 WHEN url LIKE '#%' THEN NULL
                 WHEN lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*):', 1)) NOT IN ('', 'http', 'https') THEN NULL
                 WHEN NOT regexp_matches(url, '(?i)^(https?:)?//') THEN 'internal_link'
-                WHEN lower(regexp_extract(url, '//([^/?#]*)', 1)) IN ('example.org', 'www.example.org') THEN 'internal_link'
+                WHEN lower(regexp_extract(url, '//([^/?#]*)', 1)) IN ('example.org', 'www.example.org')
+                     THEN 'internal_link'
                 ELSE 'external_link' END AS kind
     FROM found)
 SELECT gdoc_id, kind, url, count(*) AS n FROM classified WHERE kind IS NOT NULL AND url != '' GROUP BY ALL

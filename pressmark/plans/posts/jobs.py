@@ -21,15 +21,16 @@ def posts_unified(spark: SparkSession, folder: str, output: str | None = None) -
 
 def posts_unified_with_content(spark: SparkSession, folder: str) -> DataFrame:
     """Offer the unified posts with their parsed document and markdown, as a view of this name."""
-    db = Database(spark, folder)
-    view = posts.unify_with_content(derived.with_markdown(db, "posts"), derived.with_markdown(db, "posts_gdocs"))
+    view = derived.table(Database(spark, folder), "posts_unified_with_content")
     view.createOrReplaceTempView("posts_unified_with_content")
     return view
 
 
 def retrofit_post_type(spark: SparkSession, folder: str) -> DataFrame:
     """Give every legacy post, drafts included, the type it would have in the new system."""
-    return Database(spark, folder)["posts"].select("post_id", "legacy_kind", posts.legacy_post_type().alias("post_type"))
+    return Database(spark, folder)["posts"].select(
+        "post_id", "legacy_kind", posts.legacy_post_type().alias("post_type")
+    )
 
 
 def html_to_markdown(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -68,7 +69,9 @@ def layout_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.layout_blocks(Database(spark, folder).for_parsing("posts"))
 
 
-def json_leaves(spark: SparkSession, folder: str, table: str = "posts_gdocs", column: str = "content_json") -> DataFrame:
+def json_leaves(
+    spark: SparkSession, folder: str, table: str = "posts_gdocs", column: str = "content_json"
+) -> DataFrame:
     """Flatten a JSON column into one row per leaf, addressed by JSON Pointer. Invalid JSON gives no rows."""
     db = Database(spark, folder)
     return db.for_parsing(table).select(db.catalog[table].key, F.inline(documents.leaves(column)))

@@ -1,7 +1,8 @@
 WITH RECURSIVE nodes AS (
     SELECT gdoc_id, '' AS path, json(CASE WHEN json_valid(content_json) THEN content_json END) AS node FROM posts_gdocs
     UNION ALL
-    SELECT gdoc_id, nodes.path || '/' || replace(replace(child.key, '~', '~0'), '/', '~1'), coalesce(child.value, 'null')
+    SELECT gdoc_id, nodes.path || '/' || replace(replace(child.key, '~', '~0'), '/', '~1'),
+           coalesce(child.value, 'null')
     FROM nodes, json_each(node) child WHERE json_type(node) IN ('OBJECT', 'ARRAY')),
 typed AS (
     SELECT *, CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'

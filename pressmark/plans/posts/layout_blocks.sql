@@ -1,7 +1,8 @@
 WITH pieces AS (
     SELECT post_id, unnest(found) AS piece, generate_subscripts(found, 1) AS place
     FROM (SELECT post_id,
-                 regexp_extract_all(content_html, '(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>') AS found
+                 regexp_extract_all(content_html,
+                 '(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>') AS found
           FROM posts)),
 notes AS (
     SELECT post_id, place, regexp_extract(piece, '(?s)^<!--\s*(.*?)\s*-->$', 1) AS note FROM pieces),

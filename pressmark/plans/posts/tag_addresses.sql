@@ -1,7 +1,8 @@
 -- uses: visible_html
 WITH tags_found AS (
     SELECT post_id, unnest(found) AS tag, generate_subscripts(found, 1) AS place
-    FROM (SELECT post_id, regexp_extract_all(html, '<[A-Za-z](?:"[^"]*"|''[^'']*''|[^>"''])*>') AS found FROM visible_html)),
+    FROM (SELECT post_id, regexp_extract_all(html, '<[A-Za-z](?:"[^"]*"|''[^'']*''|[^>"''])*>') AS found
+    FROM visible_html)),
 named AS (
     SELECT post_id, place, lower(regexp_extract(tag, '^<([^\s/>]+)', 1)) AS element,
            regexp_extract_all(tag, '[^\s=]+\s*=\s*(?:"[^"]*"|''[^'']*''|[^\s>]*)') AS attributes

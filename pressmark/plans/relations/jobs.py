@@ -59,7 +59,9 @@ def preview_parent(
 def entity_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the site or admin link for every recognised id and slug."""
     db = Database(spark, folder)
-    tables = {name: db[name] for name in LINKED_TABLES} | {"slug_redirects": db["slug_redirects"].where("kind = 'chart'")}
+    tables = {name: db[name] for name in LINKED_TABLES} | {
+        "slug_redirects": db["slug_redirects"].where("kind = 'chart'")
+    }
     return stack(labels.url_cells(rows, EDITORIAL[name], db.site) for name, rows in tables.items())
 
 
@@ -68,8 +70,7 @@ def variables_with_provenance(spark: SparkSession, folder: str) -> DataFrame:
     db = Database(spark, folder)
     notes = variants.string_at("description", "$.additionalInfo").alias("additional_info")
     sources = variants.with_parsed(db["sources"], "description").select("source_id", "source_name", notes)
-    is_own = F.col("namespace_name") == db.site.own_namespace
-    upload_kind = F.when(is_own, "individual").when(~is_own, "bulk").alias("upload_kind")
+    upload_kind = derived.upload_kind(db)
     datasets = db["datasets"].select("dataset_id", "dataset_name", "namespace_name", upload_kind, "source_id")
     variables = db["variables"].select("variable_id", "variable_name", "dataset_id")
     return lookup(variables, lookup(datasets, sources, "source_id"), "dataset_id")
@@ -91,7 +92,9 @@ def tag_lists(spark: SparkSession, folder: str) -> DataFrame:
     db = Database(spark, folder)
     tagged = tagging.chart_tags(db["tag_links"], db["tags"]).where("tag_name IS NOT NULL")
     names = tagged.groupBy("chart_id").agg(F.sort_array(F.collect_set("tag_name")).alias("names"))
-    lists = names.select("chart_id", F.size("names").cast("bigint").alias("n_tags"), F.array_join("names", "|").alias("tag_list"))
+    lists = names.select(
+        "chart_id", F.size("names").cast("bigint").alias("n_tags"), F.array_join("names", "|").alias("tag_list")
+    )
     return db["charts"].select("chart_id").join(lists, "chart_id", "left").fillna(0, "n_tags")
 
 

@@ -10,6 +10,7 @@ from pressmark import scratch
 from pressmark.operators import posts, search
 from pressmark.operators.posts import POST_KEY
 from pressmark.sources.tables import Database
+from pressmark.sources.word_index import WordIndex
 
 
 def _scan(spark: SparkSession, folder: str, digest: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -48,10 +49,10 @@ def ranked_search(
     The index holds every word, so :func:`search_index` answers later searches without reading a page.
     """
     output = output or scratch.new_folder(spark, "word-index")
-    search.WordIndex(spark, output).build(_scan(spark, folder, search.WordIndex.count_words))
+    WordIndex(spark, output).build(_scan(spark, folder, WordIndex.count_words))
     return search_index(spark, output, terms)
 
 
 def search_index(spark: SparkSession, folder: str, terms: Sequence[str]) -> DataFrame:
     """Score pages for a search, where ``folder`` is an index that :func:`ranked_search` wrote."""
-    return search.WordIndex(spark, folder).search(terms)
+    return WordIndex(spark, folder).search(terms)

@@ -15,7 +15,7 @@ from pressmark import scratch
 from pressmark.catalog import DERIVED, EDITORIAL, Catalog
 from pressmark.errors import IntegrityError, SchemaMismatch
 from pressmark.functions.columns import literals
-from pressmark.operators import audits, charts, extraction, filters, posts, publishing
+from pressmark.operators import audits, filters, posts, publishing
 from pressmark.operators.joins import stack
 from pressmark.plans import derived
 from pressmark.session import concurrently
@@ -25,24 +25,19 @@ from pressmark.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-EXPORTED_POST_COLUMNS = ("post_id", "slug", "title", "published", "published_at", "content_html")
+EXPORTED_COLUMNS = {"posts": ("post_id", "slug", "title", "published", "published_at", "content_html")}
 
 
 def _snapshot_tables(db: Database) -> dict[str, DataFrame]:
     """Everything a snapshot holds, the costliest tables first."""
-    legacy = db.for_parsing("posts")
-    made = {
-        "posts": posts.with_markdown(legacy),
-        "posts_gdocs": posts.with_markdown(db.for_parsing("posts_gdocs")),
-        "post_links": extraction.legacy_links(legacy, db.site),
-        "post_charts": extraction.chart_embeds(legacy, db.site),
-        "posts_unified": posts.unify(db["posts"], db["posts_gdocs"]),
-        "charts_broken_origin_url": charts.broken_origins(db["charts"], derived.live_slugs(db), db.site),
-    }
+    made = {name: posts.with_markdown(db.for_parsing(name)) for name in derived.CONTENT_TABLES}
+    made |= {name: derived.RECIPES[name](db) for name in DERIVED}
     return made | {name: db[name] for name in EDITORIAL if name not in made}
 
 
-def build_snapshot(spark: SparkSession, folder: str, output: str | None = None, version: int | None = None) -> DataFrame:
+def build_snapshot(
+    spark: SparkSession, folder: str, output: str | None = None, version: int | None = None
+) -> DataFrame:
     """Build a snapshot version with markdown copies and derived tables; returns (table_name, n_rows).
 
     The version, by default the next one, becomes visible only when all its tables are written, and
@@ -133,7 +128,7 @@ def export_rows(
 
     By default posts are exported with the columns that readers of articles need, and other tables whole.
     """
-    rows = filters.project(Database(spark, folder)[table], columns or (EXPORTED_POST_COLUMNS if table == "posts" else None))
+    rows = filters.project(derived.table(Database(spark, folder), table), columns or EXPORTED_COLUMNS.get(table))
     output = output or scratch.new_folder(spark, "export")
 
     def export(file_format: str) -> DataFrame:

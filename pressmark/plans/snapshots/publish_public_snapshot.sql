@@ -1,7 +1,8 @@
 SELECT table_name, column_name, n_rows, n_filled
 FROM (UNPIVOT (
     SELECT 'posts' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM posts WHERE published
-    UNION ALL BY NAME SELECT 'posts_gdocs' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM posts_gdocs WHERE published
+    UNION ALL BY NAME SELECT 'posts_gdocs' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+              FROM posts_gdocs WHERE published
     UNION ALL BY NAME SELECT 'charts' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM charts
     UNION ALL BY NAME SELECT 'slug_redirects' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM slug_redirects
     UNION ALL BY NAME SELECT 'variables' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM variables

@@ -22,6 +22,7 @@ texts (table_name, column_name, row_id, content) AS (
 SELECT table_name, column_name, 'orphan' AS problem, id::VARCHAR AS subject, count(*) AS n_rows
 FROM foreign_keys ANTI JOIN known USING (column_name, id) GROUP BY ALL
 UNION ALL
-SELECT table_name, 'slug', 'repeated_slug', slug, count(*) FROM slugs WHERE slug IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+SELECT table_name, 'slug', 'repeated_slug', slug, count(*)
+FROM slugs WHERE slug IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 UNION ALL
 SELECT table_name, column_name, 'invalid_json', row_id, 1 FROM texts WHERE NOT json_valid(content)

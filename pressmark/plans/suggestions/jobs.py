@@ -35,13 +35,19 @@ def learn_post_type(spark: SparkSession, folder: str, held_out_from: str = "2024
     docs = scratch.materialize(posts.document_rows(db.for_parsing("posts_gdocs"), words, is_example))
     model = WordClassifier.train(docs.where("is_example").selectExpr("words", "post_type AS label"), smoothing=2)
 
-    untyped = posts.legacy_rows(db.for_parsing("posts"), _legacy_words()).unionByName(docs.where("NOT is_example").drop("is_example"))
+    untyped = posts.legacy_rows(db.for_parsing("posts"), _legacy_words()).unionByName(
+        docs.where("NOT is_example").drop("is_example")
+    )
     if not model.n_examples:
         return untyped.selectExpr(*POST_KEY, "string(NULL) AS predicted_type", "double(NULL) AS confidence")
-    return model.rank_labels(untyped, POST_KEY, 1).selectExpr(*POST_KEY, "label AS predicted_type", "score AS confidence")
+    return model.rank_labels(untyped, POST_KEY, 1).selectExpr(
+        *POST_KEY, "label AS predicted_type", "score AS confidence"
+    )
 
 
-def suggest_chart_tags(spark: SparkSession, folder: str, held_out_from: str = "2024-01-01", count: int = 3) -> DataFrame:
+def suggest_chart_tags(
+    spark: SparkSession, folder: str, held_out_from: str = "2024-01-01", count: int = 3
+) -> DataFrame:
     """Learn which tags go with a chart's title and subtitle, and suggest some for new and untagged charts."""
     db = Database(spark, folder)
     words = distinct_words("title", variants.string_at("config", "$.subtitle")).alias("words")

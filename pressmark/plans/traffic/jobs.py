@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from pressmark.catalog import ANALYTICS, EDITORIAL
 from pressmark.functions import urls
+from pressmark.functions.columns import once
 from pressmark.operators import posts, redirects, traffic
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import balanced_join, lookup, with_counts
+from pressmark.plans import derived
 from pressmark.sources.tables import Database
 
-# Stands for all pages together where views are grouped by slug. No view's slug starts with a slash.
-WHOLE_SITE = "/"
-
 
 def cross_database_post_traffic(spark: SparkSession, folder: str, analytics_folder: str | None = None) -> DataFrame:
     """Give every published page its views, visitors and last view, from two databases at once.
@@ -48,6 +47,25 @@ def chart_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return with_counts(db["charts"].select("chart_id"), "chart_id", counts)
 
 
+def redirect_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the views of each address that works only through a redirect, to see which redirects can be retired."""
+    db = Database(spark, folder)
+    addresses = redirects.site_addresses(derived.live_slugs(db), db["charts"], db["slug_redirects"], db.site)
+    per_slug = traffic.with_slug(db["pageviews"]).groupBy("slug")
+    per_slug = per_slug.agg(F.count_distinct("view_id").alias("n_views"), F.max("viewed_at").alias("last_viewed_at"))
+    return addresses.where("NOT is_live").select("slug").join(per_slug, "slug", "left").fillna(0, "n_views")
+
+
+def link_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how often readers followed each link between published pages, going by the views' referrers."""
+    db = Database(spark, folder)
+    came_from = once(urls.url_slug("referrer", db.site)).alias("from_slug")
+    moves = db["pageviews"].select("view_id", came_from, urls.path_slug("page_path").alias("to_slug"))
+    clicks = moves.where("from_slug != to_slug").groupBy("from_slug", "to_slug")
+    clicks = clicks.agg(F.count_distinct("view_id").alias("n_clicks"))
+    return derived.link_graph(db).join(clicks, ["from_slug", "to_slug"], "left").fillna(0, "n_clicks")
+
+
 def chart_series(spark: SparkSession, folder: str, by: str = "device") -> DataFrame:
     """Reduce the view log to the points of a line chart: views per week, one series per value of ``by``."""
     return traffic.weekly_series(Database(spark, folder)["pageviews"], by)
@@ -56,23 +74,10 @@ def chart_series(spark: SparkSession, folder: str, by: str = "device") -> DataFr
 def launch_week_views(spark: SparkSession, folder: str, hours: int = 168) -> DataFrame:
     """Measure each published document's share of all site traffic in the hours after its publication."""
     db = Database(spark, folder)
-    launches = published_only(db["posts_gdocs"]).where("published_at IS NOT NULL")
-    launches = launches.select("gdoc_id", "slug", "published_at", F.col("published_at") + timedelta(hours=hours))
-    launches = launches.toDF("gdoc_id", "slug", "start", "end")
-
-    # A view is counted for its page only while some launch of that page may be under way.
-    seasons = launches.groupBy("slug").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    views = traffic.with_slug(db["pageviews"].where("viewed_at IS NOT NULL")).select("view_id", "slug", "viewed_at").distinct()
-    scopes = f"IF(viewed_at >= start AND viewed_at < end, array('{WHOLE_SITE}', slug), array('{WHOLE_SITE}'))"
-    events = lookup(views, seasons, "slug").selectExpr(f"explode({scopes}) AS slug", "viewed_at AS at")
-    spans = launches.where(F.col("slug") != WHOLE_SITE).union(launches.withColumn("slug", F.lit(WHOLE_SITE)))
-
-    is_site = F.col("slug") == WHOLE_SITE
-    counts = traffic.count_in_spans(events, spans, "slug").groupBy("gdoc_id")
-    counts = counts.agg(
-        F.sum(F.when(is_site, 0).otherwise(F.col("n"))).alias("own_views"), F.sum(F.when(is_site, F.col("n"))).alias("site_views")
-    )
-    return counts.withColumn("share", F.try_divide("own_views", "site_views"))
+    start = F.col("published_at")
+    dated = published_only(db["posts_gdocs"]).where(start.isNotNull())
+    launches = dated.select("gdoc_id", "slug", start.alias("start"), (start + timedelta(hours=hours)).alias("end"))
+    return traffic.launch_shares(launches, db["pageviews"], "gdoc_id")
 
 
 def approx_page_visitors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pressmark import scratch
 from pressmark.functions import numbers, times, variants
 from pressmark.operators import series, statistics
 from pressmark.operators.joins import lookup
+from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
 
 DEFAULT_DISPLAY = {"factor": 1.0, "decimals": 2}
@@ -24,7 +25,7 @@ def variable_statistics(spark: SparkSession, folder: str, output: str | None = N
 
 def refresh_statistics(spark: SparkSession, folder: str, output: str, since: str | None = None) -> DataFrame:
     """Bring the statistics under ``output`` up to date for the variables loaded at or after ``since``."""
-    stored = statistics.StoredStatistics(spark, f"{output}/variable_statistics")
+    stored = StoredStatistics(spark, f"{output}/variable_statistics")
     return stored.refresh(Database(spark, folder)["data_values"], since)
 
 
@@ -43,7 +44,9 @@ def variables_missing_statistics(spark: SparkSession, folder: str, computed_at:
     )
 
 
-def approx_variable_quantiles(spark: SparkSession, folder: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def approx_variable_quantiles(
+    spark: SparkSession, folder: str, percents: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Estimate the quantiles of every variable in one pass, with a sketch of bounded size."""
     return statistics.approximate_quantiles(Database(spark, folder)["data_values"], percents)
 

@@ -73,4 +73,5 @@ def read_drifted(spark: SparkSession, paths: Mapping[str, str], spec: TableSpec)
     report = {name: find_drift(rows, spec) for name, rows in stored.items()}
     for name, drift in report.items():
         log.info("%s in snapshot %s: %s", spec.name, name, drift or "as declared")
-    return stack(conform(rows, spec).select(F.lit(name).alias("snapshot"), "*") for name, rows in stored.items()), report
+    parts = (conform(rows, spec).select(F.lit(name).alias("snapshot"), "*") for name, rows in stored.items())
+    return stack(parts), report

@@ -27,6 +27,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def is_smaller(self, relative: str, size: int) -> bool:
+        """Whether a file, or a flat folder, holds under ``size`` bytes. A large one is not listed to its end."""
+        entries = self._system.listStatusIterator(self._path(relative))
+        while size > 0 and entries.hasNext():
+            entry = entries.next()
+            size -= size if entry.isDirectory() else entry.getLen()
+        return size > 0
+
     def touch(self, relative: str) -> None:
         """Create an empty file, and fail if there is one already."""
         self._system.create(self._path(relative), False).close()

@@ -61,7 +61,9 @@ class RunningTable:
         return self._rows(base, [])
 
     def _newest(self) -> list[Version]:
-        return [version for versions in (self._changes, self._current) for version in islice(versions.newest_first(), 1)]
+        return [
+            version for versions in (self._changes, self._current) for version in islice(versions.newest_first(), 1)
+        ]
 
     def _parts(self) -> tuple[Version | None, list[Version]]:
         """The newest compacted version, and the changes since, newest first."""
@@ -73,3 +75,10 @@ class RunningTable:
         folders = [version.folder for version in (base, *pending) if version]
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         return self._merge(rows).select(*rows.columns) if pending else rows
+
+
+def obsolete_folders(spark: SparkSession, root: str, keep: int) -> list[str]:
+    """The folders of a running table that readers of its ``keep`` newest compactions do not need."""
+    changes, current = (Versions(spark, f"{root}/{part}") for part in ("changes", "current"))
+    oldest = current.oldest_of_latest(keep)
+    return current.folders_below(oldest) + changes.folders_below(oldest + 1)

@@ -1,7 +1,8 @@
 """Importing a table from many SQLite files in parallel.
 
-SQLite opens only paths of the operating system, so the files must be on storage that every
-executor mounts. They are opened as immutable: no lock, journal or byte is written.
+Files on storage that every executor mounts are read in ranges of rows, whatever their size. SQLite
+cannot open a file on HDFS or an object store, so each of those is loaded whole by one task, which
+Spark allows up to 2 GB. Either way no lock, journal or byte is written.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 ROWS_PER_TASK = 500_000
 ROWS_PER_BATCH = 2_000
 FIRST_ROW_ID = -(2**63)
+# The file header's journal mode. A database in memory cannot use the other mode, write-ahead logging.
+JOURNAL_MODE_BYTES, ROLLBACK_JOURNAL = slice(18, 20), b"\x01\x01"
 
 
 class Imported(NamedTuple):
@@ -40,12 +43,16 @@ class Imported(NamedTuple):
     misfits: dict[str, int]
 
 
-def _open(path: str) -> closing[sqlite3.Connection]:
-    connection = sqlite3.connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro&immutable=1", uri=True)
+def _connect(address: str) -> closing[sqlite3.Connection]:
+    connection = sqlite3.connect(address, uri=True)
     connection.text_factory = bytes
     return closing(connection)
 
 
+def _open(path: str) -> closing[sqlite3.Connection]:
+    return _connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro&immutable=1")
+
+
 def _range_starts(batches: Iterator[pa.RecordBatch], table: str, size: int) -> Iterator[pa.RecordBatch]:
     """The row id of every ``size``-th row of each file, so that gaps in the ids make no task larger."""
     seek = f"SELECT rowid FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
@@ -62,14 +69,26 @@ def _cell_bytes(cell: bytes | int | float | None) -> bytes | None:
     return repr(cell).encode() if isinstance(cell, (int, float)) else cell
 
 
+def _fetch(cursor: sqlite3.Cursor, names: list[str]) -> Iterator[pa.RecordBatch]:
+    while rows := cursor.fetchmany(ROWS_PER_BATCH):
+        yield pa.record_batch([pa.array(map(_cell_bytes, cells), pa.binary()) for cells in zip(*rows)], names=names)
+
+
 def _read_ranges(batches: Iterator[pa.RecordBatch], select: str, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch.to_pylist():
             with _open(part["path"]) as database:
-                cursor = database.execute(select, (part["start"],))
-                while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                    columns = [pa.array(map(_cell_bytes, cells), pa.binary()) for cells in zip(*rows)]
-                    yield pa.record_batch(columns, names=names)
+                yield from _fetch(database.execute(select, (part["start"],)), names)
+
+
+def _read_images(batches: Iterator[pa.RecordBatch], select: str, names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content in batch["content"]:
+            image = bytearray(content.as_buffer())
+            image[JOURNAL_MODE_BYTES] = ROLLBACK_JOURNAL
+            with _connect(":memory:") as database:
+                database.deserialize(image)
+                yield from _fetch(database.execute(select), names)
 
 
 def read_cells(
@@ -79,13 +98,17 @@ def read_cells(
     if not files:
         raise ValueError("there is no SQLite file to import")
     table, names = quoted(spec.name), list(spec.columns)
+    select = f"SELECT {', '.join(map(quoted, names))} FROM {table}"
+    cells = ", ".join(f"{quoted(name)} binary" for name in names)
+    if any(urlparse(path).scheme not in ("", "file") for path in files):
+        images = spark.read.format("binaryFile").load(list(files)).select("content")
+        return images.mapInArrow(partial(_read_images, select=select, names=names), cells)
+
     paths = spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
     starts = paths.mapInArrow(partial(_range_starts, table=table, size=rows_per_task), "path string, start bigint")
     starts, found = scratch.materialize_measured(starts, ranges=F.count("*"))
-    select = f"SELECT {', '.join(map(quoted, names))} FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT {rows_per_task}"
-    return starts.repartition(max(found["ranges"], 1)).mapInArrow(
-        partial(_read_ranges, select=select, names=names), ", ".join(f"{quoted(name)} binary" for name in names)
-    )
+    read = partial(_read_ranges, select=f"{select} WHERE rowid >= ? ORDER BY rowid LIMIT {rows_per_task}", names=names)
+    return starts.repartition(max(found["ranges"], 1)).mapInArrow(read, cells)
 
 
 def import_sqlite(

@@ -17,6 +17,8 @@ from pressmark.sources.files import Folder
 from pressmark.sources.versions import Versions
 
 SUFFIX = ".parquet"
+SMALL_TABLE_BYTES = 16 * 2**20
+MAX_SPREAD = 64
 
 
 def table_path(folder: str, name: str) -> str:
@@ -55,14 +57,14 @@ class Database:
         return self._opened[name]
 
     def for_parsing(self, name: str) -> DataFrame:
-        """A keyed table whose rows are costly to process, spread over the cores if it has too few splits.
+        """A keyed table whose rows are costly to process, spread over the cores if it is small.
 
-        A table that is large enough to keep the cluster busy is never shuffled for this.
+        Spark would read so small a table in one or two tasks. A larger one is never shuffled for this.
         """
-        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() >= cores:
+        rows = self[name]
+        if not self._files.is_smaller(name + SUFFIX, SMALL_TABLE_BYTES):
             return rows
-        return rows.repartition(cores, self.catalog[name].key)
+        return rows.repartition(min(self.spark.sparkContext.defaultParallelism, MAX_SPREAD), self.catalog[name].key)
 
     def as_stored(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Those of the named tables that exist, with the columns their files really have."""

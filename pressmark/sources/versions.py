@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -40,11 +41,21 @@ class Versions:
                 return Version(number, f"{self.root.uri}/version={number}/{attempt}")
         return None
 
+    def _numbers(self) -> list[int]:
+        matches = (re.fullmatch(r"version=([0-9]+)", name) for name in self.root.names())
+        return sorted((int(match[1]) for match in matches if match), reverse=True)
+
     def newest_first(self) -> Iterator[Version]:
         """The complete versions, from the highest number down. Storage is probed as they are taken."""
-        matches = (re.fullmatch(r"version=([0-9]+)", name) for name in self.root.names())
-        numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
-        return filter(None, map(self.get, numbers))
+        return filter(None, map(self.get, self._numbers()))
+
+    def folders_below(self, number: int) -> list[str]:
+        """The folders of all lower versions, finished or not."""
+        return [f"{self.root.uri}/version={lower}" for lower in self._numbers() if lower < number]
+
+    def oldest_of_latest(self, count: int) -> int:
+        """The lowest number among the ``count`` newest complete versions; -1 if there is none."""
+        return min((version.number for version in islice(self.newest_first(), count)), default=-1)
 
     def latest(self) -> Version:
         for version in self.newest_first():

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions import times
-from pressmark.operators import posts, redirects, traffic
-from pressmark.operators.joins import without_match
+from pressmark.operators import posts, redirects, sessions, traffic
+from pressmark.operators.joins import broadcast_size, fits_broadcast
 from pressmark.sources.tables import Database
 from pressmark.streaming.job import FILES_PER_BATCH, StreamJob
 
@@ -38,7 +38,9 @@ class DailyPageViews(StreamJob):
 class DeadPageHits(StreamJob):
     """Views of addresses that have no page, chart or redirect in the editorial database.
 
-    The known addresses are worked out once per run, and only the views that miss them enter the state.
+    The known addresses are worked out once per run. If they measure small enough to broadcast, only
+    the views that miss them enter the state. Otherwise each batch is counted per address before it
+    is joined, because Spark does not split a hot page's partition in a stream with state.
     """
 
     source = "pageviews"
@@ -46,17 +48,20 @@ class DeadPageHits(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, editorial: Database, files_per_batch: int = FILES_PER_BATCH):
         super().__init__(spark, output, files_per_batch)
-        self.editorial = editorial
+        live = posts.live_slugs(editorial["posts"], editorial["posts_gdocs"])
+        known = redirects.site_addresses(live, editorial["charts"], editorial["slug_redirects"], editorial.site)
+        self._known, measured = scratch.materialize_measured(known.select("slug"), size=broadcast_size("slug"))
+        self._filter_early = fits_broadcast(spark, measured["size"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        db = self.editorial
-        live = posts.live_slugs(db["posts"], db["posts_gdocs"])
-        known = scratch.materialize(redirects.site_addresses(live, db["charts"], db["slug_redirects"], db.site).select("slug"))
-        views = traffic.with_slug(arrivals).where("slug IS NOT NULL").select("view_id", "viewed_at", "slug")
-        return without_match(views, known, "slug").dropDuplicates(["view_id"])
+        views = traffic.with_slug(arrivals).where("slug IS NOT NULL")
+        if self._filter_early:
+            views = views.join(F.broadcast(self._known), "slug", "left_anti")
+        return views.select("view_id", "viewed_at", "slug").dropDuplicates(["view_id"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return self.merge(batch.selectExpr("slug", "1 AS n_views", "viewed_at AS first_viewed_at", "viewed_at AS last_viewed_at"))
+        hits = batch.selectExpr("slug", "1 AS n_views", "viewed_at AS first_viewed_at", "viewed_at AS last_viewed_at")
+        return self.merge(hits) if self._filter_early else self.merge(hits).join(self._known, "slug", "left_anti")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("slug").agg(
@@ -80,13 +85,13 @@ class VisitSessions(StreamJob):
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return traffic.view_sessions(arrivals).dropDuplicates(["entry_view_id"])
+        return sessions.view_sessions(arrivals).dropDuplicates(["entry_view_id"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return traffic.merge_close_sessions(batch)
+        return sessions.merge_close_sessions(batch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return traffic.merge_sessions(rows)
+        return sessions.merge_sessions(rows)
 
     def result(self) -> DataFrame:
         return super().result().drop("entry_view_id")

@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from pressmark.catalog import ALL_TABLES, DERIVED
+from pressmark.catalog import ALL_TABLES, INPUTS
 
-BASE_TABLES = [name for name in ALL_TABLES if name not in DERIVED]
+BASE_TABLES = list(INPUTS)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

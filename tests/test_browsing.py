@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from pressmark.catalog import ALL_TABLES, DERIVED, VIEWS
 from pressmark.errors import StatementRefused
 from pressmark.operators import facets, filters, ordering
 from pressmark.operators.filters import Filter
@@ -81,7 +82,11 @@ def test_a_page_of_any_table_has_labels_and_links(spark, tables):
 def test_facets_are_suggested_by_all_rows_not_by_the_probe(spark):
     late = f"id >= {2 * facets.PROBE_ROWS}"
     rows = spark.range(2 * facets.PROBE_ROWS + 40, numPartitions=1).selectExpr(
-        f"IF({late}, id, 0) AS many_late", f"IF({late}, id % 2, NULL) AS few_late", "id % 30 AS most", "id % 31 AS over", "1 AS one"
+        f"IF({late}, id, 0) AS many_late",
+        f"IF({late}, id % 2, NULL) AS few_late",
+        "id % 30 AS most",
+        "id % 31 AS over",
+        "1 AS one",
     )
     assert tuples(facets.suggested_facets({"t": rows}), "column_name", "n_distinct") == [("few_late", 2), ("most", 30)]
     assert tuples(facets.suggested_facets({"t": spark.range(99)})) == []
@@ -135,7 +140,7 @@ def test_parameters_are_values_never_sql(spark, tables):
     "statement",
     [
         "SELECT post_id, gdoc_id FROM posts FULL JOIN posts_gdocs USING (slug)",
-        "SELECT dataset_id, count(*) AS n FROM datasets d JOIN charts c ON c.created_at > d.created_at GROUP BY dataset_id",
+        "SELECT dataset_id, count(*) AS n FROM datasets d JOIN charts c ON c.created_at > d.created_at GROUP BY ALL",
         "SELECT tag_id FROM tags t WHERE NOT EXISTS (SELECT 1 FROM tag_links l WHERE l.tag_id = t.tag_id)",
         "SELECT unit, count(DISTINCT dataset_id) AS n FROM variables GROUP BY unit HAVING count(*) > 3",
         "SELECT chart_id, lag(chart_id) OVER (PARTITION BY user_id ORDER BY chart_id) AS previous FROM charts",
@@ -149,6 +154,20 @@ def test_callers_have_the_whole_of_sql(spark, tiny, statement):
     assert_matches_sql(jobs.run_sql(spark, tiny, statement).drop("position", "truncated"), tiny, statement)
 
 
+@pytest.mark.parametrize("name", [*DERIVED, *VIEWS])
+def test_derived_tables_and_views_answer_by_name_with_their_declared_columns(spark, tiny, name):
+    found = jobs.run_sql(spark, tiny, f"SELECT * FROM {name.upper()}", cap=2)
+    assert found.dtypes[1:-1] == list(ALL_TABLES[name].columns.items())
+    assert found.count() == 2
+
+
+def test_one_statement_spans_an_attached_database_and_the_markdown_copies(spark, tables):
+    editorial = tables(posts=[{"post_id": 1, "slug": "a", "content_html": "<b>oak</b>"}])
+    analytics = tables(pageviews=[{"view_id": 7, "page_path": "/a/"}])
+    statement = "SELECT view_id, markdown FROM posts JOIN logs.pageviews ON path_slug(page_path) = slug"
+    assert tuples(jobs.run_sql(spark, editorial, statement, attach={"logs": analytics})) == [(1, 7, "**oak**", False)]
+
+
 def test_the_cap_keeps_the_statement_order(spark, tiny):
     capped = jobs.run_sql(spark, tiny, "SELECT tag_name FROM tags ORDER BY tag_id DESC", cap=3)
     newest = sorted(read_rows(tiny, "tags"), key=lambda tag: -tag["tag_id"])[:3]

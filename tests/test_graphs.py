@@ -77,7 +77,9 @@ def test_page_rank_of_awkward_graphs(spark, edges):
 def test_click_depth_of_the_site(spark, small, site_graph):
     nodes, edges = site_graph
     with duck(small) as connection:
-        hubs = connection.sql("SELECT slug FROM posts_gdocs WHERE published AND post_type IN ('homepage', 'topic-page')")
+        hubs = connection.sql(
+            "SELECT slug FROM posts_gdocs WHERE published AND post_type IN ('homepage', 'topic-page')"
+        )
         reached = breadth_first([slug for (slug,) in hubs.fetchall() if slug is not None], edges)
     assert tuples(jobs.click_depth(spark, small)) == sorted((node, *reached.get(node, (None, None))) for node in nodes)
 
@@ -85,7 +87,9 @@ def test_click_depth_of_the_site(spark, small, site_graph):
 def test_depth_has_no_limit_and_ties_go_to_the_least_start(spark):
     edges = [(node, node + 1) for node in range(2, 22)] + [(1, 2), (0, 2), (9, 3), (22, 0), (30, 5)]
     with settings(spark, DISTRIBUTED):
-        found = graphs.nearest_start(spark.range(2).toDF("node"), spark.createDataFrame(edges, "source long, target long"))
+        found = graphs.nearest_start(
+            spark.range(2).toDF("node"), spark.createDataFrame(edges, "source long, target long")
+        )
         assert {row.node: (row.depth, row.start) for row in found.collect()} == breadth_first([0, 1], edges)
 
 
@@ -106,7 +110,10 @@ def test_components_of_a_graph_spread_over_tasks(spark):
 
 def test_chart_families_of_the_sample(spark, small):
     with duck(small) as connection:
-        pairs = [(chart, f"variable {variable}") for chart, variable in connection.sql(plain_sql("chart_variables")).fetchall()]
+        pairs = [
+            (chart, f"variable {variable}")
+            for chart, variable in connection.sql(plain_sql("chart_variables")).fetchall()
+        ]
         pairs += connection.sql("SELECT chart_id, chart_id FROM charts").fetchall()
     families = [[member for member in group if isinstance(member, int)] for group in groups_of(pairs)]
     assert tuples(chart_families(spark, small)) == sorted((chart, min(f), len(f)) for f in families for chart in f)
@@ -114,20 +121,45 @@ def test_chart_families_of_the_sample(spark, small):
 
 def test_charts_without_shared_variables_stay_alone(spark, tables):
     used = {1: [5], 2: [5], 3: ["5"], 4: [], 5: []}
-    charts = [{"chart_id": chart, "config": json.dumps({"dimensions": [{"variableId": v} for v in ids]})} for chart, ids in used.items()]
-    assert tuples(chart_families(spark, tables(charts=charts))) == [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1), (5, 5, 1)]
+    charts = [
+        {"chart_id": chart, "config": json.dumps({"dimensions": [{"variableId": v} for v in ids]})}
+        for chart, ids in used.items()
+    ]
+    assert tuples(chart_families(spark, tables(charts=charts))) == [
+        (1, 1, 2),
+        (2, 1, 2),
+        (3, 3, 1),
+        (4, 4, 1),
+        (5, 5, 1),
+    ]
 
 
 def test_redirect_chains_of_any_length_and_loops(spark, tables):
-    steps = [(f"{end}{hop + 1}", f"{end}{hop}") for end, length in (("live", 230), ("dead", 37)) for hop in range(length)]
-    steps += [("a", "live0"), ("a", "b"), ("b", "a"), ("into", "a"), ("self", "self"), ("live0", "live2"), ("live9", None)]
+    steps = [
+        (f"{end}{hop + 1}", f"{end}{hop}") for end, length in (("live", 230), ("dead", 37)) for hop in range(length)
+    ]
+    steps += [
+        ("a", "live0"),
+        ("a", "b"),
+        ("b", "a"),
+        ("into", "a"),
+        ("self", "self"),
+        ("live0", "live2"),
+        ("live9", None),
+    ]
     folder = tables(
         posts=[{"post_id": 1, "slug": "live0", "published": True}],
-        slug_redirects=[{"redirect_id": n, "kind": "post", "slug": old, "to_slug": new} for n, (old, new) in enumerate(steps)],
+        slug_redirects=[
+            {"redirect_id": n, "kind": "post", "slug": old, "to_slug": new} for n, (old, new) in enumerate(steps)
+        ],
         charts=[{"chart_id": hop, "config": json.dumps({"originUrl": f"/live{hop}"})} for hop in (0, 5, 6)],
     )
     ends = jobs.resolve_redirect_chains(spark, folder)
-    assert {("live230", "live", "live0", 230), ("live0", "live", "live0", 3), ("into", "loop", None, None)} <= set(tuples(ends))
+    some = {("live230", "live", "live0", 230), ("live0", "live", "live0", 3), ("into", "loop", None, None)}
+    assert some <= set(tuples(ends))
     assert_matches_sql(ends, folder, plain_sql("resolve_redirect_chains"))
-    assert tuples(jobs.triage_broken_origins(spark, folder)) == [(5, "live5", "redirected", "live0", 5), (6, "live6", "dead", None, None)]
+    assert tuples(jobs.triage_broken_origins(spark, folder)) == [
+        (5, "live5", "redirected", "live0", 5),
+        (6, "live6", "dead", None, None),
+    ]
     assert tuples(jobs.charts_broken_origin_url(spark, folder), "chart_id") == [(5,), (6,)]

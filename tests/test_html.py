@@ -115,8 +115,8 @@ def test_markdown_holds_exactly_the_visible_words(spark, small, tmp_path):
 
 def test_very_long_content_is_read_whole(spark, post):
     filler = "x-y <z " * 100_000
-    content = f"<!--{filler}--><script>{filler}</script><a {'k=v ' * 50_000}href=/end>{filler}<b>{' ' * 100_000}5 %</b></a>"
-    folder = post(content)
+    link = f"<a {'k=v ' * 50_000}href=/end>{filler}<b>{' ' * 100_000}5 %</b></a>"
+    folder = post(f"<!--{filler}--><script>{filler}</script>{link}")
     assert tuples(jobs.post_links(spark, folder), "url") == [("/end",)]
     assert tuples(jobs.regex_rows(spark, folder), "matched", "percent") == [("5 %", 5.0)]
     assert dict(jobs.html_to_markdown(spark, folder).collect())[1].endswith("5 %**](/end)")

@@ -58,7 +58,7 @@ def test_sql_helpers_for_text(spark):
 def test_prose_follows_the_order_of_the_text(spark):
     expected = {
         r'{"z": {"text": "one"}, "text" : "two\n", "a": [{"text": "\"text\": \"three\\"}]}': 'one two "text": "three\\',
-        '{"text": null, "alt": "text", "list": ["a", "text"], "context": "no", "b": {"text": {"text": "deep"}}}': "deep",
+        '{"text": null, "alt": "text", "a": [1, "text"], "context": "no", "b": {"text": {"text": "deep"}}}': "deep",
         '{"text": "cut", "more": ': None,
     }
     assert evaluate(spark, documents.prose, list(expected)) == list(expected.values())
@@ -130,7 +130,10 @@ def test_formatting_keeps_the_value(spark, small, tables):
         value = json.loads(texts[place])
         assert json.loads(compact) == json.loads(pretty) == value
         assert "\n" not in compact
-        indents = [[len(line) - len(line.lstrip(" ")) for line in text.split("\n")] for text in (pretty, json.dumps(value, indent=2))]
+        indents = [
+            [len(line) - len(line.lstrip(" ")) for line in text.split("\n")]
+            for text in (pretty, json.dumps(value, indent=2))
+        ]
         assert indents[0] == indents[1]
 
 
@@ -143,7 +146,12 @@ def test_the_config_wins_over_the_defaults(spark, small):
             continue
         expected = DEFAULT_CONFIG | config
         assert json.loads(row.config_with_defaults) == expected
-        assert row[2:] == (len(expected), ",".join(key for key in DEFAULT_CONFIG if key not in config), expected["type"], expected["tab"])
+        assert row[2:] == (
+            len(expected),
+            ",".join(key for key in DEFAULT_CONFIG if key not in config),
+            expected["type"],
+            expected["tab"],
+        )
 
 
 def test_each_broken_rule_is_named(spark, tables):

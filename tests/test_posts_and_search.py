@@ -36,7 +36,8 @@ def test_only_a_published_document_hides_its_legacy_twin(spark, tables):
         ],
         posts_gdocs=[document("a", "moved", "new"), document("b", "drafted", published=False), document("c", None)],
     )
-    assert tuples(post_jobs.posts_unified_with_content(spark, folder), "wordpress_id", "gdoc_id", "post_type", "markdown") == [
+    unified = post_jobs.posts_unified_with_content(spark, folder)
+    assert tuples(unified, "wordpress_id", "gdoc_id", "post_type", "markdown") == [
         (None, "a", None, "new"),
         (None, "c", None, ""),
         (2, None, "linear-topic-page", "forest"),
@@ -59,8 +60,11 @@ def test_word_search_matches_whole_visible_words(spark, pages):
 
 
 def test_phrases_span_any_gap_but_not_longer_words(spark, pages):
-    folder = pages("the forest, <b>cover</b> timber", "the forest coverage", "the forest energy rainforest", "forest energy")
-    assert tuples(jobs.search_words_and_phrases(spark, folder), "wordpress_id", "matched_terms") == [(0, "forest cover,timber")]
+    folder = pages(
+        "the forest, <b>cover</b> timber", "the forest coverage", "the forest energy rainforest", "forest energy"
+    )
+    found = jobs.search_words_and_phrases(spark, folder)
+    assert tuples(found, "wordpress_id", "matched_terms") == [(0, "forest cover,timber")]
     only_required = jobs.search_words_and_phrases(spark, folder, all_of=["energy"], any_of=[], none_of=[])
     assert tuples(only_required, "wordpress_id") == [(2,), (3,)]
 

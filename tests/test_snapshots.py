@@ -10,7 +10,7 @@ from pressmark.catalog import EDITORIAL
 from pressmark.errors import IntegrityError, NoCompleteVersion, SchemaMismatch
 from pressmark.operators import publishing
 from pressmark.plans.browsing.jobs import table_page
-from pressmark.plans.ingestion.jobs import latest_table
+from pressmark.plans.ingestion.jobs import latest_table, obsolete_versions
 from pressmark.plans.links.jobs import post_link_graph
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.plans.posts.jobs import posts_unified_with_content
@@ -47,6 +47,8 @@ def test_versions_compare_as_numbers_and_unfinished_ones_are_skipped(spark, tmp_
         with versions.writing(number) as version:
             write_tables(spark, {"t": spark.range(number, number + 1)}, version.folder)
     assert tuples(latest_table(spark, str(tmp_path), "t")) == [(10, 10)]
+    assert tuples(obsolete_versions(spark, str(tmp_path), keep=1)) == [(f"file:{tmp_path}/version=9",)]
+    assert tuples(obsolete_versions(spark, str(tmp_path), keep=2)) == []
 
 
 def test_a_stopped_build_is_invisible_and_can_run_again(spark, tables, tmp_path, monkeypatch):

@@ -17,7 +17,23 @@ from pressmark.sources.tables import store
 from pressmark.sources.versions import Versions
 from tests.support import in_order, tuples
 
-AWKWARD_TEXTS = [None, "", " ", '""', '"', "a,b", "\\", 'x\\"y', " pad\t", "a\r\nb\nc\rd", "\n", "#x", "null", "é🌲﻿", "z" * 300_000]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    '""',
+    '"',
+    "a,b",
+    "\\",
+    'x\\"y',
+    " pad\t",
+    "a\r\nb\nc\rd",
+    "\n",
+    "#x",
+    "null",
+    "é🌲﻿",
+    "z" * 300_000,
+]
 SUMMER_TIME_GAP = datetime(2024, 3, 10, 2, 30, 0, 123_456)
 
 
@@ -39,22 +55,46 @@ def test_sqlite_rows_survive_gaps_ranges_and_loose_cells(spark, tmp_path):
         (2**63 - 1, b"\xff", "8", None),
     ]
     plain = [(key**3, str(key), key, None) for key in range(2, 12)]
-    files = [write_sqlite(tmp_path / name, rows) for name, rows in (("a b?.db", loose), ("b.db", plain), ("empty.db", []))]
+    files = [
+        write_sqlite(tmp_path / name, rows) for name, rows in (("a b?.db", loose), ("b.db", plain), ("empty.db", []))
+    ]
     before = [Path(path).read_bytes() for path in files]
 
     imported = sqlite.import_sqlite(spark, files, EDITORIAL["datasets"], rows_per_task=3)
-    typed = [(-(2**63), "", None, SUMMER_TIME_GAP), (0, " é\n", 7, None), (1, None, None, None), (2**63 - 1, None, 8, None)]
+    typed = [
+        (-(2**63), "", None, SUMMER_TIME_GAP),
+        (0, " é\n", 7, None),
+        (1, None, None, None),
+        (2**63 - 1, None, 8, None),
+    ]
     assert tuples(imported.rows, "dataset_id", "dataset_name", "source_id", "created_at") == in_order(typed + plain)
-    assert {name: n for name, n in imported.misfits.items() if n} == {"dataset_name": 1, "source_id": 2, "created_at": 1}
+    assert {name: n for name, n in imported.misfits.items() if n} == {
+        "dataset_name": 1,
+        "source_id": 2,
+        "created_at": 1,
+    }
     assert tuples(jobs.import_sqlite_table(spark, str(tmp_path), "datasets")) == tuples(imported.rows)
     assert [Path(path).read_bytes() for path in files] == before
 
 
+def test_sqlite_files_are_read_from_storage_that_is_not_mounted(spark, tmp_path):
+    """Hadoop's view file system stands in for an object store."""
+    for key in (1, 2):
+        with closing(sqlite3.connect(write_sqlite(tmp_path / f"{key}.db", [(key, "é", "n/a", None)]))) as database:
+            database.execute("PRAGMA journal_mode = WAL")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./dumps", tmp_path.as_uri())
+    imported = jobs.import_sqlite_table(spark, "viewfs://store/dumps", "datasets")
+    assert tuples(imported, "dataset_id", "dataset_name", "source_id") == [(1, "é", None), (2, "é", None)]
+
+
 @pytest.fixture(scope="module")
 def upstream_items(spark):
     """An embedded database inside the test's own process, with ids that crowd together between two far ends."""
     keys = [-(2**63), *range(1000, 1400), 2**63 - 1, None]
-    rows = [(key, AWKWARD_TEXTS[place] if place < len(AWKWARD_TEXTS) else "x", SUMMER_TIME_GAP) for place, key in enumerate(keys)]
+    rows = [
+        (key, AWKWARD_TEXTS[place] if place < len(AWKWARD_TEXTS) else "x", SUMMER_TIME_GAP)
+        for place, key in enumerate(keys)
+    ]
     url = "jdbc:derby:memory:items;create=true"
     spark.createDataFrame(rows, "ID long, NOTE string, SEEN timestamp_ntz").write.jdbc(url, "items")
     spark.createDataFrame([], "ID long").write.jdbc(url, "nothing")

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pressmark.plans.live import jobs
-from pressmark.sources.running_table import RunningTable
+from pressmark.sources.running_table import RunningTable, obsolete_folders
 from pressmark.sources.versions import Versions
 from pressmark.streaming.values import CurrentValues
 from pressmark.streaming.views import DailyPageViews
-from tests.support import tuples, write_rows
+from tests.support import settings, tuples, write_rows
 
 NIGHT = datetime(2024, 3, 10, 1)
 
@@ -23,11 +23,22 @@ def at(minutes: float) -> datetime:
 
 
 def view(view_id, minutes, path="/a", visitor=1):
-    return {"view_id": view_id, "viewed_at": None if minutes is None else at(minutes), "page_path": path, "visitor_id": visitor}
+    return {
+        "view_id": view_id,
+        "viewed_at": None if minutes is None else at(minutes),
+        "page_path": path,
+        "visitor_id": visitor,
+    }
 
 
 def value(entity, number, minutes, variable=1):
-    return {"variable_id": variable, "entity_id": entity, "obs_year": 2000, "obs_value": number, "loaded_at": at(minutes)}
+    return {
+        "variable_id": variable,
+        "entity_id": entity,
+        "obs_year": 2000,
+        "obs_value": number,
+        "loaded_at": at(minutes),
+    }
 
 
 @pytest.fixture
@@ -48,12 +59,16 @@ def land(tmp_path):
 
 
 def test_a_running_table_takes_each_batch_once_and_compacts_itself(spark, tmp_path):
-    table = RunningTable(spark, str(tmp_path), "id long", lambda rows: rows.select(F.sum("id").alias("id")), max_pending=3)
+    table = RunningTable(
+        spark, str(tmp_path), "id long", lambda rows: rows.select(F.sum("id").alias("id")), max_pending=3
+    )
     assert tuples(table.read()) == []
     applied = [table.apply(batch, spark.range(10, 11)) for batch in (0, 0, 1, 2, 1, 2, 3)]
     assert applied == [True, False, True, True, False, False, True]
     assert Versions(spark, f"{tmp_path}/current").latest().number == 2
     assert tuples(table.read()) == tuples(table.compact()) == tuples(table.read()) == [(40,)]
+    obsolete = [f"file:{tmp_path}/changes/version={batch}" for batch in (2, 1, 0)]
+    assert obsolete_folders(spark, str(tmp_path), keep=2) == obsolete
 
 
 @pytest.mark.parametrize("is_stored", [False, True], ids=["before its rows are stored", "after its rows are stored"])
@@ -94,15 +109,20 @@ def test_a_late_view_unites_two_sessions(spark, land, output):
     ]
 
 
-def test_only_unknown_addresses_are_dead(spark, land, output, tables):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_unknown_addresses_are_dead(spark, land, output, tables, broadcast_limit):
     editorial = tables(
-        posts=[{"post_id": key, "slug": slug, "published": slug != "draft"} for key, slug in enumerate(["a", "draft", "grapher/p"])],
+        posts=[
+            {"post_id": key, "slug": slug, "published": slug != "draft"}
+            for key, slug in enumerate(["a", "draft", "grapher/p"])
+        ],
         charts=[{"chart_id": 1, "slug": "c"}],
         slug_redirects=[{"redirect_id": 1, "kind": "chart", "slug": "old"}],
     )
     paths = ["/a/", "/grapher/c?x", "/grapher/old", "/", None, "/old", "/draft", "/grapher/p"]
     landing = land("pageviews", *(view(key, None, path) for key, path in enumerate(paths)))
-    jobs.follow_dead_page_hits(spark, landing, output, editorial)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        jobs.follow_dead_page_hits(spark, landing, output, editorial)
     land("pageviews", view(5, None, "/old"), view(20, 3, "/old"))
     assert tuples(jobs.follow_dead_page_hits(spark, landing, output, editorial)) == [
         ("draft", 1, None, None),
@@ -116,7 +136,11 @@ def test_the_latest_load_wins_whenever_it_arrives(spark, land, output):
     jobs.follow_current_values(spark, landing, output)
     land("data_values", value(1, 8.0, 0), value(2, math.nan, 1), value(3, -2.0, 0), value(3, math.inf, 0))
     current = jobs.follow_current_values(spark, landing, output)
-    assert tuples(current, "entity_id", "obs_value", "loaded_at") == [(1, 5.0, at(9)), (2, None, at(1)), (3, -2.0, at(0))]
+    assert tuples(current, "entity_id", "obs_value", "loaded_at") == [
+        (1, 5.0, at(9)),
+        (2, None, at(1)),
+        (3, -2.0, at(0)),
+    ]
     assert tuples(CurrentValues(spark, output).quarantined(), "entity_id", "obs_value") == [(None, 1.0)]
 
 

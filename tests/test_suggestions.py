@@ -30,7 +30,8 @@ def test_post_types_beat_guessing_the_commonest(spark, medium):
 
     hits = sum(held_out.get(row.gdoc_id) == row.predicted_type for row in predictions)
     assert (hits - list(held_out.values()).count(commonest)) / len(held_out) >= 0.3
-    assert len(predictions) == len(read_rows(medium, "posts")) + len(read_rows(medium, "posts_gdocs")) - len(typed) + len(held_out)
+    n_posts = len(read_rows(medium, "posts")) + len(read_rows(medium, "posts_gdocs"))
+    assert len(predictions) == n_posts - len(typed) + len(held_out)
     assert all(0 < row.confidence <= 1 for row in predictions)
 
 
@@ -60,7 +61,10 @@ def test_tag_suggestions_beat_the_commonest_tags(spark, medium):
         suggested[chart][tag] = score
 
     assert suggested.keys() == {chart["chart_id"] for chart in charts} - trained
-    assert all(len(scores) == 3 and list(scores.values()) == sorted(scores.values(), reverse=True) for scores in suggested.values())
+    assert all(
+        len(scores) == 3 and list(scores.values()) == sorted(scores.values(), reverse=True)
+        for scores in suggested.values()
+    )
     scored = held_out & tags.keys()
     hits = sum(bool(tags[chart] & suggested[chart].keys()) for chart in scored)
     assert hits >= 2 * sum(bool(tags[chart] & commonest) for chart in scored)
@@ -68,7 +72,10 @@ def test_tag_suggestions_beat_the_commonest_tags(spark, medium):
 
 def test_posts_of_one_topic_share_tags_more_often(spark, medium):
     assigned = jobs.cluster_post_topics(spark, medium).collect()
-    words = {row["post_id"]: words_of(f"{row['title'] or ''} {html_prose(row['content_html'])}") for row in read_rows(medium, "posts")}
+    words = {
+        row["post_id"]: words_of(f"{row['title'] or ''} {html_prose(row['content_html'])}")
+        for row in read_rows(medium, "posts")
+    }
     assert {row.post_id: row.topic is None for row in assigned} == {post: not found for post, found in words.items()}
     members = defaultdict(list)
     for row in assigned:

@@ -3,9 +3,10 @@
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -53,12 +54,16 @@ def test_shorten_counts_code_points(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
+@example(["𝐀a a𝐀 a", "i I İ", "σ Σ ς"])
 @given(st.lists(st.text("aAİΣςé木2₂_-' \ń🌲𝐀", max_size=20), min_size=20, max_size=50))
 def test_words_and_their_counts_follow_the_definition(spark, values):
     expected = [[word.lower() for word in words_of(value)] for value in values]
     assert evaluate(spark, text.words, values) == expected
     counted = evaluate(spark, lambda c: text.word_counts(text.words(c)), values)
     assert [sorted(map(tuple, pairs)) for pairs in counted] == [sorted(Counter(words).items()) for words in expected]
+    for term in ("A", "İ", "𝐀", "ς"):
+        counts = evaluate(spark, partial(text.term_count, term=term), values)
+        assert counts == [words.count(term.lower()) for words in expected]
 
 
 def test_literal_patterns_have_no_special_characters(spark):
@@ -72,7 +77,9 @@ def test_only_finite_values_pass(spark):
 
 
 def test_rounding_goes_away_from_zero_and_leaves_huge_values(spark):
-    rounded = evaluate(spark, lambda c: numbers.round_to(F.col(c), F.lit(1)), [0.25, -0.25, 0.04, 1e308, None], "double")
+    rounded = evaluate(
+        spark, lambda c: numbers.round_to(F.col(c), F.lit(1)), [0.25, -0.25, 0.04, 1e308, None], "double"
+    )
     assert rounded == [0.3, -0.3, 0.0, 1e308, None]
 
 

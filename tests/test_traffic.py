@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from pressmark.operators import traffic
+from pressmark.operators.spans import count_in_spans
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.plans.traffic import jobs
 from tests.support import duck, tuples
@@ -13,23 +13,37 @@ MICROSECOND = timedelta(microseconds=1)
 
 def test_span_counts_equal_a_range_join(spark):
     chance = random.Random(1)
-    instants = [datetime(1970, 1, 1) + MICROSECOND * chance.randint(-(2**bits), 2**bits) for bits in range(1, 53) for _ in range(3)]
+    instants = [
+        datetime(1970, 1, 1) + MICROSECOND * chance.randint(-(2**bits), 2**bits)
+        for bits in range(1, 53)
+        for _ in range(3)
+    ]
     events = [(chance.choice("ab"), chance.choice(instants)) for _ in range(600)]
     spans = [(key, chance.choice("abc"), *sorted(chance.choices(instants, k=2))) for key in range(200)]
-    counted = traffic.count_in_spans(
+    counted = count_in_spans(
         spark.createDataFrame(events, "page string, at timestamp_ntz"),
         spark.createDataFrame(spans, "key int, page string, start timestamp_ntz, end timestamp_ntz"),
         "page",
     )
-    expected = [(key, page, sum(p == page and start <= at < end for p, at in events)) for key, page, start, end in spans]
+    expected = [
+        (key, page, sum(p == page and start <= at < end for p, at in events)) for key, page, start, end in spans
+    ]
     assert tuples(counted) == expected
 
 
 def test_a_launch_week_includes_its_start_but_not_its_end(spark, tables):
     start, week = datetime(2024, 3, 8), timedelta(hours=168)
-    visits = [(start - MICROSECOND, "/a"), (start, "/a/?x"), (start + week - MICROSECOND, "/"), (start + week, "/a"), (None, "/a")]
+    visits = [
+        (start - MICROSECOND, "/a"),
+        (start, "/a/?x"),
+        (start + week - MICROSECOND, "/"),
+        (start + week, "/a"),
+        (None, "/a"),
+    ]
     folder = tables(
-        posts_gdocs=[{"gdoc_id": str(slug), "slug": slug, "published": True, "published_at": start} for slug in ("a", "/", None)],
+        posts_gdocs=[
+            {"gdoc_id": str(slug), "slug": slug, "published": True, "published_at": start} for slug in ("a", "/", None)
+        ],
         pageviews=[{"view_id": key, "viewed_at": at, "page_path": path} for key, (at, path) in enumerate(visits)] * 2,
     )
     assert tuples(jobs.launch_week_views(spark, folder)) == [("/", 0, 2, 0.0), ("None", 0, 2, 0.0), ("a", 1, 2, 0.5)]
@@ -38,7 +52,8 @@ def test_a_launch_week_includes_its_start_but_not_its_end(spark, tables):
 def test_two_databases_in_separate_folders_answer_one_query(spark, tables):
     editorial = tables(posts=[{"post_id": 1, "slug": "a", "published": True}])
     analytics = tables(pageviews=[{"view_id": 1, "page_path": "/a"}] * 2)
-    assert tuples(jobs.cross_database_post_traffic(spark, editorial, analytics), "slug", "n_views", "n_visitors") == [("a", 1, 0)]
+    counted = jobs.cross_database_post_traffic(spark, editorial, analytics)
+    assert tuples(counted, "slug", "n_views", "n_visitors") == [("a", 1, 0)]
     assert spark.sql("SELECT * FROM editorial.posts JOIN analytics.pageviews ON page_path = '/' || slug").count() == 2
 
 
@@ -50,7 +65,9 @@ def test_visitor_estimates_are_close(spark, medium):
                 WHERE slug IS NOT NULL AND viewed_at IS NOT NULL GROUP BY slug, ROLLUP (month)"""
         )
         exact = {(slug, period): visitors for slug, period, visitors in counts.fetchall()}
-    estimates = {(slug, period): visitors for slug, period, visitors in jobs.approx_page_visitors(spark, medium).collect()}
+    estimates = {
+        (slug, period): visitors for slug, period, visitors in jobs.approx_page_visitors(spark, medium).collect()
+    }
     assert estimates.keys() == exact.keys()
     for key, visitors in exact.items():
         assert abs(estimates[key] - visitors) <= (max(0.05 * visitors, 1) if visitors else 0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pressmark.operators import medians, statistics
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.plans.values import jobs
+from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
 from tests.support import assert_matches_sql, assert_same_rows, parse_json, read_rows, tuples
 
@@ -39,7 +40,9 @@ def test_narrowing_finds_exact_medians(spark, limit):
         [float(chance.randrange(-3, 4)) for _ in range(5000)],
         *([chance.paretovariate(0.3) for _ in range(size)] for size in range(3, 420, 13)),
     ]
-    values = spark.createDataFrame([(key, v) for key, group in enumerate(groups) for v in (*group, None)], "key int, value double")
+    values = spark.createDataFrame(
+        [(key, v) for key, group in enumerate(groups) for v in (*group, None)], "key int, value double"
+    )
     found = medians.large_group_medians(values, values.select("key").distinct(), "key", limit)
     assert tuples(found) == [(key, exact.median(group)) for key, group in enumerate(groups)]
 
@@ -55,7 +58,7 @@ def test_statistics_of_one_value_and_of_none(spark, tables):
 
 def test_a_refresh_writes_only_changed_variables_and_survives_a_stop(spark, tiny, tmp_path):
     values = Database(spark, tiny)["data_values"]
-    stored = statistics.StoredStatistics(spark, str(tmp_path))
+    stored = StoredStatistics(spark, str(tmp_path))
     earlier = tuples(stored.refresh(values.where("year(loaded_at) < 2024")).drop("refreshed"))
 
     with pytest.raises(Exception, match="stopped"):
@@ -92,7 +95,9 @@ def test_values_are_shown_as_their_variable_asks(spark, tiny):
         display = display if isinstance(display, dict) else {}
         factor = display["conversionFactor"] if type(display.get("conversionFactor")) in (int, float) else 1
         scaled = row["obs_value"] * factor if is_finite(row["obs_value"]) else None
-        expected.append((row["variable_id"], row["entity_id"], row["obs_year"], factor, display.get("decimals", 2), scaled))
+        expected.append(
+            (row["variable_id"], row["entity_id"], row["obs_year"], factor, display.get("decimals", 2), scaled)
+        )
     shown = jobs.display_values(spark, tiny).collect()
     assert_same_rows([row[:-1] for row in shown], expected)
     for row in shown:
