@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions import documents, markup, text, urls
-from pressmark.functions.columns import ColumnOrName, let, null_if_empty
+from pressmark.functions.columns import ColumnOrName, as_column, let, null_if_empty
 from pressmark.site import Site
 
 
@@ -95,8 +95,18 @@ def layout_blocks(posts: DataFrame) -> DataFrame:
 
 
 def capture_columns(subject: ColumnOrName, pattern: str, names: Sequence[str]) -> list[Column]:
-    """One named column per group of the pattern's first match; null where a group captured nothing."""
-    return [text.capture(subject, pattern, group).alias(name) for group, name in enumerate(names, 1)]
+    """One named column per group of the pattern's first match; null where a group took no part.
+
+    Spark gives empty text for such a group. A back reference, which fails for it, tells it from a
+    group that did match empty text.
+    """
+
+    def captured(group: int) -> Column:
+        matched_empty = as_column(subject).rlike(rf"\A(?>(?s:.*?)(?:{pattern}))\{group}")
+        return F.coalesce(text.capture(subject, pattern, group), F.when(matched_empty, ""))
+
+    has_match = as_column(subject).rlike(pattern)
+    return [F.when(has_match, captured(group)).alias(name) for group, name in enumerate(names, 1)]
 
 
 def match_rows(rows: DataFrame, key: str, subject: ColumnOrName, pattern: str) -> DataFrame:

@@ -41,6 +41,11 @@ def with_urls(rows: DataFrame, table: str | None, site: Site) -> DataFrame:
     return rows.withColumns({f"{column.removesuffix('_id')}_url": rule.url(column) for column, rule in rules.items()})
 
 
+def with_row_link_urls(rows: DataFrame, column: str, site: Site) -> DataFrame:
+    """Add ``url`` for a column of links to table rows, for foreign keys whose name no rule knows."""
+    return rows.withColumn("url", entity_links.row_link_url(column, site))
+
+
 def url_cells(rows: DataFrame, spec: TableSpec, site: Site) -> DataFrame:
     """(table_name, column_name, row_id, url, link_title) for each recognised cell that is not blank."""
     cells = [

@@ -1,7 +1,8 @@
-"""Jobs that follow the Parquet files landing in ``FOLDER/TABLE`` and keep a table under ``output`` current.
+"""Jobs that read a folder's tables as streams and keep a table under ``output`` current.
 
-Without an ``interval``, a job works off what has arrived and ends, so a scheduler can run it; the
-next run goes on from there. With one, such as "1 minute", it runs until it is stopped.
+Without an ``interval``, a job works off the files that have arrived and ends, so a scheduler can run
+it; the next run with the same ``output`` goes on from there. With one, such as "1 minute", it runs
+until it is stopped. Without an ``output`` it runs once, into a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -14,33 +15,47 @@ from pressmark.streaming.values import CurrentValues, LiveVariableStatistics
 from pressmark.streaming.views import DailyPageViews, DeadPageHits, VisitSessions
 
 
-def follow_daily_views(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> DataFrame:
+def stream_daily_page_views(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the views per day and page current as the view log arrives."""
-    return DailyPageViews(spark, output).run(folder, interval)
+    return DailyPageViews(Database(spark, folder), output).run(interval)
 
 
-def follow_dead_page_hits(
-    spark: SparkSession, folder: str, output: str, editorial_folder: str, interval: str | None = None
+def stream_dead_page_hits(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    editorial_folder: str | None = None,
 ) -> DataFrame:
-    """Watch the view log for readers who land on an address that the editorial database does not know."""
-    return DeadPageHits(spark, output, Database(spark, editorial_folder)).run(folder, interval)
+    """Watch the view log for readers who land on an address that has no page, chart or redirect."""
+    return DeadPageHits(Database(spark, folder), output, Database(spark, editorial_folder or folder)).run(interval)
 
 
-def follow_visit_sessions(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> DataFrame:
+def stream_visit_sessions(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Group the arriving view log into reading sessions per visitor."""
-    return VisitSessions(spark, output).run(folder, interval)
+    return VisitSessions(Database(spark, folder), output).run(interval)
 
 
-def follow_current_values(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> DataFrame:
+def merge_data_values(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Merge arriving loads of observations, so that revisions replace what they revise."""
-    return CurrentValues(spark, output).run(folder, interval)
+    return CurrentValues(Database(spark, folder), output).run(interval)
 
 
-def follow_variable_statistics(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> DataFrame:
+def stream_variable_statistics(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep variable statistics current as values arrive, so that new variables need not wait for a run."""
-    return LiveVariableStatistics(spark, output).run(folder, interval)
+    return LiveVariableStatistics(Database(spark, folder), output).run(interval)
 
 
-def follow_posts_unified(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> DataFrame:
+def stream_posts_unified(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the unified posts current as posts arrive from both publishing systems."""
-    return LivePosts(spark, output).run(folder, interval)
+    return LivePosts(Database(spark, folder), output).run(interval)

@@ -18,15 +18,20 @@ DEFAULT_DISPLAY = {"factor": 1.0, "decimals": 2}
 MAX_DECIMALS = 10
 
 
+def _stored_statistics(spark: SparkSession, output: str | None) -> StoredStatistics:
+    return StoredStatistics(spark, f"{output or scratch.new_folder(spark, 'statistics')}/variable_statistics")
+
+
 def variable_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the counts, spans, mean, standard deviation and exact median of every variable."""
-    return refresh_statistics(spark, folder, output or scratch.new_folder(spark, "statistics")).drop("refreshed")
+    return _stored_statistics(spark, output).rebuild(Database(spark, folder)["data_values"])
 
 
-def refresh_statistics(spark: SparkSession, folder: str, output: str, since: str | None = None) -> DataFrame:
-    """Bring the statistics under ``output`` up to date for the variables loaded at or after ``since``."""
-    stored = StoredStatistics(spark, f"{output}/variable_statistics")
-    return stored.refresh(Database(spark, folder)["data_values"], since)
+def refresh_variable_statistics(
+    spark: SparkSession, folder: str, output: str | None = None, since: str = "2024-01-01"
+) -> DataFrame:
+    """Bring stored statistics up to date, recomputing only the variables loaded at or after ``since``."""
+    return _stored_statistics(spark, output).refresh(Database(spark, folder)["data_values"], since)
 
 
 def variables_missing_statistics(spark: SparkSession, folder: str, computed_at: str = "2024-01-01") -> DataFrame:

@@ -27,6 +27,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path(""))
+
+    def count_data_files(self) -> int:
+        """The entries directly inside, except those that Spark ignores."""
+        return len(self._system.globStatus(self._path("[^_.]*")) or ())
+
     def is_smaller(self, relative: str, size: int) -> bool:
         """Whether a file, or a flat folder, holds under ``size`` bytes. A large one is not listed to its end."""
         entries = self._system.listStatusIterator(self._path(relative))

@@ -35,6 +35,9 @@ class RunningTable:
         self._changes = Versions(spark, f"{root}/changes")
         self._current = Versions(spark, f"{root}/current")
 
+    def exists(self) -> bool:
+        return bool(self._newest())
+
     def next_batch(self) -> int:
         return max((version.number for version in self._newest()), default=0) + 1
 
@@ -51,14 +54,17 @@ class RunningTable:
     def read(self) -> DataFrame:
         return self._rows(*self._parts())
 
+    def replace(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the whole table as of a batch, and return them as stored."""
+        with self._current.writing(batch) as version:
+            rows.write.parquet(version.folder)
+        return self._rows(version, [])
+
     def compact(self) -> DataFrame:
         """Write the current rows out as one plain table, and return it."""
         base, pending = self._parts()
-        if pending:
-            with self._current.writing(pending[0].number) as version:
-                self._rows(base, pending).write.parquet(version.folder)
-            base = version
-        return self._rows(base, [])
+        rows = self._rows(base, pending)
+        return self.replace(pending[0].number, rows) if pending else rows
 
     def _newest(self) -> list[Version]:
         return [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressmark.functions import times
 from pressmark.operators.statistics import STATISTICS, latest_per_key, variable_statistics
 from pressmark.sources.running_table import RunningTable
 
@@ -20,11 +21,19 @@ class StoredStatistics:
         schema = f"{STATISTICS.ddl}, run int"
         self.table = RunningTable(spark, root, schema, lambda rows: latest_per_key(rows, "variable_id", "run"))
 
-    def refresh(self, values: DataFrame, since: str | None = None) -> DataFrame:
-        """Recompute the variables with a row loaded at or after ``since``, or all of them.
+    def rebuild(self, values: DataFrame) -> DataFrame:
+        """Replace the table by the statistics of all the values, and return it."""
+        run = self.table.next_batch()
+        return self.table.replace(run, variable_statistics(values).withColumn("run", F.lit(run))).drop("run")
+
+    def refresh(self, values: DataFrame, since: str) -> DataFrame:
+        """Recompute, from all their rows, the variables that have a row loaded at or after ``since``.
 
-        Returns the whole stored table, in which ``refreshed`` marks the rows of this run.
+        If nothing is stored yet, the statistics of the earlier rows are stored first, so that no
+        variable is missing. Returns the whole table, in which ``refreshed`` marks the rows of this run.
         """
+        if not self.table.exists():
+            self.rebuild(values.where(F.col("loaded_at") < times.moment(since)))
         run = self.table.next_batch()
         self.table.apply(run, variable_statistics(values, since).withColumn("run", F.lit(run)))
         return self.table.read().select(*STATISTICS.columns, (F.col("run") == run).alias("refreshed"))

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: file sources, checkpoints, a quarantine and an exactly-once table."""
+"""What all streaming jobs share: checkpoints, a quarantine and an exactly-once table."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pressmark import scratch
 from pressmark.catalog import ALL_TABLES
 from pressmark.sources.running_table import RunningTable
+from pressmark.sources.tables import Database
+from pressmark.streaming.landing import Landing
 
 # Rows count however late they arrive, so state is never evicted and has to live off the heap.
 STATE_SETTINGS = {
@@ -20,7 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-FILES_PER_BATCH = 1000
 POLL_SECONDS = 5
 
 
@@ -43,6 +45,7 @@ class StreamJob(ABC):
     Spark's checkpoint fixes the rows of each numbered batch, and the table takes each number once.
     A job that stops at any point therefore resumes without losing or doubling a row. Arrivals that
     fail the SQL condition ``usable``, which must never be null, are set aside in a quarantine table.
+    A job without an ``output`` cannot be resumed, so it ends by writing its table out whole.
     """
 
     source: str
@@ -50,15 +53,16 @@ class StreamJob(ABC):
     usable: str | None = None
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str, files_per_batch: int = FILES_PER_BATCH):
-        self.spark = spark
-        self.output = output
-        self.files_per_batch = files_per_batch
-        self.table = RunningTable(spark, f"{output}/table", self.schema, self.merge)
+    def __init__(self, db: Database, output: str | None = None):
+        self.spark = db.spark
+        self.output = output or scratch.new_folder(db.spark, "stream")
+        self.table = RunningTable(db.spark, f"{self.output}/table", self.schema, self.merge)
+        self._runs_once = output is None
+        self._landing = Landing(db, f"{self.output}/split", is_final=self._runs_once)
 
-    def arrivals(self, landing: str) -> DataFrame:
+    def arrivals(self, landing: Landing) -> DataFrame:
         """The stream that the job follows."""
-        return self.read_stream(landing, self.source)
+        return landing.stream(self.source)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, including any step with state."""
@@ -80,19 +84,14 @@ class StreamJob(ABC):
         """The rows that were set aside, as they arrived."""
         return self.spark.read.schema(ALL_TABLES[self.source].ddl).parquet(f"{self.output}/quarantine")
 
-    def read_stream(self, landing: str, table: str) -> DataFrame:
-        """The Parquet files that land in ``LANDING/TABLE``, with the table's declared schema."""
-        reader = self.spark.readStream.schema(ALL_TABLES[table].ddl).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{landing}/{table}")
-
     def store_batch(self, batch: DataFrame, number: int) -> None:
         if not self.table.apply(number, self.changes(batch)):
             # Spark saves a batch's state only if the batch is consumed, even when it is a replay.
             batch.write.format("noop").mode("append").save()
 
-    def start(self, landing: str, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Process arrivals every ``interval``, such as "1 minute", or without one until none are left."""
-        arrivals = self.arrivals(landing)
+        arrivals = self.arrivals(self._landing)
         prepared = self.prepare(arrivals.where(self.usable or "true"))
         writers = {"table": prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)}
         if self.usable:
@@ -105,15 +104,15 @@ class StreamJob(ABC):
                 for name, writer in writers.items()
             ]
 
-    def run(self, landing: str, interval: str | None = None, compact: bool = False) -> DataFrame:
+    def run(self, interval: str | None = None) -> DataFrame:
         """Start the job, wait until it ends, and return the result. A failure of one part stops the other."""
-        running = self.start(landing, interval)
+        running = self.start(interval)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
             for query in running:
                 query.stop()
-        if compact:
+        if self._runs_once:
             self.table.compact()
         return self.result()

@@ -8,6 +8,7 @@ from pressmark.catalog import DERIVED
 from pressmark.operators import posts
 from pressmark.operators.filters import published_only
 from pressmark.streaming.job import StreamJob
+from pressmark.streaming.landing import Landing
 
 
 class LivePosts(StreamJob):
@@ -19,8 +20,8 @@ class LivePosts(StreamJob):
 
     schema = DERIVED["posts_unified"].ddl
 
-    def arrivals(self, landing: str) -> DataFrame:
-        legacy, gdocs = (published_only(self.read_stream(landing, table)) for table in ("posts", "posts_gdocs"))
+    def arrivals(self, landing: Landing) -> DataFrame:
+        legacy, gdocs = (published_only(landing.stream(table)) for table in ("posts", "posts_gdocs"))
         return posts.legacy_rows(legacy).unionByName(posts.document_rows(gdocs))
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ store. It is partitioned by view id, which no popular page or robot can skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressmark import scratch
@@ -14,7 +14,7 @@ from pressmark.functions import times
 from pressmark.operators import posts, redirects, sessions, traffic
 from pressmark.operators.joins import broadcast_size, fits_broadcast
 from pressmark.sources.tables import Database
-from pressmark.streaming.job import FILES_PER_BATCH, StreamJob
+from pressmark.streaming.job import StreamJob
 
 
 class DailyPageViews(StreamJob):
@@ -46,12 +46,12 @@ class DeadPageHits(StreamJob):
     source = "pageviews"
     schema = "slug string, n_views bigint, first_viewed_at timestamp_ntz, last_viewed_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, output: str, editorial: Database, files_per_batch: int = FILES_PER_BATCH):
-        super().__init__(spark, output, files_per_batch)
+    def __init__(self, db: Database, output: str | None, editorial: Database):
+        super().__init__(db, output)
         live = posts.live_slugs(editorial["posts"], editorial["posts_gdocs"])
         known = redirects.site_addresses(live, editorial["charts"], editorial["slug_redirects"], editorial.site)
         self._known, measured = scratch.materialize_measured(known.select("slug"), size=broadcast_size("slug"))
-        self._filter_early = fits_broadcast(spark, measured["size"])
+        self._filter_early = fits_broadcast(db.spark, measured["size"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         views = traffic.with_slug(arrivals).where("slug IS NOT NULL")

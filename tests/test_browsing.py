@@ -33,6 +33,13 @@ def test_filters(spark, test, value, expected):
     assert [name for (name,) in tuples(filters.keep_rows(rows, [Filter("a.b", test, value)]))] == expected
 
 
+def test_an_empty_capture_differs_from_an_absent_one(spark, tables):
+    names = ["Group: É - Age: 1-2 ()", "Group: É - Age: 1-2\nGroup: B - Age: 3-4 ()", "Group: 1", None]
+    folder = tables(variables=[{"variable_id": key, "variable_name": name} for key, name in enumerate(names)])
+    captured = tuples(jobs.regex_columns(spark, folder), "variable_id", "group_name", "name_unit")
+    assert captured == [(0, "É", ""), (1, "É", None), (2, None, None), (3, None, None)]
+
+
 def test_unknown_columns_and_tests_are_reported(spark):
     for wrong in (Filter("other", "eq", 1), Filter("id", "near", 1)):
         with pytest.raises(ValueError):

@@ -1,6 +1,7 @@
 """The streaming jobs under late, repeated and reordered arrivals, and across stops."""
 
 import math
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -9,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pressmark.plans.live import jobs
+from pressmark.plans.plain_sql import plain_sql
 from pressmark.sources.running_table import RunningTable, obsolete_folders
+from pressmark.sources.tables import Database
 from pressmark.sources.versions import Versions
 from pressmark.streaming.values import CurrentValues
 from pressmark.streaming.views import DailyPageViews
-from tests.support import settings, tuples, write_rows
+from tests.support import assert_matches_sql, settings, tuples, write_rows
 
 NIGHT = datetime(2024, 3, 10, 1)
 
@@ -48,11 +51,15 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def land(tmp_path):
-    """Drops one more file into the landing folder, and returns that folder."""
+    """Adds a file to a table and returns the tables' folder. Each file is dated a month before the last."""
     numbers = count()
 
     def drop(table: str, *rows: dict) -> str:
-        write_rows(tmp_path / "landing" / table / f"{next(numbers)}.parquet", table, rows)
+        number = next(numbers)
+        path = tmp_path / "landing" / f"{table}.parquet" / f"{number}.parquet"
+        write_rows(path, table, rows)
+        dated = (NIGHT - timedelta(days=30 * number)).timestamp()
+        os.utime(path, (dated, dated))
         return str(tmp_path / "landing")
 
     return drop
@@ -74,7 +81,7 @@ def test_a_running_table_takes_each_batch_once_and_compacts_itself(spark, tmp_pa
 @pytest.mark.parametrize("is_stored", [False, True], ids=["before its rows are stored", "after its rows are stored"])
 def test_a_batch_that_stops_is_neither_lost_nor_doubled(spark, land, output, monkeypatch, is_stored):
     landing = land("pageviews", view(1, 0), view(1, 0), view(2, 1, "/"), view(3, None))
-    first = tuples(jobs.follow_daily_views(spark, landing, output))
+    first = tuples(jobs.stream_daily_page_views(spark, landing, output))
     complete = Versions.complete
 
     def stop(versions, version):
@@ -85,24 +92,32 @@ def test_a_batch_that_stops_is_neither_lost_nor_doubled(spark, land, output, mon
     land("pageviews", view(1, 0), view(4, 2, "/a/?x"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Versions, "complete", stop)
-        jobs.follow_daily_views(spark, landing, output)
+        jobs.stream_daily_page_views(spark, landing, output)
     assert not spark.streams.active
-    assert is_stored or tuples(DailyPageViews(spark, output).result()) == first
+    assert is_stored or tuples(DailyPageViews(Database(spark, landing), output).result()) == first
 
     land("pageviews", view(4, 2, "/a/?x"), view(5, -60 * 24 * 366))
-    assert tuples(jobs.follow_daily_views(spark, landing, output)) == [
+    assert tuples(jobs.stream_daily_page_views(spark, landing, output)) == [
         (date(2023, 3, 10), "a", 1),
         (date(2024, 3, 10), None, 1),
         (date(2024, 3, 10), "a", 2),
     ]
-    assert tuples(DailyPageViews(spark, output).quarantined(), "view_id") == [(3,)]
+    assert tuples(DailyPageViews(Database(spark, landing), output).quarantined(), "view_id") == [(3,)]
+
+
+def test_a_single_file_is_worked_off_in_several_batches_and_only_once(spark, tiny, output):
+    for _ in range(2):
+        assert_matches_sql(
+            jobs.stream_variable_statistics(spark, tiny, output), tiny, plain_sql("stream_variable_statistics")
+        )
+        assert [version.number for version in Versions(spark, f"{output}/table/changes").newest_first()] == [2, 1, 0]
 
 
 def test_a_late_view_unites_two_sessions(spark, land, output):
     landing = land("pageviews", view(5, 0), view(6, 60), view(7, 90.001), view(8, 0, visitor=None), view(9, None))
-    assert jobs.follow_visit_sessions(spark, landing, output).count() == 3
+    assert jobs.stream_visit_sessions(spark, landing, output).count() == 3
     land("pageviews", view(1, 30), view(4, 0, None), view(6, 60), view(10, 10, visitor=2))
-    assert tuples(jobs.follow_visit_sessions(spark, landing, output)) == [
+    assert tuples(jobs.stream_visit_sessions(spark, landing, output)) == [
         (1, at(0), at(60), 4, None),
         (1, at(90.001), at(90.001), 1, "/a"),
         (2, at(10), at(10), 1, "/a"),
@@ -122,9 +137,9 @@ def test_only_unknown_addresses_are_dead(spark, land, output, tables, broadcast_
     paths = ["/a/", "/grapher/c?x", "/grapher/old", "/", None, "/old", "/draft", "/grapher/p"]
     landing = land("pageviews", *(view(key, None, path) for key, path in enumerate(paths)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        jobs.follow_dead_page_hits(spark, landing, output, editorial)
+        jobs.stream_dead_page_hits(spark, landing, output, editorial_folder=editorial)
     land("pageviews", view(5, None, "/old"), view(20, 3, "/old"))
-    assert tuples(jobs.follow_dead_page_hits(spark, landing, output, editorial)) == [
+    assert tuples(jobs.stream_dead_page_hits(spark, landing, output, editorial_folder=editorial)) == [
         ("draft", 1, None, None),
         ("grapher/p", 1, None, None),
         ("old", 2, at(3), at(3)),
@@ -133,22 +148,23 @@ def test_only_unknown_addresses_are_dead(spark, land, output, tables, broadcast_
 
 def test_the_latest_load_wins_whenever_it_arrives(spark, land, output):
     landing = land("data_values", value(1, 5.0, 9), value(2, 5.0, 0), value(3, None, 0), value(None, 1.0, 0))
-    jobs.follow_current_values(spark, landing, output)
+    jobs.merge_data_values(spark, landing, output)
     land("data_values", value(1, 8.0, 0), value(2, math.nan, 1), value(3, -2.0, 0), value(3, math.inf, 0))
-    current = jobs.follow_current_values(spark, landing, output)
+    current = jobs.merge_data_values(spark, landing, output)
     assert tuples(current, "entity_id", "obs_value", "loaded_at") == [
         (1, 5.0, at(9)),
         (2, None, at(1)),
         (3, -2.0, at(0)),
     ]
-    assert tuples(CurrentValues(spark, output).quarantined(), "entity_id", "obs_value") == [(None, 1.0)]
+    quarantined = CurrentValues(Database(spark, landing), output).quarantined()
+    assert tuples(quarantined, "entity_id", "obs_value") == [(None, 1.0)]
 
 
 def test_statistics_carry_over_between_runs(spark, land, output):
     landing = land("data_values", value(1, 1e9 + 1, 5), value(1, math.nan, 0, variable=2))
-    jobs.follow_variable_statistics(spark, landing, output)
+    jobs.stream_variable_statistics(spark, landing, output)
     land("data_values", value(1, 1e9 + 2, 0), value(1, 1e9 + 3, 0))
-    assert tuples(jobs.follow_variable_statistics(spark, landing, output)) == [
+    assert tuples(jobs.stream_variable_statistics(spark, landing, output)) == [
         (1, 3, 3, 2000, 2000, 1e9 + 1, 1e9 + 3, 1e9 + 2, 1.0, at(5)),
         (2, 1, 0, 2000, 2000, None, None, None, None, at(0)),
     ]
@@ -160,8 +176,8 @@ def test_a_document_hides_its_twin_whichever_comes_first(spark, land, output):
 
     land("posts", post(post_id=1, slug="early"), post(post_id=2, slug=None))
     landing = land("posts_gdocs", post(gdoc_id="a", slug="late"), post(gdoc_id="b", slug="early", published=False))
-    assert jobs.follow_posts_unified(spark, landing, output).count() == 3
+    assert jobs.stream_posts_unified(spark, landing, output).count() == 3
     land("posts", post(post_id=3, slug="late"))
     land("posts_gdocs", post(gdoc_id="c", slug="early"), post(gdoc_id="d", slug=None))
-    unified = jobs.follow_posts_unified(spark, landing, output)
+    unified = jobs.stream_posts_unified(spark, landing, output)
     assert tuples(unified, "wordpress_id", "gdoc_id") == [(None, "a"), (None, "c"), (None, "d"), (2, None)]

@@ -59,7 +59,7 @@ def test_statistics_of_one_value_and_of_none(spark, tables):
 def test_a_refresh_writes_only_changed_variables_and_survives_a_stop(spark, tiny, tmp_path):
     values = Database(spark, tiny)["data_values"]
     stored = StoredStatistics(spark, str(tmp_path))
-    earlier = tuples(stored.refresh(values.where("year(loaded_at) < 2024")).drop("refreshed"))
+    earlier = tuples(stored.rebuild(values.where("year(loaded_at) < 2024")))
 
     with pytest.raises(Exception, match="stopped"):
         stored.refresh(values.withColumn("obs_value", F.raise_error(F.lit("stopped")).cast("double")), "2024-01-01")
@@ -70,6 +70,8 @@ def test_a_refresh_writes_only_changed_variables_and_survives_a_stop(spark, tiny
         refreshed = stored.refresh(values, "2024-01-01")
         assert {row.variable_id for row in refreshed.where("refreshed").collect()} == changed
         assert_matches_sql(refreshed.drop("refreshed"), tiny, plain_sql("variable_statistics"))
+    stored.rebuild(values.limit(1))
+    assert stored.table.read().count() == 1
 
 
 def test_quantile_estimates_are_own_values_near_their_rank(spark, small):
