@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pressmark import scratch
 from pressmark.functions import text
 from pressmark.functions.columns import ColumnOrName
-from pressmark.operators.joins import balanced_join
+from pressmark.operators.joins import balanced_join, salted_join
 
 UNIT = 1_000_000
 # A word that every text has. Its counts are the sizes of the labels.
@@ -66,17 +66,19 @@ class WordClassifier:
 
         # A window over one word has one row per label.
         word, n, share = Window.partitionBy("word"), F.col("n"), F.col("share")
-        cells = balanced_join(pairs.where(is_word), labels, "label")
-        cells = cells.withColumn(
-            "surprise", _in_units(2 * n * F.log(n / (F.sum(n).over(word) * share)) - EVIDENCE_PER_LABEL)
-        )
-        telling = cells.withColumn("evidence", F.sum("surprise").over(word)).where(
-            F.col("evidence") > BASE_EVIDENCE * UNIT
-        )
-        weight = _in_units(F.log1p(n / (smoothing * share))).alias("weight")
-        return cls(
-            labels.select("label", "prior"), telling.select("word", "label", "prior", weight), totals["n_texts"] or 0
+        n_word = F.sum(n).over(word)
+        measures = {
+            "surprise": _in_units(2 * n * F.log(n / (n_word * share)) - EVIDENCE_PER_LABEL),
+            "weight": _in_units(F.log1p(n / (smoothing * share))),
+        }
+        weights = (
+            balanced_join(pairs.where(is_word), labels, "label")
+            .withColumns(measures)
+            .withColumn("evidence", F.sum("surprise").over(word))
+            .where(F.col("evidence") > BASE_EVIDENCE * UNIT)
+            .select("word", "label", "prior", "weight")
         )
+        return cls(labels.select("label", "prior"), weights, totals["n_texts"] or 0)
 
     def rank_labels(self, texts: DataFrame, key: Sequence[str], count: int, rivals: int = 8) -> DataFrame:
         """The key with rank, label and score for the ``count`` likeliest labels of each row of (key, words).
@@ -87,7 +89,7 @@ class WordClassifier:
         """
         commonest = self.priors.orderBy(F.desc("prior"), "label").limit(max(count, rivals))
         model = self.weights.union(commonest.select(F.lit(EVERY_TEXT), "label", "prior", F.lit(0)))
-        support = balanced_join(texts.select(*key, _each_word()), model, "word").groupBy(*key, "label")
+        support = salted_join(texts.select(*key, _each_word()), model, "word").groupBy(*key, "label")
         support = support.agg((F.max("prior") + F.sum("weight")).alias("support"))
 
         order = Window.partitionBy(*key).orderBy(F.desc("support"), "label")

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.operators.joins import balanced_condition, balanced_join, broadcast_size, fits_broadcast, stack
+from pressmark.operators.joins import balanced_condition, balanced_join, materialize_side, stack
 from pressmark.scratch import materialize, materialize_measured
 
 STEPS_PER_PASS = 8
@@ -33,8 +33,8 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _fixed_links(links: DataFrame) -> DataFrame:
     """Store the links that every step joins. If they measure small, one broadcast serves a whole pass."""
-    links, measured = materialize_measured(links, size=broadcast_size("source", "target"))
-    return F.broadcast(links) if fits_broadcast(links.sparkSession, measured["size"]) else links
+    links, is_small = materialize_side(links)
+    return F.broadcast(links) if is_small else links
 
 
 def _advance(state: DataFrame, links: DataFrame, *updates: Column) -> DataFrame:

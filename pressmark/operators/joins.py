@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only if its size is under the session's threshold. Beyond that, Spark shuffles
-both sides and splits the hot partitions.
+A side is broadcast only if its size is under the session's threshold. Beyond that, joins of the
+editorial tables leave it to adaptive execution to split hot partitions, and joins of the far larger
+observations and view log salt their hot keys.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pressmark.functions.columns import named, quoted
 
 Keys = str | Sequence[str]
 BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-# The bytes that a broadcast row takes for its fixed-size fields and its place in the hash table.
-ROW_OVERHEAD = 64
+# The bytes that a broadcast row takes for its header and its place in the hash table.
+ROW_OVERHEAD = 32
+# A key is salted so that each of its parts is at most this share of an average task.
+PART_OF_TASK = 0.25
 
 
 def _names(keys: Keys) -> list[str]:
@@ -31,10 +34,10 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
-def broadcast_size(*columns: str) -> Column:
-    """An aggregate that measures the bytes which the rows, with these columns of varying length, take in memory."""
-    lengths = " + ".join(f"octet_length(string({quoted(column)}))" for column in columns)
-    return F.expr(f"coalesce(sum({lengths} + {ROW_OVERHEAD}), 0)")
+def _size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate that measures the bytes which flat rows take as a broadcast."""
+    sizes = (f"nvl(octet_length({quoted(name)}), 0) + 8" if kind == "string" else "8" for name, kind in rows.dtypes)
+    return F.expr(f"nvl(sum({ROW_OVERHEAD} + {' + '.join(sizes)}), 0)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -44,6 +47,12 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(number) * BYTE_UNITS[unit]
 
 
+def materialize_side(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Store one side of a join, and say whether it measured small enough to broadcast."""
+    stored, measured = scratch.materialize_measured(rows, size=_size_in_memory(rows))
+    return stored, fits_broadcast(rows.sparkSession, measured["size"])
+
+
 def balanced_condition(keys: Mapping[str, str]) -> Column:
     """An equi-join condition, for keys never null on one side, that lets Spark split a hot key over tasks.
 
@@ -62,6 +71,39 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner
     return left.join(keyed, balanced_condition(keys), how).drop(*keys.values())
 
 
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """(_key, _parts): the hash of each key that is too frequent for one task, and how many parts it needs.
+
+    Each such key holds a fixed share of the rows, so there are at most a few per shuffle partition.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    parts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * (tasks / PART_OF_TASK))
+    return scratch.materialize(counts.select("_key", parts.alias("_parts")).where("_parts > 1"))
+
+
+def salted_join(facts: DataFrame, details: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """An inner or left join of a very large table with one that has few rows per key.
+
+    If the details measure small, they are broadcast and the facts never move. Otherwise the keys are
+    counted, the facts of each hot key are dealt into parts, and its details are copied to every part.
+    """
+    keys = _names(on)
+    columns = [*facts.columns, *(name for name in details.columns if name not in keys)]
+    details, is_small = materialize_side(details)
+    if is_small:
+        return facts.join(F.broadcast(details), keys, how).select(*columns)
+
+    hot = F.broadcast(_hot_keys(facts, keys))
+    is_hot, parts = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_parts", F.lit(1))
+    # The input split is hashed too, so that exact copies spread. A retried task deals the same way.
+    part = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), parts)
+    dealt = facts.join(hot, is_hot, "left").select(*facts.columns, part.alias("_part"))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    copied = details.join(hot, is_hot, "left").select(*details.columns, every_part)
+    return balanced_join(dealt, copied, [*keys, "_part"], how).select(*columns)
+
+
 def lookup(rows: DataFrame, details: DataFrame, on: Keys) -> DataFrame:
     """Add the columns of ``details``, which has one row per key; they are null where it has none."""
     return balanced_join(rows, details, on, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import let
-from pressmark.operators.joins import balanced_join
+from pressmark.operators.joins import salted_join
 from pressmark.scratch import materialize_measured
 
 # The most values of one group that a task is ever asked to hold.
@@ -38,13 +38,13 @@ def large_group_medians(values: DataFrame, groups: DataFrame, key: str, limit: i
     left inside are they gathered and sorted. Ties with the bracket's ends are merely counted, so a
     value that is repeated a billion times costs nothing.
     """
-    values = values.where("value IS NOT NULL")
+    values = values.select(key, "value").where("value IS NOT NULL")
     inside = F.expr("IF(value > low AND value < high, value, NULL)")
 
     def examine(brackets: DataFrame, contents: Column) -> DataFrame:
         """Per bracket: its contents, their number, and the ranks of the two middle values among them."""
         return (
-            balanced_join(values, brackets.select(key, "low", "high"), key)
+            salted_join(values, brackets.select(key, "low", "high"), key)
             .groupBy(key, "low", "high")
             .agg(
                 contents.alias("contents"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressmark.functions import times
-from pressmark.operators.joins import balanced_join, stack, with_match
+from pressmark.operators.joins import balanced_join, salted_join, stack
 
 # A tick holds 2 ** 22 ticks of the level below: a microsecond, about 4 seconds, about 200 days.
 TICK_BITS = 22
@@ -40,8 +40,11 @@ def count_in_spans(events: DataFrame, spans: DataFrame, by: str) -> DataFrame:
     cell = [*siblings, "tick"]
     signs = {"start": -1, "end": 1}
     probes = stack(_with_ticks(spans, end, *span_key, F.lit(sign).alias("sign")) for end, sign in signs.items())
-    # Fine ticks matter only next to the end of some span, which spares most events their finest row.
-    hits = with_match(_with_ticks(events, "at", by), probes, siblings)
+    # The finest ticks matter only next to the end of some span, which spares most events that row.
+    near_ends = probes.where("level = 0").selectExpr(by, "parent AS moment", "true AS is_near").distinct()
+    placed = events.select(by, "at", F.shiftright(times.epoch_micros("at"), TICK_BITS).alias("moment"))
+    marked = salted_join(placed, near_ends, [by, "moment"], "left")
+    hits = _with_ticks(marked, "at", by, "is_near").where("level > 0 OR is_near")
 
     totals = (
         hits.selectExpr(*cell, "1 AS n")

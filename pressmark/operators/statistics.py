@@ -12,7 +12,7 @@ from pressmark.catalog import VIEWS
 from pressmark.functions import numbers, times
 from pressmark.functions.columns import named
 from pressmark.operators import medians
-from pressmark.operators.joins import balanced_join, with_match, without_match
+from pressmark.operators.joins import salted_join
 
 STATISTICS = VIEWS["variable_statistics"]
 
@@ -53,19 +53,21 @@ def variable_statistics(
     )
     listed = sizes.where(F.col("loaded_at") >= times.moment(since) if since else "is_large").drop("loaded_at")
     listed, found = scratch.materialize_measured(listed, large=F.count_if("is_large"))
-    large = listed.where("is_large")
+    values, large = values.drop("obs_value", "loaded_at"), listed.where("is_large")
 
     if since:
-        small = with_match(values, listed.where("NOT is_large"), "variable_id")
+        small = salted_join(values, listed.where("NOT is_large"), "variable_id")
+    elif found["large"]:
+        small = salted_join(values, large, "variable_id", "left").where("is_large IS NULL")
     else:
-        small = without_match(values, large, "variable_id") if found["large"] else values
+        small = values
     summary = small.groupBy("variable_id").agg(
         *fixed_size_statistics(),
         F.size(F.collect_set("entity_id")).cast("bigint").alias("n_entities"),
         medians.small_group_median(F.col("value")).alias("median_value"),
     )
     if found["large"]:
-        totals = with_match(values, large, "variable_id").groupBy("variable_id")
+        totals = salted_join(values, large, "variable_id").groupBy("variable_id")
         totals = totals.agg(*fixed_size_statistics(), F.count_distinct("entity_id").alias("n_entities"))
         middles = medians.large_group_medians(values, large, "variable_id", group_limit)
         summary = summary.unionByName(totals.join(middles.toDF("variable_id", "median_value"), "variable_id", "left"))
@@ -98,7 +100,7 @@ def histograms(values: DataFrame, bins: int) -> DataFrame:
     spans = values.groupBy("variable_id").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     place = numbers.bin_number(F.col("value"), F.col("low"), F.col("high"), bins)
     return (
-        balanced_join(values, spans, "variable_id")
+        salted_join(values, spans, "variable_id")
         .groupBy("variable_id", place.alias("bin"))
         .agg(F.count("*").alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions import times, urls
-from pressmark.operators.joins import lookup
+from pressmark.operators.joins import salted_join
 from pressmark.operators.spans import count_in_spans
 
 # Stands for all pages together where views are grouped by slug. No view's slug starts with a slash.
@@ -54,12 +54,16 @@ def launch_shares(launches: DataFrame, views: DataFrame, key: str) -> DataFrame:
 
     The page's views and the site's are counted in one pass, by treating the site as one more slug.
     """
-    dated = with_slug(views).where("viewed_at IS NOT NULL").select("view_id", "slug", "viewed_at").distinct()
+    dated = with_slug(views).where("viewed_at IS NOT NULL").selectExpr("view_id", "slug", "viewed_at AS at")
     # A view is counted for its page only while some launch of that page may be under way.
     seasons = launches.groupBy("slug").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    own_page = F.expr("IF(viewed_at >= start AND viewed_at < end, slug, NULL)")
-    scopes = F.explode(F.array_compact(F.array(F.lit(WHOLE_SITE), own_page)))
-    events = lookup(dated, seasons, "slug").select(scopes.alias("slug"), F.col("viewed_at").alias("at"))
+    events = (
+        salted_join(dated, seasons, "slug", "left")
+        .selectExpr("view_id", "at", "IF(at >= start AND at < end, slug, NULL) AS page")
+        .distinct()
+        .select(F.explode(F.array(F.lit(WHOLE_SITE), "page")).alias("slug"), "at")
+        .where("slug IS NOT NULL")
+    )
 
     is_site = F.col("slug") == WHOLE_SITE
     spans = launches.where(~is_site).union(launches.withColumn("slug", F.lit(WHOLE_SITE)))

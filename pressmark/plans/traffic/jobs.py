@@ -12,7 +12,7 @@ from pressmark.functions import urls
 from pressmark.functions.columns import once
 from pressmark.operators import posts, redirects, traffic
 from pressmark.operators.filters import published_only
-from pressmark.operators.joins import balanced_join, lookup, with_counts
+from pressmark.operators.joins import lookup, salted_join, with_counts
 from pressmark.plans import derived
 from pressmark.sources.tables import Database
 
@@ -37,8 +37,9 @@ def cross_database_post_traffic(spark: SparkSession, folder: str, analytics_fold
 def chart_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Credit views to charts, including the views that came in under a former slug."""
     db = Database(spark, folder)
-    views = db["pageviews"].withColumn("chart_slug", urls.chart_slug(urls.path_slug("page_path"), db.site))
-    credited = balanced_join(views, redirects.chart_slug_targets(db["charts"], db["slug_redirects"]), "chart_slug")
+    viewed = once(urls.chart_slug(urls.path_slug("page_path"), db.site)).alias("chart_slug")
+    views = db["pageviews"].select("view_id", "visitor_id", viewed).where("chart_slug IS NOT NULL")
+    credited = salted_join(views, redirects.chart_slug_targets(db["charts"], db["slug_redirects"]), "chart_slug")
     counts = credited.groupBy("chart_id").agg(
         F.count_distinct("view_id").alias("n_views"),
         F.expr("count(DISTINCT view_id) FILTER (WHERE via = 'redirect') AS n_redirected"),

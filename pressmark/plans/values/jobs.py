@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pressmark import scratch
 from pressmark.functions import numbers, times, variants
 from pressmark.operators import series, statistics
-from pressmark.operators.joins import lookup
+from pressmark.operators.joins import salted_join
 from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
 
@@ -112,7 +112,7 @@ def display_values(spark: SparkSession, folder: str) -> DataFrame:
         variants.number_at("display", "$.conversionFactor").alias("factor"),
         F.when(decimals.between(0, MAX_DECIMALS), decimals).cast("int").alias("decimals"),
     )
-    values = lookup(db["data_values"], settings, "variable_id").fillna(DEFAULT_DISPLAY)
+    values = salted_join(db["data_values"].drop("loaded_at"), settings, "variable_id", "left").fillna(DEFAULT_DISPLAY)
     scaled = (numbers.finite("obs_value") * F.col("factor")).alias("scaled")
     converted = values.select(*series.OBSERVATION_KEY, "factor", "decimals", scaled)
     return converted.withColumn("shown", numbers.round_to(F.col("scaled"), F.col("decimals")))

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressmark import scratch
 from pressmark.functions import times
 from pressmark.operators import posts, redirects, sessions, traffic
-from pressmark.operators.joins import broadcast_size, fits_broadcast
+from pressmark.operators.joins import materialize_side
 from pressmark.sources.tables import Database
 from pressmark.streaming.job import StreamJob
 
@@ -50,8 +49,7 @@ class DeadPageHits(StreamJob):
         super().__init__(db, output)
         live = posts.live_slugs(editorial["posts"], editorial["posts_gdocs"])
         known = redirects.site_addresses(live, editorial["charts"], editorial["slug_redirects"], editorial.site)
-        self._known, measured = scratch.materialize_measured(known.select("slug"), size=broadcast_size("slug"))
-        self._filter_early = fits_broadcast(db.spark, measured["size"])
+        self._known, self._filter_early = materialize_side(known.select("slug"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         views = traffic.with_slug(arrivals).where("slug IS NOT NULL")

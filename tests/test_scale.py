@@ -2,16 +2,19 @@
 
 import json
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.cli import all_jobs
-from pressmark.operators.joins import fits_broadcast
+from pressmark.operators.joins import fits_broadcast, salted_join
+from pressmark.plans.plain_sql import plain_sql
 from pressmark.sources import tables as table_source
-from tests.support import physical_plan, settings, write_folder
+from tests.support import assert_matches_sql, in_order, physical_plan, settings, tuples, write_folder
 
 JOBS = all_jobs()
 HOT_ROWS = 30_000
@@ -62,15 +65,12 @@ def skewed(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "name",
     [
-        "value_histograms",
-        "display_values",
         "variables_with_provenance",
         "expand_labels",
         "chart_dimensions",
         "stale_charts",
         "duplicate_charts",
         "related_charts",
-        "chart_traffic",
         "cross_database_post_traffic",
     ],
 )
@@ -81,6 +81,26 @@ def test_a_hot_key_is_split_over_tasks(spark, skewed, name):
     assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize("hot_row", ["(7L AS key, id)", "(bigint(NULL) AS key, id)", "(7L AS key, 0L AS id)"])
+def test_salting_evens_out_a_hot_key_a_null_key_and_copies_without_adaptive_execution(spark, hot_row):
+    facts = spark.range(HOT_ROWS, numPartitions=40).selectExpr(
+        f"IF(id % 3 = 0, {hot_row}, (id % 900 AS key, id)) AS row"
+    )
+    facts, details = facts.select("row.*"), spark.range(600).selectExpr("nullif(id, 1) AS key", "-id AS detail")
+    with settings(spark, LARGE_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(facts, details, "key", "left").withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in joined).values()) < HOT_ROWS / 10
+    assert in_order(row[:-1] for row in joined) == tuples(facts.join(details, "key", "left"))
+
+
+@pytest.mark.parametrize(
+    "name", ["value_histograms", "chart_traffic", "launch_week_views", "refresh_variable_statistics"]
+)
+def test_results_are_the_same_when_joins_are_salted(spark, small, name):
+    with settings(spark, LARGE_CLUSTER):
+        assert_matches_sql(JOBS[name](spark, small), small, plain_sql(name))
+
+
 @pytest.fixture
 def plans_of(spark, tiny, monkeypatch):
     """Runs a job, and gives the plans of all that it writes and of its result."""
@@ -107,7 +127,7 @@ def test_html_is_read_in_the_jvm_without_a_shuffle(plans_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["launch_week_views", "chart_series", "tag_cooccurrence", "dataset_impact", "click_depth"]
+    "name", ["chart_series", "tag_cooccurrence", "dataset_impact", "click_depth"]
 )
 def test_nothing_is_paired_wholesale_or_broadcast_unmeasured(plans_of, name):
     assert not re.search("Cartesian|Broadcast", plans_of(name))
