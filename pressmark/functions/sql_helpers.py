@@ -5,6 +5,8 @@ They are SQL functions, which Spark inlines into the plan, so no Python runs per
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import SparkSession
 
 from pressmark.functions import text, urls
@@ -42,8 +44,8 @@ def _definitions(site: Site) -> dict[str, str]:
     }
 
 
-def register_helpers(spark: SparkSession) -> None:
-    """Make the helpers callable by name in this session. Doing so again replaces them.
+def register_helpers(spark: SparkSession, only: Container[str] | None = None) -> None:
+    """Make the helpers, or those named in ``only``, callable in this session. Doing so again replaces them.
 
     ``json_extract(document, path)`` gives any value as text, while ``json_string``,
     ``json_integer``, ``json_number`` and ``json_boolean`` give only values of their JSON type.
@@ -51,4 +53,5 @@ def register_helpers(spark: SparkSession) -> None:
     expression. ``url_slug`` reads a link and ``path_slug`` a logged path. All give null for null.
     """
     for name, definition in _definitions(Site.from_session(spark)).items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+        if only is None or name in only:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")

@@ -1,9 +1,8 @@
 """Guessing which page a chart belongs to, from the charts whose page is known.
 
-A *clue* is something a chart has: a variable, a keyword, a word of its slug or of its title. Each
-clue points at the page that most charts with it belong to, and a chart follows its most reliable
-clue (a decision list, after Yarowsky, ACL 1994). Only a clue's best page can ever win, so charts
-are never paired with pages and the work stays linear in the number of clues.
+A *clue* is something a chart has: a variable, a keyword, a word of its slug or title, or the first
+word of its origin's address. Each clue points at one page, and a chart follows its most telling clue
+(a decision list, after Yarowsky, ACL 1994). Charts are never paired with pages, so the work is linear.
 """
 
 from __future__ import annotations
@@ -13,10 +12,14 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions import variants
+from pressmark.functions.columns import literals
 from pressmark.learning.classifier import distinct_words
 from pressmark.operators.joins import balanced_join, stack
 
 CLUE = ("basis", "clue")
+PAGE_WORD = "page_word"
+# The clue that every chart has. It points at the *favourite*, the page with the most charts.
+POPULARITY = "popularity"
 # The weight of a kind of clue that never agrees beyond chance, in imaginary charts that disagree.
 MAX_DOUBT = 1000.0
 
@@ -29,39 +32,82 @@ def _clues(charts: DataFrame, *keep: str) -> DataFrame:
         "keyword": F.transform(keywords, lambda item: F.lower(variants.string_at(item))),
         "slug_word": distinct_words("slug"),
         "title_word": distinct_words("title", variants.string_at("config", "$.subtitle")),
-        "popularity": F.array(F.lit("")),
+        "address_start": F.slice(distinct_words("origin_slug"), 1, 1),
+        PAGE_WORD: distinct_words("slug", "title"),
+        POPULARITY: F.array(F.lit("")),
     }
     groups = (F.struct(F.lit(kind).alias("basis"), values.alias("values")) for kind, values in kinds.items())
     grouped = charts.select(*keep, F.inline(F.array(*groups)))
     return grouped.select(*keep, "basis", F.explode(F.array_distinct(F.array_compact("values"))).alias("clue"))
 
 
-def learn_clues(working: DataFrame) -> DataFrame:
-    """(basis, clue, suggested_slug, confidence) from charts whose ``origin_slug`` is a published page.
+def _shared_clues(votes: DataFrame, favourite: str | None, favourite_share: float) -> DataFrame:
+    """Clues that point at the page which most of their charts belong to.
 
     The confidence is the share of the clue's charts that belong to the page, shrunk by a doubt that
     is learned per kind of clue: the less often two charts with one clue of that kind agree on their
-    page, the more charts it takes to be believed.
+    page, the more charts it takes to be believed. Clues that leave the favourite likelier are dropped.
     """
-    votes = _clues(working, "origin_slug").groupBy(*CLUE, "origin_slug").count()
-    tallies = scratch.materialize(
-        votes.groupBy(*CLUE).agg(
-            F.expr("min((-count AS against, origin_slug AS slug)) AS best"),
-            F.sum("count").alias("n_charts"),
-            F.expr("try_divide(sum(count * (count - 1.0)), sum(count) * (sum(count) - 1.0)) AS agreement"),
-        )
+    tallies = votes.groupBy(*CLUE).agg(
+        F.expr("min((-count AS against, origin_slug AS slug)) AS best"),
+        F.sum("count").alias("n_charts"),
+        F.sum(F.when(F.col("origin_slug") == favourite, F.col("count")).otherwise(0)).alias("n_favourite"),
+        F.expr("try_divide(sum(count * (count - 1D)), sum(count) * (sum(count) - 1D)) AS agreement"),
     )
-    odds_against = F.try_divide(1 - F.avg("agreement"), F.avg("agreement")).cast("double")
+    odds_against = F.try_divide(1 - F.avg("agreement"), F.avg("agreement"))
     doubts = tallies.groupBy("basis").agg(
         F.greatest(F.least(odds_against, F.lit(MAX_DOUBT)), F.lit(1.0)).alias("doubt")
     )
-    return balanced_join(tallies, doubts, "basis").selectExpr(
-        *CLUE, "best.slug AS suggested_slug", "-best.against / (n_charts + doubt) AS confidence"
+    beats_favourite = -F.col("best.against") > F.col("n_favourite") + F.col("doubt") * favourite_share
+    return (
+        balanced_join(tallies, doubts, "basis")
+        .where(beats_favourite | (F.col("best.slug") == favourite))
+        .selectExpr(*CLUE, "best.slug AS suggested_slug", "-best.against / (n_charts + doubt) AS confidence")
     )
 
 
+def _page_words(votes: DataFrame, pages: DataFrame, favourite_share: float) -> DataFrame:
+    """Words that name exactly one page. They can point at a page that has no chart yet.
+
+    The confidence is how often a chart with such a word does belong to the page that it names.
+    """
+    names = (
+        pages.where("slug IS NOT NULL")
+        .select("slug", F.explode(distinct_words("slug", "title")).alias("clue"))
+        .groupBy("clue")
+        .agg(F.min("slug").alias("suggested_slug"), F.max("slug").alias("last_slug"))
+        .where("suggested_slug = last_slug")
+    )
+    precision = balanced_join(votes, names, "clue").selectExpr(
+        "sum(IF(origin_slug = suggested_slug, count, 0)) / (sum(count) + 1)"
+    )
+    rated = names.select(
+        F.lit(PAGE_WORD).alias("basis"), "clue", "suggested_slug", precision.scalar().alias("confidence")
+    )
+    return rated.where(F.col("confidence") > favourite_share)
+
+
+def learn_clues(working: DataFrame, pages: DataFrame) -> DataFrame:
+    """(basis, clue, suggested_slug, confidence, gain) from charts whose ``origin_slug`` is one of the live pages.
+
+    The gain is the confidence, less what the favourite has anyway if the clue points at that.
+    """
+    votes = scratch.materialize(_clues(working, "origin_slug").groupBy(*CLUE, "origin_slug").count())
+    basis = F.col("basis")
+    overall = votes.where(basis == POPULARITY).groupBy(*CLUE)
+    overall = overall.agg(
+        F.expr("min((-count AS against, origin_slug AS slug)).slug AS suggested_slug"),
+        F.expr("max(count) / sum(count) AS confidence"),
+    )
+    favourite, share = overall.select("suggested_slug", "confidence").first() or (None, 0.0)
+    shared = _shared_clues(votes.where(~basis.isin(POPULARITY, PAGE_WORD)), favourite, share)
+    clues = stack([overall, shared, _page_words(votes.where(basis == PAGE_WORD), pages, share)])
+    head_start = F.when(F.col("suggested_slug") == favourite, share).otherwise(0)
+    return clues.withColumn("gain", F.col("confidence") - head_start)
+
+
 def clue_suggestions(charts: DataFrame, clues: DataFrame) -> DataFrame:
-    """(chart_id, suggested_slug, confidence, basis, clue) for each learned clue of each chart."""
+    """Each learned clue of each chart, with the chart's id."""
     return balanced_join(_clues(charts, "chart_id"), clues, CLUE)
 
 
@@ -75,17 +121,12 @@ def address_suggestions(charts: DataFrame, live_slugs: DataFrame, redirect_ends:
     spellings = live_slugs.groupBy(F.lower("slug").alias("clue")).agg(F.min("slug").alias("suggested_slug"))
     by_redirect = balanced_join(charts.selectExpr("chart_id", "origin_slug AS clue"), arrivals, "clue")
     by_spelling = balanced_join(charts.selectExpr("chart_id", "lower(origin_slug) AS clue"), spellings, "clue")
-    return stack(
-        [
-            by_redirect.selectExpr("*", "'long_redirect' AS basis", "1.0D AS confidence"),
-            by_spelling.selectExpr("*", "'letter_case' AS basis", "1.0D AS confidence"),
-        ]
-    )
+    found = {"long_redirect": by_redirect, "letter_case": by_spelling}
+    return stack(rows.select("*", *literals(basis=basis, confidence=1.0, gain=1.0)) for basis, rows in found.items())
 
 
 def best_suggestions(*suggestions: DataFrame) -> DataFrame:
-    """The most confident suggestion for each chart."""
-    best = stack(suggestions).groupBy("chart_id").agg(
-        F.max(F.struct("confidence", *CLUE, "suggested_slug")).alias("best")
-    )
-    return best.select("chart_id", "best.suggested_slug", "best.confidence", "best.basis", "best.clue")
+    """(chart_id, suggested_slug, confidence, basis, clue) of the suggestion with the most gain for each chart."""
+    best = F.max(F.struct("gain", "confidence", *CLUE, "suggested_slug")).alias("best")
+    chosen = stack(suggestions).groupBy("chart_id").agg(best)
+    return chosen.select("chart_id", "best.suggested_slug", "best.confidence", "best.basis", "best.clue")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, Window
@@ -20,16 +19,17 @@ TOP_WORDS = 5
 SEED = 7
 
 
-def _assign(texts: DataFrame, topics: int) -> DataFrame:
+def _assign(texts: DataFrame, key: str, topics: int) -> DataFrame:
     """Add ``topic`` to rows with ``words``.
 
     Cosine distance is undefined for a vector of zeros. So every text also gets an empty word,
     and one wordless row in the training set keeps that word's weight just above zero.
     """
-    marked = texts.withColumn("terms", F.array_append("words", ""))
-    corpus = marked.select("terms").union(texts.sparkSession.range(1, numPartitions=1).select(F.array()))
+    wordless = texts.sparkSession.range(1, numPartitions=1).select(F.array().alias("terms"))
+    corpus = texts.withColumn("terms", F.array_append("words", "")).unionByName(wordless, allowMissingColumns=True)
     counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=MIN_TEXT_SHARE, vocabSize=VOCABULARY_SIZE)
-    vectors = Pipeline(stages=[counter, IDF(inputCol="counts", outputCol="features")]).fit(corpus).transform(marked)
+    counted = scratch.materialize(counter.fit(corpus).transform(corpus).drop("terms"))
+    vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).where(F.isnotnull(key))
     clusters = KMeans(
         k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic"
     )
@@ -51,6 +51,6 @@ def cluster_topics(texts: DataFrame, key: str, topics: int) -> DataFrame:
     """(key, topic, top_words) for each row of (key, words); both are null for a text without words."""
     texts, found = scratch.materialize_measured(texts, worded=F.expr("count_if(size(words) > 0)"))
     worded = texts.where("size(words) > 0")
-    assigned = _assign(worded, topics) if found["worded"] else worded.withColumn("topic", F.lit(0))
+    assigned = _assign(worded, key, topics) if found["worded"] else worded.withColumn("topic", F.lit(0))
     described = balanced_join(assigned, _top_words(assigned), "topic").select(key, "topic", "top_words")
     return described.unionByName(texts.where("size(words) = 0").select(key), allowMissingColumns=True)

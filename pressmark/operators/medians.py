@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from pressmark.scratch import materialize_measured
 
 # The most values of one group that a task is ever asked to hold.
 GROUP_LIMIT = 500_000
+# The number of equal steps at which the values inside a bracket are sketched.
 GRID = 200
 
 
@@ -29,55 +32,63 @@ def small_group_median(value: Column) -> Column:
     return let(F.sort_array(F.collect_list(value)), middle)
 
 
+def _inside() -> Column:
+    return F.expr("IF(value > low AND value < high, value, NULL)")
+
+
+def _examine(values: DataFrame, brackets: DataFrame, key: str, contents: Column) -> DataFrame:
+    """Per bracket: an aggregate of the values inside, their number, and the two middle values' ranks among them."""
+    return (
+        salted_join(values, brackets.select(key, "low", "high"), key)
+        .groupBy(key, "low", "high")
+        .agg(
+            contents.alias("contents"),
+            F.count(_inside()).alias("n_inside"),
+            F.expr("(count(*) + 1) DIV 2 - count_if(value <= low) AS lower_rank"),
+            F.expr("count(*) DIV 2 + 1 - count_if(value <= low) AS upper_rank"),
+        )
+    )
+
+
+def _narrow(values: DataFrame, brackets: DataFrame, key: str) -> DataFrame:
+    """Move each bracket's ends in to sketched quantiles that lie a safe step beyond the middle values."""
+    grid = [step / GRID for step in range(GRID + 1)]
+    sketched = _examine(values, brackets, key, F.percentile_approx(_inside(), grid, 10 * GRID))
+
+    def step_of(rank: str) -> Column:
+        return F.col(rank) * GRID / F.greatest("n_inside", F.lit(1))
+
+    def quantile(step: Column, lowest: int, highest: int) -> Column:
+        """Null for a step off the grid, where the end has to stay."""
+        return F.get("contents", F.greatest(F.least(step, F.lit(highest)), F.lit(lowest)).cast("int"))
+
+    return sketched.select(
+        key,
+        F.coalesce(quantile(F.floor(step_of("lower_rank")) - 1, -1, GRID), "low").alias("low"),
+        F.coalesce(quantile(F.ceil(step_of("upper_rank")) + 1, 0, GRID + 1), "high").alias("high"),
+        # The new bracket spans under five steps of the grid, and the two middle values.
+        F.expr(f"n_inside * 5 DIV {GRID} + 2 AS most_inside"),
+    )
+
+
 def large_group_medians(values: DataFrame, groups: DataFrame, key: str, limit: int = GROUP_LIMIT) -> DataFrame:
     """(key, median) of the finite ``value`` column, for each key of ``groups`` that has values.
 
     Every group keeps a bracket around its middle values. A pass counts the values up to the
     bracket and sketches the quantiles inside it, as aggregates of fixed size. The sketch's error
-    bound then lets the bracket shrink about fortyfold. Only once at most ``limit`` values are
+    bound then lets the bracket shrink at least fortyfold. Only once at most ``limit`` values are
     left inside are they gathered and sorted. Ties with the bracket's ends are merely counted, so a
     value that is repeated a billion times costs nothing.
     """
     values = values.select(key, "value").where("value IS NOT NULL")
-    inside = F.expr("IF(value > low AND value < high, value, NULL)")
-
-    def examine(brackets: DataFrame, contents: Column) -> DataFrame:
-        """Per bracket: its contents, their number, and the ranks of the two middle values among them."""
-        return (
-            salted_join(values, brackets.select(key, "low", "high"), key)
-            .groupBy(key, "low", "high")
-            .agg(
-                contents.alias("contents"),
-                F.count(inside).alias("n_inside"),
-                F.expr("(count(*) + 1) DIV 2 - count_if(value <= low) AS lower_rank"),
-                F.expr("count(*) DIV 2 + 1 - count_if(value <= low) AS upper_rank"),
-            )
-        )
+    brackets, fullest = groups.selectExpr(key, "double('-inf') AS low", "double('inf') AS high"), math.inf
+    while fullest > max(limit, 2):
+        brackets, measured = materialize_measured(_narrow(values, brackets, key), fullest=F.max("most_inside"))
+        fullest = measured["fullest"] or 0
 
-    def grid_point(index: str) -> str:
-        return f"get(contents, CAST({index} AS INT))"
+    def value_at(rank: Column) -> Column:
+        outside = F.when(rank < 1, F.col("low")).when(rank > F.col("n_inside"), F.col("high"))
+        return outside.otherwise(F.element_at("contents", rank.cast("int")))
 
-    def ranked(rank: str) -> Column:
-        return F.expr(
-            f"CASE WHEN {rank} < 1 THEN low WHEN {rank} > n_inside THEN high ELSE {grid_point(rank + ' - 1')} END"
-        )
-
-    quantiles = F.percentile_approx(
-        inside, F.expr(f"array({', '.join(f'{i / GRID}D' for i in range(GRID + 1))})"), 10 * GRID
-    )
-    below = f"greatest(-1, least({GRID}, floor(lower_rank * {GRID} / greatest(n_inside, 1)) - 1))"
-    above = f"greatest(0, least({GRID + 1}, ceil(upper_rank * {GRID} / greatest(n_inside, 1)) + 1))"
-    brackets = groups.selectExpr(key, "double('-inf') AS low", "double('inf') AS high")
-    while True:
-        narrowed = examine(brackets, quantiles).selectExpr(
-            key,
-            f"coalesce({grid_point(below)}, low) AS low",
-            f"coalesce({grid_point(above)}, high) AS high",
-            "n_inside",
-        )
-        brackets, before = materialize_measured(narrowed, largest=F.max("n_inside"))
-        # A new bracket spans under five steps of the grid, and the two middle values.
-        if (before["largest"] or 0) * 5 // GRID + 2 <= max(limit, 2):
-            break
-    gathered = examine(brackets, F.sort_array(F.collect_list(inside)))
-    return gathered.select(key, _midpoint(ranked("lower_rank"), ranked("upper_rank")).alias("median"))
+    middle = _midpoint(value_at(F.col("lower_rank")), value_at(F.col("upper_rank")))
+    return _examine(values, brackets, key, F.sort_array(F.collect_list(_inside()))).select(key, middle.alias("median"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.catalog import VIEWS
-from pressmark.functions import numbers, times
+from pressmark.functions import numbers
 from pressmark.functions.columns import named
 from pressmark.operators import medians
 from pressmark.operators.joins import salted_join
@@ -38,9 +38,11 @@ def fixed_size_statistics() -> list[Column]:
 
 
 def variable_statistics(
-    values: DataFrame, since: str | None = None, group_limit: int = medians.GROUP_LIMIT
+    values: DataFrame,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+    group_limit: int = medians.GROUP_LIMIT,
 ) -> DataFrame:
-    """The exact statistics of each variable, or of each that has a row loaded at or after ``since``.
+    """The exact statistics of each variable, or of those that ``choose`` keeps of (variable_id, n_rows, loaded_at).
 
     All rows of a variable count, repeats and revisions included. The variables are sized first, and
     those of at most ``group_limit`` rows are summarised in a single aggregate. Larger ones are never
@@ -48,14 +50,13 @@ def variable_statistics(
     narrowing a bracket.
     """
     values = with_finite_value(values)
-    sizes = values.groupBy("variable_id").agg(
-        (F.count("*") > group_limit).alias("is_large"), F.max("loaded_at").alias("loaded_at")
-    )
-    listed = sizes.where(F.col("loaded_at") >= times.moment(since) if since else "is_large").drop("loaded_at")
+    sizes = values.groupBy("variable_id").agg(F.count("*").alias("n_rows"), F.max("loaded_at").alias("loaded_at"))
+    is_large = F.col("n_rows") > group_limit
+    listed = (choose(sizes) if choose else sizes.where(is_large)).select("variable_id", is_large.alias("is_large"))
     listed, found = scratch.materialize_measured(listed, large=F.count_if("is_large"))
     values, large = values.drop("obs_value", "loaded_at"), listed.where("is_large")
 
-    if since:
+    if choose:
         small = salted_join(values, listed.where("NOT is_large"), "variable_id")
     elif found["large"]:
         small = salted_join(values, large, "variable_id", "left").where("is_large IS NULL")

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressmark.catalog import EDITORIAL, INPUTS
+from pressmark.catalog import EDITORIAL
 from pressmark.functions import documents, sql_helpers, variants
 from pressmark.functions.columns import literals, once
 from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering
@@ -114,15 +114,14 @@ def run_sql(
     db = Database(spark, folder)
     # Opening a table lists its files, so only those are opened whose name occurs in the request.
     mentioned = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
-    register_views({name: derived.table(db, name) for name in mentioned if name in derived.RECIPES})
-    for name in mentioned & INPUTS.keys():
-        if name in db:
+    for name in mentioned & db.catalog.keys():
+        if name in db or name in derived.RECIPES:
             register_views({name: derived.table(db, name)})
         else:
             spark.catalog.dropTempView(name)
     for database, other_folder in (attach or {}).items():
         Database(spark, other_folder).attach(database)
-    sql_helpers.register_helpers(spark)
+    sql_helpers.register_helpers(spark, mentioned)
     return ordering.cap_rows(adhoc.read_only_query(spark, statement, parameters), cap)
 
 

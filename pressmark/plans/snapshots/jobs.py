@@ -20,6 +20,7 @@ from pressmark.operators.joins import stack
 from pressmark.plans import derived
 from pressmark.session import concurrently
 from pressmark.sources import drift, exports
+from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database, register_views, store, write_tables
 from pressmark.sources.versions import Versions
 
@@ -36,13 +37,18 @@ def _snapshot_tables(db: Database) -> dict[str, DataFrame]:
 
 
 def build_snapshot(
-    spark: SparkSession, folder: str, output: str | None = None, version: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    version: int | None = None,
+    statistics: str | None = None,
 ) -> DataFrame:
     """Build a snapshot version with markdown copies and derived tables; returns (table_name, n_rows).
 
     The version, by default the next one, becomes visible only when all its tables are written, and
     not at all if a key is null or repeated. A stopped build can be run again, and a version that is
-    complete already is left as it is.
+    complete already is left as it is. Variable statistics have their own schedule; ``statistics``
+    names the output of that job, to have the snapshot carry them as they stand.
     """
     versions = Versions(spark, output or scratch.new_folder(spark, "snapshots"))
     if version is not None and (built := versions.get(version)):
@@ -52,8 +58,11 @@ def build_snapshot(
     db = Database(spark, folder)
     if bad_keys := dict(audits.key_violations({name: db[name] for name in EDITORIAL}, EDITORIAL).collect()):
         raise IntegrityError(f"rows with a null or repeated key: {bad_keys}")
+    tables = _snapshot_tables(db)
+    if statistics:
+        tables["variable_statistics"] = StoredStatistics(spark, statistics).read()
     with versions.writing(version) as new:
-        return audits.row_counts(write_tables(spark, _snapshot_tables(db), new.folder))
+        return audits.row_counts(write_tables(spark, tables, new.folder))
 
 
 def publish_public_snapshot(

@@ -79,8 +79,8 @@ def suggest_origin_posts(spark: SparkSession, folder: str) -> DataFrame:
     ends = redirects.post_redirect_ends(db["slug_redirects"], live)
     triaged = redirects.triage_origins(known.where("NOT is_live"), ends.where(F.col("hops") <= redirects.MAX_HOPS))
     dead = triaged.where("status = 'dead'")
+    clues = origins.learn_clues(known.where("is_live"), derived.table(db, "posts_unified"))
     best = origins.best_suggestions(
-        origins.address_suggestions(dead, live, ends),
-        origins.clue_suggestions(dead, origins.learn_clues(known.where("is_live"))),
+        origins.address_suggestions(dead, live, ends), origins.clue_suggestions(dead, clues)
     )
     return dead.select("chart_id", "origin_slug").join(best, "chart_id", "left")

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressmark.catalog import ANALYTICS, EDITORIAL
 from pressmark.functions import urls
 from pressmark.functions.columns import once
 from pressmark.operators import posts, redirects, traffic
@@ -20,10 +19,10 @@ from pressmark.sources.tables import Database
 def cross_database_post_traffic(spark: SparkSession, folder: str, analytics_folder: str | None = None) -> DataFrame:
     """Give every published page its views, visitors and last view, from two databases at once.
 
-    The folders stay attached as ``editorial`` and ``analytics``, for further SQL in this session.
+    The tables stay attached under ``editorial`` and ``analytics``, for further SQL in this session.
     """
-    Database(spark, folder, EDITORIAL).attach("editorial")
-    Database(spark, analytics_folder or folder, ANALYTICS).attach("analytics")
+    Database(spark, folder).attach("editorial", derived.CONTENT_TABLES)
+    Database(spark, analytics_folder or folder).attach("analytics", ["pageviews"])
     pages = posts.unify(spark.table("editorial.posts"), spark.table("editorial.posts_gdocs"))
     per_slug = traffic.with_slug(spark.table("analytics.pageviews")).groupBy("slug")
     per_slug = per_slug.agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pressmark import scratch
 from pressmark.functions import numbers, times, variants
 from pressmark.operators import series, statistics
-from pressmark.operators.joins import salted_join
+from pressmark.operators.joins import flag_matches, salted_join
 from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
 
@@ -19,7 +19,7 @@ MAX_DECIMALS = 10
 
 
 def _stored_statistics(spark: SparkSession, output: str | None) -> StoredStatistics:
-    return StoredStatistics(spark, f"{output or scratch.new_folder(spark, 'statistics')}/variable_statistics")
+    return StoredStatistics(spark, output or scratch.new_folder(spark, "statistics"))
 
 
 def variable_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -30,15 +30,27 @@ def variable_statistics(spark: SparkSession, folder: str, output: str | None = N
 def refresh_variable_statistics(
     spark: SparkSession, folder: str, output: str | None = None, since: str = "2024-01-01"
 ) -> DataFrame:
-    """Bring stored statistics up to date, recomputing only the variables loaded at or after ``since``."""
+    """Bring stored statistics up to date, recomputing only the variables loaded at or after ``since``.
+
+    With an empty ``since``, those are recomputed whose number of rows differs from the stored one.
+    """
     return _stored_statistics(spark, output).refresh(Database(spark, folder)["data_values"], since)
 
 
-def variables_missing_statistics(spark: SparkSession, folder: str, computed_at: str = "2024-01-01") -> DataFrame:
-    """List the variables that statistics from ``computed_at`` miss, as ``pending`` or having ``no_data``."""
+def variables_missing_statistics(
+    spark: SparkSession, folder: str, computed_at: str = "2024-01-01", stored: str | None = None
+) -> DataFrame:
+    """List the variables that the statistics miss, as ``pending`` or as having ``no_data``.
+
+    The statistics are those under ``stored``, or else are taken to cover all loads before ``computed_at``.
+    """
     db = Database(spark, folder)
     is_covered = (F.min("loaded_at") < times.moment(computed_at)).alias("is_covered")
     loads = db["data_values"].groupBy("variable_id").agg(is_covered, F.count("*").alias("n_rows"))
+    if stored:
+        loads = flag_matches(
+            loads.drop("is_covered"), StoredStatistics(spark, stored).read(), "variable_id", "is_covered"
+        )
     missing = db["variables"].join(loads, "variable_id", "left").where("is_covered IS NOT TRUE")
     return missing.selectExpr(
         "variable_id",

@@ -40,10 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     which is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "intermediate"))
-    rows.write.parquet(folder.uri)
-    folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    folder = Folder(spark, f"{shared_folder(spark)}/pressmark").temporary_child()
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,9 @@ class Folder:
         """Create an empty file, and fail if there is one already."""
         self._system.create(self._path(relative), False).close()
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for one that this run has just made."""
-        self._system.deleteOnExit(self._path(""))
+    def temporary_child(self) -> str:
+        """Make a subfolder with a new, random name, which is removed when the application ends."""
+        name = f"intermediate-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
+        self._system.deleteOnExit(self._path(name))
+        return f"{self.uri}/{name}"

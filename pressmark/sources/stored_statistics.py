@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressmark.errors import NoCompleteVersion
 from pressmark.functions import times
 from pressmark.operators.statistics import STATISTICS, latest_per_key, variable_statistics
 from pressmark.sources.running_table import RunningTable
@@ -17,8 +18,8 @@ class StoredStatistics:
     ``run`` says which run each row is from.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        schema = f"{STATISTICS.ddl}, run int"
+    def __init__(self, spark: SparkSession, output: str):
+        root, schema = f"{output}/{STATISTICS.name}", f"{STATISTICS.ddl}, run int"
         self.table = RunningTable(spark, root, schema, lambda rows: latest_per_key(rows, "variable_id", "run"))
 
     def rebuild(self, values: DataFrame) -> DataFrame:
@@ -26,14 +27,26 @@ class StoredStatistics:
         run = self.table.next_batch()
         return self.table.replace(run, variable_statistics(values).withColumn("run", F.lit(run))).drop("run")
 
-    def refresh(self, values: DataFrame, since: str) -> DataFrame:
-        """Recompute, from all their rows, the variables that have a row loaded at or after ``since``.
+    def read(self) -> DataFrame:
+        if not self.table.exists():
+            raise NoCompleteVersion("no variable statistics have been stored there yet")
+        return self.table.read().drop("run")
+
+    def refresh(self, values: DataFrame, since: str | None) -> DataFrame:
+        """Recompute the changed variables from all their rows, and return the table with those marked ``refreshed``.
 
-        If nothing is stored yet, the statistics of the earlier rows are stored first, so that no
-        variable is missing. Returns the whole table, in which ``refreshed`` marks the rows of this run.
+        A variable has changed if it has a row loaded at or after ``since``. If nothing is stored yet,
+        the statistics of the earlier rows are stored first, so that no variable is missing. Without
+        ``since``, it has changed if its number of rows has, which also catches loads that arrive late.
         """
-        if not self.table.exists():
+
+        def changed(sizes: DataFrame) -> DataFrame:
+            if since:
+                return sizes.where(F.col("loaded_at") >= times.moment(since))
+            return sizes.join(self.table.read(), ["variable_id", "n_rows"], "left_anti")
+
+        if since and not self.table.exists():
             self.rebuild(values.where(F.col("loaded_at") < times.moment(since)))
         run = self.table.next_batch()
-        self.table.apply(run, variable_statistics(values, since).withColumn("run", F.lit(run)))
+        self.table.apply(run, variable_statistics(values, changed).withColumn("run", F.lit(run)))
         return self.table.read().select(*STATISTICS.columns, (F.col("run") == run).alias("refreshed"))

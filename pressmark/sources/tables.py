@@ -73,7 +73,10 @@ class Database:
         return dict(zip(present, tables))
 
     def attach(self, database: str, names: Iterable[str] | None = None) -> None:
-        """Offer the tables to SQL as ``database.table``, through views that cannot be written to."""
+        """Offer the tables to SQL as ``database.table``, through views that cannot be written to.
+
+        The views go into the session's catalog, where they replace any of the same names.
+        """
         location = scratch.new_folder(self.spark, "database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location})
 

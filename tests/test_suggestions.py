@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
+from pressmark.plans.links.jobs import related_charts
 from pressmark.plans.suggestions import jobs
 from tests.support import html_prose, read_rows, settings, tuples, words_of
 
@@ -115,3 +116,28 @@ def test_dead_origins_get_the_page_that_their_clues_point_at(spark, tables):
     expected = [(-2, "page4", "long_redirect"), (-1, "page3", "letter_case")]
     expected += [(key, f"page{page}", "variable") for key, page in pages.items() if not key % 5]
     assert tuples(jobs.suggest_origin_posts(spark, folder), "chart_id", "suggested_slug", "basis") == expected
+
+
+def test_a_page_without_charts_is_found_by_a_word_that_names_only_it(spark, tables):
+    trees = ["oak", "elm", "ash", "yew"]
+    origins = [f"/about-{tree}" for tree in trees[:-1]] + ["/gone"]
+    folder = tables(
+        posts=[{"post_id": key, "slug": f"about-{tree}", "published": True} for key, tree in enumerate(trees)],
+        charts=[
+            {"chart_id": key, "title": f"Height of {trees[key]}", "config": json.dumps({"originUrl": origin})}
+            for key, origin in enumerate(origins)
+        ],
+    )
+    assert tuples(jobs.suggest_origin_posts(spark, folder)) == [(3, "gone", "about-yew", 0.75, "page_word", "yew")]
+
+
+def test_hidden_origins_are_recovered_at_least_as_often_as_by_the_most_popular_page(spark, medium, tables):
+    truth = dict(tuples(related_charts(spark, medium), "chart_id", "post_slug"))
+    hidden = {chart: truth[chart] for chart in random.Random(6).sample(sorted(truth), len(truth) // 4)}
+    charts = read_rows(medium, "charts")
+    for chart in charts:
+        if chart["chart_id"] in hidden:
+            chart["config"] = json.dumps(json.loads(chart["config"]) | {"originUrl": "/gone"})
+    folder = tables(charts=charts, **{name: read_rows(medium, name) for name in ("posts", "posts_gdocs")})
+    suggested = dict(tuples(jobs.suggest_origin_posts(spark, folder), "chart_id", "suggested_slug"))
+    assert sum(suggested[chart] == page for chart, page in hidden.items()) >= max(Counter(hidden.values()).values())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pressmark.operators import medians, statistics
 from pressmark.plans.plain_sql import plain_sql
+from pressmark.plans.snapshots.jobs import build_snapshot
 from pressmark.plans.values import jobs
 from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
@@ -63,7 +64,7 @@ def test_a_refresh_writes_only_changed_variables_and_survives_a_stop(spark, tiny
 
     with pytest.raises(Exception, match="stopped"):
         stored.refresh(values.withColumn("obs_value", F.raise_error(F.lit("stopped")).cast("double")), "2024-01-01")
-    assert tuples(stored.table.read().drop("run")) == earlier
+    assert tuples(stored.read()) == earlier
 
     changed = {row["variable_id"] for row in read_rows(tiny, "data_values") if row["loaded_at"] >= datetime(2024, 1, 1)}
     for _ in range(2):
@@ -71,7 +72,21 @@ def test_a_refresh_writes_only_changed_variables_and_survives_a_stop(spark, tiny
         assert {row.variable_id for row in refreshed.where("refreshed").collect()} == changed
         assert_matches_sql(refreshed.drop("refreshed"), tiny, plain_sql("variable_statistics"))
     stored.rebuild(values.limit(1))
-    assert stored.table.read().count() == 1
+    assert stored.read().count() == 1
+
+
+def test_a_late_load_is_pending_until_a_refresh_by_row_count(spark, tables, tmp_path):
+    def loaded(*variables: int) -> str:
+        values = [{"variable_id": key, "loaded_at": datetime(2020, 1, 1)} for key in variables]
+        return tables(data_values=values, variables=[{"variable_id": key} for key in (1, 2, 3, 4)])
+
+    output, later = str(tmp_path), loaded(1, 2, 2, 3)
+    jobs.variable_statistics(spark, loaded(1, 2), output)
+    missing = jobs.variables_missing_statistics(spark, later, stored=output)
+    assert tuples(missing, "variable_id", "reason") == [(3, "pending"), (4, "no_data")]
+    refreshed = jobs.refresh_variable_statistics(spark, later, output, since="")
+    assert tuples(refreshed, "variable_id", "n_rows", "refreshed") == [(1, 1, False), (2, 2, True), (3, 1, True)]
+    assert ("variable_statistics", 3) in tuples(build_snapshot(spark, later, statistics=output))
 
 
 def test_quantile_estimates_are_own_values_near_their_rank(spark, small):
