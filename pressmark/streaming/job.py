@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pressmark import scratch
 from pressmark.catalog import ALL_TABLES
+from pressmark.errors import IntegrityError
+from pressmark.sources.files import Folder
 from pressmark.sources.running_table import RunningTable
 from pressmark.sources.tables import Database
 from pressmark.streaming.landing import Landing
@@ -91,6 +93,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Process arrivals every ``interval``, such as "1 minute", or without one until none are left."""
+        if self.table.exists() and not Folder(self.spark, self.output).exists("checkpoints/table"):
+            raise IntegrityError(f"{self.output} has a table but no checkpoint, so new batches would pass for old ones")
         arrivals = self.arrivals(self._landing)
         prepared = self.prepare(arrivals.where(self.usable or "true"))
         writers = {"table": prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)}

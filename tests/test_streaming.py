@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pressmark.errors import IntegrityError
 from pressmark.plans.live import jobs
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.sources.running_table import RunningTable, obsolete_folders
@@ -56,10 +57,11 @@ def land(tmp_path):
 
     def drop(table: str, *rows: dict) -> str:
         number = next(numbers)
-        path = tmp_path / "landing" / f"{table}.parquet" / f"{number}.parquet"
-        write_rows(path, table, rows)
+        unfinished = tmp_path / "landing" / f"{table}.parquet" / f"_{number}.parquet"
+        write_rows(unfinished, table, rows)
         dated = (NIGHT - timedelta(days=30 * number)).timestamp()
-        os.utime(path, (dated, dated))
+        os.utime(unfinished, (dated, dated))
+        unfinished.rename(unfinished.with_name(f"{number}.parquet"))
         return str(tmp_path / "landing")
 
     return drop
@@ -113,6 +115,26 @@ def test_a_single_file_is_worked_off_in_several_batches_and_only_once(spark, tin
         assert [version.number for version in Versions(spark, f"{output}/table/changes").newest_first()] == [2, 1, 0]
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tiny, output):
+    job = CurrentValues(Database(spark, tiny), output)
+    job.table.apply(0, job.table.read())
+    with pytest.raises(IntegrityError):
+        job.run()
+
+
+def test_a_running_job_picks_up_new_files(spark, land, output):
+    job = CurrentValues(Database(spark, land("data_values", value(1, 1.0, 0))), output)
+    queries = job.start(interval="100 milliseconds")
+    try:
+        queries[0].processAllAvailable()
+        land("data_values", value(1, 2.0, 1))
+        queries[0].processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert tuples(job.result(), "obs_value") == [(2.0,)]
+
+
 def test_a_late_view_unites_two_sessions(spark, land, output):
     landing = land("pageviews", view(5, 0), view(6, 60), view(7, 90.001), view(8, 0, visitor=None), view(9, None))
     assert jobs.stream_visit_sessions(spark, landing, output).count() == 3
