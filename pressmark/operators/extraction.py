@@ -1,4 +1,4 @@
-"""Tables of what posts contain: links, images, chart embeds, layout blocks and pattern matches.
+"""Tables of what texts contain: links, chart embeds, layout blocks, pattern matches and JSON members.
 
 Each is a plain map over its input, with positions taken inside the row and no shuffle.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.functions import documents, markup, text, urls
+from pressmark.functions import documents, markup, text, urls, variants
 from pressmark.functions.columns import ColumnOrName, as_column, let, null_if_empty
 from pressmark.site import Site
 
@@ -112,3 +112,20 @@ def capture_columns(subject: ColumnOrName, pattern: str, names: Sequence[str]) -
 def match_rows(rows: DataFrame, key: str, subject: ColumnOrName, pattern: str) -> DataFrame:
     """(key, position, matched) for each match of the pattern, from left to right."""
     return rows.select(key, F.posexplode(F.regexp_extract_all(subject, F.lit(pattern), 0)).alias("position", "matched"))
+
+
+def json_members(rows: DataFrame, key: str, column: str, path: str = "$") -> DataFrame:
+    """(key, member, json_type, value) for each entry of the object, or element of the array, at a JSON path.
+
+    ``member`` is the entry's name or the element's index from 0. ``value`` is the text of a scalar,
+    null for a JSON null, and compact JSON for a container.
+    """
+
+    def members(container: Column) -> Column:
+        elements = F.transform(
+            variants.array_at(container), lambda value, i: F.struct(i.cast("string").alias("key"), value.alias("value"))
+        )
+        return F.coalesce(F.map_entries(variants.object_at(container)), elements)
+
+    found = rows.select(key, F.inline(let(variants.at(variants.parse(column), path), members)).alias("member", "value"))
+    return found.select(key, "member", variants.json_type("value").alias("json_type"), F.col("value").cast("string"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pressmark.catalog import EDITORIAL
 from pressmark.functions import documents, sql_helpers, variants
 from pressmark.functions.columns import literals, once
-from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering
+from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering, plotting
 from pressmark.operators.filters import Filter
 from pressmark.operators.joins import stack, with_match
 from pressmark.operators.ordering import ROW_CAP, Cursor
@@ -254,6 +254,20 @@ def approx_frequent_values(
     return facets.frequent_values(_table(spark, folder, table), columns, share)
 
 
+def plot_points(
+    spark: SparkSession,
+    folder: str,
+    table: str = "data_values",
+    x: str = "obs_year",
+    y: str = "obs_value",
+    series: str | None = None,
+    aggregate: str = "avg",
+    bins: int = 100,
+) -> DataFrame:
+    """Reduce a table to at most ``bins`` points per series, for a chart of one column against another."""
+    return plotting.binned_points(_table(spark, folder, table), x, y, series, aggregate, bins)
+
+
 def regex_columns(
     spark: SparkSession,
     folder: str,
@@ -265,6 +279,14 @@ def regex_columns(
     return Database(spark, folder)["variables"].select("variable_id", *captures)
 
 
+def json_rows(
+    spark: SparkSession, folder: str, table: str = "sources", column: str = "description", path: str = "$"
+) -> DataFrame:
+    """Unnest the object or array at a path of a JSON column into one row per member."""
+    db = Database(spark, folder)
+    return extraction.json_members(db[table], db.catalog[table].key, column, path)
+
+
 def format_json(spark: SparkSession, folder: str, table: str = "sources", column: str = "description") -> DataFrame:
     """Validate a JSON column and rewrite it compactly and indented, keeping key order and spelling."""
     db = Database(spark, folder)

@@ -99,6 +99,15 @@ def test_facets_are_suggested_by_all_rows_not_by_the_probe(spark):
     assert tuples(facets.suggested_facets({"t": spark.range(99)})) == []
 
 
+def test_series_share_their_bins_along_a_time_axis(spark, tables):
+    points = [(1, 1, 1.0), (1, 2, 2.0), (1, 9, 4.0), (2, 6, 8.0), (2, 20, None)]
+    values = [{"variable_id": key, "loaded_at": datetime(2024, 1, day), "obs_value": y} for key, day, y in points]
+    plotted = jobs.plot_points(
+        spark, tables(data_values=values), x="loaded_at", series="variable_id", aggregate="sum", bins=2
+    )
+    assert tuples(plotted, "series", "bin", "n", "y") == [("1", 0, 2, 3.0), ("1", 1, 1, 4.0), ("2", 1, 1, 8.0)]
+
+
 def test_frequent_values_are_found_within_their_bounds(spark, medium):
     views = read_rows(medium, "pageviews")
     reported = {row[:2]: row for row in jobs.approx_frequent_values(spark, medium).collect()}

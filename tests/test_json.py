@@ -6,7 +6,7 @@ import pytest
 
 from pressmark.functions import documents, sql_helpers, variants
 from pressmark.operators.charts import DEFAULT_CONFIG
-from pressmark.plans.browsing.jobs import format_json
+from pressmark.plans.browsing.jobs import format_json, json_rows
 from pressmark.plans.charts import jobs as chart_jobs
 from pressmark.plans.posts import jobs as post_jobs
 from tests.support import document_prose, evaluate, parse_json, read_rows, tuples, words_of
@@ -81,6 +81,18 @@ def test_leaves_are_addressed_by_pointer(spark, document):
     ]
 
 
+def test_members_of_objects_and_arrays_become_rows(spark, tables):
+    texts = ['{"a": {"x": "é", "y": null, "z": {"k": [1]}}}', '{"a": [true, 2.5]}', '{"a": "[1]"}', '{"a": [1]', None]
+    folder = tables(sources=[{"source_id": key, "description": text} for key, text in enumerate(texts)])
+    assert tuples(json_rows(spark, folder, path="$.a")) == [
+        (0, "x", "string", "é"),
+        (0, "y", "null", None),
+        (0, "z", "object", '{"k":[1]}'),
+        (1, "0", "boolean", "true"),
+        (1, "1", "number", "2.5"),
+    ]
+
+
 def test_blocks_become_markdown(spark):
     spans = [{"text": "a "}, {"text": "b", "url": "/b"}, {"text": None}, {"text": "c", "style": "bold"}, 7]
     body = [
