@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,29 +11,23 @@ from pressmark import scratch
 from pressmark.operators.joins import balanced_join
 
 # Words in a smaller share of the texts are too rare to mark a topic.
-MIN_TEXT_SHARE = 0.005
-# The length of a topic's centre, which is the only thing that every task has to hold.
-VOCABULARY_SIZE = 2**15
+MIN_TEXT_SHARE = 0.01
+# Words are hashed into this many features, so no vocabulary has to be gathered or cut.
+FEATURES = 2**13
 MAX_PASSES = 10
 TOP_WORDS = 5
 SEED = 7
 
 
-def _assign(texts: DataFrame, key: str, topics: int) -> DataFrame:
-    """Add ``topic`` to rows with ``words``.
-
-    Cosine distance is undefined for a vector of zeros. So every text also gets an empty word,
-    and one wordless row in the training set keeps that word's weight just above zero.
-    """
-    wordless = texts.sparkSession.range(1, numPartitions=1).select(F.array().alias("terms"))
-    corpus = texts.withColumn("terms", F.array_append("words", "")).unionByName(wordless, allowMissingColumns=True)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=MIN_TEXT_SHARE, vocabSize=VOCABULARY_SIZE)
-    counted = scratch.materialize(counter.fit(corpus).transform(corpus).drop("terms"))
-    vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).where(F.isnotnull(key))
-    clusters = KMeans(
-        k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic"
-    )
-    return clusters.fit(vectors).transform(vectors).select(*texts.columns, "topic")
+def _assign(counted: DataFrame, n_worded: int, topics: int) -> DataFrame:
+    """The rows of ``counted`` that have words, with their ``topic``."""
+    worded = counted.where("size(words) > 0")
+    if not n_worded:
+        return worded.withColumn("topic", F.lit(0))
+    weighting = IDF(inputCol="counts", outputCol="features", minDocFreq=int(MIN_TEXT_SHARE * n_worded))
+    vectors = weighting.fit(counted).transform(worded)
+    means = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic")
+    return means.fit(vectors).transform(vectors)
 
 
 def _top_words(assigned: DataFrame) -> DataFrame:
@@ -49,8 +43,13 @@ def _top_words(assigned: DataFrame) -> DataFrame:
 
 def cluster_topics(texts: DataFrame, key: str, topics: int) -> DataFrame:
     """(key, topic, top_words) for each row of (key, words); both are null for a text without words."""
-    texts, found = scratch.materialize_measured(texts, worded=F.expr("count_if(size(words) > 0)"))
-    worded = texts.where("size(words) > 0")
-    assigned = _assign(worded, key, topics) if found["worded"] else worded.withColumn("topic", F.lit(0))
+    # Cosine distance is undefined for a vector of zeros. So every text also gets an empty word, and one
+    # row without it keeps that word's weight just above zero.
+    blank = texts.sparkSession.range(1, numPartitions=1).select(F.array().alias("terms"))
+    corpus = texts.withColumn("terms", F.array_append("words", "")).unionByName(blank, allowMissingColumns=True)
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=FEATURES).transform(corpus).drop("terms")
+    counted, found = scratch.materialize_measured(counted, worded=F.expr("count_if(size(words) > 0)"))
+
+    assigned = _assign(counted, found["worded"], topics)
     described = balanced_join(assigned, _top_words(assigned), "topic").select(key, "topic", "top_words")
-    return described.unionByName(texts.where("size(words) = 0").select(key), allowMissingColumns=True)
+    return described.unionByName(counted.where("size(words) = 0").select(key), allowMissingColumns=True)

@@ -74,7 +74,7 @@ def suggest_origin_posts(spark: SparkSession, folder: str) -> DataFrame:
     """
     db = Database(spark, folder)
     live = derived.live_slugs(db)
-    known = charts.with_origin_state(db["charts"], live, db.site)
+    known = charts.with_origin_state(db.for_parsing("charts"), live, db.site)
     known = scratch.materialize(known.select("chart_id", "slug", "title", "config", "origin_slug", "is_live"))
     ends = redirects.post_redirect_ends(db["slug_redirects"], live)
     triaged = redirects.triage_origins(known.where("NOT is_live"), ends.where(F.col("hops") <= redirects.MAX_HOPS))
