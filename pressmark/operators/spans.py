@@ -7,24 +7,25 @@ coarse ticks of the clock, plus those in earlier fine ticks within the same coar
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressmark.functions import times
 from pressmark.operators.joins import balanced_join, salted_join, stack
 
-# A tick holds 2 ** 22 ticks of the level below: a microsecond, about 4 seconds, about 200 days.
-TICK_BITS = 22
-LEVELS = 3
+# The length of a tick at each level, as a power of two: a microsecond, about 4 seconds, about 19 hours.
+TICK_BITS = (0, 22, 36)
 
 
 def _with_ticks(rows: DataFrame, time: str, *keep: Column | str) -> DataFrame:
     """The ``keep`` columns once per level, with the time's ``tick`` and the ``parent`` tick around that."""
-
-    def tick(level: int) -> str:
-        return f"shiftright(micros, {level * TICK_BITS})" if level < LEVELS else "0L"
-
-    levels = (f"({level} AS level, {tick(level + 1)} AS parent, {tick(level)} AS tick)" for level in range(LEVELS))
+    ticks = [f"shiftright(micros, {bits})" for bits in TICK_BITS]
+    levels = (
+        f"({level} AS level, {parent} AS parent, {tick} AS tick)"
+        for level, (tick, parent) in enumerate(pairwise([*ticks, "0L"]))
+    )
     timed = rows.withColumn("micros", times.epoch_micros(time))
     return timed.select(*keep, F.expr(f"inline(array({', '.join(levels)}))"))
 
@@ -33,7 +34,7 @@ def count_in_spans(events: DataFrame, spans: DataFrame, by: str) -> DataFrame:
     """Count, for each span, the events of its ``by`` group from ``start`` up to but excluding ``end``.
 
     Events have the time ``at``. The result has the other columns of ``spans``, which must tell them
-    apart, and ``n``. The work is linear, and no window has more than ``2 ** TICK_BITS`` rows.
+    apart, and ``n``. The work is linear, and a window has at most one row per tick of its parent.
     """
     span_key = [name for name in spans.columns if name not in ("start", "end")]
     siblings = [by, "level", "parent"]
@@ -42,7 +43,7 @@ def count_in_spans(events: DataFrame, spans: DataFrame, by: str) -> DataFrame:
     probes = stack(_with_ticks(spans, end, *span_key, F.lit(sign).alias("sign")) for end, sign in signs.items())
     # The finest ticks matter only next to the end of some span, which spares most events that row.
     near_ends = probes.where("level = 0").selectExpr(by, "parent AS moment", "true AS is_near").distinct()
-    placed = events.select(by, "at", F.shiftright(times.epoch_micros("at"), TICK_BITS).alias("moment"))
+    placed = events.select(by, "at", F.shiftright(times.epoch_micros("at"), TICK_BITS[1]).alias("moment"))
     marked = salted_join(placed, near_ends, [by, "moment"], "left")
     hits = _with_ticks(marked, "at", by, "is_near").where("level > 0 OR is_near")
 
