@@ -59,6 +59,7 @@ def test_prose_follows_the_order_of_the_text(spark):
     expected = {
         r'{"z": {"text": "one"}, "text" : "two\n", "a": [{"text": "\"text\": \"three\\"}]}': 'one two "text": "three\\',
         '{"text": null, "alt": "text", "a": [1, "text"], "context": "no", "b": {"text": {"text": "deep"}}}': "deep",
+        r'{"\u0074ext": "caf\u00E9"}': "café",
         '{"text": "cut", "more": ': None,
     }
     assert evaluate(spark, documents.prose, list(expected)) == list(expected.values())

@@ -31,7 +31,7 @@ AWKWARD_TEXTS = [
     "\n",
     "#x",
     "null",
-    "é🌲﻿",
+    "é🌲\ufeff",
     "z" * 300_000,
 ]
 SUMMER_TIME_GAP = datetime(2024, 3, 10, 2, 30, 0, 123_456)

@@ -18,7 +18,7 @@ from tests.support import evaluate, tuples, words_of
 
 SLUGS = {
     "https://example.org/a": "a",
-    " HTTP://WWW.Example.ORG/Notes/A%20b//?x=/y#z ": "Notes/A%20b",
+    " HTTP://WWW.Example.ORG/Notes/A%20b//?x=/y#z\u00a0": "Notes/A%20b",
     "example.org/a/": "a",
     "//example.org/a": "a",
     "/a#top": "a",
@@ -43,9 +43,9 @@ def test_search_terms_split_into_words():
 
 
 def test_tidy_and_strip(spark):
-    values = ["\t a  b\r\nc ", " 　\x85", "a b", "", None]
+    values = ["\t a\u00a0\u2003b\r\nc ", " \u3000\x85", "a b", "", None]
     assert evaluate(spark, text.tidy, values) == ["a b c", None, "a b", None, None]
-    assert evaluate(spark, text.strip, values) == ["a  b\r\nc", "", "a b", "", None]
+    assert evaluate(spark, text.strip, values) == ["a\u00a0\u2003b\r\nc", "", "a b", "", None]
     assert evaluate(spark, text.is_present, values) == [True, False, True, False, None]
 
 
@@ -55,7 +55,7 @@ def test_shorten_counts_code_points(spark):
 
 @settings(max_examples=8, deadline=None, database=None)
 @example(["𝐀a a𝐀 a", "i I İ", "σ Σ ς"])
-@given(st.lists(st.text("aAİΣςé木2₂_-' \ń🌲𝐀", max_size=20), min_size=20, max_size=50))
+@given(st.lists(st.text("aAİΣςé木2₂_-' \n\u0301🌲𝐀", max_size=20), min_size=20, max_size=50))
 def test_words_and_their_counts_follow_the_definition(spark, values):
     expected = [[word.lower() for word in words_of(value)] for value in values]
     assert evaluate(spark, text.words, values) == expected
@@ -118,7 +118,7 @@ def test_the_site_comes_from_session_settings(spark, tables):
 
 def test_a_rule_for_the_table_beats_one_for_the_column(spark):
     def links(table):
-        return evaluate(spark, entity_links.rule_for(Site(), table, "slug").url, ["a b ", " ", None])
+        return evaluate(spark, entity_links.rule_for(Site(), table, "slug").url, ["a b ", "\u00a0", None])
 
     assert links("posts") == ["https://example.org/a b ", None, None]
     assert links("charts") == links(None) == ["https://example.org/grapher/a b ", None, None]
