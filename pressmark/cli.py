@@ -8,8 +8,9 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -25,10 +26,8 @@ Job = Callable[..., DataFrame]
 PLAIN_TYPES = {"str": str, "int": int, "float": float}
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of every ``jobs`` module under :mod:`pressmark.plans`, by name."""
-    areas = (area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg)
-    modules = (import_module(f"{plans.__name__}.{area}.jobs") for area in areas)
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: job
         for module in modules
@@ -37,6 +36,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """The jobs of every ``jobs`` module under :mod:`pressmark.plans`."""
+    areas = (area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg)
+    return jobs_of(*(import_module(f"{plans.__name__}.{area}.jobs") for area in areas))
+
+
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     _, source, *options = inspect.signature(job).parameters.values()
     command.add_argument("source", metavar=source.name)
@@ -60,10 +65,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pressmark", description="Analytics for an editorial database.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -71,9 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default of :func:`all_jobs`, and return the exit status."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, source, save, show = (options.pop(name) for name in ("job", "source", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

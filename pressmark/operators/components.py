@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 BATCHES_AT_ONCE = 200
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each is connected to."""
     root = np.arange(size)
     while (apart := root[left] != root[right]).any():
@@ -40,7 +40,8 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.concatenate([source_ranks, target_ranks]), return_index=True, return_inverse=True
         )
         nodes = ends[first]
-        yield pa.record_batch({"source": nodes, "target": nodes[_roots(len(nodes), *np.split(numbered, 2))]})
+        centres = nodes[lowest_connected(len(nodes), *np.split(numbered, 2))]
+        yield pa.record_batch({"source": nodes, "target": centres})
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -35,8 +35,16 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _size_in_memory(rows: DataFrame) -> Column:
-    """An aggregate that measures the bytes which flat rows take as a broadcast."""
-    sizes = (f"nvl(octet_length({quoted(name)}), 0) + 8" if kind == "string" else "8" for name, kind in rows.dtypes)
+    """An aggregate that measures the bytes which rows take as a broadcast."""
+
+    def contents(name: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"octet_length({name})"
+        if kind == "array<bigint>":
+            return f"8 * array_size({name})"
+        return f"4 * octet_length(string({name}))" if "<" in kind else "0"
+
+    sizes = (f"nvl({contents(quoted(name), kind)}, 0) + 8" for name, kind in rows.dtypes)
     return F.expr(f"nvl(sum({ROW_OVERHEAD} + {' + '.join(sizes)}), 0)")
 
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pressmark.errors import PressmarkError
-from pressmark.sources.files import Folder
+from pressmark.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +32,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pressmark/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/pressmark")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for use by several branches or loop passes.
 
@@ -40,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     which is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, f"{shared_folder(spark)}/pressmark").temporary_child()
+    folder = temporary_folder(spark).uri
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

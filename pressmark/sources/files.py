@@ -48,9 +48,15 @@ class Folder:
         """Create an empty file, and fail if there is one already."""
         self._system.create(self._path(relative), False).close()
 
-    def temporary_child(self) -> str:
-        """Make a subfolder with a new, random name, which is removed when the application ends."""
-        name = f"intermediate-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(name))
-        self._system.deleteOnExit(self._path(name))
-        return f"{self.uri}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder made here and now under ``parent``, with a random name. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/intermediate-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path(""))
+        self._system.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        """Free the space early, once nothing will read the folder again."""
+        self._system.delete(self._path(""), True)
