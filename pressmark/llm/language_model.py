@@ -161,7 +161,8 @@ def _reseat_parent(
     """
     here, random = inbox.address, np.random.default_rng([model.seed, sweep, inbox.address, 1])
     samples = inbox.only("samples").state if sweep else np.zeros((1, 3, len(inbox.only("counts").count)), np.int64)
-    (hosted, customers, tables), changes = samples[0], inbox.joined("changes")
+    hosted, customers, tables = samples[0]
+    changes = inbox.joined("changes", if_none=("rank", "hosted", "served"))
     hosted = hosted + _totals(changes.rank, changes.hosted, len(hosted))
     customers = customers + _totals(changes.rank, changes.served, len(hosted))
     tables = np.minimum(tables if sweep else 1, customers)

@@ -115,9 +115,11 @@ class Inbox:
         (contents,) = self.each(kind)
         return contents
 
-    def joined(self, kind: str) -> SimpleNamespace:
-        """The columns of all parcels, of which there must be one at least, and the ``sender`` of each entry."""
+    def joined(self, kind: str, if_none: Iterable[str] = ()) -> SimpleNamespace:
+        """The columns of all parcels, and the ``sender`` of each entry. ``if_none`` names columns to give empty."""
         parts = [vars(part) for part in self.each(kind)]
+        if not parts:
+            return SimpleNamespace(**dict.fromkeys(("sender", *if_none), np.zeros(0, np.int64)))
         senders = [part.pop("sender") for part in parts]
         sizes = [len(next(iter(part.values()))) for part in parts]
         columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
