@@ -9,16 +9,17 @@ import numpy as np
 
 
 class Adam:
-    """Updates named arrays in place (Kingma and Ba, 2015), each at its own rate."""
+    """Updates named arrays in place (Kingma and Ba, 2015), each at its own rate, which fades over ``steps``."""
 
-    def __init__(self, weights: Mapping[str, np.ndarray], rates: Mapping[str, float]):
-        self._weights, self._rates, self._steps = weights, rates, 0
+    def __init__(self, weights: Mapping[str, np.ndarray], rates: Mapping[str, float], steps: int):
+        self._weights, self._rates, self._planned, self._steps = weights, rates, steps, 0
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
     def step(self, gradients: Mapping[str, np.ndarray]) -> None:
+        fading = min(1.0, 2 * (1 - self._steps / self._planned))
         self._steps += 1
-        correction = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        correction = fading * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             values, mean, square = self._weights[name], self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)

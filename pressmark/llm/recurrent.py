@@ -12,7 +12,7 @@ from pressmark.llm.arrays import sigmoid
 Weights = dict[str, np.ndarray]
 
 
-def initial_weights(features: int, hidden: int, chance: np.random.Generator) -> Weights:
+def initial_weights(features: int, hidden: int, memory: int, chance: np.random.Generator) -> Weights:
     """Random weights. The rows of a direction are its update gate, its reset gate and its proposed state."""
     weights = {
         "input": chance.normal(0, features**-0.5, (2, 3 * hidden, features)),
@@ -22,6 +22,8 @@ def initial_weights(features: int, hidden: int, chance: np.random.Generator) ->
         "output": chance.normal(0, 0.1, 2 * hidden),
         "offset": np.zeros(1),
     }
+    # The update gates start more and more closed, so that the units remember for 1 up to ``memory`` steps.
+    weights["bias"][:, :hidden, 0] = -np.linspace(0, np.log(memory), hidden)
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

@@ -26,7 +26,9 @@ from pressmark.llm.optimize import Adam
 GRAM_BYTES = (4, 5, 6, 7, 8)
 BYTES_AT_ONCE = 4 * 2**20
 WINDOWS_AT_ONCE = 1024
-WINDOWS_PER_CLASS = 32
+WINDOWS_PER_POOL = (32, 8, 24)
+# How far a sure cue starts out from other words, along the first axis of the embeddings.
+CUE_SIZE = 5.0
 # A cue must add this much log-likelihood, and a document keeps this much of its weight once a cue explains it.
 MIN_GAIN = 5.0
 EXPLAINED_WEIGHT = 0.4
@@ -36,12 +38,12 @@ EXPLAINED_WEIGHT = 0.4
 class Shape:
     """The sizes of the model and of its training. Windows are counted in words."""
 
-    window: int = 32
-    stride: int = 24
+    window: int = 128
+    stride: int = 96
     embedding: int = 4
     hidden: int = 8
     vocabulary: int = 4096
-    steps: int = 160
+    steps: int = 80
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
@@ -88,6 +90,12 @@ def _vectors(embeddings: np.ndarray, rows: np.ndarray, slots: np.ndarray, words:
     return _sums(embeddings[rows], slots, 2 * words).reshape(words, -1)
 
 
+def _window_starts(firsts: np.ndarray, stops: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of windows that cover all texts, one at least for each, and the text of each window."""
+    windows = 1 + np.maximum(stops - firsts - shape.window + shape.stride - 1, 0) // shape.stride
+    return np.repeat(firsts, windows) + shape.stride * arrays.ranges(0, windows), arrays.owners_of(windows)
+
+
 def _windows(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int, padding: int) -> np.ndarray:
     """(position, window): the words from each start on, padded from its text's stop on."""
     places = starts + np.arange(length)[:, None]
@@ -106,15 +114,15 @@ class ToxicityModel:
         rows = pc.index_in(codes, value_set=pa.array(self.vocabulary)).fill_null(-1).to_numpy()
         vectors = _vectors(self.weights["embeddings"], rows[rows >= 0], slots[rows >= 0], len(words) + 1)
 
-        window, stride = self.shape.window, self.shape.stride
-        windows = 1 + np.maximum(counts - 1 - window + stride - 1, 0) // stride
-        starts = np.repeat(arrays.starts_of(counts), windows) + stride * arrays.ranges(0, windows)
-        stops, logits = np.repeat(np.cumsum(counts) - 1, windows), np.empty(len(starts))
+        stops = np.cumsum(counts) - 1
+        starts, text = _window_starts(arrays.starts_of(counts), stops, self.shape)
+        worst = np.full(len(texts), -np.inf)
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
             some = slice(first, first + WINDOWS_AT_ONCE)
-            inputs = vectors.take(_windows(tokens, starts[some], stops[some], window, len(words)), axis=0)
-            logits[some] = recurrent.logits(self.weights, np.ascontiguousarray(inputs.mT))
-        return arrays.sigmoid(np.maximum.reduceat(logits, arrays.starts_of(windows))) * (counts > 1)
+            windows = _windows(tokens, starts[some], stops[text[some]], self.shape.window, len(words))
+            inputs = np.ascontiguousarray(vectors.take(windows, axis=0).mT)
+            np.maximum.at(worst, text[some], recurrent.logits(self.weights, inputs))
+        return arrays.sigmoid(worst) * (counts > 1)
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
         scores = (self._score_some(texts[part]) for part in arrays.text_slices(texts, BYTES_AT_ONCE))
@@ -149,46 +157,68 @@ def _originality(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (np.bincount(doc, 1 / holders[triple], len(counts)) + 1) / (np.bincount(doc, minlength=len(counts)) + 1)
 
 
-def _cue_strengths(
-    spellings: Spellings, features: int, tokens: np.ndarray, counts: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each feature, the chance that it alone makes a document toxic, and about how many documents have it.
+def _cues(
+    spellings: Spellings, doc: np.ndarray, word: np.ndarray, weight: np.ndarray, in_clean: np.ndarray, base_rate: float
+) -> np.ndarray:
+    """For each feature that is a cue, the chance that a document which uses it is toxic; 0 for the others.
 
-    Cues are picked greedily by the likelihood they add. A document that is explained counts for little from
-    then on, so words that merely keep company with the real cues are passed over.
+    ``doc`` and ``word`` list the distinct words of the toxic documents. Cues are picked greedily by the likelihood
+    they add. A document counts for less with every cue that explains it, so words that merely keep company with
+    the real cues are passed over.
     """
-    weight = _originality(tokens, counts)
-    doc, word = _distinct_pairs(arrays.owners_of(counts), tokens)
-    rows, slots = spellings.of(np.arange(spellings.padding))
-    in_clean, in_toxic = (
-        np.bincount(rows, np.bincount(word[side], weight[doc[side]], spellings.padding)[slots // 2], features)
-        for side in (~toxic[doc], toxic[doc])
-    )
-    base_rate = weight[toxic].sum() / weight.sum()
+    rows, slots = spellings.of(word)
+    in_toxic = np.bincount(rows, weight[doc[slots // 2]], len(in_clean))
     suspect = (in_toxic > 1.5) & (in_toxic / base_rate > 4 * in_clean / (1 - base_rate))
-    rows, slots = spellings.of(word[toxic[doc]])
     use, (suspects, feature) = slots[suspect[rows]] // 2, np.unique(rows[suspect[rows]], return_inverse=True)
-    doc, strengths = doc[toxic[doc]][use], np.zeros(features)
-    _, pair, uses = np.unique(doc << 32 | feature, return_inverse=True, return_counts=True)
-    share = 1 / uses[pair]
-
+    doc, weight, chances = doc[use], weight.copy(), np.zeros(len(in_clean))
     while len(feature):
-        explained = np.bincount(feature, share * weight[doc], len(suspects))
+        explained = np.bincount(feature, weight[doc], len(suspects))
         chance = (explained + 1e-9) / (explained + in_clean[suspects] + 0.5)
         gain = explained * np.log(chance / base_rate) + in_clean[suspects] * np.log1p(-chance)
         best = gain.argmax()
         if gain[best] < MIN_GAIN:
             break
-        strengths[suspects[best]] = min(chance[best], 0.95)
+        chances[suspects[best]] = chance[best]
         weight[doc[feature == best]] *= EXPLAINED_WEIGHT
         other_words = ~np.isin(use, use[feature == best])
-        use, doc, feature, share = (values[other_words] for values in (use, doc, feature, share))
-    return strengths, in_clean + in_toxic
+        use, doc, feature = use[other_words], doc[other_words], feature[other_words]
+    return chances
+
+
+def _evidence(
+    spellings: Spellings, features: int, tokens: np.ndarray, counts: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature, what it adds to a word's suspicion, and how often it is used.
+
+    A cue makes all words suspect that have it. A word's own feature takes that back as far as clean documents use
+    the word, so that a harmless word is not blamed for its stem.
+    """
+    weight = _originality(tokens, counts)
+    doc, word = _distinct_pairs(arrays.owners_of(counts), tokens)
+    clean_uses, toxic_uses = (
+        np.bincount(word[side], weight[doc[side]], spellings.padding) for side in (~toxic[doc], toxic[doc])
+    )
+    rows, slots = spellings.of(np.arange(spellings.padding))
+    in_clean, base_rate = np.bincount(rows, clean_uses[slots // 2], features), weight[toxic].sum() / weight.sum()
+    evidence = _cues(spellings, doc[toxic[doc]], word[toxic[doc]], weight, in_clean, base_rate)
+    by_cues = np.bincount(slots // 2, evidence[rows])
+    own = (toxic_uses + 2 * np.minimum(by_cues, 1)) / (toxic_uses + clean_uses + 2)
+    corrections = np.zeros(features)
+    np.minimum.at(corrections, rows[slots % 2 == 0], np.where(by_cues > 0, own - by_cues, 0))
+    return evidence + corrections, in_clean
+
+
+def _worst_windows(suspicion: np.ndarray, firsts: np.ndarray, stops: np.ndarray, shape: Shape) -> np.ndarray:
+    """Where each text's most suspect window starts, among those that scoring would read."""
+    starts, text = _window_starts(firsts, stops, shape)
+    so_far = np.append(0, np.cumsum(suspicion))
+    order = np.lexsort((so_far[starts] - so_far[np.minimum(starts + shape.window, stops[text])], text))
+    return starts[order[arrays.opens_run(text[order])]]
 
 
 def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> ToxicityModel:
     chance = np.random.default_rng(seed)
-    weights = recurrent.initial_weights(2 * shape.embedding, shape.hidden, chance)
+    weights = recurrent.initial_weights(2 * shape.embedding, shape.hidden, 4 * shape.window, chance)
     if toxic.all() or not toxic.any():
         weights["output"][:], weights["offset"][:] = 0, np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
         return ToxicityModel(shape, np.zeros(0, np.uint64), weights | {"embeddings": np.zeros((0, shape.embedding))})
@@ -197,27 +227,29 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
     codes, slots = _features(words)
     encoded = pa.array(codes).dictionary_encode()
     codes, rows = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    strength, spread = _cue_strengths(Spellings(len(words), rows, slots), len(codes), tokens, counts, toxic)
-    evidence = -np.log1p(-strength)
-    kept = np.argsort(-np.where(strength > 0.01, len(tokens) * (1 + strength), spread))[: shape.vocabulary]
+    evidence, uses = _evidence(Spellings(len(words), rows, slots), len(codes), tokens, counts, toxic)
+    kept = np.argsort(-(uses + len(tokens) * np.abs(evidence)))[: shape.vocabulary]
     row_in_vocabulary = np.full(len(codes), -1)
     row_in_vocabulary[kept] = np.arange(len(kept))
     spellings = Spellings(len(words), row_in_vocabulary[rows], slots)
     weights["embeddings"] = embeddings = chance.normal(0, 0.01, (len(kept), shape.embedding)).astype(np.float32)
-    embeddings[:, 0] += 2 * evidence[kept]
+    embeddings[:, 0] += CUE_SIZE * evidence[kept]
+    weights["input"][:, :, shape.embedding] = weights["input"][:, :, 0]
 
     firsts, stops, doc_of = arrays.starts_of(counts), np.cumsum(counts) - 1, arrays.owners_of(counts)
     suspicion = np.bincount(slots // 2, evidence[rows], len(words))[tokens]
-    culprits = np.array([first + suspicion[first:stop].argmax() for first, stop in zip(firsts[toxic], stops[toxic])])
-    bystanders = np.array([first + suspicion[first:stop].argmax() for first, stop in zip(firsts[~toxic], stops[~toxic])])
-    clean_words = np.flatnonzero(~toxic[doc_of])
+    worst, has_cue = _worst_windows(suspicion, firsts, stops, shape), np.bincount(doc_of, suspicion) > 0
+
+    def worst_of(docs: np.ndarray) -> np.ndarray:
+        return worst[docs & has_cue] if (docs & has_cue).any() else worst[docs]
 
-    labels = np.repeat(np.float32([1, 0, 0]), WINDOWS_PER_CLASS)
-    optimizer = Adam(weights, dict.fromkeys(weights, 0.03) | {"embeddings": 0.001})
+    # Each step sees the worst windows of toxic documents, those of clean documents, and any clean windows.
+    pools = worst_of(toxic), worst_of(~toxic), np.flatnonzero(~toxic[doc_of])
+    labels = np.repeat(np.float32([1, 0, 0]), WINDOWS_PER_POOL)
+    optimizer = Adam(weights, dict.fromkeys(weights, 0.06) | {"embeddings": 0.0003}, shape.steps)
     for _ in range(shape.steps):
-        centres = np.concatenate([chance.choice(pool, WINDOWS_PER_CLASS) for pool in (culprits, bystanders, clean_words)])
-        starts = np.maximum(centres - chance.integers(shape.window, size=len(centres)), firsts[doc_of[centres]])
-        batch = _windows(tokens, starts, stops[doc_of[centres]], shape.window, spellings.padding)
+        starts = np.concatenate([chance.choice(pool, size) for pool, size in zip(pools, WINDOWS_PER_POOL)])
+        batch = _windows(tokens, starts, stops[doc_of[starts]], shape.window, spellings.padding)
         rows, slots = spellings.of(batch.ravel())
         inputs = _vectors(embeddings, rows, slots, batch.size).reshape(*batch.shape, -1)
         found, by_inputs = recurrent.gradients(weights, np.ascontiguousarray(inputs.mT), labels)
