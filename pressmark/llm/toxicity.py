@@ -9,9 +9,12 @@ n-grams explain the labels. It shows the network where to look and gives the emb
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,6 +28,7 @@ from pressmark.llm.optimize import Adam
 # The lengths in bytes of the character n-grams, which include the spaces around a word.
 GRAM_BYTES = (4, 5, 6, 7, 8)
 BYTES_AT_ONCE = 4 * 2**20
+SPELLED_AT_ONCE = 2**16
 WINDOWS_AT_ONCE = 1024
 WINDOWS_PER_POOL = (32, 8, 24)
 # How far a sure cue starts out from other words, along the first axis of the embeddings.
@@ -64,16 +68,28 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate(slots)
 
 
+def _known_features(words: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows in a vocabulary, and the slots, of the features that it has; a few words at a time."""
+    known = pd.Index(vocabulary)
+    for some in arrays.text_slices(words, SPELLED_AT_ONCE):
+        codes, slots = _features(words[some])
+        rows = known.get_indexer(codes)
+        yield rows[rows >= 0], slots[rows >= 0] + 2 * some.start
+
+
 class Spellings:
     """For each of some words, the rows of its features in a vocabulary. One more word, with none, pads windows."""
 
-    def __init__(self, words: int, rows: np.ndarray, slots: np.ndarray):
-        known = np.flatnonzero(rows >= 0)
-        known = known[np.argsort(slots[known], kind="stable")]
-        self._rows, self._is_gram = rows[known], slots[known] % 2
-        self._counts = np.bincount(slots[known] // 2, minlength=words + 1)
+    def __init__(self, words: pa.Array, vocabulary: np.ndarray):
+        packed = np.concatenate([np.sort(slots << 32 | rows) for rows, slots in _known_features(words, vocabulary)])
+        self._rows, self._is_gram = packed.astype(np.int32), (packed >> 32 & 1).astype(bool)
+        self._counts = np.bincount(packed >> 33, minlength=len(words) + 1)
         self._starts = arrays.starts_of(self._counts)
-        self.padding = words
+        self.padding = len(words)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each word, the sum of the values of its features."""
+        return np.bincount(arrays.owners_of(self._counts), values[self._rows], self.padding)
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and the slots of the features of these words, which are numbered anew from 0."""
@@ -110,9 +126,8 @@ class ToxicityModel:
 
     def _score_some(self, texts: pa.Array) -> np.ndarray:
         words, tokens, counts = arrays.numbered_words(texts)
-        codes, slots = _features(words)
-        rows = pc.index_in(codes, value_set=pa.array(self.vocabulary)).fill_null(-1).to_numpy()
-        vectors = _vectors(self.weights["embeddings"], rows[rows >= 0], slots[rows >= 0], len(words) + 1)
+        rows, slots = map(np.concatenate, zip(*_known_features(words, self.vocabulary)))
+        vectors = _vectors(self.weights["embeddings"], rows, slots, len(words) + 1)
 
         stops = np.cumsum(counts) - 1
         starts, text = _window_starts(arrays.starts_of(counts), stops, self.shape)
@@ -157,7 +172,7 @@ def _originality(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (np.bincount(doc, 1 / holders[triple], len(counts)) + 1) / (np.bincount(doc, minlength=len(counts)) + 1)
 
 
-def _cues(
+def _cue_chances(
     spellings: Spellings, doc: np.ndarray, word: np.ndarray, weight: np.ndarray, in_clean: np.ndarray, base_rate: float
 ) -> np.ndarray:
     """For each feature that is a cue, the chance that a document which uses it is toxic; 0 for the others.
@@ -166,46 +181,54 @@ def _cues(
     they add. A document counts for less with every cue that explains it, so words that merely keep company with
     the real cues are passed over.
     """
-    rows, slots = spellings.of(word)
-    in_toxic = np.bincount(rows, weight[doc[slots // 2]], len(in_clean))
-    suspect = (in_toxic > 1.5) & (in_toxic / base_rate > 4 * in_clean / (1 - base_rate))
-    use, (suspects, feature) = slots[suspect[rows]] // 2, np.unique(rows[suspect[rows]], return_inverse=True)
-    doc, weight, chances = doc[use], weight.copy(), np.zeros(len(in_clean))
+    feature, slots = spellings.of(word)
+    use, doc, weight, chances = slots // 2, doc[slots // 2], weight.copy(), np.zeros(len(in_clean))
     while len(feature):
-        explained = np.bincount(feature, weight[doc], len(suspects))
-        chance = (explained + 1e-9) / (explained + in_clean[suspects] + 0.5)
-        gain = explained * np.log(chance / base_rate) + in_clean[suspects] * np.log1p(-chance)
+        explained = np.bincount(feature, weight[doc], len(in_clean))
+        chance = (explained + 1e-9) / (explained + in_clean + 0.5)
+        gain = explained * np.log(chance / base_rate) + in_clean * np.log1p(-chance)
         best = gain.argmax()
         if gain[best] < MIN_GAIN:
             break
-        chances[suspects[best]] = chance[best]
+        chances[best] = chance[best]
         weight[doc[feature == best]] *= EXPLAINED_WEIGHT
         other_words = ~np.isin(use, use[feature == best])
         use, doc, feature = use[other_words], doc[other_words], feature[other_words]
     return chances
 
 
-def _evidence(
-    spellings: Spellings, features: int, tokens: np.ndarray, counts: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each feature, what it adds to a word's suspicion, and how often it is used.
+def _first_evidence(
+    words: pa.Array, tokens: np.ndarray, counts: np.ndarray, toxic: np.ndarray, size: int
+) -> dict[int, float]:
+    """A vocabulary of at most ``size`` feature codes, each with what it adds to a word's suspicion.
 
-    A cue makes all words suspect that have it. A word's own feature takes that back as far as clean documents use
-    the word, so that a harmless word is not blamed for its stem.
+    Cues come first. A cue makes all words suspect that have it, and a word's own feature takes that back as far as
+    clean documents use the word, so that it is not blamed for its stem. The commonest features fill the rest.
     """
     weight = _originality(tokens, counts)
     doc, word = _distinct_pairs(arrays.owners_of(counts), tokens)
-    clean_uses, toxic_uses = (
-        np.bincount(word[side], weight[doc[side]], spellings.padding) for side in (~toxic[doc], toxic[doc])
-    )
-    rows, slots = spellings.of(np.arange(spellings.padding))
-    in_clean, base_rate = np.bincount(rows, clean_uses[slots // 2], features), weight[toxic].sum() / weight.sum()
-    evidence = _cues(spellings, doc[toxic[doc]], word[toxic[doc]], weight, in_clean, base_rate)
-    by_cues = np.bincount(slots // 2, evidence[rows])
-    own = (toxic_uses + 2 * np.minimum(by_cues, 1)) / (toxic_uses + clean_uses + 2)
-    corrections = np.zeros(features)
-    np.minimum.at(corrections, rows[slots % 2 == 0], np.where(by_cues > 0, own - by_cues, 0))
-    return evidence + corrections, in_clean
+    clean_uses, toxic_uses = (np.bincount(word, (weight * side)[doc], len(words)) for side in (~toxic, toxic))
+    doc, word, base_rate = doc[toxic[doc]], word[toxic[doc]], weight[toxic].sum() / weight.sum()
+
+    used, word = np.unique(word, return_inverse=True)
+    codes, slots = _features(words.take(used))
+    feature, codes = pd.factorize(codes)
+    in_toxic = np.bincount(feature, toxic_uses[used][slots // 2])
+    codes, in_toxic = codes[in_toxic > 1.5], in_toxic[in_toxic > 1.5]
+    in_clean = sum(np.bincount(rows, clean_uses[slots // 2], len(codes)) for rows, slots in _known_features(words, codes))
+    suspect = in_toxic / base_rate > 4 * in_clean / (1 - base_rate)
+    chances = _cue_chances(Spellings(words.take(used), codes[suspect]), doc, word, weight, in_clean[suspect], base_rate)
+    cues, chances = codes[suspect][chances > 0], chances[chances > 0]
+
+    by_cues = Spellings(words, cues).totals(chances)
+    correction = (toxic_uses + 2 * np.minimum(by_cues, 1)) / (toxic_uses + clean_uses + 2) - by_cues
+    cleared = np.argsort(correction)[: np.count_nonzero(correction < -0.01)]
+    own_codes = _features(words.take(cleared))[0][: len(cleared)]
+    evidence: dict[int, float] = {}
+    commonest = codes[np.argsort(-in_clean)[:size]]
+    for code, value in chain(zip(cues, chances), zip(own_codes, correction[cleared]), zip(commonest, repeat(0.0))):
+        evidence.setdefault(int(code), value)
+    return dict(islice(evidence.items(), size))
 
 
 def _worst_windows(suspicion: np.ndarray, firsts: np.ndarray, stops: np.ndarray, shape: Shape) -> np.ndarray:
@@ -224,20 +247,15 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
         return ToxicityModel(shape, np.zeros(0, np.uint64), weights | {"embeddings": np.zeros((0, shape.embedding))})
 
     words, tokens, counts = arrays.numbered_words(texts)
-    codes, slots = _features(words)
-    encoded = pa.array(codes).dictionary_encode()
-    codes, rows = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    evidence, uses = _evidence(Spellings(len(words), rows, slots), len(codes), tokens, counts, toxic)
-    kept = np.argsort(-(uses + len(tokens) * np.abs(evidence)))[: shape.vocabulary]
-    row_in_vocabulary = np.full(len(codes), -1)
-    row_in_vocabulary[kept] = np.arange(len(kept))
-    spellings = Spellings(len(words), row_in_vocabulary[rows], slots)
-    weights["embeddings"] = embeddings = chance.normal(0, 0.01, (len(kept), shape.embedding)).astype(np.float32)
-    embeddings[:, 0] += CUE_SIZE * evidence[kept]
+    found = _first_evidence(words, tokens, counts, toxic, shape.vocabulary)
+    vocabulary, evidence = np.fromiter(found, np.uint64), np.fromiter(found.values(), np.float64)
+    spellings = Spellings(words, vocabulary)
+    weights["embeddings"] = embeddings = chance.normal(0, 0.01, (len(found), shape.embedding)).astype(np.float32)
+    embeddings[:, 0] += CUE_SIZE * evidence
     weights["input"][:, :, shape.embedding] = weights["input"][:, :, 0]
 
     firsts, stops, doc_of = arrays.starts_of(counts), np.cumsum(counts) - 1, arrays.owners_of(counts)
-    suspicion = np.bincount(slots // 2, evidence[rows], len(words))[tokens]
+    suspicion = spellings.totals(evidence)[tokens]
     worst, has_cue = _worst_windows(suspicion, firsts, stops, shape), np.bincount(doc_of, suspicion) > 0
 
     def worst_of(docs: np.ndarray) -> np.ndarray:
@@ -255,7 +273,7 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
         found, by_inputs = recurrent.gradients(weights, np.ascontiguousarray(inputs.mT), labels)
         found["embeddings"] = _sums(by_inputs.mT.reshape(-1, shape.embedding)[slots], rows, len(embeddings))
         optimizer.step(found)
-    return ToxicityModel(shape, codes[kept], weights)
+    return ToxicityModel(shape, vocabulary, weights)
 
 
 def fit_toxicity(
