@@ -12,7 +12,8 @@ class TableSpec:
 
     ``columns`` maps each name to its SQL type. ``key`` is never null or repeated. ``label`` is
     what to show in place of the key, and ``sort_descending`` the column of the default order.
-    ``parents`` maps each foreign key column to the table it refers to.
+    ``parents`` maps each foreign key column to the table it refers to. A row needs its key and
+    the ``required`` columns to mean anything.
     """
 
     name: str
@@ -24,6 +25,7 @@ class TableSpec:
     parents: Mapping[str, str] = field(default_factory=dict)
     json_columns: tuple[str, ...] = ()
     unique_slug: str | None = None
+    required: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -111,6 +113,7 @@ EDITORIAL = catalog_of(
         key="redirect_id",
         sort_descending="redirect_id",
         parents={"chart_id": "charts"},
+        required=("kind", "slug"),
     ),
     TableSpec(
         "variables",
@@ -168,6 +171,7 @@ EDITORIAL = catalog_of(
         "Which chart, dataset or legacy post carries which tag.",
         {"tag_id": "bigint", "chart_id": "bigint", "dataset_id": "bigint", "post_id": "bigint"},
         parents={"tag_id": "tags", "chart_id": "charts", "dataset_id": "datasets", "post_id": "posts"},
+        required=("tag_id",),
     ),
     TableSpec(
         "users",
@@ -198,6 +202,8 @@ DERIVED = catalog_of(
         "posts_unified",
         "The pages that readers see, whichever system they were written in.",
         {"slug": "string", "title": "string", "post_type": "string", "wordpress_id": "bigint", "gdoc_id": "string"},
+        label="title",
+        parents={"wordpress_id": "posts", "gdoc_id": "posts_gdocs"},
     ),
     TableSpec(
         "charts_broken_origin_url",
@@ -220,6 +226,8 @@ VIEWS = catalog_of(
         "posts_unified_with_content",
         "The pages that readers see, with their parsed document and their markdown.",
         {**DERIVED["posts_unified"].columns, "archieml": "string", "markdown": "string"},
+        label="title",
+        parents=DERIVED["posts_unified"].parents,
     ),
     TableSpec(
         "variable_statistics",
@@ -289,5 +297,26 @@ ANALYTICS = catalog_of(
     ),
 )
 
-INPUTS = EDITORIAL | OBSERVATIONS | ANALYTICS
+
+def _revisions(table: str) -> TableSpec:
+    columns = {"revision_id": "bigint", "deleted": "boolean", **EDITORIAL[table].columns}
+    about = f"Saves and deletions of {table}. A higher revision is newer, and each may be delivered more than once."
+    return TableSpec(f"{table}_revisions", about, columns, required=("revision_id", "deleted", EDITORIAL[table].key))
+
+
+def _dump(name: str) -> TableSpec:
+    columns = {column: sql_type for table in DUMPED[name] for column, sql_type in EDITORIAL[table].columns.items()}
+    about = f"A later state of {', '.join(DUMPED[name])}, one table below the other."
+    columns = {"entry_id": "bigint", "table_name": "string", **columns}
+    return TableSpec(name, about, columns, key="entry_id", required=("table_name",))
+
+
+# Articles change by revisions. The other editorial tables arrive whole, stacked in these two dumps.
+DUMPED = {
+    "records_later": ("charts", "slug_redirects", "variables", "datasets", "sources", "tag_links"),
+    "lookups_later": ("tags", "users"),
+}
+UPDATES = catalog_of(_revisions("posts"), _revisions("posts_gdocs"), *map(_dump, DUMPED))
+
+INPUTS = EDITORIAL | OBSERVATIONS | ANALYTICS | UPDATES
 ALL_TABLES = INPUTS | DERIVED | VIEWS

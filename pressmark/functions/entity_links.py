@@ -39,13 +39,13 @@ def link_rules(site: Site) -> list[LinkRule]:
     """The address formats and hover titles of the site and its admin tool."""
     root, admin = f"https://{site.host}/", site.admin_url
     on_site = f"on {site.host} (only works if published)"
+    post_tables = ("posts", "posts_gdocs", "posts_unified", "posts_unified_with_content")
+    post_slugs = ("post_slug", "slug_redirects.to_slug", *(f"{table}.slug" for table in post_tables))
     return [
-        LinkRule(
-            ("posts.slug", "posts_gdocs.slug", "posts_unified.slug", "post_slug"), root + "{}", f"Open post {on_site}"
-        ),
-        LinkRule(("slug", "chart_slug"), root + site.chart_prefix + "{}", f"Open chart {on_site}"),
-        LinkRule(("gdoc_id",), admin + "/gdocs/{}/preview", "Preview post in grapher admin", "posts_gdocs"),
-        LinkRule(("chart_id",), admin + "/charts/{}/edit", "Open chart in grapher admin", "charts"),
+        LinkRule(post_slugs, root + "{}", f"Open post {on_site}"),
+        LinkRule(("slug", "chart_slug", "grapher_slug"), root + site.chart_prefix + "{}", f"Open chart {on_site}"),
+        LinkRule(("posts_gdocs.gdoc_id",), admin + "/gdocs/{}/preview", "Preview post in grapher admin", "posts_gdocs"),
+        LinkRule(("chart_id", "grapher_id"), admin + "/charts/{}/edit", "Open chart in grapher admin", "charts"),
         LinkRule(("variable_id",), admin + "/variables/{}", "Open variable in grapher admin", "variables"),
         LinkRule(("dataset_id",), admin + "/datasets/{}", "Open dataset in grapher admin", "datasets"),
         LinkRule(("tag_id",), admin + "/tags/{}", "Open tag in grapher admin", "tags"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -12,6 +13,32 @@ from pressmark.errors import StatementRefused
 
 # Parts of a query plan that run arbitrary code, and what a caller knows them as.
 SIDE_EFFECTS = {"ScriptTransformation": "TRANSFORM", "CallMethodViaReflection": "reflect", "TryReflect": "try_reflect"}
+# Strings and comments, which are passed over, and names of one part or of two.
+TEXT_OR_NAME = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/|(\w+|`[^`]*`)(?:\s*\.\s*(\w+|`[^`]*`|\*))?""", re.DOTALL
+)
+
+
+def with_attached_names(statement: str, views: Collection[str]) -> str:
+    """Put each ``database.table`` that is one of the session's ``views`` in backquotes, as Spark needs it.
+
+    ``table.column`` then still works, unless the statement has another relation of that name.
+    """
+
+    def parts(found: re.Match) -> tuple[str, str]:
+        return tuple((part or "").strip("`").lower() for part in found.groups())
+
+    names = {parts(found) for found in TEXT_OR_NAME.finditer(statement)}
+    used = [name for name in names if ".".join(name) in views]
+
+    def rewrite(found: re.Match) -> str:
+        first, second = parts(found)
+        if (first, second) in used:
+            return f"`{first}.{second}`"
+        owners = [database for database, table in used if table == first]
+        return f"`{owners[0]}.{first}`.{found[2]}" if len(owners) == 1 and (first, "") not in names else found[0]
+
+    return TEXT_OR_NAME.sub(rewrite, statement)
 
 
 def read_only_query(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

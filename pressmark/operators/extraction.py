@@ -19,8 +19,17 @@ def _url(value: Column) -> Column:
     return F.replace(text.strip(value), F.lit("&amp;"), F.lit("&"))
 
 
-def legacy_links(posts: DataFrame, site: Site) -> DataFrame:
-    """(post_id, position, kind, url) for each link and image in the HTML of legacy posts.
+def address_tags() -> Column:
+    """The links, images and iframes of a legacy post, for :func:`links_of` and :func:`embeds_of` to share."""
+    return markup.start_tags("content_html", "a", "img", "iframe")
+
+
+def _is_iframe(tag: Column) -> Column:
+    return tag.rlike(r"\A[iI][fF]")
+
+
+def links_of(tags: ColumnOrName, site: Site) -> Column:
+    """An array of (kind, url) for the links and images among the tags.
 
     The kinds are ``internal_link``, ``external_link`` and ``image``. Empty addresses, bare
     fragments and links with a scheme such as ``mailto:`` are left out.
@@ -36,18 +45,36 @@ def legacy_links(posts: DataFrame, site: Site) -> DataFrame:
 
         return let(_url(value), classify)
 
-    found = F.transform(markup.start_tags("content_html", "a", "img"), link)
-    kept = F.filter(found, lambda candidate: candidate["kind"].isNotNull())
-    return posts.select("post_id", F.posexplode(kept).alias("position", "link")).select("post_id", "position", "link.*")
+    found = F.transform(F.filter(tags, lambda tag: ~_is_iframe(tag)), link)
+    return F.filter(found, lambda candidate: candidate["kind"].isNotNull())
+
+
+def embeds_of(tags: ColumnOrName, site: Site) -> Column:
+    """An array of the slugs of the site's charts that the iframes among the tags show."""
+
+    def shown(tag: Column) -> Column:
+        return urls.chart_slug(urls.url_slug(markup.attribute(tag, "src"), site), site)
+
+    return F.array_compact(F.transform(F.filter(tags, _is_iframe), shown))
+
+
+def link_rows(posts: DataFrame, links: Column) -> DataFrame:
+    numbered = posts.select("post_id", F.posexplode(links).alias("position", "link"))
+    return numbered.select("post_id", "position", "link.*")
+
+
+def embed_rows(posts: DataFrame, embeds: Column) -> DataFrame:
+    return posts.select("post_id", F.posexplode(embeds).alias("position", "chart_slug"))
+
+
+def legacy_links(posts: DataFrame, site: Site) -> DataFrame:
+    """(post_id, position, kind, url) for each link and image in the HTML of legacy posts."""
+    return link_rows(posts, links_of(markup.start_tags("content_html", "a", "img"), site))
 
 
 def chart_embeds(posts: DataFrame, site: Site) -> DataFrame:
     """(post_id, position, chart_slug) for each iframe of a legacy post that shows one of the site's charts."""
-    slugs = F.transform(
-        markup.start_tags("content_html", "iframe"),
-        lambda tag: urls.chart_slug(urls.url_slug(markup.attribute(tag, "src"), site), site),
-    )
-    return posts.select("post_id", F.posexplode(F.array_compact(slugs)).alias("position", "chart_slug"))
+    return embed_rows(posts, embeds_of(markup.start_tags("content_html", "iframe"), site))
 
 
 def document_links(gdocs: DataFrame, site: Site, keep: Sequence[str] = ("gdoc_id",)) -> DataFrame:

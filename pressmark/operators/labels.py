@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pressmark.catalog import TableSpec
 from pressmark.functions import entity_links
-from pressmark.functions.columns import literals
+from pressmark.functions.columns import literals, named
 from pressmark.operators.joins import lookup
 from pressmark.site import Site
+from pressmark.sources.tables import Database
 
 
 def with_parent(
@@ -23,7 +24,7 @@ def with_parent(
 
 def with_label(rows: DataFrame, column: str, parent: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the parent's label for a foreign key: ``dataset_label`` for ``dataset_id``."""
-    label = F.col(spec.label).alias(f"{column.removesuffix('_id')}_label")
+    label = F.col(spec.label).alias(f"{_stem(column)}_label")
     return lookup(rows, parent.select(F.col(spec.key).alias(column), label), column)
 
 
@@ -32,13 +33,42 @@ def _rules(rows: DataFrame, table: str | None, site: Site) -> dict[str, entity_l
     return {column: rule for column, rule in rules.items() if rule}
 
 
-def with_urls(rows: DataFrame, table: str | None, site: Site) -> DataFrame:
-    """Add a link for each recognised column: ``chart_url`` for ``chart_id``, ``slug_url`` for ``slug``.
+def _stem(column: str) -> str:
+    return column.removesuffix("_id")
 
-    ``table`` is None for the result of a query, whose columns are then known by name alone.
+
+def with_urls(rows: DataFrame, table: str, site: Site) -> DataFrame:
+    """Add a link for each recognised column of a table: ``chart_url`` for ``chart_id``, ``slug_url`` for ``slug``."""
+    links = {f"{_stem(column)}_url": rule.url(column) for column, rule in _rules(rows, table, site).items()}
+    if table == "slug_redirects" and "slug_url" in links:
+        kind = F.col("kind") if "kind" in rows.columns else F.lit(None)
+        of_post = entity_links.rule_for(site, None, "post_slug").url("slug")
+        links["slug_url"] = F.when(kind == "chart", links["slug_url"]).when(kind == "post", of_post)
+    return rows.withColumns(links)
+
+
+def with_result_urls(result: DataFrame, site: Site) -> DataFrame:
+    """Add ``NAME_url`` for each column of a query's result whose bare name is recognised, unless it has one."""
+    links = {f"{column}_url": rule.url(column) for column, rule in _rules(result, None, site).items()}
+    return result.select("*", *(link.alias(name) for name, link in links.items() if name not in result.columns))
+
+
+def with_labels_and_urls(rows: DataFrame, spec: TableSpec, db: Database) -> DataFrame:
+    """Add the links of a table's own columns, and the label of each foreign key.
+
+    A foreign key whose name is not recognised gets the link of its parent row: to the admin tool if that has
+    a page for such rows, and otherwise to the parent's page on the site.
     """
-    rules = _rules(rows, table, site)
-    return rows.withColumns({f"{column.removesuffix('_id')}_url": rule.url(column) for column, rule in rules.items()})
+    rows = with_urls(rows, spec.name, db.site)
+    for column in (column for column in spec.parents if column in rows.columns):
+        parent = db.catalog[spec.parents[column]]
+        details = {column: F.col(parent.key), f"{_stem(column)}_label": F.col(parent.label)}
+        rules = _rules(db[parent.name], parent.name, db.site)
+        linked = next((name for name in (parent.key, parent.unique_slug) if name in rules), None)
+        if linked and f"{_stem(column)}_url" not in rows.columns:
+            details[f"{_stem(column)}_url"] = rules[linked].url(linked)
+        rows = lookup(rows, db[parent.name].select(*named(details)), column)
+    return rows
 
 
 def with_row_link_urls(rows: DataFrame, column: str, site: Site) -> DataFrame:

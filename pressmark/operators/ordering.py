@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,25 +40,40 @@ def number_rows(rows: DataFrame, order: Sequence[Column], within: Sequence[str]
     return numbered.select((F.col("_serial") + F.col("_shift")).alias("position"), *rows.columns)
 
 
+def with_distinct_names(rows: DataFrame) -> DataFrame:
+    """Number the later columns that repeat a name, as ``slug_2``, so that the rows can be stored."""
+    names: list[str] = []
+    for name in rows.columns:
+        names.append(_unused(name, [*names, *rows.columns]) if name.lower() in map(str.lower, names) else name)
+    return rows.toDF(*names)
+
+
+def _unused(name: str, taken: Sequence[str]) -> str:
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if candidate.lower() not in map(str.lower, taken))
+
+
 def cap_rows(ordered: DataFrame, cap: int = ROW_CAP, flag: str = "truncated") -> DataFrame:
-    """The first ``cap`` rows in their present order, with ``position`` and a flag for whether more follow.
+    """The first ``cap`` rows in their present order, led by ``position`` and with a flag for whether more follow.
 
+    If the rows have such a column of their own, the added one is numbered, as ``position_2``.
     After a sort, each task keeps only its best ``cap + 1`` rows, and only that many reach the windows.
     """
     if cap < 1:
         raise ValueError("the row cap must be at least 1")
-    head = ordered.limit(cap + 1).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
-    numbered = head.select(
-        F.row_number().over(Window.orderBy("serial")).alias("position"),
+    head = with_distinct_names(ordered.limit(cap + 1))
+    position, flag = (_unused(name, head.columns) for name in ("position", flag))
+    numbered = head.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")).select(
+        F.row_number().over(Window.orderBy("serial")).alias(position),
         "row",
         (F.count("*").over(Window.partitionBy()) > cap).alias(flag),
     )
-    return numbered.where(F.col("position") <= cap).select("position", "row.*", flag)
+    return numbered.where(F.col(position) <= cap).select(position, "row.*", flag)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows in an order of the caller's choice, with ``position``."""
-    return cap_rows(rows.orderBy(*order), count, "_more").drop("_more")
+def top_rows(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
+    """The first ``size`` rows in an order of the caller's choice, with ``position``."""
+    return cap_rows(rows.orderBy(*order), size, "_more").drop("_more")
 
 
 def page_after(rows: DataFrame, sort: str, key: str, cursor: Cursor | None = None, size: int = ROW_CAP) -> DataFrame:

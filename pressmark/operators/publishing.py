@@ -8,11 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.catalog import EDITORIAL
-from pressmark.errors import IntegrityError
+from pressmark.catalog import ALL_TABLES
+from pressmark.errors import IntegrityError, SchemaMismatch
 from pressmark.functions.columns import quoted
-from pressmark.operators.audits import Tables, row_counts
+from pressmark.operators.audits import Tables, column_profile, row_counts
 from pressmark.operators.joins import with_match, without_match
+from pressmark.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -20,24 +21,27 @@ class Allowance:
     """The part of one table that is public. Whatever is not named stays private.
 
     ``rows`` is a SQL condition. ``parents`` maps a column to a table named earlier in the policy:
-    a row that sets the column is public only if a public row of that table has the same value there.
+    a row that sets the column is public only if a public row of that table has that value as its key.
+    The ``extras`` are allowed columns, and ``is_extra`` marks an allowed table, that a source need not have.
     """
 
     columns: tuple[str, ...]
     rows: str | None = None
     parents: Mapping[str, str] = field(default_factory=dict)
+    extras: tuple[str, ...] = ()
+    is_extra: bool = False
 
 
 Policy = Mapping[str, Allowance]
 
 
 def _declared(table: str, **limits) -> Allowance:
-    return Allowance(tuple(EDITORIAL[table].columns), **limits)
+    return Allowance(tuple(ALL_TABLES[table].columns), **limits)
 
 
 PUBLIC_POLICY: Policy = {
-    "posts": _declared("posts", rows="published"),
-    "posts_gdocs": _declared("posts_gdocs", rows="published"),
+    "posts": _declared("posts", rows="published", extras=("markdown",)),
+    "posts_gdocs": _declared("posts_gdocs", rows="published", extras=("markdown",)),
     "charts": _declared("charts"),
     "slug_redirects": _declared("slug_redirects"),
     "variables": _declared("variables"),
@@ -46,33 +50,55 @@ PUBLIC_POLICY: Policy = {
     "tags": _declared("tags"),
     "tag_links": _declared("tag_links", parents={"post_id": "posts"}),
     "users": Allowance(("user_id", "full_name")),
+    "post_links": _declared("post_links", parents={"post_id": "posts"}, is_extra=True),
+    "post_charts": _declared("post_charts", parents={"post_id": "posts"}, is_extra=True),
+    "posts_unified": _declared("posts_unified", parents=ALL_TABLES["posts_unified"].parents, is_extra=True),
+    "charts_broken_origin_url": _declared("charts_broken_origin_url", is_extra=True),
+    "variable_statistics": _declared("variable_statistics", is_extra=True),
 }
 
 
+def _keys(tables: Tables, parent: str, column: str) -> DataFrame:
+    return tables[parent].select(F.col(ALL_TABLES[parent].key).alias(column))
+
+
 def public_tables(tables: Tables, policy: Policy) -> dict[str, DataFrame]:
     """The tables, rows and columns that the policy allows."""
     public: dict[str, DataFrame] = {}
     for name, allowed in policy.items():
+        if name not in tables:
+            if allowed.is_extra:
+                continue
+            raise SchemaMismatch(f"the table {name} is missing")
         rows = tables[name].where(allowed.rows) if allowed.rows else tables[name]
         for column, parent in allowed.parents.items():
-            owned = with_match(rows.where(F.isnotnull(column)), public[parent], column)
+            owned = with_match(rows.where(F.isnotnull(column)), _keys(public, parent, column), column)
             rows = rows.where(F.isnull(column)).unionByName(owned)
-        public[name] = rows.select(*map(quoted, allowed.columns))
+        extras = [column for column in allowed.extras if column in rows.columns]
+        public[name] = rows.select(*map(quoted, dict.fromkeys([*allowed.columns, *extras])))
     return public
 
 
-def verify_public(written: Tables, policy: Policy) -> None:
-    """Raise unless the tables, as read back from storage, hold nothing that the policy forbids."""
+def verify_public(written: Tables, policy: Policy) -> DataFrame:
+    """Raise unless the tables, as read back from storage, hold nothing that the policy forbids.
+
+    Returns (table_name, column_name, n_rows, n_filled), which is counted on the way and outlives the files.
+    """
     leaks, forbidden = [], {}
     for name, rows in written.items():
         allowed = policy.get(name, Allowance(()))
-        leaks += [f"the column {name}.{column}" for column in rows.columns if column not in allowed.columns]
+        private = set(rows.columns) - {*allowed.columns, *allowed.extras}
+        leaks += [f"the column {name}.{column}" for column in sorted(private)]
         if allowed.rows:
             forbidden[f"{name} that fail '{allowed.rows}'"] = rows.where(f"({allowed.rows}) IS NOT TRUE")
         for column, parent in allowed.parents.items():
-            strays = without_match(rows.where(F.isnotnull(column)), written[parent], column)
+            strays = without_match(rows.where(F.isnotnull(column)), _keys(written, parent, column), column)
             forbidden[f"{name} that belong to private {parent}"] = strays
-    if forbidden:
-        leaks += [f"{count} rows of {what}" for what, count in row_counts(forbidden).collect() if count]
-    if leaks:
+
+    profile = column_profile(written).select("table_name", "column_name", "n_rows", "n_filled")
+    checks = [profile, *(row_counts({what: rows}) for what, rows in forbidden.items())]
+    counted, *offences = concurrently(profile.sparkSession, lambda check: check.toArrow(), checks)
+    counts = (row.values() for offence in offences for row in offence.to_pylist())
+    if leaks := leaks + [f"{count} rows of {what}" for what, count in counts if count]:
         raise IntegrityError("the public copy would expose " + "; ".join(leaks))
+    return profile.sparkSession.createDataFrame(counted)

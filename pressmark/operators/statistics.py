@@ -75,10 +75,11 @@ def variable_statistics(
     return summary.select(*STATISTICS.columns)
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """For each key, the whole row with the greatest value in the column ``order``."""
-    others = [name for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("row")).select(key, "row.*")
+def latest_per_key(rows: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+    """For each key, the whole row with the greatest value in the column ``order``, where null is the least."""
+    keys = [key] if isinstance(key, str) else key
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(F.max_by(others, F.struct(order)).alias("row")).select(*keys, "row.*")
 
 
 def _finite_rows(values: DataFrame) -> DataFrame:

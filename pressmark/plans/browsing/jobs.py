@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pressmark.catalog import EDITORIAL
 from pressmark.functions import documents, sql_helpers, variants
 from pressmark.functions.columns import literals, once
-from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering, plotting
+from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering, paging, plotting
 from pressmark.operators.filters import Filter
 from pressmark.operators.joins import stack, with_match
 from pressmark.operators.ordering import ROW_CAP, Cursor
@@ -33,6 +33,7 @@ RECENT_ANONYMOUS_VIEWS = (Filter("visitor_id", "null"), *RECENT_VIEWS)
 NAME_SEARCHES = {"exact": "forest area", "contains": "%", "prefix": "forest_", "suffix": "(km²)"}
 GROUP_RATE_OR_UNIT = r"[Rr]ate - Group: \p{Lu}\p{Ll}+|\((km²|kWh)\)"
 GROUP_AND_AGE = r"Group: (\p{L}+) - Age: ([0-9]+)-([0-9]+)(?: \(([^()]*)\))?"
+LOOKED_UP_COLUMNS = {"charts": ("chart_id", "slug", "title", "published")}
 PAGE_CURSORS = {"first": None, "dated": Cursor("2022-07-28 00:00:00", 800), "undated": Cursor(None, 800)}
 
 DATASET_YEARS = """
@@ -45,6 +46,12 @@ DATASET_YEARS = """
     ORDER BY n_rows DESC, dataset_id, obs_year
 """
 DATASET_YEARS_PARAMETERS = {"namespace": "inhouse", "since": 2000}
+LIVE_EMBEDS = """
+    SELECT post_id, position, chart_slug, page.slug AS post_slug, grapher_id
+    FROM post_charts
+    JOIN posts_unified AS page ON wordpress_id = post_id
+    LEFT JOIN (SELECT slug, max(chart_id) AS grapher_id FROM charts GROUP BY slug) AS chart ON chart.slug <=> chart_slug
+"""
 SUBTITLES_AND_ORIGINS = """
     SELECT chart_id, subtitle,
            pattern_test(subtitle, '[0-9]') AS has_number,
@@ -60,6 +67,24 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return derived.table(Database(spark, folder), name)
 
 
+def _query(db: Database, statement: str, parameters: Mapping | None, attach: Mapping[str, str] | None) -> DataFrame:
+    # Opening a table lists its files, so only those are opened whose name occurs in the request.
+    mentioned = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
+    tables = mentioned & db.catalog.keys()
+    for name in tables:
+        if name in db or name in derived.RECIPES:
+            register_views({name: derived.table(db, name)})
+        else:
+            db.spark.catalog.dropTempView(name)
+    attached = {
+        f"{database.lower()}.{name}"
+        for database, folder in (attach or {}).items()
+        for name in Database(db.spark, folder).attach(database, tables)
+    }
+    sql_helpers.register_helpers(db.spark, mentioned)
+    return adhoc.read_only_query(db.spark, adhoc.with_attached_names(statement, attached), parameters)
+
+
 def table_page(
     spark: SparkSession,
     folder: str,
@@ -67,27 +92,50 @@ def table_page(
     where: Sequence[Filter] = (),
     columns: Sequence[str] | None = None,
     cap: int = ROW_CAP,
+    sort: Sequence[str] = (),
 ) -> DataFrame:
-    """Show the first ``cap`` matching rows of any table in its default order, with labels and links.
+    """Show the first ``cap`` matching rows of any table, with labels and links.
 
+    They come in the order of ``sort``, where ``-name`` descends, and then in the table's default order.
     Each row has its ``position``, ``n_matching`` for all matches, and whether the page is ``truncated``.
     """
     db = Database(spark, folder)
     matching = filters.keep_rows(derived.table(db, table), where)
     spec = db.catalog[table]
-    order = [F.desc(spec.sort_descending)] if spec.sort_descending else []
-    tie_breaks = [spec.key] if spec.key else spec.columns
-    shown = labels.with_urls(filters.project(matching.orderBy(*order, *tie_breaks), columns), table, db.site)
+    shown = filters.project(matching.orderBy(*paging.sort_columns(paging.total_order(spec, sort))), columns)
     # The link tables have a position of their own, within the post.
     page = ordering.cap_rows(shown.withColumnRenamed("position", "position_in_post"), cap)
-    for column, parent in spec.parents.items():
-        if column in page.columns:
-            page = labels.with_label(page, column, db[parent], db.catalog[parent])
+    page = labels.with_labels_and_urls(page, spec, db)
     cells = [name for name in page.columns if name != "truncated"]
     n_matching = matching.select(F.count("*")).scalar().alias("n_matching")
     return page.select(*cells, n_matching, "truncated").orderBy("position").limit(cap)
 
 
+def page_through_table(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    where: Sequence[Filter] = (),
+    sort: Sequence[str] = (),
+    size: int = ROW_CAP,
+    cursor: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Cut the matching rows of any table into pages, with labels and links, so that each row is on exactly one.
+
+    ``sort`` is as for ``table_page``. All pages are returned, unless ``cursor`` gives the last row seen, or {} for
+    none: then only the next page is. Without a table, it pages through the links of legacy posts by their address.
+    """
+    if size < 1:
+        raise ValueError("a page holds at least one row")
+    if not table:
+        table, where, sort = "post_links", where or [Filter("kind", "ne", "image")], sort or ["url"]
+    db = Database(spark, folder)
+    rows, order = filters.keep_rows(derived.table(db, table), where), paging.total_order(db.catalog[table], sort)
+    pages = paging.all_pages(rows, order, size) if cursor is None else paging.next_page(rows, order, size, cursor)
+    labelled = labels.with_labels_and_urls(pages, db.catalog[table], db)
+    return labelled.select(*(name for name in labelled.columns if name != "n_matching"), "n_matching")
+
+
 def browse_table(
     spark: SparkSession, folder: str, where: Sequence[Filter] = RECENT_RATES, cap: int = ROW_CAP
 ) -> DataFrame:
@@ -111,18 +159,22 @@ def run_sql(
     parameters. ``attach`` maps database names to further folders, which it can then address as
     ``database.table``. The default statement counts the observations of in-house datasets per year.
     """
+    return ordering.cap_rows(_query(Database(spark, folder), statement, parameters, attach), cap)
+
+
+def linked_sql_results(
+    spark: SparkSession,
+    folder: str,
+    statement: str = LIVE_EMBEDS,
+    parameters: Mapping[str, Any] | None = None,
+    attach: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run a read-only query as ``run_sql`` does, but return all rows, with ``NAME_url`` for each id or slug column.
+
+    Only a result column's name decides its link. The default statement lists the charts that live legacy posts embed.
+    """
     db = Database(spark, folder)
-    # Opening a table lists its files, so only those are opened whose name occurs in the request.
-    mentioned = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
-    for name in mentioned & db.catalog.keys():
-        if name in db or name in derived.RECIPES:
-            register_views({name: derived.table(db, name)})
-        else:
-            spark.catalog.dropTempView(name)
-    for database, other_folder in (attach or {}).items():
-        Database(spark, other_folder).attach(database)
-    sql_helpers.register_helpers(spark, mentioned)
-    return ordering.cap_rows(adhoc.read_only_query(spark, statement, parameters), cap)
+    return labels.with_result_urls(ordering.with_distinct_names(_query(db, statement, parameters, attach)), db.site)
 
 
 def register_sql_helpers(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,10 +221,27 @@ def linkable_documents(spark: SparkSession, folder: str) -> DataFrame:
     return filters.project(usable, drop=["content_json"])
 
 
-def lookup_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch the charts that have a tag by their keys, however many those are, without the heavy config."""
+def lookup_rows(
+    spark: SparkSession,
+    folder: str,
+    table: str = "charts",
+    keys: Sequence[Any] | None = None,
+    keys_from: str = "tag_links",
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Fetch rows of any table by their ``keys``, or else by all the keys that the table ``keys_from`` holds.
+
+    By default these are the charts that have a tag, however many those are, without their heavy config.
+    """
     db = Database(spark, folder)
-    return with_match(db["charts"].select("chart_id", "slug", "title", "published"), db["tag_links"], "chart_id")
+    rows, key = derived.table(db, table), db.catalog[table].key
+    if not key:
+        raise ValueError(f"{table} has no key")
+    if keys is None:
+        rows = with_match(rows, derived.table(db, keys_from), key)
+    else:
+        rows = filters.keep_rows(rows, [Filter(key, "in", keys)])
+    return filters.project(rows, columns or LOOKED_UP_COLUMNS.get(table))
 
 
 def default_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressmark import scratch
+from pressmark.catalog import DERIVED, EDITORIAL, VIEWS
 from pressmark.functions import urls
 from pressmark.functions.columns import once
 from pressmark.operators import charts, extraction, posts, redirects, statistics
@@ -64,6 +66,24 @@ def table(db: Database, name: str) -> DataFrame:
     return RECIPES[name](db) if name in RECIPES and name not in db else db[name]
 
 
+def snapshot_tables(db: Database) -> dict[str, DataFrame]:
+    """Everything a snapshot holds, the costliest tables first. Links and embeds share one pass over the HTML."""
+    tags = scratch.materialize(db.for_parsing("posts").select("post_id", extraction.address_tags().alias("tags")))
+    made = {name: posts.with_markdown(db.for_parsing(name)) for name in CONTENT_TABLES}
+    made["post_links"] = extraction.link_rows(tags, extraction.links_of("tags", db.site))
+    made["post_charts"] = extraction.embed_rows(tags, extraction.embeds_of("tags", db.site))
+    made |= {name: RECIPES[name](db) for name in DERIVED if name not in made}
+    return made | {name: db[name] for name in EDITORIAL if name not in made}
+
+
+def relations(db: Database) -> dict[str, DataFrame]:
+    """The tables that a snapshot or a public copy stores, and the view of the live posts if it has their markdown."""
+    tables = db.as_stored(EDITORIAL | DERIVED | VIEWS)
+    if all(name in tables and "markdown" in tables[name].columns for name in CONTENT_TABLES):
+        tables["posts_unified_with_content"] = posts.unify_with_content(tables["posts"], tables["posts_gdocs"])
+    return tables
+
+
 def resolved_embeds(db: Database) -> DataFrame:
     """The chart embeds of legacy posts, each with the chart that its slug leads to."""
     return redirects.resolve_chart_slugs(table(db, "post_charts"), db["charts"], db["slug_redirects"])

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressmark.sources.tables import Database
-from pressmark.streaming.posts import LivePosts
+from pressmark.sources.tables import Database, register_views
+from pressmark.streaming.posts import LiveArticles, LivePosts
 from pressmark.streaming.values import CurrentValues, LiveVariableStatistics
 from pressmark.streaming.views import DailyPageViews, DeadPageHits, VisitSessions
 
@@ -59,3 +59,16 @@ def stream_posts_unified(
 ) -> DataFrame:
     """Keep the unified posts current as posts arrive from both publishing systems."""
     return LivePosts(Database(spark, folder), output).run(interval)
+
+
+def stream_article_revisions(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep the articles, their markdown and their derived tables current as editors revise and delete them.
+
+    Afterwards SQL finds the current posts, posts_gdocs, post_links, post_charts and posts_unified by name.
+    """
+    job = LiveArticles(Database(spark, folder), output)
+    articles = job.run(interval)
+    register_views(job.tables())
+    return articles

@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark import scratch
-from pressmark.catalog import DERIVED, EDITORIAL, Catalog
+from pressmark.catalog import ALL_TABLES, DERIVED, EDITORIAL, Catalog
 from pressmark.errors import IntegrityError, SchemaMismatch
 from pressmark.functions.columns import literals
-from pressmark.operators import audits, filters, posts, publishing
+from pressmark.operators import audits, differences, filters, publishing
 from pressmark.operators.joins import stack
 from pressmark.plans import derived
 from pressmark.session import concurrently
 from pressmark.sources import drift, exports
+from pressmark.sources.public_root import PublicRoot
 from pressmark.sources.stored_statistics import StoredStatistics
-from pressmark.sources.tables import Database, register_views, store, write_tables
+from pressmark.sources.tables import Database, Overlay, register_views, store, write_tables
+from pressmark.sources.updates import later_state
 from pressmark.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -29,13 +31,6 @@ log = logging.getLogger(__name__)
 EXPORTED_COLUMNS = {"posts": ("post_id", "slug", "title", "published", "published_at", "content_html")}
 
 
-def _snapshot_tables(db: Database) -> dict[str, DataFrame]:
-    """Everything a snapshot holds, the costliest tables first."""
-    made = {name: posts.with_markdown(db.for_parsing(name)) for name in derived.CONTENT_TABLES}
-    made |= {name: derived.RECIPES[name](db) for name in DERIVED}
-    return made | {name: db[name] for name in EDITORIAL if name not in made}
-
-
 def build_snapshot(
     spark: SparkSession,
     folder: str,
@@ -58,7 +53,7 @@ def build_snapshot(
     db = Database(spark, folder)
     if bad_keys := dict(audits.key_violations({name: db[name] for name in EDITORIAL}, EDITORIAL).collect()):
         raise IntegrityError(f"rows with a null or repeated key: {bad_keys}")
-    tables = _snapshot_tables(db)
+    tables = derived.snapshot_tables(db)
     if statistics:
         tables["variable_statistics"] = StoredStatistics(spark, statistics).read()
     with versions.writing(version) as new:
@@ -66,27 +61,81 @@ def build_snapshot(
 
 
 def publish_public_snapshot(
-    spark: SparkSession, folder: str, output: str | None = None, *, policy: publishing.Policy = publishing.PUBLIC_POLICY
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    private: str | None = None,
+    *,
+    policy: publishing.Policy = publishing.PUBLIC_POLICY,
 ) -> DataFrame:
     """Write the public copy of a snapshot; returns (table_name, column_name, n_rows, n_filled) of the copy.
 
-    Only what the policy allows is written. The files are then read back and checked, and only
-    after that does the copy replace the previous one.
+    Only what the policy allows is written, which includes a built snapshot's markdown and derived tables. The
+    files are checked in the folder ``private`` before they reach ``output``, and the previous copy then leaves it.
+    """
+    root = PublicRoot(spark, output or scratch.new_folder(spark, "public"), private)
+    return root.release(publishing.public_tables(Database(spark, folder).as_stored(policy), policy), policy)
+
+
+def _release(db: Database, statistics: DataFrame, root: PublicRoot) -> DataFrame:
+    """Derive from the public rows alone, so that no draft is even parsed."""
+    public = publishing.public_tables({name: db[name] for name in EDITORIAL}, publishing.PUBLIC_POLICY)
+    tables = derived.snapshot_tables(Overlay(db, public)) | {"variable_statistics": statistics}
+    return root.release(tables, publishing.PUBLIC_POLICY)
+
+
+def _opened(root: PublicRoot, stored_counts: DataFrame) -> DataFrame:
+    """Offer the current release to SQL, and add the columns of its view to the counts of its tables."""
+    relations, view = derived.relations(root.current()), "posts_unified_with_content"
+    register_views(relations)
+    return stored_counts.unionByName(audits.column_profile({view: relations[view]}).select(*stored_counts.columns))
+
+
+def release_snapshot(
+    spark: SparkSession, folder: str, output: str, statistics: str | None = None, private: str | None = None
+) -> DataFrame:
+    """Release the public database of a dump or snapshot, with markdown, derived tables and statistics.
+
+    ``statistics`` names the output of the statistics job; without it, the folder must have them or the data values.
+    The release replaces the last one as in ``publish_public_snapshot``. Its sixteen relations are then offered
+    to SQL by name, and listed as (table_name, column_name, n_rows, n_filled).
+    """
+    db, root = Database(spark, folder), PublicRoot(spark, output, private)
+    summary = StoredStatistics(spark, statistics).read() if statistics else derived.table(db, "variable_statistics")
+    return _opened(root, _release(db, summary, root))
+
+
+def release_public_database(
+    spark: SparkSession, folder: str, output: str | None = None, private: str | None = None
+) -> DataFrame:
+    """Release a folder's tables and then their later state, which withdraws what was unpublished in between."""
+    db, root = Database(spark, folder), PublicRoot(spark, output or scratch.new_folder(spark, "public"), private)
+    statistics = scratch.materialize(derived.table(db, "variable_statistics"))
+    _release(db, statistics, root)
+    return _opened(root, _release(later_state(db), statistics, root))
+
+
+def diff_snapshots(
+    spark: SparkSession, folder: str, later_folder: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Store the rows that were added, removed and changed in each editorial table between two snapshots.
+
+    Without ``later_folder``, the second snapshot is the later state that the folder's own updates lead to.
     """
     db = Database(spark, folder)
-    with Versions(spark, output or scratch.new_folder(spark, "public")).writing() as version:
-        write_tables(spark, publishing.public_tables({name: db[name] for name in policy}, policy), version.folder)
-        written = Database(spark, version.folder).as_stored(policy)
-        publishing.verify_public(written, policy)
-    return audits.column_profile(written).select("table_name", "column_name", "n_rows", "n_filled")
+    later = Database(spark, later_folder) if later_folder else later_state(db)
+    earlier, later = ({name: side[name] for name in EDITORIAL} for side in (db, later))
+    return store(differences.row_differences(earlier, later, EDITORIAL), "snapshot_differences", output)
 
 
-def open_snapshot_catalogue(spark: SparkSession, folder: str, *, catalog: Catalog = EDITORIAL) -> DataFrame:
+def open_snapshot_catalogue(spark: SparkSession, folder: str, *, catalog: Catalog | None = None) -> DataFrame:
     """Offer a snapshot's tables to SQL by name, and list each column with its type, size and role.
 
+    By default those are the editorial tables and whichever derived relations the snapshot has.
     Annotations that name a table or column which the snapshot lacks are logged as warnings.
     """
-    tables = Database(spark, folder, catalog).as_stored()
+    tables = Database(spark, folder, catalog).as_stored() if catalog else derived.relations(Database(spark, folder))
+    catalog = catalog or EDITORIAL | {name: ALL_TABLES[name] for name in tables}
     if not tables:
         raise SchemaMismatch(f"{folder} holds none of the annotated tables")
     for name in audits.stale_annotations(tables, catalog):

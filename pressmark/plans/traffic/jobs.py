@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from pressmark.functions import urls
 from pressmark.functions.columns import once
-from pressmark.operators import posts, redirects, traffic
+from pressmark.operators import addresses, posts, redirects, traffic
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import lookup, salted_join, with_counts
 from pressmark.plans import derived
 from pressmark.sources.tables import Database
+from pressmark.sources.updates import later_state
 
 
 def cross_database_post_traffic(spark: SparkSession, folder: str, analytics_folder: str | None = None) -> DataFrame:
     """Give every published page its views, visitors and last view, from two databases at once.
 
-    The tables stay attached under ``editorial`` and ``analytics``, for further SQL in this session.
+    The tables stay attached under ``editorial`` and ``analytics``, for further SQL in this session only.
     """
     Database(spark, folder).attach("editorial", derived.CONTENT_TABLES)
     Database(spark, analytics_folder or folder).attach("analytics", ["pageviews"])
-    pages = posts.unify(spark.table("editorial.posts"), spark.table("editorial.posts_gdocs"))
-    per_slug = traffic.with_slug(spark.table("analytics.pageviews")).groupBy("slug")
+    pages = posts.unify(spark.table("`editorial.posts`"), spark.table("`editorial.posts_gdocs`"))
+    per_slug = traffic.with_slug(spark.table("`analytics.pageviews`")).groupBy("slug")
     per_slug = per_slug.agg(
         F.count_distinct("view_id").alias("n_views"),
         F.count_distinct("visitor_id").alias("n_visitors"),
@@ -56,6 +57,24 @@ def redirect_usage(spark: SparkSession, folder: str) -> DataFrame:
     return addresses.where("NOT is_live").select("slug").join(per_slug, "slug", "left").fillna(0, "n_views")
 
 
+def lost_addresses(
+    spark: SparkSession, folder: str, later_folder: str | None = None, analytics_folder: str | None = None
+) -> DataFrame:
+    """Find the addresses that a later snapshot breaks, with their views and the slug that a redirect should lead to.
+
+    Without ``later_folder``, that snapshot is the later state that the folder's own updates lead to.
+    """
+    db, names = Database(spark, folder), ("posts", "posts_gdocs", "charts", "slug_redirects")
+    later = Database(spark, later_folder) if later_folder else later_state(db, names)
+    lost = addresses.lost(*({name: side[name] for name in names} for side in (db, later)))
+
+    viewed = traffic.with_slug(Database(spark, analytics_folder or folder)["pageviews"]).groupBy("slug")
+    viewed = viewed.agg(F.count_distinct("view_id").alias("n_views"))
+    chart = urls.chart_slug(F.col("slug"), db.site)
+    asked = {"kind": F.when(chart.isNull(), "post").otherwise("chart"), "slug": F.coalesce(chart, "slug")}
+    return lost.join(viewed.withColumns(asked), ["kind", "slug"], "left").fillna(0, "n_views")
+
+
 def link_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Count how often readers followed each link between published pages, going by the views' referrers."""
     db = Database(spark, folder)

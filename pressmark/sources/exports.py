@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pressmark.sources.versions import Versions
+from pressmark.errors import IntegrityError
+from pressmark.sources.files import Folder, TemporaryFolder
 
+MARKER = "_EXPORT"
 COMMON = {
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -27,12 +30,29 @@ def _options(file_format: str) -> dict[str, str]:
 
 
 def write_export(rows: DataFrame, file_format: str, root: str) -> str:
-    """Export the rows and return the folder of the files. Once whole, they replace the last export."""
+    """Export the rows into the folder ``root``, which afterwards holds their files and no others; returns its URI.
+
+    The files are written beside it first, so a stopped run leaves the last export in place. That export is then
+    kept under ``_replaced``, beside the folder too. A folder with anything but an export in it is refused.
+    """
     if file_format == "csv" and len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
         raise ValueError("a null in the only column would be a blank line of CSV, which readers skip; add the key")
-    with Versions(rows.sparkSession, root).writing() as version:
-        rows.write.format(file_format).options(**_options(file_format)).save(version.folder)
-    return version.folder
+    spark = rows.sparkSession
+    current = Folder(spark, root)
+    if current.names() and not current.exists(MARKER):
+        raise IntegrityError(f"{current.uri} holds files that are no export")
+    parent, _, name = current.uri.rpartition("/")
+    staging = TemporaryFolder(spark, f"{parent}/_unfinished")
+    try:
+        staged = Folder(spark, f"{staging.uri}/{name}")
+        rows.write.format(file_format).options(**_options(file_format)).save(staged.uri)
+        staged.create(MARKER)
+        if current.exists(""):
+            current.move_to(Folder(spark, f"{parent}/_replaced/{name}-{time.time_ns()}"))
+        staged.move_to(current)
+    finally:
+        staging.remove()
+    return current.uri
 
 
 def read_export(spark: SparkSession, file_format: str, root: str, schema: StructType | str) -> DataFrame:
@@ -41,4 +61,4 @@ def read_export(spark: SparkSession, file_format: str, root: str, schema: Struct
     if file_format == "csv":
         # An empty field is null in any case; the default marker would make quoted empty strings null too.
         reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.load(Versions(spark, root).latest().folder)
+    return reader.load(root)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from pressmark.errors import PressmarkError
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -44,9 +48,26 @@ class Folder:
             size -= size if entry.isDirectory() else entry.getLen()
         return size > 0
 
-    def touch(self, relative: str) -> None:
-        """Create an empty file, and fail if there is one already."""
-        self._system.create(self._path(relative), False).close()
+    def size(self, relative: str = "") -> int:
+        """The bytes of a file; 0 if it does not exist."""
+        return self._system.getFileStatus(self._path(relative)).getLen() if self.exists(relative) else 0
+
+    def create(self, relative: str, text: str = "") -> None:
+        """Write a small file, and fail if there is one already."""
+        with closing(self._system.create(self._path(relative), False)) as stream:
+            stream.write(text.encode())
+
+    def read(self, relative: str) -> str:
+        with closing(self._system.open(self._path(relative))) as stream:
+            return stream.readAllBytes().decode()
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a name that is not taken, on the same file system. No file is lost."""
+        if self._system.getUri() != target._system.getUri():
+            raise PressmarkError(f"{self.uri} and {target.uri} must be on one file system")
+        self._system.mkdirs(target._path("").getParent())
+        if target.exists("") or not self._system.rename(self._path(""), target._path("")):
+            raise PressmarkError(f"{self.uri} could not be renamed to {target.uri}")
 
 
 class TemporaryFolder(Folder):
@@ -57,6 +78,7 @@ class TemporaryFolder(Folder):
         self._system.mkdirs(self._path(""))
         self._system.deleteOnExit(self._path(""))
 
-    def remove(self) -> None:
-        """Free the space early, once nothing will read the folder again."""
-        self._system.delete(self._path(""), True)
+    def remove(self, only: Container[str] | None = None) -> None:
+        """Free the space early: that of the whole folder, or of those entries in it that are named in ``only``."""
+        for name in [""] if only is None else [name for name in self.names() if name in only]:
+            self._system.delete(self._path(name), True)

@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pressmark.sources.files import Folder
 from pressmark.sources.versions import Version, Versions
 
+MANIFEST = "_manifest.json"
+# A partition is rewritten once its waiting changes amount to this share of its rows.
+WORTH_REWRITING = 0.05
+# Changed keys are broadcast as hashes below this number, which bounds the broadcast.
+KEY_SLOTS = 2**20
+
+
+class Manifest(NamedTuple):
+    """The SQL expression that assigns partitions, and for each partition its folder under the root and its rows."""
+
+    partition_by: str
+    partitions: dict[str, tuple[str, int]]
+
+    @classmethod
+    def of(cls, spark: SparkSession, version: Version) -> Manifest:
+        return cls(**json.loads(Folder(spark, version.folder).read(MANIFEST)))
+
 
 class RunningTable:
-    """A Parquet table to which each batch adds only its own changes.
+    """A partitioned Parquet table to which each batch adds only its own changes.
 
-    ``merge`` turns any mix of stored rows and changes into current rows of the same schema, and
-    must give the same result however its input was grouped before. Changes wait under
-    ``ROOT/changes`` and are merged for readers, until :meth:`compact` writes the current rows
-    under ``ROOT/current``. That happens by itself once ``max_pending`` batches are waiting, so the
-    whole table is rewritten only that often. A batch is visible whole or not at all.
+    ``merge`` turns any mix of stored rows and changes into current rows of the same schema. It combines only
+    rows with equal ``keys``, and must give the same result however its input was grouped before.
+    ``partition_by`` is a SQL expression of the keys that gives a few thousand different integers at most.
+
+    Changes wait under ``ROOT/changes``. Readers merge them with the stored rows of the same keys, and get all
+    other rows straight from their files. Once ``max_pending`` batches are waiting, the partitions that they
+    change enough are rewritten under ``ROOT/current``, the remaining changes are carried over as one table,
+    and a manifest points at the partitions that stay where they are. A batch is visible whole or not at all.
     """
 
     def __init__(
@@ -26,11 +50,15 @@ class RunningTable:
         root: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
+        partition_by: str = "0",
         max_pending: int = 32,
     ):
         self._spark = spark
         self._schema = schema
         self._merge = merge
+        self._keys = keys
+        self._partition_by = partition_by
         self._max_pending = max_pending
         self._changes = Versions(spark, f"{root}/changes")
         self._current = Versions(spark, f"{root}/current")
@@ -47,44 +75,96 @@ class RunningTable:
             return False
         with self._changes.writing(batch) as version:
             changes.write.parquet(version.folder)
-        if len(self._parts()[1]) >= self._max_pending:
-            self.compact()
+        if len(self._state()[1]) >= self._max_pending:
+            self.compact(WORTH_REWRITING)
         return True
 
     def read(self) -> DataFrame:
-        return self._rows(*self._parts())
+        manifest, waiting = self._state()
+        stored, changes = self._stored(manifest, manifest.partitions), self._load(waiting)
+        if not waiting:
+            return stored
+        if not manifest.partitions:
+            return self._merged(changes)
+        marked = stored
+        slot = F.pmod(F.xxhash64(F.lit(0), *self._keys), F.lit(KEY_SLOTS))
+        for name, mark in {"_part": F.expr(manifest.partition_by), "_slot": slot}.items():
+            changed = F.broadcast(changes.select(mark.alias(name)).distinct())
+            marked = marked.join(changed, mark == F.col(name), "left")
+        is_touched = F.isnotnull("_part") & F.isnotnull("_slot")
+        touched, untouched = (marked.where(side).select(*stored.columns) for side in (is_touched, ~is_touched))
+        return untouched.unionByName(self._merged(touched.unionByName(changes)))
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table as of a batch, and return them as stored."""
         with self._current.writing(batch) as version:
-            rows.write.parquet(version.folder)
-        return self._rows(version, [])
-
-    def compact(self) -> DataFrame:
-        """Write the current rows out as one plain table, and return it."""
-        base, pending = self._parts()
-        rows = self._rows(base, pending)
-        return self.replace(pending[0].number, rows) if pending else rows
+            self._write(version, rows, Manifest(self._partition_by, {}))
+        return self.read()
+
+    def compact(self, min_share: float = 0.0) -> DataFrame:
+        """Fold the batches since the last compaction into the partitions that they change by ``min_share`` or more."""
+        batch = self.next_batch() - 1
+        if not self.exists() or self._current.get(batch):
+            return self.read()
+        manifest, waiting = self._state()
+        changes, part = self._load(waiting), F.expr(manifest.partition_by).cast("string")
+        sizes = dict(changes.groupBy(part).count().collect()) if manifest.partitions else {}
+        due = {name for name, (_, size) in manifest.partitions.items() if sizes.get(name, 0) > min_share * size}
+        staying = {name: entry for name, entry in manifest.partitions.items() if name not in due}
+        with self._current.writing(batch) as version:
+            if carried := [name for name in sizes if name in staying]:
+                self._merged(changes.where(part.isin(carried))).write.parquet(f"{version.folder}/carried")
+            rows = self._stored(manifest, due).unionByName(changes.where(~part.isin(carried)))
+            self._write(version, self._merged(rows), manifest._replace(partitions=staying))
+        return self.read()
+
+    def _write(self, version: Version, rows: DataFrame, others: Manifest) -> None:
+        """Write the partitions of ``rows``, and a manifest that lists them together with the ``others``."""
+        folder, parted = f"{version.folder}/rows", rows.withColumn("_part", F.expr(others.partition_by))
+        if not others.partition_by.isdigit():
+            parted = parted.hint("rebalance", "_part")
+        parted.write.partitionBy("_part").parquet(folder)
+        sizes = self._spark.read.schema(f"{self._schema}, _part string").parquet(folder).groupBy("_part").count()
+        relative = folder.removeprefix(f"{self._current.root.uri}/")
+        written = {name: (f"{relative}/_part={name}", size) for name, size in sizes.collect()}
+        manifest = others._replace(partitions=others.partitions | written)
+        Folder(self._spark, version.folder).create(MANIFEST, json.dumps(manifest._asdict()))
 
     def _newest(self) -> list[Version]:
         return [
             version for versions in (self._changes, self._current) for version in islice(versions.newest_first(), 1)
         ]
 
-    def _parts(self) -> tuple[Version | None, list[Version]]:
-        """The newest compacted version, and the changes since, newest first."""
+    def _state(self) -> tuple[Manifest, list[str]]:
+        """The manifest of the newest compaction, and the folders of the changes that are not in its partitions."""
         base = next(self._current.newest_first(), None)
         floor = base.number if base else -1
-        return base, list(takewhile(lambda version: version.number > floor, self._changes.newest_first()))
+        waiting = [version.folder for version in takewhile(lambda one: one.number > floor, self._changes.newest_first())]
+        if not base:
+            return Manifest(self._partition_by, {}), waiting
+        if Folder(self._spark, base.folder).exists("carried"):
+            waiting.append(f"{base.folder}/carried")
+        return Manifest.of(self._spark, base), waiting
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _stored(self, manifest: Manifest, names: Iterable[str]) -> DataFrame:
+        return self._load([f"{self._current.root.uri}/{manifest.partitions[name][0]}" for name in names])
 
-    def _rows(self, base: Version | None, pending: list[Version]) -> DataFrame:
-        folders = [version.folder for version in (base, *pending) if version]
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return self._merge(rows).select(*rows.columns) if pending else rows
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*rows.columns)
 
 
 def obsolete_folders(spark: SparkSession, root: str, keep: int) -> list[str]:
     """The folders of a running table that readers of its ``keep`` newest compactions do not need."""
     changes, current = (Versions(spark, f"{root}/{part}") for part in ("changes", "current"))
-    oldest = current.oldest_of_latest(keep)
-    return current.folders_below(oldest) + changes.folders_below(oldest + 1)
+    oldest, obsolete = current.oldest_of_latest(keep), []
+    kept = (Manifest.of(spark, version) for version in islice(current.newest_first(), keep))
+    needed = {f"{current.root.uri}/{folder}" for manifest in kept for folder, _ in manifest.partitions.values()}
+    for version in current.folders_below(oldest):
+        files = Folder(spark, version)
+        parts = [f"{version}/{attempt}/rows/{name}" for attempt in files.names() for name in files.names(f"{attempt}/rows")]
+        unneeded = [part for part in parts if "/_part=" in part and part not in needed]
+        obsolete += [version] if needed.isdisjoint(parts) else unneeded
+    return obsolete + changes.folders_below(oldest + 1)

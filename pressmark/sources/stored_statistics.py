@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark.errors import NoCompleteVersion
 from pressmark.functions import times
+from pressmark.operators.joins import salted_join
 from pressmark.operators.statistics import STATISTICS, latest_per_key, variable_statistics
 from pressmark.sources.running_table import RunningTable
 
@@ -20,7 +23,8 @@ class StoredStatistics:
 
     def __init__(self, spark: SparkSession, output: str):
         root, schema = f"{output}/{STATISTICS.name}", f"{STATISTICS.ddl}, run int"
-        self.table = RunningTable(spark, root, schema, lambda rows: latest_per_key(rows, "variable_id", "run"))
+        merge = partial(latest_per_key, key="variable_id", order="run")
+        self.table = RunningTable(spark, root, schema, merge, ["variable_id"], "pmod(xxhash64(variable_id), 8)")
 
     def rebuild(self, values: DataFrame) -> DataFrame:
         """Replace the table by the statistics of all the values, and return it."""
@@ -40,13 +44,17 @@ class StoredStatistics:
         ``since``, it has changed if its number of rows has, which also catches loads that arrive late.
         """
 
-        def changed(sizes: DataFrame) -> DataFrame:
-            if since:
-                return sizes.where(F.col("loaded_at") >= times.moment(since))
+        def resized(sizes: DataFrame) -> DataFrame:
             return sizes.join(self.table.read(), ["variable_id", "n_rows"], "left_anti")
 
-        if since and not self.table.exists():
-            self.rebuild(values.where(F.col("loaded_at") < times.moment(since)))
+        if since:
+            is_recent = F.col("loaded_at") >= times.moment(since)
+            if not self.table.exists():
+                self.rebuild(values.where(~is_recent))
+            changed = values.where(is_recent).select("variable_id").distinct()
+            fresh = variable_statistics(salted_join(values, changed, "variable_id"))
+        else:
+            fresh = variable_statistics(values, resized)
         run = self.table.next_batch()
-        self.table.apply(run, variable_statistics(values, changed).withColumn("run", F.lit(run)))
+        self.table.apply(run, fresh.withColumn("run", F.lit(run)))
         return self.table.read().select(*STATISTICS.columns, (F.col("run") == run).alias("refreshed"))

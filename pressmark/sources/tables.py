@@ -72,19 +72,31 @@ class Database:
         tables = concurrently(self.spark, lambda name: self.spark.read.parquet(table_path(self.folder, name)), present)
         return dict(zip(present, tables))
 
-    def attach(self, database: str, names: Iterable[str] | None = None) -> None:
-        """Offer the tables to SQL as ``database.table``, through views that cannot be written to.
+    def attach(self, database: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """Offer tables to SQL as read-only views named ``database.table``, in backquotes, and return them.
 
-        The views go into the session's catalog, where they replace any of the same names.
+        The views are temporary, so that no other session sees them and no shared catalog changes.
         """
-        location = scratch.new_folder(self.spark, "database")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location})
+        tables = {name: self[name] for name in (self.catalog if names is None else names) if name in self}
+        register_views({quoted(f"{database}.{name}"): rows for name, rows in tables.items()})
+        return tables
 
-        def create_view(name: str) -> None:
-            files = quoted(table_path(self._files.uri, name))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS SELECT * FROM parquet.{files}")
 
-        concurrently(self.spark, create_view, [name for name in names or self.catalog if name in self])
+class Overlay(Database):
+    """A database in which the given tables stand in for all stored ones."""
+
+    def __init__(self, db: Database, tables: Mapping[str, DataFrame]):
+        super().__init__(db.spark, db.folder, db.catalog)
+        self._tables = tables
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def as_stored(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        return {name: self[name] for name in (self._tables if names is None else names) if name in self}
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

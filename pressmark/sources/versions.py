@@ -73,7 +73,7 @@ class Versions:
         return Version(number, f"{self.root.uri}/version={number}/attempt-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
     def complete(self, version: Version) -> None:
-        self.root.touch(f"{version.folder.removeprefix(self.root.uri + '/')}/{MARKER}")
+        self.root.create(f"{version.folder.removeprefix(self.root.uri + '/')}/{MARKER}")
 
     @contextmanager
     def writing(self, number: int | None = None) -> Iterator[Version]:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pressmark import scratch
 from pressmark.catalog import ALL_TABLES
 from pressmark.errors import IntegrityError
+from pressmark.session import settings
 from pressmark.sources.files import Folder
 from pressmark.sources.running_table import RunningTable
 from pressmark.sources.tables import Database
@@ -28,37 +27,29 @@ STATE_SETTINGS = {
 POLL_SECONDS = 5
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a stream to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """Keeps a :class:`RunningTable` of ``schema`` under ``output`` current with the table ``source``.
 
     Spark's checkpoint fixes the rows of each numbered batch, and the table takes each number once.
     A job that stops at any point therefore resumes without losing or doubling a row. Arrivals that
     fail the SQL condition ``usable``, which must never be null, are set aside in a quarantine table.
-    A job without an ``output`` cannot be resumed, so it ends by writing its table out whole.
+    A job without an ``output`` cannot be resumed, so it ends by writing its table out in one piece.
+    ``keys`` and ``partition_by`` are those of the table, in which the stream's batches start at ``first_batch``.
     """
 
     source: str
     schema: str
+    keys: tuple[str, ...]
+    partition_by: str
+    first_batch = 0
     usable: str | None = None
     output_mode = "append"
 
     def __init__(self, db: Database, output: str | None = None):
         self.spark = db.spark
         self.output = output or scratch.new_folder(db.spark, "stream")
-        self.table = RunningTable(db.spark, f"{self.output}/table", self.schema, self.merge)
+        partition_by = self.partition_by if output else "0"
+        self.table = RunningTable(db.spark, f"{self.output}/table", self.schema, self.merge, self.keys, partition_by)
         self._runs_once = output is None
         self._landing = Landing(db, f"{self.output}/split", is_final=self._runs_once)
 
@@ -87,13 +78,14 @@ class StreamJob(ABC):
         return self.spark.read.schema(ALL_TABLES[self.source].ddl).parquet(f"{self.output}/quarantine")
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        if not self.table.apply(number, self.changes(batch)):
+        if not self.table.apply(self.first_batch + number, self.changes(batch)):
             # Spark saves a batch's state only if the batch is consumed, even when it is a replay.
             batch.write.format("noop").mode("append").save()
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Process arrivals every ``interval``, such as "1 minute", or without one until none are left."""
-        if self.table.exists() and not Folder(self.spark, self.output).exists("checkpoints/table"):
+        has_batches = self.table.exists() and self.table.next_batch() > self.first_batch
+        if has_batches and not Folder(self.spark, self.output).exists("checkpoints/table"):
             raise IntegrityError(f"{self.output} has a table but no checkpoint, so new batches would pass for old ones")
         arrivals = self.arrivals(self._landing)
         prepared = self.prepare(arrivals.where(self.usable or "true"))
@@ -102,7 +94,8 @@ class StreamJob(ABC):
             unusable = arrivals.where(f"NOT ({self.usable})")
             writers["quarantine"] = unusable.writeStream.format("parquet").option("path", f"{self.output}/quarantine")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _unless_set(self.spark, STATE_SETTINGS):
+        left_open = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        with settings(self.spark, left_open):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoints/{name}")
                 for name, writer in writers.items()

@@ -1,12 +1,18 @@
-"""The unified posts, kept current as posts arrive from both publishing systems."""
+"""Tables kept current as posts and their revisions arrive from both publishing systems."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pressmark.catalog import DERIVED
-from pressmark.operators import posts
+from pressmark.catalog import DERIVED, EDITORIAL
+from pressmark.functions import documents, markdown
+from pressmark.functions.columns import once
+from pressmark.operators import extraction, posts
 from pressmark.operators.filters import published_only
+from pressmark.operators.joins import flag_matches
+from pressmark.operators.statistics import latest_per_key
+from pressmark.sources.tables import Database
 from pressmark.streaming.job import StreamJob
 from pressmark.streaming.landing import Landing
 
@@ -19,6 +25,8 @@ class LivePosts(StreamJob):
     """
 
     schema = DERIVED["posts_unified"].ddl
+    keys = ("slug",)
+    partition_by = "pmod(xxhash64(slug), 64)"
 
     def arrivals(self, landing: Landing) -> DataFrame:
         legacy, gdocs = (published_only(landing.stream(table)) for table in ("posts", "posts_gdocs"))
@@ -27,3 +35,73 @@ class LivePosts(StreamJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         documents = rows.where("gdoc_id IS NOT NULL")
         return posts.prefer_documents(rows.where("gdoc_id IS NULL"), documents, documents)
+
+
+def _articles(legacy: DataFrame, gdocs: DataFrame) -> DataFrame:
+    return legacy.withColumnRenamed("post_id", "wordpress_id").unionByName(gdocs, allowMissingColumns=True)
+
+
+class LiveArticles(StreamJob):
+    """The articles of both systems with their markdown, links and embeds, under their editors' revisions.
+
+    All that derives from an article is stored in the article's own row. One revision therefore replaces all of it
+    in one step, and the five :meth:`tables` can never disagree. A deleted article keeps a row, so that a late,
+    older revision cannot revive it.
+    """
+
+    schema = (
+        "wordpress_id bigint, gdoc_id string, revision_id bigint, deleted boolean, slug string, title string, "
+        "legacy_kind string, post_type string, published boolean, user_id bigint, published_at timestamp_ntz, "
+        "updated_at timestamp_ntz, content_html string, content_json string, markdown string, "
+        "links array<struct<kind: string, url: string>>, embeds array<string>"
+    )
+    keys = posts.POST_KEY
+    partition_by = "pmod(xxhash64(wordpress_id, gdoc_id), 1024)"
+    first_batch = 1
+
+    def __init__(self, db: Database, output: str | None = None):
+        super().__init__(db, output)
+        self._site = db.site
+        if not self.table.exists():
+            unrevised = {"revision_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+            starting = _articles(db.for_parsing("posts"), db.for_parsing("posts_gdocs")).withColumns(unrevised)
+            self.table.replace(0, self._derive(starting))
+
+    def _derive(self, articles: DataFrame) -> DataFrame:
+        derived = {
+            "markdown": F.coalesce(markdown.html_markdown("content_html"), documents.blocks_markdown("content_json")),
+            "links": extraction.links_of("tags", self._site),
+            "embeds": extraction.embeds_of("tags", self._site),
+        }
+        return articles.withColumn("tags", once(extraction.address_tags())).withColumns(derived).drop("tags")
+
+    def arrivals(self, landing: Landing) -> DataFrame:
+        return _articles(landing.stream("posts_revisions"), landing.stream("posts_gdocs_revisions"))
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return self._derive(self.merge(batch))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, "revision_id")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The two tables of articles, and the three derived from them, as a snapshot would hold them."""
+        current = self.table.read().where("NOT deleted")
+        legacy = current.where("gdoc_id IS NULL").withColumnRenamed("wordpress_id", "post_id")
+        gdocs = current.where("gdoc_id IS NOT NULL")
+        return {
+            "posts": legacy.select(*EDITORIAL["posts"].columns, "markdown"),
+            "posts_gdocs": gdocs.select(*EDITORIAL["posts_gdocs"].columns, "markdown"),
+            "post_links": extraction.link_rows(legacy, F.col("links")),
+            "post_charts": extraction.embed_rows(legacy, F.col("embeds")),
+            "posts_unified": posts.unify(legacy, gdocs),
+        }
+
+    def result(self) -> DataFrame:
+        """One row per article: whether it is live, its numbers of links and embeds, and its markdown."""
+        current, is_legacy = self.table.read().where("NOT deleted"), F.isnull("gdoc_id")
+        sizes = {f"n_{name}": F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in ("links", "embeds")}
+        counted = current.withColumns({name: F.when(is_legacy, size) for name, size in sizes.items()})
+        flagged = flag_matches(counted, published_only(current).where(~is_legacy), "slug", "is_taken")
+        is_live = F.col("published").eqNullSafe(True) & ~(is_legacy & F.col("is_taken"))
+        return flagged.select(*self.keys, "revision_id", "slug", "title", is_live.alias("is_live"), *sizes, "markdown")

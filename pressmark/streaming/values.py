@@ -19,6 +19,9 @@ class CurrentValues(StreamJob):
 
     source = "data_values"
     schema = OBSERVATIONS["data_values"].ddl
+    keys = series.OBSERVATION_KEY
+    # A load brings whole variables, so it touches few of these partitions.
+    partition_by = "pmod(xxhash64(variable_id), 1024)"
     usable = series.HAS_WHOLE_KEY
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -39,6 +42,8 @@ class LiveVariableStatistics(StreamJob):
         "variable_id bigint, n_rows bigint, n_values bigint, min_year int, max_year int, min_value double, "
         "max_value double, mean_value double, stddev_value double, last_loaded_at timestamp_ntz"
     )
+    keys = ("variable_id",)
+    partition_by = "pmod(xxhash64(variable_id), 16)"
     output_mode = "update"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

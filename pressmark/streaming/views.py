@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pressmark.functions import times
 from pressmark.operators import posts, redirects, sessions, traffic
-from pressmark.operators.joins import materialize_side
 from pressmark.sources.tables import Database
 from pressmark.streaming.job import StreamJob
 
@@ -21,6 +20,8 @@ class DailyPageViews(StreamJob):
 
     source = "pageviews"
     schema = "day date, slug string, n_views bigint"
+    keys = ("day", "slug")
+    partition_by = "pmod(unix_date(day), 4096)"
     usable = "viewed_at IS NOT NULL"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -37,29 +38,30 @@ class DailyPageViews(StreamJob):
 class DeadPageHits(StreamJob):
     """Views of addresses that have no page, chart or redirect in the editorial database.
 
-    The known addresses are worked out once per run. If they measure small enough to broadcast, only
-    the views that miss them enter the state. Otherwise each batch is counted per address before it
-    is joined, because Spark does not split a hot page's partition in a stream with state.
+    The views of every address are counted and stored. Only the result leaves out the known addresses, so it
+    follows the editorial tables as they stand, whatever was published or withdrawn since a view arrived.
     """
 
     source = "pageviews"
     schema = "slug string, n_views bigint, first_viewed_at timestamp_ntz, last_viewed_at timestamp_ntz"
+    keys = ("slug",)
+    partition_by = "pmod(xxhash64(slug), 64)"
 
     def __init__(self, db: Database, output: str | None, editorial: Database):
         super().__init__(db, output)
         live = posts.live_slugs(editorial["posts"], editorial["posts_gdocs"])
-        known = redirects.site_addresses(live, editorial["charts"], editorial["slug_redirects"], editorial.site)
-        self._known, self._filter_early = materialize_side(known.select("slug"))
+        self._known = redirects.site_addresses(live, editorial["charts"], editorial["slug_redirects"], editorial.site)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         views = traffic.with_slug(arrivals).where("slug IS NOT NULL")
-        if self._filter_early:
-            views = views.join(F.broadcast(self._known), "slug", "left_anti")
         return views.select("view_id", "viewed_at", "slug").dropDuplicates(["view_id"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
         hits = batch.selectExpr("slug", "1 AS n_views", "viewed_at AS first_viewed_at", "viewed_at AS last_viewed_at")
-        return self.merge(hits) if self._filter_early else self.merge(hits).join(self._known, "slug", "left_anti")
+        return self.merge(hits)
+
+    def result(self) -> DataFrame:
+        return super().result().join(self._known, "slug", "left_anti")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("slug").agg(
@@ -81,6 +83,8 @@ class VisitSessions(StreamJob):
         "visitor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "n_views bigint, entry_path string, entry_view_id bigint"
     )
+    keys = ("visitor_id",)
+    partition_by = "pmod(xxhash64(visitor_id), 1024)"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return sessions.view_sessions(arrivals).dropDuplicates(["entry_view_id"])

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from html.parser import HTMLParser
+from io import StringIO
 from itertools import groupby
 from pathlib import Path
 
@@ -94,26 +95,18 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
         assert_same_rows(map(tuple, result.collect()), expected.fetchall())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def physical_plan(result: DataFrame) -> str:
     """The plan as it will run, or as it ran once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def explained(result: DataFrame) -> str:
+    """The formatted plan, which after a run has the number of rows in each shuffle."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 class _Prose(HTMLParser):
     def __init__(self):
         super().__init__()

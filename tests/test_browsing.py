@@ -12,7 +12,8 @@ from pressmark.errors import StatementRefused
 from pressmark.operators import facets, filters, ordering
 from pressmark.operators.filters import Filter
 from pressmark.plans.browsing import jobs
-from tests.support import assert_matches_sql, read_rows, settings, tuples
+from pressmark.session import settings
+from tests.support import assert_matches_sql, read_rows, tuples
 
 
 @pytest.mark.parametrize(
@@ -86,9 +87,9 @@ def test_a_page_of_any_table_has_labels_and_links(spark, tables):
     ]
 
 
-def test_facets_are_suggested_by_all_rows_not_by_the_probe(spark):
-    late = f"id >= {2 * facets.PROBE_ROWS}"
-    rows = spark.range(2 * facets.PROBE_ROWS + 40, numPartitions=1).selectExpr(
+def test_facets_are_suggested_by_all_rows_not_by_the_first(spark):
+    late = "id >= 4000"
+    rows = spark.range(4040, numPartitions=1).selectExpr(
         f"IF({late}, id, 0) AS many_late",
         f"IF({late}, id % 2, NULL) AS few_late",
         "id % 30 AS most",
@@ -188,3 +189,52 @@ def test_the_cap_keeps_the_statement_order(spark, tiny):
     capped = jobs.run_sql(spark, tiny, "SELECT tag_name FROM tags ORDER BY tag_id DESC", cap=3)
     newest = sorted(read_rows(tiny, "tags"), key=lambda tag: -tag["tag_id"])[:3]
     assert tuples(capped) == [(place, tag["tag_name"], True) for place, tag in enumerate(newest, 1)]
+
+
+def test_attaching_changes_no_catalog_and_leaves_strings_alone(spark, tables):
+    editorial, analytics = tables(), tables(pageviews=[{"view_id": 7}])
+    statement = "SELECT pageviews.view_id, 'logs.pageviews' AS origin FROM `Logs` . pageviews"
+    assert tuples(jobs.linked_sql_results(spark, editorial, statement, attach={"logs": analytics})) == [(7, "logs.pageviews")]
+    assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
+
+
+def test_results_with_clashing_column_names_can_be_saved(spark, tiny, tmp_path):
+    jobs.run_sql(spark, tiny, "SELECT *, url FROM post_links", cap=2).write.parquet(str(tmp_path / "saved"))
+    columns = ["position_2", "post_id", "position", "kind", "url", "url_2", "truncated"]
+    assert spark.read.parquet(str(tmp_path / "saved")).columns == columns
+
+
+def test_post_slugs_get_post_links_and_unified_posts_lead_back(spark, tables):
+    folder = tables(
+        posts=[{"post_id": 1, "slug": "old", "title": "Legacy", "published": True}],
+        posts_gdocs=[{"gdoc_id": "d", "slug": "new", "title": "Document", "published": True}],
+        slug_redirects=[{"redirect_id": key, "kind": kind, "slug": "s"} for key, kind in enumerate(["chart", "post"])],
+    )
+    site, preview = "https://example.org", "https://admin.example.org/admin/gdocs/d/preview"
+    assert tuples(jobs.table_page(spark, folder, "slug_redirects"), "slug_url") == [(f"{site}/grapher/s",), (f"{site}/s",)]
+    pages = jobs.page_through_table(spark, folder, "posts_unified_with_content")
+    assert tuples(pages, "slug_url", "wordpress_label", "wordpress_url", "gdoc_label", "gdoc_url") == [
+        (f"{site}/new", None, None, "Document", preview),
+        (f"{site}/old", "Legacy", f"{site}/old", None, None),
+    ]
+
+
+@pytest.mark.parametrize("sort", ["chart_id", "-chart_id"])
+def test_each_last_row_leads_to_exactly_the_next_page(spark, tables, sort):
+    chance = random.Random(3)
+    links = [{"tag_id": chance.choice([1, 2, 9]), "chart_id": chance.choice([None, 5, 6])} for _ in range(18)]
+    options = {"table": "tag_links", "where": [("tag_id", "in", [1, 2])], "sort": [sort], "size": 3}
+    folder = tables(tag_links=links)
+    whole, cursor = tuples(jobs.page_through_table(spark, folder, **options)), {}
+    assert [row[3] or 0 for row in whole] == sorted(
+        (link["chart_id"] or 0 for link in links if link["tag_id"] < 9), reverse=sort.startswith("-")
+    )
+    for start in range(0, len(whole) + 3, 3):
+        page = sorted(jobs.page_through_table(spark, folder, cursor=cursor, **options).collect())
+        assert list(map(tuple, page)) == whole[start : start + 3]
+        cursor = page and page[-1].asDict()
+
+
+def test_rows_of_any_table_are_fetched_by_key(spark, tables):
+    folder = tables(tags=[{"tag_id": key, "tag_name": str(key)} for key in range(3)])
+    assert tuples(jobs.lookup_rows(spark, folder, "tags", [2, 2, 7])) == [(2, "2")]

@@ -13,8 +13,9 @@ from pressmark import scratch
 from pressmark.cli import all_jobs
 from pressmark.operators.joins import fits_broadcast, salted_join
 from pressmark.plans.plain_sql import plain_sql
+from pressmark.session import settings
 from pressmark.sources import tables as table_source
-from tests.support import assert_matches_sql, in_order, physical_plan, settings, tuples, write_folder
+from tests.support import assert_matches_sql, in_order, physical_plan, tuples, write_folder
 
 JOBS = all_jobs()
 HOT_ROWS = 30_000

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from pressmark.catalog import EDITORIAL
+from pressmark.catalog import DERIVED, EDITORIAL
 from pressmark.errors import IntegrityError, NoCompleteVersion, SchemaMismatch
 from pressmark.operators import publishing
 from pressmark.plans.browsing.jobs import table_page
@@ -87,7 +87,9 @@ def test_jobs_on_a_snapshot_use_what_it_stores(spark, tiny, snapshot):
 def test_the_public_copy_holds_nothing_private(spark, snapshot, tmp_path, monkeypatch):
     root = str(tmp_path)
     summary = tuples(jobs.publish_public_snapshot(spark, snapshot, root))
-    assert {path.name for path in tmp_path.glob("*/*/*.parquet")} == {f"{name}.parquet" for name in EDITORIAL}
+    assert {path.stem for path in tmp_path.glob("*/*/*.parquet")} == {*EDITORIAL, *DERIVED}
+    assert "markdown" in latest_table(spark, root, "posts").columns
+    assert {*tuples(latest_table(spark, root, "post_links"), "post_id")} < {*tuples(latest_table(spark, root, "posts"), "post_id")}
     assert latest_table(spark, root, "users").columns == ["version", "user_id", "full_name"]
     assert tuples(latest_table(spark, root, "posts").select("version", "published").distinct()) == [(1, True)]
 
@@ -95,7 +97,7 @@ def test_the_public_copy_holds_nothing_private(spark, snapshot, tmp_path, monkey
         patch.setattr(publishing, "public_tables", lambda tables, _: tables)
         jobs.publish_public_snapshot(spark, snapshot, root)
     assert "users.email" in str(refusal.value) and "rows of posts" in str(refusal.value)
-    assert Versions(spark, root).latest().number == 1
+    assert [path.parent.name for path in tmp_path.glob("*/*")] == ["version=1"]
     assert tuples(jobs.publish_public_snapshot(spark, snapshot, root)) == summary
 
 

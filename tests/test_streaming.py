@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from pressmark.errors import IntegrityError
 from pressmark.plans.live import jobs
 from pressmark.plans.plain_sql import plain_sql
+from pressmark.session import settings
 from pressmark.sources.running_table import RunningTable, obsolete_folders
 from pressmark.sources.tables import Database
 from pressmark.sources.versions import Versions
 from pressmark.streaming.values import CurrentValues
 from pressmark.streaming.views import DailyPageViews
-from tests.support import assert_matches_sql, settings, tuples, write_rows
+from tests.support import assert_matches_sql, explained, tuples, write_rows
 
 NIGHT = datetime(2024, 3, 10, 1)
 
@@ -80,6 +82,37 @@ def test_a_running_table_takes_each_batch_once_and_compacts_itself(spark, tmp_pa
     assert obsolete_folders(spark, str(tmp_path), keep=2) == obsolete
 
 
+@pytest.fixture
+def counters(spark, tmp_path) -> RunningTable:
+    """A table of 1000 counters at 1, in ten partitions, that compacts itself after every second batch."""
+
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = RunningTable(spark, str(tmp_path), "id long, n long", merge, ["id"], "id % 10", max_pending=2)
+    table.replace(0, spark.range(1000).selectExpr("id", "1L AS n"))
+    return table
+
+
+def test_one_changed_key_is_merged_alone_and_rewrites_one_partition(spark, tmp_path, counters):
+    counters.apply(1, spark.sql("SELECT 13L AS id, 5L AS n"))
+    expected, current = [(key, 6 if key == 13 else 1) for key in range(1000)], counters.read()
+    assert sorted(current.collect()) == expected
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\S+)\)", explained(current))
+    assert max(map(float, shuffled)) == 2
+    assert tuples(counters.compact()) == expected
+    assert [path.name for path in tmp_path.glob("current/version=1/*/rows/_part=*")] == ["_part=3"]
+    assert [folder.rpartition("/")[2] for folder in obsolete_folders(spark, str(tmp_path), 1)] == ["_part=3", "version=1"]
+
+
+def test_scattered_changes_are_carried_over_until_a_rewrite_pays(spark, tmp_path, counters):
+    counters.apply(1, spark.range(10).selectExpr("id", "1L AS n"))
+    counters.apply(2, spark.range(7, 1000, 10).selectExpr("id", "1L AS n"))
+    counters.apply(3, spark.range(1).selectExpr("id", "1L AS n"))
+    assert [path.name for path in tmp_path.glob("current/version=[23]/*/rows/_part=*")] == ["_part=7"]
+    assert tuples(counters.read()) == [(key, 1 + (key < 10) + (key % 10 == 7) + (key == 0)) for key in range(1000)]
+
+
 @pytest.mark.parametrize("is_stored", [False, True], ids=["before its rows are stored", "after its rows are stored"])
 def test_a_batch_that_stops_is_neither_lost_nor_doubled(spark, land, output, monkeypatch, is_stored):
     landing = land("pageviews", view(1, 0), view(1, 0), view(2, 1, "/"), view(3, None))
@@ -168,6 +201,35 @@ def test_only_unknown_addresses_are_dead(spark, land, output, tables, broadcast_
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_dead_pages_follow_what_is_published_between_runs(spark, land, output, tables, broadcast_limit):
+    def dead(published: str) -> list[tuple]:
+        editorial = tables(posts=[{"post_id": 1, "slug": published, "published": True}])
+        landing = land("pageviews", view(1, None, "/a"), view(2, None, "/b"))
+        return tuples(jobs.stream_dead_page_hits(spark, landing, output, editorial_folder=editorial), "slug", "n_views")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert dead("a") == [("b", 1)]
+        assert dead("b") == [("a", 1)]
+
+
+def test_late_revisions_revive_nothing_and_a_hidden_post_returns(spark, land, output):
+    def saved(number: int, deleted: bool = False, **columns) -> dict:
+        return {"revision_id": number, "deleted": deleted, "published": True} | columns
+
+    land("posts", {"post_id": 1, "slug": "a", "published": True, "content_html": "<img src=x>"}, {"post_id": 2})
+    land("posts_gdocs", {"gdoc_id": "d", "slug": "a", "published": True})
+    land("posts_gdocs_revisions")
+    landing = land("posts_revisions", saved(5, True, post_id=2))
+    columns = "wordpress_id", "gdoc_id", "revision_id", "is_live", "n_links", "markdown"
+    first = tuples(jobs.stream_article_revisions(spark, landing, output), *columns)
+    assert first == [(None, "d", None, True, None, None), (1, None, None, False, 1, "![](x)")]
+    land("posts_revisions", saved(4, post_id=2), saved(6, post_id=1, slug="a", content_html="<b>new</b>"))
+    land("posts_gdocs_revisions", *[saved(1, gdoc_id="d", slug="b")] * 2)
+    second = tuples(jobs.stream_article_revisions(spark, landing, output), *columns)
+    assert second == [(None, "d", 1, True, None, None), (1, None, 6, True, 0, "**new**")]
+
+
 def test_the_latest_load_wins_whenever_it_arrives(spark, land, output):
     landing = land("data_values", value(1, 5.0, 9), value(2, 5.0, 0), value(3, None, 0), value(None, 1.0, 0))
     jobs.merge_data_values(spark, landing, output)
