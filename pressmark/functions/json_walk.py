@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
@@ -18,20 +19,57 @@ from pressmark.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|\{\}|\[\]|[{}\[\],:]|[^"{}\[\],:]+')
+TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|\{\}|\[\]|[{}\[\],:]|[^"{}\[\],:]+|".*', re.DOTALL)
+CLOSERS = {"{": "}", "[": "]"}
 SPAN_MARKS = {"bold": "**", "italic": "*"}
+# A heading level beyond this is taken for damage, and counts as missing.
+MAX_LEVEL = 10_000
 
 
 def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _scalar(token: str) -> Any:
+    """Halves of surrogate pairs, which UTF-8 cannot hold, become question marks."""
+    value = json.loads(token, parse_constant=_reject, parse_int=float)
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+
+
+def _load_flat(json_text: str) -> Any:
+    """Parse token by token, with a stack of the open containers in place of recursion."""
+    tokens = filter(None, (token.strip(" \t\r\n") for token in TOKEN.findall(json_text)))
+    root: list = []
+    stack, token = [root], next(tokens, "")
+    while True:
+        key = None
+        if isinstance(stack[-1], dict):
+            key, colon, token = _scalar(token), next(tokens, ""), next(tokens, "")
+            if not isinstance(key, str) or colon != ":":
+                raise ValueError("a member needs a name")
+        value = {} if token == "{" else [] if token == "[" else _scalar(token)
+        stack[-1].append(value) if key is None else stack[-1].update({key: value})
+        closer, token = CLOSERS.get(token), next(tokens, "")
+        if closer:
+            stack.append(value)
+            if token != closer:
+                continue
+        while len(stack) > 1 and token == ("}" if isinstance(stack[-1], dict) else "]"):
+            stack.pop()
+            token = next(tokens, "")
+        if len(stack) == 1 and not token:
+            return root[0]
+        if len(stack) == 1 or token != ",":
+            raise ValueError(f"unexpected {token!r}")
+        token = next(tokens, "")
+
+
 def _load(json_text: str) -> Any:
-    """Parse strictly. Halves of surrogate pairs, which UTF-8 cannot hold, become question marks."""
-    value = json.loads(json_text, parse_constant=_reject, parse_int=float)
-    if SURROGATE_ESCAPE.search(json_text):
-        return json.loads(json.dumps(value, ensure_ascii=False).encode(errors="replace"))
-    return value
+    """Parse strictly, with the standard library's fast parser wherever that copes."""
+    if not SURROGATE_ESCAPE.search(json_text):
+        with suppress(RecursionError):
+            return json.loads(json_text, parse_constant=_reject, parse_int=float)
+    return _load_flat(json_text)
 
 
 def map_documents(convert: Callable[[Any], Any], texts: pa.Array, result_type: pa.DataType) -> pa.Array:
@@ -40,7 +78,7 @@ def map_documents(convert: Callable[[Any], Any], texts: pa.Array, result_type: p
     def one(json_text: str | None) -> Any:
         try:
             document = _load(json_text or "")
-        except (ValueError, RecursionError):
+        except ValueError:
             return None
         return convert(document)
 
@@ -109,23 +147,46 @@ def _texts(value: Any) -> Iterator[str]:
 
 
 def _span(span: dict) -> str:
-    shown = _string(span, "text")
+    shown = " ".join(_texts(span))
     if url := _string(span, "url"):
         return f"[{shown}]({url})"
     mark = SPAN_MARKS.get(_string(span, "style"), "") if shown else ""
     return mark + shown + mark
 
 
+def _members(block: dict, key: str, convert: Callable[[list], str]) -> Iterator[str]:
+    """A block's texts in order, with its array under ``key`` converted as a whole."""
+    for name, value in block.items():
+        yield convert(value) if name == key and isinstance(value, list) else " ".join(_texts({name: value}))
+
+
+def _spans(spans: list) -> str:
+    return "".join(_span(span if isinstance(span, dict) else {"inside": span}) for span in spans)
+
+
+def _items(items: list) -> str:
+    """One line for each item, followed by the lines of the items nested in it."""
+    lines, pending = [], items[::-1]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, dict) and isinstance(item.get("items"), list):
+            pending += reversed(item["items"])
+            item = item | {"items": None}
+        if texts := list(_texts(item)):
+            lines.append("- " + " ".join(texts))
+    return "\n".join(lines)
+
+
 def _block(block: dict) -> str:
     kind = block.get("type")
-    if kind == "text" and (spans := _objects(block, "spans")):
-        return "".join(map(_span, spans))
+    if kind == "text":
+        return " ".join(filter(None, _members(block, "spans", _spans)))
     if kind == "list":
-        return "\n".join(f"- {item}" for item in _texts(block))
+        return "\n".join(filter(None, _members(block, "items", _items)))
     shown = " ".join(_texts(block))
     if kind == "heading" and shown.strip():
         level = block.get("level")
-        return "#" * (int(min(max(level, 1), 6)) if isinstance(level, float) else 1) + " " + shown
+        return "#" * (int(level) if isinstance(level, float) and 1 <= level <= MAX_LEVEL else 1) + " " + shown
     if kind == "image" and (_string(block, "src") or _string(block, "alt")):
         return f"![{_string(block, 'alt')}]({_string(block, 'src')})\n{shown}".rstrip("\n")
     if kind == "chart":

@@ -6,13 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pressmark.functions import markup
-from pressmark.functions.columns import ColumnOrName
+from pressmark.functions.columns import ColumnOrName, let
 
 # Control characters that stand in for the brackets of real tags during the rewrites, so that angle
 # brackets in text and in attribute values cannot be taken for markup. A tag opens with four of them
 # because Java skips through text several times faster when a pattern starts with that long a literal.
 MARK, CLOSE = "\x01", "\x02"
 OPEN = MARK * 4
+# Two more stand in for the brackets around a link's text.
+LINK, END_OF_LINK = "\x03", "\x04"
 
 # Elements that stand apart from the text around them.
 BLOCKS = "p|div|section|article|aside|header|footer|nav|main|blockquote|pre|figure|figcaption|table|dl|ul|ol|hr|h[1-6]"
@@ -34,17 +36,48 @@ def _attribute(name: str) -> str:
     return f"(?={markup.attribute_pattern(name, CLOSE)})"
 
 
-def _rewrites() -> list[tuple[str, str]]:
-    """Patterns and their replacements, in the order they apply."""
-    any_tag = f"{OPEN}[^{CLOSE}]*+{CLOSE}"
-    leading_wrappers = f"(?: |{OPEN}{CLOSE}|{_tag('p|div|br')})*+"
+def _link_rewrites() -> list[tuple[str, str]]:
+    """Patterns and their replacements, in the order they apply, that mark tags and convert links and images."""
+    breaks = _tag(f"/?(?:{BLOCKS}|{LINES}|li)")
+    unbroken = f"(?:[^{MARK}{END_OF_LINK}]++|(?!{breaks}){OPEN})*+"
+    in_tag = f"[^{MARK}{CLOSE}]*+{CLOSE}"
     return [
-        (f"[<{MARK}{CLOSE}](?:(?<!<)|{markup.UNSEEN}|({markup.TAG_CONTENT})>)", f"{OPEN}$1{CLOSE}"),
+        (f"[<{MARK}-{END_OF_LINK}](?:(?<!<)|{markup.UNSEEN}|({markup.TAG_CONTENT})>)", f"{OPEN}$1{CLOSE}"),
         (r"[\t-\r]\s*+", " "),
+        # In an attribute, a name without a semicolon is no character reference if letters or digits follow it.
+        (f"&(?=[A-Za-z0-9]++(?!;))(?=(?>{markup.BARE_NAMES})[A-Za-z0-9]{in_tag})", "&amp;"),
         (_tag("img", f"{_attribute('src')}(?:{_attribute('alt')}|)"), "![$2]($1)"),
-        (_element("a", _attribute("href")), "[$3]($2)"),
-        (_element("strong|b"), "**$2**"),
-        (_element("em|i"), "*$2*"),
+        (_element("a", _attribute("href")), f"{LINK}$3{END_OF_LINK}$2{END_OF_LINK}"),
+        # A markdown link cannot hold blocks. Those around its text move outside it, and those within become spaces.
+        (
+            f"{LINK}((?: ?{breaks})*+)((?:(?: ?{breaks})*+(?! ?{END_OF_LINK}){unbroken})*+)"
+            f"([^{END_OF_LINK}]*+){END_OF_LINK}([^{END_OF_LINK}]*+){END_OF_LINK}",
+            f"$1{LINK}$2{END_OF_LINK}($4)$3",
+        ),
+        (rf"((?:{LINK}|\G(?!\A)){unbroken}){breaks}", "$1 "),
+    ]
+
+
+def _emphasize(html: Column) -> Column:
+    """Convert closed emphasis from the inside out. Most texts have no end tag left after the first pass."""
+
+    def innermost(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, _element("strong|b"), "**$2**"), _element("em|i"), "*$2*")
+
+    def again(state: Column, _: Column) -> Column:
+        return F.when(state[0] == state[1], state).otherwise(F.array(innermost(state[0]), state[0]))
+
+    def outer(text: Column) -> Column:
+        end_tags = F.regexp_extract_all(text, F.lit(_tag("/(?:strong|b|em|i)")), 0)
+        return F.aggregate(end_tags, F.array(text, F.lit(None)), again)[0]
+
+    return let(innermost(html), outer)
+
+
+def _block_rewrites() -> list[tuple[str, str]]:
+    any_tag = f"{OPEN}[^{CLOSE}]*+{CLOSE}"
+    leading_wrappers = f"(?: |{OPEN}{CLOSE}|{_tag('p|div|br')})*+"
+    return [
         *((_tag(f"h{level}") + leading_wrappers, f"\n\n{'#' * level} ") for level in range(1, 7)),
         (_tag("li") + leading_wrappers, "\n- "),
         (_tag(f"/?(?:{BLOCKS})"), "\n\n"),
@@ -62,6 +95,9 @@ def html_markdown(html: ColumnOrName) -> Column:
     Headings, paragraphs, list items, emphasis, links and images keep their meaning; list items
     are written at one level. Any other element, and any unclosed one, leaves only its text.
     """
-    for pattern, replacement in _rewrites():
+    for pattern, replacement in _link_rewrites():
+        html = F.regexp_replace(html, pattern, replacement)
+    html = _emphasize(F.replace(F.replace(html, F.lit(LINK), F.lit("[")), F.lit(END_OF_LINK), F.lit("]")))
+    for pattern, replacement in _block_rewrites():
         html = F.regexp_replace(html, pattern, replacement)
     return markup.decode_characters(F.btrim(html, F.lit(" \n")))

@@ -27,6 +27,9 @@ REPLACEMENT_CHARACTER = "\ufffd"
 
 # The names that make up nearly all character references in practice.
 COMMON_NAMES = ("nbsp;", "amp;", "quot;", "lt;", "gt;")
+# The old names that need no semicolon, even before further letters. The longest one that fits counts.
+BARE_NAMES = "|".join(sorted((name for name in entities.html5 if not name.endswith(";")), key=len, reverse=True))
+BARE_REFERENCE = rf"\A(?![A-Za-z0-9]*+=)(?:{BARE_NAMES})"
 
 
 def _whole_element(name: str) -> str:
@@ -35,7 +38,7 @@ def _whole_element(name: str) -> str:
 
 
 # What follows the "<" of markup that shows nothing: comments, scripts, styles and declarations.
-UNSEEN = rf"!--{COMMENT_TEXT}(?:-->)?|{_whole_element('script')}|{_whole_element('style')}|[!?][^<>]*+>"
+UNSEEN = rf"!---?>|!--{COMMENT_TEXT}(?:-->)?|{_whole_element('script')}|{_whole_element('style')}|[!?][^<>]*+>"
 MARKUP = rf"<(?:{UNSEEN}|{TAG_CONTENT}>)"
 
 
@@ -52,7 +55,7 @@ def start_tags(html: ColumnOrName, *names: str) -> Column:
 
 def comments(html: ColumnOrName) -> Column:
     """The text of each closed comment outside scripts and styles."""
-    return _scan(html, f"<!--({COMMENT_TEXT})-->")
+    return _scan(html, f"<!--(?!-?>)({COMMENT_TEXT})-->")
 
 
 def attribute_pattern(name: str, tag_end: str = ">") -> str:
@@ -97,9 +100,11 @@ def decode_characters(escaped: ColumnOrName) -> Column:
     """Decode named and numbered character references, each once; unknown ones stay as they are."""
 
     def after_ampersand(piece: Column) -> Column:
-        name = F.regexp_extract(piece, CHARACTER_REFERENCE, 0)
-        decoded = let(name, lambda found: F.concat(_character(found), F.substr(piece, F.length(found) + 1)))
-        return F.coalesce(decoded, F.concat(F.lit("&"), piece))
+        def decoded(name: Column) -> Column:
+            return F.concat(_character(name), F.substr(piece, F.length(name) + 1))
+
+        whole, bare = (F.regexp_extract(piece, pattern, 0) for pattern in (CHARACTER_REFERENCE, BARE_REFERENCE))
+        return F.coalesce(let(whole, decoded), let(bare, decoded), F.concat(F.lit("&"), piece))
 
     pieces = F.transform(F.split(escaped, "&"), lambda piece, i: F.when(i > 0, after_ampersand(piece)).otherwise(piece))
     return F.array_join(pieces, "")

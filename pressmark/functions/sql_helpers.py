@@ -17,6 +17,11 @@ _JSON_VALUE = """transform(
     array(try_parse_json('[' || document || ',' || xxhash64(document) || ']')),
     pair -> IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64(document),
                try_variant_get(try_variant_get(pair, '$[0]'), path), NULL))"""
+# The asked `part` of a match: by default the first group, or the whole match if `pattern` has no group. Quoted
+# stretches, escapes and character classes are taken out before looking for one.
+_PART = r"""coalesce(part, int(regexp_like(
+    regexp_replace(pattern, r'(?s)\\Q.*?(?:\\E|\z)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]', '_'),
+    r'\((?!\?)|\(\?<[A-Za-z]')))"""
 
 
 def _json_helper(sql_type: str, condition: str) -> str:
@@ -33,10 +38,10 @@ def _definitions(site: Site) -> dict[str, str]:
         "json_number": _json_helper("DOUBLE", "schema_of_variant(found) NOT IN ('STRING', 'BOOLEAN')"),
         "json_boolean": _json_helper("BOOLEAN", "schema_of_variant(found) = 'BOOLEAN'"),
         "pattern_test": "(subject STRING, pattern STRING) RETURNS BOOLEAN RETURN regexp_like(subject, pattern)",
-        "pattern_capture": """(subject STRING, pattern STRING, part INT DEFAULT 1) RETURNS STRING
-            RETURN nullif(regexp_extract(subject, pattern, part), '')""",
-        "pattern_captures": """(subject STRING, pattern STRING, part INT DEFAULT 1) RETURNS ARRAY<STRING>
-            RETURN regexp_extract_all(subject, pattern, part)""",
+        "pattern_capture": f"""(subject STRING, pattern STRING, part INT DEFAULT NULL) RETURNS STRING
+            RETURN nullif(regexp_extract(subject, pattern, {_PART}), '')""",
+        "pattern_captures": f"""(subject STRING, pattern STRING, part INT DEFAULT NULL) RETURNS ARRAY<STRING>
+            RETURN regexp_extract_all(subject, pattern, {_PART})""",
         "url_slug": f"""(url STRING) RETURNS STRING
             RETURN nullif(btrim(regexp_extract({trimmed_url}, r'{urls.site_path_pattern(site)}', 1), '/'), '')""",
         "path_slug": """(path STRING) RETURNS STRING
@@ -50,7 +55,8 @@ def register_helpers(spark: SparkSession, only: Container[str] | None = None) ->
     ``json_extract(document, path)`` gives any value as text, while ``json_string``,
     ``json_integer``, ``json_number`` and ``json_boolean`` give only values of their JSON type.
     ``pattern_test``, ``pattern_capture`` and ``pattern_captures`` take a text and a regular
-    expression. ``url_slug`` reads a link and ``path_slug`` a logged path. All give null for null.
+    expression; they capture its first group, or the whole match if it has none.
+    ``url_slug`` reads a link and ``path_slug`` a logged path. All give null for null.
     """
     for name, definition in _definitions(Site.from_session(spark)).items():
         if only is None or name in only:

@@ -6,16 +6,23 @@ null unless the value has the JSON type that is asked for.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import ColumnOrName, let, once
 
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's JSON reader, held to the standard. Unlike the variant parser it skips values without recursion.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+UNLIMITED = STRICT | dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+# A variant holds about 1000 levels or digits, and 16 MiB. Shorter texts than these cannot exceed that.
+MAYBE_TOO_DEEP, MAYBE_TOO_LARGE = 1000, 2**21
 
 
-def parse(json_text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is exactly one valid JSON value.
+def _variant(json_text: ColumnOrName) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value that a variant can hold.
 
     Spark stops reading after the first value and ignores what trails it. So the text is put in
     an array together with its own hash, and is valid only if the hash comes out second.
@@ -25,14 +32,34 @@ def parse(json_text: ColumnOrName) -> Column:
     return let(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, at(pair, "$[0]")))
 
 
+def _is_skipped_whole(json_text: ColumnOrName, options: Mapping[str, str], brackets: str = "  ") -> Column:
+    """Whether the JSON reader gets past the text to a hash that follows it, as for :func:`_variant`."""
+    seal, (opening, closing) = F.xxhash64(json_text), brackets
+    parts = F.lit(f'{{"value":{opening}'), json_text, F.lit(f'{closing},"seal":'), seal.cast("string"), F.lit("}")
+    return F.from_json(F.concat(*parts), "seal bigint", options)["seal"].eqNullSafe(seal)
+
+
+def _is_one_value(json_text: ColumnOrName) -> Column:
+    """Only a single value fits both where an object has a member and where an array has an element."""
+    return _is_skipped_whole(json_text, UNLIMITED) & _is_skipped_whole(json_text, UNLIMITED, "[]")
+
+
+def parse(json_text: ColumnOrName) -> Column:
+    """The text as a variant, or null unless it is valid JSON. Valid JSON that a variant cannot hold is an error."""
+    size = F.octet_length(json_text)
+    exceeds = (size > MAYBE_TOO_LARGE) | ~_is_skipped_whole(json_text, STRICT)
+    refusal = F.raise_error(F.concat(F.lit("JSON too deep or too large for typed access: "), F.left(json_text, F.lit(80))))
+    return F.coalesce(_variant(json_text), F.when((size > MAYBE_TOO_DEEP) & exceeds & _is_one_value(json_text), refusal))
+
+
 def with_parsed(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON text by its variant, parsed once however often it is used."""
     return rows.withColumn(column, once(parse(column)))
 
 
 def is_valid(json_text: ColumnOrName) -> Column:
-    """Whether the text is valid JSON; null for null."""
-    return F.when(F.isnotnull(json_text), parse(json_text).isNotNull())
+    """Whether the text is valid JSON, however deep or large; null for null."""
+    return F.when(F.isnotnull(json_text), _is_one_value(json_text))
 
 
 def compact(json_text: ColumnOrName) -> Column:

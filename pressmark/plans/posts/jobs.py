@@ -79,11 +79,20 @@ def json_leaves(
 
 def regex_rows(spark: SparkSession, folder: str) -> DataFrame:
     """List every percentage in the visible text of legacy posts, for fact checking."""
-    legacy = Database(spark, folder).for_parsing("posts")
-    matches = extraction.match_rows(legacy, "post_id", markup.prose("content_html"), PERCENTAGE)
+    matches = pattern_matches(spark, folder, "posts", "content_html", PERCENTAGE)
     return matches.withColumn("percent", text.capture("matched", PERCENTAGE).cast("double"))
 
 
+def pattern_matches(spark: SparkSession, folder: str, table: str, column: str, pattern: str) -> DataFrame:
+    """List every match of a regular expression in a column of any keyed table; of articles, in their visible text."""
+    db = Database(spark, folder)
+    if not (key := db.catalog[table].key):
+        raise ValueError(f"{table} has no key")
+    visible = {"content_html": markup.prose, "content_json": documents.prose}.get(column, F.col)
+    rows = db.for_parsing(table) if table in db and column in db.catalog[table].columns else derived.table(db, table)
+    return extraction.match_rows(rows, key, visible(column), pattern)
+
+
 def migration_status(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each slug, drafts included, how far its page has moved from the old system to the new."""
     db = Database(spark, folder)

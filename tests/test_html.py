@@ -120,3 +120,22 @@ def test_very_long_content_is_read_whole(spark, post):
     assert tuples(jobs.post_links(spark, folder), "url") == [("/end",)]
     assert tuples(jobs.regex_rows(spark, folder), "matched", "percent") == [("5 %", 5.0)]
     assert dict(jobs.html_to_markdown(spark, folder).collect())[1].endswith("5 %**](/end)")
+
+
+def test_markdown_of_nested_and_unusual_markup(spark):
+    expected = {
+        "<b>a <b>b</b> c</b>": "**a **b** c**",
+        "<i>a <i>b <i>c</i> d</i> e</i></i>": "*a *b *c* d* e*",
+        '<a href="/x"><h2>Title</h2></a>': "## [Title](/x)",
+        'x<a href="/x"> <div><h2>One</h2>\n<p>two<br>three</p></div> </a><p>y</p>': "x\n\n## [One two three](/x)\n\ny",
+        '<a href="/x"></a><a href="/y"><p></p></a>': "[](/x)\n\n[](/y)",
+        "a<!-->b<!--->c<!-- d -->e": "a b c e",
+        "&copy2020 &notit; &notin;": "©2020 ¬it; ∉",
+        '<a href="?a&region&amp;b&copy=1">&regional</a>': "[®ional](?a&region&b&copy=1)",
+    }
+    assert evaluate(spark, markdown.html_markdown, list(expected)) == list(expected.values())
+
+
+def test_any_pattern_is_matched_in_any_column(spark, tables):
+    folder = tables(tags=[{"tag_id": 1, "tag_name": "a1 b22"}, {"tag_id": 2}])
+    assert tuples(jobs.pattern_matches(spark, folder, "tags", "tag_name", "[0-9]+")) == [(1, 0, "1"), (1, 1, "22")]

@@ -2,18 +2,25 @@
 
 import json
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
-from pressmark.functions import documents, sql_helpers, variants
+from pressmark.functions import documents, json_walk, sql_helpers, variants
 from pressmark.operators.charts import DEFAULT_CONFIG
 from pressmark.plans.browsing.jobs import format_json, json_rows
 from pressmark.plans.charts import jobs as chart_jobs
 from pressmark.plans.posts import jobs as post_jobs
+from pressmark.plans.search.jobs import search_pages_by_word
+from pressmark.plans.snapshots.jobs import validate_snapshot
 from tests.support import document_prose, evaluate, parse_json, read_rows, tuples, words_of
 from tests.test_text_and_urls import SLUGS
 
 VALID = ["null", " 1 ", '"x"', "[]", '\n{"a": [1.5e3, {"b": null}]}']
 INVALID = ["", " ", "{", '{"a":1} x', "1,2", "1]", "[1,]", "NaN", "01", "{'a':1}", '"a\tb"', "{} {}"]
+INVALID += ['1,"a":2', '1],"a":[2', '"\\x"']
 TYPED = ['{"a":"3"}', '{"a":3}', '{"a":3.0}', '{"a":true}', '{"a":null}', '{"A":3}', '{"a":[3]}', '{"a":3}}', None]
 BY_TYPE = {
     "string": ["3", None, None, None, None, None, None, None, None],
@@ -180,3 +187,51 @@ def test_each_broken_rule_is_named(spark, tables):
     wrong_types = [(1, rule) for rule in ("hasMapTab", "keywords", "originUrl", "type", "version")]
     expected = [*wrong_types, (2, "variableId"), (3, "dimensions"), (4, "config")]
     assert tuples(chart_jobs.validate_chart_configs(spark, folder)) == expected
+
+
+def nested(sections: int) -> str:
+    block = '{"type": "text", "spans": [{"text": "a forest", "url": "/deep"}]}'
+    return '{"body": [' + '{"type": "section", "blocks": [' * sections + block + "]}" * sections + "]}"
+
+
+def test_documents_of_any_depth_and_size_are_valid_and_searchable(spark, tables):
+    large = json.dumps({"body": [{"type": "image", "src": "x" * 21_000_000}, {"text": "forest"}]})
+    contents = {"deep": nested(600), "deeper": nested(20_000), "large": large, "cut": nested(20_000)[:-1]}
+    folder = tables(posts_gdocs=[{"gdoc_id": key, "published": True, "content_json": text} for key, text in contents.items()])
+    valid = [("deep",), ("deeper",), ("large",)]
+    assert tuples(search_pages_by_word(spark, folder), "gdoc_id") == valid
+    assert tuples(post_jobs.document_links(spark, folder), "gdoc_id") == valid
+    assert tuples(post_jobs.blocks_to_markdown(spark, folder).where("markdown LIKE '%forest%'"), "gdoc_id") == valid
+    assert tuples(validate_snapshot(spark, folder), "problem", "subject") == [("invalid_json", "cut")]
+
+
+def test_deep_json_is_flattened_and_formatted_but_typed_access_refuses_it_aloud(spark, tables):
+    assert len(evaluate(spark, documents.leaves, [nested(600)])[0]) == 603
+    formatted = format_json(spark, tables(sources=[{"source_id": 1, "description": nested(600)}])).first()
+    assert formatted.is_valid and "".join(formatted.pretty.split()) == "".join(nested(600).split())
+    assert evaluate(spark, lambda text: variants.parse(text).isNull(), [nested(600)[:-1]]) == [True]
+    with pytest.raises(SparkRuntimeException, match="too deep or too large"):
+        evaluate(spark, variants.parse, [nested(600)])
+
+
+@given(st.lists(st.sampled_from([*"[]{},: 1\"", '"a"', '"a":', "null", "[1]", '{"b":2}']), max_size=9).map("".join))
+def test_the_parser_without_recursion_agrees_with_the_standard_one(text):
+    # An escaped surrogate pair sends a text to that parser, however shallow it is.
+    wrapped = f'["\\ud83c\\udf32", {text}]'
+    found = json_walk.map_documents(json.dumps, pa.array([wrapped]), pa.string())[0].as_py()
+    assert parse_json(found) == parse_json(wrapped)
+
+
+def test_markdown_keeps_all_texts_of_a_block_and_one_line_per_item(spark):
+    body = [
+        {"type": "text", "text": "own", "spans": [{"text": "a", "spans": [{"text": "nested"}]}, {"text": "!"}]},
+        {"type": "list", "items": [{"text": "one", "note": {"text": "more"}, "items": [{"text": "two"}]}]},
+        {"type": "heading", "level": 8, "text": "Low"},
+    ]
+    found = evaluate(spark, documents.blocks_markdown, [json.dumps({"body": body})])
+    assert found == ["own a nested!\n\n- one more\n- two\n\n######## Low"]
+
+
+def test_a_pattern_without_a_group_captures_its_whole_match(spark):
+    patterns = {"[0-9]+": "1", r"a\(1": "a(1", "[(]1": "(1", "(?:a).": "a(", "a.(1)": "1", "(?<n>a).": "a", None: None}
+    assert call_helper(spark, "pattern_capture('a(1', value)", list(patterns)) == list(patterns.values())
