@@ -44,11 +44,16 @@ def obsolete_versions(spark: SparkSession, folder: str, keep: int) -> DataFrame:
     return spark.createDataFrame([(path,) for path in found], "folder string")
 
 
-def import_sqlite_table(spark: SparkSession, folder: str, table: str, output: str | None = None) -> DataFrame:
-    """Store a table from all SQLite files in a folder with its declared types; misfit cells become null."""
+def import_sqlite_table(
+    spark: SparkSession, folder: str, table: str, output: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """Store a table from all SQLite files in a folder with its declared types; misfit cells become null.
+
+    Files on remote storage are first copied to ``staging``, a folder that every executor mounts.
+    """
     source = Folder(spark, folder)
     files = [f"{source.uri}/{name}" for name in source.names() if name.endswith(SQLITE_SUFFIXES)]
-    return sqlite.import_sqlite(spark, files, ALL_TABLES[table], output).rows
+    return sqlite.import_sqlite(spark, files, ALL_TABLES[table], output, staging=staging).rows
 
 
 def copy_upstream_table(

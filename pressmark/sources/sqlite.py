@@ -1,17 +1,19 @@
 """Importing a table from many SQLite files in parallel.
 
-Files on storage that every executor mounts are read in ranges of rows, whatever their size. SQLite
-cannot open a file on HDFS or an object store, so each of those is loaded whole by one task, which
-Spark allows up to 2 GB. Either way no lock, journal or byte is written.
+Files are read in ranges of rows, whatever their size. SQLite cannot open a file on HDFS or an object
+store, so tasks first copy such a file, block by block, to a folder that every executor mounts. No lock,
+journal or byte is written beside the originals.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote, urlparse
 
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.catalog import TableSpec
+from pressmark.errors import IntegrityError
 from pressmark.functions.columns import named, quoted
-from pressmark.session import ship_with_tasks
+from pressmark.session import concurrently, ship_with_tasks
 from pressmark.sources.drift import from_text
+from pressmark.sources.files import Folder, TemporaryFolder
 from pressmark.sources.tables import store
 
 ship_with_tasks(__name__)
@@ -32,8 +36,10 @@ log = logging.getLogger(__name__)
 ROWS_PER_TASK = 500_000
 ROWS_PER_BATCH = 2_000
 FIRST_ROW_ID = -(2**63)
-# The file header's journal mode. A database in memory cannot use the other mode, write-ahead logging.
-JOURNAL_MODE_BYTES, ROLLBACK_JOURNAL = slice(18, 20), b"\x01\x01"
+# The largest size of a page. A file holds a whole number of pages, whose size is a power of two.
+MAX_PAGE_BYTES = 2**16
+# Side files with changes that the main file does not have yet, or has only half.
+SIDE_FILES = ("-wal", "-journal")
 
 
 class Imported(NamedTuple):
@@ -81,28 +87,58 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], select: str, names: list[str
                 yield from _fetch(database.execute(select, (part["start"],)), names)
 
 
-def _read_images(batches: Iterator[pa.RecordBatch], select: str, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch["content"]:
-            image = bytearray(content.as_buffer())
-            image[JOURNAL_MODE_BYTES] = ROLLBACK_JOURNAL
-            with _connect(":memory:") as database:
-                database.deserialize(image)
-                yield from _fetch(database.execute(select), names)
+def _is_mounted(path: str) -> bool:
+    return urlparse(path).scheme in ("", "file")
+
+
+def _write_blocks(blocks: Iterator[tuple[int, bytes]], path: str) -> None:
+    """Write numbered blocks into their places. Each task writes its own, and a retry writes the same again."""
+    with open(path, "r+b") as file:
+        for number, block in blocks:
+            file.seek(number * len(block))
+            file.write(block)
+
+
+def _staged(spark: SparkSession, path: str, staging: str | None) -> str:
+    """A copy of a remote file under the mounted folder ``staging``, made by one task per input split."""
+    folder = TemporaryFolder(spark, staging) if staging else scratch.temporary_folder(spark)
+    if not _is_mounted(folder.uri):
+        raise ValueError(f"to import {path}, name a staging folder that every executor mounts")
+    copy = f"{folder.uri.removeprefix('file:')}/copy.db"
+    Path(copy).touch()
+    block_bytes = math.gcd(Folder(spark, path).size(), MAX_PAGE_BYTES)
+    blocks = spark.sparkContext.newAPIHadoopFile(
+        path,
+        "org.apache.spark.input.FixedLengthBinaryInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.BytesWritable",
+        conf={"org.apache.spark.input.FixedLengthBinaryInputFormat.recordLength": str(block_bytes)},
+    )
+    blocks.foreachPartition(partial(_write_blocks, path=copy))
+    return copy
 
 
 def read_cells(
-    spark: SparkSession, files: Sequence[str], spec: TableSpec, rows_per_task: int = ROWS_PER_TASK
+    spark: SparkSession,
+    files: Sequence[str],
+    spec: TableSpec,
+    rows_per_task: int = ROWS_PER_TASK,
+    staging: str | None = None,
 ) -> DataFrame:
-    """The declared columns of a table in all the files, each cell as the bytes of its text."""
+    """The declared columns of a table in all the files, each cell as the bytes of its text.
+
+    Remote files are staged under ``staging``, by default the shared folder. A file with changes in a write-ahead
+    log or a journal is refused, since reading it alone would lose rows.
+    """
     if not files:
         raise ValueError("there is no SQLite file to import")
     table, names = quoted(spec.name), list(spec.columns)
     select = f"SELECT {', '.join(map(quoted, names))} FROM {table}"
     cells = ", ".join(f"{quoted(name)} binary" for name in names)
-    if any(urlparse(path).scheme not in ("", "file") for path in files):
-        images = spark.read.format("binaryFile").load(list(files)).select("content")
-        return images.mapInArrow(partial(_read_images, select=select, names=names), cells)
+    for side_file in (path + suffix for path in files for suffix in SIDE_FILES):
+        if Folder(spark, side_file if urlparse(side_file).scheme else f"file:{Path(side_file).absolute()}").size():
+            raise IntegrityError(f"{side_file} is not empty; checkpoint and close the database before importing it")
+    files = concurrently(spark, lambda path: path if _is_mounted(path) else _staged(spark, path, staging), files)
 
     paths = spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
     starts = paths.mapInArrow(partial(_range_starts, table=table, size=rows_per_task), "path string, start bigint")
@@ -117,6 +153,7 @@ def import_sqlite(
     spec: TableSpec,
     output: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    staging: str | None = None,
 ) -> Imported:
     """Store a table from SQLite files with its declared types.
 
@@ -126,7 +163,7 @@ def import_sqlite(
     typed = {name: from_text(F.try_validate_utf8(quoted(name)), sql_type) for name, sql_type in spec.columns.items()}
     lost = {name: F.count_if(F.isnotnull(quoted(name)) & value.isNull()) for name, value in typed.items()}
     misfits = Observation()
-    cells = read_cells(spark, files, spec, rows_per_task).observe(misfits, *named(lost))
+    cells = read_cells(spark, files, spec, rows_per_task, staging).observe(misfits, *named(lost))
     stored = store(cells.select(*named(typed)), spec.name, output)
     log.info("cells of %s that did not fit their column: %s", spec.name, misfits.get)
     return Imported(stored, misfits.get)

@@ -146,11 +146,28 @@ def test_an_export_that_would_lose_rows_is_refused(spark, tables):
         export_rows(spark, tables(posts=[{"post_id": 1}]), "posts", ["slug"], ["csv"])
 
 
+def test_a_database_with_rows_in_its_write_ahead_log_is_refused(spark, tmp_path):
+    with closing(sqlite3.connect(write_sqlite(tmp_path / "open.db", [(1, "a", 1, None)]))) as database:
+        database.executescript("PRAGMA journal_mode = WAL; INSERT INTO datasets (dataset_id) VALUES (2)")
+        with pytest.raises(IntegrityError, match="open.db-wal"):
+            jobs.import_sqlite_table(spark, str(tmp_path), "datasets")
+    assert tuples(jobs.import_sqlite_table(spark, str(tmp_path), "datasets"), "dataset_id") == [(1,), (2,)]
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(IntegrityError):
+        exports.write_export(spark.range(1), "json", str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_second_export_replaces_the_first_and_other_programs_can_read_it(spark, tmp_path):
-    exports.write_export(spark.createDataFrame([(1, "old")], "id int, note string"), "csv", str(tmp_path))
+    folder = tmp_path / "csv"
+    exports.write_export(spark.createDataFrame([(1, "old")], "id int, note string"), "csv", str(folder))
     rows = spark.createDataFrame([(2, 'say "hi",\r\n\\')], "id int, note string").coalesce(1)
-    folder = exports.write_export(rows, "csv", str(tmp_path))
-    assert tuples(exports.read_export(spark, "csv", str(tmp_path), rows.schema)) == tuples(rows)
-    (path,) = Path(folder.removeprefix("file:")).glob("*.csv")
+    exports.write_export(rows, "csv", str(folder))
+    assert tuples(exports.read_export(spark, "csv", str(folder), rows.schema)) == tuples(rows)
+    (path,) = folder.rglob("*.csv")
+    assert path.parent == folder
     with path.open(newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == [["id", "note"], ["2", 'say "hi",\r\n\\']]
