@@ -21,9 +21,6 @@ from pressmark.operators.joins import balanced_join, salted_join
 UNIT = 1_000_000
 # A word that every text has. Its counts are the sizes of the labels.
 EVERY_TEXT = ""
-# A word is used if the G statistic of its counts exceeds a base plus a penalty per label it occurs with.
-BASE_EVIDENCE = 16
-EVIDENCE_PER_LABEL = 3
 
 
 def distinct_words(*texts: ColumnOrName) -> Column:
@@ -48,12 +45,16 @@ class WordClassifier:
     n_examples: int
 
     @classmethod
-    def train(cls, examples: DataFrame, smoothing: float) -> WordClassifier:
+    def train(
+        cls, examples: DataFrame, smoothing: float, min_evidence: float = 16, evidence_per_label: float = 3
+    ) -> WordClassifier:
         """Learn from rows of (words, label). A text with several labels appears once with each.
 
         Each word's counts are padded with ``smoothing`` occurrences, spread over the labels like
         all words together. A label that never had the word then gets weight 0 and needs no row.
-        Words whose spread could be chance are left out, for together they would drown the rest.
+        Words whose spread could be chance are left out, for together they would drown the rest: the
+        G statistic of a word's counts must exceed ``min_evidence``, plus ``evidence_per_label`` for each
+        label that it occurs with. With both at 0, every word is used that tells anything at all.
         """
         is_word = F.col("word") != EVERY_TEXT
         sizes = {"n_words": F.sum(F.when(is_word, F.col("n"))), "n_texts": F.sum(F.when(~is_word, F.col("n")))}
@@ -68,33 +69,35 @@ class WordClassifier:
         word, n, share = Window.partitionBy("word"), F.col("n"), F.col("share")
         n_word = F.sum(n).over(word)
         measures = {
-            "surprise": _in_units(2 * n * F.log(n / (n_word * share)) - EVIDENCE_PER_LABEL),
+            "surprise": _in_units(2 * n * F.log(n / (n_word * share)) - evidence_per_label),
             "weight": _in_units(F.log1p(n / (smoothing * share))),
         }
         weights = (
             balanced_join(pairs.where(is_word), labels, "label")
             .withColumns(measures)
             .withColumn("evidence", F.sum("surprise").over(word))
-            .where(F.col("evidence") > BASE_EVIDENCE * UNIT)
+            .where(F.col("evidence") > min_evidence * UNIT)
             .select("word", "label", "prior", "weight")
         )
         return cls(labels.select("label", "prior"), weights, totals["n_texts"] or 0)
 
-    def rank_labels(self, texts: DataFrame, key: Sequence[str], count: int, rivals: int = 8) -> DataFrame:
+    def rank_labels(self, texts: DataFrame, key: Sequence[str], count: int) -> DataFrame:
         """The key with rank, label and score for the ``count`` likeliest labels of each row of (key, words).
 
         Words only ever add to a label's prior. So the best labels are among those that the text's
         words speak for and the commonest ones, and no other label needs scoring. The score is a
-        label's probability among those, which include at least ``rivals`` common labels.
+        label's probability among all labels, in which the others take part with the rest of the priors.
         """
-        commonest = self.priors.orderBy(F.desc("prior"), "label").limit(max(count, rivals))
+        commonest = self.priors.orderBy(F.desc("prior"), "label").limit(count)
         model = self.weights.union(commonest.select(F.lit(EVERY_TEXT), "label", "prior", F.lit(0)))
         support = salted_join(texts.select(*key, _each_word()), model, "word").groupBy(*key, "label")
-        support = support.agg((F.max("prior") + F.sum("weight")).alias("support"))
+        support = support.agg((F.max("prior") + F.sum("weight")).alias("support"), F.max("prior").alias("prior"))
 
         order = Window.partitionBy(*key).orderBy(F.desc("support"), "label")
-        odds = F.exp((F.col("support") - F.first("support").over(order)) / UNIT)
-        ranked = support.withColumns({"rank": F.row_number().over(order), "odds": odds})
         whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        scored = ranked.select(*key, "rank", "label", (F.col("odds") / F.sum("odds").over(whole)).alias("score"))
+        ranked = support.withColumns({"rank": F.row_number().over(order), "best": F.first("support").over(order)})
+        odds = F.exp((F.col("support") - F.col("best")) / UNIT)
+        other_priors = F.greatest(1 - F.sum(F.exp(F.col("prior") / UNIT)).over(whole), F.lit(0.0))
+        all_odds = F.sum(odds).over(whole) + other_priors * F.exp(-F.col("best") / UNIT)
+        scored = ranked.select(*key, "rank", "label", (odds / all_odds).alias("score"))
         return scored.where(F.col("rank") <= count)

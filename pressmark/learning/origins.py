@@ -1,18 +1,18 @@
 """Guessing which page a chart belongs to, from the charts whose page is known.
 
-A *clue* is something a chart has: a variable, a keyword, a word of its slug or title, or the first
-word of its origin's address. Each clue points at one page, and a chart follows its most telling clue
+A *clue* is something a chart has: a variable, a keyword, or a word of its slug, its title or
+its origin's address. Each clue points at one page, and a chart follows its most telling clue
 (a decision list, after Yarowsky, ACL 1994). Charts are never paired with pages, so the work is linear.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark import scratch
-from pressmark.functions import variants
-from pressmark.functions.columns import literals
+from pressmark.functions import text, variants
+from pressmark.functions.columns import let, literals
 from pressmark.learning.classifier import distinct_words
 from pressmark.operators.joins import balanced_join, stack
 
@@ -24,20 +24,25 @@ POPULARITY = "popularity"
 MAX_DOUBT = 1000.0
 
 
-def _clues(charts: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns with (basis, clue), for charts whose config is parsed."""
+def clue_lists() -> Column:
+    """A chart's ``clues``, as one list per basis, from its parsed config, its slug and title and its origin."""
     dimensions, keywords = variants.array_at("config", "$.dimensions"), variants.array_at("config", "$.keywords")
     kinds = {
         "variable": F.transform(dimensions, lambda item: variants.integer_at(item, "$.variableId").cast("string")),
         "keyword": F.transform(keywords, lambda item: F.lower(variants.string_at(item))),
         "slug_word": distinct_words("slug"),
         "title_word": distinct_words("title", variants.string_at("config", "$.subtitle")),
-        "address_start": F.slice(distinct_words("origin_slug"), 1, 1),
+        "address_word": distinct_words("origin_slug"),
         PAGE_WORD: distinct_words("slug", "title"),
         POPULARITY: F.array(F.lit("")),
     }
     groups = (F.struct(F.lit(kind).alias("basis"), values.alias("values")) for kind, values in kinds.items())
-    grouped = charts.select(*keep, F.inline(F.array(*groups)))
+    return F.array(*groups).alias("clues")
+
+
+def _clues(charts: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns with (basis, clue), for charts that have their :func:`clue_lists`."""
+    grouped = charts.select(*keep, F.inline("clues"))
     return grouped.select(*keep, "basis", F.explode(F.array_distinct(F.array_compact("values"))).alias("clue"))
 
 
@@ -60,7 +65,7 @@ def _shared_clues(votes: DataFrame, favourite: str | None, favourite_share: floa
     )
     beats_favourite = -F.col("best.against") > F.col("n_favourite") + F.col("doubt") * favourite_share
     return (
-        balanced_join(tallies, doubts, "basis")
+        tallies.join(F.broadcast(doubts), "basis")
         .where(beats_favourite | (F.col("best.slug") == favourite))
         .selectExpr(*CLUE, "best.slug AS suggested_slug", "-best.against / (n_charts + doubt) AS confidence")
     )
@@ -125,6 +130,26 @@ def address_suggestions(charts: DataFrame, live_slugs: DataFrame, redirect_ends:
     return stack(rows.select("*", *literals(basis=basis, confidence=1.0, gain=1.0)) for basis, rows in found.items())
 
 
+def _wordings(slug: str) -> Column:
+    """The words of an address, and the words less each one in turn if two or more remain, as (left_out, clue)."""
+
+    def wordings(words: Column) -> Column:
+        shortened = F.transform(words, lambda _, gap: F.array_join(F.filter(words, lambda _, place: place != gap), " "))
+        return F.array_prepend(F.filter(shortened, lambda _: F.size(words) > 2), F.array_join(words, " "))
+
+    return F.posexplode(let(text.words(slug), wordings)).alias("left_out", "clue")
+
+
+def rewording_suggestions(charts: DataFrame, live_slugs: DataFrame) -> DataFrame:
+    """Suggest the page whose slug is the dead address with one word added, dropped or changed, if only one is."""
+    pages = live_slugs.select("slug", _wordings("slug")).where("clue != ''").groupBy("clue")
+    pages = pages.agg(F.min("slug").alias("suggested_slug"), F.max("slug").alias("last"), F.min("left_out").alias("gap"))
+    found = balanced_join(charts.select("chart_id", _wordings("origin_slug")), pages.where("suggested_slug = last"), "clue")
+    confidence = 0.9 - 0.2 * (F.sign("left_out") + F.sign("gap"))
+    rated = found.select("chart_id", "clue", "suggested_slug", *literals(basis="reworded"), confidence.alias("confidence"))
+    return rated.withColumn("gain", F.col("confidence"))
+
+
 def best_suggestions(*suggestions: DataFrame) -> DataFrame:
     """(chart_id, suggested_slug, confidence, basis, clue) of the suggestion with the most gain for each chart."""
     best = F.max(F.struct("gain", "confidence", *CLUE, "suggested_slug")).alias("best")

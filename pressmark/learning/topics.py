@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressmark import scratch
-from pressmark.operators.joins import balanced_join
 
-# Words in a smaller share of the texts are too rare to mark a topic.
-MIN_TEXT_SHARE = 0.01
-# Words are hashed into this many features, so no vocabulary has to be gathered or cut.
-FEATURES = 2**13
-MAX_PASSES = 10
+# Words are hashed into this many times as many features as there are words, so that few share one.
+FEATURES_PER_WORD = 4
+# K-means ends once no centre moves by more than this cosine distance, however many passes that takes.
+SETTLED = 1e-3
 TOP_WORDS = 5
 SEED = 7
 
 
-def _assign(counted: DataFrame, n_worded: int, topics: int) -> DataFrame:
-    """The rows of ``counted`` that have words, with their ``topic``."""
-    worded = counted.where("size(words) > 0")
-    if not n_worded:
-        return worded.withColumn("topic", F.lit(0))
-    weighting = IDF(inputCol="counts", outputCol="features", minDocFreq=int(MIN_TEXT_SHARE * n_worded))
-    vectors = weighting.fit(counted).transform(worded)
-    means = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=MAX_PASSES, tol=0.01, predictionCol="topic")
-    return means.fit(vectors).transform(vectors)
+def _assign(worded: DataFrame, topics: int, features: int) -> DataFrame:
+    """Add the ``topic`` to rows that have words. Every word counts, however rare."""
+    # Cosine distance is undefined for a vector of zeros. So every text also gets an empty word, and one
+    # row without it keeps that word's weight just above zero.
+    terms = worded.withColumn("terms", F.array_append("words", ""))
+    blank = worded.sparkSession.range(1, numPartitions=1).select(F.array().alias("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=features)
+    weighting = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(terms.select("terms").union(blank)))
+    vectors = weighting.transform(hashing.transform(terms))
+    means = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=2**31 - 1, tol=SETTLED, predictionCol="topic")
+    return means.fit(vectors).transform(vectors).select(*worded.columns, "topic")
 
 
 def _top_words(assigned: DataFrame) -> DataFrame:
@@ -41,15 +41,17 @@ def _top_words(assigned: DataFrame) -> DataFrame:
     return best.groupBy("topic").agg(F.array_join(ranked_words, " ").alias("top_words"))
 
 
-def cluster_topics(texts: DataFrame, key: str, topics: int) -> DataFrame:
-    """(key, topic, top_words) for each row of (key, words); both are null for a text without words."""
-    # Cosine distance is undefined for a vector of zeros. So every text also gets an empty word, and one
-    # row without it keeps that word's weight just above zero.
-    blank = texts.sparkSession.range(1, numPartitions=1).select(F.array().alias("terms"))
-    corpus = texts.withColumn("terms", F.array_append("words", "")).unionByName(blank, allowMissingColumns=True)
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=FEATURES).transform(corpus).drop("terms")
-    counted, found = scratch.materialize_measured(counted, worded=F.expr("count_if(size(words) > 0)"))
-
-    assigned = _assign(counted, found["worded"], topics)
-    described = balanced_join(assigned, _top_words(assigned), "topic").select(key, "topic", "top_words")
-    return described.unionByName(counted.where("size(words) = 0").select(key), allowMissingColumns=True)
+def cluster_topics(texts: DataFrame, key: str, topics: int, max_features: int = 2**21) -> DataFrame:
+    """(key, topic, top_words) for each row of (key, words); both are null for a text without words.
+
+    The number of features follows the vocabulary up to ``max_features``, which bounds the centres that every
+    task holds. Beyond that, more words share a feature; none is dropped.
+    """
+    texts = scratch.materialize(texts)
+    worded = texts.where("size(words) > 0")
+    vocabulary = worded.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    features = min(max(FEATURES_PER_WORD * vocabulary, 1024), max_features)
+    assigned = scratch.materialize(_assign(worded, topics, features)) if vocabulary else worded.withColumn("topic", F.lit(0))
+    described = assigned.select(key, "topic").join(F.broadcast(_top_words(assigned)), "topic")
+    blank = texts.where("size(words) = 0").select(key)
+    return described.select(key, "topic", "top_words").unionByName(blank, allowMissingColumns=True)

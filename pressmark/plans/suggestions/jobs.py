@@ -5,6 +5,8 @@ The newest items are held out of training and get suggestions too, so every run
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from pressmark.operators import charts, posts, redirects, tagging
 from pressmark.operators.joins import balanced_join, flag_matches
 from pressmark.operators.posts import POST_KEY
 from pressmark.plans import derived
+from pressmark.session import concurrently
 from pressmark.sources.tables import Database
 
 
@@ -73,14 +76,20 @@ def suggest_origin_posts(spark: SparkSession, folder: str) -> DataFrame:
     only if there is nothing to go by, as when no chart has a working origin.
     """
     db = Database(spark, folder)
-    live = derived.live_slugs(db)
-    known = charts.with_origin_state(db.for_parsing("charts"), live, db.site)
-    known = scratch.materialize(known.select("chart_id", "slug", "title", "config", "origin_slug", "is_live"))
-    ends = redirects.post_redirect_ends(db["slug_redirects"], live)
-    triaged = redirects.triage_origins(known.where("NOT is_live"), ends.where(F.col("hops") <= redirects.MAX_HOPS))
-    dead = triaged.where("status = 'dead'")
-    clues = origins.learn_clues(known.where("is_live"), derived.table(db, "posts_unified"))
+    live = scratch.materialize(derived.live_slugs(db))
+
+    def learn() -> tuple[DataFrame, DataFrame]:
+        known = charts.with_origin_state(db.for_parsing("charts"), live, db.site)
+        known = scratch.materialize(known.select("chart_id", "origin_slug", "is_live", origins.clue_lists()))
+        return known.where("NOT is_live"), origins.learn_clues(known.where("is_live"), derived.table(db, "posts_unified"))
+
+    steps = learn, partial(redirects.post_redirect_ends, db["slug_redirects"], live)
+    (broken, clues), ends = concurrently(spark, lambda step: step(), steps)
+    triaged = redirects.triage_origins(broken, ends.where(F.col("hops") <= redirects.MAX_HOPS))
+    dead = scratch.materialize(triaged.where("status = 'dead'"))
     best = origins.best_suggestions(
-        origins.address_suggestions(dead, live, ends), origins.clue_suggestions(dead, clues)
+        origins.address_suggestions(dead, live, ends),
+        origins.rewording_suggestions(dead, live),
+        origins.clue_suggestions(dead, clues),
     )
     return dead.select("chart_id", "origin_slug").join(best, "chart_id", "left")

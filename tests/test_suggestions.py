@@ -5,9 +5,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pytest
+
+from pressmark.learning.classifier import WordClassifier
 from pressmark.plans.links.jobs import related_charts
 from pressmark.plans.suggestions import jobs
-from tests.support import html_prose, read_rows, settings, tuples, words_of
+from pressmark.session import settings
+from tests.support import html_prose, read_rows, tuples, words_of
 
 
 def tags_by(folder: str, column: str) -> dict[int, set[int]]:
@@ -141,3 +145,36 @@ def test_hidden_origins_are_recovered_at_least_as_often_as_by_the_most_popular_p
     folder = tables(charts=charts, **{name: read_rows(medium, name) for name in ("posts", "posts_gdocs")})
     suggested = dict(tuples(jobs.suggest_origin_posts(spark, folder), "chart_id", "suggested_slug"))
     assert sum(suggested[chart] == page for chart, page in hidden.items()) >= max(Counter(hidden.values()).values())
+
+
+def test_origins_that_were_renamed_are_recovered_far_more_often_than_by_the_most_popular_page(spark, medium, tables):
+    """Each hidden origin gets a made-up dead address: its true slug with one word added, dropped or changed."""
+    chance, truth = random.Random(7), dict(tuples(related_charts(spark, medium), "chart_id", "post_slug"))
+    hidden = {chart: truth[chart] for chart in chance.sample(sorted(truth), len(truth) // 4)}
+    charts = read_rows(medium, "charts")
+    for chart in charts:
+        if chart["chart_id"] in hidden:
+            words = hidden[chart["chart_id"]].split("-")
+            place = chance.randrange(len(words))
+            words[place : place + 1] = chance.choice([[], ["former"], [words[place], "2019"]])
+            chart["config"] = json.dumps(json.loads(chart["config"]) | {"originUrl": "/" + "-".join(words)})
+    folder = tables(charts=charts, **{name: read_rows(medium, name) for name in ("posts", "posts_gdocs")})
+    suggested = dict(tuples(jobs.suggest_origin_posts(spark, folder), "chart_id", "suggested_slug"))
+    hits = sum(suggested.get(chart) == page for chart, page in hidden.items())
+    assert hits > 0.8 * len(hidden) > 4 * max(Counter(hidden.values()).values())
+
+
+def test_scores_are_probabilities_among_all_labels(spark):
+    examples = spark.createDataFrame([([], label) for label in range(20)], "words array<string>, label int")
+    texts = spark.createDataFrame([(1, ["unknown"])], "id int, words array<string>")
+    ranked = WordClassifier.train(examples, smoothing=1).rank_labels(texts, ["id"], 2)
+    assert [row.score for row in ranked.collect()] == pytest.approx([1 / 20, 1 / 20], rel=1e-4)
+
+
+def test_topics_that_only_rare_words_mark_are_found(spark, tables):
+    """Each of two subjects has 2000 words, of which a post uses 20, so a word is in one post of 200."""
+    chance = random.Random(8)
+    titles = [" ".join(f"s{key % 2}w{word}" for word in chance.sample(range(2000), 20)) for key in range(6000)]
+    folder = tables(posts=[{"post_id": key, "title": title} for key, title in enumerate(titles)])
+    found = Counter((key % 2, topic) for key, topic in tuples(jobs.cluster_post_topics(spark, folder, 2), "post_id", "topic"))
+    assert max(found[0, 0] + found[1, 1], found[0, 1] + found[1, 0]) > 0.95 * len(titles)
