@@ -14,7 +14,6 @@ from pressmark.operators.joins import stack
 from pressmark.session import concurrently
 
 FACET_SIZE = 30
-PROBE_ROWS = 2000
 SKETCH_MERGERS = 512
 
 
@@ -87,9 +86,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
 
 def _possible_facets(rows: DataFrame, max_values: int) -> list[str]:
-    """The columns that a short probe does not already prove to have too many values."""
-    distinct = (f"size(collect_set(IF({name} IS NULL, NULL, hash({name}))))" for name in map(quoted, rows.columns))
-    seen = rows.limit(PROBE_ROWS).selectExpr(*distinct).first()
+    """The columns that a sketch of all rows does not prove to have too many values.
+
+    Each value sets one bit of a small bitmap, so a column has at least as many values as bits set. A task sends
+    only its bitmaps, and the order of the rows makes no difference.
+    """
+    words = max_values // 16 + 1
+
+    def bits_set(name: str) -> str:
+        slot = f"IF({name} IS NULL, NULL, pmod(xxhash64({name}), {64 * words}))"
+        marks = (f"IF({slot} DIV 64 = {word}, shiftleft(1L, int({slot})), 0)" for word in range(words))
+        return " + ".join(f"nvl(bit_count(bit_or({mark})), 0)" for mark in marks)
+
+    seen = rows.selectExpr(*(bits_set(quoted(name)) for name in rows.columns)).first()
     return [name for name, n_seen in zip(rows.columns, seen) if n_seen <= max_values]
 
 
@@ -97,7 +106,7 @@ def suggested_facets(tables: Mapping[str, DataFrame], max_values: int = FACET_SI
     """(table_name, column_name, n_distinct, n_filled) for the columns worth offering as facets.
 
     Such a column has 2 to ``max_values`` values, at least one of them repeated. The answer is exact:
-    the probe only rules out columns that cannot qualify, which spares reading ids and long texts,
+    the sketch only rules out columns that cannot qualify, which spares shuffling ids and long texts,
     and all other columns are counted over every row.
     """
     spark = next(iter(tables.values())).sparkSession

@@ -8,13 +8,15 @@ the state is written to the shared folder, and the same pass measures whether to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.operators.joins import balanced_condition, balanced_join, materialize_side, stack
+from pressmark.functions.columns import named
+from pressmark.operators.joins import balanced_condition, materialize_side, stack
 from pressmark.scratch import materialize, materialize_measured
 
 STEPS_PER_PASS = 8
@@ -22,25 +24,16 @@ JUMPS_PER_PASS = 5
 RESCALED_PASSES = 8
 
 
-def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, n_in, n_out) for each node, isolated ones included."""
-    ends = edges.selectExpr(
-        "inline(array((source AS node, 0 AS n_in, 1 AS n_out), (target AS node, 1 AS n_in, 0 AS n_out)))"
-    )
-    every = ends.union(nodes.selectExpr("node", "0", "0"))
-    return every.groupBy("node").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
-
-
 def _fixed_links(links: DataFrame) -> DataFrame:
     """Store the links that every step joins. If they measure small, one broadcast serves a whole pass."""
     links, is_small = materialize_side(links)
     return F.broadcast(links) if is_small else links
 
 
-def _advance(state: DataFrame, links: DataFrame, *updates: Column) -> DataFrame:
+def _advance(state: DataFrame, links: DataFrame, *updates: Column, steps: int = STEPS_PER_PASS) -> DataFrame:
     """Plan one pass: in each step, every ``node`` sends its state along its links to be aggregated."""
     along, receiver = balanced_condition({"node": "source"}), F.expr("target AS node")
-    for _ in range(STEPS_PER_PASS):
+    for _ in range(steps):
         state = state.join(links, along).groupBy(receiver).agg(*updates)
     return state
 
@@ -59,33 +52,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     ``score = 1 + damping * inflow``, so no step needs a sum over the dead ends. Once no score
     moves by more than some small amount in a step, none is off by more than that share of itself.
     After each of the first passes all scores are rescaled, which removes the slowest part of the error.
+    The links are stored once, and the degrees travel with the scores. Each pass takes as many steps as the
+    measured rate of convergence says are left, within the size of one plan.
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and less than 1")
-    edges = materialize(edges.select("source", "target"))
-    sized = degrees(nodes, edges)
-    shares = balanced_join(edges, sized.selectExpr("node AS source", "n_out"), "source")
-    # A link of share 0 from each node to itself keeps the node, and its last score, in every step.
-    stays = nodes.selectExpr("node AS source", "node AS target", "0 AS share")
-    links = _fixed_links(shares.selectExpr("source", "target", "1 / n_out AS share").union(stays))
-
-    score = 1 + damping * F.expr("sum(score * share)")
-    updates = score.alias("score"), (score - F.expr("sum(IF(share = 0, score, 0))")).alias("move")
+    # A link from each node to itself passes on no score, but keeps the node and what is known of it in every step.
+    stays = nodes.selectExpr("node AS source", "node AS target")
+    links, is_small = materialize_side(edges.select("source", "target").union(stays))
+    ends = links.selectExpr(
+        "inline(array((source AS node, 0 AS n_in, 1 AS n_out), (target AS node, 1 AS n_in, 0 AS n_out)))"
+    )
+    ranks = ends.groupBy("node").agg(F.expr("sum(n_in) - 1 AS n_in"), F.expr("sum(n_out) - 1 AS n_out"))
+    ranks = ranks.withColumns({"score": F.lit(1.0), "move": F.lit(0.0)})
+
+    def own(name: str) -> Column:
+        return F.expr(f"max(IF(source = target, {name}, NULL))")
+
+    score = 1 + damping * F.expr("sum(IF(source = target, 0, score / n_out))")
+    updates = {"n_in": own("n_in"), "n_out": own("n_out"), "score": score, "move": score - own("score")}
+    updates = named(updates | {"earlier_move": own("move")})
     measures = {
         "nodes": F.count("*"),
         "total": F.sum("score"),
         "drift": F.sum("move"),
         "largest_move": F.max(F.abs("move")),
+        "rate": F.try_divide(F.sum(F.abs("move")), F.sum(F.abs("earlier_move"))),
     }
-    ranks = links.where("share = 0").selectExpr("target AS node", "1D AS score")
+    # Dividing by the total, which has an error of its own, can double a score's error.
+    allowed_move, steps = tolerance / (2 + tolerance), STEPS_PER_PASS
     for finished_passes in count(1):
-        ranks, last = materialize_measured(_advance(ranks, links, *updates), **measures)
-        # Dividing by the total, which has an error of its own, can double a score's error.
-        if not last["nodes"] or last["largest_move"] <= tolerance / (2 + tolerance):
-            break
+        advanced = _advance(ranks, F.broadcast(links) if is_small else links, *updates, steps=steps)
+        ranks, last = materialize_measured(advanced, **measures)
+        if not last["nodes"] or last["largest_move"] <= allowed_move:
+            return ranks.select("node", "n_in", "n_out", (F.col("score") / last["total"]).alias("score"))
         if finished_passes <= RESCALED_PASSES:
             ranks = ranks.withColumn("score", F.col("score") * _steadying_factor(last))
-    return sized.join(ranks.select("node", (F.col("score") / last["total"]).alias("score")), "node")
+        rate = min(last["rate"] or damping, damping)
+        steps = min(STEPS_PER_PASS, 1 + math.ceil(math.log(allowed_move / last["largest_move"], rate)))
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pressmark.operators.components import components
 from pressmark.plans.charts.jobs import chart_families
 from pressmark.plans.links import jobs
 from pressmark.plans.plain_sql import plain_sql
-from tests.support import assert_matches_sql, duck, settings, tuples
+from pressmark.session import settings
+from tests.support import assert_matches_sql, duck, tuples
 
 # Keeps even a small graph spread over several tasks and away from broadcasts, as a large one would be.
 DISTRIBUTED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
