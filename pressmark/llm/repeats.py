@@ -8,7 +8,7 @@ read, and then:
    most of the text from being sorted and shuffled.
 2. Each shard builds the suffix array of the remaining text. Common prefixes show the repeats inside the shard,
    and only the first document's windows go on, so a passage that is everywhere leaves each shard once.
-3. The sorted suffixes are split by anchor, and each part is merged over all shards by binary search.
+3. The sorted suffixes are split by a second, shorter anchor, and each part is merged over all shards by binary search.
 4. The windows that lost return to their shards and are cut out.
 
 Hashes only decide where bytes are compared. Every cut rests on the bytes themselves.
@@ -29,22 +29,24 @@ from pyspark.sql.types import StructType
 from pressmark.functions.columns import quoted
 from pressmark.llm import arrays
 from pressmark.llm.parcels import Inbox, Stored, addresses_for, by_address, deal, deliver, in_blocks, in_place, parcel
-from pressmark.llm.suffix_array import MAX_BYTES, Run, common_prefixes, merge_keeping_first, suffix_array
+from pressmark.llm.suffix_array import MAX_BYTES, common_prefixes, merge_keeping_first, suffix_array
 
 RESULT = "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, pieces array<binary>"
+RUN_COLUMNS = ("text", "start", "count", "owner")
 LAST_ID = 2**63 - 1
 # Anchors are hashed this many bytes at a time, so that the work stays in the processor's cache.
 HASHED_AT_ONCE = 2**15
-SORTED_AT_ONCE = MAX_BYTES // 2
+SORTED_AT_ONCE = MAX_BYTES - 4 * HASHED_AT_ONCE
+# Long anchors are seldom shared by chance. Short ones change seldom, so that neighbouring windows travel together.
+SCREENING_WIDTH, ROUTING_WIDTH = 32, 14
 
 
-def _anchor_width(length: int) -> int:
-    return max(1, min(32, length * 2 // 3))
+def _anchor_width(length: int, most: int) -> int:
+    return max(1, min(most, length * 2 // 3))
 
 
-def _least_hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of every window."""
-    width = _anchor_width(length)
+def _least_hashes(text: np.ndarray, length: int, width: int) -> np.ndarray:
+    """For every window, the least hash among its strings of ``width`` bytes."""
     covered = min(8, width)
     hashes = arrays.eight_bytes(text) & np.uint64(256**covered - 1)
     while step := min(covered, width - covered):
@@ -55,14 +57,19 @@ def _least_hashes(text: np.ndarray, length: int) -> np.ndarray:
     return hashes[: len(text) - length + 1]
 
 
+def _anchors(text: np.ndarray, length: int, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The anchors of all windows, a slice at a time, each slice with its first position."""
+    for first in range(0, len(text) - length + 1, HASHED_AT_ONCE):
+        yield first, _least_hashes(text[first : first + HASHED_AT_ONCE + length - 1], length, _anchor_width(length, most))
+
+
 def _stretches(shard: SimpleNamespace, length: int) -> SimpleNamespace:
     """The stretches of consecutive windows that share a row and an anchor, and the distinct ``anchors``."""
     ends = np.cumsum(shard.sizes)
     opens_row = np.zeros(len(shard.text) + 1, bool)
     opens_row[ends] = True
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for first in range(0, len(shard.text) - length + 1, HASHED_AT_ONCE):
-        least = _least_hashes(shard.text[first : first + HASHED_AT_ONCE + length - 1], length)
+    for first, least in _anchors(shard.text, length, SCREENING_WIDTH):
         opens = np.flatnonzero(arrays.opens_run(least) | opens_row[first : first + len(least)])
         starts.append(first + opens)
         anchors.append(arrays.scrambled(least[opens]))
@@ -79,10 +86,17 @@ def _address(anchors: np.ndarray, addresses: int) -> np.ndarray:
     return anchors.astype(np.uint32) % np.uint32(addresses)
 
 
-def _excerpt(text: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that ascending windows cover, and where each window starts in them."""
-    own = np.minimum(np.diff(windows, append=windows[-1] + length), length)
-    return text[arrays.ranges(windows, own)], arrays.starts_of(own)
+def _excerpt(text: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that ascending stretches of windows cover, and where each stretch starts in them."""
+    own = np.minimum(np.diff(start, append=len(text)), count + length - 1)
+    return text[arrays.ranges(start, own)], arrays.starts_of(own)
+
+
+def _consecutive(windows: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the length of each stretch of consecutive windows, within any groups."""
+    opens = arrays.opens_run(windows - np.arange(len(windows)))
+    firsts = np.flatnonzero(opens if group is None else opens | arrays.opens_run(group))
+    return firsts, np.diff(firsts, append=len(windows))
 
 
 def _wrap_shard(address: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -111,6 +125,22 @@ def _mark_shared(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     yield parcel("tally", inbox.address, inbox.address, amount=shared.sum())
 
 
+def _rank_windows(text: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's place in the suffix array, and whether no lower owner has the same string."""
+    order = suffix_array(text)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    string = np.cumsum(common_prefixes(text, order, length) < length)[rank[offsets]]
+    first_owner = np.full(len(text) + 1, LAST_ID)
+    np.minimum.at(first_owner, string, owners)
+    return rank[offsets], owners == first_owner[string]
+
+
+def _losses(sender: int, shards: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    firsts, counts = _consecutive(windows, shards)
+    return deal("lost", shards[firsts], sender, start=windows[firsts], count=counts)
+
+
 def _sort_shard(inbox: Inbox, length: int, buckets: int, merges: int) -> Iterator[pa.RecordBatch]:
     """Find the repeats inside a shard, and send the other suspect windows on in suffix order."""
     if "shared" not in inbox:
@@ -119,52 +149,48 @@ def _sort_shard(inbox: Inbox, length: int, buckets: int, merges: int) -> Iterato
     found = _stretches(shard, length)
     suspect = inbox.answers("shared", _address(found.anchors, buckets)).shared[found.anchor]
     start, count = found.start[suspect], found.count[suspect]
-    owner, merge = shard.ids[found.row[suspect]], _address(found.anchors, merges)[found.anchor[suspect]]
+    owner = shard.ids[found.row[suspect]]
     covered = np.minimum(np.diff(start, append=len(shard.text)), count + length - 1)
 
     for part in arrays.slices_of_size(covered, SORTED_AT_ONCE):
         windows, owners = arrays.ranges(start[part], count[part]), np.repeat(owner[part], count[part])
-        text, offsets = _excerpt(shard.text, windows, length)
-        order = suffix_array(text)
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        rank = rank[offsets]
-        string = np.cumsum(common_prefixes(text, order, length) < length)[rank]
-        first_owner = np.full(len(text) + 1, LAST_ID)
-        np.minimum.at(first_owner, string, owners)
-        is_first = owners == first_owner[string]
-        yield parcel("lost", inbox.address, inbox.address, window=windows[~is_first])
+        text, offsets = _excerpt(shard.text, start[part], count[part], length)
+        offsets = arrays.ranges(offsets, count[part])
+        rank, is_first = _rank_windows(text, offsets, owners, length)
+        yield _losses(inbox.address, np.full(len(windows), inbox.address)[~is_first], windows[~is_first])
 
+        routes = [_address(arrays.scrambled(least), merges) for _, least in _anchors(text, length, ROUTING_WIDTH)]
         firsts, runs = np.flatnonzero(is_first), []
-        for address, places in by_address(np.repeat(merge[part], count[part])[firsts]):
+        for address, places in by_address(np.concatenate(routes)[offsets[firsts]]):
             sent = firsts[places]
-            excerpt, _ = _excerpt(text, offsets[sent], length)
-            columns = {"text": excerpt, "window": windows[sent], "owner": owners[sent], "order": np.argsort(rank[sent])}
-            runs.append(parcel("run", address, inbox.address, **columns))
+            heads, sizes = _consecutive(windows[sent], owners[sent])
+            stretches = {"start": windows[sent[heads]], "count": sizes, "owner": owners[sent[heads]]}
+            excerpt, stretches["offset"] = _excerpt(shard.text, stretches["start"], sizes, length)
+            runs.append(parcel("run", address, inbox.address, text=excerpt, order=np.argsort(rank[sent]), **stretches))
         yield pa.concat_batches(runs)
 
 
 def _merge_runs(inbox: Inbox, length: int) -> Iterator[pa.RecordBatch]:
     yield inbox.unopened("lost")
-    received = list(inbox.each("run"))
-    if not received:
+    runs = list(inbox.each("run"))
+    if not runs:
         return
-    sizes, runs = np.array([len(part.window) for part in received]), []
-    for part, first in zip(received, arrays.starts_of(sizes)):
-        offsets = np.append(0, np.cumsum(np.minimum(np.diff(part.window), length)))
-        strings = np.ndarray(len(part.text) - length + 1, f"S{length}", part.text, strides=(1,))
-        runs.append(Run(strings[offsets[part.order]], first + part.order))
-    lost = np.ones(sizes.sum(), bool)
-    lost[merge_keeping_first(runs, np.concatenate([part.owner for part in received])).entries] = False
-    shards = np.repeat([part.sender for part in received], sizes)
-    windows = np.concatenate([part.window for part in received])
-    yield deal("lost", shards[lost], inbox.address, window=windows[lost])
+    text, start, count, owner = (np.concatenate([vars(run)[name] for run in runs]) for name in RUN_COLUMNS)
+    sizes, text_sizes = np.array([(len(run.order), len(run.text)) for run in runs]).T
+    offset = np.concatenate([run.offset + first for run, first in zip(runs, arrays.starts_of(text_sizes))])
+    strings = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))[arrays.ranges(offset, count)]
+    orders = (run.order + first for run, first in zip(runs, arrays.starts_of(sizes)))
+    lost = np.ones(len(strings), bool)
+    lost[merge_keeping_first(strings, np.repeat(owner, count), orders)] = False
+    yield _losses(inbox.address, np.repeat([run.sender for run in runs], sizes)[lost], arrays.ranges(start, count)[lost])
 
 
 def _cut_shard(inbox: Inbox, length: int) -> Iterator[pa.RecordBatch]:
     shard = inbox.only("shard")
     row_start, row_stop = arrays.starts_of(shard.sizes), np.cumsum(shard.sizes)
-    lost = np.sort(np.concatenate([np.zeros(0, np.int64), *(part.window for part in inbox.each("lost"))]))
+    stretches = inbox.joined("lost", if_none=("start", "count"))
+    order = np.argsort(stretches.start)
+    lost = arrays.ranges(stretches.start[order], stretches.count[order])
     row = np.searchsorted(row_stop, lost, "right")
     opens = arrays.opens_run(row) | (np.diff(lost, prepend=0) > length)
     start, stop, row = lost[opens], lost[np.roll(opens, -1)] + length, row[opens]
@@ -189,7 +215,7 @@ def cut_repeats(
     length: int = 50,
     carry: Sequence[str] = ("doc_id",),
     shard_bytes: int = 4 * 2**20,
-    entries_per_task: int = 500_000,
+    entries_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also occurs under a smaller ``doc_id``.
 
@@ -213,8 +239,8 @@ def cut_repeats(
     shards = Stored(wrapped, "shard")
     tasks = addresses_for(spark, shards.total("shard"), 4 * shard_bytes)
 
-    windows_per_anchor = (length - _anchor_width(length)) // 2 + 1
-    buckets = addresses_for(spark, shards.total("shard") // windows_per_anchor, 2 * entries_per_task)
+    windows_per_anchor = (length - _anchor_width(length, SCREENING_WIDTH)) // 2 + 1
+    buckets = addresses_for(spark, shards.total("shard") // windows_per_anchor, entries_per_task)
     offered = in_place(partial(_offer_anchors, length=length, buckets=buckets), shards["shard"])
     marks = Stored(deliver(_mark_shared, offered, tasks=buckets), "tally")
 

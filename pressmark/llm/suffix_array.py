@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -69,37 +71,55 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     return shared[order]
 
 
-class Run(NamedTuple):
-    """Sorted byte strings of one length, each with the number of its entry."""
+class _Run(NamedTuple):
+    """Entries in the order of their strings, with the first eight bytes of each string as a number."""
 
-    strings: np.ndarray
+    heads: np.ndarray
     entries: np.ndarray
 
 
-def _merge_two(long: Run, short: Run, owners: np.ndarray) -> Run:
-    place = np.searchsorted(long.strings, short.strings)
-    rival = np.minimum(place, len(long.strings) - 1)
-    equal = np.flatnonzero(long.strings.take(rival) == short.strings)
-    ours, theirs = owners[short.entries[equal]], owners[long.entries[rival[equal]]]
-
-    winners = equal[ours < theirs]
-    winners = winners[opens_run(place[winners])]
-    beaten = np.searchsorted(long.strings, short.strings.take(winners), "right") - place[winners]
+def _bisect(strings: np.ndarray, entries: np.ndarray, wanted: np.ndarray, low, high, goes_before) -> np.ndarray:
+    """For each wanted string, the first place from ``low`` to ``high`` whose entry's string does not go before it."""
+    low, high = low.copy(), high.copy()
+    searching = np.flatnonzero(low < high)
+    while len(searching):
+        middle = (low[searching] + high[searching]) >> 1
+        onward = goes_before(strings.take(entries[middle]), wanted.take(searching))
+        low[searching[onward]], high[searching[~onward]] = middle[onward] + 1, middle[~onward]
+        searching = searching[low[searching] < high[searching]]
+    return low
+
+
+def _merge_two(long: _Run, short: _Run, strings: np.ndarray, owners: np.ndarray) -> _Run:
+    """Most strings find their place by their heads. Only among equal heads does the search go on in whole strings."""
+    place = np.searchsorted(long.heads, short.heads)
+    tied = np.flatnonzero(long.heads.take(place, mode="clip") == short.heads)
+    wanted, stop = strings.take(short.entries[tied]), np.searchsorted(long.heads, short.heads[tied], "right")
+    place[tied] = start = _bisect(strings, long.entries, wanted, place[tied], stop, np.less)
+    rival = long.entries.take(start, mode="clip")
+    equal, ours, theirs = strings.take(rival) == wanted, owners[short.entries[tied]], owners[rival]
+
+    winners = np.flatnonzero(equal & (ours < theirs))
+    winners = winners[opens_run(start[winners])]
+    beyond = _bisect(strings, long.entries, wanted.take(winners), start[winners] + 1, stop[winners], np.equal)
     stays = np.ones(len(long.entries) + len(short.entries), bool)
-    stays[ranges(place[winners], beaten)] = False
-    stays[len(long.entries) + equal[ours > theirs]] = False
+    stays[ranges(start[winners], beyond - start[winners])] = False
+    stays[len(long.entries) + tied[equal & (ours > theirs)]] = False
 
     order = np.insert(np.arange(len(long.entries)), place, np.arange(len(long.entries), len(stays)))
     order = order[stays[order]]
-    return Run(*(np.concatenate(pair).take(order) for pair in zip(long, short)))
+    return _Run(*(np.concatenate(pair)[order] for pair in zip(long, short)))
 
 
-def merge_keeping_first(runs: list[Run], owners: np.ndarray) -> Run:
-    """Merge non-empty runs by binary search. Of equal strings, those of the lowest owner stay.
+def merge_keeping_first(strings: np.ndarray, owners: np.ndarray, runs: Iterable[np.ndarray]) -> np.ndarray:
+    """Merge sorted runs by binary search. Of equal strings, those of the lowest owner stay.
 
-    Within each given run, equal strings must have the same owner. The list is used up.
+    ``strings`` all have one length. A run lists at least one of their places, and so does the result.
+    Within a given run, equal strings must have the same owner.
     """
-    while len(runs) > 1:
-        long, short = sorted((runs.pop(), runs.pop()), key=lambda run: -len(run.entries))
-        runs.insert(0, _merge_two(long, short, owners))
-    return runs.pop()
+    heads = strings.astype("S8").view(">u8").astype(np.uint64)
+    waiting = deque(_Run(heads[run], run) for run in runs)
+    while len(waiting) > 1:
+        long, short = sorted((waiting.popleft(), waiting.popleft()), key=lambda run: -len(run.entries))
+        waiting.append(_merge_two(long, short, strings, owners))
+    return waiting[0].entries

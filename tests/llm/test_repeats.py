@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pressmark.llm import jobs
 from pressmark.llm.repeats import cut_repeats, kept_bytes, without_repeats
-from pressmark.llm.suffix_array import Run, common_prefixes, merge_keeping_first, suffix_array
+from pressmark.llm.suffix_array import common_prefixes, merge_keeping_first, suffix_array
 from tests.llm.support import frame, prose
 from tests.support import in_order, read_rows, tuples
 
@@ -49,11 +49,10 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(text, limit):
 
 
 def test_merging_keeps_every_occurrence_of_the_lowest_owner():
-    strings = [[b"aa", b"aa", b"b\0"], [b"aa", b"aa", b"cc"], [b"aa", b"b\0", b"cc"]]
-    runs = [Run(np.array(run, "S2"), 3 * number + np.arange(3)) for number, run in enumerate(strings)]
-    merged = merge_keeping_first(runs, np.array([5, 5, 1, 2, 2, 7, 3, 4, 7]))
-    assert sorted(merged.entries) == [2, 3, 4, 5, 8]
-    assert merged.strings.tolist() == sorted(merged.strings.tolist())
+    strings = np.array([b"aa", b"aa", b"b\0", b"aa", b"aa", b"cc", b"aa", b"b\0", b"cc"], "S2")
+    merged = merge_keeping_first(strings, np.array([5, 5, 1, 2, 2, 7, 3, 4, 7]), np.arange(9).reshape(3, 3))
+    assert sorted(merged) == [2, 3, 4, 5, 8]
+    assert strings[merged].tolist() == sorted(strings[merged].tolist())
 
 
 @pytest.mark.parametrize("length", [3, 50])
