@@ -268,17 +268,20 @@ def score_texts(
 
     offered = in_place(partial(_offer_words, buckets=buckets), blocks["words"])
     words = Stored(deliver(partial(_number_words, buckets=buckets), offered, tasks=buckets), "counts")
+    blocks.discard("words")
     sizes = Sizes(blocks.total("ids"), words.total("counts"), buckets, cells)
     offered = deliver(partial(_offer_dishes, cells=cells), blocks["tokens"], words["numbers"], tasks=cells)
     dishes = Stored(deliver(partial(_count_dishes, model=model, buckets=buckets), offered, tasks=cells), "seating")
 
     contexts, parent, parent_totals = _sample(model, sizes, words, dishes)
-    answers = (
-        deliver(_answer_words, words["asked"], words["counts"], parent["samples"], tasks=buckets),
-        deliver(_answer_dishes, dishes["asked"], dishes["busy"], contexts["seating"], tasks=cells),
-    )
+    of_words = deliver(_answer_words, words["asked"], words["counts"], parent["samples"], tasks=buckets)
+    of_dishes = deliver(_answer_dishes, dishes["asked"], dishes["busy"], contexts["seating"], tasks=cells)
+    answers = Stored(of_words.union(of_dishes))
+    for stored in (dishes, contexts, parent):
+        stored.discard()
+    received = blocks["tokens"], blocks["ids"], words["numbers"], answers["words"], answers["dishes"]
     score = partial(_score_block, model=model, sizes=sizes, parent_totals=parent_totals)
-    scores = deliver(score, blocks["tokens"], blocks["ids"], words["numbers"], *answers, tasks=cells, schema=SCORES)
+    scores = deliver(score, *received, tasks=cells, schema=SCORES)
     return scores.select(
         "doc_id",
         "held_out",

@@ -200,5 +200,6 @@ class Stored:
     def __getitem__(self, kind: str) -> DataFrame:
         return self._parcels.where(F.col("kind") == kind)
 
-    def discard(self) -> None:
-        self._folder.remove()
+    def discard(self, *kinds: str) -> None:
+        """Free the space of the given kinds, or else of all, once nothing will read them again."""
+        self._folder.remove({f"kind={kind}" for kind in kinds} or None)
