@@ -28,10 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.llm import arrays
-from pressmark.llm.parcels import Inbox, Stored, addresses_for, by_address, deal, deliver, in_blocks, in_place, parcel
+from pressmark.llm.parcels import Inbox, Post, Stored, addresses_for, deliver, in_blocks, in_place, parcel
 from pressmark.llm.seating import Restaurant
 
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+# Stands for the sender of changes that need no news in return.
+NO_ANSWER = -1
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,15 @@ class PitmanYor:
             raise ValueError("at least one sample is needed, and the burn-in cannot be negative")
 
 
-class Sizes(NamedTuple):
-    """The training tokens, the distinct ones among them, and the numbers of addresses."""
+class _Setup(NamedTuple):
+    """The model, the numbers of addresses and the way between them, and the training tokens, all and distinct."""
 
-    tokens: int
-    words: int
+    model: PitmanYor
     buckets: int
     cells: int
+    post: Post
+    tokens: int
+    words: int = 0
 
 
 def _wrap_block(address: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -71,20 +75,20 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes % np.uint64(buckets)).astype(np.int64)
 
 
-def _offer_words(inbox: Inbox, buckets: int) -> Iterator[pa.RecordBatch]:
+def _offer_words(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
     words = inbox.only("words")
     columns = {"hash": words.hash, "count": words.count, "place": np.arange(len(words.hash))}
-    yield deal("words", _bucket_of(words.hash, buckets), inbox.address, **columns)
+    yield setup.post.deal("words", _bucket_of(words.hash, setup.buckets), inbox.address, **columns)
 
 
-def _number_words(inbox: Inbox, buckets: int) -> Iterator[pa.RecordBatch]:
+def _number_words(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
     """Count a bucket's words and rank them. A word's number is ``rank * buckets + bucket``."""
     here, offered = inbox.address, inbox.joined("words")
     word = np.unique(offered.hash, return_inverse=True)[1]
     count = _totals(word, offered.count)
     order = np.argsort(-count, kind="stable")
     rank = np.argsort(order)[word]
-    yield deal("numbers", offered.sender, here, place=offered.place, number=rank * buckets + here)
+    yield setup.post.deal("numbers", offered.sender, here, place=offered.place, number=rank * setup.buckets + here)
     yield parcel("asked", here, here, rank=rank, block=offered.sender)
     yield parcel("counts", here, here, amount=np.count_nonzero(count), count=count[order])
 
@@ -106,103 +110,98 @@ def _block_dishes(inbox: Inbox, cells: int) -> tuple[np.ndarray, ...]:
     return context, word, _bucket_of(arrays.scrambled(mixed[context]) + mixed[word], cells), dish
 
 
-def _offer_dishes(inbox: Inbox, cells: int) -> Iterator[pa.RecordBatch]:
-    context, word, cell, dish = _block_dishes(inbox, cells)
+def _offer_dishes(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
+    context, word, cell, dish = _block_dishes(inbox, setup.cells)
     block, number = inbox.only("tokens"), inbox.joined("numbers").number
     customers = np.bincount(dish[np.repeat(~block.held_out, block.lengths)], minlength=len(cell))
-    yield deal("dishes", cell, inbox.address, context=number[context], word=number[word], customers=customers)
+    columns = {"context": number[context], "word": number[word], "customers": customers}
+    yield setup.post.deal("dishes", cell, inbox.address, **columns)
 
 
-def _report(sender: int, buckets: int, number, context, word, change) -> pa.RecordBatch:
+def _report(setup: _Setup, sender: int, number, context, word, change) -> pa.RecordBatch:
     """Tell each word's bucket how the tables in the word's restaurant, and the tables serving it, have changed."""
     hosted, served = (_totals(side, change, len(number)) for side in (context, word))
-    return deal("changes", number % buckets, sender, rank=number // buckets, hosted=hosted, served=served)
+    rank, bucket = np.divmod(number, setup.buckets)
+    return setup.post.deal("changes", bucket, sender, rank=rank, hosted=hosted, served=served)
 
 
-def _count_dishes(inbox: Inbox, model: PitmanYor, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count a cell's dishes and seat them. Only those with several customers will ever be reseated."""
+def _count_dishes(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
+    """Count a cell's dishes and seat them. Only the *busy* ones, with several customers, will ever be reseated."""
     here, offered = inbox.address, inbox.joined("dishes")
     encoded = pa.array(np.append(offered.context, offered.word)).dictionary_encode()
     number, (context, word) = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(2, -1)
     pairs, dish = np.unique(context.astype(np.int64) << 32 | word, return_inverse=True)
     context, word, customers = pairs >> 32, pairs & (2**32 - 1), _totals(dish, offered.customers)
-    tables, busy = model.context.first_seating(customers), customers > 1
-    yield _report(-1, buckets, number, context, word, tables)
+    tables, busy = setup.model.context.first_seating(customers), customers > 1
+    yield _report(setup, NO_ANSWER, number, context, word, tables)
     # An entry of 0 or 1 is a dish's number of customers, and 2 and above a place among the busy dishes.
     yield parcel("asked", here, here, entry=np.where(busy, np.cumsum(busy) + 1, customers)[dish], block=offered.sender)
 
     number, ends = np.unique(number[np.append(context[busy], word[busy])], return_inverse=True)
     context, word = ends.reshape(2, -1)
     unchanged = np.zeros(len(word), np.int64)
-    yield _report(here, buckets, number, context, word, unchanged)
+    yield _report(setup, here, number, context, word, unchanged)
     yield parcel("busy", here, here, number=number, context=context, word=word, customers=customers[busy])
     yield parcel("seating", here, here, amount=tables.sum(), tables=tables[busy], summed=unchanged)
 
 
-def _reseat_contexts(inbox: Inbox, model: PitmanYor, buckets: int, sweep: int) -> Iterator[pa.RecordBatch]:
-    here, busy, seating = inbox.address, inbox.only("busy"), inbox.only("seating")
+def _reseat_contexts(inbox: Inbox, setup: _Setup, sweep: int) -> Iterator[pa.RecordBatch]:
+    here, model, busy, seating = inbox.address, setup.model, inbox.only("busy"), inbox.only("seating")
     tables = seating.tables
     if len(tables):
-        told = inbox.answers("news", busy.number % buckets)
+        told = inbox.answers("news", busy.number % setup.buckets)
         random = np.random.default_rng([model.seed, sweep, here, 0])
         tables = model.context.reseat(busy.customers, tables, told.hosted[busy.context], told.chance[busy.word], random)
     change, summed = tables - seating.tables, seating.summed + tables * (sweep > model.burn_in)
-    yield _report(here, buckets, busy.number, busy.context, busy.word, change)
+    yield _report(setup, here, busy.number, busy.context, busy.word, change)
     yield parcel("seating", here, here, amount=change.sum(), tables=tables, summed=summed)
 
 
-def _reseat_parent(
-    inbox: Inbox, model: PitmanYor, sizes: Sizes, sweep: int, all_customers: int, all_tables: int
-) -> Iterator[pa.RecordBatch]:
+def _reseat_parent(inbox: Inbox, setup: _Setup, sweep: int, totals: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """Reseat a bucket's words in the parent, and draw the probabilities with which they open new context tables.
 
-    The state is (sample, kind, word), newest sample first. The kinds are the tables in the word's own restaurant,
-    its customers in the parent, and its tables there.
+    ``totals`` are the parent's customers and tables. The state is (sample, kind, word), newest sample first. The
+    kinds are the tables in the word's own restaurant, its customers in the parent, and its tables there.
     """
-    here, random = inbox.address, np.random.default_rng([model.seed, sweep, inbox.address, 1])
+    here, model, uniform = inbox.address, setup.model, 1 / (setup.words + 1)
+    random = np.random.default_rng([model.seed, sweep, here, 1])
     samples = inbox.only("samples").state if sweep else np.zeros((1, 3, len(inbox.only("counts").count)), np.int64)
     hosted, customers, tables = samples[0]
     changes = inbox.joined("changes", if_none=("rank", "hosted", "served"))
     hosted = hosted + _totals(changes.rank, changes.hosted, len(hosted))
     customers = customers + _totals(changes.rank, changes.served, len(hosted))
-    tables = np.minimum(tables if sweep else 1, customers)
-    tables = model.parent.reseat(customers, tables, all_tables, 1 / (sizes.words + 1), random)
+    tables = model.parent.reseat(customers, np.minimum(tables if sweep else 1, customers), totals[1], uniform, random)
     state = np.concatenate([[[hosted, customers, tables]], samples])[: max(1, sweep - model.burn_in)]
     yield parcel("samples", here, here, amount=tables.sum(), state=state)
 
-    scale = model.parent.strength + all_customers
-    expected = model.parent.predictive(customers, tables, all_customers, all_tables, 1 / (sizes.words + 1))
-    chance = (random.gamma(expected * scale) / scale).astype(np.float32).astype(np.float64)
-    rank, cell = changes.rank[changes.sender >= 0], changes.sender[changes.sender >= 0]
-    yield deal("news", cell, here, hosted=hosted[rank], chance=chance[rank])
+    scale = model.parent.strength + totals[0]
+    chance = random.gamma(model.parent.predictive(customers, tables, *totals, uniform) * scale) / scale
+    rank, cell = (column[changes.sender != NO_ANSWER] for column in (changes.rank, changes.sender))
+    yield setup.post.deal("news", cell, here, hosted=hosted[rank], chance=chance[rank].astype(np.float32))
 
 
-def _answer_words(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _answer_words(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
     asked, count, state = inbox.only("asked"), inbox.only("counts").count, inbox.only("samples").state
-    for block, places in by_address(asked.block):
-        rank = asked.rank[places]
-        yield parcel("words", block, inbox.address, count=count[rank], state=state[:, :, rank])
+    yield setup.post.deal("words", asked.block, inbox.address, count=count[asked.rank], state=state.T[asked.rank])
 
 
-def _answer_dishes(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _answer_dishes(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
     asked, customers, summed = inbox.only("asked"), inbox.only("busy").customers, inbox.only("seating").summed
     columns = {"customers": np.append([0, 1], customers)[asked.entry], "summed": np.append([0, 0], summed)[asked.entry]}
-    yield deal("dishes", asked.block, inbox.address, **columns)
+    yield setup.post.deal("dishes", asked.block, inbox.address, **columns)
 
 
-def _score_block(
-    inbox: Inbox, model: PitmanYor, sizes: Sizes, parent_totals: list[tuple[int, int]]
-) -> Iterator[pa.RecordBatch]:
-    context, word, cell, dish = _block_dishes(inbox, sizes.cells)
-    block, ids, dishes, words = inbox.only("tokens"), inbox.only("ids"), inbox.answers("dishes", cell), inbox.each("words")
-    count, state = (np.concatenate(parts, axis=-1) for parts in zip(*((part.count, part.state) for part in words)))
+def _score_block(inbox: Inbox, setup: _Setup, parent_totals: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    context, word, cell, dish = _block_dishes(inbox, setup.cells)
+    model, block, ids = setup.model, inbox.only("tokens"), inbox.only("ids")
+    dishes, words = inbox.answers("dishes", cell), inbox.joined("words")
 
     # The prediction is linear in a dish's own tables, so their mean serves for every sample. Each token is the
     # context of one customer, so a word's count is also the size of its restaurant.
     mean_tables = np.where(dishes.customers > 1, dishes.summed / model.samples, dishes.customers)
-    probability, seated = np.zeros(len(cell)), count[context]
-    for (hosted, customers, tables), totals in zip(state, parent_totals, strict=True):
-        chance = model.parent.predictive(customers, tables, *totals, 1 / (sizes.words + 1))
+    probability, seated = np.zeros(len(cell)), words.count[context]
+    for (hosted, customers, tables), totals in zip(words.state.T, parent_totals, strict=True):
+        chance = model.parent.predictive(customers, tables, *totals, 1 / (setup.words + 1))
         probability += model.context.predictive(dishes.customers, mean_tables, seated, hosted[context], chance[word])
 
     def per_text(of_dish: np.ndarray) -> np.ndarray:
@@ -213,33 +212,32 @@ def _score_block(
             "doc_id": pa.array(ids.id, mask=~ids.has_id),
             "held_out": block.held_out,
             "n_tokens": block.lengths,
-            "n_known": per_text(np.sign(count)[word]),
-            "base_score": per_text(np.log10((count + 1) / (sizes.tokens + sizes.words + 1))[word]),
+            "n_known": per_text(np.sign(words.count)[word]),
+            "base_score": per_text(np.log10((words.count + 1) / (setup.tokens + setup.words + 1))[word]),
             "score": per_text(np.log10(probability / model.samples)),
         }
     )
 
 
-def _sample(model: PitmanYor, sizes: Sizes, words: Stored, dishes: Stored) -> tuple[Stored, Stored, list[tuple]]:
+def _sample(setup: _Setup, words: Stored, dishes: Stored) -> tuple[Stored, Stored, list[tuple[int, int]]]:
     """Alternate between the two levels. Returns their last states, and the parent's totals for each sample."""
     contexts, parent, totals = dishes, words, []
-    all_customers, all_tables = dishes.total("seating"), sizes.words
-    for sweep in range(1 + model.burn_in + model.samples):
+    customers, tables, relayed = dishes.total("seating"), setup.words, setup.post.relayed
+    for sweep in range(1 + setup.model.burn_in + setup.model.samples):
         obsolete = {contexts, parent} - {dishes, words}
         if sweep:
-            step = partial(_reseat_contexts, model=model, buckets=sizes.buckets, sweep=sweep)
-            contexts = Stored(deliver(step, dishes["busy"], contexts["seating"], parent["news"], tasks=sizes.cells), "seating")
-            all_customers += contexts.total("seating")
-        step = partial(
-            _reseat_parent, model=model, sizes=sizes, sweep=sweep, all_customers=all_customers, all_tables=all_tables
-        )
-        state = parent["samples" if sweep else "counts"]
-        parent = Stored(deliver(step, state, contexts["changes"], tasks=sizes.buckets), "samples")
-        all_tables = parent.total("samples")
-        totals.insert(0, (all_customers, all_tables))
+            step = partial(_reseat_contexts, setup=setup, sweep=sweep)
+            received = dishes["busy"], contexts["seating"], relayed(parent["news"])
+            contexts = Stored(deliver(step, *received, tasks=setup.cells), "seating")
+            customers += contexts.total("seating")
+        step = partial(_reseat_parent, setup=setup, sweep=sweep, totals=(customers, tables))
+        received = parent["samples" if sweep else "counts"], relayed(contexts["changes"])
+        parent = Stored(deliver(step, *received, tasks=setup.buckets), "samples")
+        tables = parent.total("samples")
+        totals.insert(0, (customers, tables))
         for stored in obsolete:
             stored.discard()
-    return contexts, parent, totals[: model.samples]
+    return contexts, parent, totals[: setup.model.samples]
 
 
 def score_texts(
@@ -248,13 +246,14 @@ def score_texts(
     model: PitmanYor = PitmanYor(),
     block_bytes: int = 6 * 2**20,
     entries_per_task: int = 1_000_000,
+    fan_out: int = Post.fan_out,
 ) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) that are not ``held_out``, and score all rows.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased and told apart by a 64-bit hash, and
     then one end token. Gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens`` of the whole corpus, ``base_score`` (the log10 probability by an add-one unigram model),
-    ``score`` (that by this model) and ``perplexity``. The two sizes bound a task's memory.
+    ``score`` (that by this model) and ``perplexity``. The three sizes bound a task's work.
 
     A null or blank text is just the end token, and a long one counts whole. Repeated rows are learned and scored
     as often as they occur. A null id is passed through, and a null ``held_out`` means false. Without training
@@ -265,29 +264,33 @@ def score_texts(
     wrapped = in_blocks(rows, lambda batch: arrays.text_slices(batch["text"], block_bytes), _wrap_block)
     blocks = Stored(wrapped, "words", "tokens", "ids")
     buckets, cells = (addresses_for(spark, blocks.total(kind), entries_per_task) for kind in ("words", "tokens"))
+    post = Post(max(buckets, cells), fan_out)
+    setup = _Setup(model, buckets, cells, post, tokens=blocks.total("ids"))
 
-    offered = in_place(partial(_offer_words, buckets=buckets), blocks["words"])
-    words = Stored(deliver(partial(_number_words, buckets=buckets), offered, tasks=buckets), "counts")
+    offered = post.relayed(in_place(partial(_offer_words, setup=setup), blocks["words"]))
+    words = Stored(deliver(partial(_number_words, setup=setup), offered, tasks=buckets), "counts")
     blocks.discard("words")
-    sizes = Sizes(blocks.total("ids"), words.total("counts"), buckets, cells)
-    offered = deliver(partial(_offer_dishes, cells=cells), blocks["tokens"], words["numbers"], tasks=cells)
-    dishes = Stored(deliver(partial(_count_dishes, model=model, buckets=buckets), offered, tasks=cells), "seating")
-
-    contexts, parent, parent_totals = _sample(model, sizes, words, dishes)
-    of_words = deliver(_answer_words, words["asked"], words["counts"], parent["samples"], tasks=buckets)
-    of_dishes = deliver(_answer_dishes, dishes["asked"], dishes["busy"], contexts["seating"], tasks=cells)
-    answers = Stored(of_words.union(of_dishes))
+    setup, texts = setup._replace(words=words.total("counts")), (blocks["tokens"], post.relayed(words["numbers"]))
+    offered = post.relayed(deliver(partial(_offer_dishes, setup=setup), *texts, tasks=cells))
+    dishes = Stored(deliver(partial(_count_dishes, setup=setup), offered, tasks=cells), "seating")
+
+    contexts, parent, parent_totals = _sample(setup, words, dishes)
+    vocabulary = words["asked"], words["counts"], parent["samples"]
+    seatings = dishes["asked"], dishes["busy"], contexts["seating"]
+    of_words = deliver(partial(_answer_words, setup=setup), *vocabulary, tasks=buckets)
+    answers = Stored(of_words.union(deliver(partial(_answer_dishes, setup=setup), *seatings, tasks=cells)))
     for stored in (dishes, contexts, parent):
         stored.discard()
-    received = blocks["tokens"], blocks["ids"], words["numbers"], answers["words"], answers["dishes"]
-    score = partial(_score_block, model=model, sizes=sizes, parent_totals=parent_totals)
+
+    received = *texts, blocks["ids"], post.relayed(answers["words"].union(answers["dishes"]))
+    score = partial(_score_block, setup=setup, parent_totals=parent_totals)
     scores = deliver(score, *received, tasks=cells, schema=SCORES)
     return scores.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(sizes.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(setup.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),

@@ -3,7 +3,8 @@
 Operators that need an entry for every token or every few bytes cannot afford a Spark row for each.
 A task therefore packs all entries for one address into a *parcel*, one row with compressed columns.
 Spark groups the parcels by address as it would any rows, and the next step gets them back as arrays.
-The number of addresses follows the data, so that each one receives a bounded amount.
+The number of addresses follows the data, so that each one receives a bounded amount. Where that makes
+too many addresses for a sender to fill a parcel for each, a :class:`Post` relays the entries through hubs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from types import SimpleNamespace
@@ -23,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressmark import scratch
-from pressmark.llm.arrays import opens_run
-from pressmark.operators.joins import stack
+from pressmark.llm.arrays import opens_run, scrambled
 from pressmark.session import settings
 
 # ``amount`` is any number that the sender wants added up over all parcels of a step.
@@ -39,6 +41,8 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
+# Beyond this many tasks in a stage, each task takes several addresses, one after the other.
+MAX_TASKS = 50_000
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -47,8 +51,8 @@ def _pack(columns: dict[str, np.ndarray]) -> bytes:
     layout, planes = [], []
     for name, values in columns.items():
         is_natural = values.dtype.kind == "i" and values.min(initial=0) >= 0
-        narrow = np.ascontiguousarray(values, np.min_scalar_type(values.max(initial=0)) if is_natural else None)
-        layout.append((name, values.dtype.str, narrow.dtype.str, values.shape, narrow.nbytes))
+        narrow = np.ascontiguousarray(values.T, np.min_scalar_type(values.max(initial=0)) if is_natural else None)
+        layout.append((name, values.dtype.str, narrow.dtype.str, narrow.shape, narrow.nbytes))
         planes.append(narrow.reshape(-1).view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes())
     return json.dumps(layout).encode() + b"\n" + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
@@ -61,7 +65,7 @@ def _unpack(payload: bytes) -> dict[str, np.ndarray]:
         narrow = np.empty(math.prod(shape), narrow_dtype)
         for plane, values in enumerate(data[:size].reshape(narrow.itemsize, -1)):
             narrow.view(np.uint8)[plane :: narrow.itemsize] = values
-        columns[name], data = narrow.astype(dtype, copy=False).reshape(shape), data[size:]
+        columns[name], data = narrow.astype(dtype, copy=False).reshape(shape).T, data[size:]
     return columns
 
 
@@ -85,8 +89,7 @@ def _address_order(addresses: np.ndarray) -> np.ndarray:
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
 
-def deal(kind: str, addresses: np.ndarray, sender: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """Parcels that take each entry of the columns to its address, keeping their order."""
+def _split(kind: str, addresses: np.ndarray, sender: int, **columns: np.ndarray) -> pa.RecordBatch:
     return _batch(
         [
             (kind, address, sender, 0, _pack({name: values[places] for name, values in columns.items()}))
@@ -104,8 +107,9 @@ class Inbox:
         for row in rows:
             self._rows[row[0]].append(row)
 
-    def __contains__(self, kind: str) -> bool:
-        return bool(self._rows[kind])
+    def __iter__(self) -> Iterator[str]:
+        """The kinds of which there is a parcel."""
+        return iter([kind for kind, rows in self._rows.items() if rows])
 
     def each(self, kind: str) -> Iterator[SimpleNamespace]:
         """The columns and the ``sender`` of each parcel."""
@@ -123,7 +127,11 @@ class Inbox:
         senders = [part.pop("sender") for part in parts]
         sizes = [len(next(iter(part.values()))) for part in parts]
         columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        return SimpleNamespace(sender=np.repeat(senders, sizes), **columns)
+        if "_from" not in columns:
+            return SimpleNamespace(sender=np.repeat(senders, sizes), **columns)
+        order = np.argsort(columns["_from"], kind="stable")
+        columns["sender"] = columns.pop("_from")
+        return SimpleNamespace(**{name: values[order] for name, values in columns.items()})
 
     def answers(self, kind: str, asked: np.ndarray) -> SimpleNamespace:
         """The answers to entries that were dealt to the addresses ``asked``, in the order of those entries."""
@@ -152,10 +160,55 @@ def in_place(step: Step, parcels: DataFrame, schema: str | StructType = SCHEMA)
 
 def deliver(step: Step, *parcels: DataFrame, tasks: int, schema: str | StructType = SCHEMA) -> DataFrame:
     """Shuffle parcels to their addresses, and run ``step`` for each. Consecutive addresses go to different tasks."""
-    dealt = stack(parcels).repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
+    tasks = min(tasks, MAX_TASKS)
+    dealt = reduce(lambda some, more: some.unionByName(more), parcels)
+    dealt = dealt.repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
     return in_place(step, dealt.sortWithinPartitions("address", "sender"), schema)
 
 
+@dataclass(frozen=True)
+class Post:
+    """Routes entries among about ``addresses`` senders and as many receivers.
+
+    No task makes more than about ``fan_out`` parcels, so the number of parcels grows with the data and not with
+    its square. Beyond that many addresses, entries pass through hubs as in a butterfly network: each hop settles
+    one more digit of the receiver and gathers from more senders. Two hops serve a million addresses.
+    """
+
+    addresses: int
+    fan_out: int = 1024
+
+    @property
+    def hops(self) -> int:
+        return max(1, math.ceil(math.log(self.addresses, self.fan_out)))
+
+    def stop(self, hop: int, receivers: np.ndarray, senders: np.ndarray) -> np.ndarray:
+        """Where entries are after so many hops."""
+        if hop == self.hops:
+            return receivers
+        base = math.ceil(self.addresses ** (1 / self.hops))
+        receivers, senders = (scrambled(ends.astype(np.uint64)).view(np.int64) for ends in (receivers, senders))
+        return receivers % base**hop + senders % base ** (self.hops - hop) * base**hop
+
+    def deal(self, kind: str, receivers: np.ndarray, sender: int, **columns: np.ndarray) -> pa.RecordBatch:
+        """Parcels that, once :meth:`relayed`, take each entry of the columns to its receiver, in their order."""
+        senders = np.full(len(receivers), sender)
+        route = {"_to": receivers, "_from": senders} if self.hops > 1 else {}
+        return _split(kind, self.stop(1, receivers, senders), sender, **columns, **route)
+
+    def _pass_on(self, inbox: Inbox, hop: int) -> Iterator[pa.RecordBatch]:
+        for kind in inbox:
+            columns = vars(inbox.joined(kind))
+            senders = columns.pop("sender")
+            yield _split(kind, self.stop(hop, columns["_to"], senders), inbox.address, _from=senders, **columns)
+
+    def relayed(self, dealt: DataFrame) -> DataFrame:
+        """Take dealt parcels through any hubs, so that they are ready for :func:`deliver`."""
+        for hop in range(2, self.hops + 1):
+            dealt = deliver(partial(self._pass_on, hop=hop), dealt, tasks=self.addresses)
+        return dealt
+
+
 def addresses_for(spark: SparkSession, entries: int, entries_per_address: int) -> int:
     """Enough addresses to bound each one's share, and more of them if cores would otherwise stay idle."""
     needed = entries / entries_per_address

@@ -8,7 +8,8 @@ read, and then:
    most of the text from being sorted and shuffled.
 2. Each shard builds the suffix array of the remaining text. Common prefixes show the repeats inside the shard,
    and only the first document's windows go on, so a passage that is everywhere leaves each shard once.
-3. The sorted suffixes are split by a second, shorter anchor, and each part is merged over all shards by binary search.
+3. The sorted suffixes are split by a second, shorter anchor, and each part is merged over all shards by binary
+   search. With very many shards that takes several levels, each of which passes on only its winners.
 4. The windows that lost return to their shards and are cut out.
 
 Hashes only decide where bytes are compared. Every cut rests on the bytes themselves.
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,11 @@ from pyspark.sql.types import StructType
 
 from pressmark.functions.columns import quoted
 from pressmark.llm import arrays
-from pressmark.llm.parcels import Inbox, Stored, addresses_for, by_address, deal, deliver, in_blocks, in_place, parcel
+from pressmark.llm.parcels import Inbox, Post, Stored, addresses_for, by_address, deliver, in_blocks, in_place, parcel
 from pressmark.llm.suffix_array import MAX_BYTES, common_prefixes, merge_keeping_first, suffix_array
 
 RESULT = "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, pieces array<binary>"
-RUN_COLUMNS = ("text", "start", "count", "owner")
+RUN_COLUMNS = ("text", "start", "count", "owner", "shard")
 LAST_ID = 2**63 - 1
 # Anchors are hashed this many bytes at a time, so that the work stays in the processor's cache.
 HASHED_AT_ONCE = 2**15
@@ -41,6 +43,27 @@ SORTED_AT_ONCE = MAX_BYTES - 4 * HASHED_AT_ONCE
 SCREENING_WIDTH, ROUTING_WIDTH = 32, 14
 
 
+class _Layout(NamedTuple):
+    """The length of a window, the numbers of addresses that compare anchors and that merge, and the way there."""
+
+    length: int
+    buckets: int
+    merges: int
+    post: Post
+
+
+class _Windows(NamedTuple):
+    """Windows in some bytes at hand: where each starts there, and its start, document and shard in the corpus."""
+
+    offset: np.ndarray
+    start: np.ndarray
+    owner: np.ndarray
+    shard: np.ndarray
+
+    def take(self, which: np.ndarray) -> _Windows:
+        return _Windows(*(column[which] for column in self))
+
+
 def _anchor_width(length: int, most: int) -> int:
     return max(1, min(most, length * 2 // 3))
 
@@ -60,7 +83,8 @@ def _least_hashes(text: np.ndarray, length: int, width: int) -> np.ndarray:
 def _anchors(text: np.ndarray, length: int, most: int) -> Iterator[tuple[int, np.ndarray]]:
     """The anchors of all windows, a slice at a time, each slice with its first position."""
     for first in range(0, len(text) - length + 1, HASHED_AT_ONCE):
-        yield first, _least_hashes(text[first : first + HASHED_AT_ONCE + length - 1], length, _anchor_width(length, most))
+        some = text[first : first + HASHED_AT_ONCE + length - 1]
+        yield first, _least_hashes(some, length, _anchor_width(length, most))
 
 
 def _stretches(shard: SimpleNamespace, length: int) -> SimpleNamespace:
@@ -92,10 +116,10 @@ def _excerpt(text: np.ndarray, start: np.ndarray, count: np.ndarray, length: int
     return text[arrays.ranges(start, own)], arrays.starts_of(own)
 
 
-def _consecutive(windows: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The first place and the length of each stretch of consecutive windows, within any groups."""
-    opens = arrays.opens_run(windows - np.arange(len(windows)))
-    firsts = np.flatnonzero(opens if group is None else opens | arrays.opens_run(group))
+def _consecutive(windows: np.ndarray, *alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the length of each stretch of consecutive windows that are alike in the other arrays."""
+    steady = (windows - np.arange(len(windows)), *alike)
+    firsts = np.flatnonzero(np.any([arrays.opens_run(values) for values in steady], axis=0))
     return firsts, np.diff(firsts, append=len(windows))
 
 
@@ -107,82 +131,87 @@ def _wrap_shard(address: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]
     yield parcel("carried", address, address, stream=np.frombuffer(serialized, np.uint8))
 
 
-def _offer_anchors(inbox: Inbox, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _offer_anchors(inbox: Inbox, layout: _Layout) -> Iterator[pa.RecordBatch]:
     """Send each distinct anchor once, with a note of whether two rows of the shard have it."""
-    found = _stretches(inbox.only("shard"), length)
+    found = _stretches(inbox.only("shard"), layout.length)
     some_row, twice = np.empty(len(found.anchors), np.int64), np.zeros(len(found.anchors), bool)
     some_row[found.anchor] = found.row
     twice[found.anchor[some_row[found.anchor] != found.row]] = True
-    upper_half = (found.anchors >> np.uint64(32)).astype(np.uint32)
-    yield deal("anchors", _address(found.anchors, buckets), inbox.address, anchor=upper_half, twice=twice)
+    buckets, upper_half = _address(found.anchors, layout.buckets), (found.anchors >> np.uint64(32)).astype(np.uint32)
+    yield layout.post.deal("anchors", buckets, inbox.address, anchor=upper_half, twice=twice)
 
 
-def _mark_shared(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _mark_shared(inbox: Inbox, layout: _Layout) -> Iterator[pa.RecordBatch]:
     offered = inbox.joined("anchors")
     _, anchor, shards = np.unique(offered.anchor, return_inverse=True, return_counts=True)
     shared = offered.twice | (shards > 1)[anchor]
-    yield deal("shared", offered.sender, inbox.address, shared=shared)
+    yield layout.post.deal("shared", offered.sender, inbox.address, shared=shared)
     yield parcel("tally", inbox.address, inbox.address, amount=shared.sum())
 
 
-def _rank_windows(text: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's place in the suffix array, and whether no lower owner has the same string."""
-    order = suffix_array(text)
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    string = np.cumsum(common_prefixes(text, order, length) < length)[rank[offsets]]
-    first_owner = np.full(len(text) + 1, LAST_ID)
-    np.minimum.at(first_owner, string, owners)
-    return rank[offsets], owners == first_owner[string]
-
+def _first_in_suffix_order(text: np.ndarray, windows: _Windows, length: int) -> np.ndarray:
+    """The places of the windows whose string no lower owner has here, in the order of the suffix array."""
+    order, window_at = suffix_array(text), np.full(len(text), -1)
+    window_at[windows.offset] = np.arange(len(windows.offset))
+    places, string = window_at[order], np.cumsum(common_prefixes(text, order, length) < length)
+    places, string = places[places >= 0], string[places >= 0]
+    owners, firsts = windows.owner[places], np.flatnonzero(arrays.opens_run(string))
+    return places[owners == np.repeat(np.minimum.reduceat(owners, firsts), np.diff(firsts, append=len(places)))]
+
+
+def _pass_on(
+    text: np.ndarray, windows: _Windows, winners: np.ndarray, layout: _Layout, sender: int, hop: int
+) -> Iterator[pa.RecordBatch]:
+    """Send the windows that lost back to their shards, and the sorted ``winners`` on to any further merge."""
+    rank = np.full(len(windows.start), -1)
+    rank[winners] = np.arange(len(winners))
+    lost, won = windows.take(rank < 0), np.flatnonzero(rank >= 0)
+    firsts, counts = _consecutive(lost.start, lost.shard)
+    yield layout.post.deal("lost", lost.shard[firsts], sender, start=lost.start[firsts], count=counts)
+    if hop > layout.post.hops:
+        return
 
-def _losses(sender: int, shards: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    firsts, counts = _consecutive(windows, shards)
-    return deal("lost", shards[firsts], sender, start=windows[firsts], count=counts)
+    anchors = (arrays.scrambled(least) for _, least in _anchors(text, layout.length, ROUTING_WIDTH))
+    merges, runs = np.concatenate([_address(some, layout.merges) for some in anchors])[windows.offset[won]], []
+    for address, places in by_address(layout.post.stop(hop, merges, windows.shard[won])):
+        sent = windows.take(won[places])
+        firsts, count = _consecutive(sent.start, sent.start - sent.offset, sent.owner, sent.shard)
+        excerpt, offset = _excerpt(text, sent.offset[firsts], count, layout.length)
+        stretches, order = sent.take(firsts)._replace(offset=offset), np.argsort(rank[won[places]])
+        runs.append(parcel("run", address, sender, text=excerpt, order=order, count=count, **stretches._asdict()))
+    yield pa.concat_batches(runs)
 
 
-def _sort_shard(inbox: Inbox, length: int, buckets: int, merges: int) -> Iterator[pa.RecordBatch]:
+def _sort_shard(inbox: Inbox, layout: _Layout) -> Iterator[pa.RecordBatch]:
     """Find the repeats inside a shard, and send the other suspect windows on in suffix order."""
     if "shared" not in inbox:
         return
-    shard = inbox.only("shard")
+    shard, length = inbox.only("shard"), layout.length
     found = _stretches(shard, length)
-    suspect = inbox.answers("shared", _address(found.anchors, buckets)).shared[found.anchor]
-    start, count = found.start[suspect], found.count[suspect]
-    owner = shard.ids[found.row[suspect]]
-    covered = np.minimum(np.diff(start, append=len(shard.text)), count + length - 1)
-
+    suspect = inbox.answers("shared", _address(found.anchors, layout.buckets)).shared[found.anchor]
+    starts, counts, owners = found.start[suspect], found.count[suspect], shard.ids[found.row[suspect]]
+    covered = np.minimum(np.diff(starts, append=len(shard.text)), counts + length - 1)
     for part in arrays.slices_of_size(covered, SORTED_AT_ONCE):
-        windows, owners = arrays.ranges(start[part], count[part]), np.repeat(owner[part], count[part])
-        text, offsets = _excerpt(shard.text, start[part], count[part], length)
-        offsets = arrays.ranges(offsets, count[part])
-        rank, is_first = _rank_windows(text, offsets, owners, length)
-        yield _losses(inbox.address, np.full(len(windows), inbox.address)[~is_first], windows[~is_first])
-
-        routes = [_address(arrays.scrambled(least), merges) for _, least in _anchors(text, length, ROUTING_WIDTH)]
-        firsts, runs = np.flatnonzero(is_first), []
-        for address, places in by_address(np.concatenate(routes)[offsets[firsts]]):
-            sent = firsts[places]
-            heads, sizes = _consecutive(windows[sent], owners[sent])
-            stretches = {"start": windows[sent[heads]], "count": sizes, "owner": owners[sent[heads]]}
-            excerpt, stretches["offset"] = _excerpt(shard.text, stretches["start"], sizes, length)
-            runs.append(parcel("run", address, inbox.address, text=excerpt, order=np.argsort(rank[sent]), **stretches))
-        yield pa.concat_batches(runs)
-
-
-def _merge_runs(inbox: Inbox, length: int) -> Iterator[pa.RecordBatch]:
+        start, count = starts[part], counts[part]
+        (text, offset), owner = _excerpt(shard.text, start, count, length), np.repeat(owners[part], count)
+        here = np.broadcast_to(inbox.address, owner.shape)
+        windows = _Windows(arrays.ranges(offset, count), arrays.ranges(start, count), owner, here)
+        yield from _pass_on(text, windows, _first_in_suffix_order(text, windows, length), layout, inbox.address, 1)
+
+
+def _merge_runs(inbox: Inbox, layout: _Layout, hop: int) -> Iterator[pa.RecordBatch]:
     yield inbox.unopened("lost")
-    runs = list(inbox.each("run"))
+    runs, length = list(inbox.each("run")), layout.length
     if not runs:
         return
-    text, start, count, owner = (np.concatenate([vars(run)[name] for run in runs]) for name in RUN_COLUMNS)
+    text, start, count, owner, shard = (np.concatenate([vars(run)[name] for run in runs]) for name in RUN_COLUMNS)
     sizes, text_sizes = np.array([(len(run.order), len(run.text)) for run in runs]).T
     offset = np.concatenate([run.offset + first for run, first in zip(runs, arrays.starts_of(text_sizes))])
-    strings = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))[arrays.ranges(offset, count)]
+    windows = _Windows(arrays.ranges(offset, count), arrays.ranges(start, count), *np.repeat([owner, shard], count, 1))
+    strings = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))[windows.offset]
     orders = (run.order + first for run, first in zip(runs, arrays.starts_of(sizes)))
-    lost = np.ones(len(strings), bool)
-    lost[merge_keeping_first(strings, np.repeat(owner, count), orders)] = False
-    yield _losses(inbox.address, np.repeat([run.sender for run in runs], sizes)[lost], arrays.ranges(start, count)[lost])
+    winners = merge_keeping_first(strings, windows.owner, orders)
+    yield from _pass_on(text, windows, winners, layout, inbox.address, hop + 1)
 
 
 def _cut_shard(inbox: Inbox, length: int) -> Iterator[pa.RecordBatch]:
@@ -216,12 +245,13 @@ def cut_repeats(
     carry: Sequence[str] = ("doc_id",),
     shard_bytes: int = 4 * 2**20,
     entries_per_task: int = 1_000_000,
+    fan_out: int = Post.fan_out,
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also occurs under a smaller ``doc_id``.
 
     Gives one row per input row: the ``carry`` columns, ``n_bytes`` of the UTF-8 ``text``, the maximal removed
     ``spans`` (start, stop), and the ``pieces`` before, between and after them. Strings never cross documents
-    and are judged on the input. The two sizes bound a task's memory and do not change the result.
+    and are judged on the input. The three sizes bound a task's work and do not change the result.
 
     A null text is empty. A text of any length is searched whole. Repeats within one document stay, and so do
     those between rows with the same id. A null id comes after all others. Other columns are ignored, whatever
@@ -241,13 +271,16 @@ def cut_repeats(
 
     windows_per_anchor = (length - _anchor_width(length, SCREENING_WIDTH)) // 2 + 1
     buckets = addresses_for(spark, shards.total("shard") // windows_per_anchor, entries_per_task)
-    offered = in_place(partial(_offer_anchors, length=length, buckets=buckets), shards["shard"])
-    marks = Stored(deliver(_mark_shared, offered, tasks=buckets), "tally")
+    layout = _Layout(length, buckets, 0, post := Post(buckets, fan_out))
+    offered = post.relayed(in_place(partial(_offer_anchors, layout=layout), shards["shard"]))
+    marks = Stored(deliver(partial(_mark_shared, layout=layout), offered, tasks=buckets), "tally")
 
     merges = addresses_for(spark, marks.total("tally") * windows_per_anchor, entries_per_task)
-    sort = partial(_sort_shard, length=length, buckets=buckets, merges=merges)
-    runs = deliver(sort, shards["shard"], marks["shared"], tasks=tasks)
-    lost = Stored(deliver(partial(_merge_runs, length=length), runs, tasks=merges))["lost"]
+    layout = _Layout(length, buckets, merges, Post(max(buckets, merges), fan_out))
+    runs = deliver(partial(_sort_shard, layout=layout), shards["shard"], post.relayed(marks["shared"]), tasks=tasks)
+    for hop in range(1, layout.post.hops + 1):
+        runs = deliver(partial(_merge_runs, layout=layout, hop=hop), runs, tasks=merges)
+    lost = layout.post.relayed(Stored(runs)["lost"])
 
     schema = StructType([rows.schema["carried"], *StructType.fromDDL(RESULT)])
     cut = partial(_cut_shard, length=length)
@@ -261,7 +294,8 @@ def kept_bytes() -> Column:
 
 
 def _decoded(pieces: pa.Array) -> pa.Array:
-    return pa.array(["".join(piece.decode(errors="ignore") for piece in row) for row in pieces.to_pylist()], pa.string())
+    texts = ["".join(piece.decode(errors="ignore") for piece in row) for row in pieces.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

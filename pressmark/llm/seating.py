@@ -80,7 +80,7 @@ class Restaurant:
         The draw is by slice sampling, which takes a few evaluations however many customers a dish has.
         """
         stirling, other_tables, tables = self.scaled_stirling(), np.maximum(all_tables - tables, 0), tables.copy()
-        log_chance = np.broadcast_to(np.log(np.maximum(chance, 1e-300)), tables.shape)
+        log_chance = np.broadcast_to(np.log(np.maximum(chance, 1e-300, dtype=np.float64)), tables.shape)
 
         def weight(dishes: np.ndarray, counts: np.ndarray) -> np.ndarray:
             return self.log_weight(stirling, customers[dishes], counts, other_tables[dishes], log_chance[dishes])

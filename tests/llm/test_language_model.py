@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from pressmark.llm import jobs
 from pressmark.llm.language_model import PitmanYor, score_texts
 from pressmark.llm.seating import Restaurant
 from tests.llm.support import frame
-from tests.support import assert_same_rows, read_rows, tuples
+from tests.support import assert_same_rows, in_order, read_rows, tuples
 
 COUNTED = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
 BRIEF = PitmanYor(burn_in=0, samples=1)
@@ -53,13 +53,15 @@ def test_stretched_stirling_numbers_follow_the_closed_form_for_a_discount_of_one
     assert np.exp(next_one - one) == pytest.approx(ratio, rel=0.01)
 
 
-def test_counts_are_exact_over_many_blocks_with_odd_rows(spark):
+def test_counts_are_exact_over_many_blocks_and_hubs_with_odd_rows(spark):
     chance = random.Random(2)
     words = ["the", "The", "É", "é", "a b", "</s>", *(f"w{number}" for number in range(300))]
     rows = [(n, " ".join(chance.choices(words, [1 / rank for rank in range(1, 307)], k=n))) for n in range(80)]
-    rows += [(90, None), (91, ""), (92, " \t\n\v\f\r"), (None, " lone\vword "), rows[7], (95, "new"), (96, "the " * 9000)]
-    scores = score_texts(frame(spark, rows), F.col("doc_id") % 5 == 0, BRIEF, block_bytes=900, entries_per_task=4000)
-    found = scores.collect()
+    rows += [(90, None), (91, ""), (92, " \t\n\v\f\r"), (None, " lone\vword "), rows[7], (95, "new")]
+    rows += [(96, "the " * 9000)]
+    score = partial(score_texts, frame(spark, rows), F.col("doc_id") % 5 == 0, BRIEF, 900, 4000)
+    found = score(fan_out=3).collect()
+    assert in_order(found) == in_order(score().collect())
     expected = counted(rows, lambda doc_id: doc_id is not None and doc_id % 5 == 0)
     assert_same_rows([tuple(row[name] for name in COUNTED) for row in found], expected)
     assert all(-math.inf < row["score"] < 0 for row in found)

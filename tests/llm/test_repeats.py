@@ -55,8 +55,8 @@ def test_merging_keeps_every_occurrence_of_the_lowest_owner():
     assert strings[merged].tolist() == sorted(strings[merged].tolist())
 
 
-@pytest.mark.parametrize("length", [3, 50])
-def test_many_small_shards_with_odd_rows_equal_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(3, 3), (50, 2), (50, 1024)])
+def test_many_small_shards_with_odd_rows_equal_brute_force(spark, length, fan_out):
     chance = random.Random(length)
     passages = [prose(chance, chance.randint(5, 30)) for _ in range(12)] + ["x" * 49, "y" * 50, "\0" * 70, "ab" * 60]
     rows = [
@@ -65,7 +65,7 @@ def test_many_small_shards_with_odd_rows_equal_brute_force(spark, length):
     ]
     rows += [(600, None), (601, ""), (None, passages[0] * 3), (None, passages[0] * 3), rows[0], (-99, "z" * 200)]
     rows += [(700, "p" * 25), (701, "q" * 25), (702, "p" * 25 + "q" * 25)] + [(800 + n, rows[1][1]) for n in range(60)]
-    assert_like_brute_force(spark, rows, length, shard_bytes=1500, entries_per_task=2000)
+    assert_like_brute_force(spark, rows, length, shard_bytes=1500, entries_per_task=2000, fan_out=fan_out)
 
 
 def test_a_text_longer_than_one_suffix_array_is_searched_whole(spark):
