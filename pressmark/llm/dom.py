@@ -19,16 +19,18 @@ ROLES = (
     FURNITURE,
     HEADER,
     CONTROL,
-) = [1 << bit for bit in range(10)]
+    DIVISION,
+) = [1 << bit for bit in range(11)]
 
 BLOCK_ROLES = {
-    **dict.fromkeys("html body div section center ul ol dl table thead tbody tfoot tr figure".split(), 0),
+    **dict.fromkeys("html body section blockquote center ul ol dl table thead tbody tfoot tr figure".split(), 0),
     **dict.fromkeys("figcaption caption details summary fieldset legend hgroup address".split(), 0),
-    **dict.fromkeys(["p", "pre", "blockquote"], PARAGRAPH),
+    **dict.fromkeys(["p", "pre"], PARAGRAPH),
     **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], HEADING),
     **dict.fromkeys(["li", "dt", "dd", "td", "th"], ITEM),
     **dict.fromkeys(["article", "main"], LANDMARK),
     **dict.fromkeys(["nav", "footer", "aside", "form", "menu", "dialog"], FURNITURE),
+    "div": DIVISION,
     "h1": HEADING | TITLE,
     "header": HEADER,
 }
@@ -52,7 +54,8 @@ FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright discussion disqus foot footer gdpr legal login masthead
     menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended related replies
-    reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    reply respond share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+    widget""".split()
 )
 HEADER_WORDS = frozenset(["head", "header"])
 # A name such as "has-sidebar" describes the layout around an element, not the element.
@@ -100,7 +103,7 @@ class _Builder:
         self.places: dict[str, list[int]] = {}
         self.plain: Counter[tuple[str, int]] = Counter()
         self.pieces: list[str] = []
-        self.linked, self.in_link = 0, False
+        self.linked, self.in_link, self.after_break = 0, False, False
 
     def add_node(self, role: int, text: str = "", linked: int = 0) -> int:
         parent = self.open[-1][1]
@@ -111,7 +114,8 @@ class _Builder:
         return len(self.tree.parent) - 1
 
     def add_text(self, raw: str) -> None:
-        self.pieces.append(html.unescape(OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw)
+        self.pieces.append(html.unescape(OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
+        self.after_break &= raw.isspace()
         if self.in_link:
             self.linked += len(self.pieces[-1].strip())
 
@@ -133,7 +137,11 @@ class _Builder:
 
     def start(self, name: str, attributes: str) -> None:
         if name in VOID:
-            self.end_block() if name == "hr" else self.pieces.append(" " * (name == "br"))
+            if name == "hr" or (name == "br" and self.after_break):
+                self.end_block()
+            elif name == "br":
+                self.pieces.append(" ")
+            self.after_break = name == "br"
             return
         named = _named_role(attributes) if attributes and name not in ("html", "body") else 0
         self.in_link |= name == "a" and "href" in attributes.lower()

@@ -70,6 +70,8 @@ class _Page:
             return "<table><tr>" + "".join(self.block("td", self.words(2, 4)) for _ in range(3)) + "</table>"
         if kind < 0.22:
             return "<blockquote>" + self.block("p", self.prose(2)) + "</blockquote>"
+        if kind < 0.24:
+            return f"<div>{self.link(2)} {self.link(2)}</div>"
         if kind < 0.28:
             return self.part("advert", self.prose(2) if self.style in ("semantic", "classes") else self.link(9))
         text = self.words(2, 12) if kind < 0.36 else self.prose(7)
@@ -91,24 +93,30 @@ class _Page:
         entries = (form.format(self.words(1, 2), self.prose(5)) for _ in range(self.chance.randint(1, 6)))
         return self.part("comments", self.maybe(f"<h3>{self.words(1, 2)}</h3>") + "".join(entries))
 
+    def either(self, *forms: str) -> str:
+        return self.chance.choice(forms)
+
     def markup(self) -> str:
-        extras = self.maybe(self.part("related", f"<h3>{self.words(1, 2)}</h3>{self.links(8)}")) + self.maybe(self.comments())
+        related = self.part("related", f"<h3>{self.words(1, 2)}</h3>{self.links(8)}")
+        extras = self.maybe(related) + self.maybe(self.comments())
         if self.style in ("semantic", "classes") and self.chance.random() < 0.3:
             centre = self.part("article", self.article() + extras)
+        elif self.style != "semantic" and self.chance.random() < 0.3:
+            centre = self.article() + extras
         else:
             centre = self.part("article", self.article()) + extras
         centre = self.maybe(self.part("advert", self.prose(3) + self.maybe(self.link(3))), 0.4) + centre
-        centre = self.chance.choice([centre, self.part("column", centre)])
-        side = self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>{self.maybe(f'<p>{self.prose(3)}</p>')}{self.links(5)}")
-        columns = self.chance.sample([centre, self.maybe(side, 0.7)], 2)
-        middle = "<table><tr><td>{}<td>{}</table>" if self.style == "table" else self.chance.choice(["{}{}", "<div>{}{}</div>"])
-        name = self.chance.choice(["<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>']).format(self.words(1, 4))
-        notice = self.part("notice", f"<p>{self.prose(2)}</p>" + self.chance.choice(["<button></button>", self.link(2)]))
+        side = f"<h3>{self.words(1, 3)}</h3>" + self.maybe(f"<p>{self.prose(3)}</p>") + self.links(5)
+        columns = [self.either(centre, self.part("column", centre)), self.maybe(self.part("sidebar", side), 0.7)]
+        self.chance.shuffle(columns)
+        middle = "<table><tr><td>{}<td>{}</table>" if self.style == "table" else self.either("{}{}", "<div>{}{}</div>")
+        name = self.either("<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>').format(self.words(1, 4))
+        notice = self.part("notice", f"<p>{self.prose(2)}</p>" + self.either("<button></button>", self.link(2)))
         parts = [
             self.part("header", self.maybe(name) + self.part("menu", self.links(2))),
             middle.format(*columns),
             self.maybe(self.part("form", f"<p>{self.prose(1)}</p><input>"), 0.3),
-            self.part("footer", f"<p>{self.maybe('© ')}{self.prose(2)}</p>{self.maybe(self.links(2))}"),
+            self.part("footer", self.maybe("<p>") + self.maybe("© ") + self.prose(2) + self.maybe(self.links(2))),
         ]
         parts.insert(self.chance.choice([0, 1, 4]), self.maybe(notice))
         return "<html><body>" + "".join(parts)

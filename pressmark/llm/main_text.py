@@ -52,6 +52,10 @@ class Forest:
             np.add.at(sums, self.parent[level], sums[level])
         return sums
 
+    def holds(self, marked: np.ndarray) -> np.ndarray:
+        """Whether each node, or one of its descendants, is marked."""
+        return self.below(marked) > 0
+
     def within(self, marked: np.ndarray) -> np.ndarray:
         """Whether each node, or one of its ancestors, is marked."""
         marked = marked.copy()
@@ -68,65 +72,92 @@ class Forest:
         """For each page, its chosen blocks in page order."""
         chosen = chosen & self.has(dom.TEXT)
         blocks = pa.array(compress(self.text, chosen), pa.string())
-        return pc.binary_join(arrays.list_array(np.bincount(self.page[chosen], minlength=self.pages), blocks), SEPARATOR)
+        per_page = np.bincount(self.page[chosen], minlength=self.pages)
+        return pc.binary_join(arrays.list_array(per_page, blocks), SEPARATOR)
 
 
-def _declared(forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether the markup puts each node in a landmark, in an element named like content, and in furniture."""
+def _in_furniture(forest: Forest) -> np.ndarray:
+    """Whether the markup puts each node in a menu, a header or the like. An article's own headings are in none."""
     plain = forest.below(forest.chars - forest.linked)
     # An element that wraps the title and nearly all text is the page's frame, whatever it is called.
-    is_frame = (forest.below(forest.has(dom.TITLE)) > 0) & (plain > 0.8 * plain[forest.root])
+    is_frame = forest.holds(forest.has(dom.TITLE)) & (plain > 0.8 * plain[forest.root])
     is_frame &= forest.below(forest.has(dom.PARAGRAPH)) > 1
-    in_landmark, in_named = forest.within(forest.has(dom.LANDMARK)), forest.within(forest.has(dom.CONTENT_NAME))
-    is_own_title = forest.within(forest.has(dom.HEADING)) & (in_landmark | in_named)
-    in_header = forest.within(forest.has(dom.HEADER) & ~is_frame) & (forest.below(is_own_title) == 0)
-    in_furniture = forest.within(forest.has(dom.FURNITURE) & ~is_frame) | in_header
-    return in_landmark & ~in_furniture, in_named & ~in_furniture, in_furniture
+    is_own_heading = forest.within(forest.has(dom.HEADING)) & forest.within(forest.has(dom.LANDMARK | dom.CONTENT_NAME))
+    in_header = forest.within(forest.has(dom.HEADER) & ~is_frame) & ~forest.holds(is_own_heading)
+    return forest.within(forest.has(dom.FURNITURE) & ~is_frame) | in_header
+
+
+def _in_own_landmark(forest: Forest, prose: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each node is in the page's own article element, and the page's title, or else its root.
+
+    Comments and teasers may be articles too. The page's own is the innermost one around the title, or else around
+    the first prose after it. On a page without a title, all count.
+    """
+    node, is_landmark = np.arange(forest.size), forest.has(dom.LANDMARK)
+    in_any, title_prose = forest.within(is_landmark), prose * forest.within(forest.has(dom.TITLE))
+    title = forest.best_of_page(np.where(in_any, np.sign(title_prose) * (prose.max() + 1), title_prose))
+    lead = np.where(in_any[title], title, forest.best_of_page((prose > 0) & (node > title)))
+    own = is_landmark & (node == forest.best_of_page(node * (is_landmark & forest.holds(node == lead))))
+    return np.where(title == forest.root, in_any, forest.within(own)), title
+
+
+def _declared_content(forest: Forest) -> np.ndarray:
+    in_furniture = _in_furniture(forest)
+    return _in_own_landmark(forest, (forest.chars - forest.linked) * ~in_furniture)[0] & ~in_furniture
 
 
 def _features(forest: Forest) -> np.ndarray:
-    node, parent, root = np.arange(forest.size), forest.parent, forest.root
-    in_landmark, in_named, in_furniture = _declared(forest)
+    """What the markup declares of each node and, where it declares nothing, the node's shape and place."""
+    node, parent, root, in_furniture = np.arange(forest.size), forest.parent, forest.root, _in_furniture(forest)
     is_text, prose = forest.has(dom.TEXT), (forest.chars - forest.linked) * ~in_furniture
+    in_landmark, title = _in_own_landmark(forest, prose)
+    in_landmark, in_named = in_landmark & ~in_furniture, forest.within(forest.has(dom.CONTENT_NAME)) & ~in_furniture
     chars, blocks = forest.below(forest.chars), np.maximum(forest.below(is_text), 1)
     link_share = forest.below(forest.linked) / np.maximum(chars, 1)
     sentences = forest.below(np.array([text.endswith(SENTENCE_ENDS) for text in forest.text]))
-    has_notice = forest.below(np.array(["©" in text for text in forest.text]) | forest.has(dom.CONTROL)) > 0
+    has_notice = forest.holds(np.array(["©" in text for text in forest.text]) | forest.has(dom.CONTROL))
 
     # The core is the element whose own paragraphs hold the most prose, and the story the least element that holds
     # the page's title and a fair part of that much prose.
-    own_prose = np.bincount(parent[parent], np.sqrt(prose), forest.size) + np.bincount(parent, np.sqrt(prose), forest.size) / 2
-    core = forest.best_of_page(own_prose)
-    title = forest.best_of_page(prose * forest.within(forest.has(dom.TITLE)))
-    prose_below = forest.below(prose * (node != title))
-    story = forest.best_of_page(node * (forest.below(node == title) > 0) * (prose_below > 0.1 * prose_below[core]))
+    of_paragraphs, loose = (np.bincount(holder, np.sqrt(prose), forest.size) for holder in (parent[parent], parent))
+    own_prose = of_paragraphs + loose / 2
+    core, prose_below = forest.best_of_page(own_prose), forest.below(prose * (node != title))
+    story = forest.best_of_page(node * forest.holds(node == title) * (prose_below > 0.1 * prose_below[core]))
     in_core, in_story, has_title = forest.within(node == core), forest.within(node == story), title != root
-    has_landmark, has_named = (forest.below(prose * inside)[root] > 0 for inside in (in_landmark, in_named))
-
-    element = np.where(is_text, parent, node)
-    undeclared = ~(in_landmark | in_furniture)
+    has_landmark, has_named = (forest.holds(prose * inside)[root] for inside in (in_landmark, in_named))
+
+    element, undeclared = np.where(is_text, parent, node), ~(in_landmark | in_furniture)
+    # A box is a plain division beside proper paragraphs; a trailing one comes after the last of them.
+    last_paragraph = np.zeros(forest.size, np.int64)
+    np.maximum.at(last_paragraph, parent, node * forest.has(dom.PARAGRAPH))
+    is_box = forest.has(dom.DIVISION) & (last_paragraph[parent] > 0) & ~forest.holds((node == title) | (node == core))
+    is_trailing = forest.within(is_box & (node > last_paragraph[parent]))
     shape = [
         *(forest.has(role)[element] for role in (dom.PARAGRAPH, dom.HEADING, dom.TITLE, dom.ITEM)),
+        is_box[element],
+        is_trailing,
         link_share,
         link_share > 0.8,
         link_share[parent[element]],
         np.minimum(np.log1p(chars / blocks), 6) / 3,
         sentences / blocks,
         has_notice,
-        has_notice[parent[element]],
+        has_notice[parent[element]] & (parent[element] != story),
         in_core,
         parent[element] == core,
         own_prose[parent[element]] / np.maximum(own_prose[core], 1),
         ~in_core & (node > core),
         has_title & in_story,
         has_title & ~in_story,
-        has_title & (parent[element] == story),
-        has_title & (node < title) & (forest.below(node == title) == 0),
+        has_title & ((parent[element] == story) | (element == story)),
+        has_title & (node < title) & ~forest.holds(node == title),
         prose_below / np.maximum(prose_below[root], 1),
+        has_named & ~in_named,
         np.ones(forest.size),
     ]
-    declared = [in_landmark, in_landmark * link_share, in_named, in_furniture, has_landmark & ~in_landmark]
-    return np.column_stack([*(column * undeclared for column in shape), *declared, undeclared & has_named & ~in_named])
+    link_row = in_landmark * link_share * forest.has(dom.DIVISION)[element]
+    declared = [in_landmark, link_row, in_named, in_furniture, has_landmark & ~in_landmark]
+    return np.column_stack([*(column * undeclared for column in shape), *declared])
 
 
 def sum_product(forest: Forest, evidence: np.ndarray, coupling: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -180,7 +211,7 @@ class ContentModel:
 
 def _train(examples: Sequence[tuple[str, str | None]], penalty: float, steps: int) -> ContentModel:
     forest = Forest(page for page, _ in examples)
-    features, is_text, in_landmark = _features(forest), forest.has(dom.TEXT), _declared(forest)[0]
+    features, is_text, in_landmark = _features(forest), forest.has(dom.TEXT), _declared_content(forest)
     wanted = [text if text is None else set(text.split(SEPARATOR)) for _, text in examples]
     labels = zip(forest.text, in_landmark, (wanted[page] for page in forest.page))
     is_wanted = np.array([declared if blocks is None else text in blocks for text, declared, blocks in labels])
@@ -203,7 +234,7 @@ def fit_content_model(
     label: str | None = None,
     max_rows: int = 100,
     max_bytes: int = 4 * 2**20,
-    practice: int = 280,
+    practice: int = 420,
     penalty: float = 0.3,
     steps: int = 80,
 ) -> ContentModel:
@@ -216,7 +247,8 @@ def fit_content_model(
     if label:
         labelled = pages.select("html", F.col(label).alias("text")).where("text IS NOT NULL")
     else:
-        labelled = pages.select("html", F.lit(None).cast("string").alias("text")).where(F.col("html").contains("<article"))
+        declaring = pages.where(F.col("html").contains("<article"))
+        labelled = declaring.select("html", F.lit(None).cast("string").alias("text"))
     sample = bounded_sample(labelled, "html", max_rows, max_bytes)
     examples = [*zip(*sample.to_pydict().values()), *practice_pages(practice)]
     return _train(examples or [("", "")], penalty, steps)

@@ -21,7 +21,7 @@ SECOND = "Engineers had warned for years that the old dyke was too low. Work on
 STORY = f"<h1>Flood in the valley</h1><p>{FIRST}</p><h2>What next</h2><p>{SECOND}</p>"
 STORY_TEXT = f"Flood in the valley\n\n{FIRST}\n\nWhat next\n\n{SECOND}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/sport">Sport</a></ul>'
-COMMENT = "<div><b>Kim</b><p>I saw it myself and it was far worse than this report says. Someone should resign.</p></div>"
+COMMENT = "<div><b>Kim</b><p>I saw it myself and it was far worse than this says. Someone should resign.</p></div>"
 LAYOUTS = [
     f"<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f'<section id="comments">{COMMENT * 9}</section></main><aside><p>{SECOND}!</p></aside><footer>Imprint</footer>',
@@ -29,8 +29,12 @@ LAYOUTS = [
     f'{STORY}<div class="share">Share this story.</div></div><div id="sidebar"><p>{FIRST}?</p></div></div>',
     f"<div>{MENU}</div><div><div>{STORY}</div><div><h3>Replies</h3>{COMMENT * 3}</div></div><div>© 2024 Daily.</div>",
     f"<table><tr><td>{MENU}<td>{STORY}</table><p>© Daily. All rights reserved.</p>",
-    f'<article>{STORY}<div class="ad">Buy boots now. They keep you dry.</div><form><p>Sign up.</p><input></form></article>',
+    f'<article>{STORY}<div class="ad">Buy boots now. They keep you dry.</div>'
+    "<form><p>Sign up.</p><input></form></article>",
     f"<form><nav>{MENU}</nav><div>{STORY}</div></form>",
+    f"<main><article>{STORY}</article><section><article>{COMMENT}</article>{COMMENT}</section></main>",
+    f'<div>{STORY}</div><div><article><h3><a href="/">Next story</a></h3><p>{FIRST}..</p></article></div>',
+    f"<div>{MENU}</div>{STORY}<hr><div>© Daily</div>",
     STORY,
 ]
 
@@ -43,7 +47,7 @@ def model(spark):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<P>a <b>b</b>c\n\t d<br>e<p>&lt;f&gt; &amp;amp; &copy2020&nbsp;g", ["a bc d e", "<f> &amp; ©2020 g"]),
+        ("<P>a <b>b</b>c\n\t d<br>e<br> <BR>&lt;f&gt; &amp;amp; &copy2020&nbsp;g", ["a bc d e", "<f> &amp; ©2020 g"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><!-->a < b', ["a < b"]),
         ('<p title="a > b">x<span hidden>y<span>y</span>y</span>z</p><div style="display: none"><p>y</div>', ["xz"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul></div></p>d<hr>e<script>never closed", ["a", "b", "c", "d", "e"]),
@@ -100,5 +104,6 @@ def test_job_returns_exactly_the_articles(spark, small):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside))
         return "\n\n".join(filter(None, blocks))
 
-    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in read_rows(small, "pages")]
+    pages = read_rows(small, "pages")
+    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in pages]
     assert tuples(jobs.extract_main_text(spark, small)) == sorted(expected)
