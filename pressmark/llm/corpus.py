@@ -37,13 +37,18 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) -> pa.RecordBatch:
+def bounded_sample(
+    rows: DataFrame, text: str, max_rows: int, max_bytes: int, count: int | None = None
+) -> pa.RecordBatch:
     """Fetch distinct rows, picked and ordered by their hash, until either bound is reached.
 
-    The bytes are those of the column ``text``. The choice does not depend on how the rows are partitioned.
+    The bytes are those of the column ``text``. ``count`` is at least the number of rows, which are counted if it is
+    not given, so that few more than are needed leave the scan. The choice does not depend on the partitioning.
     """
     order, size = F.xxhash64(*rows.columns), F.octet_length(text)
-    picked = rows.where(size <= max_bytes).orderBy(order).limit(max_rows).distinct()
+    share = 2 * max_rows / max(1, rows.count() if count is None else count)
+    likely = rows.where((size <= max_bytes) & (order / 2.0**64 + 0.5 <= share))
+    picked = likely.distinct().orderBy(order).limit(max_rows)
     so_far = F.sum(size).over(Window.partitionBy(F.isnull(text)).orderBy(order))
     within = picked.select("*", so_far.alias("_bytes")).where(F.col("_bytes") <= max_bytes)
     table = within.toArrow().sort_by("_bytes").drop_columns("_bytes")
@@ -58,4 +63,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     usable = labels.select("doc_id", F.col("label").cast("bigint")).where("doc_id IS NOT NULL AND label IN (0, 1)")
     picked = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.col("text").rlike(r"\S"))
-    return bounded_sample(texts.select("text", "label"), "text", max_rows, max_bytes)
+    return bounded_sample(texts.select("text", "label"), "text", max_rows, max_bytes, count=max_rows)

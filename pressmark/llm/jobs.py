@@ -49,7 +49,9 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.benchmark_overlaps(corpus.for_parsing("documents"), corpus["benchmark"])
 
 
-def nearest_neighbours(spark: SparkSession, folder: str, k: int = 5, query_every: int = 50, beam: int = 64) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, folder: str, k: int = 5, query_every: int = 50, beam: int = 64
+) -> DataFrame:
     """Index all embeddings, and find the nearest ones for each whose id is divisible by ``query_every``."""
     vectors = open_corpus(spark, folder)["embeddings"]
     queries = vectors.where(F.col("vec_id") % query_every == 0)

@@ -27,7 +27,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     rows = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("dimensions", F.size("embedding"))
+    distinct = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("dimensions", F.size("embedding"))
 
 
 def _dealt(vectors: DataFrame, size: int, part: str) -> DataFrame:
@@ -114,7 +115,9 @@ def _top(index: DataFrame, queries: DataFrame, k: int, block_size: int, propose:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, block_size: int = 32768) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, block_size: int = 32768
+) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query (vec_id, embedding).
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never finds its own

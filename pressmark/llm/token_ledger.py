@@ -104,7 +104,8 @@ class TokenLedger:
         n_tokens = tokenizer.count(F.when(~deleted, F.col("text")))
         change = F.struct(deleted.alias("deleted"), n_tokens.alias("n_tokens"), _digest(), "source", "lang")
         counted = changes.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), change.alias("change"))
-        counted = materialize(counted.groupBy("doc_id").agg(F.max("change").alias("change")).select("doc_id", "change.*"))
+        counted = counted.groupBy("doc_id").agg(F.max("change").alias("change"))
+        counted = materialize(counted.select("doc_id", "change.*"))
 
         touched, is_small = materialize_side(counted.select("doc_id", "deleted"))
         old = self._read(ENTRIES, *earlier).join(F.broadcast(touched) if is_small else touched, "doc_id")

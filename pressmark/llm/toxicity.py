@@ -215,7 +215,8 @@ def _first_evidence(
     feature, codes = pd.factorize(codes)
     in_toxic = np.bincount(feature, toxic_uses[used][slots // 2])
     codes, in_toxic = codes[in_toxic > 1.5], in_toxic[in_toxic > 1.5]
-    in_clean = sum(np.bincount(rows, clean_uses[slots // 2], len(codes)) for rows, slots in _known_features(words, codes))
+    known = _known_features(words, codes)
+    in_clean = sum(np.bincount(rows, clean_uses[slots // 2], len(codes)) for rows, slots in known)
     suspect = in_toxic / base_rate > 4 * in_clean / (1 - base_rate)
     chances = _cue_chances(Spellings(words.take(used), codes[suspect]), doc, word, weight, in_clean[suspect], base_rate)
     cues, chances = codes[suspect][chances > 0], chances[chances > 0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu é ß".split()
 # Names that the operators use for columns of their own.
-CLASHING = "id row key mark seed score tokens fingerprint carried others turn held_out draw class_0 shard _split".split()
+CLASHING = "id row key mark seed score tokens fingerprint carried others turn held_out draw class_0 _split".split()
 
 
 def prose(chance: random.Random, words: int) -> str:

@@ -42,7 +42,8 @@ def test_forward_backward_equals_enumeration():
 
 def test_network_gradients_equal_finite_differences():
     chance = np.random.default_rng(1)
-    weights = {name: chance.normal(0, 0.5, part.shape) for name, part in recurrent.initial_weights(3, 2, 5, chance).items()}
+    shaped = recurrent.initial_weights(3, 2, 5, chance)
+    weights = {name: chance.normal(0, 0.5, part.shape) for name, part in shaped.items()}
     inputs, labels = chance.normal(size=(5, 3, 4)), np.array([0.0, 1, 1, 0])
 
     def loss():

@@ -16,14 +16,13 @@ TARGETS = {"source": {"a": 1, "b": 1, None: 2}, "lang": {"en": 3, "de": 2}, "top
 
 def test_probabilities_equal_plain_raking_and_the_sample_meets_the_targets(spark):
     chance, sources, languages = random.Random(6), ["a", "b", "c", None], ["en", "de"]
-    rows = [
-        (n, *chance.choices(sources, [5, 2, 2, 1]), *chance.choices(languages, [3, 1]), n % 3 // 2, chance.randint(1, 99))
-        for n in range(20_000)
-    ]
+    classes = zip(chance.choices(sources, [5, 2, 2, 1], k=20_000), chance.choices(languages, [3, 1], k=20_000))
+    rows = [(n, source, lang, n % 3 // 2, chance.randint(1, 99)) for n, (source, lang) in enumerate(classes)]
     cell = tuple(np.array([(min(sources.index(row[1]), 2), languages.index(row[2]), row[3]) for row in rows]).T)
     tokens, table = np.array([row[4] for row in rows]), np.zeros((3, 2, 2))
     np.add.at(table, cell, tokens)
-    raked, shares = table.copy(), [np.array([*weights.values()]) / sum(weights.values()) for weights in TARGETS.values()]
+    shares = [np.array([*weights.values()]) / sum(weights.values()) for weights in TARGETS.values()]
+    raked = table.copy()
     for axis in [0, 1, 2] * 50:
         view = np.moveaxis(raked, axis, -1)
         view *= 0.2 * tokens.sum() * shares[axis] / view.sum(axis=(0, 1))

@@ -64,7 +64,8 @@ def test_chains_and_a_crowd_split_into_tiles_equal_brute_force(spark):
         values.append(moved(values[-1], 5 if step % 40 == 39 else 4))
     values += [moved(centre, chance.randint(0, 6)) for _ in range(300)] + [centre] * 250
     rows = list(zip(chance.sample(range(5000), len(values)), values))
-    signed = frame(spark, [(doc_id, value - (value >> 63 << 64)) for doc_id, value in rows], "doc_id long, fingerprint long")
+    signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in rows]
+    signed = frame(spark, signed, "doc_id long, fingerprint long")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert unsigned(fingerprint_groups(signed, tile_size=16)) == plain_groups(rows)
 
