@@ -26,7 +26,8 @@ def strings_under(json_text: ColumnOrName, key: str) -> Column:
     """
     spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
     found = F.regexp_extract_all(json_text, F.lit(rf'[{{,]\s*+"{spellings}"\s*+:\s*+({variants.JSON_STRING})'))
-    decoded = F.from_json(F.concat(F.lit("["), F.array_join(found, ","), F.lit("]")), "array<string>", variants.UNLIMITED)
+    listed = F.concat(F.lit("["), F.array_join(found, ","), F.lit("]"))
+    decoded = F.from_json(listed, "array<string>", variants.UNLIMITED)
     return F.when(variants.is_valid(json_text), decoded)
 
 

@@ -48,8 +48,9 @@ def parse(json_text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is valid JSON. Valid JSON that a variant cannot hold is an error."""
     size = F.octet_length(json_text)
     exceeds = (size > MAYBE_TOO_LARGE) | ~_is_skipped_whole(json_text, STRICT)
-    refusal = F.raise_error(F.concat(F.lit("JSON too deep or too large for typed access: "), F.left(json_text, F.lit(80))))
-    return F.coalesce(_variant(json_text), F.when((size > MAYBE_TOO_DEEP) & exceeds & _is_one_value(json_text), refusal))
+    is_refused = (size > MAYBE_TOO_DEEP) & exceeds & _is_one_value(json_text)
+    message = F.concat(F.lit("JSON too deep or too large for typed access: "), F.left(json_text, F.lit(80)))
+    return F.coalesce(_variant(json_text), F.when(is_refused, F.raise_error(message)))
 
 
 def with_parsed(rows: DataFrame, column: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions import text, variants
-from pressmark.functions.columns import let, literals
+from pressmark.functions.columns import let, literals, named
 from pressmark.learning.classifier import distinct_words
 from pressmark.operators.joins import balanced_join, stack
 
@@ -143,11 +143,13 @@ def _wordings(slug: str) -> Column:
 def rewording_suggestions(charts: DataFrame, live_slugs: DataFrame) -> DataFrame:
     """Suggest the page whose slug is the dead address with one word added, dropped or changed, if only one is."""
     pages = live_slugs.select("slug", _wordings("slug")).where("clue != ''").groupBy("clue")
-    pages = pages.agg(F.min("slug").alias("suggested_slug"), F.max("slug").alias("last"), F.min("left_out").alias("gap"))
-    found = balanced_join(charts.select("chart_id", _wordings("origin_slug")), pages.where("suggested_slug = last"), "clue")
+    pages = pages.agg(*map(F.expr, ("min(slug) AS suggested_slug", "max(slug) AS last", "min(left_out) AS gap")))
+    wanted = charts.select("chart_id", _wordings("origin_slug"))
+    found = balanced_join(wanted, pages.where("suggested_slug = last"), "clue")
+    # A rough confidence, which falls with each side that had to leave a word out.
     confidence = 0.9 - 0.2 * (F.sign("left_out") + F.sign("gap"))
-    rated = found.select("chart_id", "clue", "suggested_slug", *literals(basis="reworded"), confidence.alias("confidence"))
-    return rated.withColumn("gain", F.col("confidence"))
+    rating = named({"basis": F.lit("reworded"), "confidence": confidence, "gain": confidence})
+    return found.select("chart_id", "clue", "suggested_slug", *rating)
 
 
 def best_suggestions(*suggestions: DataFrame) -> DataFrame:

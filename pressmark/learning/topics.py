@@ -27,7 +27,7 @@ def _assign(worded: DataFrame, topics: int, features: int) -> DataFrame:
     weighting = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(terms.select("terms").union(blank)))
     vectors = weighting.transform(hashing.transform(terms))
     means = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=2**31 - 1, tol=SETTLED, predictionCol="topic")
-    return means.fit(vectors).transform(vectors).select(*worded.columns, "topic")
+    return scratch.materialize(means.fit(vectors).transform(vectors).select(*worded.columns, "topic"))
 
 
 def _top_words(assigned: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def cluster_topics(texts: DataFrame, key: str, topics: int, max_features: int =
     worded = texts.where("size(words) > 0")
     vocabulary = worded.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
     features = min(max(FEATURES_PER_WORD * vocabulary, 1024), max_features)
-    assigned = scratch.materialize(_assign(worded, topics, features)) if vocabulary else worded.withColumn("topic", F.lit(0))
+    assigned = _assign(worded, topics, features) if vocabulary else worded.withColumn("topic", F.lit(0))
     described = assigned.select(key, "topic").join(F.broadcast(_top_words(assigned)), "topic")
     blank = texts.where("size(words) = 0").select(key)
     return described.select(key, "topic", "top_words").unionByName(blank, allowMissingColumns=True)

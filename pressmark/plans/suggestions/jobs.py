@@ -81,7 +81,8 @@ def suggest_origin_posts(spark: SparkSession, folder: str) -> DataFrame:
     def learn() -> tuple[DataFrame, DataFrame]:
         known = charts.with_origin_state(db.for_parsing("charts"), live, db.site)
         known = scratch.materialize(known.select("chart_id", "origin_slug", "is_live", origins.clue_lists()))
-        return known.where("NOT is_live"), origins.learn_clues(known.where("is_live"), derived.table(db, "posts_unified"))
+        pages = derived.table(db, "posts_unified")
+        return known.where("NOT is_live"), origins.learn_clues(known.where("is_live"), pages)
 
     steps = learn, partial(redirects.post_redirect_ends, db["slug_redirects"], live)
     (broken, clues), ends = concurrently(spark, lambda step: step(), steps)

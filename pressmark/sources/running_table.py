@@ -139,7 +139,8 @@ class RunningTable:
         """The manifest of the newest compaction, and the folders of the changes that are not in its partitions."""
         base = next(self._current.newest_first(), None)
         floor = base.number if base else -1
-        waiting = [version.folder for version in takewhile(lambda one: one.number > floor, self._changes.newest_first())]
+        newer = takewhile(lambda version: version.number > floor, self._changes.newest_first())
+        waiting = [version.folder for version in newer]
         if not base:
             return Manifest(self._partition_by, {}), waiting
         if Folder(self._spark, base.folder).exists("carried"):
@@ -164,7 +165,8 @@ def obsolete_folders(spark: SparkSession, root: str, keep: int) -> list[str]:
     needed = {f"{current.root.uri}/{folder}" for manifest in kept for folder, _ in manifest.partitions.values()}
     for version in current.folders_below(oldest):
         files = Folder(spark, version)
-        parts = [f"{version}/{attempt}/rows/{name}" for attempt in files.names() for name in files.names(f"{attempt}/rows")]
+        written = [f"{attempt}/rows" for attempt in files.names()]
+        parts = [f"{version}/{rows}/{name}" for rows in written for name in files.names(rows)]
         unneeded = [part for part in parts if "/_part=" in part and part not in needed]
         obsolete += [version] if needed.isdisjoint(parts) else unneeded
     return obsolete + changes.folders_below(oldest + 1)

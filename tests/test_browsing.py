@@ -194,7 +194,8 @@ def test_the_cap_keeps_the_statement_order(spark, tiny):
 def test_attaching_changes_no_catalog_and_leaves_strings_alone(spark, tables):
     editorial, analytics = tables(), tables(pageviews=[{"view_id": 7}])
     statement = "SELECT pageviews.view_id, 'logs.pageviews' AS origin FROM `Logs` . pageviews"
-    assert tuples(jobs.linked_sql_results(spark, editorial, statement, attach={"logs": analytics})) == [(7, "logs.pageviews")]
+    result = jobs.linked_sql_results(spark, editorial, statement, attach={"logs": analytics})
+    assert tuples(result) == [(7, "logs.pageviews")]
     assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
 
 
@@ -211,7 +212,8 @@ def test_post_slugs_get_post_links_and_unified_posts_lead_back(spark, tables):
         slug_redirects=[{"redirect_id": key, "kind": kind, "slug": "s"} for key, kind in enumerate(["chart", "post"])],
     )
     site, preview = "https://example.org", "https://admin.example.org/admin/gdocs/d/preview"
-    assert tuples(jobs.table_page(spark, folder, "slug_redirects"), "slug_url") == [(f"{site}/grapher/s",), (f"{site}/s",)]
+    redirects = jobs.table_page(spark, folder, "slug_redirects")
+    assert tuples(redirects, "slug_url") == [(f"{site}/grapher/s",), (f"{site}/s",)]
     pages = jobs.page_through_table(spark, folder, "posts_unified_with_content")
     assert tuples(pages, "slug_url", "wordpress_label", "wordpress_url", "gdoc_label", "gdoc_url") == [
         (f"{site}/new", None, None, "Document", preview),

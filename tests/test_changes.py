@@ -44,11 +44,13 @@ def later(tiny, tmp_path_factory) -> str:
     tables = {}
     for name, spec in EDITORIAL.items():
         if name in derived.CONTENT_TABLES:
-            rows = read_rows(tiny, name) + sorted(read_rows(tiny, f"{name}_revisions"), key=lambda row: row["revision_id"])
+            revisions = sorted(read_rows(tiny, f"{name}_revisions"), key=lambda row: row["revision_id"])
+            rows = read_rows(tiny, name) + revisions
         else:
             rows = sorted((row for row in entries if row["table_name"] == name), key=lambda row: row["entry_id"])
         last = {row[spec.key] if spec.key else place: row for place, row in enumerate(rows)}
-        tables[name] = [{column: row[column] for column in spec.columns} for row in last.values() if not row.get("deleted")]
+        present = (row for row in last.values() if not row.get("deleted"))
+        tables[name] = [{column: row[column] for column in spec.columns} for row in present]
     return write_folder(tmp_path_factory.mktemp("later"), tables)
 
 
@@ -95,12 +97,10 @@ def test_an_address_is_lost_only_if_nothing_leads_on_from_it(spark, tables):
     def redirect(key, slug, target):
         return {"redirect_id": key, "kind": "post", "slug": slug, "to_slug": target}
 
+    saved = [post(1, "z"), post(2, "y"), post(3, "new"), post(4, "x", False), post(5, "w")]
     folder = tables(
-        posts=[post(1, "renamed"), post(2, "renamed"), post(3, "redirected"), post(4, "hidden"), post(5, "draft", False)],
-        posts_revisions=[
-            revision(number, row)
-            for number, row in enumerate([post(1, "z"), post(2, "y"), post(3, "new"), post(4, "x", False), post(5, "w")])
-        ],
+        posts=[*map(post, range(1, 5), ["renamed", "renamed", "redirected", "hidden"]), post(5, "draft", False)],
+        posts_revisions=[revision(number, row) for number, row in enumerate(saved)],
         charts=[{"chart_id": 1, "slug": "renamed"}],
         slug_redirects=[redirect(1, "ancient", "hidden")],
         records_later=dump(
@@ -127,7 +127,8 @@ def test_streamed_revisions_end_like_a_build_of_the_later_state(spark, tiny, lat
         assert tuples(spark.table(name)) == tuples(built[name])
     assert [row[:2] for row in articles if row[5]] == tuples(built["posts_unified"], "wordpress_id", "gdoc_id")
     for place, name in ((6, "post_links"), (7, "post_charts")):
-        assert [(row[0], row[place]) for row in articles if row[place]] == tuples(built[name].groupBy("post_id").count())
+        counts = tuples(built[name].groupBy("post_id").count())
+        assert [(row[0], row[place]) for row in articles if row[place]] == counts
 
 
 def test_no_file_under_the_public_root_keeps_anything_private(spark, tables, tmp_path, monkeypatch):

@@ -197,7 +197,8 @@ def nested(sections: int) -> str:
 def test_documents_of_any_depth_and_size_are_valid_and_searchable(spark, tables):
     large = json.dumps({"body": [{"type": "image", "src": "x" * 21_000_000}, {"text": "forest"}]})
     contents = {"deep": nested(600), "deeper": nested(20_000), "large": large, "cut": nested(20_000)[:-1]}
-    folder = tables(posts_gdocs=[{"gdoc_id": key, "published": True, "content_json": text} for key, text in contents.items()])
+    rows = [{"gdoc_id": key, "published": True, "content_json": text} for key, text in contents.items()]
+    folder = tables(posts_gdocs=rows)
     valid = [("deep",), ("deeper",), ("large",)]
     assert tuples(search_pages_by_word(spark, folder), "gdoc_id") == valid
     assert tuples(post_jobs.document_links(spark, folder), "gdoc_id") == valid

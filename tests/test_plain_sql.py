@@ -2,6 +2,7 @@
 
 import inspect
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from pressmark.catalog import ALL_TABLES
 from pressmark.cli import all_jobs
 from pressmark.plans.plain_sql import plain_sql
-from tests.support import BASE_TABLES, assert_matches_sql, read_rows, write_folder
+from tests.support import BASE_TABLES, assert_same_rows, duck, read_rows, write_folder
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if Path(inspect.getfile(job)).with_name(f"{name}.sql").exists()]
@@ -18,7 +19,10 @@ WITHOUT_SQL = [
     for name, job in JOBS.items()
     if name not in WITH_SQL and job.__code__.co_argcount - len(job.__defaults__ or ()) == 2
 ]
-NEVER_NULL = {"slug_redirects": {"kind", "slug"}, "data_values": {"loaded_at"}, "pageviews": {"received_at"}}
+NEVER_NULL = {name: spec.required for name, spec in ALL_TABLES.items()}
+NEVER_NULL |= {"data_values": ["loaded_at"], "pageviews": ["received_at"]}
+# The jobs that describe tables, and so have rows even if those are empty.
+CATALOGUES = ("open_snapshot_catalogue", "release_public_database")
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +33,7 @@ def damaged(tiny, tmp_path_factory) -> str:
     for table in BASE_TABLES:
         first, *others = ALL_TABLES[table].columns
         rows = read_rows(tiny, table)
-        if table == "pageviews":
+        if table == "pageviews" or table.endswith("_revisions"):
             rows = list({row[first]: row for row in rows}.values())
         for row in rows:
             for column in others:
@@ -46,16 +50,37 @@ def empty(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def outcome(request, spark, small, damaged, empty):
+    """Gives a job's types and rows on a kind of tables. The selected jobs run ahead, each in a session of its own."""
+    folders = {"small": small, "damaged": damaged, "empty": empty}
+
+    def run(name: str, kind: str) -> tuple[list, list]:
+        result = JOBS[name](spark.newSession(), folders[kind])
+        return result.dtypes, result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        running = {}
+        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+            for kind in [case["tables_kind"]] if "tables_kind" in case else ["damaged", "empty"]:
+                running[case["name"], kind] = pool.submit(run, case["name"], kind)
+        yield lambda name, kind: running.pop((name, kind)).result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables_kind", ["small", "damaged", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_statement(spark, request, name, tables_kind):
-    folder = request.getfixturevalue(tables_kind)
-    assert_matches_sql(JOBS[name](spark, folder), folder, plain_sql(name))
+def test_job_matches_its_statement(request, outcome, name, tables_kind):
+    types, rows = outcome(name, tables_kind)
+    with duck(request.getfixturevalue(tables_kind)) as connection:
+        expected = connection.sql(plain_sql(name))
+        assert [column for column, _ in types] == expected.columns
+        assert_same_rows(map(tuple, rows), expected.fetchall())
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_jobs_keep_their_columns_on_damaged_and_empty_tables(spark, damaged, empty, name):
-    some, none = JOBS[name](spark, damaged), JOBS[name](spark, empty)
-    assert some.dtypes == none.dtypes
-    assert some.collect()
-    assert not none.collect() or name == "open_snapshot_catalogue"
+def test_other_jobs_keep_their_columns_on_damaged_and_empty_tables(outcome, name):
+    (types, some), (empty_types, none) = outcome(name, "damaged"), outcome(name, "empty")
+    assert types == empty_types
+    assert some
+    assert not none or name in CATALOGUES

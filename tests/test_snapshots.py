@@ -89,7 +89,8 @@ def test_the_public_copy_holds_nothing_private(spark, snapshot, tmp_path, monkey
     summary = tuples(jobs.publish_public_snapshot(spark, snapshot, root))
     assert {path.stem for path in tmp_path.glob("*/*/*.parquet")} == {*EDITORIAL, *DERIVED}
     assert "markdown" in latest_table(spark, root, "posts").columns
-    assert {*tuples(latest_table(spark, root, "post_links"), "post_id")} < {*tuples(latest_table(spark, root, "posts"), "post_id")}
+    linking, public = ({*tuples(latest_table(spark, root, name), "post_id")} for name in ("post_links", "posts"))
+    assert linking and linking <= public
     assert latest_table(spark, root, "users").columns == ["version", "user_id", "full_name"]
     assert tuples(latest_table(spark, root, "posts").select("version", "published").distinct()) == [(1, True)]
 

@@ -102,7 +102,8 @@ def test_one_changed_key_is_merged_alone_and_rewrites_one_partition(spark, tmp_p
     assert max(map(float, shuffled)) == 2
     assert tuples(counters.compact()) == expected
     assert [path.name for path in tmp_path.glob("current/version=1/*/rows/_part=*")] == ["_part=3"]
-    assert [folder.rpartition("/")[2] for folder in obsolete_folders(spark, str(tmp_path), 1)] == ["_part=3", "version=1"]
+    obsolete = obsolete_folders(spark, str(tmp_path), keep=1)
+    assert [folder.rpartition("/")[2] for folder in obsolete] == ["_part=3", "version=1"]
 
 
 def test_scattered_changes_are_carried_over_until_a_rewrite_pays(spark, tmp_path, counters):

@@ -176,5 +176,6 @@ def test_topics_that_only_rare_words_mark_are_found(spark, tables):
     chance = random.Random(8)
     titles = [" ".join(f"s{key % 2}w{word}" for word in chance.sample(range(2000), 20)) for key in range(6000)]
     folder = tables(posts=[{"post_id": key, "title": title} for key, title in enumerate(titles)])
-    found = Counter((key % 2, topic) for key, topic in tuples(jobs.cluster_post_topics(spark, folder, 2), "post_id", "topic"))
+    topics = tuples(jobs.cluster_post_topics(spark, folder, 2), "post_id", "topic")
+    found = Counter((key % 2, topic) for key, topic in topics)
     assert max(found[0, 0] + found[1, 1], found[0, 1] + found[1, 0]) > 0.95 * len(titles)

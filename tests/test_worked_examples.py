@@ -41,10 +41,12 @@ TABLES = {
     "users": rows("user_id full_name", (1, "Ada"), (2, None)),
     "sources": rows("source_id source_name description", (1, "Office", '{"additionalInfo": ""}'), (2, "Lab", "{")),
     "datasets": rows(
-        "dataset_id dataset_name namespace_name source_id", (1, "Own", "inhouse", 1), (2, "Bought", "Inhouse", 2), (3, None, None, 9)
+        "dataset_id dataset_name namespace_name source_id",
+        *[(1, "Own", "inhouse", 1), (2, "Bought", "Inhouse", 2), (3, None, None, 9)],
     ),
     "variables": rows(
-        "variable_id variable_name dataset_id created_at", (1, "one", 1, OLD), (2, "two", 2, NEW), (3, "three", 1, NEW), (4, "four", 9, None)
+        "variable_id variable_name dataset_id created_at",
+        *[(1, "one", 1, OLD), (2, "two", 2, NEW), (3, "three", 1, NEW), (4, "four", 9, None)],
     ),
     "charts": rows(
         "chart_id slug title published user_id created_at updated_at config",
@@ -64,7 +66,7 @@ TABLES = {
     "posts": rows(
         "post_id slug published updated_at content_html",
         (1, "a", True, OLD, html("/moved", "/moved/", "/grapher/old", "https://WWW.Other.test/x", charts="old rain")),
-        (2, "b", True, None, html("/c", "/a", "/grapher/moved", "//other.test?y", "//other.test?y", charts="sun old Sun")),
+        (2, "b", True, None, html("/c", "/a", "/grapher/moved", *["//other.test?y"] * 2, charts="sun old Sun")),
         (3, "c", None, OLD, html("/nowhere", charts="rain")),
         (4, None, False, None, None),
     ),
@@ -98,7 +100,7 @@ ANSWERS = {
         (1, 1, 2000, 4.0, None, 2004, None, 0.0),
         (1, 1, 2004, 10.0, 2000, 2005, 6.0, 6.0),
         (1, 1, 2005, 1.0, 2004, None, -9.0, -3.0),
-        *((1, entity, 2000, value, None, None, None, 0.0) for entity, value in [(2, 4.0), (3, 2.0), (4, 1.0), (5, 1.0)]),
+        *((1, entity, 2000, value, None, None, None, 0.0) for entity, value in enumerate([4.0, 2.0, 1.0, 1.0], 2)),
         (2, 1, 2009, 7.0, None, None, None, 0.0),
     ],
     "moving_averages": [
@@ -113,7 +115,8 @@ ANSWERS = {
     ],
     "entity_coverage": [(None, -2000, 2, 2, 1, 0.5, OLD, NEW), (1, 2000, 9, 2, 8, 8 / 9, OLD, NEW)],
     "resolve_chart_slugs": [
-        *[(1, 0, "old", 2, "sun", "redirect"), (1, 1, "rain", 3, "rain", "direct"), (3, 0, "rain", 3, "rain", "direct")],
+        *[(1, 0, "old", 2, "sun", "redirect"), (1, 1, "rain", 3, "rain", "direct")],
+        (3, 0, "rain", 3, "rain", "direct"),
         *[(2, 0, "sun", 2, "sun", "direct"), (2, 1, "old", 2, "sun", "redirect"), (2, 2, "Sun", None, None, "missing")],
     ],
     "broken_internal_links": [
@@ -144,7 +147,8 @@ ANSWERS = {
         *[("variables", "dataset_id", "2", 2, True, "Bought"), ("variables", "dataset_id", "3", 1, True, "Own")],
         *[("variables", "dataset_id", "4", 9, False, None), ("slug_redirects", "chart_id", "1", 3, True, None)],
         *[("slug_redirects", "chart_id", "2", 2, True, "Newer"), ("slug_redirects", "chart_id", "3", 9, False, None)],
-        *[("slug_redirects", "chart_id", "4", 4, True, "Broken"), ("slug_redirects", "chart_id", "5", None, False, None)],
+        ("slug_redirects", "chart_id", "4", 4, True, "Broken"),
+        ("slug_redirects", "chart_id", "5", None, False, None),
     ],
     "preview_parent": [
         (1, "chart", "old", 3, None, True, "rain", None, False),
