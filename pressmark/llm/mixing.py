@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,18 +37,29 @@ def keyword_topic(text: ColumnOrName, topics: int) -> Column:
 
 
 def tempered_shares(
-    docs: DataFrame, column: str, power: float = 0.5, tokens: str = "n_tokens", max_values: int = 1000
+    docs: DataFrame,
+    column: str,
+    power: float = 0.5,
+    tokens: str = "n_tokens",
+    max_values: int = 1000,
+    max_boost: float = 1.5,
 ) -> dict[str | None, float]:
-    """Targets that flatten a column's distribution: each value's tokens to the given power.
+    """Targets that flatten a column's distribution: shares in proportion to each value's tokens to some power.
 
+    No share grows by more than the factor ``max_boost``, so that a tiny class is not asked for tokens it lacks.
     The ``max_values`` largest values get a target of their own. All others, and null, share one.
     """
     sizes = docs.groupBy(F.col(quoted(column)).cast("string").alias("value")).agg(F.sum(_size(tokens)).alias("size"))
     largest = sizes.orderBy(F.isnull("value"), F.desc("size"), "value").limit(max_values)
     rows = largest.withColumn("total", sizes.agg(F.sum("size")).scalar()).collect()
-    named = {row["value"]: row["size"] for row in rows if row["value"] is not None}
-    rest = rows[0]["total"] - sum(named.values()) if rows else 0
-    return {value: size**power for value, size in {**named, None: rest}.items() if size} or {None: 1.0}
+    own = {row["value"]: row["size"] for row in rows if row["value"] is not None}
+    total = rows[0]["total"] if rows else 0
+    classes = [(value, size) for value, size in {**own, None: total - sum(own.values())}.items() if size]
+    shares, left, weight_left = {}, 1.0, sum(size**power for _, size in classes)
+    for value, size in sorted(classes, key=itemgetter(1)):
+        shares[value] = min(left * size**power / weight_left, max_boost * size / total)
+        left, weight_left = left - shares[value], weight_left - size**power
+    return shares or {None: 1.0}
 
 
 def _size(tokens: str) -> Column:

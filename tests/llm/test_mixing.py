@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -45,9 +46,11 @@ def test_a_scarce_class_is_taken_whole_and_odd_rows_are_kept(spark, caplog):
     assert "cannot meet" in caplog.text
 
 
-def test_default_targets_pool_the_small_values(spark):
+def test_default_targets_pool_the_small_values_and_limit_their_growth(spark):
     rows = [(0, source, None, None, size) for source, size in [("a", 100), ("b", 25), ("c", 5), ("d", 3), (None, 1)]]
-    assert tempered_shares(frame(spark, rows, DOCS), "source", max_values=2) == {"a": 10, "b": 5, None: 3}
+    shares = partial(tempered_shares, frame(spark, rows, DOCS), "source", max_values=2)
+    assert shares(max_boost=9) == pytest.approx({"a": 10 / 18, "b": 5 / 18, None: 3 / 18})
+    assert shares(max_boost=2) == pytest.approx({"a": 232 / 402, "b": 116 / 402, None: 18 / 134})
 
 
 def test_raw_documents_get_a_size_and_a_topic(spark):
