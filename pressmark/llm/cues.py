@@ -1,0 +1,95 @@
+"""Works out which words and character n-grams explain why whole documents were labelled toxic.
+
+The result scores nothing. It gives the network of :mod:`pressmark.llm.toxicity` its vocabulary and a start.
+"""
+
+from __future__ import annotations
+
+from itertools import chain, islice, repeat
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from pressmark.llm import arrays
+from pressmark.llm.spelling import Spellings, known_features, word_features
+
+# A cue must add this much log-likelihood, and a document keeps this much of its weight once a cue explains it.
+MIN_GAIN = 5.0
+EXPLAINED_WEIGHT = 0.4
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(left << 32 | right)
+    packed = packed[arrays.opens_run(packed)]
+    return packed >> 32, packed & (2**32 - 1)
+
+
+def _originality(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A weight for each document: 1 if its word triples are its own, and about 1/n for one of n near copies."""
+    words = tokens.astype(np.uint64)
+    triples = arrays.scrambled(arrays.scrambled(arrays.scrambled(words) + np.roll(words, 1)) + np.roll(words, 2))
+    probed = np.flatnonzero(triples % np.uint64(4) == 0)
+    doc, triple = _distinct_pairs(arrays.owners_of(counts)[probed], (triples[probed] >> np.uint64(32)).astype(np.int64))
+    _, triple, holders = np.unique(triple, return_inverse=True, return_counts=True)
+    return (np.bincount(doc, 1 / holders[triple], len(counts)) + 1) / (np.bincount(doc, minlength=len(counts)) + 1)
+
+
+def _cue_chances(
+    spellings: Spellings, doc: np.ndarray, word: np.ndarray, weight: np.ndarray, in_clean: np.ndarray, base_rate: float
+) -> np.ndarray:
+    """For each feature that is a cue, the chance that a document which uses it is toxic; 0 for the others.
+
+    ``doc`` and ``word`` list the distinct words of the toxic documents. Cues are picked greedily by the likelihood
+    they add. A document counts for less with every cue that explains it, so words that merely keep company with
+    the real cues are passed over.
+    """
+    feature, slots = spellings.of(word)
+    use, doc, weight, chances = slots // 2, doc[slots // 2], weight.copy(), np.zeros(len(in_clean))
+    while len(feature):
+        explained = np.bincount(feature, weight[doc], len(in_clean))
+        chance = (explained + 1e-9) / (explained + in_clean + 0.5)
+        gain = explained * np.log(chance / base_rate) + in_clean * np.log1p(-chance)
+        best = gain.argmax()
+        if gain[best] < MIN_GAIN:
+            break
+        chances[best] = chance[best]
+        weight[doc[feature == best]] *= EXPLAINED_WEIGHT
+        other_words = ~np.isin(use, use[feature == best])
+        use, doc, feature = use[other_words], doc[other_words], feature[other_words]
+    return chances
+
+
+def first_evidence(
+    words: pa.Array, tokens: np.ndarray, counts: np.ndarray, toxic: np.ndarray, size: int
+) -> dict[int, float]:
+    """A vocabulary of at most ``size`` feature codes, each with what it adds to a word's suspicion.
+
+    Cues come first. A cue makes all words suspect that have it, and a word's own feature takes that back as far as
+    clean documents use the word, so that it is not blamed for its stem. The commonest features fill the rest.
+    """
+    weight = _originality(tokens, counts)
+    doc, word = _distinct_pairs(arrays.owners_of(counts), tokens)
+    clean_uses, toxic_uses = (np.bincount(word, (weight * side)[doc], len(words)) for side in (~toxic, toxic))
+    doc, word, base_rate = doc[toxic[doc]], word[toxic[doc]], weight[toxic].sum() / weight.sum()
+
+    used, word = np.unique(word, return_inverse=True)
+    codes, slots = word_features(words.take(used))
+    feature, codes = pd.factorize(codes)
+    in_toxic = np.bincount(feature, toxic_uses[used][slots // 2])
+    codes, in_toxic = codes[in_toxic > 1.5], in_toxic[in_toxic > 1.5]
+    known = known_features(words, codes)
+    in_clean = sum(np.bincount(rows, clean_uses[slots // 2], len(codes)) for rows, slots in known)
+    suspect = in_toxic / base_rate > 4 * in_clean / (1 - base_rate)
+    chances = _cue_chances(Spellings(words.take(used), codes[suspect]), doc, word, weight, in_clean[suspect], base_rate)
+    cues, chances = codes[suspect][chances > 0], chances[chances > 0]
+
+    by_cues = Spellings(words, cues).totals(chances)
+    correction = (toxic_uses + 2 * np.minimum(by_cues, 1)) / (toxic_uses + clean_uses + 2) - by_cues
+    cleared = np.argsort(correction)[: np.count_nonzero(correction < -0.01)]
+    own_codes = word_features(words.take(cleared))[0][: len(cleared)]
+    evidence: dict[int, float] = {}
+    commonest = codes[np.argsort(-in_clean)[:size]]
+    for code, value in chain(zip(cues, chances), zip(own_codes, correction[cleared]), zip(commonest, repeat(0.0))):
+        evidence.setdefault(int(code), value)
+    return dict(islice(evidence.items(), size))

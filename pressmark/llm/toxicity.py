@@ -9,33 +9,25 @@ n-grams explain the labels. It shows the network where to look and gives the emb
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import ColumnOrName
 from pressmark.llm import arrays, recurrent
 from pressmark.llm.corpus import labelled_sample
+from pressmark.llm.cues import first_evidence
 from pressmark.llm.optimize import Adam
+from pressmark.llm.spelling import Spellings, known_features
 
-# The lengths in bytes of the character n-grams, which include the spaces around a word.
-GRAM_BYTES = (4, 5, 6, 7, 8)
 BYTES_AT_ONCE = 4 * 2**20
-SPELLED_AT_ONCE = 2**16
 WINDOWS_AT_ONCE = 1024
 WINDOWS_PER_POOL = (32, 8, 24)
 # How far a sure cue starts out from other words, along the first axis of the embeddings.
 CUE_SIZE = 5.0
-# A cue must add this much log-likelihood, and a document keeps this much of its weight once a cue explains it.
-MIN_GAIN = 5.0
-EXPLAINED_WEIGHT = 0.4
 
 
 @dataclass(frozen=True)
@@ -54,49 +46,6 @@ class Shape:
             raise ValueError("the stride must be from 1 to the window, or words would go unread")
 
 
-def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every feature of the words, and its slot: twice the word's number, plus one for an n-gram."""
-    letters = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+", " "), " ")
-    nothing, space = pa.scalar("", letters.type), pa.scalar(" ", letters.type)
-    spelled = pc.binary_join_element_wise(nothing, letters, nothing, space)
-    sizes, loaded = arrays.byte_lengths(spelled), arrays.eight_bytes(arrays.joined_bytes(spelled))
-    codes, slots = [arrays.string_hashes(letters)], [2 * np.arange(len(words))]
-    for width in GRAM_BYTES:
-        counts = np.maximum(sizes - width + 1, 0)
-        codes.append(loaded[arrays.ranges(arrays.starts_of(sizes), counts)] & np.uint64(256**width - 1))
-        slots.append(2 * arrays.owners_of(counts) + 1)
-    return np.concatenate(codes), np.concatenate(slots)
-
-
-def _known_features(words: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows in a vocabulary, and the slots, of the features that it has; a few words at a time."""
-    known = pd.Index(vocabulary)
-    for some in arrays.text_slices(words, SPELLED_AT_ONCE):
-        codes, slots = _features(words[some])
-        rows = known.get_indexer(codes)
-        yield rows[rows >= 0], slots[rows >= 0] + 2 * some.start
-
-
-class Spellings:
-    """For each of some words, the rows of its features in a vocabulary. One more word, with none, pads windows."""
-
-    def __init__(self, words: pa.Array, vocabulary: np.ndarray):
-        packed = np.concatenate([np.sort(slots << 32 | rows) for rows, slots in _known_features(words, vocabulary)])
-        self._rows, self._is_gram = packed.astype(np.int32), (packed >> 32 & 1).astype(bool)
-        self._counts = np.bincount(packed >> 33, minlength=len(words) + 1)
-        self._starts = arrays.starts_of(self._counts)
-        self.padding = len(words)
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each word, the sum of the values of its features."""
-        return np.bincount(arrays.owners_of(self._counts), values[self._rows], self.padding)
-
-    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and the slots of the features of these words, which are numbered anew from 0."""
-        entries = arrays.ranges(self._starts[words], self._counts[words])
-        return self._rows[entries], 2 * arrays.owners_of(self._counts[words]) + self._is_gram[entries]
-
-
 def _sums(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1).astype(np.float32)
 
@@ -126,7 +75,7 @@ class ToxicityModel:
 
     def _score_some(self, texts: pa.Array) -> np.ndarray:
         words, tokens, counts = arrays.numbered_words(texts)
-        rows, slots = map(np.concatenate, zip(*_known_features(words, self.vocabulary)))
+        rows, slots = map(np.concatenate, zip(*known_features(words, self.vocabulary)))
         vectors = _vectors(self.weights["embeddings"], rows, slots, len(words) + 1)
 
         stops = np.cumsum(counts) - 1
@@ -156,82 +105,6 @@ class ToxicityModel:
         return F.arrow_udf(scores, "double")(text)
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(left << 32 | right)
-    packed = packed[arrays.opens_run(packed)]
-    return packed >> 32, packed & (2**32 - 1)
-
-
-def _originality(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A weight for each document: 1 if its word triples are its own, and about 1/n for one of n near copies."""
-    words = tokens.astype(np.uint64)
-    triples = arrays.scrambled(arrays.scrambled(arrays.scrambled(words) + np.roll(words, 1)) + np.roll(words, 2))
-    probed = np.flatnonzero(triples % np.uint64(4) == 0)
-    doc, triple = _distinct_pairs(arrays.owners_of(counts)[probed], (triples[probed] >> np.uint64(32)).astype(np.int64))
-    _, triple, holders = np.unique(triple, return_inverse=True, return_counts=True)
-    return (np.bincount(doc, 1 / holders[triple], len(counts)) + 1) / (np.bincount(doc, minlength=len(counts)) + 1)
-
-
-def _cue_chances(
-    spellings: Spellings, doc: np.ndarray, word: np.ndarray, weight: np.ndarray, in_clean: np.ndarray, base_rate: float
-) -> np.ndarray:
-    """For each feature that is a cue, the chance that a document which uses it is toxic; 0 for the others.
-
-    ``doc`` and ``word`` list the distinct words of the toxic documents. Cues are picked greedily by the likelihood
-    they add. A document counts for less with every cue that explains it, so words that merely keep company with
-    the real cues are passed over.
-    """
-    feature, slots = spellings.of(word)
-    use, doc, weight, chances = slots // 2, doc[slots // 2], weight.copy(), np.zeros(len(in_clean))
-    while len(feature):
-        explained = np.bincount(feature, weight[doc], len(in_clean))
-        chance = (explained + 1e-9) / (explained + in_clean + 0.5)
-        gain = explained * np.log(chance / base_rate) + in_clean * np.log1p(-chance)
-        best = gain.argmax()
-        if gain[best] < MIN_GAIN:
-            break
-        chances[best] = chance[best]
-        weight[doc[feature == best]] *= EXPLAINED_WEIGHT
-        other_words = ~np.isin(use, use[feature == best])
-        use, doc, feature = use[other_words], doc[other_words], feature[other_words]
-    return chances
-
-
-def _first_evidence(
-    words: pa.Array, tokens: np.ndarray, counts: np.ndarray, toxic: np.ndarray, size: int
-) -> dict[int, float]:
-    """A vocabulary of at most ``size`` feature codes, each with what it adds to a word's suspicion.
-
-    Cues come first. A cue makes all words suspect that have it, and a word's own feature takes that back as far as
-    clean documents use the word, so that it is not blamed for its stem. The commonest features fill the rest.
-    """
-    weight = _originality(tokens, counts)
-    doc, word = _distinct_pairs(arrays.owners_of(counts), tokens)
-    clean_uses, toxic_uses = (np.bincount(word, (weight * side)[doc], len(words)) for side in (~toxic, toxic))
-    doc, word, base_rate = doc[toxic[doc]], word[toxic[doc]], weight[toxic].sum() / weight.sum()
-
-    used, word = np.unique(word, return_inverse=True)
-    codes, slots = _features(words.take(used))
-    feature, codes = pd.factorize(codes)
-    in_toxic = np.bincount(feature, toxic_uses[used][slots // 2])
-    codes, in_toxic = codes[in_toxic > 1.5], in_toxic[in_toxic > 1.5]
-    known = _known_features(words, codes)
-    in_clean = sum(np.bincount(rows, clean_uses[slots // 2], len(codes)) for rows, slots in known)
-    suspect = in_toxic / base_rate > 4 * in_clean / (1 - base_rate)
-    chances = _cue_chances(Spellings(words.take(used), codes[suspect]), doc, word, weight, in_clean[suspect], base_rate)
-    cues, chances = codes[suspect][chances > 0], chances[chances > 0]
-
-    by_cues = Spellings(words, cues).totals(chances)
-    correction = (toxic_uses + 2 * np.minimum(by_cues, 1)) / (toxic_uses + clean_uses + 2) - by_cues
-    cleared = np.argsort(correction)[: np.count_nonzero(correction < -0.01)]
-    own_codes = _features(words.take(cleared))[0][: len(cleared)]
-    evidence: dict[int, float] = {}
-    commonest = codes[np.argsort(-in_clean)[:size]]
-    for code, value in chain(zip(cues, chances), zip(own_codes, correction[cleared]), zip(commonest, repeat(0.0))):
-        evidence.setdefault(int(code), value)
-    return dict(islice(evidence.items(), size))
-
-
 def _worst_windows(suspicion: np.ndarray, firsts: np.ndarray, stops: np.ndarray, shape: Shape) -> np.ndarray:
     """Where each text's most suspect window starts, among those that scoring would read."""
     starts, text = _window_starts(firsts, stops, shape)
@@ -248,7 +121,7 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
         return ToxicityModel(shape, np.zeros(0, np.uint64), weights | {"embeddings": np.zeros((0, shape.embedding))})
 
     words, tokens, counts = arrays.numbered_words(texts)
-    found = _first_evidence(words, tokens, counts, toxic, shape.vocabulary)
+    found = first_evidence(words, tokens, counts, toxic, shape.vocabulary)
     vocabulary, evidence = np.fromiter(found, np.uint64), np.fromiter(found.values(), np.float64)
     spellings = Spellings(words, vocabulary)
     weights["embeddings"] = embeddings = chance.normal(0, 0.01, (len(found), shape.embedding)).astype(np.float32)
@@ -271,9 +144,9 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
         batch = _windows(tokens, starts, stops[doc_of[starts]], shape.window, spellings.padding)
         rows, slots = spellings.of(batch.ravel())
         inputs = _vectors(embeddings, rows, slots, batch.size).reshape(*batch.shape, -1)
-        found, by_inputs = recurrent.gradients(weights, np.ascontiguousarray(inputs.mT), labels)
-        found["embeddings"] = _sums(by_inputs.mT.reshape(-1, shape.embedding)[slots], rows, len(embeddings))
-        optimizer.step(found)
+        by_weights, by_inputs = recurrent.gradients(weights, np.ascontiguousarray(inputs.mT), labels)
+        by_weights["embeddings"] = _sums(by_inputs.mT.reshape(-1, shape.embedding)[slots], rows, len(embeddings))
+        optimizer.step(by_weights)
     return ToxicityModel(shape, vocabulary, weights)
 
 
