@@ -40,7 +40,7 @@ def link_rules(site: Site) -> list[LinkRule]:
     root, admin = f"https://{site.host}/", site.admin_url
     on_site = f"on {site.host} (only works if published)"
     post_tables = ("posts", "posts_gdocs", "posts_unified", "posts_unified_with_content")
-    post_slugs = ("post_slug", "slug_redirects.to_slug", *(f"{table}.slug" for table in post_tables))
+    post_slugs = ("post_slug", *(f"{table}.slug" for table in post_tables))
     return [
         LinkRule(post_slugs, root + "{}", f"Open post {on_site}"),
         LinkRule(("slug", "chart_slug", "grapher_slug"), root + site.chart_prefix + "{}", f"Open chart {on_site}"),
