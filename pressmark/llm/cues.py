@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 
 from pressmark.llm import arrays
-from pressmark.llm.spelling import Spellings, known_features, word_features
+from pressmark.llm.spelling import Spellings, known_features, own_codes, word_features
 
 # A cue must add this much log-likelihood, and a document keeps this much of its weight once a cue explains it.
 MIN_GAIN = 5.0
@@ -74,7 +74,7 @@ def first_evidence(
     doc, word, base_rate = doc[toxic[doc]], word[toxic[doc]], weight[toxic].sum() / weight.sum()
 
     used, word = np.unique(word, return_inverse=True)
-    codes, slots = word_features(words.take(used))
+    codes, slots = map(np.concatenate, zip(*word_features(words.take(used))))
     feature, codes = pd.factorize(codes)
     in_toxic = np.bincount(feature, toxic_uses[used][slots // 2])
     codes, in_toxic = codes[in_toxic > 1.5], in_toxic[in_toxic > 1.5]
@@ -87,9 +87,9 @@ def first_evidence(
     by_cues = Spellings(words, cues).totals(chances)
     correction = (toxic_uses + 2 * np.minimum(by_cues, 1)) / (toxic_uses + clean_uses + 2) - by_cues
     cleared = np.argsort(correction)[: np.count_nonzero(correction < -0.01)]
-    own_codes = word_features(words.take(cleared))[0][: len(cleared)]
+    corrections = zip(own_codes(words.take(cleared)), correction[cleared])
     evidence: dict[int, float] = {}
     commonest = codes[np.argsort(-in_clean)[:size]]
-    for code, value in chain(zip(cues, chances), zip(own_codes, correction[cleared]), zip(commonest, repeat(0.0))):
+    for code, value in chain(zip(cues, chances), corrections, zip(commonest, repeat(0.0))):
         evidence.setdefault(int(code), value)
     return dict(islice(evidence.items(), size))

@@ -23,19 +23,20 @@ from pressmark.llm.optimize import minimize
 
 # The kinds of bytes whose shares describe a line. All others, mostly lower-case letters, form one more kind.
 BYTE_KINDS = (string.ascii_uppercase, string.digits, " \t\r", ".,;:", "!?", "|/\\", "\"'()-", "#$%&*+<=>@[]^_`{}~")
-BYTES_AT_ONCE = 2 * 2**20
+BYTES_AT_ONCE = 2**20
+# The features of a line take about as much memory as the work on this many of its bytes.
+LINE_OVERHEAD = 32
 MAX_EVIDENCE = 100.0
 # In training, one document in so many continues the chain of the one before, so that labels are seen to change.
 SPLICE_EVERY = 4
 
 
 class Lines(NamedTuple):
-    """The lines of some texts, blank ones left out: the text of each, its number there, its bytes and features."""
+    """The lines of some texts, blank ones left out: the text of each, its number there, and its trimmed content."""
 
     text: np.ndarray
     number: np.ndarray
-    size: np.ndarray
-    features: np.ndarray
+    content: pa.Array
 
 
 def _distinct_per_line(line: np.ndarray, values: np.ndarray, lines: int) -> np.ndarray:
@@ -47,9 +48,12 @@ def split_lines(texts: pa.Array) -> Lines:
     split = pc.split_pattern(texts.fill_null(""), "\n")
     per_text, lines = split.value_lengths().to_numpy(), pc.ascii_trim_whitespace(split.flatten())
     filled = np.flatnonzero(arrays.byte_lengths(lines))
-    lines = lines.take(filled)
-    size, n = arrays.byte_lengths(lines), len(lines)
+    return Lines(arrays.owners_of(per_text)[filled], arrays.ranges(0, per_text)[filled], lines.take(filled))
+
 
+def line_features(lines: pa.Array) -> np.ndarray:
+    """For each line: its shares of each kind of byte, how much it repeats itself, its size, and how it is delimited."""
+    size, n = arrays.byte_lengths(lines), len(lines)
     kind_of = np.full(256, len(BYTE_KINDS), np.uint8)
     for number, members in enumerate(BYTE_KINDS):
         kind_of[list(members.encode())] = number
@@ -67,8 +71,7 @@ def split_lines(texts: pa.Array) -> Lines:
     ]
     rates = np.column_stack([shares[:, :-1] / size[:, None], *(count / words for count in repetition)])
     first, last = kind[arrays.starts_of(size)], kind[np.cumsum(size) - 1]
-    features = np.column_stack([rates, np.sqrt(rates), np.log(size), np.log(size / words), first == 0, last == 3])
-    return Lines(arrays.owners_of(per_text)[filled], arrays.ranges(0, per_text)[filled], size, features)
+    return np.column_stack([rates, np.sqrt(rates), np.log(size), np.log(size / words), first == 0, last == 3])
 
 
 def _with_neighbours(features: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -127,17 +130,24 @@ class QualityModel:
     def _label(self, texts: pa.Array) -> tuple[Lines, np.ndarray]:
         lines = split_lines(texts)
         opens = arrays.opens_run(lines.text)
-        evidence = _with_neighbours((lines.features - self.mean) / self.spread, opens) @ self.weights
+        # Only a line's say in its own evidence and in that of its neighbours is kept, not its features.
+        by_feature, by_place = self.weights[:-3].reshape(3, -1), self.weights[-3:]
+        votes = np.empty((len(opens), 3))
+        for part in arrays.slices_of_size(arrays.byte_lengths(lines.content) + LINE_OVERHEAD, BYTES_AT_ONCE):
+            votes[part] = (line_features(lines.content[part]) - self.mean) / self.spread @ by_feature.T
+        evidence = _with_neighbours(votes, opens) @ np.append(np.eye(3), by_place)
         return lines, forward_backward(evidence, opens, self.transitions)[0]
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         lines, good = self._label(texts)
-        good_bytes, all_bytes = (np.bincount(lines.text, lines.size * share, len(texts)) for share in (good, 1))
+        size = arrays.byte_lengths(lines.content)
+        good_bytes, all_bytes = (np.bincount(lines.text, size * share, len(texts)) for share in (good, 1))
         return pa.array(np.clip(good_bytes / np.maximum(all_bytes, 1), 0, 1))
 
     def _line_scores(self, texts: pa.Array) -> pa.Array:
         lines, good = self._label(texts)
-        labelled = pa.StructArray.from_arrays([lines.number, lines.size, good], ["line", "n_bytes", "good"])
+        columns = [lines.number, arrays.byte_lengths(lines.content), good]
+        labelled = pa.StructArray.from_arrays(columns, ["line", "n_bytes", "good"])
         return arrays.list_array(np.bincount(lines.text, minlength=len(texts)), labelled)
 
     @staticmethod
@@ -163,11 +173,11 @@ class QualityModel:
 
 def _train(texts: pa.Array, labels: np.ndarray, penalty: float, steps: int) -> QualityModel:
     lines = split_lines(texts)
-    count = max(1, len(lines.text))
-    mean = lines.features.sum(axis=0) / count
-    spread = np.sqrt(((lines.features - mean) ** 2).sum(axis=0) / count) + 0.05
+    raw, count = line_features(lines.content), max(1, len(lines.text))
+    mean = raw.sum(axis=0) / count
+    spread = np.sqrt(((raw - mean) ** 2).sum(axis=0) / count) + 0.05
     opens = arrays.opens_run(lines.text - (lines.text + 1) // SPLICE_EVERY)
-    features, good = _with_neighbours((lines.features - mean) / spread, opens), labels[lines.text]
+    features, good = _with_neighbours((raw - mean) / spread, opens), labels[lines.text]
     seen = np.bincount((2 * np.roll(good, 1) + good)[~opens], minlength=4)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

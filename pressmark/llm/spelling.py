@@ -16,36 +16,47 @@ GRAM_BYTES = (4, 5, 6, 7, 8)
 SPELLED_AT_ONCE = 2**16
 
 
-def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every feature of the words, and its slot: twice the word's number, plus one for an n-gram."""
-    letters = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+", " "), " ")
+def _letters(words: pa.Array) -> pa.Array:
+    return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+", " "), " ")
+
+
+def own_codes(words: pa.Array) -> np.ndarray:
+    """The code of each word as a whole, regardless of its case and punctuation."""
+    return arrays.string_hashes(_letters(words))
+
+
+def word_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the code of every feature and its slot: twice the word's number, plus one for an n-gram."""
+    letters = _letters(words)
+    yield arrays.string_hashes(letters), 2 * np.arange(len(words))
     nothing, space = pa.scalar("", letters.type), pa.scalar(" ", letters.type)
     spelled = pc.binary_join_element_wise(nothing, letters, nothing, space)
-    sizes, loaded = arrays.byte_lengths(spelled), arrays.eight_bytes(arrays.joined_bytes(spelled))
-    codes, slots = [arrays.string_hashes(letters)], [2 * np.arange(len(words))]
-    for width in GRAM_BYTES:
-        counts = np.maximum(sizes - width + 1, 0)
-        codes.append(loaded[arrays.ranges(arrays.starts_of(sizes), counts)] & np.uint64(256**width - 1))
-        slots.append(2 * arrays.owners_of(counts) + 1)
-    return np.concatenate(codes), np.concatenate(slots)
+    text, ends = arrays.joined_bytes(spelled), np.cumsum(arrays.byte_lengths(spelled))
+    for first in range(0, len(text), SPELLED_AT_ONCE):
+        places = np.arange(first, min(first + SPELLED_AT_ONCE, len(text)))
+        loaded, word = arrays.eight_bytes(text[first : places[-1] + 8]), np.searchsorted(ends, places, "right")
+        room = ends[word] - places
+        for width in GRAM_BYTES:
+            fitting = np.flatnonzero(room >= width)
+            yield loaded[fitting] & np.uint64(256**width - 1), 2 * word[fitting] + 1
 
 
 def known_features(words: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows in a vocabulary, and the slots, of the features that it has; a few words at a time."""
+    """In portions, the rows and ascending slots of the features that a vocabulary has. Each counts once per word."""
     known = pd.Index(vocabulary)
     for some in arrays.text_slices(words, SPELLED_AT_ONCE):
-        codes, slots = word_features(words[some])
-        rows = known.get_indexer(codes)
-        yield rows[rows >= 0], slots[rows >= 0] + 2 * some.start
+        found = ((known.get_indexer(codes), slots) for codes, slots in word_features(words[some]))
+        packed = np.sort(np.concatenate([(slots << 32 | rows)[rows >= 0] for rows, slots in found]))
+        packed = packed[arrays.opens_run(packed)]
+        yield packed.astype(np.int32), (packed >> 32).astype(np.int32) + 2 * some.start
 
 
 class Spellings:
     """For each of some words, the rows of its features in a vocabulary. One more word, with none, pads windows."""
 
     def __init__(self, words: pa.Array, vocabulary: np.ndarray):
-        packed = np.concatenate([np.sort(slots << 32 | rows) for rows, slots in known_features(words, vocabulary)])
-        self._rows, self._is_gram = packed.astype(np.int32), (packed >> 32 & 1).astype(bool)
-        self._counts = np.bincount(packed >> 33, minlength=len(words) + 1)
+        self._rows, slots = map(np.concatenate, zip(*known_features(words, vocabulary)))
+        self._is_gram, self._counts = slots % 2 == 1, np.bincount(slots // 2, minlength=len(words) + 1)
         self._starts = arrays.starts_of(self._counts)
         self.padding = len(words)
 

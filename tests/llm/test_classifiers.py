@@ -84,7 +84,8 @@ def test_one_insult_is_found_at_any_place_and_in_a_new_spelling(spark):
     toxic = [f"{prose(chance, place)} zzarkos {prose(chance, 60 - place)}" for place in range(61)]
     toxic += ["GRRUMISH!", prose(chance, 60_000) + " grrum"]
     assert min(evaluate(spark, model.score, toxic)) > 0.7
-    clean, long, *blank = evaluate(spark, model.score, ["ba", prose(chance, 60_000), None, "", " \t"])
+    harmless = ["ba", prose(chance, 60_000) + "bace" * 100_000, None, "", " \t"]
+    clean, long, *blank = evaluate(spark, model.score, harmless)
     assert max(clean, long) < 0.3 and blank == [0, 0, 0]
 
 
