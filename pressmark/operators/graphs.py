@@ -1,41 +1,80 @@
 """Graph algorithms as loops of joins and aggregates.
 
 Edges have the columns ``source`` and ``target``. Every step pre-aggregates what it sends to a
-node and joins by :func:`balanced_condition`, so a node with a third of all edges never lands in
-one task. A few steps are planned at a time, which lets them share one shuffle of the edges; then
-the state is written to the shared folder, and the same pass measures whether to go on.
+node, and the edges out of a hub are salted, so a node with a third of all edges never lands in
+one task. A few steps are planned at a time; then the state is written to the shared folder, and
+the same pass measures whether to go on.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import named
-from pressmark.operators.joins import balanced_condition, materialize_side, stack
+from pressmark.operators.joins import balanced_condition, stack
 from pressmark.scratch import materialize, materialize_measured
+from pressmark.session import settings
 
 STEPS_PER_PASS = 8
 JUMPS_PER_PASS = 5
 RESCALED_PASSES = 8
-
-
-def _fixed_links(links: DataFrame) -> DataFrame:
-    """Store the links that every step joins. If they measure small, one broadcast serves a whole pass."""
-    links, is_small = materialize_side(links)
-    return F.broadcast(links) if is_small else links
-
-
-def _advance(state: DataFrame, links: DataFrame, *updates: Column, steps: int = STEPS_PER_PASS) -> DataFrame:
-    """Plan one pass: in each step, every ``node`` sends its state along its links to be aggregated."""
-    along, receiver = balanced_condition({"node": "source"}), F.expr("target AS node")
-    for _ in range(steps):
-        state = state.join(links, along).groupBy(receiver).agg(*updates)
-    return state
+LINKS_PER_TASK = 1_000_000
+MIN_TASKS = 2
+FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+class _Links(NamedTuple):
+    """Links that are partitioned and sorted for joining. ``hubs`` has (node, parts) if any source is salted."""
+
+    rows: DataFrame
+    hubs: DataFrame | None
+
+    def advance(self, state: DataFrame, *updates: Column, steps: int = STEPS_PER_PASS) -> DataFrame:
+        """Plan one pass: in each step, every ``node`` sends its state along its links to be aggregated."""
+        for _ in range(steps):
+            along = "node = source"
+            if self.hubs:
+                every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1))
+                state = state.join(self.hubs, "node", "left").withColumn("copy", every_part)
+                along += " AND copy = part"
+            state = state.join(self.rows, F.expr(along)).groupBy(F.expr("target AS node")).agg(*updates)
+        return state
+
+
+@contextmanager
+def _fixed_links(links: DataFrame) -> Iterator[_Links]:
+    """Store the links, and keep them partitioned by source while the block runs.
+
+    They never move again, and without hubs a step is a single shuffle, because an aggregate leaves its rows where
+    the next join needs them. That takes a fixed number of partitions, so adaptive execution pauses meanwhile.
+    """
+    spark = links.sparkSession
+    links, measured = materialize_measured(links, size=F.count("*"))
+    tasks = max(MIN_TASKS, math.ceil(measured["size"] / LINKS_PER_TASK))
+    # Each hub has more than half a task's links, so there are at most two per task.
+    sizes = links.groupBy(F.col("source").alias("node")).agg(F.ceil(F.count("*") * 2 / LINKS_PER_TASK).alias("parts"))
+    hubs, keys = None, ["source"]
+    if 2 * measured["size"] > LINKS_PER_TASK and not (found := materialize(sizes.where("parts > 1"))).isEmpty():
+        hubs, keys = F.broadcast(found), ["source", "part"]
+        part = F.pmod(F.xxhash64("target"), F.coalesce("parts", F.lit(1))).alias("part")
+        links = links.join(hubs, F.expr("source = node"), "left").select(*links.columns, part)
+    with settings(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)}):
+        rows = links.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield _Links(rows, hubs)
+        finally:
+            rows.unpersist()
 
 
 def _steadying_factor(last: Mapping[str, float]) -> float:
@@ -45,6 +84,14 @@ def _steadying_factor(last: Mapping[str, float]) -> float:
     return (1 - last["drift"] / last["total"]) / (1 - last["drift"] / last["nodes"])
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    """(node, n_in, n_out) for each node, without its link to itself."""
+    ends = links.selectExpr(
+        "inline(array((source AS node, 0 AS n_in, 1 AS n_out), (target AS node, 1 AS n_in, 0 AS n_out)))"
+    )
+    return ends.groupBy("node").agg(F.expr("sum(n_in) - 1 AS n_in"), F.expr("sum(n_out) - 1 AS n_out"))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(node, n_in, n_out, score) with each score within ``tolerance`` of its PageRank, relatively.
 
@@ -57,14 +104,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and less than 1")
-    # A link from each node to itself passes on no score, but keeps the node and what is known of it in every step.
-    stays = nodes.selectExpr("node AS source", "node AS target")
-    links, is_small = materialize_side(edges.select("source", "target").union(stays))
-    ends = links.selectExpr(
-        "inline(array((source AS node, 0 AS n_in, 1 AS n_out), (target AS node, 1 AS n_in, 0 AS n_out)))"
-    )
-    ranks = ends.groupBy("node").agg(F.expr("sum(n_in) - 1 AS n_in"), F.expr("sum(n_out) - 1 AS n_out"))
-    ranks = ranks.withColumns({"score": F.lit(1.0), "move": F.lit(0.0)})
 
     def own(name: str) -> Column:
         return F.expr(f"max(IF(source = target, {name}, NULL))")
@@ -81,15 +120,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     }
     # Dividing by the total, which has an error of its own, can double a score's error.
     allowed_move, steps = tolerance / (2 + tolerance), STEPS_PER_PASS
-    for finished_passes in count(1):
-        advanced = _advance(ranks, F.broadcast(links) if is_small else links, *updates, steps=steps)
-        ranks, last = materialize_measured(advanced, **measures)
-        if not last["nodes"] or last["largest_move"] <= allowed_move:
-            return ranks.select("node", "n_in", "n_out", (F.col("score") / last["total"]).alias("score"))
-        if finished_passes <= RESCALED_PASSES:
-            ranks = ranks.withColumn("score", F.col("score") * _steadying_factor(last))
-        rate = min(last["rate"] or damping, damping)
-        steps = min(STEPS_PER_PASS, 1 + math.ceil(math.log(allowed_move / last["largest_move"], rate)))
+    # A link from each node to itself passes on no score, but keeps the node and what is known of it in every step.
+    stays = nodes.selectExpr("node AS source", "node AS target")
+    with _fixed_links(edges.select("source", "target").union(stays)) as links:
+        ranks = _degrees(links.rows).selectExpr("*", "1D AS score", "0D AS move")
+        for finished_passes in count(1):
+            ranks, last = materialize_measured(links.advance(ranks, *updates, steps=steps), **measures)
+            if not last["nodes"] or last["largest_move"] <= allowed_move:
+                return ranks.select("node", "n_in", "n_out", (F.col("score") / last["total"]).alias("score"))
+            if finished_passes <= RESCALED_PASSES:
+                ranks = ranks.withColumn("score", F.col("score") * _steadying_factor(last))
+            rate = min(last["rate"] or damping, damping)
+            steps = min(STEPS_PER_PASS, 1 + math.ceil(math.log(allowed_move / last["largest_move"], rate)))
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -101,15 +143,15 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     # A link of length 0 from each reached node to itself keeps what is known through every step.
     move = F.struct("source", "target", F.lit(1).alias("length"))
     stay = F.struct(F.col("target").alias("source"), "target", F.lit(0).alias("length"))
-    links = _fixed_links(edges.select(F.inline(F.array(move, stay))).distinct())
     onward = F.expr("min((best.depth + length AS depth, best.start AS start)) AS best")
     reached = frontier = starts.distinct().selectExpr("node", "(0 AS depth, node AS start) AS best")
-    for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
-        known = reached.union(_advance(frontier, links, onward)).groupBy("node").agg(F.min("best").alias("best"))
-        reached, found = materialize_measured(known, deepest=F.max("best.depth"))
-        if found["deepest"] != depth:
-            break
-        frontier = reached.where(F.col("best.depth") == depth)
+    with _fixed_links(edges.select(F.inline(F.array(move, stay))).distinct()) as links:
+        for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
+            known = reached.union(links.advance(frontier, onward)).groupBy("node").agg(F.min("best").alias("best"))
+            reached, found = materialize_measured(known, deepest=F.max("best.depth"))
+            if found["deepest"] != depth:
+                break
+            frontier = reached.where(F.col("best.depth") == depth)
     return reached.select("node", "best.*")
 
 

@@ -75,6 +75,16 @@ def test_page_rank_of_awkward_graphs(spark, edges):
     assert {row.node: row.score for row in ranked.collect()} == pytest.approx(exact_ranks(range(30), edges), rel=1e-3)
 
 
+def test_a_hub_is_salted_without_changing_ranks_or_depths(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 16)
+    edges = [(0, node) for node in range(1, 29)] + [(node, 0) for node in range(1, 20)] + [(28, 29)]
+    nodes, links = spark.range(30).toDF("node"), spark.createDataFrame(edges, "source long, target long")
+    ranks = dict(tuples(graphs.page_rank(nodes, links), "node", "score"))
+    assert ranks == pytest.approx(exact_ranks(range(30), edges), rel=1e-3)
+    reached = tuples(graphs.nearest_start(nodes.where("node = 1"), links))
+    assert reached == sorted((node, *best) for node, best in breadth_first([1], edges).items())
+
+
 def test_click_depth_of_the_site(spark, small, site_graph):
     nodes, edges = site_graph
     with duck(small) as connection:
