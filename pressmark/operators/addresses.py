@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressmark.functions import urls
 from pressmark.operators import posts, redirects
-from pressmark.operators.audits import Tables
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import stack
 from pressmark.session import concurrently
+from pressmark.site import Site
+from pressmark.sources.tables import Database
 
 ADDRESS = ["kind", "slug"]
+# The tables that decide which addresses work.
+TABLES = ("posts", "posts_gdocs", "charts", "slug_redirects")
 
 
-def working(tables: Tables) -> DataFrame:
+def named_by(path: str, site: Site) -> list[Column]:
+    """The kind and slug that a path without outer slashes asks for."""
+    chart = urls.chart_slug(path, site)
+    return [F.when(chart.isNull(), "post").otherwise("chart").alias("kind"), F.coalesce(chart, path).alias("slug")]
+
+
+def working(tables: Database) -> DataFrame:
     """(kind, slug) of each address that leads to a chart or a published page, directly or by redirects."""
     live = posts.live_slugs(tables["posts"], tables["posts_gdocs"])
     rescued = redirects.post_redirect_ends(tables["slug_redirects"], live).where("status = 'live'").select("slug")
@@ -23,7 +33,7 @@ def working(tables: Tables) -> DataFrame:
     return pages.union(charts.selectExpr("'chart' AS kind", "chart_slug AS slug"))
 
 
-def _owners(tables: Tables) -> DataFrame:
+def _owners(tables: Database) -> DataFrame:
     """(kind, slug, owner) for each chart and published article, where the owner names the row across versions."""
     return stack(
         [
@@ -34,7 +44,7 @@ def _owners(tables: Tables) -> DataFrame:
     )
 
 
-def lost(earlier: Tables, later: Tables) -> DataFrame:
+def lost(earlier: Database, later: Database) -> DataFrame:
     """(kind, slug, was_redirect, new_slug) for each address that works earlier but not later.
 
     ``new_slug`` is the least slug that a former owner of the address has now.

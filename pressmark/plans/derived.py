@@ -105,14 +105,18 @@ def published_embeds(db: Database) -> tuple[DataFrame, DataFrame]:
     return _with_post_slug(db, table(db, "post_charts")).select("slug", "chart_slug"), in_documents
 
 
-def link_graph(db: Database) -> DataFrame:
-    """(from_slug, to_slug, n_links) for the direct links between different live pages."""
+def internal_links(db: Database) -> DataFrame:
+    """(slug, to_slug) for each link from a live page to an address on the site."""
 
     def internal(links: DataFrame, owner: str) -> DataFrame:
         target = once(urls.url_slug("url", db.site)).alias("to_slug")
         return links.where("kind = 'internal_link'").select(owner, target)
 
     legacy = _with_post_slug(db, internal(table(db, "post_links"), "post_id"))
-    links = posts.prefer_documents(legacy, internal(_document_links(db), "slug"), published_only(db["posts_gdocs"]))
-    pairs = links.where("slug != to_slug").groupBy(F.col("slug").alias("from_slug"), "to_slug")
+    return posts.prefer_documents(legacy, internal(_document_links(db), "slug"), published_only(db["posts_gdocs"]))
+
+
+def link_graph(db: Database) -> DataFrame:
+    """(from_slug, to_slug, n_links) for the direct links between different live pages."""
+    pairs = internal_links(db).where("slug != to_slug").groupBy(F.col("slug").alias("from_slug"), "to_slug")
     return with_match(pairs.agg(F.count("*").alias("n_links")), live_slugs(db).toDF("to_slug"), "to_slug")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark.functions import urls
-from pressmark.functions.columns import once
-from pressmark.operators import charts, extraction, graphs, posts, redirects
+from pressmark.functions.columns import named, once
+from pressmark.operators import addresses, charts, extraction, graphs, posts, redirects
 from pressmark.operators.filters import published_only
-from pressmark.operators.joins import balanced_join, lookup, with_group_totals, with_match
+from pressmark.operators.joins import balanced_join, lookup, with_group_totals, with_match, without_match
 from pressmark.plans import derived
 from pressmark.sources.tables import Database, store
+from pressmark.sources.updates import later_state
 
 HUB_TYPES = ("homepage", "topic-page")
 
@@ -57,6 +58,41 @@ def resolve_redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
     return redirects.post_redirect_ends(db["slug_redirects"], derived.live_slugs(db))
 
 
+def redirect_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """List the redirects that a web server needs, each from a former path straight to the current one.
+
+    Chains are flattened, and redirects that loop, lead nowhere or start at a live address are left out.
+    """
+    db = Database(spark, folder)
+    live, prefix = derived.live_slugs(db), db.site.chart_prefix
+    arrived = redirects.post_redirect_ends(db["slug_redirects"], live).where("status = 'live'")
+    of_posts = without_match(arrived, live, "slug").where(~F.col("slug").startswith(prefix))
+    of_charts = redirects.chart_slug_targets(db["charts"], db["slug_redirects"]).where("via = 'redirect'")
+
+    def rules(rows: DataFrame, root: str, source: str, target: str) -> DataFrame:
+        paths = {"from_path": F.concat(F.lit(root), source), "to_path": F.concat(F.lit(root), target)}
+        return rows.where(F.isnotnull(target)).select(*named(paths), "hops")
+
+    chart_rules = rules(of_charts.withColumn("hops", F.lit(1)), f"/{prefix}", "chart_slug", "current_slug")
+    return rules(of_posts, "/", "slug", "final_slug").union(chart_rules)
+
+
+def links_to_lost_addresses(spark: SparkSession, folder: str, later_folder: str | None = None) -> DataFrame:
+    """List the live pages of a later snapshot that link to, or embed, an address which that snapshot breaks.
+
+    Returns (page_slug, kind, slug, n_references, new_slug); the last is where the reference should point, if
+    anywhere. Without ``later_folder``, the snapshot is the later state that the folder's own updates lead to.
+    """
+    db = Database(spark, folder)
+    later = Database(spark, later_folder) if later_folder else later_state(db, addresses.TABLES)
+    page = F.col("slug").alias("page_slug")
+    embeds = posts.prefer_documents(*derived.published_embeds(later), published_only(later["posts_gdocs"]))
+    references = derived.internal_links(later).select(page, *addresses.named_by("to_slug", db.site))
+    references = references.union(embeds.select(page, F.lit("chart"), "chart_slug")).where("page_slug IS NOT NULL")
+    counted = references.groupBy(*references.columns).agg(F.count("*").alias("n_references"))
+    return balanced_join(counted, addresses.lost(db, later).drop("was_redirect"), addresses.ADDRESS)
+
+
 def resolve_chart_slugs(spark: SparkSession, folder: str) -> DataFrame:
     """Map each chart slug that a legacy post embeds, current or former, to its chart."""
     return derived.resolved_embeds(Database(spark, folder))

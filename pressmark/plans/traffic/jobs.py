@@ -64,15 +64,12 @@ def lost_addresses(
 
     Without ``later_folder``, that snapshot is the later state that the folder's own updates lead to.
     """
-    db, names = Database(spark, folder), ("posts", "posts_gdocs", "charts", "slug_redirects")
-    later = Database(spark, later_folder) if later_folder else later_state(db, names)
-    lost = addresses.lost(*({name: side[name] for name in names} for side in (db, later)))
-
+    db = Database(spark, folder)
+    lost = addresses.lost(db, Database(spark, later_folder) if later_folder else later_state(db, addresses.TABLES))
     viewed = traffic.with_slug(Database(spark, analytics_folder or folder)["pageviews"]).groupBy("slug")
     viewed = viewed.agg(F.count_distinct("view_id").alias("n_views"))
-    chart = urls.chart_slug(F.col("slug"), db.site)
-    asked = {"kind": F.when(chart.isNull(), "post").otherwise("chart"), "slug": F.coalesce(chart, "slug")}
-    return lost.join(viewed.withColumns(asked), ["kind", "slug"], "left").fillna(0, "n_views")
+    asked = viewed.select(*addresses.named_by("slug", db.site), "n_views")
+    return lost.join(asked, addresses.ADDRESS, "left").fillna(0, "n_views")
 
 
 def link_clicks(spark: SparkSession, folder: str) -> DataFrame:

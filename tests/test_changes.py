@@ -9,6 +9,7 @@ from pressmark.catalog import ALL_TABLES, EDITORIAL
 from pressmark.errors import IntegrityError
 from pressmark.operators import publishing
 from pressmark.plans import derived
+from pressmark.plans.links.jobs import links_to_lost_addresses
 from pressmark.plans.live.jobs import stream_article_revisions
 from pressmark.plans.snapshots import jobs
 from pressmark.plans.traffic.jobs import lost_addresses
@@ -97,7 +98,9 @@ def test_an_address_is_lost_only_if_nothing_leads_on_from_it(spark, tables):
     def redirect(key, slug, target):
         return {"redirect_id": key, "kind": "post", "slug": slug, "to_slug": target}
 
-    saved = [post(1, "z"), post(2, "y"), post(3, "new"), post(4, "x", False), post(5, "w")]
+    links = '<a href="/ancient"><a href="/redirected"><a href="/grapher/renamed"><iframe src="/grapher/renamed">'
+    saved = [post(1, "z"), post(2, "y"), post(3, "new"), post(4, "x", False, content_html=links)]
+    saved.append(post(5, "w", content_html=links))
     folder = tables(
         posts=[*map(post, range(1, 5), ["renamed", "renamed", "redirected", "hidden"]), post(5, "draft", False)],
         posts_revisions=[revision(number, row) for number, row in enumerate(saved)],
@@ -118,6 +121,10 @@ def test_an_address_is_lost_only_if_nothing_leads_on_from_it(spark, tables):
         ("post", "hidden", False, None, 0),
         ("post", "renamed", False, "y", 2),
     ]
+    assert tuples(links_to_lost_addresses(spark, folder)) == [
+        ("w", "chart", "renamed", 2, "c"),
+        ("w", "post", "ancient", 1, None),
+    ]
 
 
 def test_streamed_revisions_end_like_a_build_of_the_later_state(spark, tiny, later):

@@ -54,7 +54,7 @@ def test_two_databases_in_separate_folders_answer_one_query(spark, tables):
     analytics = tables(pageviews=[{"view_id": 1, "page_path": "/a"}] * 2)
     counted = jobs.cross_database_post_traffic(spark, editorial, analytics)
     assert tuples(counted, "slug", "n_views", "n_visitors") == [("a", 1, 0)]
-    assert spark.sql("SELECT * FROM editorial.posts JOIN analytics.pageviews ON page_path = '/' || slug").count() == 2
+    assert spark.sql("SELECT * FROM `editorial.posts` JOIN `analytics.pageviews` ON page_path = '/' || slug").count() == 2
 
 
 def test_visitor_estimates_are_close(spark, medium):

@@ -127,6 +127,7 @@ ANSWERS = {
     "chart_placements": [(2, "a", 1, 0), (2, "b", 2, 1)],
     "migration_losses": [("a", 3, "rain")],
     "chart_traffic": [(1, 0, 0, 0), (2, 2, 1, 1), (3, 1, 0, 0), (4, 0, 0, 0)],
+    "redirect_rules": [("/grapher/old", "/grapher/sun", 1), ("/moved", "/b", 1)],
     "redirect_usage": [("grapher/old", 1, MONDAY), ("moved", 0, None)],
     "link_clicks": [("a", "b", 1, 1), ("b", "a", 1, 0)],
     "chart_series": [
