@@ -54,7 +54,9 @@ def test_two_databases_in_separate_folders_answer_one_query(spark, tables):
     analytics = tables(pageviews=[{"view_id": 1, "page_path": "/a"}] * 2)
     counted = jobs.cross_database_post_traffic(spark, editorial, analytics)
     assert tuples(counted, "slug", "n_views", "n_visitors") == [("a", 1, 0)]
-    assert spark.sql("SELECT * FROM `editorial.posts` JOIN `analytics.pageviews` ON page_path = '/' || slug").count() == 2
+    both = "SELECT * FROM `editorial.posts` JOIN `analytics.pageviews` ON page_path = '/' || slug"
+    assert spark.sql(both).count() == 2
+    assert not spark.newSession().catalog.tableExists("`analytics.pageviews`")
 
 
 def test_visitor_estimates_are_close(spark, medium):
