@@ -7,7 +7,7 @@ read, and then:
    anchors, so a window whose anchor no other document has cannot be a repeat. That loses nothing, and spares
    most of the text from being sorted and shuffled.
 2. Each shard builds the suffix array of the remaining text. Common prefixes show the repeats inside the shard,
-   and only the first document's windows go on, so a passage that is everywhere leaves each shard once.
+   and only one window per string goes on, so a passage that is everywhere leaves each shard once.
 3. The sorted suffixes are split by a second, shorter anchor, and each part is merged over all shards by binary
    search. With very many shards that takes several levels, each of which passes on only its winners.
 4. The windows that lost return to their shards and are cut out.
@@ -149,28 +149,39 @@ def _mark_shared(inbox: Inbox, layout: _Layout) -> Iterator[pa.RecordBatch]:
     yield parcel("tally", inbox.address, inbox.address, amount=shared.sum())
 
 
-def _first_in_suffix_order(text: np.ndarray, windows: _Windows, length: int) -> np.ndarray:
-    """The places of the windows whose string no lower owner has here, in the order of the suffix array."""
+def _first_in_suffix_order(text: np.ndarray, windows: _Windows, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct string in suffix order, the place of one window of its lowest owner: the winner.
+
+    Also gives each window's *echo*: its distance from the winner if that has the same owner, and otherwise 0.
+    """
     order, window_at = suffix_array(text), np.full(len(text), -1)
     window_at[windows.offset] = np.arange(len(windows.offset))
     places, string = window_at[order], np.cumsum(common_prefixes(text, order, length) < length)
-    places, string = places[places >= 0], string[places >= 0]
-    owners, firsts = windows.owner[places], np.flatnonzero(arrays.opens_run(string))
-    return places[owners == np.repeat(np.minimum.reduceat(owners, firsts), np.diff(firsts, append=len(places)))]
+    places, opens = places[places >= 0], arrays.opens_run(string[places >= 0])
+    owners, string = windows.owner[places], np.cumsum(opens) - 1
+    is_lowest = owners == np.minimum.reduceat(owners, np.flatnonzero(opens))[string]
+    places, string = places[is_lowest], string[is_lowest]
+    winners, echoes = places[arrays.opens_run(string)], np.zeros(len(windows.start), np.int64)
+    echoes[places] = windows.start[places] - windows.start[winners][string]
+    return winners, echoes
+
+
+def _losses(windows: _Windows, winners: np.ndarray, echoes: np.ndarray, post: Post, sender: int) -> pa.RecordBatch:
+    """Send all other windows back to their shards. One with an echo is cut only if its winner loses later on."""
+    lost = np.ones(len(echoes), bool)
+    lost[winners] = False
+    start, shard, echo = windows.start[lost], windows.shard[lost], echoes[lost]
+    firsts, counts = _consecutive(start, shard, echo)
+    return post.deal("lost", shard[firsts], sender, start=start[firsts], count=counts, echo=echo[firsts])
 
 
-def _pass_on(
+def _runs(
     text: np.ndarray, windows: _Windows, winners: np.ndarray, layout: _Layout, sender: int, hop: int
-) -> Iterator[pa.RecordBatch]:
-    """Send the windows that lost back to their shards, and the sorted ``winners`` on to any further merge."""
+) -> pa.RecordBatch:
+    """Split the sorted winners into one run for each address of the next merge."""
     rank = np.full(len(windows.start), -1)
     rank[winners] = np.arange(len(winners))
-    lost, won = windows.take(rank < 0), np.flatnonzero(rank >= 0)
-    firsts, counts = _consecutive(lost.start, lost.shard)
-    yield layout.post.deal("lost", lost.shard[firsts], sender, start=lost.start[firsts], count=counts)
-    if hop > layout.post.hops:
-        return
-
+    won = np.flatnonzero(rank >= 0)
     anchors = (arrays.scrambled(least) for _, least in _anchors(text, layout.length, ROUTING_WIDTH))
     merges, runs = np.concatenate([_address(some, layout.merges) for some in anchors])[windows.offset[won]], []
     for address, places in by_address(layout.post.stop(hop, merges, windows.shard[won])):
@@ -179,7 +190,7 @@ def _pass_on(
         excerpt, offset = _excerpt(text, sent.offset[firsts], count, layout.length)
         stretches, order = sent.take(firsts)._replace(offset=offset), np.argsort(rank[won[places]])
         runs.append(parcel("run", address, sender, text=excerpt, order=order, count=count, **stretches._asdict()))
-    yield pa.concat_batches(runs)
+    return pa.concat_batches(runs)
 
 
 def _sort_shard(inbox: Inbox, layout: _Layout) -> Iterator[pa.RecordBatch]:
@@ -196,7 +207,9 @@ def _sort_shard(inbox: Inbox, layout: _Layout) -> Iterator[pa.RecordBatch]:
         (text, offset), owner = _excerpt(shard.text, start, count, length), np.repeat(owners[part], count)
         here = np.broadcast_to(inbox.address, owner.shape)
         windows = _Windows(arrays.ranges(offset, count), arrays.ranges(start, count), owner, here)
-        yield from _pass_on(text, windows, _first_in_suffix_order(text, windows, length), layout, inbox.address, 1)
+        winners, echoes = _first_in_suffix_order(text, windows, length)
+        yield _losses(windows, winners, echoes, layout.post, inbox.address)
+        yield _runs(text, windows, winners, layout, inbox.address, hop=1)
 
 
 def _merge_runs(inbox: Inbox, layout: _Layout, hop: int) -> Iterator[pa.RecordBatch]:
@@ -211,15 +224,23 @@ def _merge_runs(inbox: Inbox, layout: _Layout, hop: int) -> Iterator[pa.RecordBa
     strings = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))[windows.offset]
     orders = (run.order + first for run, first in zip(runs, arrays.starts_of(sizes)))
     winners = merge_keeping_first(strings, windows.owner, orders)
-    yield from _pass_on(text, windows, winners, layout, inbox.address, hop + 1)
+    yield _losses(windows, winners, np.zeros(len(strings), np.int64), layout.post, inbox.address)
+    if hop < layout.post.hops:
+        yield _runs(text, windows, winners, layout, inbox.address, hop + 1)
+
+
+def _lost_windows(stretches: SimpleNamespace, size: int) -> np.ndarray:
+    windows, echoes = arrays.ranges(stretches.start, stretches.count), np.repeat(stretches.echo, stretches.count)
+    is_lost = np.zeros(size, bool)
+    is_lost[windows] = echoes == 0
+    is_lost[windows] = is_lost[windows - echoes]
+    return np.flatnonzero(is_lost)
 
 
 def _cut_shard(inbox: Inbox, length: int) -> Iterator[pa.RecordBatch]:
     shard = inbox.only("shard")
     row_start, row_stop = arrays.starts_of(shard.sizes), np.cumsum(shard.sizes)
-    stretches = inbox.joined("lost", if_none=("start", "count"))
-    order = np.argsort(stretches.start)
-    lost = arrays.ranges(stretches.start[order], stretches.count[order])
+    lost = _lost_windows(inbox.joined("lost", if_none=("start", "count", "echo")), len(shard.text))
     row = np.searchsorted(row_stop, lost, "right")
     opens = arrays.opens_run(row) | (np.diff(lost, prepend=0) > length)
     start, stop, row = lost[opens], lost[np.roll(opens, -1)] + length, row[opens]

@@ -65,6 +65,7 @@ def test_many_small_shards_with_odd_rows_equal_brute_force(spark, length, fan_ou
     ]
     rows += [(600, None), (601, ""), (None, passages[0] * 3), (None, passages[0] * 3), rows[0], (-99, "z" * 200)]
     rows += [(700, "p" * 25), (701, "q" * 25), (702, "p" * 25 + "q" * 25)] + [(800 + n, rows[1][1]) for n in range(60)]
+    rows += [(900, "z" * 3000), (901, "spam " * 400), (-98, "spam " * 300)]
     assert_like_brute_force(spark, rows, length, shard_bytes=1500, entries_per_task=2000, fan_out=fan_out)
 
 
