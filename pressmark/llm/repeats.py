@@ -38,7 +38,7 @@ RUN_COLUMNS = ("text", "start", "count", "owner", "shard")
 LAST_ID = 2**63 - 1
 # Anchors are hashed this many bytes at a time, so that the work stays in the processor's cache.
 HASHED_AT_ONCE = 2**15
-SORTED_AT_ONCE = MAX_BYTES - 4 * HASHED_AT_ONCE
+SORTED_AT_ONCE = MAX_BYTES * 5 // 8
 # Long anchors are seldom shared by chance. Short ones change seldom, so that neighbouring windows travel together.
 SCREENING_WIDTH, ROUTING_WIDTH = 32, 14
 
@@ -237,13 +237,22 @@ def _lost_windows(stretches: SimpleNamespace, size: int) -> np.ndarray:
     return np.flatnonzero(is_lost)
 
 
-def _cut_shard(inbox: Inbox, length: int) -> Iterator[pa.RecordBatch]:
+def _united(start: np.ndarray, stop: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending spans, with those of one row that touch or overlap made one."""
+    opens = arrays.opens_run(row) | (start > np.roll(stop, 1))
+    return start[opens], stop[np.roll(opens, -1)], row[opens]
+
+
+def _cut_shard(inbox: Inbox, length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     shard = inbox.only("shard")
     row_start, row_stop = arrays.starts_of(shard.sizes), np.cumsum(shard.sizes)
     lost = _lost_windows(inbox.joined("lost", if_none=("start", "count", "echo")), len(shard.text))
-    row = np.searchsorted(row_stop, lost, "right")
-    opens = arrays.opens_run(row) | (np.diff(lost, prepend=0) > length)
-    start, stop, row = lost[opens], lost[np.roll(opens, -1)] + length, row[opens]
+    start, stop, row = _united(lost, lost + length, np.searchsorted(row_stop, lost, "right"))
+    if whole_characters:
+        continues = np.append(shard.text >> 6 == 0b10, False)
+        for _ in range(3):
+            start, stop = start - continues[start], stop + continues[stop]
+        start, stop, row = _united(np.maximum(start, row_start[row]), np.minimum(stop, row_stop[row]), row)
     n_spans = np.bincount(row, minlength=len(shard.sizes))
 
     spans = pa.StructArray.from_arrays([start - row_start[row], stop - row_start[row]], ["start", "stop"])
@@ -264,15 +273,17 @@ def cut_repeats(
     docs: DataFrame,
     length: int = 50,
     carry: Sequence[str] = ("doc_id",),
+    whole_characters: bool = False,
     shard_bytes: int = 4 * 2**20,
-    entries_per_task: int = 1_000_000,
+    entries_per_task: int = 750_000,
     fan_out: int = Post.fan_out,
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also occurs under a smaller ``doc_id``.
 
     Gives one row per input row: the ``carry`` columns, ``n_bytes`` of the UTF-8 ``text``, the maximal removed
     ``spans`` (start, stop), and the ``pieces`` before, between and after them. Strings never cross documents
-    and are judged on the input. The three sizes bound a task's work and do not change the result.
+    and are judged on the input. With ``whole_characters``, a cut through a character takes all of it.
+    The three sizes bound a task's work and do not change the result.
 
     A null text is empty. A text of any length is searched whole. Repeats within one document stay, and so do
     those between rows with the same id. A null id comes after all others. Other columns are ignored, whatever
@@ -304,21 +315,16 @@ def cut_repeats(
     lost = layout.post.relayed(Stored(runs)["lost"])
 
     schema = StructType([rows.schema["carried"], *StructType.fromDDL(RESULT)])
-    cut = partial(_cut_shard, length=length)
+    cut = partial(_cut_shard, length=length, whole_characters=whole_characters)
     result = deliver(cut, shards["shard"], shards["carried"], lost, tasks=tasks, schema=schema)
     return result.select("carried.*", *schema.names[1:])
 
 
 def kept_bytes() -> Column:
-    """The remaining bytes of a row of :func:`cut_repeats`. A cut may have gone through a character."""
+    """The remaining bytes of a row of :func:`cut_repeats`."""
     return F.array_join(F.col("pieces").cast("array<string>"), "").cast("binary")
 
 
-def _decoded(pieces: pa.Array) -> pa.Array:
-    texts = ["".join(piece.decode(errors="ignore") for piece in row) for row in pieces.to_pylist()]
-    return pa.array(texts, pa.string())
-
-
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """The documents, with all their columns, after :func:`cut_repeats` has shortened their ``text``.
 
@@ -327,7 +333,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     rows = docs.select("doc_id", "text", others.alias("others"), F.isnull("text").alias("was_null"))
-    cut = cut_repeats(rows, length, carry=("others", "was_null"))
-    text = F.when(~F.col("was_null"), F.arrow_udf(_decoded, "string")("pieces"))
+    cut = cut_repeats(rows, length, carry=("others", "was_null"), whole_characters=True)
+    text = F.when(~F.col("was_null"), kept_bytes().cast("string"))
     left = cut.where((F.size("spans") == 0) | F.exists("pieces", lambda piece: F.length(piece) > 0))
     return left.select(*((text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns))
