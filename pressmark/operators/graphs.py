@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from pressmark.functions.columns import named
 from pressmark.operators.joins import balanced_condition, stack
-from pressmark.scratch import materialize, materialize_measured
-from pressmark.session import settings
+from pressmark.scratch import materialize, materialize_measured, reopened
+from pressmark.session import side_session
 
 STEPS_PER_PASS = 8
 JUMPS_PER_PASS = 5
@@ -44,7 +44,7 @@ class _Links(NamedTuple):
         """Plan one pass: in each step, every ``node`` sends its state along its links to be aggregated."""
         for _ in range(steps):
             along = "node = source"
-            if self.hubs:
+            if self.hubs is not None:
                 every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1))
                 state = state.join(self.hubs, "node", "left").withColumn("copy", every_part)
                 along += " AND copy = part"
@@ -57,11 +57,13 @@ def _fixed_links(links: DataFrame) -> Iterator[_Links]:
     """Store the links, and keep them partitioned by source while the block runs.
 
     They never move again, and without hubs a step is a single shuffle, because an aggregate leaves its rows where
-    the next join needs them. That takes a fixed number of partitions, so adaptive execution pauses meanwhile.
+    the next join needs them. That takes a fixed number of partitions, so the links belong to a session of their
+    own, without adaptive execution.
     """
-    spark = links.sparkSession
     links, measured = materialize_measured(links, size=F.count("*"))
     tasks = max(MIN_TASKS, math.ceil(measured["size"] / LINKS_PER_TASK))
+    spark = side_session(links.sparkSession, FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)})
+    links = reopened(links, spark)
     # Each hub has more than half a task's links, so there are at most two per task.
     sizes = links.groupBy(F.col("source").alias("node")).agg(F.ceil(F.count("*") * 2 / LINKS_PER_TASK).alias("parts"))
     hubs, keys = None, ["source"]
@@ -69,12 +71,11 @@ def _fixed_links(links: DataFrame) -> Iterator[_Links]:
         hubs, keys = F.broadcast(found), ["source", "part"]
         part = F.pmod(F.xxhash64("target"), F.coalesce("parts", F.lit(1))).alias("part")
         links = links.join(hubs, F.expr("source = node"), "left").select(*links.columns, part)
-    with settings(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)}):
-        rows = links.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield _Links(rows, hubs)
-        finally:
-            rows.unpersist()
+    rows = links.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield _Links(rows, hubs)
+    finally:
+        rows.unpersist()
 
 
 def _steadying_factor(last: Mapping[str, float]) -> float:
@@ -127,11 +128,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         for finished_passes in count(1):
             ranks, last = materialize_measured(links.advance(ranks, *updates, steps=steps), **measures)
             if not last["nodes"] or last["largest_move"] <= allowed_move:
-                return ranks.select("node", "n_in", "n_out", (F.col("score") / last["total"]).alias("score"))
+                break
             if finished_passes <= RESCALED_PASSES:
                 ranks = ranks.withColumn("score", F.col("score") * _steadying_factor(last))
             rate = min(last["rate"] or damping, damping)
             steps = min(STEPS_PER_PASS, 1 + math.ceil(math.log(allowed_move / last["largest_move"], rate)))
+    share = (F.col("score") / last["total"]).alias("score")
+    return reopened(ranks, nodes.sparkSession).select("node", "n_in", "n_out", share)
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -144,15 +147,16 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     move = F.struct("source", "target", F.lit(1).alias("length"))
     stay = F.struct(F.col("target").alias("source"), "target", F.lit(0).alias("length"))
     onward = F.expr("min((best.depth + length AS depth, best.start AS start)) AS best")
-    reached = frontier = starts.distinct().selectExpr("node", "(0 AS depth, node AS start) AS best")
+    starts = materialize(starts.distinct().selectExpr("node", "(0 AS depth, node AS start) AS best"))
     with _fixed_links(edges.select(F.inline(F.array(move, stay))).distinct()) as links:
+        reached = frontier = reopened(starts, links.rows.sparkSession)
         for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
             known = reached.union(links.advance(frontier, onward)).groupBy("node").agg(F.min("best").alias("best"))
             reached, found = materialize_measured(known, deepest=F.max("best.depth"))
             if found["deepest"] != depth:
                 break
             frontier = reached.where(F.col("best.depth") == depth)
-    return reached.select("node", "best.*")
+    return reopened(reached, starts.sparkSession).select("node", "best.*")
 
 
 def chain_ends(steps: DataFrame, max_hops: int | None = None) -> DataFrame:

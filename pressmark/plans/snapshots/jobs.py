@@ -20,7 +20,7 @@ from pressmark.operators.joins import stack
 from pressmark.plans import derived
 from pressmark.session import concurrently
 from pressmark.sources import drift, exports
-from pressmark.sources.public_root import PublicRoot
+from pressmark.sources.public_root import PublicRoot, Release
 from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database, Overlay, register_views, store, write_tables
 from pressmark.sources.updates import later_state
@@ -74,14 +74,15 @@ def publish_public_snapshot(
     files are checked in the folder ``private`` before they reach ``output``, and the previous copy then leaves it.
     """
     root = PublicRoot(spark, output or scratch.new_folder(spark, "public"), private)
-    return root.release(publishing.public_tables(Database(spark, folder).as_stored(policy), policy), policy)
+    public = publishing.public_tables(Database(spark, folder).as_stored(policy), policy)
+    return root.publish(root.stage(public, policy))
 
 
-def _release(db: Database, statistics: DataFrame, root: PublicRoot) -> DataFrame:
+def _staged(db: Database, statistics: DataFrame, root: PublicRoot) -> Release:
     """Derive from the public rows alone, so that no draft is even parsed."""
     public = publishing.public_tables({name: db[name] for name in EDITORIAL}, publishing.PUBLIC_POLICY)
     tables = derived.snapshot_tables(Overlay(db, public)) | {"variable_statistics": statistics}
-    return root.release(tables, publishing.PUBLIC_POLICY)
+    return root.stage(tables, publishing.PUBLIC_POLICY)
 
 
 def _opened(root: PublicRoot, stored_counts: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def release_snapshot(
     """
     db, root = Database(spark, folder), PublicRoot(spark, output, private)
     summary = StoredStatistics(spark, statistics).read() if statistics else derived.table(db, "variable_statistics")
-    return _opened(root, _release(db, summary, root))
+    return _opened(root, root.publish(_staged(db, summary, root)))
 
 
 def release_public_database(
@@ -111,8 +112,9 @@ def release_public_database(
     """Release a folder's tables and then their later state, which withdraws what was unpublished in between."""
     db, root = Database(spark, folder), PublicRoot(spark, output or scratch.new_folder(spark, "public"), private)
     statistics = scratch.materialize(derived.table(db, "variable_statistics"))
-    _release(db, statistics, root)
-    return _opened(root, _release(later_state(db), statistics, root))
+    first, second = concurrently(spark, lambda state: _staged(state, statistics, root), (db, later_state(db)))
+    root.publish(first)
+    return _opened(root, root.publish(second))
 
 
 def diff_snapshots(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -55,3 +56,9 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """A materialized table, for use in another session."""
+    folders = {unquote(file.rpartition("/")[0]) for file in stored.inputFiles()}
+    return spark.read.schema(stored.schema).parquet(*folders)

@@ -49,6 +49,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, which leaves ``spark`` and its other jobs as they are."""
+    other = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in values.items():
+        other.conf.set(key, value)
+    return other
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not leave executors idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressmark.operators import publishing
@@ -10,6 +12,15 @@ from pressmark.sources.files import Folder, TemporaryFolder
 from pressmark.sources.tables import Database, write_tables
 from pressmark.sources.versions import Version, Versions
 
+TABLES = "tables"
+
+
+class Release(NamedTuple):
+    """A verified release that is still private, and the counts of :func:`publishing.verify_public`."""
+
+    staging: TemporaryFolder
+    counts: DataFrame
+
 
 class PublicRoot:
     """Releases as :class:`Versions` under ``root``.
@@ -28,22 +39,24 @@ class PublicRoot:
     def current(self) -> Database:
         return Database(self._spark, self._versions.latest().folder)
 
-    def release(self, tables: Tables, policy: publishing.Policy) -> DataFrame:
-        """Make the tables the current release if they pass :func:`publishing.verify_public`, and return its counts.
-
-        Until then nothing reaches the root, so a run that is stopped or rejected leaves it as it was.
-        """
+    def stage(self, tables: Tables, policy: publishing.Policy) -> Release:
+        """Write the tables into the private folder and verify them there. If they fail, nothing of them remains."""
         staging = TemporaryFolder(self._spark, self._private)
         try:
-            staged = Folder(self._spark, f"{staging.uri}/release")
-            write_tables(self._spark, tables, staged.uri)
-            counts = publishing.verify_public(Database(self._spark, staged.uri).as_stored(tables), policy)
-            with self._versions.writing() as version:
-                staged.move_to(Folder(self._spark, version.folder))
-        finally:
+            staged = Database(self._spark, f"{staging.uri}/{TABLES}")
+            write_tables(self._spark, tables, staged.folder)
+            return Release(staging, publishing.verify_public(staged.as_stored(tables), policy))
+        except BaseException:
             staging.remove()
+            raise
+
+    def publish(self, release: Release) -> DataFrame:
+        """Make a staged release the current one, then withdraw all others. Returns its counts."""
+        with self._versions.writing() as version:
+            Folder(self._spark, f"{release.staging.uri}/{TABLES}").move_to(Folder(self._spark, version.folder))
+        release.staging.remove()
         self._withdraw_all_but(version)
-        return counts
+        return release.counts
 
     def _withdraw_all_but(self, current: Version) -> None:
         """Take earlier releases, finished or not, out of the root."""
