@@ -123,7 +123,9 @@ def _with_leaders(rows: DataFrame, rank: Column, max_distance: int, tile_size: i
     spread = firsts.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     tiles = _tiles(spread, tile_size).repartition("tile").sortWithinPartitions("tile")
     verify = partial(_verify, max_distance=max_distance, at_once=32 * tile_size)
-    linked = components(tiles.mapInArrow(verify, "source bigint, target bigint")).toDF("fingerprint", "group")
+    # Stored first, or the next Python step would run in the same tasks and double every executor's workers.
+    links = materialize(tiles.mapInArrow(verify, "source bigint, target bigint"))
+    linked = components(links).toDF("fingerprint", "group")
     grouped = lookup(firsts, linked, "fingerprint").withColumn("group", F.coalesce("group", "fingerprint"))
     grouped = materialize(grouped)
     leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
