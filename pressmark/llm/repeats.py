@@ -38,7 +38,7 @@ RUN_COLUMNS = ("text", "start", "count", "owner", "shard")
 LAST_ID = 2**63 - 1
 # Anchors are hashed this many bytes at a time, so that the work stays in the processor's cache.
 HASHED_AT_ONCE = 2**15
-SORTED_AT_ONCE = MAX_BYTES * 5 // 8
+SORTED_AT_ONCE = MAX_BYTES * 7 // 8
 # Long anchors are seldom shared by chance. Short ones change seldom, so that neighbouring windows travel together.
 SCREENING_WIDTH, ROUTING_WIDTH = 32, 14
 
@@ -275,7 +275,7 @@ def cut_repeats(
     carry: Sequence[str] = ("doc_id",),
     whole_characters: bool = False,
     shard_bytes: int = 4 * 2**20,
-    entries_per_task: int = 750_000,
+    entries_per_task: int = 1_000_000,
     fan_out: int = Post.fan_out,
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also occurs under a smaller ``doc_id``.
