@@ -10,10 +10,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pressmark import session
 from pressmark.functions import entity_links, numbers, text, times, urls
 from pressmark.plans.links.jobs import url_to_slug
 from pressmark.site import Site
-from tests import support
 from tests.support import evaluate, tuples, words_of
 
 SLUGS = {
@@ -112,7 +112,7 @@ def test_link_kinds(spark):
 
 def test_the_site_comes_from_session_settings(spark, tables):
     folder = tables(charts=[{"chart_id": 1, "config": '{"originUrl": "https://example.net/a"}'}])
-    with support.settings(spark, {"spark.pressmark.site.host": "example.net"}):
+    with session.settings(spark, {"spark.pressmark.site.host": "example.net"}):
         assert tuples(url_to_slug(spark, folder), "on_site", "slug") == [(True, "a")]
 
 
