@@ -1,16 +1,18 @@
 """Approximate nearest neighbours by cosine: one robust-pruned graph per shard, and a beam search of each.
 
 Rows are dealt into shards by the hash of their id, so that copies of a vector crowd none, and the copies within
-a shard share one node. Queries travel to the shards in blocks; neither side is broadcast or collected.
+a shard share one node. Queries travel in blocks to *racks* of several shards, and only a rack's best finds come
+back. Neither side is broadcast or collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pressmark.llm import arrays
@@ -20,6 +22,14 @@ from pressmark.scratch import materialize
 
 INDEX = "dimensions int, shard bigint, node bigint, vec_id bigint, embedding array<double>, edges array<bigint>"
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+TILE_KEY = ("dimensions", "rack", "block")
+
+
+class Tile(NamedTuple):
+    """How many shards and queries a task holds at a time. Larger tiles shuffle less; the result is the same."""
+
+    shards: int = 16
+    queries: int = 32768
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -48,9 +58,13 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _apart(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle into a fixed number of tasks. By their bytes alone, Spark would merge these costly groups."""
-    return rows.repartition(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(4 * _tasks(rows), *keys)
 
 
 def build_index(vectors: DataFrame, shard_size: int = 2048, shape: GraphShape = GraphShape()) -> DataFrame:
@@ -77,47 +91,71 @@ def build_index(vectors: DataFrame, shard_size: int = 2048, shape: GraphShape =
     return materialize(shards.groupBy("dimensions", "shard").applyInArrow(build, INDEX))
 
 
-Proposer = Callable[[pa.Table, np.ndarray], np.ndarray]
-
-
-def _top(index: DataFrame, queries: DataFrame, k: int, block_size: int, propose: Proposer) -> DataFrame:
-    """Bring each block of queries to each shard, score the rows that ``propose`` names, and keep the best.
-
-    ``propose(shard, unit queries)`` gives rows of the shard for each query, and -1 in unused places.
-    """
-    asked = materialize(_dealt(queries, block_size, "block"))
-
-    def copied(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
-        last = others.groupBy("dimensions").agg(F.max(part).alias("last"))
-        rows = salted_join(rows, last, "dimensions").withColumn(part, F.explode(F.sequence(F.lit(0), "last")))
-        return _apart(rows, "dimensions", "shard", "block").groupBy("dimensions", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return FOUND.empty_table()
-        shard, found = shard.sort_by("vec_id"), []
-        vectors, ids = _matrix(shard), shard["vec_id"].to_numpy()
-        for some in (block.slice(first, AT_ONCE) for first in range(0, len(block), AT_ONCE)):
-            wanted, own = _matrix(some), some["vec_id"].to_numpy()
-            rows = np.sort(propose(shard, _units(wanted)))
-            norms = np.linalg.norm(wanted, axis=1)[:, None] * np.linalg.norm(vectors, axis=1)[rows]
-            scores = (vectors[rows] * wanted[:, None]).sum(axis=2) / norms
-            scores[(rows < 0) | (ids[rows] == own[:, None])] = -np.inf
-            best = np.argsort(-scores, kind="stable")[:, :k]
-            rows, scores = np.take_along_axis(rows, best, 1), np.take_along_axis(scores, best, 1)
-            real = np.isfinite(scores)
-            found.append(pa.table([np.repeat(own, real.sum(axis=1)), ids[rows[real]], scores[real]], schema=FOUND))
-        return pa.concat_tables(found)
-
-    tiles = copied(index, asked, "block").cogroup(copied(asked, index, "shard"))
+# Given a shard, a function from unit queries to some rows of the shard for each, with -1 in unused places.
+Proposer = Callable[[pa.Table], Callable[[np.ndarray], np.ndarray]]
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each row with their ids. Ties go to the smaller id."""
+    best = np.lexsort((ids, -scores))[:, :k]
+    return np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, propose: Proposer) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, ``k`` ids and their exact cosines, which are minus infinity in unused places."""
+    vectors, ids, propose_rows = _matrix(shard), shard["vec_id"].to_numpy(), propose(shard)
+    lengths = np.linalg.norm(vectors, axis=1)
+    found, cosines = np.zeros((len(block), k), np.int64), np.full((len(block), k), -np.inf)
+    for first in range(0, len(block), AT_ONCE):
+        some = block.slice(first, AT_ONCE)
+        wanted = _matrix(some)
+        rows = propose_rows(_units(wanted))
+        norms = np.linalg.norm(wanted, axis=1)[:, None] * lengths[rows]
+        scores = (vectors[rows] * wanted[:, None]).sum(axis=2) / norms
+        scores[(rows < 0) | (ids[rows] == some["vec_id"].to_numpy()[:, None])] = -np.inf
+        places = np.s_[first : first + AT_ONCE, : rows.shape[1]]
+        found[places], cosines[places] = _best(ids[rows], scores, k)
+    return found, cosines
+
+
+def _search_tile(rack: pa.Table, block: pa.Table, k: int, propose: Proposer) -> pa.Table:
+    """Search a rack's shards in turn, holding no more than each query's best ``k`` so far."""
+    if not len(rack) or not len(block):
+        return FOUND.empty_table()
+    rack = rack.sort_by([("shard", "ascending"), ("vec_id", "ascending")])
+    ids, scores = np.zeros((len(block), 0), np.int64), np.zeros((len(block), 0))
+    _, firsts, sizes = np.unique(rack["shard"].to_numpy(), return_index=True, return_counts=True)
+    for first, size in zip(firsts, sizes):
+        more_ids, more_scores = _search_shard(rack.slice(first, size), block, k, propose)
+        ids, scores = _best(np.hstack([ids, more_ids]), np.hstack([scores, more_scores]), k)
+    real = np.isfinite(scores)
+    return pa.table([np.repeat(block["vec_id"].to_numpy(), real.sum(axis=1)), ids[real], scores[real]], schema=FOUND)
+
+
+def _top(index: DataFrame, queries: DataFrame, k: int, tile: Tile, propose: Proposer) -> DataFrame:
+    """Bring each block of queries to each rack of shards, score the rows that ``propose`` names, and keep the best."""
+    asked = materialize(_dealt(queries, tile.queries, "block"))
+    # Racks are filled only once there is one for every task.
+    shards = F.max("shard") + 1
+    racks = F.greatest(F.ceil(shards / tile.shards), F.least(shards, F.lit(_tasks(index))))
+    sizes = index.groupBy("dimensions").agg(racks.alias("racks"))
+    sizes = sizes.join(asked.groupBy("dimensions").agg((F.max("block") + 1).alias("blocks")), "dimensions")
+
+    def copied(rows: DataFrame, part: str, parts: str) -> GroupedData:
+        rows = rows.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(parts) - 1))).drop("racks", "blocks")
+        return _apart(rows, *TILE_KEY).groupBy(*TILE_KEY)
+
+    def search(rack: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_tile(rack, block, k, propose)
+
+    racked = salted_join(index, sizes, "dimensions").withColumn("rack", F.col("shard") % F.col("racks"))
+    tiles = copied(racked, "block", "blocks").cogroup(copied(salted_join(asked, sizes, "dimensions"), "rack", "racks"))
     found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, block_size: int = 32768
-) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, tile: Tile = Tile()) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query (vec_id, embedding).
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never finds its own
@@ -125,28 +163,33 @@ def search_index(
     :func:`build_index`. A wider ``beam`` costs time and raises :func:`recall`.
     """
 
-    def propose(shard: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    def propose(shard: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
         node, lists = shard["node"].to_numpy(), shard["edges"].combine_chunks()
         members, sizes = np.argsort(node, kind="stable"), np.append(np.bincount(node), 0)
         first, degrees = arrays.starts_of(sizes), lists.value_lengths().to_numpy()
         edges = np.full((len(sizes) - 1, degrees.max()), len(sizes) - 1)
         edges[np.repeat(node, degrees), arrays.ranges(0, degrees)] = lists.flatten().to_numpy()
-        nodes = beam_search(_units(_matrix(shard)[members[first[:-1]]]), edges, wanted, max(beam, k + 1))
-        # Each node stands for its first rows. Nodes a little beyond the k-th are rescored in double precision too.
-        nodes, nth = nodes[:, : 2 * k + 8, None], np.arange(min(k + 1, sizes.max()))
-        rows = np.where(nth < sizes[nodes], members.take(first[nodes] + nth, mode="clip"), -1)
-        return rows.reshape(len(wanted), -1)
+        units, nth = _units(_matrix(shard)[members[first[:-1]]]), np.arange(min(k + 1, sizes.max()))
+
+        def rows(wanted: np.ndarray) -> np.ndarray:
+            # Each node stands for its first rows. Nodes a little beyond the k-th are rescored in double precision too.
+            nodes = beam_search(units, edges, wanted, max(beam, k + 1))[:, : 2 * k + 8, None]
+            found = np.where(nth < sizes[nodes], members.take(first[nodes] + nth, mode="clip"), -1)
+            return found.reshape(len(wanted), -1)
+
+        return rows
 
-    return _top(index, queries, k, block_size, propose)
+    return _top(index, queries, k, tile, propose)
 
 
-def search_exactly(index: DataFrame, queries: DataFrame, k: int = 5, block_size: int = 32768) -> DataFrame:
+def search_exactly(index: DataFrame, queries: DataFrame, k: int = 5, tile: Tile = Tile()) -> DataFrame:
     """What :func:`search_index` should find, by comparing each query with every row."""
 
-    def propose(shard: pa.Table, wanted: np.ndarray) -> np.ndarray:
-        return np.argsort(-np.round(wanted @ _units(_matrix(shard)).T, 12), kind="stable")[:, : 2 * k + 8]
+    def propose(shard: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        units = _units(_matrix(shard))
+        return lambda wanted: np.argsort(-np.round(wanted @ units.T, 12), kind="stable")[:, : 2 * k + 8]
 
-    return _top(index, queries, k, block_size, propose)
+    return _top(index, queries, k, tile, propose)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pressmark.llm import jobs
-from pressmark.llm.neighbours import build_index, recall, search_exactly, search_index
+from pressmark.llm.neighbours import Tile, build_index, recall, search_exactly, search_index
 from pressmark.llm.pruned_graph import GraphShape, robust_prune
 from tests.llm.support import frame
 from tests.support import assert_same_rows, read_rows, tuples
@@ -40,7 +40,17 @@ def test_shards_and_blocks_with_crowds_of_copies(spark):
     index, queries = build_index(table, shard_size=1000), table.where("vec_id % 20 = 0")
     exact = search_exactly(index, queries)
     assert_same_rows(tuples(exact), brute_force(rows, 20))
-    assert recall(search_index(index, queries, block_size=60), exact) > 0.97
+    assert recall(search_index(index, queries, tile=Tile(queries=60)), exact) > 0.97
+
+
+def test_racks_of_many_shards_find_what_single_shards_do(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 8))
+    vectors[::3] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    table = frame(spark, rows, VECTORS)
+    index, queries = build_index(table, shard_size=4), table.where("vec_id % 20 = 0")
+    for tile in (Tile(shards=1), Tile(shards=50, queries=7)):
+        assert_same_rows(tuples(search_index(index, queries, tile=tile)), brute_force(rows, 20))
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
