@@ -3,6 +3,9 @@
 A *mask* such as ``110101`` hashes the words under its ones and ignores those under its zeros, so the hash, a
 *seed*, survives a substitution there (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of both sides are joined,
 and the words around each hit are compared.
+
+A seed from a template that very many items share would be compared with each of them. Hits on such a *crowded* seed
+are instead hashed again, under every mask of a whole window, where a match leaves nothing to compare.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import once
-from pressmark.operators.joins import salted_join
-from pressmark.scratch import materialize
+from pressmark.operators.joins import salted_join, with_group_totals
+from pressmark.scratch import materialize, materialize_measured
 
 NOT_A_WORD = r"[^\p{L}\p{N}\p{M}]+"
 
@@ -26,11 +29,13 @@ class SpacedSeeds:
 
     The masks must be unable to miss one, which is checked. A benchmark item shorter than the window overlaps
     only where it occurs whole and unchanged, and one shorter than the masks is too common to count.
+    A seed is crowded if more than ``crowd`` different passages have it. That never changes the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110011", "11010111")
+    crowd: int = 256
 
     def __post_init__(self) -> None:
         if len({len(mask) for mask in self.masks}) != 1 or any(set(mask) - {"0"} != {"1"} for mask in self.masks):
@@ -101,15 +106,44 @@ def _overlapping_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return passed.select("mark", "item_id", start.alias("start"), (start + width).alias("stop"))
 
 
+def _window_keys(rows: DataFrame, around: str, widths: Column, seeds: SpacedSeeds) -> DataFrame:
+    """Add the ``shift``, ``width`` and ``key`` of each window in ``around``, once for each choice of ignored words.
+
+    Two windows have a key in common exactly if they overlap. One that is shorter than a full window ignores no word.
+    """
+    choices = [sum(1 << place for place in places) for places in combinations(range(seeds.window), seeds.substitutions)]
+    shifted = rows.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.margin))))
+    sized = shifted.withColumn("width", F.explode(widths))
+    windows = sized.withColumn("window", once(F.array_compact(F.slice(around, F.col("shift") + 1, F.col("width")))))
+    ignored = F.when(F.col("width") == seeds.window, F.lit(choices)).otherwise(F.lit([0]))
+    masked = windows.where("size(window) = width").withColumn("ignored", F.explode(ignored.cast("array<bigint>")))
+    kept = F.filter("window", lambda _, place: F.getbit("ignored", place) == 0)
+    return masked.withColumn("key", F.xxhash64("ignored", kept))
+
+
+def _crowded_windows(suspects: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """As :func:`_overlapping_windows`, at a fixed cost per hit however many passages have its seed."""
+    theirs = _window_keys(crowded, "item_around", F.array("item_words"), seeds)
+    hits = salted_join(suspects, crowded.select("seed").distinct(), "seed")
+    ours = _window_keys(hits, "around", F.sequence(F.lit(seeds.span), F.lit(seeds.window)), seeds)
+    start = F.col("at") + F.col("shift") - seeds.margin
+    placed = ours.select("mark", "key", start.alias("start"), (start + F.col("width")).alias("stop"))
+    return salted_join(placed, theirs.groupBy("key").agg(F.min("item_id").alias("item_id")), "key").drop("key")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_words: int) -> DataFrame:
     """(mark, item_ids, n_windows, first_word, last_word) for each contaminated row."""
     items = _seeds(benchmark, F.col("item_id"), seeds)
     passage = (_around(seeds).alias("item_around"), F.least("n_words", F.lit(seeds.window)).alias("item_words"))
-    known = materialize(items.groupBy("seed", *passage).agg(F.min("key").alias("item_id")))
+    passages = items.groupBy("seed", *passage).agg(F.min("key").alias("item_id"))
+    counted = with_group_totals(passages, "seed", is_crowded=F.count("*") > seeds.crowd)
+    known, measured = materialize_measured(counted, crowded=F.count_if("is_crowded"))
 
     suspects = _screened(_seeds(docs, _row_mark(), seeds), known, filter_words)
     suspects = materialize(suspects.select(F.col("key").alias("mark"), "at", "seed", _around(seeds).alias("around")))
-    windows = _overlapping_windows(salted_join(suspects, known, "seed"), seeds)
+    windows = _overlapping_windows(salted_join(suspects, known.where("NOT is_crowded"), "seed"), seeds)
+    if measured["crowded"]:
+        windows = windows.unionByName(_crowded_windows(suspects, known.where("is_crowded"), seeds))
     distinct = windows.groupBy("mark", "start").agg(F.min("item_id").alias("item_id"), F.max("stop").alias("stop"))
     return distinct.groupBy("mark").agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),

@@ -38,8 +38,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SpacedSeeds(masks=("11111111",))
 
 
-@pytest.mark.parametrize(("threshold", "filter_words"), [("10m", 2**21), ("-1", 1)])
-def test_substitutions_and_odd_rows_equal_brute_force(spark, threshold, filter_words):
+@pytest.mark.parametrize(("threshold", "filter_words", "crowd"), [("10m", 2**21, 256), ("-1", 1, 256), ("-1", 64, 0)])
+def test_substitutions_and_odd_rows_equal_brute_force(spark, threshold, filter_words, crowd):
     chance = random.Random(5)
     items = [(number, prose(chance, size)) for number, size in enumerate([40, 13, 10, 5, 60])]
     items += [(None, prose(chance, 20)), (7, None), (8, ""), items[0]]
@@ -52,12 +52,25 @@ def test_substitutions_and_odd_rows_equal_brute_force(spark, threshold, filter_w
 
     docs = [(number, planted()) for number in range(200)] + [(300 + number, items[4][1]) for number in range(100)]
     docs += [(201, None), (202, ""), (None, items[0][1]), (None, "clean"), docs[-1], (203, "x " * 50_000 + items[1][1])]
+    benchmark = frame(spark, items, ITEMS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found = benchmark_overlaps(frame(spark, docs), frame(spark, items, ITEMS), filter_words=filter_words)
+        found = benchmark_overlaps(frame(spark, docs), benchmark, SpacedSeeds(crowd=crowd), filter_words)
         assert tuples(found, "doc_id", "n_windows") == in_order(brute_force(docs, items))
     assert not re.search("Python|Arrow|Cartesian", physical_plan(found))
 
 
+def test_a_template_that_many_items_share_loses_no_overlap(spark):
+    chance = random.Random(6)
+    template = prose(chance, 9)
+    items = [(number, f"{prose(chance, 3)} {template} {prose(chance, number % 4)}") for number in range(400)]
+    docs = [(number, f"{prose(chance, 6)} {template} {prose(chance, 6)}") for number in range(20)]
+    docs += [(100 + number, f"changed {text.partition(' ')[2]}") for number, text in items[:20]] + items[200:220]
+    tables = frame(spark, docs), frame(spark, items, ITEMS)
+    found = tuples(benchmark_overlaps(*tables))
+    assert [(doc_id, windows) for doc_id, _, windows, *_ in found] == in_order(brute_force(docs, items))
+    assert found == tuples(benchmark_overlaps(*tables, SpacedSeeds(crowd=len(items))))
+
+
 def test_an_overlap_is_located_and_its_document_dropped(spark):
     item = "a b c d e f g h i j k l m n"
     docs = frame(spark, [(1, "So: A b C d x f g h i y k l m!"), (2, "a b c x e f g x i j x l m n"), (3, None)])
