@@ -36,10 +36,13 @@ BLOCK_ROLES = {
 }
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTROLS = frozenset(["input", "button", "select", "textarea"])
-# Elements whose contents are no text of the page, each with the pattern of its end.
+# Elements whose contents are no text of the page: those that run to the page's end if they are left open, those that
+# can hold another of their kind, and all of them with the pattern of their tags.
+RAW_TEXT = ("script", "style", "title", "textarea")
+NESTING = ("template", "svg", "object")
 UNSEEN = {
-    name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?", re.IGNORECASE)
-    for name in "script style title textarea noscript template iframe svg select button object canvas".split()
+    name: re.compile(rf"<({'/?' if name in NESTING else '/'}){name}(?![^\s/>])([^>]*+)>?", re.IGNORECASE)
+    for name in (*RAW_TEXT, *NESTING, *"audio button canvas datalist iframe noembed noscript select video".split())
 }
 # The open elements that a start tag ends, besides a paragraph, and the elements that shield outer ones from it.
 IMPLIED_ENDS = {
@@ -69,7 +72,10 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# A slash that ends an unquoted value belongs to the value.
+SELF_CLOSED = re.compile(r"""(?:\A|[\s"'])\w*+/\Z""")
+# Python refuses to read a very long number. Eight significant digits are already beyond the last character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDDEN = -1
 
 
@@ -83,10 +89,13 @@ class Tree(NamedTuple):
     linked: list[int]
 
 
-def _named_role(attributes: str) -> int:
+def _named_role(element: str, attributes: str) -> int:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE_STYLE.search(values.get("style", "")):
         return HIDDEN
+    # A heading's id is mostly made from its own words, for links to point at.
+    if BLOCK_ROLES.get(element, 0) & HEADING and values.get("id") not in FURNITURE_WORDS:
+        values.pop("id", None)
     names = LAYOUT_NAME.sub(" ", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
     words = {word.lower() for word in NAME_WORD.findall(names)}
     if words & FURNITURE_WORDS:
@@ -114,7 +123,7 @@ class _Builder:
         return len(self.tree.parent) - 1
 
     def add_text(self, raw: str) -> None:
-        self.pieces.append(html.unescape(OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
+        self.pieces.append(html.unescape(LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
         self.after_break &= raw.isspace()
         if self.in_link:
             self.linked += len(self.pieces[-1].strip())
@@ -143,7 +152,7 @@ class _Builder:
                 self.pieces.append(" ")
             self.after_break = name == "br"
             return
-        named = _named_role(attributes) if attributes and name not in ("html", "body") else 0
+        named = _named_role(name, attributes) if attributes and name not in ("html", "body") else 0
         self.in_link |= name == "a" and "href" in attributes.lower()
         if name in BLOCK_ROLES:
             ended, shields = IMPLIED_ENDS.get(name, ((), ()))
@@ -151,8 +160,8 @@ class _Builder:
                 self.close_from(place)
             if self.places.get("p"):
                 self.close_from(self.places["p"][-1])
-        elif named != HIDDEN and (named != FURNITURE or any(map(str.strip, self.pieces))):
-            # An inline element is a node only if it is hidden, or furniture that begins a block.
+        elif named != HIDDEN and (named != FURNITURE or self.places.get("pre") or any(map(str.strip, self.pieces))):
+            # An inline element is a node only if it is hidden, or furniture that begins a block other than code.
             self.plain[name, len(self.open)] += 1
             return
         if name in BLOCK_ROLES or named != HIDDEN:
@@ -164,7 +173,9 @@ class _Builder:
 
     def end(self, name: str) -> None:
         self.in_link &= name != "a"
-        if name in BLOCK_ROLES:
+        if name == "br":
+            self.start(name, "")
+        elif name in BLOCK_ROLES:
             self.close_from(self.innermost(name) or len(self.open))
         elif self.plain[name, len(self.open)]:
             self.plain[name, len(self.open)] -= 1
@@ -175,6 +186,19 @@ class _Builder:
             self.close_from(place)
 
 
+def _unseen_end(page: str, position: int, name: str) -> int | None:
+    """Where the unseen element that is open at ``position`` ends, if it does."""
+    depth = 1
+    for tag in UNSEEN[name].finditer(page, position):
+        if tag[1]:
+            depth -= 1
+        elif not SELF_CLOSED.search(tag[2]):
+            depth += 1
+        if not depth:
+            return tag.end()
+    return None
+
+
 def parse(page: str) -> Tree:
     """The tree of a whole page. Character references are decoded, and white space in a block becomes one space."""
     builder, position, endless = _Builder(), 0, set()
@@ -195,10 +219,10 @@ def parse(page: str) -> Tree:
         if name not in UNSEEN:
             if name:
                 builder.start(name, attributes)
-        elif not attributes.endswith("/") and name not in endless:
-            if end := UNSEEN[name].search(page, position):
-                position = end.end()
-            elif name in ("script", "style", "title", "textarea"):
+        elif not SELF_CLOSED.search(attributes) and name not in endless:
+            if end := _unseen_end(page, position, name):
+                position = end
+            elif name in RAW_TEXT:
                 break
             else:
                 endless.add(name)

@@ -76,12 +76,25 @@ class Forest:
         return pc.binary_join(arrays.list_array(per_page, blocks), SEPARATOR)
 
 
+def _frames(forest: Forest) -> np.ndarray:
+    """Whether each element is a frame around the page's content, whatever it is called.
+
+    A frame wraps the title and nearly all text. Or it wraps an article with a title, where no title and less text
+    than the article's would be left outside the furniture.
+    """
+    own, is_title, root = forest.chars - forest.linked, forest.has(dom.TITLE), forest.root
+    plain, has_title = forest.below(own), forest.holds(is_title)
+    wraps_all = has_title & (plain > 0.8 * plain[root]) & (forest.below(forest.has(dom.PARAGRAPH)) > 1)
+    is_left = ~forest.within(forest.has(dom.FURNITURE | dom.HEADER) & ~wraps_all)
+    has_rival = forest.holds(is_left & (is_title | forest.has(dom.LANDMARK) & forest.holds(own * is_left)))[root]
+    is_lost = forest.has(dom.LANDMARK) & has_title & ~has_rival & (plain > forest.below(own * is_left)[root])
+    is_chief = is_lost & (np.arange(forest.size) == forest.best_of_page(plain * (is_lost & ~is_left)))
+    return wraps_all | forest.holds(is_chief) & forest.has(dom.DIVISION | dom.LANDMARK)
+
+
 def _in_furniture(forest: Forest) -> np.ndarray:
     """Whether the markup puts each node in a menu, a header or the like. An article's own headings are in none."""
-    plain = forest.below(forest.chars - forest.linked)
-    # An element that wraps the title and nearly all text is the page's frame, whatever it is called.
-    is_frame = forest.holds(forest.has(dom.TITLE)) & (plain > 0.8 * plain[forest.root])
-    is_frame &= forest.below(forest.has(dom.PARAGRAPH)) > 1
+    is_frame = _frames(forest)
     is_own_heading = forest.within(forest.has(dom.HEADING)) & forest.within(forest.has(dom.LANDMARK | dom.CONTENT_NAME))
     in_header = forest.within(forest.has(dom.HEADER) & ~is_frame) & ~forest.holds(is_own_heading)
     return forest.within(forest.has(dom.FURNITURE) & ~is_frame) | in_header

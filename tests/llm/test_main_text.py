@@ -35,6 +35,10 @@ LAYOUTS = [
     f"<main><article>{STORY}</article><section><article>{COMMENT}</article>{COMMENT}</section></main>",
     f'<div>{STORY}</div><div><article><h3><a href="/">Next story</a></h3><p>{FIRST}..</p></article></div>',
     f"<div>{MENU}</div>{STORY}<hr><div>© Daily</div>",
+    f'<div class="content-sidebar-wrap"><article>{STORY}</article><aside>{FIRST}!</aside></div><footer>{SECOND}!',
+    f'<nav>{MENU}</nav><main><article class="post comments-open">{STORY}</article></main><footer>{SECOND}!</footer>',
+    f'<article>{STORY}</article><div class="related"><article><h1>Next</h1><p>{FIRST * 9}</p></article></div>',
+    "<article>" + STORY.replace("<h2>", '<h2 id="social-effects">') + "</article>",
     STORY,
 ]
 
@@ -51,6 +55,10 @@ def model(spark):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><!-->a < b', ["a < b"]),
         ('<p title="a > b">x<span hidden>y<span>y</span>y</span>z</p><div style="display: none"><p>y</div>', ["xz"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul></div></p>d<hr>e<script>never closed", ["a", "b", "c", "d", "e"]),
+        ("a<svg><svg/><svg></svg><text>x</text></svg>b<template><template></template>x</template>c", ["abc"]),
+        ('a<script src=/x/>x</script>b<script src="x"/>c<video>No player.</video></br>d', ["abc d"]),
+        ('<pre><span class="comment"># first</span> x = 1</pre>', ["# first x = 1"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'7' * 5000}; &#{'0' * 5000};", ["A \ufffd \ufffd"], id="long references"),
     ],
 )
 def test_blocks(page, blocks):
