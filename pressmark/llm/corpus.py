@@ -26,6 +26,8 @@ CORPUS = catalog_of(
     TableSpec("embeddings", "Vectors to search.", {"vec_id": "bigint", "embedding": "array<double>"}, key="vec_id"),
     TableSpec("pages", "Raw web pages.", {"page_id": "bigint", "url": "string", "html": "string"}, key="page_id"),
 )
+# A text is long if it would take more than this share of a sample's bytes.
+LONG_SHARE = 1 / 32
 
 
 def open_corpus(spark: SparkSession, folder: str) -> Database:
@@ -44,12 +46,14 @@ def bounded_sample(
 
     The bytes are those of the column ``text``. ``count`` is at least the number of rows, which are counted if it is
     not given, so that few more than are needed leave the scan. The choice does not depend on the partitioning.
+    Long texts come last and get the bytes that are left, so that one of them cannot crowd out all other rows.
     """
     order, size = F.xxhash64(*rows.columns), F.octet_length(text)
     share = 2 * max_rows / max(1, rows.count() if count is None else count)
     likely = rows.where((size <= max_bytes) & (order / 2.0**64 + 0.5 <= share))
-    picked = likely.distinct().orderBy(order).limit(max_rows)
-    so_far = F.sum(size).over(Window.partitionBy(F.isnull(text)).orderBy(order))
+    is_long = size > LONG_SHARE * max_bytes
+    picked = likely.distinct().orderBy(is_long, order).limit(max_rows)
+    so_far = F.sum(size).over(Window.partitionBy(F.isnull(text)).orderBy(is_long, order))
     within = picked.select("*", so_far.alias("_bytes")).where(F.col("_bytes") <= max_bytes)
     table = within.toArrow().sort_by("_bytes").drop_columns("_bytes")
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
