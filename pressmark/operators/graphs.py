@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import named
-from pressmark.operators.joins import balanced_condition, stack
+from pressmark.operators.joins import balanced_condition, balanced_join, stack, without_match
 from pressmark.scratch import materialize, materialize_measured, reopened
 from pressmark.session import side_session
 
@@ -159,6 +159,23 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return reopened(reached, starts.sparkSession).select("node", "best.*")
 
 
+def two_step_reach(first: DataFrame, second: DataFrame) -> DataFrame:
+    """(node, n_reached): how many distinct nodes lie an edge of ``first`` and then one of ``second`` away, if any.
+
+    A node's busiest neighbour adds only its number of edges, so the paths through a hub are not listed. The other
+    neighbours add the targets that the busiest one lacks. Repeated edges count once, and null ends not at all.
+    """
+    first = first.selectExpr("source AS node", "target AS via").dropna().distinct()
+    second = materialize(second.selectExpr("source AS via", "target").dropna().distinct())
+    sized = balanced_join(first, second.groupBy("via").count(), "via")
+    busiest = materialize(sized.groupBy("node").agg(F.max(F.struct("count", "via")).alias("busiest")))
+    others = balanced_join(first, busiest, "node").where("via != busiest.via")
+    reached = balanced_join(others, second, "via").select("node", "busiest.via", "target").distinct()
+    further = without_match(reached, second, ["via", "target"]).selectExpr("node", "1L AS count")
+    counts = stack([busiest.select("node", "busiest.count"), further])
+    return counts.groupBy("node").agg(F.sum("count").alias("n_reached"))
+
+
 def chain_ends(steps: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Follow (source, target, is_goal) steps, one per source, to (source, target, is_goal, hops).
 

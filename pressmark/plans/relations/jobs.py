@@ -11,7 +11,7 @@ from pressmark import scratch
 from pressmark.catalog import EDITORIAL, TableSpec
 from pressmark.functions import variants
 from pressmark.functions.columns import literals
-from pressmark.operators import charts, labels, tagging
+from pressmark.operators import charts, graphs, labels, tagging
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import balanced_join, flag_matches, lookup, stack, with_counts, with_match
 from pressmark.plans import derived
@@ -119,14 +119,15 @@ def reference_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Count for each dataset the variables, charts and published legacy posts that an update would touch.
 
-    Each hop is reduced to distinct pairs before the next, so several routes do not multiply.
+    A post counts once however many routes lead to it.
     """
     db = Database(spark, folder)
     variables = db["variables"].where("dataset_id IS NOT NULL").select("variable_id", "dataset_id")
     uses = scratch.materialize(balanced_join(charts.chart_variables(db["charts"]), variables, "variable_id"))
     embeds = with_match(derived.resolved_embeds(db), published_only(db["posts"]), "post_id")
-    reached = balanced_join(
-        uses.select("dataset_id", "chart_id").distinct(), embeds.select("chart_id", "post_id").distinct(), "chart_id"
+    reached = graphs.two_step_reach(
+        uses.selectExpr("dataset_id AS source", "chart_id AS target"),
+        embeds.selectExpr("chart_id AS source", "post_id AS target"),
     )
     return with_counts(
         db["datasets"].select("dataset_id"),
@@ -135,7 +136,7 @@ def dataset_impact(spark: SparkSession, folder: str) -> DataFrame:
         uses.groupBy("dataset_id").agg(
             F.count_distinct("variable_id").alias("n_used_variables"), F.count_distinct("chart_id").alias("n_charts")
         ),
-        reached.groupBy("dataset_id").agg(F.count_distinct("post_id").alias("n_posts")),
+        reached.toDF("dataset_id", "n_posts"),
     )
 
 

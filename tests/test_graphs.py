@@ -174,3 +174,15 @@ def test_redirect_chains_of_any_length_and_loops(spark, tables):
         (6, "live6", "dead", None, None),
     ]
     assert tuples(jobs.charts_broken_origin_url(spark, folder), "chart_id") == [(5,), (6,)]
+
+
+def test_two_step_reach_counts_each_target_once_around_a_hub(spark):
+    chance = random.Random(12)
+    first = [(chance.randrange(60), chance.choice([0, chance.randrange(30)])) for _ in range(150)]
+    second = [(chance.choice([0, chance.randrange(25)]), chance.randrange(200)) for _ in range(400)]
+    pairs = {(node, target) for node, via in first for source, target in second if via == source}
+    edges = (
+        spark.createDataFrame([*rows, (None, 1), (1, None)], "source bigint, target bigint") for rows in (first, second)
+    )
+    with settings(spark, DISTRIBUTED):
+        assert dict(tuples(graphs.two_step_reach(*edges))) == Counter(node for node, _ in pairs)
