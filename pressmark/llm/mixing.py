@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
-from operator import itemgetter
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import ColumnOrName, as_column, named, quoted
-from pressmark.operators.joins import salted_join
+from pressmark.operators.joins import lookup, materialize_side, salted_join, with_group_totals
 from pressmark.scratch import materialize, materialize_measured
 from pressmark.session import concurrently
 
 log = logging.getLogger(__name__)
 
-# For each column, the weight of each of its values. The key None stands for null and all values not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The weight of each value of a column. In a mapping, the key None stands for null and all values not named.
+# A table (value, share) may be of any length. There null is a value like any other, and one not listed weighs 0.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 SWEEPS_PER_JOB = 8
 
 
@@ -37,78 +39,105 @@ def keyword_topic(text: ColumnOrName, topics: int) -> Column:
 
 
 def tempered_shares(
-    docs: DataFrame,
-    column: str,
-    power: float = 0.5,
-    tokens: str = "n_tokens",
-    max_values: int = 1000,
-    max_boost: float = 1.5,
-) -> dict[str | None, float]:
+    docs: DataFrame, column: str, power: float = 0.5, tokens: str = "n_tokens", max_boost: float = 1.5
+) -> DataFrame:
     """Targets that flatten a column's distribution: shares in proportion to each value's tokens to some power.
 
+    Gives (value, share) for every value that has tokens, null included. If none has any, null gets the whole.
     No share grows by more than the factor ``max_boost``, so that a tiny class is not asked for tokens it lacks.
-    The ``max_values`` largest values get a target of their own. All others, and null, share one.
     """
     sizes = docs.groupBy(F.col(quoted(column)).cast("string").alias("value")).agg(F.sum(_size(tokens)).alias("size"))
-    largest = sizes.orderBy(F.isnull("value"), F.desc("size"), "value").limit(max_values)
-    rows = largest.withColumn("total", sizes.agg(F.sum("size")).scalar()).collect()
-    own = {row["value"]: row["size"] for row in rows if row["value"] is not None}
-    total = rows[0]["total"] if rows else 0
-    classes = [(value, size) for value, size in {**own, None: total - sum(own.values())}.items() if size]
-    shares, left, weight_left = {}, 1.0, sum(size**power for _, size in classes)
-    for value, size in sorted(classes, key=itemgetter(1)):
-        shares[value] = min(left * size**power / weight_left, max_boost * size / total)
-        left, weight_left = left - shares[value], weight_left - size**power
-    return shares or {None: 1.0}
+    weight = F.pow("size", F.lit(float(power)))
+    sizes, total = materialize_measured(sizes.where("size > 0"), size=F.sum("size"), weight=F.sum(weight))
+    if not total["size"]:
+        return _share_table(docs.sparkSession, {None: 1.0})
+
+    # What the values at their ceiling cannot take goes to the others, until no further value reaches its own.
+    ceiling, scale, n_full = F.col("size") * (max_boost / total["size"]), 1 / total["weight"], 0
+    while True:
+        is_full = weight * scale > ceiling
+        sums = F.count_if(is_full), F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, weight))
+        now_full, taken, weight_left = sizes.agg(*sums).first()
+        if now_full <= n_full or not weight_left:
+            return sizes.select("value", F.least(weight * scale, ceiling).alias("share"))
+        scale, n_full = (1 - taken) / weight_left, now_full
 
 
 def _size(tokens: str) -> Column:
     return F.greatest(F.col(quoted(tokens)).cast("bigint"), F.lit(0))
 
 
-def _classes(targets: Targets) -> tuple[dict[str, Column], dict[str, list[float]]]:
-    """For each column, the number of a row's class, and the share of each class. Class 0 is the rest."""
+def _share_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
+    values = pa.array([None if value is None else str(value) for value in weights], pa.string())
+    shares = pa.array(map(float, weights.values()), pa.float64())
+    return spark.createDataFrame(pa.table({"value": values, "share": shares}))
+
+
+def _class_key(value: Column) -> Column:
+    """A key that is never null, so that the class of null joins like the others."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+
+
+def _classes(spark: SparkSession, targets: Targets) -> tuple[dict[str, Column], dict[str, DataFrame]]:
+    """For each column, the key of a row's class, and a table with the share of each class."""
     classes, shares = {}, {}
     for number, (column, weights) in enumerate(targets.items()):
-        total = sum(weights.values())
-        if not 0 < total < math.inf or min(weights.values()) < 0:
+        name, value = f"class_{number}", F.col(quoted(column)).cast("string")
+        if not isinstance(weights, DataFrame):
+            value = F.when(value.isin([str(key) for key in weights if key is not None]), value)
+            weights = _share_table(spark, weights)
+        total, least = weights.agg(F.sum("share"), F.min("share")).first()
+        if not 0 < (total or 0) < math.inf or least < 0:
             raise ValueError(f"the weights of {column} must be finite, not negative and not all zero")
-        values = [value for value in weights if value is not None]
-        names = F.lit([str(value) for value in values]).cast("array<string>")
-        place = F.array_position(names, F.col(quoted(column)).cast("string"))
-        classes[f"class_{number}"] = F.coalesce(place, F.lit(0)).cast("int")
-        shares[f"class_{number}"] = [weights.get(value, 0) / total for value in (None, *values)]
+        by_class = weights.groupBy(_class_key(F.col("value").cast("string")).alias(name))
+        classes[name], shares[name] = _class_key(value), by_class.agg((F.sum("share") / total).alias(f"{name}_share"))
     return classes, shares
 
 
 def _rake(
-    cells: DataFrame, shares: Mapping[str, list[float]], fraction: float, tolerance: float, max_sweeps: int
+    cells: DataFrame, shares: Mapping[str, DataFrame], fraction: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
     """Add to (classes, tokens) the probability that gives each class its share.
 
-    There is at most one cell per combination of the named targets, whatever the size of the corpus. They are
-    raked in one partition, so that a sweep costs no shuffle.
+    Each step joins grouped sums to the cells, so that no task has to hold a whole class. Cells that measure small
+    enough to broadcast get the same sums from windows in one task, where a sweep costs no shuffle.
     """
-    cells, measured = materialize_measured(cells.withColumn("factor", F.lit(float(fraction))), tokens=F.sum("tokens"))
-    budget = fraction * (measured["tokens"] or 0)
+    for name, table in shares.items():
+        cells = lookup(cells, table, name).fillna(0.0, [f"{name}_share"])
+    cells, is_small = materialize_side(cells.withColumn("factor", F.lit(float(fraction))))
+    budget = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0)
     probability = F.least("factor", F.lit(1.0))
-    wanted = {name: F.get(F.lit(shares[name]), F.col(name)) * budget for name in shares}
-    drawn = {name: F.sum(F.col("tokens") * probability).over(Window.partitionBy(name)) for name in shares}
-    miss = F.greatest(F.lit(0.0), *(F.abs(wanted[name] - drawn[name]) for name in shares))
+    wanted = {name: F.col(f"{name}_share") * budget for name in shares}
+    totals = {"drawn": F.sum(F.col("tokens") * probability), "n_cells": F.count("*")}
+
+    def rescaled(wanted: Column, drawn: Column, n_cells: Column) -> Column:
+        return F.col("factor") * F.coalesce(F.try_divide(wanted, drawn), F.sign(wanted))
+
+    def part_of_miss(wanted: Column, drawn: Column, n_cells: Column) -> Column:
+        return F.abs(wanted - drawn) / n_cells
+
+    def by_class(cells: DataFrame, name: str, column: str, rule: Callable[..., Column]) -> DataFrame:
+        if is_small:
+            sums = (total.over(Window.partitionBy(name)) for total in totals.values())
+            return cells.withColumn(column, rule(wanted[name], *sums))
+        summed = with_group_totals(cells, name, **totals)
+        return summed.withColumn(column, rule(wanted[name], *map(F.col, totals))).drop(*totals)
 
     previous = math.inf
     for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
-        cells = cells.repartition(1)
+        cells = cells.repartition(1) if is_small else cells
         for name in [*shares] * SWEEPS_PER_JOB:
-            scale = F.coalesce(F.try_divide(wanted[name], drawn[name]), F.sign(wanted[name]))
-            cells = cells.withColumn("factor", F.col("factor") * scale)
-        cells, measured = materialize_measured(cells.withColumn("miss", miss), miss=F.max("miss"))
-        worst = measured["miss"] / budget if budget else 0.0
+            cells = by_class(cells, name, "factor", rescaled)
+        # A column's misses are added up, since in a long tail each class alone is smaller than the tolerance.
+        for name in shares:
+            cells = by_class(cells, name, f"{name}_miss", part_of_miss)
+        cells, misses = materialize_measured(cells, **{name: F.sum(f"{name}_miss") for name in shares})
+        worst = max(misses.values()) / budget if budget else 0.0
         if worst <= tolerance or previous - worst <= tolerance:
             break
         previous = worst
     if worst > tolerance:
-        log.warning("the corpus cannot meet all targets; one is missed by %.2g of the sample", worst)
+        log.warning("the corpus cannot meet all targets; those of one column are missed by %.2g of the sample", worst)
     return cells.select(*shares, probability.alias("probability"))
 
 
@@ -135,7 +164,7 @@ def mix_to_targets(
     """
     if not targets or not 0 <= fraction <= 1 or max_sweeps < 1:
         raise ValueError("mixing needs targets, a fraction from 0 to 1 and at least one sweep")
-    classes, shares = _classes(targets)
+    classes, shares = _classes(docs.sparkSession, targets)
     cell = named(classes)
     cells = docs.select(*cell, _size(tokens).alias("tokens")).groupBy(*classes).agg(F.sum("tokens").alias("tokens"))
     rates = _rake(cells, shares, fraction, tolerance, max_sweeps)

@@ -2,12 +2,13 @@
 
 import random
 import re
-from functools import partial
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from pressmark.llm.mixing import mix_documents, mix_to_targets, tempered_shares
+from pressmark.session import settings
 from tests.llm.support import frame
 from tests.support import physical_plan, tuples
 
@@ -46,11 +47,43 @@ def test_a_scarce_class_is_taken_whole_and_odd_rows_are_kept(spark, caplog):
     assert "cannot meet" in caplog.text
 
 
-def test_default_targets_pool_the_small_values_and_limit_their_growth(spark):
-    rows = [(0, source, None, None, size) for source, size in [("a", 100), ("b", 25), ("c", 5), ("d", 3), (None, 1)]]
-    shares = partial(tempered_shares, frame(spark, rows, DOCS), "source", max_values=2)
-    assert shares(max_boost=9) == pytest.approx({"a": 10 / 18, "b": 5 / 18, None: 3 / 18})
-    assert shares(max_boost=2) == pytest.approx({"a": 232 / 402, "b": 116 / 402, None: 18 / 134})
+def test_default_targets_give_every_value_a_share_and_limit_its_growth(spark):
+    sizes = {"a": 100, "b": 25, "c": 4, "": 4, None: 1}
+    docs = frame(spark, [(0, source, None, None, size) for source, size in sizes.items()], DOCS)
+    free, limited = (dict(tuples(tempered_shares(docs, "source", max_boost=boost))) for boost in (9, 2))
+    assert free == pytest.approx({"a": 10 / 20, "b": 5 / 20, "c": 2 / 20, "": 2 / 20, None: 1 / 20})
+    assert limited == pytest.approx({"a": 232 / 402, "b": 116 / 402, "c": 8 / 134, "": 8 / 134, None: 2 / 134})
+
+
+def test_every_source_of_a_long_tail_is_drawn_by_its_own_share(spark):
+    sizes = 20_000 // np.arange(1, 5001)
+    shares, left = np.zeros(len(sizes)), 1.0
+    for rank in reversed(range(len(sizes))):
+        tempered = left * sizes[rank] ** 0.5 / np.sqrt(sizes[: rank + 1]).sum()
+        shares[rank] = min(tempered, 1.5 * sizes[rank] / sizes.sum())
+        left -= shares[rank]
+
+    rows = [(rank, "w " * size, f"source {rank}", "en") for rank, size in enumerate(sizes.tolist())]
+    docs = frame(spark, rows, "doc_id bigint, text string, source string, lang string")
+    _, probability = np.array(tuples(mix_documents(docs, docs.columns), "doc_id", "probability")).T
+    assert probability[1000:] == pytest.approx(0.75)
+    assert probability == pytest.approx(0.5 * shares * sizes.sum() / sizes)
+
+
+def test_cells_too_many_to_broadcast_are_raked_to_the_same_probabilities(spark):
+    chance, sources = random.Random(7), [None, "", *map(str, range(1500))]
+    rows = [(n, chance.choice(sources), chance.choice(["en", "de"]), 0, chance.randint(1, 99)) for n in range(6000)]
+    docs = frame(spark, rows, DOCS)
+    targets = {"source": tempered_shares(docs, "source"), "lang": TARGETS["lang"]}
+    together = dict(tuples(mix_to_targets(docs, targets, fraction=0.2), "doc_id", "probability"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        apart = dict(tuples(mix_to_targets(docs, targets, fraction=0.2), "doc_id", "probability"))
+    assert apart == pytest.approx(together)
+
+    drawn, budget = Counter(), 0.2 * sum(row[4] for row in rows)
+    for doc_id, source, *_, size in rows:
+        drawn[source] += size * apart[doc_id] / budget
+    assert dict(drawn) == pytest.approx(dict(tuples(targets["source"])), rel=1e-3)
 
 
 def test_raw_documents_get_a_size_and_a_topic(spark):
