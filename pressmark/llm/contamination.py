@@ -10,6 +10,7 @@ are instead hashed again, under every mask of a whole window, where a match leav
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -28,7 +29,7 @@ class SpacedSeeds:
     """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
 
     The masks must be unable to miss one, which is checked. A benchmark item shorter than the window overlaps
-    only where it occurs whole and unchanged, and one shorter than the masks is too common to count.
+    where it occurs whole, however short it is. If it has ``tolerant_from`` words or more, one of them may differ.
     A seed is crowded if more than ``crowd`` different passages have it. That never changes the result.
     """
 
@@ -36,8 +37,11 @@ class SpacedSeeds:
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110011", "11010111")
     crowd: int = 256
+    tolerant_from: int = 8
 
     def __post_init__(self) -> None:
+        if self.tolerant_from < 2:
+            raise ValueError("an item needs at least two words for one of them to differ")
         if len({len(mask) for mask in self.masks}) != 1 or any(set(mask) - {"0"} != {"1"} for mask in self.masks):
             raise ValueError("masks must be strings of 0 and 1, all of one length")
         kept = [self.kept_places(mask) for mask in self.masks]
@@ -55,6 +59,22 @@ class SpacedSeeds:
         """How far a window can reach beyond a seed that lies inside it."""
         return self.window - self.span
 
+    @property
+    def widths(self) -> range:
+        """The numbers of words that an overlap can have."""
+        return range(1, self.window + 1)
+
+    def allowed(self, width: int) -> int:
+        """How many words may differ in an overlap of that width."""
+        return self.substitutions if width == self.window else min(self.substitutions, int(width >= self.tolerant_from))
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Masks that miss no overlap of that width. A single substitution spares one of two blocks of words."""
+        if width == self.window:
+            return self.masks
+        block = self.tolerant_from // 2
+        return ("1" * block, "0" * block + "1" * block) if self.allowed(width) else ("1" * width,)
+
     @staticmethod
     def kept_places(mask: str) -> list[int]:
         return [place for place, bit in enumerate(mask) if bit == "1"]
@@ -64,19 +84,38 @@ def _row_mark() -> Column:
     return F.xxhash64("doc_id", "text").alias("mark")
 
 
-def _seeds(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFrame:
-    """(key, n_words, at, seed, around) for every position and mask. ``around`` is null beyond the text's ends."""
+def _seeds(texts: DataFrame, key: Column, masks: Mapping[str, Column], seeds: SpacedSeeds) -> DataFrame:
+    """(key, words, n_words, at, seed) for every position and mask. ``words`` is padded with nulls at both ends.
+
+    ``masks`` gives each mask a condition. The seed is null where that does not hold.
+    """
     margin = F.array_repeat(F.lit(None).cast("bigint"), seeds.margin)
     words = F.transform(F.array_remove(F.split(F.lower("text"), NOT_A_WORD), ""), lambda word: F.xxhash64(word))
     padded = texts.select(key.alias("key"), once(F.concat(margin, words, margin)).alias("words"))
-    n_words = F.size("words") - 2 * seeds.margin
-    placed = padded.where(n_words >= seeds.span).withColumn("at", F.explode(F.sequence(F.lit(0), n_words - seeds.span)))
-    hashes = (
-        F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + (seeds.margin + place)) for place in places))
-        for number, places in enumerate(map(seeds.kept_places, seeds.masks))
-    )
-    seeded = placed.withColumn("seed", F.explode(F.array(*hashes)))
-    return seeded.withColumn("n_words", n_words)
+    n_words, shortest = F.size("words") - 2 * seeds.margin, min(map(len, masks))
+    placed = padded.where(n_words >= shortest).withColumn("at", F.explode(F.sequence(F.lit(0), n_words - shortest)))
+
+    def seed(mask: str) -> Column:
+        kept = (F.get("words", F.col("at") + (seeds.margin + place)) for place in seeds.kept_places(mask))
+        return F.when(masks[mask], F.xxhash64(F.lit(int(f"1{mask}", 2)), *kept))
+
+    return placed.withColumn("n_words", n_words).withColumn("seed", F.explode(F.array(*map(seed, masks))))
+
+
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The seeds of each item. One that has to occur whole needs them only at its first word."""
+    width, users = F.least("n_words", F.lit(seeds.window)), {}
+    for size in seeds.widths:
+        for mask in seeds.masks_for(size):
+            users.setdefault(mask, []).append(size)
+    is_needed = (width == seeds.window) | (F.col("at") == 0)
+    masks = {mask: width.isin(sizes) & is_needed for mask, sizes in users.items()}
+    return _seeds(benchmark, F.col("item_id"), masks, seeds).where("seed IS NOT NULL")
+
+
+def _document_seeds(docs: DataFrame, widths: Iterable[int], seeds: SpacedSeeds) -> DataFrame:
+    """The seeds of each document, under just the masks that overlaps of those widths need."""
+    return _seeds(docs, _row_mark(), {mask: F.lit(True) for width in widths for mask in seeds.masks_for(width)}, seeds)
 
 
 def _around(seeds: SpacedSeeds) -> Column:
@@ -94,7 +133,7 @@ def _screened(seeded: DataFrame, known: DataFrame, filter_words: int) -> DataFra
 def _overlapping_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """(mark, item_id, start, stop) for the windows around each hit that pass, as word positions in the document."""
     width = F.least("item_words", F.lit(seeds.window))
-    allowed = F.when(F.col("item_words") >= seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.element_at(F.lit([seeds.allowed(size) for size in seeds.widths]), width)
     differs = F.zip_with("around", "item_around", lambda ours, theirs: (ours != theirs).cast("int"))
 
     def passes(shift: Column) -> Column:
@@ -109,23 +148,27 @@ def _overlapping_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 def _window_keys(rows: DataFrame, around: str, widths: Column, seeds: SpacedSeeds) -> DataFrame:
     """Add the ``shift``, ``width`` and ``key`` of each window in ``around``, once for each choice of ignored words.
 
-    Two windows have a key in common exactly if they overlap. One that is shorter than a full window ignores no word.
+    Two windows have a key in common exactly if they overlap. Each ignores as many words as may differ at its width.
     """
-    choices = [sum(1 << place for place in places) for places in combinations(range(seeds.window), seeds.substitutions)]
+
+    def choices(width: int) -> Column:
+        ignorable = combinations(range(width), seeds.allowed(width))
+        return F.lit([sum(1 << place for place in places) for places in ignorable]).cast("array<bigint>")
+
     shifted = rows.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.margin))))
     sized = shifted.withColumn("width", F.explode(widths))
     windows = sized.withColumn("window", once(F.array_compact(F.slice(around, F.col("shift") + 1, F.col("width")))))
-    ignored = F.when(F.col("width") == seeds.window, F.lit(choices)).otherwise(F.lit([0]))
-    masked = windows.where("size(window) = width").withColumn("ignored", F.explode(ignored.cast("array<bigint>")))
+    ignored = F.element_at(F.array(*map(choices, seeds.widths)), F.col("width"))
+    masked = windows.where("size(window) = width").withColumn("ignored", F.explode(ignored))
     kept = F.filter("window", lambda _, place: F.getbit("ignored", place) == 0)
     return masked.withColumn("key", F.xxhash64("ignored", kept))
 
 
-def _crowded_windows(suspects: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _crowded_windows(suspects: DataFrame, crowded: DataFrame, widths: list[int], seeds: SpacedSeeds) -> DataFrame:
     """As :func:`_overlapping_windows`, at a fixed cost per hit however many passages have its seed."""
     theirs = _window_keys(crowded, "item_around", F.array("item_words"), seeds)
     hits = salted_join(suspects, crowded.select("seed").distinct(), "seed")
-    ours = _window_keys(hits, "around", F.sequence(F.lit(seeds.span), F.lit(seeds.window)), seeds)
+    ours = _window_keys(hits, "around", F.lit(widths), seeds)
     start = F.col("at") + F.col("shift") - seeds.margin
     placed = ours.select("mark", "key", start.alias("start"), (start + F.col("width")).alias("stop"))
     return salted_join(placed, theirs.groupBy("key").agg(F.min("item_id").alias("item_id")), "key").drop("key")
@@ -133,17 +176,19 @@ def _crowded_windows(suspects: DataFrame, crowded: DataFrame, seeds: SpacedSeeds
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_words: int) -> DataFrame:
     """(mark, item_ids, n_windows, first_word, last_word) for each contaminated row."""
-    items = _seeds(benchmark, F.col("item_id"), seeds)
+    items = _item_seeds(benchmark, seeds)
     passage = (_around(seeds).alias("item_around"), F.least("n_words", F.lit(seeds.window)).alias("item_words"))
     passages = items.groupBy("seed", *passage).agg(F.min("key").alias("item_id"))
     counted = with_group_totals(passages, "seed", is_crowded=F.count("*") > seeds.crowd)
-    known, measured = materialize_measured(counted, crowded=F.count_if("is_crowded"))
+    width_bits = F.expr("nvl(bit_or(shiftleft(1L, item_words)), 0)")
+    known, measured = materialize_measured(counted, crowded=F.count_if("is_crowded"), widths=width_bits)
+    widths = [width for width in seeds.widths if measured["widths"] >> width & 1] or [seeds.window]
 
-    suspects = _screened(_seeds(docs, _row_mark(), seeds), known, filter_words)
+    suspects = _screened(_document_seeds(docs, widths, seeds), known, filter_words)
     suspects = materialize(suspects.select(F.col("key").alias("mark"), "at", "seed", _around(seeds).alias("around")))
     windows = _overlapping_windows(salted_join(suspects, known.where("NOT is_crowded"), "seed"), seeds)
     if measured["crowded"]:
-        windows = windows.unionByName(_crowded_windows(suspects, known.where("is_crowded"), seeds))
+        windows = windows.unionByName(_crowded_windows(suspects, known.where("is_crowded"), widths, seeds))
     distinct = windows.groupBy("mark", "start").agg(F.min("item_id").alias("item_id"), F.max("stop").alias("stop"))
     return distinct.groupBy("mark").agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
@@ -161,6 +206,7 @@ def benchmark_overlaps(
     Gives ``doc_id``, ``contaminated``, ``n_windows`` that overlap, the ``item_ids`` (for each window the least
     that has it), and the ``first_word`` and ``last_word`` involved, counted from 0 and null for a clean row.
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
+    Every item with a word counts, so one that is just a common phrase flags all documents that have the phrase.
 
     Seeds are screened where the documents are read, and only likely hits are shuffled. ``filter_words`` bounds
     the screen's size; keep it above a tenth of the benchmark's words. It never changes the result.

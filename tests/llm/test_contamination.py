@@ -22,11 +22,11 @@ def brute_force(docs, items):
     def words(text):
         return np.array([hash(word) for word in re.findall(r"[^\W_]+", (text or "").lower())])
 
-    passages = [item for _, text in items if len(item := words(text)) >= 8]
+    passages = [item for _, text in items if len(item := words(text))]
     for doc_id, text in docs:
         own, starts = words(text), set()
         for item in passages:
-            width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+            width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 8))
             if len(own) >= width:
                 agreeing = np.trace(sliding_window_view(own[:, None] == item, (width, width)), axis1=2, axis2=3)
                 starts.update(np.nonzero(agreeing >= width - allowed)[0])
@@ -59,6 +59,22 @@ def test_substitutions_and_odd_rows_equal_brute_force(spark, threshold, filter_w
     assert not re.search("Python|Arrow|Cartesian", physical_plan(found))
 
 
+@pytest.mark.parametrize("crowd", [256, 0])
+def test_short_items_are_found_whole_and_from_eight_words_with_one_substitution(spark, crowd):
+    # The items, and the copies with changed or missing words, are made up for the test.
+    items, cases = {size: [f"w{size}x{place}" for place in range(size)] for size in range(1, 13)}, []
+    for size, words in items.items():
+        cases += [(words, ([size], 0, size - 1)), (["so", *words, "ends"], ([size], 1, size))]
+        cases += [(words[:-1], None), (words[1:], None), (["changed", *words[1:-1], "changed"], None)]
+        for place in range(size):
+            cases.append(([*words[:place], "changed", *words[place + 1 :]], size >= 8 and ([size], 0, size - 1)))
+    docs = frame(spark, [(number, " ".join(words)) for number, (words, _) in enumerate(cases)])
+    benchmark = frame(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    found = benchmark_overlaps(docs, benchmark, SpacedSeeds(crowd=crowd))
+    expected = [(number, *(overlap or ([], None, None))) for number, (_, overlap) in enumerate(cases)]
+    assert tuples(found, "doc_id", "item_ids", "first_word", "last_word") == expected
+
+
 def test_a_template_that_many_items_share_loses_no_overlap(spark):
     chance = random.Random(6)
     template = prose(chance, 9)
