@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sized
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,9 +19,12 @@ from pressmark.functions.columns import ColumnOrName
 
 # How byte-level BPE splits a text before merging. Rank files do not carry the pattern themselves.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Tokenizers stall or overflow on an endless run with, or without, white space. It is counted in pieces this long.
-LONGEST_RUN = 20_000
-ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{LONGEST_RUN + 1},}}|(?<!\s)\s{{{LONGEST_RUN + 1},}}")
+# That pattern overflows the stack of tiktoken's matcher on about a million blanks in a row. This one finds the very
+# piece that it makes of a long run: all of it, less the last blank if text follows. Unlike Python, tiktoken does not
+# take the four ASCII separators for blanks.
+BLANK = r"[^\S\x1c-\x1f]"
+LONG_RUN = 20_000
+LONG_BLANK_PIECE = re.compile(rf"(?<!{BLANK})({BLANK}{{{LONG_RUN},}})(?={BLANK}|\Z)")
 
 Encoder = Callable[[str], Sized]
 
@@ -29,7 +33,19 @@ def _from_ranks(vocabulary: bytes) -> Encoder:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @cache
+    def splitting_by(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        first, *rest = LONG_BLANK_PIECE.split(text) if len(text) > LONG_RUN else [text]
+        tokens = splitting_by(SPLIT_PATTERN)(first)
+        for blanks, following in zip(rest[::2], rest[1::2]):
+            tokens += splitting_by(r"\s+")(blanks) + splitting_by(SPLIT_PATTERN)(following)
+        return tokens
+
+    return encode
 
 
 def _from_json(vocabulary: bytes) -> Encoder:
@@ -51,12 +67,6 @@ def _from_pieces(vocabulary: bytes) -> Encoder:
 ENCODERS = {".tiktoken": _from_ranks, ".json": _from_json, ".model": _from_pieces}
 
 
-def _pieces(text: str) -> list[str]:
-    runs = ENDLESS_RUN.finditer(text) if len(text) > LONGEST_RUN else ()
-    cuts = [cut for run in runs for cut in range(run.start() + LONGEST_RUN, run.end(), LONGEST_RUN)]
-    return [text[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(text)])]
-
-
 @dataclass(frozen=True)
 class Tokenizer:
     """A vocabulary, which travels with the tasks so that executors need no copy of its file."""
@@ -78,13 +88,15 @@ class Tokenizer:
         return f"{self.file_name}@{hashlib.sha256(self.vocabulary).hexdigest()[:12]}"
 
     def count(self, text: ColumnOrName) -> Column:
-        """The tokens of a whole text; 0 if it is null or empty. Strings of special tokens are ordinary text."""
+        """The tokens of a whole text; 0 if it is null or empty. Strings of special tokens are ordinary text.
+
+        The count is the tokenizer's own, however long the text or a run with or without white space in it.
+        """
 
         def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = None
             for texts in batches:
                 encode = encode or ENCODERS[Path(self.file_name).suffix](self.vocabulary)
-                pieces = (_pieces(text.as_py() or "") for text in texts)
-                yield pa.array([sum(len(encode(piece)) for piece in of_text) for of_text in pieces], pa.int64())
+                yield pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
 
         return F.arrow_udf(counts, "bigint")(text)

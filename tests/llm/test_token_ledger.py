@@ -3,8 +3,10 @@
 import os
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
+import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
@@ -42,6 +44,19 @@ def test_each_kind_of_vocabulary_counts_odd_texts(spark, file_name):
     assert (none, empty, plain) == (0, 0, 2) and special > 1 and endless > 10_000
 
 
+@pytest.mark.parametrize("file_name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_long_runs_count_as_in_one_call_of_the_tokenizer(spark, file_name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file_name.replace(".tiktoken", ".json"))
+    if path.endswith(".model"):
+        encode = sentencepiece.SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(tokenizers.Tokenizer.from_file(path).encode, add_special_tokens=False)
+    # The unspaced and blank runs are made up for the test.
+    texts = ["information" * 6000, prose(random.Random(4), 12_000).replace(" ", ""), "a" + "\n" * 1_100_001 + " b"]
+    texts += ["end. " + "\n" * 40_001 + tail for tail in ("", "word", " word", "'s", "\x1c", "\xa0x" + "\t" * 30_000)]
+    assert evaluate(spark, Tokenizer.load(file_name).count, texts) == [len(encode(text)) for text in texts]
+
+
 def test_random_batches_with_replays_and_compaction_equal_a_recount(spark, tmp_path, ranks):
     chance, ledger, state = random.Random(9), TokenLedger(spark, str(tmp_path), compact_every=2), {}
     for batch in range(4):
