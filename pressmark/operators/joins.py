@@ -61,6 +61,12 @@ def materialize_side(rows: DataFrame) -> tuple[DataFrame, bool]:
     return stored, fits_broadcast(rows.sparkSession, measured["size"])
 
 
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Store one side of a join, and mark it for a broadcast if it measured small enough."""
+    stored, is_small = materialize_side(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
 def balanced_condition(keys: Mapping[str, str]) -> Column:
     """An equi-join condition, for keys never null on one side, that lets Spark split a hot key over tasks.
 
