@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressmark.catalog import TableSpec, catalog_of
+from pressmark.functions.columns import ColumnOrName
 from pressmark.sources.tables import Database
 
 CORPUS = catalog_of(
@@ -25,6 +28,11 @@ CORPUS = catalog_of(
     TableSpec("benchmark", "Test items that must stay out of training.", {"item_id": "bigint", "text": "string"}),
     TableSpec("embeddings", "Vectors to search.", {"vec_id": "bigint", "embedding": "array<double>"}, key="vec_id"),
     TableSpec("pages", "Raw web pages.", {"page_id": "bigint", "url": "string", "html": "string"}, key="page_id"),
+    TableSpec(
+        "conversations",
+        "Chats, one message per row.",
+        {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
+    ),
 )
 # A text is long if it would take more than this share of a sample's bytes.
 LONG_SHARE = 1 / 32
@@ -34,6 +42,11 @@ def open_corpus(spark: SparkSession, folder: str) -> Database:
     return Database(spark, folder, CORPUS)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A-Z in lower case. Other letters stay, so no result depends on a version of Unicode."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of several folds. Only its id decides; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

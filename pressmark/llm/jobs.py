@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.llm import contamination, language_model, mixing, near_duplicates, neighbours, repeats
+from pressmark.llm.conversations import ConversationRepair
 from pressmark.llm.corpus import in_fold, open_corpus
+from pressmark.llm.lexical_search import LexicalIndex
 from pressmark.llm.main_text import fit_content_model
 from pressmark.llm.quality import fit_quality
+from pressmark.llm.repeated_lines import without_repeated_lines
 from pressmark.llm.token_counts import Tokenizer
 from pressmark.llm.token_ledger import TokenLedger
 from pressmark.llm.toxicity import fit_toxicity
@@ -106,3 +109,31 @@ def update_token_totals(
     docs, vocabulary = open_corpus(spark, folder).for_parsing("documents"), Tokenizer.load(tokenizer)
     book.commit(book.next_batch(), book.changes_to(docs, vocabulary), vocabulary)
     return book.totals()
+
+
+def audit_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the faults of every conversation, and spell out the cheapest edits that would repair it."""
+    return ConversationRepair(open_corpus(spark, folder)["conversations"]).report()
+
+
+def repair_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every conversation a legal order of roles, without blank or repeated messages, at the least cost."""
+    return ConversationRepair(open_corpus(spark, folder)["conversations"]).messages()
+
+
+def measure_repeated_lines(spark: SparkSession, folder: str, min_documents: int = 3, min_length: int = 20) -> DataFrame:
+    """Drop the long lines that many documents share from all but the last, and report what remains of each."""
+    kept = without_repeated_lines(open_corpus(spark, folder).for_parsing("documents"), min_documents, min_length)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rank_documents(spark: SparkSession, folder: str, k: int = 10, index: str | None = None) -> DataFrame:
+    """Index all documents under ``index``, and find the best ones for each benchmark item by BM25."""
+    index = index or scratch.new_folder(spark, "lexical-index")
+    LexicalIndex(spark, index).build(open_corpus(spark, folder).for_parsing("documents"))
+    return search_documents(spark, folder, index, k)
+
+
+def search_documents(spark: SparkSession, folder: str, index: str, k: int = 10) -> DataFrame:
+    """Find the best documents for each benchmark item in an index that ``rank_documents`` wrote."""
+    return LexicalIndex(spark, index).search(open_corpus(spark, folder)["benchmark"], k)

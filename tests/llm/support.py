@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows
+
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu é ß".split()
 # Names that the operators use for columns of their own.
 CLASHING = "id row key mark seed score tokens fingerprint carried others turn held_out draw class_0 _split".split()
@@ -21,3 +24,12 @@ def frame(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id bigi
     """The rows in two partitions, with extra columns whose names clash with internal ones."""
     table = spark.createDataFrame(rows, schema).coalesce(2)
     return table.withColumns({name: F.lit("extra") for name in (*CLASHING, "a.b") if name not in table.columns})
+
+
+def assert_matches_corpus_sql(result: DataFrame, folder: str, statement: str) -> None:
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = connection.sql(statement)
+        assert result.columns == expected.columns
+        assert_same_rows(map(tuple, result.collect()), expected.fetchall())
