@@ -167,7 +167,7 @@ class ConversationRepair:
 
     def messages(self) -> DataFrame:
         """The repaired conversations as (conv_id, turn, role, text, edit, former_turn), with turns counted from 0."""
-        parts = (part.select("conv_id", "offset", "messages") for part in (self._whole, self._split) if part is not None)
+        parts = (part.select("conv_id", "offset", "messages") for part in filter(None, (self._whole, self._split)))
         placed = stack(parts).select("conv_id", "offset", F.posexplode("messages").alias("place", "message"))
         return placed.select("conv_id", F.expr("offset + place AS turn"), "message.*")
 

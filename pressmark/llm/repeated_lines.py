@@ -33,7 +33,8 @@ def _lines() -> Column:
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """(identity, position, high, low) for each line whose key is long enough."""
     lines = docs.select(_identity(), "text").select("identity", F.posexplode(_lines()).alias("position", "line"))
-    keys = lines.select("identity", "position", once(ascii_lower(F.btrim("line", F.lit(string.whitespace)))).alias("key"))
+    key = ascii_lower(F.btrim("line", F.lit(string.whitespace)))
+    keys = lines.select("identity", "position", once(key).alias("key"))
     hashes = (F.xxhash64(F.lit(seed), "key").alias(name) for seed, name in enumerate(HASH))
     return keys.where(F.length("key") >= min_length).select("identity", "position", *hashes)
 

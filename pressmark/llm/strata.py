@@ -40,7 +40,7 @@ class Totals(NamedTuple):
 
 def _spaced(texts: pa.Array) -> pa.Array:
     offsets = np.append(0, np.cumsum(byte_lengths(texts)))
-    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(SPACED[joined_bytes(texts)]))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, SPACED[joined_bytes(texts)])))
 
 
 def count_terms(texts: pa.Array) -> Totals:

@@ -16,7 +16,7 @@ from tests.support import physical_plan, read_rows, tuples
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 ROLES = ["user"] * 5 + ["assistant"] * 5 + ["system", "system", "tool", "agent", "User", "", None]
-TEXTS = ["Hi.", "Hi. \t\r\n", "Hi", "Why?", "No!\x0b", "a. b", "é. ", "\U0001f600", " ", " \n", "", None]
+TEXTS = ["Hi.", "Hi. \t\r\n", "Hi", "Why?", "No!\x0b", "a. b", "é.\xa0", "\U0001f600", "\xa0", " \n", "", None]
 
 
 def best(roles: str, faults: str) -> tuple[int, str]:
@@ -62,7 +62,7 @@ def test_segments_are_joined_to_the_audit_of_the_whole():
         (roles, faults), size = shape(chance, chance.randint(1, 30)), chance.randint(1, 6)
         pieces = [(roles[at : at + size], faults[at : at + size]) for at in range(0, len(roles), size)]
         steps = audit_paths.route(audit_paths.crossings(*piece, Costs()) for piece in pieces)
-        paths = [audit_paths.cheapest_paths(*piece, step.entry, Costs())[step.exit] for piece, step in zip(pieces, steps)]
+        paths = [audit_paths.cheapest_paths(*piece, it.entry, Costs())[it.exit] for piece, it in zip(pieces, steps)]
         assert (sum(step.cost for step in steps), "".join(str(path.audit) for path in paths)) == best(roles, faults)
 
 
@@ -117,4 +117,4 @@ def test_the_jobs_leave_every_sample_conversation_legal(spark, small):
     rows = [tuple(row.values()) for row in read_rows(small, "conversations")]
     expected = [(key, *plain_repair.repair([row[1:] for row in rows if row[0] == key])[0]) for key, *_ in rows]
     assert tuples(jobs.audit_conversations(spark, small)) == sorted(set(expected))
-    assert tuples(ConversationRepair(jobs.repair_conversations(spark, small)).report().where("gaps + illegal > 0")) == []
+    assert ConversationRepair(jobs.repair_conversations(spark, small)).report().where("gaps + illegal > 0").isEmpty()

@@ -27,7 +27,9 @@ def plainly(rows: list[tuple], min_documents: int = 3, min_length: int = 20) ->
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
     keepers = {
-        line: max(ids - {None}) for line, ids in holders.items() if len(ids) >= min_documents and len(line) >= min_length
+        line: max(ids - {None})
+        for line, ids in holders.items()
+        if len(ids) >= min_documents and len(line) >= min_length
     }
     for doc_id, text in rows:
         lines = (text or "").split("\n")
@@ -57,7 +59,7 @@ def test_a_worked_example(spark):
 @pytest.mark.parametrize(("broadcast_bytes", "limits"), [("10m", (3, 20)), ("-1", (3, 20)), ("10m", (2, 0))])
 def test_odd_rows_match_the_plain_version(spark, broadcast_bytes, limits):
     chance = random.Random(1)
-    pool = [prose(chance, chance.randint(1, 8)) for _ in range(250)] + [NOTICE] * 120 + ["", " ", " " + NOTICE]
+    pool = [prose(chance, chance.randint(1, 8)) for _ in range(250)] + [NOTICE] * 120 + ["", " ", "\xa0" + NOTICE]
     pool += ["\U0001f600" * 19, "\U0001f600" * 20, "É" * 20, "é" * 20, "x" * 19 + " "] * 4
 
     def line() -> str:
