@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from pressmark.functions import json_walk, text, variants
 from pressmark.functions.columns import ColumnOrName
+from pressmark.functions.json_text import STRING, UNLIMITED
 from pressmark.functions.json_walk import indent, map_documents
 
 LEAF = pa.struct({"path": "string", "json_type": "string", "text_value": "string", "number_value": "double"})
@@ -25,9 +26,9 @@ def strings_under(json_text: ColumnOrName, key: str) -> Column:
     valid JSON a quote between a brace or comma and a letter can only be the start of a string.
     """
     spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
-    found = F.regexp_extract_all(json_text, F.lit(rf'[{{,]\s*+"{spellings}"\s*+:\s*+({variants.JSON_STRING})'))
+    found = F.regexp_extract_all(json_text, F.lit(rf'[{{,]\s*+"{spellings}"\s*+:\s*+({STRING})'))
     listed = F.concat(F.lit("["), F.array_join(found, ","), F.lit("]"))
-    decoded = F.from_json(listed, "array<string>", variants.UNLIMITED)
+    decoded = F.from_json(listed, "array<string>", UNLIMITED)
     return F.when(variants.is_valid(json_text), decoded)
 
 

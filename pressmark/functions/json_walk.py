@@ -22,8 +22,8 @@ SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|\{\}|\[\]|[{}\[\],:]|[^"{}\[\],:]+|".*', re.DOTALL)
 CLOSERS = {"{": "}", "[": "]"}
 SPAN_MARKS = {"bold": "**", "italic": "*"}
-# A heading level beyond this is taken for damage, and counts as missing.
-MAX_LEVEL = 10_000
+# A heading of a higher level would take more memory than a task can spare, so it is an error.
+MAX_LEVEL = 2**27
 
 
 def _reject(constant: str) -> None:
@@ -185,8 +185,10 @@ def _block(block: dict) -> str:
         return "\n".join(filter(None, _members(block, "items", _items)))
     shown = " ".join(_texts(block))
     if kind == "heading" and shown.strip():
-        level = block.get("level")
-        return "#" * (int(level) if isinstance(level, float) and 1 <= level <= MAX_LEVEL else 1) + " " + shown
+        level = block["level"] if isinstance(block.get("level"), float) else 1
+        if level > MAX_LEVEL:
+            raise OverflowError(f"a heading of level {level:g} is too large to write")
+        return "#" * int(max(level, 1)) + " " + shown
     if kind == "image" and (_string(block, "src") or _string(block, "alt")):
         return f"![{_string(block, 'alt')}]({_string(block, 'src')})\n{shown}".rstrip("\n")
     if kind == "chart":

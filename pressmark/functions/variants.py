@@ -11,12 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.functions.columns import ColumnOrName, let, once
+from pressmark.functions.columns import ColumnOrName, as_column, let, once
+from pressmark.functions.json_text import LONGEST_READABLE_KEY, NEXT_SOUND_STRING, STRICT, STRING, UNLIMITED
 
-JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Spark's JSON reader, held to the standard. Unlike the variant parser it skips values without recursion.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-UNLIMITED = STRICT | dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 # A variant holds about 1000 levels or digits, and 16 MiB. Shorter texts than these cannot exceed that.
 MAYBE_TOO_DEEP, MAYBE_TOO_LARGE = 1000, 2**21
 
@@ -40,8 +37,13 @@ def _is_skipped_whole(json_text: ColumnOrName, options: Mapping[str, str], brack
 
 
 def _is_one_value(json_text: ColumnOrName) -> Column:
-    """Only a single value fits both where an object has a member and where an array has an element."""
-    return _is_skipped_whole(json_text, UNLIMITED) & _is_skipped_whole(json_text, UNLIMITED, "[]")
+    """Only a single value fits both where an object has a member and where an array has an element.
+
+    A text that could hold a key too long for the reader is tested with its strings emptied.
+    """
+    emptied = F.regexp_replace(json_text, NEXT_SOUND_STRING, '$1""')
+    readable = F.when(F.octet_length(json_text) > LONGEST_READABLE_KEY, emptied).otherwise(as_column(json_text))
+    return _is_skipped_whole(readable, UNLIMITED) & _is_skipped_whole(readable, UNLIMITED, "[]")
 
 
 def parse(json_text: ColumnOrName) -> Column:
@@ -65,7 +67,7 @@ def is_valid(json_text: ColumnOrName) -> Column:
 
 def compact(json_text: ColumnOrName) -> Column:
     """Valid JSON text without white space outside its strings, and otherwise as written."""
-    return F.regexp_replace(json_text, rf"({JSON_STRING})|\s++", "$1")
+    return F.regexp_replace(json_text, rf"({STRING})|\s++", "$1")
 
 
 def at(value: ColumnOrName, path: str) -> Column:

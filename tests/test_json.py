@@ -236,3 +236,19 @@ def test_markdown_keeps_all_texts_of_a_block_and_one_line_per_item(spark):
 def test_a_pattern_without_a_group_captures_its_whole_match(spark):
     patterns = {"[0-9]+": "1", r"a\(1": "a(1", "[(]1": "(1", "(?:a).": "a(", "a.(1)": "1", "(?<n>a).": "a", None: None}
     assert call_helper(spark, "pattern_capture('a(1', value)", list(patterns)) == list(patterns.values())
+
+
+def test_a_very_long_key_neither_spoils_nor_excuses_a_document(spark):
+    sound = json.dumps({"k" * 60_000: 1, "text": 'a "forest"'})
+    broken = [sound[:-1], sound.replace("kk", "\\x", 1), sound.replace("kk", "\t", 1), sound.replace('\\"', '"', 1)]
+    assert evaluate(spark, variants.is_valid, [sound, *broken]) == [True, False, False, False, False]
+    assert evaluate(spark, documents.prose, [sound]) == ['a "forest"']
+
+
+def test_a_heading_keeps_its_level_or_is_an_error():
+    def heading(level: float) -> str:
+        return json_walk.markdown({"body": [{"type": "heading", "level": level, "text": "Oak"}]})
+
+    assert heading(20_000.0) == "#" * 20_000 + " Oak"
+    with pytest.raises(OverflowError, match="too large to write"):
+        heading(1e30)
