@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+REPLACES = re.compile(r"^-- with (\w+) as (\w+)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
@@ -19,7 +20,16 @@ def _dependencies(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in (*_dependencies(used), used)))
 
 
+def _after(parts: list[str], statement: str) -> str:
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{statement})" if parts else statement
+
+
 def plain_sql(name: str) -> str:
-    """One self-contained statement: the file ``NAME.sql``, after those it lists under ``-- uses:``."""
-    parts = [f"{used} AS MATERIALIZED (\n{_text(used)})" for used in _dependencies(name)]
-    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{_text(name)})" if parts else _text(name)
+    """One self-contained statement: the file ``NAME.sql``, after those it lists under ``-- uses:``.
+
+    A line ``-- with OTHER as TABLE`` lets all of them read the result of ``OTHER.sql`` in place of that table.
+    """
+    stand_ins = REPLACES.findall(_text(name))
+    parts = [f"{table} AS (FROM {other})" for other, table in stand_ins]
+    parts += [f"{used} AS MATERIALIZED (\n{_text(used)})" for used in _dependencies(name)]
+    return _after([f"{other} AS MATERIALIZED (\n{_text(other)})" for other, _ in stand_ins], _after(parts, _text(name)))

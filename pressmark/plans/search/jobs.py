@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pressmark import scratch
+from pressmark.functions.columns import literals
 from pressmark.operators import posts, search
+from pressmark.operators.joins import stack
 from pressmark.operators.posts import POST_KEY
+from pressmark.plans.derived import CONTENT_TABLES
+from pressmark.sources.position_index import PositionIndex
 from pressmark.sources.tables import Database
+from pressmark.sources.trigram_index import TrigramIndex
+from pressmark.sources.updates import later_state, revised_articles
 from pressmark.sources.word_index import WordIndex
 
+WORD_SEARCHES = {
+    "phrase": "forest cover",
+    "common": "of the",
+    "near": {"term": "forest", "near": ["loss", "timber", "water"], "within": 5},
+    "stem": "forest*",
+}
+TEXT_SEARCHES = {
+    "literal": {"substring": "forest cover"},
+    "short": {"substring": "m²"},
+    "pattern": {"pattern": "(rain|de)forest[a-z]*|Age: [0-9]+-19"},
+    "classes": {"pattern": r"\p{Lu}{6,}"},
+}
+NAMED_TABLES = ("charts", "variables", "datasets", "sources")
+
 
 def _scan(spark: SparkSession, folder: str, digest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     db = Database(spark, folder)
@@ -56,3 +77,61 @@ def ranked_search(
 def search_index(spark: SparkSession, folder: str, terms: Sequence[str]) -> DataFrame:
     """Score pages for a search, where ``folder`` is an index that :func:`ranked_search` wrote."""
     return WordIndex(spark, folder).search(terms)
+
+
+def maintain_search_index(
+    spark: SparkSession, folder: str, searches: Mapping[str, Any] = WORD_SEARCHES, index: str | None = None
+) -> DataFrame:
+    """Index the words of all published pages, apply the folder's article revisions, and search the updated index.
+
+    ``searches`` are as for ``search_positions``.
+    """
+    index = index or scratch.new_folder(spark, "position-index")
+    update_search_index(spark, folder, index)
+    update_search_index(spark, folder, index, revised=True)
+    return search_positions(spark, index, searches)
+
+
+def update_search_index(spark: SparkSession, folder: str, index: str, revised: bool = False) -> DataFrame:
+    """Start the positional index under ``index``, or bring it to a folder's published pages, and say what that took.
+
+    Only pages that changed or became live are indexed anew. With ``revised``, the index is taken to have seen the
+    folder's articles already, and is brought to the state that their revisions lead to.
+    """
+    db, stored = Database(spark, folder), PositionIndex(spark, index)
+    update = stored.update(later_state(db, CONTENT_TABLES), revised_articles(db)) if revised else stored.update(db)
+    return spark.range(1, numPartitions=1).select(*literals(**update._asdict()))
+
+
+def search_positions(spark: SparkSession, index: str, searches: Mapping[str, Any]) -> DataFrame:
+    """Find phrases, words near each other and starts of words in a positional index, without reading any article.
+
+    ``searches`` maps a name to a term such as "forest cover" or "forest*", or to an object with a "term" and any of
+    "near", "having" and "lacking", which are lists of terms, and "within", which is how many words away is near.
+    """
+    return PositionIndex(spark, index).search(searches)
+
+
+def search_catalogue_patterns(
+    spark: SparkSession, folder: str, searches: Mapping[str, Any] = TEXT_SEARCHES, index: str | None = None
+) -> DataFrame:
+    """Index the prose of published pages and the names of charts, variables, datasets and sources, and search them.
+
+    ``searches`` are as for ``search_patterns``, which answers later ones from the index alone.
+    """
+    db, index = Database(spark, folder), index or scratch.new_folder(spark, "trigram-index")
+    prose = _scan(spark, folder, lambda pages: pages).selectExpr(
+        "IF(gdoc_id IS NULL, 'posts', 'posts_gdocs')", "coalesce(gdoc_id, string(wordpress_id))", "prose"
+    )
+    specs = (db.catalog[name] for name in NAMED_TABLES)
+    names = (db[spec.name].selectExpr(f"'{spec.name}'", f"string({spec.key})", spec.label) for spec in specs)
+    TrigramIndex(spark, index).build(stack(texts.toDF("table_name", "row_id", "text") for texts in (prose, *names)))
+    return search_patterns(spark, index, searches)
+
+
+def search_patterns(spark: SparkSession, index: str, searches: Mapping[str, Any]) -> DataFrame:
+    """Count the matches of substrings and regular expressions in each text of a trigram index.
+
+    ``searches`` maps a name to {"substring": ...}, which ignores case, or to {"pattern": ...}, which does not.
+    """
+    return TrigramIndex(spark, index).search(searches)

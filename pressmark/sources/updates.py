@@ -14,13 +14,17 @@ from pressmark.session import concurrently
 from pressmark.sources.tables import Database, Overlay
 
 
+def _newest(db: Database, spec: TableSpec) -> DataFrame:
+    newest = latest_per_key(db[f"{spec.name}_revisions"], spec.key, "revision_id")
+    return newest.where("NOT deleted").select(*spec.columns)
+
+
 def _revised(db: Database, spec: TableSpec) -> DataFrame:
     """Each article as its newest revision left it. While the revised ids are few, no other article is shuffled."""
     revisions = db[f"{spec.name}_revisions"]
     revised, is_small = materialize_side(revisions.select(spec.key).distinct())
     untouched = db[spec.name].join(F.broadcast(revised) if is_small else revised, spec.key, "left_anti")
-    newest = latest_per_key(revisions, spec.key, "revision_id").where("NOT deleted")
-    return untouched.unionByName(newest.select(*spec.columns))
+    return untouched.unionByName(_newest(db, spec))
 
 
 def _dumped(dump: DataFrame, spec: TableSpec) -> DataFrame:
@@ -38,3 +42,8 @@ def later_state(db: Database, names: Iterable[str] = tuple(EDITORIAL)) -> Databa
         return name, _dumped(db[dump_of[name]], EDITORIAL[name]) if name in dump_of else _revised(db, EDITORIAL[name])
 
     return Overlay(db, dict(concurrently(db.spark, table, names)))
+
+
+def revised_articles(db: Database) -> Database:
+    """A database of only those articles of the later state that have a revision."""
+    return Overlay(db, {name: _newest(db, EDITORIAL[name]) for name in ("posts", "posts_gdocs")})
