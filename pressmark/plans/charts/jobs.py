@@ -12,9 +12,11 @@ from pressmark import scratch
 from pressmark.functions import text, times, variants
 from pressmark.functions.columns import named
 from pressmark.operators import charts
+from pressmark.operators.as_of import as_of_join
 from pressmark.operators.components import components
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import balanced_join, flag_matches, lookup, with_group_totals
+from pressmark.plans import derived
 from pressmark.sources.tables import Database
 
 
@@ -115,6 +117,23 @@ def stale_charts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def loads_as_of_chart_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which data an editor saw: for each chart's creation and last edit, each variable's load at the time.
+
+    Also gives the load that came next, and the number of rows loaded by then. All three are null for an undated edit.
+    """
+    db = Database(spark, folder)
+    edits = charts.chart_variables(db["charts"], "created_at", "updated_at").selectExpr(
+        "chart_id", "variable_id", "stack(2, 'created', created_at, 'updated', updated_at) AS (event, edited_at)"
+    )
+    return as_of_join(edits, derived.data_loads(db), "variable_id", "edited_at", "loaded_at", ["n_rows"]).selectExpr(
+        *edits.columns,
+        "current.loaded_at",
+        "next.loaded_at AS next_loaded_at",
+        "IF(edited_at IS NULL, NULL, coalesce(total_n_rows, 0)) AS n_rows_known",
+    )
+
+
 def tidy_titles(spark: SparkSession, folder: str, width: int = 30) -> DataFrame:
     """Clean the white space in chart titles, and derive forms for searching and for narrow lists."""
     tidied = Database(spark, folder)["charts"].select("chart_id", text.tidy("title").alias("tidy_title"))

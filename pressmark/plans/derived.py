@@ -120,3 +120,8 @@ def link_graph(db: Database) -> DataFrame:
     """(from_slug, to_slug, n_links) for the direct links between different live pages."""
     pairs = internal_links(db).where("slug != to_slug").groupBy(F.col("slug").alias("from_slug"), "to_slug")
     return with_match(pairs.agg(F.count("*").alias("n_links")), live_slugs(db).toDF("to_slug"), "to_slug")
+
+
+def data_loads(db: Database) -> DataFrame:
+    """(variable_id, loaded_at, n_rows) for each load that brought a variable some rows."""
+    return db["data_values"].groupBy("variable_id", "loaded_at").agg(F.count("*").alias("n_rows"))

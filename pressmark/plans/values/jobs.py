@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pressmark import scratch
 from pressmark.functions import numbers, times, variants
 from pressmark.operators import series, statistics
+from pressmark.operators.as_of import validity_intervals
 from pressmark.operators.joins import flag_matches, salted_join
+from pressmark.plans import derived
 from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
 
@@ -128,3 +130,11 @@ def display_values(spark: SparkSession, folder: str) -> DataFrame:
     scaled = (numbers.finite("obs_value") * F.col("factor")).alias("scaled")
     converted = values.select(*series.OBSERVATION_KEY, "factor", "decimals", scaled)
     return converted.withColumn("shown", numbers.round_to(F.col("scaled"), F.col("decimals")))
+
+
+def variable_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """List each variable's loads with the time until which each was the latest, and the rows known by then."""
+    loads = validity_intervals(derived.data_loads(Database(spark, folder)), "variable_id", "loaded_at", ["n_rows"])
+    return loads.selectExpr(
+        "variable_id", "loaded_at", "valid_until AS superseded_at", "n_rows", "total_n_rows AS n_rows_known"
+    )
