@@ -18,4 +18,8 @@ class IntegrityError(PressmarkError):
 
 
 class StatementRefused(PressmarkError):
-    """SQL text is something other than a read-only query."""
+    """SQL text is something other than a read-only query of the tables on offer."""
+
+
+class SchemaRefused(PressmarkError):
+    """A JSON Schema is malformed, or has a constraint that cannot be checked."""
