@@ -34,7 +34,7 @@ FIXED_PLANS = {
 }
 
 
-class _Links(NamedTuple):
+class Links(NamedTuple):
     """Links that are partitioned and sorted for joining. ``hubs`` has (node, parts) if any source is salted."""
 
     rows: DataFrame
@@ -53,7 +53,7 @@ class _Links(NamedTuple):
 
 
 @contextmanager
-def _fixed_links(links: DataFrame) -> Iterator[_Links]:
+def fixed_links(links: DataFrame) -> Iterator[Links]:
     """Store the links, and keep them partitioned by source while the block runs.
 
     They never move again, and without hubs a step is a single shuffle, because an aggregate leaves its rows where
@@ -73,7 +73,7 @@ def _fixed_links(links: DataFrame) -> Iterator[_Links]:
         links = links.join(hubs, F.expr("source = node"), "left").select(*links.columns, part)
     rows = links.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
-        yield _Links(rows, hubs)
+        yield Links(rows, hubs)
     finally:
         rows.unpersist()
 
@@ -123,7 +123,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     allowed_move, steps = tolerance / (2 + tolerance), STEPS_PER_PASS
     # A link from each node to itself passes on no score, but keeps the node and what is known of it in every step.
     stays = nodes.selectExpr("node AS source", "node AS target")
-    with _fixed_links(edges.select("source", "target").union(stays)) as links:
+    with fixed_links(edges.select("source", "target").union(stays)) as links:
         ranks = _degrees(links.rows).selectExpr("*", "1D AS score", "0D AS move")
         for finished_passes in count(1):
             ranks, last = materialize_measured(links.advance(ranks, *updates, steps=steps), **measures)
@@ -148,7 +148,7 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     stay = F.struct(F.col("target").alias("source"), "target", F.lit(0).alias("length"))
     onward = F.expr("min((best.depth + length AS depth, best.start AS start)) AS best")
     starts = materialize(starts.distinct().selectExpr("node", "(0 AS depth, node AS start) AS best"))
-    with _fixed_links(edges.select(F.inline(F.array(move, stay))).distinct()) as links:
+    with fixed_links(edges.select(F.inline(F.array(move, stay))).distinct()) as links:
         reached = frontier = reopened(starts, links.rows.sparkSession)
         for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
             known = reached.union(links.advance(frontier, onward)).groupBy("node").agg(F.min("best").alias("best"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark.functions import urls
-from pressmark.functions.columns import named, once
+from pressmark.functions.columns import named, once, quoted
 from pressmark.operators import addresses, charts, extraction, graphs, posts, redirects
+from pressmark.operators.cycles import strong_components
 from pressmark.operators.filters import published_only
-from pressmark.operators.joins import balanced_join, lookup, with_group_totals, with_match, without_match
+from pressmark.operators.joins import balanced_join, lookup, stack, with_group_totals, with_match, without_match
+from pressmark.operators.spellings import SpellingMatch
 from pressmark.plans import derived
 from pressmark.sources.tables import Database, store
 from pressmark.sources.updates import later_state
@@ -145,6 +147,34 @@ def broken_internal_links(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def closest_spellings(spark: SparkSession, folder: str, distance: int = 2) -> DataFrame:
+    """Find the slug that each dead link most likely meant, and the variable names that are a typing slip apart.
+
+    Links that a redirect rescues are left out. Every other target, and every name, has one row.
+    """
+    db = Database(spark, folder)
+    slug = F.coalesce(urls.chart_slug("target", db.site), "target")
+    dead = broken_internal_links(spark, folder).where("NOT has_redirect").select("target_kind", slug)
+    known = {
+        "post": derived.live_slugs(db),
+        "chart": db["charts"].select("slug"),
+        "variable": db["variables"].select("variable_name"),
+    }
+    candidates = {kind: texts.select(F.lit(kind), "*").toDF("kind", "candidate") for kind, texts in known.items()}
+    terms = dead.union(candidates["variable"]).toDF("kind", "term")
+    return SpellingMatch(terms, stack(candidates.values()), distance, by=["kind"]).closest()
+
+
+def match_spellings(spark: SparkSession, folder: str, terms: str, candidates: str, distance: int = 2) -> DataFrame:
+    """Find the closest other spelling of each text of one column in another. Both are given as ``table.column``."""
+
+    def texts(address: str) -> DataFrame:
+        table, _, column = address.partition(".")
+        return derived.table(Database(spark, folder), table).select(F.col(quoted(column)).cast("string"))
+
+    return SpellingMatch(texts(terms).toDF("term"), texts(candidates).toDF("candidate"), distance).closest()
+
+
 def external_link_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Count which outside sites the posts of both systems cite, drafts included."""
     db = Database(spark, folder)
@@ -184,3 +214,13 @@ def click_depth(spark: SparkSession, folder: str) -> DataFrame:
     hubs = published_only(db["posts_gdocs"]).where(F.col("post_type").isin(*HUB_TYPES) & F.isnotnull("slug"))
     reached = graphs.nearest_start(hubs.selectExpr("slug AS node"), _edges(db))
     return derived.live_slugs(db).join(reached.toDF("slug", "depth", "hub_slug"), "slug", "left")
+
+
+def link_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the published pages that can all reach each other by links, and count the links into and out of each group.
+
+    A reader who enters a group without exits cannot leave it by following links.
+    """
+    db = Database(spark, folder)
+    groups = strong_components(derived.live_slugs(db).toDF("node"), _edges(db))
+    return groups.toDF("slug", "group_slug", "n_pages", "n_entries", "n_exits")
