@@ -9,14 +9,12 @@ from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
-from pressmark.functions import text, urls
+from pressmark.functions import json_text, text, urls
+from pressmark.functions.variants import MAYBE_TOO_DEEP
 from pressmark.site import Site
 
-# The variant at `path` in `document`, with the strict validity check of variants.parse.
-_JSON_VALUE = """transform(
-    array(try_parse_json('[' || document || ',' || xxhash64(document) || ']')),
-    pair -> IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64(document),
-               try_variant_get(try_variant_get(pair, '$[0]'), path), NULL))"""
+# `document` and its hash as a variant, which is the strict validity check of variants.parse.
+_SEALED = "try_parse_json('[' || document || ',' || xxhash64(document) || ']')"
 # The asked `part` of a match: by default the first group, or the whole match if `pattern` has no group. Quoted
 # stretches, escapes and character classes are taken out before looking for one.
 _PART = r"""coalesce(part, int(regexp_like(
@@ -24,15 +22,64 @@ _PART = r"""coalesce(part, int(regexp_like(
     r'\((?!\?)|\(\?<[A-Za-z]')))"""
 
 
-def _json_helper(sql_type: str, condition: str) -> str:
-    value = f"found -> IF({condition}, try_cast(found AS {sql_type}), NULL)"
-    return f"(document STRING, path STRING) RETURNS {sql_type} RETURN transform({_JSON_VALUE}, {value})[0]"
+def _json_helper(sql_type: str, condition: str, if_oversized: str = "NULL") -> str:
+    """The document is read as a variant. One that no variant holds is read as text, down to the wanted value."""
+
+    def typed(variant: str, otherwise: str = "NULL") -> str:
+        cases = f"CASE WHEN found IS NULL THEN {otherwise} WHEN {condition} THEN try_cast(found AS {sql_type}) END"
+        return json_text.bind("found", variant, cases)
+
+    from_variant = typed("try_variant_get(try_variant_get(pair, '$[0]'), path)")
+    from_text = json_text.bind("raw", json_text.at("document", "path"), typed("try_parse_json(raw)", if_oversized))
+    value = f"""CASE WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64(document) THEN {from_variant}
+        WHEN octet_length(document) > {MAYBE_TOO_DEEP} THEN {from_text} END"""
+    return f"(document STRING, path STRING) RETURNS {sql_type} RETURN {json_text.bind('pair', _SEALED, value)}"
+
+
+def _json_members() -> str:
+    value = f"""IF(startswith(entry.value, '"'), {json_text.decoded("entry.value")}, nullif(entry.value, 'null'))"""
+    row = f"(entry, number) -> (number, entry.key, {json_text.json_type('entry.value')}, {value})"
+    entries = json_text.bind("container", json_text.at("document", "path"), json_text.members("container"))
+    return f"transform({entries}, {row})"
+
+
+def _table_helpers(name: str, parameters: str, columns: str, generator: str, array: str) -> dict[str, str]:
+    """A helper with one row per element of an array, and its ``_outer`` twin with a row of nulls if there is none.
+
+    Spark runs a body that is only a generator within each row, but then treats even a left lateral join as an inner
+    one. That is harmless only for the twin. The other has a filter, which makes Spark plan a real join.
+    """
+    head = f"({parameters}) RETURNS TABLE (position INT, {columns}) RETURN"
+    names = ", ".join(column.split()[0] for column in columns.split(", "))
+    rows = f"SELECT {generator}_outer({array}) AS (position, {names})"
+    return {name: f"{head} SELECT * FROM ({rows}) WHERE position IS NOT NULL", f"{name}_outer": f"{head} {rows}"}
+
+
+TABLE_HELPERS = {
+    **_table_helpers(
+        "json_members",
+        "document STRING, path STRING DEFAULT '$'",
+        "member STRING, json_type STRING, value STRING",
+        "inline",
+        _json_members(),
+    ),
+    **_table_helpers(
+        "pattern_matches",
+        "subject STRING, pattern STRING, part INT DEFAULT 0",
+        "matched STRING",
+        "posexplode",
+        "regexp_extract_all(subject, pattern, part)",
+    ),
+    **_table_helpers(
+        "pattern_pieces", "subject STRING, pattern STRING", "piece STRING", "posexplode", "split(subject, pattern)"
+    ),
+}
 
 
 def _definitions(site: Site) -> dict[str, str]:
     trimmed_url = f"regexp_replace(url, r'{text.OUTER_SPACE}', '')"
     return {
-        "json_extract": _json_helper("STRING", "true"),
+        "json_extract": _json_helper("STRING", "true", if_oversized="raw"),
         "json_string": _json_helper("STRING", "schema_of_variant(found) = 'STRING'"),
         "json_integer": _json_helper("BIGINT", "schema_of_variant(found) = 'BIGINT'"),
         "json_number": _json_helper("DOUBLE", "schema_of_variant(found) NOT IN ('STRING', 'BOOLEAN')"),
@@ -46,6 +93,7 @@ def _definitions(site: Site) -> dict[str, str]:
             RETURN nullif(btrim(regexp_extract({trimmed_url}, r'{urls.site_path_pattern(site)}', 1), '/'), '')""",
         "path_slug": """(path STRING) RETURNS STRING
             RETURN nullif(btrim(substring_index(substring_index(path, '?', 1), '#', 1), '/'), '')""",
+        **TABLE_HELPERS,
     }
 
 
@@ -57,6 +105,14 @@ def register_helpers(spark: SparkSession, only: Container[str] | None = None) ->
     ``pattern_test``, ``pattern_capture`` and ``pattern_captures`` take a text and a regular
     expression; they capture its first group, or the whole match if it has none.
     ``url_slug`` reads a link and ``path_slug`` a logged path. All give null for null.
+
+    Three helpers return tables, to be joined with ``LATERAL``; they give no rows for null or invalid input.
+    ``json_members(document, path)`` has (position, member, json_type, value) for each entry of the object or element
+    of the array at the path, in their order. A string's value is decoded and any other is its JSON text, which can
+    be handed on to the next helper. ``pattern_matches(subject, pattern, part)`` has (position, matched) for each
+    match or one group of it, and ``pattern_pieces(subject, pattern)`` has (position, piece) for the text between them.
+    Each has a twin such as ``json_members_outer`` that gives one row of nulls instead of none. Prefer the twins on
+    large tables, since they need no shuffle.
     """
     for name, definition in _definitions(Site.from_session(spark)).items():
         if only is None or name in only:

@@ -1,18 +1,21 @@
-"""Running a caller's own SQL without letting it change anything."""
+"""Running a caller's own SQL without letting it change anything or read beyond what it is offered."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from pressmark.errors import StatementRefused
 
 # Parts of a query plan that run arbitrary code, and what a caller knows them as.
 SIDE_EFFECTS = {"ScriptTransformation": "TRANSFORM", "CallMethodViaReflection": "reflect", "TryReflect": "try_reflect"}
+# The leaves of a plan that read nothing stored.
+OWN_ROWS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 # Strings and comments, which are passed over, and names of one part or of two.
 TEXT_OR_NAME = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/|(\w+|`[^`]*`)(?:\s*\.\s*(\w+|`[^`]*`|\*))?""", re.DOTALL
@@ -41,20 +44,55 @@ def with_attached_names(statement: str, views: Collection[str]) -> str:
     return TEXT_OR_NAME.sub(rewrite, statement)
 
 
-def read_only_query(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """The result of one SQL query, with ``:name`` markers bound to ``parameters`` as values.
+@contextmanager
+def refusing_unknown_names() -> Iterator[None]:
+    """Turn a failed analysis into a refusal. Spark's own message is withheld, as it may list names not on offer."""
+    try:
+        yield
+    except AnalysisException as error:
+        details = error.getMessageParameters() or {}
+        typed = (details[name] for name in ("relationName", "objectName", "routineName") if name in details)
+        raise StatementRefused(" ".join(["the query cannot be resolved:", str(error.getCondition()), *typed])) from None
+
+
+def _foreign_sources(session: SparkSession, plan: Any) -> Iterator[str]:
+    """The nodes of an analysed plan, subqueries included, that read anything but the session's own temporary views."""
+    as_list, waiting = session._jvm.scala.jdk.javaapi.CollectionConverters.asJava, [plan]
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.nodeName(), list(as_list(node.children()))
+        if kind != "View":
+            waiting += [*children, *as_list(node.subqueries())]
+            if not children and kind not in OWN_ROWS:
+                yield kind
+        elif not node.isTempView() or node.desc().identifier().database().isDefined():
+            yield kind
+
+
+def confined_query(session: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """The result of one query of a private session's temporary views, with ``:name`` markers bound as values.
 
-    Spark runs a command the moment it is given one, so the text must first pass Spark's own grammar
-    for queries. Queries that would start a program or call into Java are refused as well.
+    Spark runs a command the moment it is given one, so the text must first pass Spark's own grammar for queries.
+    What the query reads is then checked on the analysed plan, where every way to spell a name has been resolved and
+    no row has been read yet. Paths, catalog tables, other code's views and calls out of Spark are all refused.
     """
     statement = statement.rstrip("; \t\r\n")
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    # Substitution would let a statement spell out the settings and the environment of the application.
+    session.conf.set("spark.sql.variable.substitute", "false")
     try:
-        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+        parsed = session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
     except ParseException as error:
         raise StatementRefused(f"only a single read-only query may be run: {error}") from None
-    result = spark.sql(statement, dict(parameters or {}))
-    plan = result._jdf.queryExecution().analyzed().toJSON()
+    if "RelationTimeTravel" in parsed.treeString():
+        raise StatementRefused("time travel would run its subquery before that can be checked")
+    with refusing_unknown_names():
+        result = session.sql(statement, dict(parameters or {}))
+    plan = result._jdf.queryExecution().analyzed()
+    if any(_foreign_sources(session, plan)):
+        raise StatementRefused("the query reads a table or view that is not on offer")
+    described = plan.toJSON()
     for node, feature in SIDE_EFFECTS.items():
-        if f'.{node}","num-children"' in plan:
+        if f'.{node}","num-children"' in described:
             raise StatementRefused(f"{feature} may change data and is not allowed")
     return result

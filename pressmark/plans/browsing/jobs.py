@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from pressmark.catalog import EDITORIAL
 from pressmark.functions import documents, sql_helpers, variants
 from pressmark.functions.columns import literals, once
-from pressmark.operators import adhoc, extraction, facets, filters, labels, ordering, paging, plotting
+from pressmark.operators import extraction, facets, filters, labels, ordering, paging, plotting
 from pressmark.operators.filters import Filter
 from pressmark.operators.joins import stack, with_match
 from pressmark.operators.ordering import ROW_CAP, Cursor
 from pressmark.plans import derived
+from pressmark.plans.audiences import Audience
 from pressmark.sources.tables import Database, register_views
 
 RECENT_RATES = (
@@ -68,21 +68,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _query(db: Database, statement: str, parameters: Mapping | None, attach: Mapping[str, str] | None) -> DataFrame:
-    # Opening a table lists its files, so only those are opened whose name occurs in the request.
-    mentioned = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
-    tables = mentioned & db.catalog.keys()
-    for name in tables:
-        if name in db or name in derived.RECIPES:
-            register_views({name: derived.table(db, name)})
-        else:
-            db.spark.catalog.dropTempView(name)
-    attached = {
-        f"{database.lower()}.{name}"
-        for database, folder in (attach or {}).items()
-        for name in Database(db.spark, folder).attach(database, tables)
-    }
-    sql_helpers.register_helpers(db.spark, mentioned)
-    return adhoc.read_only_query(db.spark, adhoc.with_attached_names(statement, attached), parameters)
+    attached = {name: Database(db.spark, folder) for name, folder in (attach or {}).items()}
+    return Audience(db, attached).query(statement, parameters)
 
 
 def table_page(
@@ -157,7 +144,8 @@ def run_sql(
 
     The statement may use every table and view of the catalogue, the SQL helpers and ``:name``
     parameters. ``attach`` maps database names to further folders, which it can then address as
-    ``database.table``. The default statement counts the observations of in-house datasets per year.
+    ``database.table``. It can read nothing else. The default statement counts the observations of
+    in-house datasets per year.
     """
     return ordering.cap_rows(_query(Database(spark, folder), statement, parameters, attach), cap)
 

@@ -57,6 +57,15 @@ def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession
     return other
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, but none of the temporary views, functions and variables."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        if other.conf.isModifiable(key) or key.startswith("spark.pressmark."):
+            other.conf.set(key, value)
+    return other
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not leave executors idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

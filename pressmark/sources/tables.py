@@ -56,6 +56,12 @@ class Database:
             self._opened[name] = self.spark.read.schema(self.catalog[name].ddl).parquet(table_path(self.folder, name))
         return self._opened[name]
 
+    def only(self, *names: str) -> Database:
+        """The same folder with no other tables than the named ones."""
+        if unknown := set(names) - self.catalog.keys():
+            raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
+        return Database(self.spark, self.folder, {name: self.catalog[name] for name in names})
+
     def for_parsing(self, name: str) -> DataFrame:
         """A keyed table whose rows are costly to process, spread over the cores if it is small.
 

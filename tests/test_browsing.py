@@ -11,8 +11,10 @@ from pressmark.catalog import ALL_TABLES, DERIVED, VIEWS
 from pressmark.errors import StatementRefused
 from pressmark.operators import facets, filters, ordering
 from pressmark.operators.filters import Filter
+from pressmark.plans.audiences import Audience
 from pressmark.plans.browsing import jobs
 from pressmark.session import settings
+from pressmark.sources.tables import Database
 from tests.support import assert_matches_sql, read_rows, tuples
 
 
@@ -140,9 +142,10 @@ def test_frequent_values_are_found_within_their_bounds(spark, medium):
     ],
 )
 def test_statements_that_could_change_something_are_refused(spark, tables, statement):
+    audience = Audience(Database(spark, tables()))
     with pytest.raises(StatementRefused):
-        jobs.run_sql(spark, tables(), statement)
-    assert spark.table("tags").count() == 0
+        audience.query(statement)
+    assert audience.query("TABLE tags").count() == 0
 
 
 def test_parameters_are_values_never_sql(spark, tables):
