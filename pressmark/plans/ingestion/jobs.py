@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +13,20 @@ from pressmark.catalog import ALL_TABLES
 from pressmark.errors import NoCompleteVersion
 from pressmark.sources import drift, sqlite, upstream
 from pressmark.sources.files import Folder
+from pressmark.sources.position_index import PositionIndex
 from pressmark.sources.running_table import obsolete_folders
+from pressmark.sources.sqlite_snapshot import SqliteSnapshot
 from pressmark.sources.tables import Database, read_latest, table_path
 from pressmark.sources.versions import Versions
 
 SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
 
+def _sqlite_files(spark: SparkSession, folder: str) -> list[str]:
+    source = Folder(spark, folder)
+    return [f"{source.uri}/{name}" for name in source.names() if name.endswith(SQLITE_SUFFIXES)]
+
+
 def latest_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table from the newest complete version under a root, ignoring any upload under way."""
     return read_latest(spark, folder, table)
@@ -35,12 +44,13 @@ def table_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def obsolete_versions(spark: SparkSession, folder: str, keep: int) -> DataFrame:
-    """List the folders under a versioned root or a running table that its ``keep`` newest versions do not need.
+    """List the folders of a versioned root, running table or index that its ``keep`` newest versions do not need.
 
     Nothing is removed. Keep enough versions to outlast the longest-running reader.
     """
     versions = Versions(spark, folder)
     found = versions.folders_below(versions.oldest_of_latest(keep)) + obsolete_folders(spark, folder, keep)
+    found += PositionIndex(spark, folder).obsolete_segments(keep)
     return spark.createDataFrame([(path,) for path in found], "folder string")
 
 
@@ -51,9 +61,21 @@ def import_sqlite_table(
 
     Files on remote storage are first copied to ``staging``, a folder that every executor mounts.
     """
-    source = Folder(spark, folder)
-    files = [f"{source.uri}/{name}" for name in source.names() if name.endswith(SQLITE_SUFFIXES)]
-    return sqlite.import_sqlite(spark, files, ALL_TABLES[table], output, staging=staging).rows
+    return sqlite.import_sqlite(spark, _sqlite_files(spark, folder), ALL_TABLES[table], output, staging=staging).rows
+
+
+def query_sqlite(
+    spark: SparkSession,
+    folder: str,
+    statement: str,
+    parameters: Mapping[str, Any] | None = None,
+    staging: str | None = None,
+) -> DataFrame:
+    """Run a read-only query over the tables of all SQLite files in a folder, without importing them.
+
+    A range of a table's integer key reads only that range. ``staging`` is as for ``import_sqlite_table``.
+    """
+    return SqliteSnapshot(spark, _sqlite_files(spark, folder), staging=staging).sql(statement, parameters)
 
 
 def copy_upstream_table(

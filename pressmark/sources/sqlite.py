@@ -55,7 +55,8 @@ def _connect(address: str) -> closing[sqlite3.Connection]:
     return closing(connection)
 
 
-def _open(path: str) -> closing[sqlite3.Connection]:
+def open_file(path: str) -> closing[sqlite3.Connection]:
+    """A connection that takes no lock and changes nothing. It gives text as bytes."""
     return _connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro&immutable=1")
 
 
@@ -64,7 +65,7 @@ def _range_starts(batches: Iterator[pa.RecordBatch], table: str, size: int) -> I
     seek = f"SELECT rowid FROM {table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
     for batch in batches:
         for path in batch["path"].to_pylist():
-            with _open(path) as database:
+            with open_file(path) as database:
                 found = database.execute(seek, (FIRST_ROW_ID, 0)).fetchone()
                 while found:
                     yield pa.record_batch({"path": [path], "start": [found[0]]})
@@ -83,7 +84,7 @@ def _fetch(cursor: sqlite3.Cursor, names: list[str]) -> Iterator[pa.RecordBatch]
 def _read_ranges(batches: Iterator[pa.RecordBatch], select: str, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch.to_pylist():
-            with _open(part["path"]) as database:
+            with open_file(part["path"]) as database:
                 yield from _fetch(database.execute(select, (part["start"],)), names)
 
 
@@ -118,6 +119,20 @@ def _staged(spark: SparkSession, path: str, staging: str | None) -> str:
     return copy
 
 
+def readable_files(spark: SparkSession, files: Sequence[str], staging: str | None = None) -> list[str]:
+    """Paths at which every task can open the files.
+
+    Remote files are staged under ``staging``, by default the shared folder. A file with changes in a write-ahead
+    log or a journal is refused, since reading it alone would lose rows.
+    """
+    if not files:
+        raise ValueError("there is no SQLite file to read")
+    for side_file in (path + suffix for path in files for suffix in SIDE_FILES):
+        if Folder(spark, side_file if urlparse(side_file).scheme else f"file:{Path(side_file).absolute()}").size():
+            raise IntegrityError(f"{side_file} is not empty; checkpoint and close the database before reading it")
+    return concurrently(spark, lambda path: path if _is_mounted(path) else _staged(spark, path, staging), files)
+
+
 def read_cells(
     spark: SparkSession,
     files: Sequence[str],
@@ -125,20 +140,11 @@ def read_cells(
     rows_per_task: int = ROWS_PER_TASK,
     staging: str | None = None,
 ) -> DataFrame:
-    """The declared columns of a table in all the files, each cell as the bytes of its text.
-
-    Remote files are staged under ``staging``, by default the shared folder. A file with changes in a write-ahead
-    log or a journal is refused, since reading it alone would lose rows.
-    """
-    if not files:
-        raise ValueError("there is no SQLite file to import")
+    """The declared columns of a table in all the files, each cell as the bytes of its text."""
     table, names = quoted(spec.name), list(spec.columns)
     select = f"SELECT {', '.join(map(quoted, names))} FROM {table}"
     cells = ", ".join(f"{quoted(name)} binary" for name in names)
-    for side_file in (path + suffix for path in files for suffix in SIDE_FILES):
-        if Folder(spark, side_file if urlparse(side_file).scheme else f"file:{Path(side_file).absolute()}").size():
-            raise IntegrityError(f"{side_file} is not empty; checkpoint and close the database before importing it")
-    files = concurrently(spark, lambda path: path if _is_mounted(path) else _staged(spark, path, staging), files)
+    files = readable_files(spark, files, staging)
 
     paths = spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
     starts = paths.mapInArrow(partial(_range_starts, table=table, size=rows_per_task), "path string, start bigint")
