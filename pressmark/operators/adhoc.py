@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.errors import AnalysisException, ParseException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from pressmark.errors import StatementRefused
@@ -47,12 +49,16 @@ def with_attached_names(statement: str, views: Collection[str]) -> str:
 @contextmanager
 def refusing_unknown_names() -> Iterator[None]:
     """Turn a failed analysis into a refusal. Spark's own message is withheld, as it may list names not on offer."""
+    spark_log, muted = PySparkLogger.getLogger("SQLQueryContextLogger"), logging.Filter("nothing")
+    spark_log.addFilter(muted)
     try:
         yield
     except AnalysisException as error:
         details = error.getMessageParameters() or {}
         typed = (details[name] for name in ("relationName", "objectName", "routineName") if name in details)
         raise StatementRefused(" ".join(["the query cannot be resolved:", str(error.getCondition()), *typed])) from None
+    finally:
+        spark_log.removeFilter(muted)
 
 
 def _foreign_sources(session: SparkSession, plan: Any) -> Iterator[str]:

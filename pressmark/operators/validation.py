@@ -81,8 +81,8 @@ class _Steps:
             members = f"IF(part IN ({', '.join(opened)}), {json_text.members(VALUE.text)}, NULL)"
             rows = rows.withColumn(VALUE.members, once(F.expr(members)))
         cases = " ".join(f"WHEN {number} THEN {outcome}" for number, outcome in outcomes.items())
-        following = F.expr(f"inline(CASE part {cases} ELSE array({_row('path', 'keyword')}) END)")
-        return rows.select("row_key", following).where("path IS NOT NULL")
+        following = F.expr(f"CASE part {cases} ELSE array({_row('path', 'keyword')}) END")
+        return rows.select("row_key", F.inline(F.array_compact(following)))
 
 
 def schema_violations(rows: DataFrame, keys: Sequence[str], column: str, schema: Schema) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressmark.functions.columns import once, quoted
+from pressmark.functions.json_text import literal
 from pressmark.functions.sorted_arrays import count_below
 from pressmark.operators import filters
 from pressmark.operators.filters import Filter
@@ -57,10 +58,10 @@ class Lookup(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """A version's schema, each lookup column's cuts as a JSON array of texts, and its (files, rows, bytes)."""
+    """A version's schema, each lookup column's cuts as text, and its (files, rows, bytes)."""
 
     schema: Mapping
-    cuts: Mapping[str, str]
+    cuts: Mapping[str, Sequence[str]]
     size: Sequence[int] = ()
 
     def type_of(self, column: str) -> str:
@@ -68,8 +69,8 @@ class _Layout(NamedTuple):
 
     def cell(self, column: str, value: str) -> Column:
         """The cell of a value. It never falls as the value rises, which is all that lookups rely on."""
-        cuts = F.from_json(F.lit(self.cuts[column]), "array<string>").cast(f"array<{self.type_of(column)}>")
-        return count_below(cuts, value)
+        cuts = F.expr(f"array({', '.join(map(literal, self.cuts[column]))})")
+        return count_below(cuts.cast(f"array<{self.type_of(column)}>"), value)
 
     def bounds(self, column: str) -> tuple[str, str]:
         number = list(self.cuts).index(column)
@@ -81,15 +82,14 @@ class _Layout(NamedTuple):
         return f"file_name string, n_rows bigint, file_size bigint, {', '.join(ranges)}"
 
 
-def _quantiles(rows: DataFrame, columns: Sequence[str], n_rows: int, cells: int) -> dict[str, str]:
+def _quantiles(rows: DataFrame, columns: Sequence[str], n_rows: int, cells: int) -> dict[str, list[str]]:
     sample = rows.select(*map(quoted, columns)).sample(min(1.0, cells * SAMPLES_PER_CELL / max(n_rows, 1)), seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(quoted(name))).alias(name) for name in columns))
     cuts = (
-        f"""to_json(transform(sequence(1L, {cells - 1}),
-                              _cell -> string(get({name}, int(_cell * size({name}) DIV {cells})))))"""
+        f"transform(sequence(1L, {cells - 1}), _cell -> string(get({name}, int(_cell * size({name}) DIV {cells}))))"
         for name in map(quoted, columns)
     )
-    return dict(zip(columns, ordered.selectExpr(*cuts).first()))
+    return dict(zip(columns, ordered.select(*(F.array_compact(F.expr(each)) for each in cuts)).first()))
 
 
 def _z_value(n_columns: int, bits: int) -> Column:

@@ -100,6 +100,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scans took from storage."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).longMetric("numOutputRows").value() for number in range(scans.size()))
+
+
 def explained(result: DataFrame) -> str:
     """The formatted plan, which after a run has the number of rows in each shuffle."""
     with redirect_stdout(StringIO()) as printed:
