@@ -1,38 +1,67 @@
-"""Discovering topics in texts, by k-means on their TF-IDF vectors."""
+"""Discovering topics in texts, by spherical k-means on their TF-IDF vectors.
+
+The centres are a table with one row per word, so the vocabulary has no limit and no two words are merged. A text is
+compared with its own centre as that would be without it. Its rare words then cannot hold it where it happens to be,
+and a few passes lead from a random start to settled topics.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pressmark import scratch
+from pressmark.operators.joins import lookup, salted_join
 
-# Words are hashed into this many times as many features as there are words, so that few share one.
-FEATURES_PER_WORD = 4
-# K-means ends once no centre moves by more than this cosine distance, however many passes that takes.
-SETTLED = 1e-3
+# The passes end once this share of the texts stays where it is, or the topics grow tighter by less than this factor.
+SETTLED, TIGHTER = 0.97, 1.001
 TOP_WORDS = 5
-SEED = 7
 
 
-def _assign(worded: DataFrame, topics: int, features: int) -> DataFrame:
-    """Add the ``topic`` to rows that have words. Every word counts, however rare."""
-    # Cosine distance is undefined for a vector of zeros. So every text also gets an empty word, and one
-    # row without it keeps that word's weight just above zero.
-    terms = worded.withColumn("terms", F.array_append("words", ""))
-    blank = worded.sparkSession.range(1, numPartitions=1).select(F.array().alias("terms"))
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=features)
-    weighting = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(terms.select("terms").union(blank)))
-    vectors = weighting.transform(hashing.transform(terms))
-    means = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=2**31 - 1, tol=SETTLED, predictionCol="topic")
-    return scratch.materialize(means.fit(vectors).transform(vectors).select(*worded.columns, "topic"))
+def _vectors(texts: DataFrame) -> DataFrame:
+    """(id, word, weight) for each distinct set of words, scaled to length one."""
+    sets = texts.where("size(words) > 0").select("id", "words").dropDuplicates(["id"])
+    words, measured = scratch.materialize_measured(
+        sets.select("id", F.posexplode("words").alias("place", "word")), texts=F.expr("count_if(place = 0)")
+    )
+    rarities = words.groupBy("word").agg(F.log((measured["texts"] + 2) / (F.count("*") + 1)).alias("rarity"))
+    weight = F.expr("rarity / sqrt(sum(rarity * rarity) OVER (PARTITION BY id)) AS weight")
+    return scratch.materialize(salted_join(words.drop("place"), rarities, "word").select("id", "word", weight))
+
+
+def _reassigned(vectors: DataFrame, assigned: DataFrame, topics: int) -> tuple[DataFrame, float]:
+    """(id, topic, stays) by the nearest centre, and the summed lengths of the centres, which grow as topics tighten."""
+    members, lengths = vectors.join(assigned.select("id", "topic"), "id"), Observation()
+    centres = members.groupBy("word").agg(*(F.expr(f"sum(IF(topic = {t}, weight, 0)) AS c{t}") for t in range(topics)))
+    centres = centres.observe(lengths, *(F.expr(f"nvl(sum(c{t} * c{t}), 0) AS c{t}") for t in range(topics)))
+    products = (F.expr(f"sum(weight * c{t}) AS dot{t}") for t in range(topics))
+    compared = salted_join(members, centres, "word").groupBy("id", "topic").agg(*products)
+    squares = lengths.get
+
+    def cosine(t: int) -> str:
+        squared = f"{squares[f'c{t}']}D - int(topic = {t}) * (2 * dot{t} - 1)"
+        return f"(dot{t} - int(topic = {t})) / sqrt(greatest({squared}, 1e-9))"
+
+    nearest = f"array_max(array({', '.join(f'({cosine(t)} AS cosine, {t} AS number)' for t in range(topics))})).number"
+    moved = compared.selectExpr("id", "topic AS former", f"{nearest} AS nearest")
+    tightness = sum(map(math.sqrt, squares.values()))
+    return moved.selectExpr("id", "nearest AS topic", "nearest = former AS stays"), tightness
+
+
+def _assign(vectors: DataFrame, topics: int) -> DataFrame:
+    assigned, tightness = vectors.select("id").distinct().withColumn("topic", F.pmod("id", F.lit(topics))), 0.0
+    while True:
+        before, (moved, tightness) = tightness, _reassigned(vectors, assigned, topics)
+        assigned, last = scratch.materialize_measured(moved, staying=F.count_if("stays"), texts=F.count("*"))
+        if last["staying"] >= SETTLED * last["texts"] or tightness < TIGHTER * before:
+            return assigned.drop("stays")
 
 
 def _top_words(assigned: DataFrame) -> DataFrame:
     """(topic, top_words): the words that are in many of a topic's texts and in few others."""
-    in_topic = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    in_topic = assigned.groupBy("topic", "word").count()
     typical = F.col("count") * F.pow(F.col("count") / F.sum("count").over(Window.partitionBy("word")), 2)
     order = Window.partitionBy("topic").orderBy(F.desc("typical"), "word")
     ranked = in_topic.withColumn("typical", typical).withColumn("rank", F.row_number().over(order))
@@ -41,17 +70,14 @@ def _top_words(assigned: DataFrame) -> DataFrame:
     return best.groupBy("topic").agg(F.array_join(ranked_words, " ").alias("top_words"))
 
 
-def cluster_topics(texts: DataFrame, key: str, topics: int, max_features: int = 2**21) -> DataFrame:
+def cluster_topics(texts: DataFrame, key: str, topics: int) -> DataFrame:
     """(key, topic, top_words) for each row of (key, words); both are null for a text without words.
 
-    The number of features follows the vocabulary up to ``max_features``, which bounds the centres that every
-    task holds. Beyond that, more words share a feature; none is dropped.
+    ``words`` are a text's distinct words. Texts with the same ones count once and share their topic.
     """
-    texts = scratch.materialize(texts)
-    worded = texts.where("size(words) > 0")
-    vocabulary = worded.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    features = min(max(FEATURES_PER_WORD * vocabulary, 1024), max_features)
-    assigned = _assign(worded, topics, features) if vocabulary else worded.withColumn("topic", F.lit(0))
-    described = assigned.select(key, "topic").join(F.broadcast(_top_words(assigned)), "topic")
-    blank = texts.where("size(words) = 0").select(key)
-    return described.select(key, "topic", "top_words").unionByName(blank, allowMissingColumns=True)
+    texts = scratch.materialize(texts.withColumn("id", F.xxhash64(F.sort_array("words"))))
+    vectors = _vectors(texts)
+    assigned = _assign(vectors, topics)
+    # The broadcast side has one row per topic.
+    described = assigned.join(F.broadcast(_top_words(vectors.join(assigned, "id"))), "topic")
+    return lookup(texts.select(key, "id"), described, "id").select(key, "topic", "top_words")
