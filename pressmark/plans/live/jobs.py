@@ -66,9 +66,10 @@ def stream_article_revisions(
 ) -> DataFrame:
     """Keep the articles, their markdown and their derived tables current as editors revise and delete them.
 
-    Afterwards SQL finds the current posts, posts_gdocs, post_links, post_charts and posts_unified by name.
+    The current posts, posts_gdocs, post_links, post_charts and posts_unified are stored as a version under
+    ``OUTPUT/snapshots``, which other jobs can open. Afterwards SQL also finds them by name.
     """
     job = LiveArticles(Database(spark, folder), output)
     articles = job.run(interval)
-    register_views(job.tables())
+    register_views(job.snapshot().as_stored())
     return articles

@@ -12,7 +12,8 @@ from pressmark.operators import extraction, posts
 from pressmark.operators.filters import published_only
 from pressmark.operators.joins import flag_matches
 from pressmark.operators.statistics import latest_per_key
-from pressmark.sources.tables import Database
+from pressmark.sources.tables import Database, write_tables
+from pressmark.sources.versions import Versions
 from pressmark.streaming.job import StreamJob
 from pressmark.streaming.landing import Landing
 
@@ -46,7 +47,8 @@ class LiveArticles(StreamJob):
 
     All that derives from an article is stored in the article's own row. One revision therefore replaces all of it
     in one step, and the five :meth:`tables` can never disagree. A deleted article keeps a row, so that a late,
-    older revision cannot revive it.
+    older revision cannot revive it. For other jobs the tables are written out as a version under ``OUTPUT/snapshots``,
+    when the stream ends and after every ``snapshot_every`` batches while it runs.
     """
 
     schema = (
@@ -58,6 +60,7 @@ class LiveArticles(StreamJob):
     keys = posts.POST_KEY
     partition_by = "pmod(xxhash64(wordpress_id, gdoc_id), 1024)"
     first_batch = 1
+    snapshot_every = 32
 
     def __init__(self, db: Database, output: str | None = None):
         super().__init__(db, output)
@@ -84,6 +87,19 @@ class LiveArticles(StreamJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, "revision_id")
 
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        super().store_batch(batch, number)
+        if (number + 1) % self.snapshot_every == 0:
+            self.snapshot()
+
+    def snapshot(self) -> Database:
+        """The five tables as of the last finished batch, in a folder that any job can open. It is written once."""
+        versions, number = Versions(self.spark, f"{self.output}/snapshots"), self.table.next_batch() - 1
+        if not (version := versions.get(number)):
+            with versions.writing(number) as version:
+                write_tables(self.spark, self.tables(), version.folder)
+        return Database(self.spark, version.folder)
+
     def tables(self) -> dict[str, DataFrame]:
         """The two tables of articles, and the three derived from them, as a snapshot would hold them."""
         current = self.table.read().where("NOT deleted")

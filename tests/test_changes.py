@@ -9,6 +9,7 @@ from pressmark.catalog import ALL_TABLES, EDITORIAL
 from pressmark.errors import IntegrityError
 from pressmark.operators import publishing
 from pressmark.plans import derived
+from pressmark.plans.browsing.jobs import page_through_table
 from pressmark.plans.links.jobs import links_to_lost_addresses
 from pressmark.plans.live.jobs import stream_article_revisions
 from pressmark.plans.snapshots import jobs
@@ -16,6 +17,7 @@ from pressmark.plans.traffic.jobs import lost_addresses
 from pressmark.sources.public_root import PublicRoot
 from pressmark.sources.tables import Database
 from pressmark.sources.updates import later_state
+from pressmark.sources.versions import Versions
 from tests.support import in_order, read_rows, tuples, write_folder
 
 
@@ -127,9 +129,11 @@ def test_an_address_is_lost_only_if_nothing_leads_on_from_it(spark, tables):
     ]
 
 
-def test_streamed_revisions_end_like_a_build_of_the_later_state(spark, tiny, later):
-    articles = tuples(stream_article_revisions(spark, tiny))
+def test_streamed_revisions_end_like_a_build_of_the_later_state(spark, tiny, later, tmp_path):
+    articles = tuples(stream_article_revisions(spark, tiny, str(tmp_path)))
     built = derived.snapshot_tables(Database(spark, later))
+    stored = Versions(spark, f"{tmp_path}/snapshots").latest().folder
+    assert tuples(page_through_table(spark.newSession(), stored)) == tuples(page_through_table(spark, later))
     for name in ("posts", "posts_gdocs", "post_links", "post_charts", "posts_unified"):
         assert tuples(spark.table(name)) == tuples(built[name])
     assert [row[:2] for row in articles if row[5]] == tuples(built["posts_unified"], "wordpress_id", "gdoc_id")
