@@ -22,7 +22,7 @@ WITHOUT_SQL = [
 NEVER_NULL = {name: spec.required for name, spec in ALL_TABLES.items()}
 NEVER_NULL |= {"data_values": ["loaded_at"], "pageviews": ["received_at"]}
 # The jobs that describe tables, and so have rows even if those are empty.
-CATALOGUES = ("open_snapshot_catalogue", "release_public_database")
+CATALOGUES = ("open_snapshot_catalogue", "release_public_database", "lookup_readings")
 
 
 @pytest.fixture(scope="module")
