@@ -17,11 +17,19 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressmark.errors import IntegrityError
 from pressmark.functions.columns import once
 from pressmark.operators.joins import salted_join, with_group_totals
 from pressmark.scratch import materialize, materialize_measured
 
 NOT_A_WORD = r"[^\p{L}\p{N}\p{M}]+"
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each character stands for a word.
+UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{323AF}]\p{M}*+"
+)
+# An item that few texts have is never too common, however small the corpus is.
+FEW_TEXTS = 20
 
 
 @dataclass(frozen=True)
@@ -90,7 +98,8 @@ def _seeds(texts: DataFrame, key: Column, masks: Mapping[str, Column], seeds: Sp
     ``masks`` gives each mask a condition. The seed is null where that does not hold.
     """
     margin = F.array_repeat(F.lit(None).cast("bigint"), seeds.margin)
-    words = F.transform(F.array_remove(F.split(F.lower("text"), NOT_A_WORD), ""), lambda word: F.xxhash64(word))
+    spaced = F.regexp_replace(F.lower("text"), UNSPACED, " $0 ")
+    words = F.transform(F.array_remove(F.split(spaced, NOT_A_WORD), ""), lambda word: F.xxhash64(word))
     padded = texts.select(key.alias("key"), once(F.concat(margin, words, margin)).alias("words"))
     n_words, shortest = F.size("words") - 2 * seeds.margin, min(map(len, masks))
     placed = padded.where(n_words >= shortest).withColumn("at", F.explode(F.sequence(F.lit(0), n_words - shortest)))
@@ -174,8 +183,10 @@ def _crowded_windows(suspects: DataFrame, crowded: DataFrame, widths: list[int],
     return salted_join(placed, theirs.groupBy("key").agg(F.min("item_id").alias("item_id")), "key").drop("key")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_words: int) -> DataFrame:
-    """(mark, item_ids, n_windows, first_word, last_word) for each contaminated row."""
+def _windows(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_words: int
+) -> tuple[DataFrame, list[int]]:
+    """(mark, item_id, start, stop) for every overlap, and the widths that an overlap with this benchmark can have."""
     items = _item_seeds(benchmark, seeds)
     passage = (_around(seeds).alias("item_around"), F.least("n_words", F.lit(seeds.window)).alias("item_words"))
     passages = items.groupBy("seed", *passage).agg(F.min("key").alias("item_id"))
@@ -189,6 +200,16 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_
     windows = _overlapping_windows(salted_join(suspects, known.where("NOT is_crowded"), "seed"), seeds)
     if measured["crowded"]:
         windows = windows.unionByName(_crowded_windows(suspects, known.where("is_crowded"), widths, seeds))
+    return windows, widths
+
+
+def _reach(windows: DataFrame) -> DataFrame:
+    width = F.max(F.col("stop") - F.col("start")).alias("width")
+    return windows.groupBy("item_id").agg(width, F.count_distinct("mark").alias("n_docs"))
+
+
+def _overlaps(windows: DataFrame) -> DataFrame:
+    """(mark, item_ids, n_windows, first_word, last_word) for each contaminated row."""
     distinct = windows.groupBy("mark", "start").agg(F.min("item_id").alias("item_id"), F.max("stop").alias("stop"))
     return distinct.groupBy("mark").agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
@@ -206,7 +227,8 @@ def benchmark_overlaps(
     Gives ``doc_id``, ``contaminated``, ``n_windows`` that overlap, the ``item_ids`` (for each window the least
     that has it), and the ``first_word`` and ``last_word`` involved, counted from 0 and null for a clean row.
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
-    Every item with a word counts, so one that is just a common phrase flags all documents that have the phrase.
+    In scripts without spaces, each character is a word. Every item with a word counts, so one that is just a
+    common phrase flags all documents that have the phrase; :func:`item_reach` shows such items.
 
     Seeds are screened where the documents are read, and only likely hits are shuffled. ``filter_words`` bounds
     the screen's size; keep it above a tenth of the benchmark's words. It never changes the result.
@@ -215,7 +237,7 @@ def benchmark_overlaps(
     its own text, also where ids are null or rows repeat. An item with a null id counts but is not listed. Other
     columns are ignored. An empty benchmark leaves all rows clean, and no rows give no rows.
     """
-    overlaps = _overlaps(docs, benchmark, seeds, filter_words)
+    overlaps = _overlaps(_windows(docs, benchmark, seeds, filter_words)[0])
     return salted_join(materialize(docs.select("doc_id", _row_mark())), overlaps, "mark", "left").select(
         "doc_id",
         F.isnotnull("n_windows").alias("contaminated"),
@@ -226,10 +248,33 @@ def benchmark_overlaps(
     )
 
 
-def without_contamination(
+def item_reach(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), filter_words: int = 2**21
 ) -> DataFrame:
-    """The rows, with all their columns, that :func:`benchmark_overlaps` finds clean."""
-    overlaps = _overlaps(docs, benchmark, seeds, filter_words).select("mark", "n_windows")
+    """(item_id, width, n_docs) for each item that is found: the words in its overlaps, and the distinct rows with one.
+
+    A passage that several items share counts for the least of them.
+    """
+    return _reach(_windows(docs, benchmark, seeds, filter_words)[0])
+
+
+def without_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    filter_words: int = 2**21,
+    max_share: float = 0.01,
+) -> DataFrame:
+    """The rows, with all their columns, that :func:`benchmark_overlaps` finds clean.
+
+    An item that is too short to tolerate a substitution, and is in over ``max_share`` of the rows, is a common phrase
+    and no leak. It is reported as an error, so that it cannot delete much of a corpus unnoticed.
+    """
+    windows, widths = _windows(docs, benchmark, seeds, filter_words)
+    if widths[0] < seeds.tolerant_from:
+        windows, most = materialize(windows), max(FEW_TEXTS, max_share * docs.count())
+        if common := _reach(windows).where(f"width < {seeds.tolerant_from} AND n_docs > {most}").take(FEW_TEXTS):
+            raise IntegrityError(f"these benchmark items are common phrases; remove them or raise max_share: {common}")
+    overlaps = _overlaps(windows).select("mark", "n_windows")
     judged = salted_join(docs.select(F.struct("*").alias("row"), _row_mark()), overlaps, "mark", "left")
     return judged.where("n_windows IS NULL").select("row.*")

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from pressmark.errors import IntegrityError
 from pressmark.llm import jobs
-from pressmark.llm.contamination import SpacedSeeds, benchmark_overlaps, without_contamination
+from pressmark.llm.contamination import SpacedSeeds, benchmark_overlaps, item_reach, without_contamination
 from pressmark.session import settings
 from tests.llm.support import frame, prose
 from tests.support import in_order, physical_plan, read_rows, tuples
@@ -98,6 +99,21 @@ def test_an_overlap_is_located_and_its_document_dropped(spark):
     assert tuples(kept, "doc_id", "mark") == [(2, "extra"), (3, "extra")]
 
 
+def test_a_copy_is_found_inside_text_without_spaces(spark):
+    item = "河水整夜上涨到了早晨下城已经被淹没"
+    docs = frame(spark, [(1, f"据报道{item}所幸无人受伤"), (2, item.replace("早晨", "中午")), (3, item[::-1])])
+    found = benchmark_overlaps(docs, frame(spark, [(7, item)], ITEMS))
+    assert tuples(found, "doc_id", "first_word") == [(1, 3), (2, 0), (3, None)]
+
+
+def test_a_common_phrase_as_an_item_is_reported_instead_of_emptying_the_corpus(spark):
+    docs = frame(spark, [(number, f"the text {number}") for number in range(30)])
+    benchmark = frame(spark, [(1, "The"), (2, "Text 7")], ITEMS)
+    assert tuples(item_reach(docs, benchmark)) == [(1, 1, 30), (2, 2, 1)]
+    with pytest.raises(IntegrityError, match=r"\[Row\(item_id=1, width=1, n_docs=30\)\]"):
+        without_contamination(docs, benchmark)
+
+
 def test_empty_tables(spark):
     assert not benchmark_overlaps(frame(spark, []), frame(spark, [(1, "a " * 20)], ITEMS)).collect()
     assert without_contamination(frame(spark, [(1, "a " * 20)]), frame(spark, [], ITEMS)).count() == 1
