@@ -20,10 +20,13 @@ ROLES = (
     HEADER,
     CONTROL,
     DIVISION,
-) = [1 << bit for bit in range(11)]
+    SECTION,
+    FURNITURE_NAME,
+    DOUBTFUL_NAME,
+) = [1 << bit for bit in range(14)]
 
 BLOCK_ROLES = {
-    **dict.fromkeys("html body section blockquote center ul ol dl table thead tbody tfoot tr figure".split(), 0),
+    **dict.fromkeys("html body blockquote center ul ol dl table thead tbody tfoot tr figure".split(), 0),
     **dict.fromkeys("figcaption caption details summary fieldset legend hgroup address".split(), 0),
     **dict.fromkeys(["p", "pre"], PARAGRAPH),
     **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], HEADING),
@@ -31,6 +34,7 @@ BLOCK_ROLES = {
     **dict.fromkeys(["article", "main"], LANDMARK),
     **dict.fromkeys(["nav", "footer", "aside", "form", "menu", "dialog"], FURNITURE),
     "div": DIVISION,
+    "section": SECTION,
     "h1": HEADING | TITLE,
     "header": HEADER,
 }
@@ -60,6 +64,12 @@ FURNITURE_WORDS = frozenset(
     reply respond share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
     widget""".split()
 )
+# Words that say only where an element is or how it is built. Beside any other, as in "side-effects", a word of
+# furniture may well be part of the subject.
+NEUTRAL_WORDS = CONTENT_WORDS | frozenset(
+    """area bar block bottom box buttons container form inline inner item items js left links list posts right section
+    site slot top unit wrap wrapper""".split()
+)
 HEADER_WORDS = frozenset(["head", "header"])
 # A name such as "has-sidebar" describes the layout around an element, not the element.
 LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*|[-_](?:with|no)[-_]\S*")
@@ -89,6 +99,10 @@ class Tree(NamedTuple):
     linked: list[int]
 
 
+def words_of(name: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(name)}
+
+
 def _named_role(element: str, attributes: str) -> int:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE_STYLE.search(values.get("style", "")):
@@ -97,9 +111,10 @@ def _named_role(element: str, attributes: str) -> int:
     if BLOCK_ROLES.get(element, 0) & HEADING and values.get("id") not in FURNITURE_WORDS:
         values.pop("id", None)
     names = LAYOUT_NAME.sub(" ", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    words = {word.lower() for word in NAME_WORD.findall(names)}
+    words = words_of(names)
     if words & FURNITURE_WORDS:
-        return FURNITURE
+        telling = (words_of(name) - NEUTRAL_WORDS for name in names.split())
+        return FURNITURE_NAME if any(found and found <= FURNITURE_WORDS for found in telling) else DOUBTFUL_NAME
     if words & HEADER_WORDS:
         return HEADER
     return LANDMARK if values.get("role") in ("main", "article") else CONTENT_NAME if words & CONTENT_WORDS else 0
@@ -160,7 +175,7 @@ class _Builder:
                 self.close_from(place)
             if self.places.get("p"):
                 self.close_from(self.places["p"][-1])
-        elif named != HIDDEN and (named != FURNITURE or self.places.get("pre") or any(map(str.strip, self.pieces))):
+        elif named != HIDDEN and (named != FURNITURE_NAME or self.places.get("pre") or any(map(str.strip, self.pieces))):
             # An inline element is a node only if it is hidden, or furniture that begins a block other than code.
             self.plain[name, len(self.open)] += 1
             return

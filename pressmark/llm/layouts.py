@@ -1,7 +1,7 @@
 """Labelled practice pages, which teach the content model the common ways of laying out an article.
 
 A corpus can label only the pages whose markup names their article. These pages cover the other ways: class names
-only, no names at all, and tables. All their words are made up.
+only, misleading names, no names at all, and tables. All their words are made up.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ PARTS = {
     "related": (None, "related"),
     "comments": (None, "comments"),
 }
+# Words of furniture that an article may well be about.
+SUBJECTS = "side legal social share related sponsor".split()
 
 
 class _Page:
@@ -54,7 +56,23 @@ class _Page:
         element, class_name = PARTS[name]
         if element and (self.style == "semantic" or name == "form"):
             return f"<{element}>{inside}</{element}>"
-        return f'<div class="{class_name if self.style in ("semantic", "classes") else "box"}">{inside}</div>'
+        if self.style not in ("semantic", "classes"):
+            class_name = "box"
+        elif name not in ("article", "column") and self.chance.random() < 0.25:
+            class_name += f"-{self.words(1, 1)}"
+        return f'<div class="{class_name}">{inside}</div>'
+
+    def unnamed_or(self, name: str, inside: str) -> str:
+        """A part that is at times known only by its shape."""
+        unnamed = self.either("<div>{}</div>", "<section>{}</section>").format(inside)
+        return unnamed if self.chance.random() < 0.4 else self.part(name, inside)
+
+    def chapter(self) -> str:
+        """A section of the article, which may be named after its subject."""
+        name = self.chance.choice(SUBJECTS) + self.maybe(f"-{self.words(1, 1)}", 0.7)
+        element = self.either("section", "div") if "-" in name else "section"
+        inside = self.block("h2", self.words(1, 5)) + self.block("p", self.prose(5)) + self.article_piece()
+        return f'<{element} id="{self.maybe(name, 0.8)}">{inside}</{element}>'
 
     def block(self, element: str, text: str, linked: str = "") -> str:
         self.blocks.append(f"{linked} {text}".strip())
@@ -74,33 +92,42 @@ class _Page:
             return f"<div>{self.link(2)} {self.link(2)}</div>"
         if kind < 0.28:
             return self.part("advert", self.prose(2) if self.style in ("semantic", "classes") else self.link(9))
-        text = self.words(2, 12) if kind < 0.36 else self.prose(7)
+        if kind < 0.31 and self.paragraph == "p":
+            offer = f"{self.prose(2)} {self.link(3)}"
+            return self.either(f"<div>{offer}</div>", f"<div>Advertisement<p>{offer}</p></div>")
+        if kind < 0.37:
+            return self.chapter()
+        if kind < 0.42 and self.style == "semantic":
+            boxes = "<form><p>{}</p><input></form>", "<aside><p>{}</p></aside>", "<footer><p>{}</p></footer>"
+            return self.either(*boxes).format(self.prose(2))
+        text = self.words(2, 12) if kind < 0.48 else self.prose(7)
         return self.block(self.paragraph, text, self.maybe(self.words(1, 4), 0.2))
 
     def article(self) -> str:
         title = self.block("h1", self.words(2, 9)) if self.chance.random() < 0.85 else ""
+        if self.style == "semantic" and self.chance.random() < 0.3:
+            title = f"<header>{title}{self.block('p', self.prose(2)) if self.chance.random() < 0.5 else ''}</header>"
         body = self.block(self.paragraph, self.prose(7))
         for _ in range(self.chance.randint(0, 3)):
             pieces = "".join(self.article_piece() for _ in range(self.chance.randint(1, 4)))
             body += f"<section>{pieces}</section>" if self.chance.random() < 0.15 else pieces
-        if self.style == "semantic" and self.chance.random() < 0.3:
-            title = f"<header>{title}</header>"
         return title + self.chance.choice([body, body, f"<div>{body}</div>"])
 
     def comments(self) -> str:
         forms = ["<div><b>{}</b><p>{}</p></div>", '<div><a href="/">{}</a><p>{}</p></div>', "<div><p>{}: {}</p></div>"]
         form = self.chance.choice(forms)
         entries = (form.format(self.words(1, 2), self.prose(5)) for _ in range(self.chance.randint(1, 6)))
-        return self.part("comments", self.maybe(f"<h3>{self.words(1, 2)}</h3>") + "".join(entries))
+        return self.unnamed_or("comments", self.maybe(f"<h3>{self.words(1, 2)}</h3>") + "".join(entries))
 
     def either(self, *forms: str) -> str:
         return self.chance.choice(forms)
 
     def markup(self) -> str:
-        related = self.part("related", f"<h3>{self.words(1, 2)}</h3>{self.links(8)}")
+        related = self.unnamed_or("related", f"<h3>{self.words(1, 2)}</h3>{self.links(8)}")
         extras = self.maybe(related) + self.maybe(self.comments())
-        if self.style in ("semantic", "classes") and self.chance.random() < 0.3:
-            centre = self.part("article", self.article() + extras)
+        if self.style in ("semantic", "classes") and self.chance.random() < 0.5:
+            rights = self.maybe(self.either("<p>© {}</p>", "<div>© {}</div>").format(self.prose(2)))
+            centre = self.part("article", self.maybe(self.links(2)) + self.article() + extras + rights)
         elif self.style != "semantic" and self.chance.random() < 0.3:
             centre = self.article() + extras
         else:
@@ -122,9 +149,9 @@ class _Page:
         return "<html><body>" + "".join(parts)
 
 
-def practice_pages(count: int) -> Iterator[tuple[str, str]]:
+def practice_pages(count: int, first: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text, the same ones on every call. One in ten is an article and nothing else."""
-    for seed in range(count):
+    for seed in range(first, first + count):
         page = _Page(seed)
         markup = page.maybe("<html><body>") + page.article() if seed % 10 == 9 else page.markup()
         yield markup, "\n\n".join(page.blocks)

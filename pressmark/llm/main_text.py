@@ -26,6 +26,9 @@ from pressmark.llm.optimize import minimize
 BYTES_AT_ONCE = 2**20
 SEPARATOR = "\n\n"
 SENTENCE_ENDS = tuple(".!?。")
+# A block of at most this many characters may be a label, such as an author's name or the word "Advertisement".
+LABEL_CHARS = 30
+ANY_FURNITURE = dom.FURNITURE | dom.FURNITURE_NAME | dom.DOUBTFUL_NAME
 
 
 class Forest:
@@ -85,19 +88,24 @@ def _frames(forest: Forest) -> np.ndarray:
     own, is_title, root = forest.chars - forest.linked, forest.has(dom.TITLE), forest.root
     plain, has_title = forest.below(own), forest.holds(is_title)
     wraps_all = has_title & (plain > 0.8 * plain[root]) & (forest.below(forest.has(dom.PARAGRAPH)) > 1)
-    is_left = ~forest.within(forest.has(dom.FURNITURE | dom.HEADER) & ~wraps_all)
+    is_left = ~forest.within(forest.has(ANY_FURNITURE | dom.HEADER) & ~wraps_all)
     has_rival = forest.holds(is_left & (is_title | forest.has(dom.LANDMARK) & forest.holds(own * is_left)))[root]
     is_lost = forest.has(dom.LANDMARK) & has_title & ~has_rival & (plain > forest.below(own * is_left)[root])
     is_chief = is_lost & (np.arange(forest.size) == forest.best_of_page(plain * (is_lost & ~is_left)))
     return wraps_all | forest.holds(is_chief) & forest.has(dom.DIVISION | dom.LANDMARK)
 
 
-def _in_furniture(forest: Forest) -> np.ndarray:
-    """Whether the markup puts each node in a menu, a header or the like. An article's own headings are in none."""
-    is_frame = _frames(forest)
-    is_own_heading = forest.within(forest.has(dom.HEADING)) & forest.within(forest.has(dom.LANDMARK | dom.CONTENT_NAME))
-    in_header = forest.within(forest.has(dom.HEADER) & ~is_frame) & ~forest.holds(is_own_heading)
-    return forest.within(forest.has(dom.FURNITURE) & ~is_frame) | in_header
+def _marked_as_furniture(forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each node is in furniture by an element such as nav, by a plain name, and by a doubtful name.
+
+    A header is furniture unless it is an article's own.
+    """
+    is_part, in_article = ~_frames(forest), forest.within(forest.has(dom.LANDMARK))
+    is_own_heading = forest.within(forest.has(dom.HEADING)) & forest.within(forest.has(dom.CONTENT_NAME))
+    in_header = forest.within(forest.has(dom.HEADER) & is_part & ~in_article) & ~forest.holds(is_own_heading)
+    roles = dom.FURNITURE, dom.FURNITURE_NAME, dom.DOUBTFUL_NAME
+    by_element, by_name, by_doubtful_name = (forest.within(forest.has(role) & is_part) for role in roles)
+    return by_element | in_header, by_name, by_doubtful_name
 
 
 def _in_own_landmark(forest: Forest, prose: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +123,48 @@ def _in_own_landmark(forest: Forest, prose: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _declared_content(forest: Forest) -> np.ndarray:
-    in_furniture = _in_furniture(forest)
+    by_element, by_name, _ = _marked_as_furniture(forest)
+    in_furniture = by_element | by_name
     return _in_own_landmark(forest, (forest.chars - forest.linked) * ~in_furniture)[0] & ~in_furniture
 
 
+def _groupings(forest: Forest, is_inner: np.ndarray) -> list[np.ndarray]:
+    """Whether each node is in a chapter, in a box that calls itself furniture, or in a thread of signed entries.
+
+    Only ``is_inner`` elements can be any of these.
+    """
+    node, blocks = np.arange(forest.size), np.append(np.flatnonzero(forest.has(dom.TEXT)), 0)
+    opening = blocks[np.searchsorted(blocks[:-1], node)]
+    is_group = is_inner & forest.has(dom.DIVISION | dom.SECTION | dom.LANDMARK) & forest.holds(forest.has(dom.TEXT))
+    is_headed = forest.has(dom.HEADING)[forest.parent[opening]]
+
+    def children(marked: np.ndarray) -> np.ndarray:
+        return np.bincount(forest.parent, marked, forest.size)
+
+    is_label = forest.has(dom.TEXT) & (forest.chars <= LABEL_CHARS)
+    says_furniture = is_label.copy()
+    says_furniture[is_label] = [_is_furniture_label(text) for text in compress(forest.text, is_label)]
+    has_paragraphs = children(forest.has(dom.PARAGRAPH)) > 0
+    is_entry = is_group & has_paragraphs & ~is_headed
+    is_signed = is_entry & is_label[opening] & (forest.below(forest.has(dom.TEXT)) > 1)
+    is_thread = is_group & ~has_paragraphs & (children(is_entry) > 0)
+    kinds = is_group & is_headed & has_paragraphs, is_group & says_furniture[opening], is_signed, is_thread
+    return [forest.within(kind) for kind in (*kinds, is_thread & (children(is_signed) > 0))]
+
+
+def _is_furniture_label(text: str) -> bool:
+    words = dom.words_of(text)
+    return 2 * len(words & dom.FURNITURE_WORDS) > len(words)
+
+
 def _features(forest: Forest) -> np.ndarray:
-    """What the markup declares of each node and, where it declares nothing, the node's shape and place."""
-    node, parent, root, in_furniture = np.arange(forest.size), forest.parent, forest.root, _in_furniture(forest)
+    """What the markup declares of each node, and the node's shape and place, which weigh differently in an article."""
+    node, parent, root = np.arange(forest.size), forest.parent, forest.root
+    by_element, by_name, by_doubtful_name = _marked_as_furniture(forest)
+    in_furniture = by_element | by_name
     is_text, prose = forest.has(dom.TEXT), (forest.chars - forest.linked) * ~in_furniture
     in_landmark, title = _in_own_landmark(forest, prose)
-    in_landmark, in_named = in_landmark & ~in_furniture, forest.within(forest.has(dom.CONTENT_NAME)) & ~in_furniture
+    in_named = forest.within(forest.has(dom.CONTENT_NAME)) & ~in_furniture
     chars, blocks = forest.below(forest.chars), np.maximum(forest.below(is_text), 1)
     link_share = forest.below(forest.linked) / np.maximum(chars, 1)
     sentences = forest.below(np.array([text.endswith(SENTENCE_ENDS) for text in forest.text]))
@@ -139,7 +179,8 @@ def _features(forest: Forest) -> np.ndarray:
     in_core, in_story, has_title = forest.within(node == core), forest.within(node == story), title != root
     has_landmark, has_named = (forest.holds(prose * inside)[root] for inside in (in_landmark, in_named))
 
-    element, undeclared = np.where(is_text, parent, node), ~(in_landmark | in_furniture)
+    element, is_inner = np.where(is_text, parent, node), ~forest.holds(has_title & (node == title))
+    in_chapter, *in_asides = _groupings(forest, is_inner & (prose_below < prose_below[root]))
     # A box is a plain division beside proper paragraphs; a trailing one comes after the last of them.
     last_paragraph = np.zeros(forest.size, np.int64)
     np.maximum.at(last_paragraph, parent, node * forest.has(dom.PARAGRAPH))
@@ -149,6 +190,11 @@ def _features(forest: Forest) -> np.ndarray:
         *(forest.has(role)[element] for role in (dom.PARAGRAPH, dom.HEADING, dom.TITLE, dom.ITEM)),
         is_box[element],
         is_trailing,
+        in_chapter,
+        *in_asides,
+        by_doubtful_name,
+        by_doubtful_name & in_chapter,
+        by_name & in_chapter & forest.within(forest.has(dom.SECTION)),
         link_share,
         link_share > 0.8,
         link_share[parent[element]],
@@ -169,8 +215,8 @@ def _features(forest: Forest) -> np.ndarray:
         np.ones(forest.size),
     ]
     link_row = in_landmark * link_share * forest.has(dom.DIVISION)[element]
-    declared = [in_landmark, link_row, in_named, in_furniture, has_landmark & ~in_landmark]
-    return np.column_stack([*(column * undeclared for column in shape), *declared])
+    declared = [in_landmark, link_row, in_named, by_element, by_name, has_landmark & ~in_landmark]
+    return np.column_stack([*shape, *(column * in_landmark for column in shape), *declared])
 
 
 def sum_product(forest: Forest, evidence: np.ndarray, coupling: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -247,9 +293,9 @@ def fit_content_model(
     label: str | None = None,
     max_rows: int = 100,
     max_bytes: int = 4 * 2**20,
-    practice: int = 420,
+    practice: int = 630,
     penalty: float = 0.3,
-    steps: int = 80,
+    steps: int = 150,
 ) -> ContentModel:
     """Train on ``practice`` built-in layouts and on a sample of ``pages``, which have a column ``html``.
 

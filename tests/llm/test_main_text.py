@@ -40,6 +40,18 @@ LAYOUTS = [
     f'<article>{STORY}</article><div class="related"><article><h1>Next</h1><p>{FIRST * 9}</p></article></div>',
     "<article>" + STORY.replace("<h2>", '<h2 id="social-effects">') + "</article>",
     STORY,
+    f"<article>{STORY}<div><h3>Replies</h3>{COMMENT * 3}</div></article>",
+    f"<article>{STORY}<section><h2>What readers say</h2>{COMMENT * 2}</section></article>",
+    f'<article>{STORY}<div class="box">Buy boots now. They keep you dry. <a href="/shop">Shop</a></div></article>',
+    f"<article>{STORY}<p>© 2024 Daily. All rights reserved.</p></article>",
+    f"<main>{MENU}{STORY}</main>",
+    "<article><header>" + STORY.replace("<h2>", "</header><h2>") + "</article>",
+    "<article>" + STORY.replace("The river", '<span class="share-price">The river</span>') + "</article>",
+    *(
+        f"<nav>{MENU}</nav><article>" + STORY.replace("<h2>", f'<section id="{name}"><h2>') + "</section></article>"
+        for name in ("side-effects", "legal-history", "legal")
+    ),
+    f'<article>{STORY}<div class="ad-skyscraper">Buy boots now. They keep you dry.</div></article>',
 ]
 
 
@@ -90,7 +102,7 @@ def test_hand_written_layouts(model, page):
 
 
 def test_held_out_layouts(model):
-    pages, texts = zip(*list(practice_pages(700))[400:])
+    pages, texts = zip(*practice_pages(300, first=10_000))
     assert np.mean([found == text for found, text in zip(model.extract(pages).to_pylist(), texts)]) > 0.9
 
 
