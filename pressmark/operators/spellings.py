@@ -6,6 +6,8 @@ a signature and are of similar length meet, and their edit distance decides.
 An edit destroys at most three of a text's trigrams. So with the trigrams in one order, rarest first, the first two
 that close texts share lie among the first ``3 * distance + 2`` of each, and a signature is a pair from that prefix.
 Texts too short to be sure of sharing two trigrams are signed by what is left of them after some deletions instead.
+So are the texts of a *crowded* signature, such as names from one template. Deletions give many more signatures, but
+only near neighbours share one, so the work stays in proportion to the texts and their matches.
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import let, literals, once, quoted
-from pressmark.operators.joins import salted_join
+from pressmark.operators.joins import balanced_join, lookup, measured_side, salted_join, stack
 from pressmark.scratch import materialize
 
 GRAM = 3
 PADDING = " " * (GRAM - 1)
+# Beyond this many candidates of this length under one signature, deletions cost less than comparing with them all.
+CROWD, USUAL_LENGTH = 1000, 32
 
 
 def _trigrams() -> Column:
@@ -56,33 +60,49 @@ def _profiles(terms: DataFrame, candidates: DataFrame, by: Sequence[str], distan
     return materialize(texts.drop("grams").join(prefixes, "id"))
 
 
-def _signatures(distance: int) -> Column:
-    """Of two close texts, either both are short enough for deletions or both long enough for trigrams."""
-    short = GRAM * distance
+def _deletions(distance: int) -> str:
     remains = "array(text)"
     for _ in range(distance):
         without_one = "transform(sequence(0, length(rest)), cut -> left(rest, cut) || substr(rest, cut + 2))"
         remains = f"array_distinct(flatten(transform({remains}, rest -> {without_one})))"
-    later = "slice(rarest, place + 2, size(rarest))"
+    return f"transform({remains}, rest -> xxhash64(scope, rest))"
+
+
+def _signatures(distance: int) -> str:
+    """Of two close texts, either both are short enough for deletions or both long enough for trigrams."""
+    short, later = GRAM * distance, "slice(rarest, place + 2, size(rarest))"
     pairs = f"flatten(transform(rarest, (gram, place) -> transform({later}, other -> xxhash64(gram, other))))"
-    return F.expr(
-        f"""IF(length(text) <= {short}, transform({remains}, rest -> xxhash64(scope, rest)), array())
-            || IF(length(text) > {short - distance}, {pairs}, array())"""
-    )
+    return f"""IF(length(text) <= {short}, {_deletions(distance)}, array())
+               || IF(length(text) > {short - distance}, {pairs}, array())"""
 
 
-def _close_pairs(profiles: DataFrame, distance: int) -> DataFrame:
-    """(id, other_text, distance) for each term and different candidate within the distance."""
-    band = 2 * distance + 1
-    signed = profiles.select("*", F.length("text").alias("size"), F.explode(_signatures(distance)).alias("signature"))
-    compared = ("scope", "text", "size", "parity")
-    offered = signed.where("is_candidate").selectExpr(
-        f"xxhash64(signature, (size + {distance}) DIV {band}) AS bucket",
-        *(f"{name} AS other_{name}" for name in compared),
-    )
+def _sides(profiles: DataFrame, signatures: str, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The terms and the candidates, once for each ``bucket``: a signature within a band of lengths."""
+    band, compared = 2 * distance + 1, ("id", "scope", "text", "size", "parity")
+    signed = profiles.selectExpr("*", "length(text) AS size", f"explode({signatures}) AS signature")
+    own = f"xxhash64(signature, (size + {distance}) DIV {band})"
     # The lengths that a term can reach lie in at most two bands.
-    buckets = f"transform(sequence(size DIV {band}, (size + {2 * distance}) DIV {band}), it -> xxhash64(signature, it))"
-    sought = signed.where("is_term").selectExpr(f"explode({buckets}) AS bucket", "id", *compared)
+    reached = f"transform(sequence(size DIV {band}, (size + {2 * distance}) DIV {band}), it -> xxhash64(signature, it))"
+    sought = signed.where("is_term").selectExpr(f"explode({reached}) AS bucket", *compared)
+    return sought, signed.where("is_candidate").selectExpr(f"{own} AS bucket", *compared)
+
+
+def _uncrowded_sides(profiles: DataFrame, distance: int, crowd: int) -> Sequence[DataFrame]:
+    sides = _sides(profiles, _signatures(distance), distance)
+    is_crowded = F.count("*") > crowd * F.pow(F.greatest(F.max("size") / USUAL_LENGTH, F.lit(1)), distance)
+    crowded = measured_side(sides[1].groupBy("bucket").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+    if crowded.isEmpty():
+        return sides
+    members = balanced_join(stack(sides), crowded, "bucket").select("id").distinct()
+    finer = _sides(materialize(profiles.join(members, "id")), _deletions(distance), distance)
+    calm = (lookup(side, crowded, "bucket").where("is_crowded IS NULL").drop("is_crowded") for side in sides)
+    return [stack(parts) for parts in zip(calm, finer)]
+
+
+def _close_pairs(profiles: DataFrame, distance: int, crowd: int) -> DataFrame:
+    """(id, other_text, distance) for each term and different candidate within the distance."""
+    sought, offered = _uncrowded_sides(profiles, distance, crowd)
+    offered = offered.drop("id").withColumnsRenamed({name: f"other_{name}" for name in offered.columns[2:]})
     plausible = salted_join(sought, offered, "bucket").where(
         f"""bit_count(parity ^ other_parity) + abs(size - other_size) <= {2 * distance}
             AND abs(size - other_size) <= {distance} AND text != other_text AND scope = other_scope"""
@@ -96,15 +116,18 @@ class SpellingMatch:
 
     An edit inserts, deletes or replaces one code point, and nothing is normalised. Only rows that agree in the ``by``
     columns are compared, where null is a value like any other. Null texts are dropped and repeated ones count once.
+    ``crowd`` changes no result.
     """
 
-    def __init__(self, terms: DataFrame, candidates: DataFrame, distance: int = 2, by: Sequence[str] = ()):
+    def __init__(
+        self, terms: DataFrame, candidates: DataFrame, distance: int = 2, by: Sequence[str] = (), crowd: int = CROWD
+    ):
         if distance < 1:
             raise ValueError("the greatest distance must be at least 1")
         profiles = _profiles(terms, candidates, by, distance)
         scope = (F.col("scope")[name].alias(name) for name in by)
         self._terms = profiles.where("is_term").select(F.col("id").alias("_id"), *scope, F.col("text").alias("term"))
-        self._pairs = _close_pairs(profiles, distance).toDF("_id", "candidate", "distance")
+        self._pairs = _close_pairs(profiles, distance, crowd).toDF("_id", "candidate", "distance")
 
     def pairs(self) -> DataFrame:
         """The ``by`` columns with (term, candidate, distance) for every close pair."""

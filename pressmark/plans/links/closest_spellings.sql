@@ -1,17 +1,4 @@
--- uses: broken_internal_links, live_slugs
--- DuckDB's distance counts bytes, so the characters of each pair are first mapped to one byte each.
-WITH names AS (SELECT 'variable' AS kind, variable_name AS text FROM variables WHERE text IS NOT NULL),
-terms AS (
-    FROM names UNION SELECT target_kind, regexp_replace(target, '^grapher/', '') FROM broken_internal_links WHERE NOT has_redirect),
-candidates AS (FROM names UNION SELECT 'post', slug FROM live_slugs UNION SELECT 'chart', slug FROM charts),
-pairs AS MATERIALIZED (
-    SELECT kind, terms.text AS term, candidates.text AS candidate FROM terms JOIN candidates USING (kind)
-    WHERE CASE WHEN abs(length(term) - length(candidate)) <= 2 THEN levenshtein(term, candidate) BETWEEN 1 AND 8 END),
-measured AS (
-    SELECT *, array_to_string(list_distinct(string_split(term || candidate, '')), '') AS letters,
-           array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes,
-           levenshtein(translate(term, letters, bytes), translate(candidate, letters, bytes))::INT AS distance
-    FROM pairs)
+-- uses: doubtful_spellings as terms, known_spellings as candidates, edit_distances
 SELECT terms.kind, text AS term, first(candidate ORDER BY distance, candidate) AS closest, min(distance) AS distance,
        count(candidate) AS n_close
-FROM terms LEFT JOIN measured ON measured.kind = terms.kind AND term = text AND distance <= 2 GROUP BY terms.kind, text
+FROM terms LEFT JOIN edit_distances ON edit_distances.kind = terms.kind AND term = text GROUP BY terms.kind, text

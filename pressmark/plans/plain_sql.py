@@ -10,7 +10,7 @@ REPLACES = re.compile(r"^-- with (\w+) as (\w+)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/{name}.sql"):
+    for path in Path(__file__).parent.glob(f"*/{name.split()[0]}.sql"):
         return path.read_text(encoding="utf-8")
     raise FileNotFoundError(f"no statement is called {name}")
 
@@ -27,9 +27,10 @@ def _after(parts: list[str], statement: str) -> str:
 def plain_sql(name: str) -> str:
     """One self-contained statement: the file ``NAME.sql``, after those it lists under ``-- uses:``.
 
+    An entry ``OTHER as ALIAS`` of that list is known by the alias.
     A line ``-- with OTHER as TABLE`` lets all of them read the result of ``OTHER.sql`` in place of that table.
     """
     stand_ins = REPLACES.findall(_text(name))
     parts = [f"{table} AS (FROM {other})" for other, table in stand_ins]
-    parts += [f"{used} AS MATERIALIZED (\n{_text(used)})" for used in _dependencies(name)]
+    parts += [f"{used.split()[-1]} AS MATERIALIZED (\n{_text(used)})" for used in _dependencies(name)]
     return _after([f"{other} AS MATERIALIZED (\n{_text(other)})" for other, _ in stand_ins], _after(parts, _text(name)))

@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressmark import scratch
 from pressmark.functions import urls
 from pressmark.functions.columns import once
 from pressmark.operators import addresses, posts, redirects, traffic
 from pressmark.operators.filters import published_only
-from pressmark.operators.joins import lookup, salted_join, with_counts
+from pressmark.operators.joins import lookup, salted_join, with_counts, without_match
+from pressmark.operators.spellings import SpellingMatch
 from pressmark.plans import derived
 from pressmark.sources.tables import Database
 from pressmark.sources.updates import later_state
@@ -57,6 +59,19 @@ def redirect_usage(spark: SparkSession, folder: str) -> DataFrame:
     return addresses.where("NOT is_live").select("slug").join(per_slug, "slug", "left").fillna(0, "n_views")
 
 
+def suggest_redirects(spark: SparkSession, folder: str, distance: int = 2) -> DataFrame:
+    """List the addresses that readers ask for in vain, each with its views and the live address it most resembles.
+
+    ``n_close`` counts the live addresses within ``distance`` typing slips; the suggestion is null without one.
+    """
+    db = Database(spark, folder)
+    known = redirects.site_addresses(derived.live_slugs(db), db["charts"], db["slug_redirects"], db.site)
+    asked = traffic.with_slug(db["pageviews"]).groupBy("slug").agg(F.count_distinct("view_id").alias("n_views"))
+    missed = scratch.materialize(without_match(asked, known, "slug").toDF("term", "n_views"))
+    matched = SpellingMatch(missed, known.where("is_live").selectExpr("slug AS candidate"), distance).closest()
+    return missed.join(matched, "term").toDF("slug", "n_views", "suggested_slug", "distance", "n_close")
+
+
 def lost_addresses(
     spark: SparkSession, folder: str, later_folder: str | None = None, analytics_folder: str | None = None
 ) -> DataFrame:

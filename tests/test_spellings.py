@@ -6,6 +6,7 @@ import pytest
 
 from pressmark.operators.spellings import SpellingMatch
 from pressmark.plans.links import jobs
+from pressmark.plans.traffic.jobs import suggest_redirects
 from pressmark.session import settings
 from tests.support import in_order, physical_plan, tuples
 
@@ -21,8 +22,8 @@ def levenshtein(left: str, right: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("distance", "broadcast_bytes"), [(1, "10m"), (2, "-1"), (3, "10m")])
-def test_all_close_pairs_are_found_for_texts_of_any_length(spark, distance, broadcast_bytes):
+@pytest.mark.parametrize(("distance", "broadcast_bytes", "crowd"), [(1, "10m", 999), (2, "-1", 4), (3, "10m", 999)])
+def test_all_close_pairs_are_found_for_texts_of_any_length(spark, distance, broadcast_bytes, crowd):
     chance = random.Random(distance)
     seeds = ["".join(chance.choices(LETTERS, k=length)) for length in range(16)] + ["a" * 12, "ab" * 7]
 
@@ -38,7 +39,7 @@ def test_all_close_pairs_are_found_for_texts_of_any_length(spark, distance, broa
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         sides = ((terms, "term"), (candidates, "candidate"))
         frames = (spark.createDataFrame(rows, f"text string, {name} string") for rows, name in sides)
-        pairs = SpellingMatch(*frames, distance, by=["text"]).pairs()
+        pairs = SpellingMatch(*frames, distance, by=["text"], crowd=crowd).pairs()
         assert tuples(pairs) == in_order(pair for pair in measured if 0 < pair[-1] <= distance)
         assert "NestedLoop" not in physical_plan(pairs) and "Cartesian" not in physical_plan(pairs)
 
@@ -61,3 +62,18 @@ def test_dead_links_and_similar_names(spark, tables):
         ("variable", long_name, f" {long_name}!", 2, 1),
     ]
     assert tuples(jobs.match_spellings(spark, folder, "posts.slug", "charts.slug", 1)) == [("forest", "forrest", 1, 1)]
+
+
+def test_redirects_are_suggested_for_the_addresses_that_readers_miss(spark, tables):
+    views = [(0, "/forrest/"), *enumerate(["/forrest/", "/forrest?a", "/forests", "/grapher/oax", "/", "/x"])]
+    folder = tables(
+        posts=[{"post_id": 1, "slug": "forest", "published": True}],
+        charts=[{"chart_id": 1, "slug": "oak"}],
+        slug_redirects=[{"redirect_id": 1, "kind": "post", "slug": "forests", "to_slug": "forest"}],
+        pageviews=[{"view_id": key, "page_path": path} for key, path in views],
+    )
+    assert tuples(suggest_redirects(spark, folder)) == [
+        ("forrest", 2, "forest", 1, 1),
+        ("grapher/oax", 1, "grapher/oak", 1, 1),
+        ("x", 1, None, None, 0),
+    ]
