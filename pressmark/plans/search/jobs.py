@@ -135,3 +135,8 @@ def search_patterns(spark: SparkSession, index: str, searches: Mapping[str, Any]
     ``searches`` maps a name to {"substring": ...}, which ignores case, or to {"pattern": ...}, which does not.
     """
     return TrigramIndex(spark, index).search(searches)
+
+
+def matches_in_context(spark: SparkSession, index: str, pattern: str, width: int = 40) -> DataFrame:
+    """List every match of a regular expression in a trigram index with the text around it, for an editor to review."""
+    return TrigramIndex(spark, index).matches(pattern, width)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pressmark.functions.columns import ColumnOrName, literals
 from pressmark.functions.required_text import Choice, required_text
 from pressmark.operators import bitmaps
-from pressmark.operators.joins import materialize_side, stack
+from pressmark.operators.joins import stack
+from pressmark.scratch import materialize_measured
 from pressmark.sources.tables import table_path, write_tables
 from pressmark.sources.versions import Versions
 
@@ -29,6 +30,8 @@ GRAM_AT_EACH_CHARACTER = f"(?s)(?=(.{{1,{GRAM}}}))."
 GRAMS_PER_NEEDLE = 16
 # Up to this many blocks are named in the filter of the scan, which lets Parquet skip the others.
 MAX_NAMED_BLOCKS = 10_000
+# Up to this many masks are broadcast. Beyond that, blocks share a mask as in a Bloom filter.
+MAX_MASKS = 2**20
 TEXTS = "table_name string, row_id string, text string, block bigint, bit bigint"
 GRAMS = "gram string, block bigint, bits bigint"
 
@@ -120,6 +123,19 @@ class TrigramIndex:
             found.append(_match_counts(self._candidates(folder, narrowed.values()), counts))
         return stack(found)
 
+    def matches(self, pattern: str, width: int = 40) -> DataFrame:
+        """(table_name, row_id, position, before, matched, after) for every match of a pattern, numbered from 0.
+
+        ``before`` and ``after`` are up to ``width`` characters of context, as far as the neighbouring match.
+        """
+        texts = self.candidates(TextSearch(pattern=pattern))
+        parts = F.regexp_extract_all("text", F.lit(pattern), 0).alias("found"), F.split("text", pattern).alias("gaps")
+        # A split has no gap before an empty match at the very start, so gaps are counted from the end.
+        gap = "nvl(get(gaps, size(gaps) - size(found) + position {}), '')".format
+        each = f"(position, right({gap('- 1')}, {width:d}) AS before, matched, left({gap('')}, {width:d}) AS after)"
+        split = texts.select("table_name", "row_id", F.inline(F.array(F.struct(*parts))))
+        return split.selectExpr("table_name", "row_id", f"inline(transform(found, (matched, position) -> {each}))")
+
     def candidates(self, search: TextSearch) -> DataFrame:
         """The (table_name, row_id, text) that the index cannot rule out, which is what the search has to read."""
         folder = self._versions.latest().folder
@@ -132,18 +148,21 @@ class TrigramIndex:
     def _candidates(self, folder: str, searches: Iterable[TextSearch]) -> DataFrame:
         """The texts that some search may match, with one flag per search in ``may_match``.
 
-        Texts are never shuffled. If too many blocks are left to broadcast their masks, the texts are cheaper to
-        match than to join, and all of them are candidates.
+        The masks go to the texts, which are never shuffled. Where blocks must share one, a few more texts are left.
         """
         required = [search.required for search in searches]
-        masks, is_small = materialize_side(self._masks(folder, required))
-        texts = self._texts(folder)
-        if not is_small:
-            return texts.withColumn("may_match", F.lit([True] * len(required)))
-        if 0 < len(blocks := masks.select("block").take(MAX_NAMED_BLOCKS + 1)) <= MAX_NAMED_BLOCKS:
-            texts = texts.where(f"block IN ({', '.join(f'{row.block}L' for row in blocks)})")
+        masks, measured = materialize_measured(self._masks(folder, required), blocks=F.count("*"))
+        texts, slot = self._texts(folder), F.col("block")
+        if measured["blocks"] <= MAX_NAMED_BLOCKS:
+            named = ", ".join(f"{row.block}L" for row in masks.select("block").collect())
+            texts = texts.where(f"block IN ({named or 'NULL'})")
+        if measured["blocks"] * len(required) > MAX_MASKS:
+            slot = F.pmod(F.xxhash64("block"), F.lit(max(1, MAX_MASKS // len(required))))
+            shared = F.array(*(F.bit_or(F.col("masks")[number]) for number in range(len(required))))
+            masks = masks.groupBy(slot).agg(shared)
+        masked = texts.withColumn("slot", slot).join(F.broadcast(masks.toDF("slot", "masks")), "slot")
         may_match = F.expr("transform(masks, mask -> mask & bit != 0)")
-        return texts.join(F.broadcast(masks), "block").withColumn("may_match", may_match).where("array_max(may_match)")
+        return masked.withColumn("may_match", may_match).where("array_max(may_match)")
 
     def _masks(self, folder: str, required: list[list[Choice]]) -> DataFrame:
         """(block, masks): per search, the texts that have all grams of some needle of every choice."""

@@ -132,3 +132,13 @@ def test_a_stopped_update_changes_nothing_and_dead_postings_are_merged_away(spar
     obsolete = {Path(path).name for (path,) in tuples(obsolete_versions(spark, str(tmp_path), keep=1))}
     (merged,) = (path for path in (tmp_path / "segments").iterdir() if path.name not in obsolete)
     assert spark.read.parquet(str(merged)).count() == 4
+
+
+def test_the_sample_pages_are_found_as_by_the_jobs_that_scan_them(spark, tiny, tmp_path):
+    jobs.update_search_index(spark, tiny, str(tmp_path))
+    boolean = {"term": "forest cover", "having": ["the"], "lacking": ["rainforest"]}
+    hits = tuples(jobs.search_positions(spark, str(tmp_path), {"word": "forest", "boolean": boolean}))
+    by_word = tuples(jobs.search_pages_by_word(spark, tiny), "wordpress_id", "gdoc_id", "n_mentions")
+    by_terms = jobs.search_words_and_phrases(spark, tiny, ["the"], ["forest cover"], ["rainforest"])
+    assert [row[1:4] for row in hits if row[0] == "word"] == by_word != []
+    assert [row[1:3] for row in hits if row[0] == "boolean"] == tuples(by_terms, "wordpress_id", "gdoc_id")

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressmark.functions.required_text import required_text
-from pressmark.plans.search.jobs import search_patterns
-from pressmark.session import settings
+from pressmark.plans.search.jobs import find_mentions, matches_in_context, search_catalogue_patterns, search_patterns
+from pressmark.sources import trigram_index
 from pressmark.sources.trigram_index import TextSearch, TrigramIndex
 from tests.support import in_order, physical_plan, tuples
 
@@ -67,10 +67,10 @@ def test_no_match_of_a_random_pattern_lacks_its_required_text():
             assert all(any(needle in text for needle in choice) for choice in choices), (expression, text)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
-def test_substrings_of_any_length_are_found_in_any_case(spark, texts, index, broadcast_bytes):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        found = tuples(search_patterns(spark, index, {needle: {"substring": needle} for needle in SUBSTRINGS}))
+@pytest.mark.parametrize("max_masks", [trigram_index.MAX_MASKS, 3 * len(SUBSTRINGS)])
+def test_substrings_of_any_length_are_found_in_any_case(spark, texts, index, monkeypatch, max_masks):
+    monkeypatch.setattr(trigram_index, "MAX_MASKS", max_masks)
+    found = tuples(search_patterns(spark, index, {needle: {"substring": needle} for needle in SUBSTRINGS}))
     lowered = [(str(key), text.lower()) for key, text in enumerate(texts) if text]
     counts = ((needle, key, text.count(needle.lower())) for needle in SUBSTRINGS for key, text in lowered)
     assert found == in_order((needle, "notes", key, count) for needle, key, count in counts if count)
@@ -93,3 +93,19 @@ def test_the_index_rules_texts_out_before_they_are_read(spark, texts, index):
     assert stored.candidates(TextSearch("unheard of")).count() == 0
     with pytest.raises(ValueError, match="either a substring or a pattern"):
         TextSearch("")
+
+
+@pytest.mark.parametrize("pattern", ["(rain|de)forest", "(?=m²)"])
+def test_matches_come_with_the_text_around_them(spark, texts, index, pattern):
+    expected = []
+    for key, text in enumerate(texts):
+        spans = [(0, 0), *(found.span() for found in re.finditer(pattern, text or "")), (None, None)]
+        for number, ((_, since), (start, end), (until, _)) in enumerate(zip(spans, spans[1:], spans[2:])):
+            expected.append(("notes", str(key), number, text[since:start][-3:], text[start:end], text[end:until][:3]))
+    assert expected and tuples(matches_in_context(spark, index, pattern, width=3)) == in_order(expected)
+
+
+def test_the_sample_pages_are_found_as_by_the_job_that_scans_them(spark, tiny):
+    scanned = find_mentions(spark, tiny, "forest").selectExpr("coalesce(gdoc_id, string(wordpress_id))", "n_mentions")
+    indexed = search_catalogue_patterns(spark, tiny, {"it": {"substring": "forest"}}).where("table_name LIKE 'posts%'")
+    assert tuples(indexed, "row_id", "n_matches") == tuples(scanned) != []
