@@ -27,6 +27,7 @@ from pressmark.sources.tables import table_path, write_tables
 from pressmark.sources.versions import Versions
 
 BITMAPS = "facet string, facet_value string, block bigint, bits bigint"
+TOTALS = "facet string, facet_value string, n bigint"
 FACETS_FILE = "facets.json"
 # The bitmap of all rows is stored as a facet without a name.
 ALL_ROWS = ""
@@ -99,33 +100,44 @@ class FacetIndex:
             members.append(pairs.select("block", "bit", *literals(facet=name), F.expr("string(value) AS facet_value")))
         masks = bitmaps.masks(stack(members).where("facet_value IS NOT NULL"), "facet", "facet_value")
         with self._versions.writing() as version:
-            write_tables(self._spark, {"bitmaps": masks}, version.folder)
+            stored = write_tables(self._spark, {"bitmaps": masks}, version.folder)["bitmaps"]
+            totals = stored.groupBy("facet", "facet_value").agg(F.sum(F.bit_count("bits")).alias("n"))
+            write_tables(self._spark, {"totals": totals}, version.folder)
             Folder(self._spark, version.folder).create(FACETS_FILE, json.dumps(names))
         return self
 
     def drill_down(self, steps: Sequence[Narrowing | Mapping], facets: Sequence[str] | None = None) -> DataFrame:
         """(step, facet, facet_value, n, n_selected) for every value that a selected row has, of all or some facets.
 
-        Step 0 selects all rows, and each of ``steps`` narrows the one before. All steps share two reads of the index:
-        one of the values that they name, and one of the facets to count.
+        Step 0 selects all rows, and its counts are stored. Each of ``steps`` narrows the one before, and they share two
+        reads of the index: one of the values that they name, and one of the facets to count.
         """
         folder = self._versions.latest().folder
         indexed = json.loads(Folder(self._spark, folder).read(FACETS_FILE))
         demands = [list((Narrowing(**step) if isinstance(step, Mapping) else step).demands()) for step in steps]
         if unknown := {*(facets or ()), *(facet for step in demands for facet, _, _ in step)} - set(indexed):
             raise ValueError(f"the index has the facets {', '.join(indexed)}, but not {', '.join(sorted(unknown))}")
-        stored = self._spark.read.schema(BITMAPS).parquet(table_path(folder, "bitmaps"))
-        selections, sizes = self._selections(stored, [[(ALL_ROWS, [""], True)], *demands])
+        is_shown = F.col("facet").isin(*(facets or indexed))
+        totals = self._spark.read.schema(TOTALS).parquet(table_path(folder, "totals"))
+        n_rows = totals.where(F.col("facet") == ALL_ROWS).select("n").scalar().alias("n_selected")
+        unnarrowed = totals.where(is_shown).select(*literals(step=0), "*", n_rows)
+        if not steps:
+            return unnarrowed
 
+        stored = self._spark.read.schema(BITMAPS).parquet(table_path(folder, "bitmaps"))
+        selections, sizes = self._selections(stored, [[(ALL_ROWS, [""], True), *demands[0]], *demands[1:]])
         shared = (F.expr(f"sum(bit_count(bits & {name})) AS {name}") for name in sizes)
-        counted = stored.where(F.col("facet").isin(*(facets or indexed))).join(selections, "block")
-        each = (f"({step} AS step, {name} AS n, {sizes[name] or 0}L AS n_selected)" for step, name in enumerate(sizes))
+        counted = stored.where(is_shown).join(selections, "block")
+        each = (f"({n} AS step, {name} AS n, {sizes[name] or 0}L AS n_selected)" for n, name in enumerate(sizes, 1))
         unfolded = F.expr(f"inline(array({', '.join(each)}))")
         counts = counted.groupBy("facet", "facet_value").agg(*shared).select("facet", "facet_value", unfolded)
-        return counts.where("n > 0").select("step", "facet", "facet_value", "n", "n_selected")
+        return unnarrowed.unionByName(counts.where("n > 0"))
 
     def _selections(self, stored: DataFrame, demands: list[list[tuple]]) -> tuple[DataFrame, dict[str, int | None]]:
-        """A table with the bitmap of each step as a column, and the number of rows that each of these selects."""
+        """A table with the bitmap of each step as a column, and the number of rows that each of these selects.
+
+        Blocks without a selected row are left out, so a narrow selection is broadcast however large the table is.
+        """
         choices, narrowings = {}, []
         for step in demands:
             narrowings.append("")
@@ -133,10 +145,10 @@ class FacetIndex:
                 name = f"having_{len(choices)}"
                 choices[name] = (F.col("facet") == facet) & F.col("facet_value").isin(values)
                 narrowings[-1] += f" & {name}" if is_wanted else f" & ~{name}"
-        masks = {f"step_{step}": f"-1L{so_far}" for step, so_far in enumerate(accumulate(narrowings))}
+        masks = {f"step_{step}": f"-1L{so_far}" for step, so_far in enumerate(accumulate(narrowings), 1)}
         blocks = bitmaps.unions(stored.where(reduce(operator.or_, choices.values())), choices)
         selections, measured = materialize_measured(
-            blocks.selectExpr("block", *(f"{mask} AS {name}" for name, mask in masks.items())),
+            blocks.selectExpr("block", *(f"{mask} AS {name}" for name, mask in masks.items())).where("step_1 != 0"),
             blocks=F.count("*"),
             **{name: F.sum(F.bit_count(name)) for name in masks},
         )

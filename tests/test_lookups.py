@@ -22,6 +22,7 @@ STEPS = [
     {},
     {"any_of": {"colour": []}},
 ]
+TRUTH = {"True": "true", "False": "false"}
 START = datetime(2024, 1, 1)
 
 
