@@ -66,18 +66,17 @@ def decoded(string: str) -> str:
     return rf"IF(contains({string}, '\\'), {unescaped}, substr({string}, 2, length({string}) - 2))"
 
 
+def _comma_places(marks: str) -> str:
+    return f"array_compact(transform({marks}, (mark, place) -> IF(mark = ',', place, NULL)))"
+
+
 def _pieces(inside: str) -> str:
     """The text between a container's brackets, split at the commas that no inner container encloses.
 
     A comma's depth is its place among the commas and opening brackets, less its place among the commas and closing
     ones. That takes no loop with a state, so the work is linear.
     """
-
-    def places(brackets: str) -> str:
-        marks = f"regexp_extract_all(bare, r'[,{brackets}]', 0)"
-        return f"array_compact(transform({marks}, (mark, place) -> IF(mark = ',', place, NULL)))"
-
-    opened, closed = places(r"\[{"), places(r"\]}")
+    opened, closed = (_comma_places(f"regexp_extract_all(bare, r'[,{side}]', 0)") for side in (r"\[{", r"\]}"))
     bare = f"regexp_replace({inside}, r'{STRING}', '')"
     depths = bind("bare", bare, f"zip_with({opened}, {closed}, (opened, closed) -> opened - closed)")
     stretches = f"""regexp_extract_all({inside}, r'(?:[^,"]++|{STRING})++', 0)"""
@@ -104,3 +103,19 @@ def at(text: str, path: str) -> str:
     child = f"get(filter({members('parent')}, child -> child.key = {key}), 0).value"
     descend = f"(parent, step) -> IF({is_index} = startswith(parent, '['), {child}, NULL)"
     return f"aggregate({steps}, {root(text)}, {descend})"
+
+
+def outline(text: str, levels: int) -> str:
+    """Valid JSON with the containers below ``levels`` emptied, and unreadably long keys replaced by their hashes.
+
+    The text is cut after every bracket, and the depth of a piece follows from the opening brackets before it.
+    """
+    pieces = rf"""regexp_extract_all({text}, r'(?:[^\[\]{{}}"]++|{STRING})*+(?:.|\z)', 0)"""
+    marks = "flatten(transform(pieces, piece -> IF(right(piece, 1) IN ('[', '{'), array(',', '['), array(','))))"
+    depths = f"transform({_comma_places(marks)}, (place, number) -> 2 * place - 3 * number)"
+    closer = "translate(right(piece, 1), '[{', '')"
+    kept = f"(piece, depth) -> CASE WHEN depth <= {levels} THEN piece WHEN depth = {levels + 1} THEN {closer} END"
+    shallow = bind("pieces", pieces, f"array_join(zip_with(pieces, {depths}, {kept}), '')")
+    tokens = rf"""regexp_extract_all({shallow}, r'{STRING}(?:\s*+:)?|[^"]++', 0)"""
+    is_long_key = f"octet_length(token) > {LONGEST_READABLE_KEY} AND startswith(token, '\"') AND endswith(token, ':')"
+    return f"""array_join(transform({tokens}, token -> IF({is_long_key}, '"' || md5(token) || '":', token)), '')"""

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import ColumnOrName, as_column, let, once
-from pressmark.functions.json_text import LONGEST_READABLE_KEY, NEXT_SOUND_STRING, STRICT, STRING, UNLIMITED
+from pressmark.functions.json_text import LONGEST_READABLE_KEY, NEXT_SOUND_STRING, STRICT, STRING, UNLIMITED, outline
 
 # A variant holds about 1000 levels or digits, and 16 MiB. Shorter texts than these cannot exceed that.
 MAYBE_TOO_DEEP, MAYBE_TOO_LARGE = 1000, 2**21
+OUTLINE_LEVELS = 100
 
 
 def _variant(json_text: ColumnOrName) -> Column:
@@ -46,18 +47,31 @@ def _is_one_value(json_text: ColumnOrName) -> Column:
     return _is_skipped_whole(readable, UNLIMITED) & _is_skipped_whole(readable, UNLIMITED, "[]")
 
 
-def parse(json_text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is valid JSON. Valid JSON that a variant cannot hold is an error."""
+def _variant_or(json_text: ColumnOrName, if_oversized: Column) -> Column:
     size = F.octet_length(json_text)
     exceeds = (size > MAYBE_TOO_LARGE) | ~_is_skipped_whole(json_text, STRICT)
     is_refused = (size > MAYBE_TOO_DEEP) & exceeds & _is_one_value(json_text)
     message = F.concat(F.lit("JSON too deep or too large for typed access: "), F.left(json_text, F.lit(80)))
-    return F.coalesce(_variant(json_text), F.when(is_refused, F.raise_error(message)))
+    return F.coalesce(_variant(json_text), F.when(is_refused, F.coalesce(if_oversized, F.raise_error(message))))
+
+
+def parse(json_text: ColumnOrName) -> Column:
+    """The text as a variant, or null unless it is valid JSON. Valid JSON that a variant cannot hold is an error."""
+    return _variant_or(json_text, F.lit(None))
+
+
+def parse_fields(json_text: ColumnOrName) -> Column:
+    """As :func:`parse`, for reading scalars and sizes at known paths, which no depth or length of key prevents.
+
+    Where a variant cannot hold the text, it holds the text's outline, in which all such paths lead to the same values.
+    """
+    outlined = F.call_function("transform", F.array(json_text), F.expr(f"whole -> {outline('whole', OUTLINE_LEVELS)}"))
+    return _variant_or(json_text, F.try_parse_json(outlined[0]))
 
 
 def with_parsed(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a column of JSON text by its variant, parsed once however often it is used."""
-    return rows.withColumn(column, once(parse(column)))
+    """Replace a column of JSON text by its :func:`parse_fields`, parsed once however often it is used."""
+    return rows.withColumn(column, once(parse_fields(column)))
 
 
 def is_valid(json_text: ColumnOrName) -> Column:

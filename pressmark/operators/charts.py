@@ -47,7 +47,7 @@ def broken_origins(charts: DataFrame, live_slugs: DataFrame, site: Site) -> Data
 
 def with_variable_ids(charts: DataFrame) -> DataFrame:
     """Replace the config by ``variable_ids``: the sorted, distinct ids that the chart shows; never null."""
-    dimensions = variants.array_at(variants.parse("config"), "$.dimensions")
+    dimensions = variants.array_at(variants.parse_fields("config"), "$.dimensions")
     ids = F.transform(dimensions, lambda dimension: variants.integer_at(dimension, "$.variableId"))
     used = F.coalesce(F.sort_array(F.array_distinct(F.array_compact(ids))), F.array())
     return charts.withColumn("variable_ids", once(used)).drop("config")
@@ -60,7 +60,7 @@ def chart_variables(charts: DataFrame, *keep: str) -> DataFrame:
 
 def with_settings(charts: DataFrame) -> DataFrame:
     """Add ``settings``, a map of the config's top-level entries; null unless it is a JSON object."""
-    return charts.withColumn("settings", once(variants.object_at(variants.parse("config"))))
+    return charts.withColumn("settings", once(variants.object_at(variants.parse_fields("config"))))
 
 
 def _setting(key: str) -> Column:

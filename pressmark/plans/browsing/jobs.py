@@ -286,7 +286,8 @@ def facet_array(
     spark: SparkSession, folder: str, table: str = "charts", column: str = "config", path: str = "$.keywords"
 ) -> DataFrame:
     """Count rows by the strings in an array of their JSON column."""
-    strings = F.transform(variants.array_at(variants.parse(column), path), lambda element: variants.string_at(element))
+    elements = variants.array_at(variants.parse_fields(column), path)
+    strings = F.transform(elements, lambda element: variants.string_at(element))
     return facets.array_facet(_table(spark, folder, table), strings)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark import scratch
-from pressmark.functions import text, times, variants
-from pressmark.functions.columns import named
+from pressmark.functions import json_text, text, times, variants
+from pressmark.functions.columns import named, once
 from pressmark.operators import charts
 from pressmark.operators.as_of import as_of_join
 from pressmark.operators.components import components
@@ -37,7 +37,7 @@ def chart_config_columns(spark: SparkSession, folder: str) -> DataFrame:
 def chart_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """List which chart shows which variable on which axis, and whether that variable still exists."""
     db = Database(spark, folder)
-    dimensions = variants.array_at(variants.parse("config"), "$.dimensions")
+    dimensions = variants.array_at(variants.parse_fields("config"), "$.dimensions")
     shown = db["charts"].select("chart_id", F.posexplode(dimensions).alias("position", "dimension"))
     shown = shown.select(
         "chart_id",
@@ -65,9 +65,10 @@ def config_key_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     Each chart also counts once under a null key, so the yearly totals come from the same pass.
     """
-    configs = charts.with_settings(Database(spark, folder)["charts"]).where("settings IS NOT NULL")
-    typed_keys = F.map_entries(F.transform_values("settings", lambda _, value: variants.json_type(value)))
-    entries = configs.select(
+    configs = Database(spark, folder).for_parsing("charts").withColumn("config", once(F.expr(json_text.root("config"))))
+    json_type = json_text.json_type("entry.value")
+    typed_keys = F.expr(f"transform({json_text.members('config')}, entry -> (entry.key, {json_type}))")
+    entries = configs.where(F.col("config").startswith("{")).select(
         F.struct(F.year(times.day("created_at")).alias("created_year")).alias("cohort"),
         F.inline(F.array_append(typed_keys, F.lit(None))).alias("config_key", "json_type"),
     )

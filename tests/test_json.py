@@ -252,3 +252,13 @@ def test_a_heading_keeps_its_level_or_is_an_error():
     assert heading(20_000.0) == "#" * 20_000 + " Oak"
     with pytest.raises(OverflowError, match="too large to write"):
         heading(1e30)
+
+
+def test_a_config_that_no_variant_holds_stops_no_job(spark, tables):
+    deep, key = '[1,{"]":' * 700 + "0" + "}]" * 700, "k" * 60_000
+    config = f'{{"dimensions": [{{"x": {deep}, "variableId": 3}}, {deep}], "{key}" : 1, "originUrl": "/gone"}} '
+    folder = tables(charts=[{"chart_id": 1, "config": config}])
+    columns = chart_jobs.chart_config_columns(spark, folder)
+    assert tuples(columns, "origin_url", "first_variable_id", "n_dimensions") == [("/gone", 3, 2)]
+    keys = tuples(chart_jobs.config_key_drift(spark, folder), "config_key", "json_type")
+    assert keys == [("dimensions", "array"), (key, "number"), ("originUrl", "string")]
