@@ -175,7 +175,7 @@ class _Builder:
                 self.close_from(place)
             if self.places.get("p"):
                 self.close_from(self.places["p"][-1])
-        elif named != HIDDEN and (named != FURNITURE_NAME or self.places.get("pre") or any(map(str.strip, self.pieces))):
+        elif named != HIDDEN and (named != FURNITURE_NAME or self.innermost("pre") or any(map(str.strip, self.pieces))):
             # An inline element is a node only if it is hidden, or furniture that begins a block other than code.
             self.plain[name, len(self.open)] += 1
             return
