@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressmark.functions.columns import once, quoted
+from pressmark.functions.columns import quoted
 from pressmark.functions.json_text import literal
-from pressmark.functions.sorted_arrays import count_below
 from pressmark.operators import filters
 from pressmark.operators.filters import Filter
 from pressmark.operators.joins import salted_join
@@ -58,19 +57,34 @@ class Lookup(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """A version's schema, each lookup column's cuts as text, and its (files, rows, bytes)."""
+    """A version's schema, the bits of a cell, each lookup column's cuts as text, and its (files, rows, bytes)."""
 
     schema: Mapping
+    bits: int
     cuts: Mapping[str, Sequence[str]]
     size: Sequence[int] = ()
 
     def type_of(self, column: str) -> str:
         return StructType.fromJson(self.schema)[column].dataType.simpleString()
 
-    def cell(self, column: str, value: str) -> Column:
-        """The cell of a value. It never falls as the value rises, which is all that lookups rely on."""
-        cuts = F.expr(f"array({', '.join(map(literal, self.cuts[column]))})")
-        return count_below(cuts.cast(f"array<{self.type_of(column)}>"), value)
+    def with_cells(self, rows: DataFrame, values: Mapping[str, tuple[str, str]], coarser_by: int = 0) -> DataFrame:
+        """Add the cell of each named (lookup column, value). It never falls as the value rises.
+
+        Each projection is one step of a binary search and gives one more bit, so all of it runs in generated code.
+        """
+        rows = rows.withColumns(dict.fromkeys(values, F.lit(0)))
+        for stride in (2**bit for bit in range(self.bits, coarser_by, -1)):
+            steps = {}
+            for name, (column, value) in values.items():
+                middles = ", ".join(map(literal, self.cuts[column][stride // 2 - 1 :: stride]))
+                middle = f"get(CAST(array({middles}) AS ARRAY<{self.type_of(column)}>), {name})"
+                steps[name] = F.expr(f"2 * {name} + IF({middle} < {value}, 1, 0)")
+            rows = rows.withColumns(steps)
+        return rows
+
+    @property
+    def own_cells(self) -> dict[str, tuple[str, str]]:
+        return {f"_cell_{number}": (column, quoted(column)) for number, column in enumerate(self.cuts)}
 
     def bounds(self, column: str) -> tuple[str, str]:
         number = list(self.cuts).index(column)
@@ -92,10 +106,10 @@ def _quantiles(rows: DataFrame, columns: Sequence[str], n_rows: int, cells: int)
     return dict(zip(columns, ordered.select(*(F.array_compact(F.expr(each)) for each in cuts)).first()))
 
 
-def _z_value(n_columns: int, bits: int) -> Column:
+def _z_value(cells: Sequence[str], bits: int) -> Column:
     """The bits of all of a row's ``cells``, interleaved."""
-    moves = ((n_columns - 1 - to % n_columns, to // n_columns, to) for to in range(n_columns * bits))
-    return F.expr(" | ".join(f"shiftleft(bigint(bit_get(cells[{column}], {bit})), {to})" for column, bit, to in moves))
+    moves = ((cells[-1 - to % len(cells)], to // len(cells), to) for to in range(len(cells) * bits))
+    return F.expr(" | ".join(f"shiftleft(bigint(bit_get({cell}, {bit})), {to})" for cell, bit, to in moves))
 
 
 def _may_hold(files: DataFrame, layout: _Layout, test: Filter) -> Column:
@@ -113,10 +127,12 @@ def _may_hold(files: DataFrame, layout: _Layout, test: Filter) -> Column:
 
 def _files_with_keys(files: DataFrame, layout: _Layout, keys: DataFrame) -> DataFrame:
     """However many keys there are, they are reduced to one range per cell, which is small enough to broadcast."""
-    (column,), key = keys.columns, quoted(keys.columns[0])
+    (column,) = keys.columns
     least, greatest = layout.bounds(column)
-    spans = keys.groupBy(layout.cell(column, key)).agg(F.min(key), F.max(key)).toDF("key_cell", "first", "last")
-    cells = files.withColumn("cell", F.explode(F.sequence(layout.cell(column, least), layout.cell(column, greatest))))
+    spans = layout.with_cells(keys.toDF("key"), {"key_cell": (column, "key")}).groupBy("key_cell")
+    spans = spans.agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    cells = layout.with_cells(files, {"low": (column, least), "high": (column, greatest)})
+    cells = cells.withColumn("cell", F.explode(F.sequence("low", "high")))
     overlaps = F.expr(f"cell = key_cell AND first <= {greatest} AND last >= {least}")
     return cells.join(F.broadcast(spans), overlaps, "left_semi").select(*FILE).distinct()
 
@@ -139,13 +155,14 @@ class ClusteredTable:
         n_rows = rows.count()
         n_files = max(1, math.ceil(n_rows / rows_per_file), min(MIN_FILES, n_rows // MIN_ROWS_PER_FILE))
         bits = min(MAX_CELL_BITS, math.ceil(math.log2(n_files * CELLS_PER_FILE) / len(columns)))
-        layout = _Layout(rows.schema.jsonValue(), _quantiles(rows, columns, n_rows, 2**bits))
+        layout = _Layout(rows.schema.jsonValue(), bits, _quantiles(rows, columns, n_rows, 2**bits))
 
-        cells = once(F.array(*(layout.cell(name, f"row.{quoted(name)}") for name in columns))).alias("cells")
-        placed = rows.select(F.struct(*map(quoted, rows.columns)).alias("row")).select("row", cells)
-        placed = placed.select("row", _z_value(len(columns), bits).alias("z"), F.spark_partition_id().alias("split"))
+        placed = layout.with_cells(rows, layout.own_cells).select(
+            F.struct(*map(quoted, rows.columns)), _z_value(list(layout.own_cells), bits), F.spark_partition_id()
+        )
         order = ["z", *(F.col("row")[name] for name in columns)]
-        ordered = placed.repartitionByRange(n_files, *order, "split").sortWithinPartitions(*order).select("row.*")
+        ranged = placed.toDF("row", "z", "split").repartitionByRange(n_files, *order, "split")
+        ordered = ranged.sortWithinPartitions(*order).select("row.*")
         with self._versions.writing() as version:
             bloom = {f"parquet.bloom.filter.enabled#{columns[0]}": True, "parquet.bloom.filter.adaptive.enabled": True}
             ordered.write.options(**bloom).parquet(table_path(version.folder, "rows"))
@@ -164,10 +181,10 @@ class ClusteredTable:
             for end, name in zip((F.min, F.max), layout.bounds(column))
         )
         fine_bits = int(math.log2(CELLS_PER_FILE)) // len(layout.cuts)
-        tile = F.xxhash64(*(F.shiftright(layout.cell(name, quoted(name)), fine_bits) for name in layout.cuts))
-        stored = self._read(layout, [table_path(folder, "rows")])
-        tiles = stored.groupBy("_metadata.file_name", "_metadata.file_size", tile.alias("tile"))
-        files = tiles.agg(*ranges, F.count("*").alias("n_rows")).drop("tile")
+        stored = self._read(layout, [table_path(folder, "rows")]).select("_metadata", *map(quoted, layout.cuts))
+        tiles = layout.with_cells(stored, layout.own_cells, coarser_by=fine_bits)
+        tiles = tiles.groupBy("_metadata.file_name", "_metadata.file_size", *layout.own_cells)
+        files = tiles.agg(*ranges, F.count("*").alias("n_rows")).drop(*layout.own_cells)
         files = files.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy("file_name")))
         sizes = write_tables(self._spark, {"files": files}, folder)["files"].select(*FILE).distinct()
         return [total or 0 for total in sizes.selectExpr("count(*)", "sum(n_rows)", "sum(file_size)").first()]
