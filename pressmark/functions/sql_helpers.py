@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from pressmark.functions import json_text, text, urls
 from pressmark.functions.variants import MAYBE_TOO_DEEP
+from pressmark.session import concurrently
 from pressmark.site import Site
 
 # `document` and its hash as a variant, which is the strict validity check of variants.parse.
@@ -114,6 +115,6 @@ def register_helpers(spark: SparkSession, only: Container[str] | None = None) ->
     Each has a twin such as ``json_members_outer`` that gives one row of nulls instead of none. Prefer the twins on
     large tables, since they need no shuffle.
     """
-    for name, definition in _definitions(Site.from_session(spark)).items():
-        if only is None or name in only:
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+    definitions = _definitions(Site.from_session(spark))
+    wanted = [name + definition for name, definition in definitions.items() if only is None or name in only]
+    concurrently(spark, lambda function: spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}"), wanted)

@@ -47,7 +47,7 @@ def with_attached_names(statement: str, views: Collection[str]) -> str:
 
 
 @contextmanager
-def refusing_unknown_names() -> Iterator[None]:
+def _refusing_unknown_names() -> Iterator[None]:
     """Turn a failed analysis into a refusal. Spark's own message is withheld, as it may list names not on offer."""
     spark_log, muted = PySparkLogger.getLogger("SQLQueryContextLogger"), logging.Filter("nothing")
     spark_log.addFilter(muted)
@@ -92,7 +92,7 @@ def confined_query(session: SparkSession, statement: str, parameters: Mapping[st
         raise StatementRefused(f"only a single read-only query may be run: {error}") from None
     if "RelationTimeTravel" in parsed.treeString():
         raise StatementRefused("time travel would run its subquery before that can be checked")
-    with refusing_unknown_names():
+    with _refusing_unknown_names():
         result = session.sql(statement, dict(parameters or {}))
     plan = result._jdf.queryExecution().analyzed()
     if any(_foreign_sources(session, plan)):

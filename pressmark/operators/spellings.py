@@ -39,20 +39,24 @@ def _trigrams() -> Column:
 
 
 def _profiles(terms: DataFrame, candidates: DataFrame, by: Sequence[str], distance: int) -> DataFrame:
-    """Each distinct (scope, text) of either side with ``is_term``, ``is_candidate``, ``rarest`` and ``parity``.
+    """Each distinct (by, text) of either side with ``is_term``, ``is_candidate`` and its ``rarest`` trigrams.
 
+    ``scope`` is the hash of ``by``.
     A bit of ``parity`` says whether the characters of one class are odd in number. An edit flips at most two.
     """
 
     def side(rows: DataFrame, column: str, is_term: bool) -> DataFrame:
-        scope = F.struct(F.lit(0).alias("_all"), *map(quoted, by)).alias("scope")
+        scope = F.struct(F.lit(0).alias("_all"), *map(quoted, by)).alias("by")
         return rows.select(scope, F.col(column).alias("text"), *literals(is_term=is_term)).where("text IS NOT NULL")
 
-    both = side(terms, "term", True).union(side(candidates, "candidate", False)).groupBy("scope", "text")
+    both = side(terms, "term", True).union(side(candidates, "candidate", False)).groupBy("by", "text")
     texts = both.agg(F.max("is_term").alias("is_term"), (~F.min("is_term")).alias("is_candidate"))
     parity = F.expr("aggregate(split(text, ''), 0L, (bits, it) -> bits ^ shiftleft(bigint(it != ''), hash(it)))")
     traits = {"id": F.monotonically_increasing_id(), "grams": _trigrams(), "parity": parity}
-    texts = materialize(texts.withColumns(traits))
+    # A text costs far more work than its size suggests, so tasks are not merged by size here.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scoped = texts.repartition(tasks, "text").withColumn("scope", F.xxhash64(F.to_json("by")))
+    texts = materialize(scoped.withColumns(traits))
 
     grams = texts.select("id", F.explode("grams").alias("gram"))
     rarest = F.expr(f"slice(sort_array(collect_list((count, gram))).gram, 1, {GRAM * distance + 2}) AS rarest")
@@ -125,7 +129,7 @@ class SpellingMatch:
         if distance < 1:
             raise ValueError("the greatest distance must be at least 1")
         profiles = _profiles(terms, candidates, by, distance)
-        scope = (F.col("scope")[name].alias(name) for name in by)
+        scope = (F.col("by")[name].alias(name) for name in by)
         self._terms = profiles.where("is_term").select(F.col("id").alias("_id"), *scope, F.col("text").alias("term"))
         self._pairs = _close_pairs(profiles, distance, crowd).toDF("_id", "candidate", "distance")
 

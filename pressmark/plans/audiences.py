@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import reduce
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pressmark import scratch
@@ -28,7 +30,7 @@ class Audience:
     """Those who may query the tables in the catalogue of ``db``, and as ``name.table`` those of ``attached`` ones.
 
     An audience has a Spark session of its own. It sees no view or function that other code defined, and no other
-    session sees its tables.
+    session sees its tables. A derived table whose sources the database lacks is not on offer.
     """
 
     def __init__(self, db: Database, attached: Mapping[str, Database] | None = None):
@@ -45,10 +47,13 @@ class Audience:
         """The result of a read-only query. Any other statement is refused before it reads or changes a row."""
         # Opening a table lists its files, so only those are opened whose name occurs in a request.
         words = set(re.findall(r"\w+", f"{statement} {parameters}".lower())) - self._seen_words
-        for name in words & self._db.catalog.keys():
-            if name in self._db or name in derived.RECIPES:
-                with adhoc.refusing_unknown_names():
-                    register_views({name: self._table(name)})
+        names = words & self._db.catalog.keys()
+        # A stored table gets only the columns of its files, so that naming a withheld one is refused.
+        register_views(stored := self._db.as_stored(names - set(derived.CONTENT_TABLES)))
+        for name in names - stored.keys():
+            if name in derived.RECIPES or name in self._db:
+                with suppress(AnalysisException, ValueError):
+                    register_views({name: derived.table(self._db, name)})
         for database, db in self._attached.items():
             self._attached_views |= {f"{database}.{name}" for name in db.attach(database, words & db.catalog.keys())}
         register_helpers(self._session, words)
@@ -56,11 +61,6 @@ class Audience:
         statement = adhoc.with_attached_names(statement, self._attached_views)
         return adhoc.confined_query(self._session, statement, parameters)
 
-    def _table(self, name: str) -> DataFrame:
-        """A stored table has only the columns of its files, so that naming a withheld one is refused."""
-        is_plain = name in self._db and name not in derived.CONTENT_TABLES
-        return self._db.as_stored([name])[name] if is_plain else derived.table(self._db, name)
-
     def answer(self, statements: Mapping[str, str], parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """The rows of all named statements, led by ``statement`` and ``status``, with their columns matched by name.
 
