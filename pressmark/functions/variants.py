@@ -47,26 +47,35 @@ def _is_one_value(json_text: ColumnOrName) -> Column:
     return _is_skipped_whole(readable, UNLIMITED) & _is_skipped_whole(readable, UNLIMITED, "[]")
 
 
-def _variant_or(json_text: ColumnOrName, if_oversized: Column) -> Column:
+def _is_oversized(json_text: ColumnOrName) -> Column:
+    """Whether a text that gave no variant is valid JSON all the same."""
     size = F.octet_length(json_text)
     exceeds = (size > MAYBE_TOO_LARGE) | ~_is_skipped_whole(json_text, STRICT)
-    is_refused = (size > MAYBE_TOO_DEEP) & exceeds & _is_one_value(json_text)
-    message = F.concat(F.lit("JSON too deep or too large for typed access: "), F.left(json_text, F.lit(80)))
-    return F.coalesce(_variant(json_text), F.when(is_refused, F.coalesce(if_oversized, F.raise_error(message))))
+    return (size > MAYBE_TOO_DEEP) & exceeds & _is_one_value(json_text)
+
+
+def _refusal(json_text: ColumnOrName) -> Column:
+    return F.raise_error(F.concat(F.lit("JSON too deep or too large for typed access: "), F.left(json_text, F.lit(80))))
 
 
 def parse(json_text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is valid JSON. Valid JSON that a variant cannot hold is an error."""
-    return _variant_or(json_text, F.lit(None))
+    return F.coalesce(_variant(json_text), F.when(_is_oversized(json_text), _refusal(json_text)))
 
 
 def parse_fields(json_text: ColumnOrName) -> Column:
     """As :func:`parse`, for reading scalars and sizes at known paths, which no depth or length of key prevents.
 
-    Where a variant cannot hold the text, it holds the text's outline, in which all such paths lead to the same values.
+    A text that no variant holds gets a second try as its outline, in which all such paths lead to the same values.
     """
     outlined = F.call_function("transform", F.array(json_text), F.expr(f"whole -> {outline('whole', OUTLINE_LEVELS)}"))
-    return _variant_or(json_text, F.try_parse_json(outlined[0]))
+
+    def attempt(found: Column, is_second: Column) -> Column:
+        tried = F.when(~is_second, as_column(json_text)).when(_is_oversized(json_text), outlined[0])
+        parsed = let(tried, lambda it: F.coalesce(_variant(it), F.when(is_second & it.isNotNull(), _refusal(it))))
+        return F.coalesce(found, parsed)
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
 
 
 def with_parsed(rows: DataFrame, column: str) -> DataFrame:

@@ -262,3 +262,5 @@ def test_a_config_that_no_variant_holds_stops_no_job(spark, tables):
     assert tuples(columns, "origin_url", "first_variable_id", "n_dimensions") == [("/gone", 3, 2)]
     keys = tuples(chart_jobs.config_key_drift(spark, folder), "config_key", "json_type")
     assert keys == [("dimensions", "array"), (key, "number"), ("originUrl", "string")]
+    with pytest.raises(SparkRuntimeException, match="too deep or too large"):
+        evaluate(spark, variants.parse_fields, ["9" * 5000])
