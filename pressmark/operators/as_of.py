@@ -16,7 +16,8 @@ from pressmark.functions.columns import named, quoted
 from pressmark.functions.sorted_arrays import count_below
 from pressmark.scratch import materialize, materialize_measured
 
-ROWS_PER_BUCKET = 1_000_000
+# A bucket is a fixed part of an average task's rows, but no fewer than these.
+ROWS_PER_BUCKET = 200
 BUCKETS_PER_TASK = 4
 SAMPLES_PER_BUCKET = 20
 
