@@ -13,6 +13,7 @@ Nothing is pruned, broadcast or collected. Three kinds of address exchange :mod:
   the pair, so the restaurant of even the commonest word is spread over all cells.
 
 Each sender first merges its own repeats, so a frequent word or pair reaches its address once per sender.
+Every draw is seeded by its word or pair and by the sweep, so the scores do not depend on how the work is split.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.llm import arrays
+from pressmark.llm.draws import Draws
 from pressmark.llm.parcels import Inbox, Post, Stored, addresses_for, deliver, in_blocks, in_place, parcel
 from pressmark.llm.seating import Restaurant
 
@@ -84,13 +86,14 @@ def _offer_words(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
 def _number_words(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
     """Count a bucket's words and rank them. A word's number is ``rank * buckets + bucket``."""
     here, offered = inbox.address, inbox.joined("words")
-    word = np.unique(offered.hash, return_inverse=True)[1]
+    hashes, word = np.unique(offered.hash, return_inverse=True)
     count = _totals(word, offered.count)
     order = np.argsort(-count, kind="stable")
     rank = np.argsort(order)[word]
     yield setup.post.deal("numbers", offered.sender, here, place=offered.place, number=rank * setup.buckets + here)
     yield parcel("asked", here, here, rank=rank, block=offered.sender)
     yield parcel("counts", here, here, amount=np.count_nonzero(count), count=count[order])
+    yield parcel("seeds", here, here, seed=(hashes[order] >> np.uint64(33)).astype(np.int64))
 
 
 def _totals(groups: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
@@ -150,8 +153,8 @@ def _reseat_contexts(inbox: Inbox, setup: _Setup, sweep: int) -> Iterator[pa.Rec
     tables = seating.tables
     if len(tables):
         told = inbox.answers("news", busy.number % setup.buckets)
-        random = np.random.default_rng([model.seed, sweep, here, 0])
-        tables = model.context.reseat(busy.customers, tables, told.hosted[busy.context], told.chance[busy.word], random)
+        draws = Draws(told.seed[busy.context] << 32 | told.seed[busy.word], model.seed, sweep, 0)
+        tables = model.context.reseat(busy.customers, tables, told.hosted[busy.context], told.chance[busy.word], draws)
     change, summed = tables - seating.tables, seating.summed + tables * (sweep > model.burn_in)
     yield _report(setup, here, busy.number, busy.context, busy.word, change)
     yield parcel("seating", here, here, amount=change.sum(), tables=tables, summed=summed)
@@ -164,20 +167,22 @@ def _reseat_parent(inbox: Inbox, setup: _Setup, sweep: int, totals: tuple[int, i
     kinds are the tables in the word's own restaurant, its customers in the parent, and its tables there.
     """
     here, model, uniform = inbox.address, setup.model, 1 / (setup.words + 1)
-    random = np.random.default_rng([model.seed, sweep, here, 1])
+    seed = inbox.only("seeds").seed
+    draws = Draws(seed, model.seed, sweep, 1)
     samples = inbox.only("samples").state if sweep else np.zeros((1, 3, len(inbox.only("counts").count)), np.int64)
     hosted, customers, tables = samples[0]
     changes = inbox.joined("changes", if_none=("rank", "hosted", "served"))
     hosted = hosted + _totals(changes.rank, changes.hosted, len(hosted))
     customers = customers + _totals(changes.rank, changes.served, len(hosted))
-    tables = model.parent.reseat(customers, np.minimum(tables if sweep else 1, customers), totals[1], uniform, random)
+    tables = model.parent.reseat(customers, np.minimum(tables if sweep else 1, customers), totals[1], uniform, draws)
     state = np.concatenate([[[hosted, customers, tables]], samples])[: max(1, sweep - model.burn_in)]
     yield parcel("samples", here, here, amount=tables.sum(), state=state)
 
     scale = model.parent.strength + totals[0]
-    chance = random.gamma(model.parent.predictive(customers, tables, *totals, uniform) * scale) / scale
+    chance = draws.gamma(model.parent.predictive(customers, tables, *totals, uniform) * scale) / scale
     rank, cell = (column[changes.sender != NO_ANSWER] for column in (changes.rank, changes.sender))
-    yield setup.post.deal("news", cell, here, hosted=hosted[rank], chance=chance[rank].astype(np.float32))
+    columns = {"hosted": hosted[rank], "chance": chance[rank].astype(np.float32), "seed": seed[rank]}
+    yield setup.post.deal("news", cell, here, **columns)
 
 
 def _answer_words(inbox: Inbox, setup: _Setup) -> Iterator[pa.RecordBatch]:
@@ -231,7 +236,7 @@ def _sample(setup: _Setup, words: Stored, dishes: Stored) -> tuple[Stored, Store
             contexts = Stored(deliver(step, *received, tasks=setup.cells), "seating")
             customers += contexts.total("seating")
         step = partial(_reseat_parent, setup=setup, sweep=sweep, totals=(customers, tables))
-        received = parent["samples" if sweep else "counts"], relayed(contexts["changes"])
+        received = parent["samples" if sweep else "counts"], words["seeds"], relayed(contexts["changes"])
         parent = Stored(deliver(step, *received, tasks=setup.buckets), "samples")
         tables = parent.total("samples")
         totals.insert(0, (customers, tables))

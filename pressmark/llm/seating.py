@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Stirling numbers are tabulated up to this many customers. Their ratios then depend almost only on the number of
-# tables per customer, so the last row is stretched for larger dishes.
-TABULATED = 512
+from pressmark.llm.draws import Draws
+from pressmark.llm.stirling import log_coefficients
+
 SLICE_STEPS = 2
 
 
@@ -45,27 +45,10 @@ class Restaurant:
     def first_seating(self, customers: np.ndarray) -> np.ndarray:
         return np.ceil(customers**self.discount).astype(np.int64)
 
-    def scaled_stirling(self) -> np.ndarray:
-        """``log(S(c, t) * (t - 1)! * discount**t)`` for all tabulated c and t, which is smooth in t."""
-        table = np.full((TABULATED + 1, TABULATED + 2), -1e300)
-        table[1, 1] = np.log(self.discount)
-        for seated in range(1, TABULATED):
-            tables = np.arange(1, seated + 1)
-            known, row = table[seated, tables], table[seated + 1]
-            row[tables] = known + np.log(seated - self.discount * tables)
-            row[tables + 1] = np.logaddexp(row[tables + 1], known + np.log(self.discount * tables))
-        return table
-
-    def log_weight(self, stirling, customers, tables, other_tables, log_chance) -> np.ndarray:
-        """The weight of a number of tables for two customers or more, up to a factor that does not depend on it."""
-        row = np.minimum(customers, TABULATED)
-        stretch = (customers - 1) / (row - 1)
-        place = 1 + (tables - 1) / stretch
-        column = place.astype(np.int64)
-        cell = row * stirling.shape[1] + column
-        lower, upper = stirling.take(cell), stirling.take(cell + (column < row))
-        opened = log_gamma(self.strength / self.discount + other_tables + tables) - log_gamma(tables)
-        return stretch * (lower + (place - column) * (upper - lower)) + opened + tables * log_chance
+    def log_weight(self, customers, tables, other_tables, log_chance) -> np.ndarray:
+        """The weight of a number of tables, up to a factor that does not depend on it."""
+        opened = log_gamma(self.strength / self.discount + other_tables + tables) - log_gamma(tables + 1.0)
+        return log_coefficients(customers, tables, self.discount) + opened + tables * log_chance
 
     def reseat(
         self,
@@ -73,24 +56,25 @@ class Restaurant:
         tables: np.ndarray,
         all_tables: np.ndarray | int,
         chance: np.ndarray | float,
-        random: np.random.Generator,
+        draws: Draws,
     ) -> np.ndarray:
         """New table counts for all dishes, each drawn from its conditional given the others as they now sit.
 
-        The draw is by slice sampling, which takes a few evaluations however many customers a dish has.
+        The draw is by slice sampling, which takes a few evaluations however many customers a dish has. Each dish
+        has its own stream in ``draws``.
         """
-        stirling, other_tables, tables = self.scaled_stirling(), np.maximum(all_tables - tables, 0), tables.copy()
+        other_tables, tables = np.maximum(all_tables - tables, 0), tables.copy()
         log_chance = np.broadcast_to(np.log(np.maximum(chance, 1e-300, dtype=np.float64)), tables.shape)
 
         def weight(dishes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-            return self.log_weight(stirling, customers[dishes], counts, other_tables[dishes], log_chance[dishes])
+            return self.log_weight(customers[dishes], counts, other_tables[dishes], log_chance[dishes])
 
         for _ in range(SLICE_STEPS):
             dishes = np.flatnonzero(customers > 1)
-            level = weight(dishes, tables[dishes]) - random.exponential(size=len(dishes))
+            level = weight(dishes, tables[dishes]) + np.log(draws.uniform(dishes))
             low, high = np.ones_like(dishes), customers[dishes]
             while len(dishes):
-                proposed, current = random.integers(low, high + 1), tables[dishes]
+                proposed, current = draws.integers(dishes, low, high), tables[dishes]
                 taken = weight(dishes, proposed) >= level
                 tables[dishes[taken]] = proposed[taken]
                 low = np.where(proposed < current, proposed + 1, low)

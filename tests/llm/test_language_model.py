@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pressmark.llm import jobs
+from pressmark.llm import jobs, stirling
+from pressmark.llm.draws import Draws
 from pressmark.llm.language_model import PitmanYor, score_texts
 from pressmark.llm.seating import Restaurant
 from tests.llm.support import frame
@@ -40,17 +41,45 @@ def test_reseating_converges_to_the_exact_conditional():
         return opening * seatings(people - 1, tables - 1) + (people - 1 - 0.7 * tables) * seatings(people - 1, tables)
 
     exact = np.array([seatings(customers, tables) for tables in range(customers + 1)])
-    tables, generator = np.ones(40_000, np.int64), np.random.default_rng(0)
+    tables, draws = np.ones(40_000, np.int64), Draws(np.arange(40_000), 0)
     for _ in range(3):
-        tables = restaurant.reseat(np.full(len(tables), customers), tables, tables + others, chance, generator)
+        tables = restaurant.reseat(np.full(len(tables), customers), tables, tables + others, chance, draws)
     assert np.bincount(tables, minlength=10) / len(tables) == pytest.approx(exact / exact.sum(), abs=0.01)
 
 
-def test_stretched_stirling_numbers_follow_the_closed_form_for_a_discount_of_one_half():
-    restaurant, customers, tables = Restaurant(0.5, 1.0), np.full(3, 100_000), np.array([1_000, 20_000, 70_000])
-    one, next_one = (restaurant.log_weight(restaurant.scaled_stirling(), customers, tables + n, 0, 0.0) for n in (0, 1))
+@pytest.mark.parametrize("customers", [2_000, 100_000, 10**9])
+def test_large_stirling_numbers_follow_the_closed_form_for_a_discount_of_one_half(customers):
+    tables = np.array([1, 30, math.isqrt(customers), *(customers * part // 100 for part in (1, 20, 70)), customers - 1])
+    one, next_one = (Restaurant(0.5, 1.0).log_weight(np.full(7, customers), tables + n, 0, 0.0) for n in (0, 1))
     ratio = 4 * (customers - tables) / (tables * (2 * customers - tables - 1)) * (1.0 + 0.5 * tables)
-    assert np.exp(next_one - one) == pytest.approx(ratio, rel=0.01)
+    assert np.exp(next_one - one) == pytest.approx(ratio, rel=1e-4)
+
+
+@pytest.mark.parametrize("discount", [0.05, PitmanYor.parent.discount, PitmanYor.context.discount, 0.95])
+def test_integrated_stirling_numbers_equal_the_recurrence_for_every_number_of_tables(discount):
+    for customers in (stirling.TABULATED + 1, 3000):
+        tables = np.arange(1, customers + 1)
+        found = stirling.log_coefficients(np.full(customers, customers), tables, discount)
+        assert found == pytest.approx(stirling.tabulated(discount, 3000)[customers, tables], abs=1e-7)
+
+
+@pytest.mark.parametrize("shape", [0.2, 1.0, 40.0])
+def test_gamma_draws_have_the_right_moments_and_follow_their_keys(shape):
+    keys, shapes = np.arange(400_000), np.full(400_000, shape)
+    drawn = Draws(keys, 1).gamma(shapes)
+    assert (drawn.mean(), drawn.var()) == pytest.approx((shape, shape), rel=0.03)
+    assert Draws(keys[::-997], 1).gamma(shapes[::-997]) == pytest.approx(drawn[::-997])
+    assert abs(np.corrcoef(drawn, Draws(keys, 2).gamma(shapes))[0, 1]) < 0.01
+
+
+def test_scores_do_not_depend_on_how_the_work_is_split(spark):
+    chance = random.Random(3)
+    words, odds = [f"w{number}" for number in range(200)], [1 / rank for rank in range(1, 201)]
+    docs = frame(spark, [*((n, " ".join(chance.choices(words, odds, k=80))) for n in range(60)), (61, "w0 " * 3000)])
+    held_out = F.col("doc_id") % 5 == 0
+    whole = score_texts(docs.coalesce(1), held_out, BRIEF)
+    split = score_texts(docs.repartition(7), held_out, BRIEF, 900, 600)
+    assert_same_rows(tuples(split, "doc_id", "score"), tuples(whole, "doc_id", "score"))
 
 
 def test_counts_are_exact_over_many_blocks_and_hubs_with_odd_rows(spark):
