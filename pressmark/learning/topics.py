@@ -52,9 +52,11 @@ def _reassigned(vectors: DataFrame, assigned: DataFrame, topics: int) -> tuple[D
 
 def _assign(vectors: DataFrame, topics: int) -> DataFrame:
     assigned, tightness = vectors.select("id").distinct().withColumn("topic", F.pmod("id", F.lit(topics))), 0.0
+    passes = scratch.Passes()
     while True:
-        before, (moved, tightness) = tightness, _reassigned(vectors, assigned, topics)
-        assigned, last = scratch.materialize_measured(moved, staying=F.count_if("stays"), texts=F.count("*"))
+        with passes.next():
+            before, (moved, tightness) = tightness, _reassigned(vectors, assigned, topics)
+            assigned, last = scratch.materialize_measured(moved, staying=F.count_if("stays"), texts=F.count("*"))
         if last["staying"] >= SETTLED * last["texts"] or tightness < TIGHTER * before:
             return assigned.drop("stays")
 

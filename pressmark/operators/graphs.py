@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pressmark.functions.columns import named
 from pressmark.operators.joins import balanced_condition, balanced_join, stack, without_match
-from pressmark.scratch import materialize, materialize_measured, reopened
+from pressmark.scratch import Passes, materialize, materialize_measured, reopened
 from pressmark.session import side_session
 
 STEPS_PER_PASS = 8
@@ -124,9 +124,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # A link from each node to itself passes on no score, but keeps the node and what is known of it in every step.
     stays = nodes.selectExpr("node AS source", "node AS target")
     with fixed_links(edges.select("source", "target").union(stays)) as links:
-        ranks = _degrees(links.rows).selectExpr("*", "1D AS score", "0D AS move")
+        ranks, passes = _degrees(links.rows).selectExpr("*", "1D AS score", "0D AS move"), Passes()
         for finished_passes in count(1):
-            ranks, last = materialize_measured(links.advance(ranks, *updates, steps=steps), **measures)
+            with passes.next():
+                ranks, last = materialize_measured(links.advance(ranks, *updates, steps=steps), **measures)
             if not last["nodes"] or last["largest_move"] <= allowed_move:
                 break
             if finished_passes <= RESCALED_PASSES:
@@ -150,9 +151,11 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     starts = materialize(starts.distinct().selectExpr("node", "(0 AS depth, node AS start) AS best"))
     with fixed_links(edges.select(F.inline(F.array(move, stay))).distinct()) as links:
         reached = frontier = reopened(starts, links.rows.sparkSession)
+        passes = Passes()
         for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
             known = reached.union(links.advance(frontier, onward)).groupBy("node").agg(F.min("best").alias("best"))
-            reached, found = materialize_measured(known, deepest=F.max("best.depth"))
+            with passes.next():
+                reached, found = materialize_measured(known, deepest=F.max("best.depth"))
             if found["deepest"] != depth:
                 break
             frontier = reached.where(F.col("best.depth") == depth)
@@ -193,16 +196,17 @@ def chain_ends(steps: DataFrame, max_hops: int | None = None) -> DataFrame:
     walks = materialize(
         steps.selectExpr("source", "target", "is_goal", "1L AS hops", "IF(is_goal, NULL, target) AS open_end")
     )
-    reach = 1
+    reach, passes = 1, Passes()
     while max_hops is None or reach <= max_hops:
         onward = walks.selectExpr("source AS start", "struct(target, is_goal, hops, open_end) AS onward")
         moving = walks.where("open_end IS NOT NULL")
         for _ in range(JUMPS_PER_PASS):
             moving = moving.join(onward, balanced_condition({"open_end": "start"}), "left").selectExpr(*extend)
         reach *= JUMPS_PER_PASS + 1
-        walks, stopped = materialize_measured(
-            stack([walks.where("open_end IS NULL"), moving]), longest=F.expr("max(IF(open_end IS NULL, hops, 0))")
-        )
+        with passes.next():
+            walks, stopped = materialize_measured(
+                stack([walks.where("open_end IS NULL"), moving]), longest=F.expr("max(IF(open_end IS NULL, hops, 0))")
+            )
         # The tail of a finite walk is a walk too, so their lengths leave no gap. Past one, only loops are open.
         if (stopped["longest"] or 0) < reach - 1:
             break

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import unquote
 
@@ -12,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pressmark.errors import PressmarkError
 from pressmark.sources.files import TemporaryFolder
 
+# For each block that is running, the temporary folders made since it began.
+_open_blocks: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("open_blocks", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -34,8 +40,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder in the shared folder, which is removed when the application ends."""
-    return TemporaryFolder(spark, f"{shared_folder(spark)}/pressmark")
+    """A new folder in the shared folder, which is removed when the application ends at the latest."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/pressmark")
+    for made in _open_blocks.get():
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def freed_afterwards() -> Iterator[list[TemporaryFolder]]:
+    """Remove the temporary folders that a block makes, when it ends or fails. Those of other threads stay.
+
+    Gives the folders as a growing list. One that the block takes off the list is kept.
+    """
+    made: list[TemporaryFolder] = []
+    opened = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield made
+    finally:
+        _open_blocks.reset(opened)
+        for folder in made:
+            folder.remove()
+
+
+class Passes:
+    """Keeps a loop's use of the shared folder level, where each pass needs only the result of the one before."""
+
+    def __init__(self) -> None:
+        self._result: list[TemporaryFolder] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run a pass, whose result is the last table it stores. Its other tables and the former result are removed."""
+        with freed_afterwards() as made:
+            yield
+            if made:
+                made[-1:], self._result = self._result, made[-1:]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a written table has a true size, so Spark plans the joins that follow on
     facts, and its estimates do not compound from pass to pass. The table gets a folder of its own,
-    which is removed when the application ends.
+    which is removed when the application ends, or sooner inside :func:`freed_afterwards`.
     """
     spark = rows.sparkSession
     folder = temporary_folder(spark).uri

@@ -82,3 +82,4 @@ class TemporaryFolder(Folder):
         """Free the space early: that of the whole folder, or of those entries in it that are named in ``only``."""
         for name in [""] if only is None else [name for name in self.names() if name in only]:
             self._system.delete(self._path(name), True)
+            self._system.cancelDeleteOnExit(self._path(name))

@@ -78,7 +78,9 @@ class StreamJob(ABC):
         return self.spark.read.schema(ALL_TABLES[self.source].ddl).parquet(f"{self.output}/quarantine")
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        if not self.table.apply(self.first_batch + number, self.changes(batch)):
+        with scratch.freed_afterwards():
+            is_new = self.table.apply(self.first_batch + number, self.changes(batch))
+        if not is_new:
             # Spark saves a batch's state only if the batch is consumed, even when it is a replay.
             batch.write.format("noop").mode("append").save()
 

@@ -18,6 +18,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pressmark.catalog import ALL_TABLES, INPUTS
+from pressmark.scratch import shared_folder
+from pressmark.sources.files import Folder
 
 BASE_TABLES = list(INPUTS)
 ARROW_TYPES = {
@@ -159,3 +161,8 @@ def document_prose(json_text: str | None) -> str:
 def words_of(text: str) -> list[str]:
     """Runs of letters and decimal digits, with their case."""
     return ["".join(run) for is_word, run in groupby(text, lambda c: c.isalpha() or c.isdecimal()) if is_word]
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables that now take up room in the shared folder."""
+    return {name for name in Folder(spark, shared_folder(spark)).names("pressmark") if name.startswith("intermediate")}
