@@ -30,6 +30,9 @@ class Manifest(NamedTuple):
     def of(cls, spark: SparkSession, version: Version) -> Manifest:
         return cls(**json.loads(Folder(spark, version.folder).read(MANIFEST)))
 
+    def rows_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(F.expr(self.partition_by).cast("string")).count().collect())
+
 
 class RunningTable:
     """A partitioned Parquet table to which each batch adds only its own changes.
@@ -80,20 +83,19 @@ class RunningTable:
         return True
 
     def read(self) -> DataFrame:
+        """The current rows. A partition that no waiting change falls into is read once, and joined with nothing."""
         manifest, waiting = self._state()
-        stored, changes = self._stored(manifest, manifest.partitions), self._load(waiting)
         if not waiting:
-            return stored
+            return self._stored(manifest, manifest.partitions)
+        changes = self._load(waiting)
         if not manifest.partitions:
             return self._merged(changes)
-        marked = stored
+        changed = manifest.partitions.keys() & manifest.rows_by_partition(changes)
+        stored, quiet = (self._stored(manifest, names) for names in (changed, manifest.partitions.keys() - changed))
         slot = F.pmod(F.xxhash64(F.lit(0), *self._keys), F.lit(KEY_SLOTS))
-        for name, mark in {"_part": F.expr(manifest.partition_by), "_slot": slot}.items():
-            changed = F.broadcast(changes.select(mark.alias(name)).distinct())
-            marked = marked.join(changed, mark == F.col(name), "left")
-        is_touched = F.isnotnull("_part") & F.isnotnull("_slot")
-        touched, untouched = (marked.where(side).select(*stored.columns) for side in (is_touched, ~is_touched))
-        return untouched.unionByName(self._merged(touched.unionByName(changes)))
+        slots, is_hit = F.broadcast(changes.select(slot.alias("_slot")).distinct()), slot == F.col("_slot")
+        touched, untouched = (stored.join(slots, is_hit, how) for how in ("left_semi", "left_anti"))
+        return quiet.unionByName(untouched).unionByName(self._merged(touched.unionByName(changes)))
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table as of a batch, and return them as stored."""
@@ -108,7 +110,7 @@ class RunningTable:
             return self.read()
         manifest, waiting = self._state()
         changes, part = self._load(waiting), F.expr(manifest.partition_by).cast("string")
-        sizes = dict(changes.groupBy(part).count().collect()) if manifest.partitions else {}
+        sizes = manifest.rows_by_partition(changes) if manifest.partitions else {}
         due = {name for name, (_, size) in manifest.partitions.items() if sizes.get(name, 0) > min_share * size}
         staying = {name: entry for name, entry in manifest.partitions.items() if name not in due}
         with self._current.writing(batch) as version:
