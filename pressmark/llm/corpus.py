@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pressmark.catalog import TableSpec, catalog_of
 from pressmark.functions.columns import ColumnOrName
+from pressmark.operators.joins import stack
 from pressmark.sources.tables import Database
 
 CORPUS = catalog_of(
@@ -72,6 +74,13 @@ def bounded_sample(
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
+def bounded_by_class(labels: DataFrame, bounds: Mapping[int, int]) -> DataFrame:
+    """Distinct ``labels`` (doc_id, label), picked by hash up to a bound for each label, so a rare one keeps its rows."""
+    usable = labels.select("doc_id", F.col("label").cast("bigint")).where("doc_id IS NOT NULL").distinct()
+    order = F.xxhash64("doc_id")
+    return stack([usable.where(F.col("label") == label).orderBy(order).limit(rows) for label, rows in bounds.items()])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
     """(text, label) for a bounded sample of the documents that ``labels`` (doc_id, label) marks 0 or 1.
 

@@ -1,11 +1,10 @@
-"""The features of a word: the word itself and its character n-grams, each as a 64-bit code."""
+"""The features of a word, which are the word itself and its character n-grams, hashed to the rows of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -14,17 +13,13 @@ from pressmark.llm import arrays
 # The lengths in bytes of the character n-grams, which include the spaces around a word.
 GRAM_BYTES = (4, 5, 6, 7, 8)
 SPELLED_AT_ONCE = 2**16
+FADING_FEATURES = 64
 
 
 def _letters(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+", " "), " ")
 
 
-def own_codes(words: pa.Array) -> np.ndarray:
-    """The code of each word as a whole, regardless of its case and punctuation."""
-    return arrays.string_hashes(_letters(words))
-
-
 def word_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, the code of every feature and its slot: twice the word's number, plus one for an n-gram."""
     letters = _letters(words)
@@ -41,30 +36,39 @@ def word_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield loaded[fitting] & np.uint64(256**width - 1), 2 * word[fitting] + 1
 
 
-def known_features(words: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the rows and ascending slots of the features that a vocabulary has. Each counts once per word."""
-    known = pd.Index(vocabulary)
+def _rows(codes: np.ndarray, table_rows: int) -> np.ndarray:
+    return (arrays.scrambled(codes) * arrays.SPREAD >> np.uint64(33)).view(np.int64) * table_rows >> 31
+
+
+def hashed_features(words: pa.Array, table_rows: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For one slice of the words after another, the rows and ascending slots of their features, each once a slot."""
     for some in arrays.text_slices(words, SPELLED_AT_ONCE):
-        found = ((known.get_indexer(codes), slots) for codes, slots in word_features(words[some]))
-        packed = np.sort(np.concatenate([(slots << 32 | rows)[rows >= 0] for rows, slots in found]))
+        portions = (slots << 32 | _rows(codes, table_rows) for codes, slots in word_features(words[some]))
+        packed = np.sort(np.concatenate(list(portions)))
         packed = packed[arrays.opens_run(packed)]
-        yield packed.astype(np.int32), (packed >> 32).astype(np.int32) + 2 * some.start
+        yield some, packed.astype(np.int32), packed >> 32
 
 
-class Spellings:
-    """For each of some words, the rows of its features in a vocabulary. One more word, with none, pads windows."""
+def slot_shares(slots: np.ndarray) -> np.ndarray:
+    """The weight of each feature in its slot's sum. It fades in long words, so that mere length sets off nothing."""
+    return ((1 + (np.bincount(slots) - 1) / FADING_FEATURES) ** -0.5).astype(np.float32)[slots]
+
 
-    def __init__(self, words: pa.Array, vocabulary: np.ndarray):
-        self._rows, slots = map(np.concatenate, zip(*known_features(words, vocabulary)))
-        self._is_gram, self._counts = slots % 2 == 1, np.bincount(slots // 2, minlength=len(words) + 1)
+class Spellings:
+    """For each of some words, the rows of its features in a table. One more word, with none, pads windows."""
+
+    def __init__(self, words: pa.Array, table_rows: int):
+        portions = (
+            (rows, slots % 2 == 1, slot_shares(slots), np.bincount(slots // 2))
+            for _, rows, slots in hashed_features(words, table_rows)
+        )
+        self._rows, self._is_gram, self._shares, counts = map(np.concatenate, zip(*portions))
+        self._counts = np.append(counts, 0)
         self._starts = arrays.starts_of(self._counts)
         self.padding = len(words)
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each word, the sum of the values of its features."""
-        return np.bincount(arrays.owners_of(self._counts), values[self._rows], self.padding)
-
-    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and the slots of the features of these words, which are numbered anew from 0."""
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, slots and shares of the features of these words, which are numbered anew from 0."""
         entries = arrays.ranges(self._starts[words], self._counts[words])
-        return self._rows[entries], 2 * arrays.owners_of(self._counts[words]) + self._is_gram[entries]
+        slots = 2 * arrays.owners_of(self._counts[words]) + self._is_gram[entries]
+        return self._rows[entries], slots, self._shares[entries]

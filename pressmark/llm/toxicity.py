@@ -3,8 +3,8 @@
 Each word enters the network twice: as an embedding of the word, and as the sum of the embeddings of its
 character n-grams, which carries over to spellings never seen. A text is as toxic as its worst window.
 
-Labels say only that a document is toxic somewhere. A greedy search first works out which words and
-n-grams explain the labels. It shows the network where to look and gives the embeddings their starting values.
+Every word and n-gram is hashed to an embedding, so there is no vocabulary to fall out of. All weights are learned
+by gradients: first the embeddings on whole documents (:mod:`pressmark.llm.warm_up`), then everything on windows.
 """
 
 from __future__ import annotations
@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 
 from pressmark.functions.columns import ColumnOrName
 from pressmark.llm import arrays, recurrent
-from pressmark.llm.corpus import labelled_sample
-from pressmark.llm.cues import first_evidence
+from pressmark.llm.corpus import bounded_by_class, labelled_sample
 from pressmark.llm.optimize import Adam
-from pressmark.llm.spelling import Spellings, known_features
+from pressmark.llm.spelling import Spellings, hashed_features, slot_shares
+from pressmark.llm.warm_up import learn_votes, originality, word_rates
 
 BYTES_AT_ONCE = 4 * 2**20
 WINDOWS_AT_ONCE = 1024
+WORDS_AT_ONCE = 4096
+DOCS_PER_CLASS = (32, 32)
 WINDOWS_PER_POOL = (32, 8, 24)
-# How far a sure cue starts out from other words, along the first axis of the embeddings.
-CUE_SIZE = 5.0
+# The warm-up's votes are log odds. This factor brings them into the range in which the gates respond.
+VOTE_SCALE = 0.4
+NETWORK_RATE, EMBEDDING_RATE = 0.06, 0.05
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class Shape:
     stride: int = 96
     embedding: int = 4
     hidden: int = 8
-    vocabulary: int = 4096
+    table_rows: int = 2**20
+    warm_up_steps: int = 80
     steps: int = 80
 
     def __post_init__(self) -> None:
@@ -50,9 +54,9 @@ def _sums(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1).astype(np.float32)
 
 
-def _vectors(embeddings: np.ndarray, rows: np.ndarray, slots: np.ndarray, words: int) -> np.ndarray:
+def _vectors(embeddings: np.ndarray, rows: np.ndarray, slots: np.ndarray, shares: np.ndarray, words: int) -> np.ndarray:
     """For each word, its own embedding followed by the sum of those of its n-grams."""
-    return _sums(embeddings[rows], slots, 2 * words).reshape(words, -1)
+    return _sums(embeddings.take(rows, axis=0) * shares[:, None], slots, 2 * words).reshape(words, -1)
 
 
 def _window_starts(firsts: np.ndarray, stops: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
@@ -70,15 +74,19 @@ def _windows(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray, length:
 @dataclass(frozen=True)
 class ToxicityModel:
     shape: Shape
-    vocabulary: np.ndarray
     weights: recurrent.Weights
 
+    def word_vectors(self, words: pa.Array) -> np.ndarray:
+        """The network's input for each word, and then the zeros that pad a window."""
+        embeddings = self.weights["embeddings"]
+        vectors = np.zeros((len(words) + 1, 2 * self.shape.embedding), np.float32)
+        for some, rows, slots in hashed_features(words, len(embeddings)):
+            vectors[some] = _vectors(embeddings, rows, slots, slot_shares(slots), some.stop - some.start)
+        return vectors
+
     def _score_some(self, texts: pa.Array) -> np.ndarray:
         words, tokens, counts = arrays.numbered_words(texts)
-        rows, slots = map(np.concatenate, zip(*known_features(words, self.vocabulary)))
-        vectors = _vectors(self.weights["embeddings"], rows, slots, len(words) + 1)
-
-        stops = np.cumsum(counts) - 1
+        vectors, stops = self.word_vectors(words), np.cumsum(counts) - 1
         starts, text = _window_starts(arrays.starts_of(counts), stops, self.shape)
         worst = np.full(len(texts), -np.inf)
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
@@ -118,36 +126,44 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
     weights = recurrent.initial_weights(2 * shape.embedding, shape.hidden, 4 * shape.window, chance)
     if toxic.all() or not toxic.any():
         weights["output"][:], weights["offset"][:] = 0, np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
-        return ToxicityModel(shape, np.zeros(0, np.uint64), weights | {"embeddings": np.zeros((0, shape.embedding))})
+        return ToxicityModel(shape, weights | {"embeddings": np.zeros((1, shape.embedding))})
+
+    def drawn(odds: np.ndarray, size: int) -> np.ndarray:
+        return chance.choice(len(odds), size, p=odds / odds.sum())
 
     words, tokens, counts = arrays.numbered_words(texts)
-    found = first_evidence(words, tokens, counts, toxic, shape.vocabulary)
-    vocabulary, evidence = np.fromiter(found, np.uint64), np.fromiter(found.values(), np.float64)
-    spellings = Spellings(words, vocabulary)
-    weights["embeddings"] = embeddings = chance.normal(0, 0.01, (len(found), shape.embedding)).astype(np.float32)
-    embeddings[:, 0] += CUE_SIZE * evidence
+    spellings, weight = Spellings(words, shape.table_rows), originality(tokens, counts)
+    # The longer a document, the more it costs and the less it says about each word, so the less often it is drawn.
+    classes = [weight * side / (counts + 2 * shape.window) for side in (toxic, ~toxic)]
+    batches = (np.concatenate(list(map(drawn, classes, DOCS_PER_CLASS))) for _ in range(shape.warm_up_steps))
+    votes = learn_votes(spellings, tokens, counts, batches, toxic, shape.table_rows)
+    embeddings = 0.01 * chance.standard_normal((shape.table_rows, shape.embedding), np.float32)
+    embeddings[:, 0] = VOTE_SCALE * votes
     weights["input"][:, :, shape.embedding] = weights["input"][:, :, 0]
 
     firsts, stops, doc_of = arrays.starts_of(counts), np.cumsum(counts) - 1, arrays.owners_of(counts)
-    suspicion = spellings.totals(evidence)[tokens]
-    worst, has_cue = _worst_windows(suspicion, firsts, stops, shape), np.bincount(doc_of, suspicion) > 0
-
-    def worst_of(docs: np.ndarray) -> np.ndarray:
-        return worst[docs & has_cue] if (docs & has_cue).any() else worst[docs]
+    portions = np.array_split(np.arange(len(words)), 1 + len(words) // WORDS_AT_ONCE)
+    suspicion = np.concatenate([word_rates(votes, *spellings.of(some)) for some in portions])[tokens]
+    worst, suspect = _worst_windows(suspicion, firsts, stops, shape), -np.expm1(-np.bincount(doc_of, suspicion))
 
-    # Each step sees the worst windows of toxic documents, those of clean documents, and any clean windows.
-    pools = worst_of(toxic), worst_of(~toxic), np.flatnonzero(~toxic[doc_of])
+    # Each step sees the worst windows of toxic documents, those of suspect clean ones, and any clean windows.
+    pools = weight * suspect * toxic, weight * suspect * ~toxic, weight * ~toxic
     labels = np.repeat(np.float32([1, 0, 0]), WINDOWS_PER_POOL)
-    optimizer = Adam(weights, dict.fromkeys(weights, 0.06) | {"embeddings": 0.0003}, shape.steps)
+    optimizer = Adam(weights, dict.fromkeys(weights, NETWORK_RATE), shape.steps)
     for _ in range(shape.steps):
-        starts = np.concatenate([chance.choice(pool, size) for pool, size in zip(pools, WINDOWS_PER_POOL)])
+        *hard, clean = map(drawn, pools, WINDOWS_PER_POOL)
+        starts = np.append(worst[np.concatenate(hard)], chance.integers(firsts[clean], stops[clean], endpoint=True))
         batch = _windows(tokens, starts, stops[doc_of[starts]], shape.window, spellings.padding)
-        rows, slots = spellings.of(batch.ravel())
-        inputs = _vectors(embeddings, rows, slots, batch.size).reshape(*batch.shape, -1)
+        # The windows are turned, so that a word is met at every position.
+        distinct, places = np.unique(np.roll(batch, chance.integers(shape.window), axis=0).ravel(), return_inverse=True)
+        rows, slots, shares = spellings.of(distinct)
+        inputs = _vectors(embeddings, rows, slots, shares, len(distinct))[places].reshape(*batch.shape, -1)
         by_weights, by_inputs = recurrent.gradients(weights, np.ascontiguousarray(inputs.mT), labels)
-        by_weights["embeddings"] = _sums(by_inputs.mT.reshape(-1, shape.embedding)[slots], rows, len(embeddings))
+        by_slot = _sums(by_inputs.mT.reshape(batch.size, -1), places, len(distinct)).reshape(-1, shape.embedding)
+        for axis, gradient in zip(embeddings.T, by_slot.T):
+            np.subtract.at(axis, rows, EMBEDDING_RATE * shares * gradient[slots])
         optimizer.step(by_weights)
-    return ToxicityModel(shape, vocabulary, weights)
+    return ToxicityModel(shape, weights | {"embeddings": embeddings})
 
 
 def fit_toxicity(
@@ -161,8 +177,10 @@ def fit_toxicity(
     """Train on a sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks 1 if toxic, else 0.
 
     The sample has at most ``max_rows`` documents and ``max_bytes`` of text; repeated rows count once, and rows
-    with a null in them not at all. Without examples of both classes, the model gives every text with a word
-    the smoothed share of toxic examples, which is one half if there are no examples.
+    with a null in them not at all. A quarter of the rows are set aside for toxic documents, however rare they
+    are. Each training step weighs the two classes equally, whatever their shares. Without examples of both, the
+    model gives every text with a word the smoothed share of toxic examples, which is one half if there are none.
     """
+    labels = bounded_by_class(labels, {1: max_rows // 4, 0: max_rows - max_rows // 4})
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
     return _train(sample["text"], sample["label"].to_numpy() == 1, shape, seed)
