@@ -53,7 +53,7 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_neighbours(
-    spark: SparkSession, folder: str, k: int = 5, query_every: int = 50, beam: int = 64
+    spark: SparkSession, folder: str, k: int = 5, query_every: int = 50, beam: int | None = None
 ) -> DataFrame:
     """Index all embeddings, and find the nearest ones for each whose id is divisible by ``query_every``."""
     vectors = open_corpus(spark, folder)["embeddings"]

@@ -3,10 +3,14 @@
 Rows are dealt into shards by the hash of their id, so that copies of a vector crowd none, and the copies within
 a shard share one node. Queries travel in blocks to *racks* of several shards, and only a rack's best finds come
 back. Neither side is broadcast or collected.
+
+The larger a shard, the smaller the share of it that a search has to look at. So shards grow with the table, up to
+what a task can hold, and the beam widens with them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -23,12 +27,15 @@ from pressmark.scratch import materialize
 INDEX = "dimensions int, shard bigint, node bigint, vec_id bigint, embedding array<double>, edges array<bigint>"
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 TILE_KEY = ("dimensions", "rack", "block")
+# A shard holds at most this many rows times the square root of all rows, so that a modest table has several tasks.
+ROWS_PER_ROOT = 32
+NARROWEST_BEAM = 64
 
 
 class Tile(NamedTuple):
     """How many shards and queries a task holds at a time. Larger tiles shuffle less; the result is the same."""
 
-    shards: int = 16
+    shards: int = 2
     queries: int = 32768
 
 
@@ -41,7 +48,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return distinct.withColumn("dimensions", F.size("embedding"))
 
 
-def _dealt(vectors: DataFrame, size: int, part: str) -> DataFrame:
+def _dealt(vectors: DataFrame, size: Column | int, part: str) -> DataFrame:
     """The usable rows, dealt into parts of about ``size`` vectors of one length."""
     rows = materialize(_usable(vectors))
     parts = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("parts"))
@@ -67,12 +74,12 @@ def _apart(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(4 * _tasks(rows), *keys)
 
 
-def build_index(vectors: DataFrame, shard_size: int = 2048, shape: GraphShape = GraphShape()) -> DataFrame:
+def build_index(vectors: DataFrame, shard_size: int = 32768, shape: GraphShape = GraphShape()) -> DataFrame:
     """Index (vec_id, embedding) as a table with one row per vector, which can be stored and searched often.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, take no part; nor do null ids.
     Of rows with the same id, the least vector counts. Vectors of different lengths are indexed apart.
-    Other columns are ignored, and no rows give an empty index.
+    Other columns are ignored, and no rows give an empty index. ``shard_size`` bounds the vectors of one graph.
     """
 
     def build(rows: pa.Table) -> pa.Table:
@@ -87,7 +94,8 @@ def build_index(vectors: DataFrame, shard_size: int = 2048, shape: GraphShape =
         rows = rows.select(["dimensions", "shard", "vec_id", "embedding"])
         return rows.add_column(2, "node", pa.array(node)).append_column("edges", lists)
 
-    shards = _apart(_dealt(vectors, shard_size, "shard"), "dimensions", "shard")
+    size = F.least(F.lit(shard_size), ROWS_PER_ROOT * F.sqrt(F.count("*")))
+    shards = _apart(_dealt(vectors, size, "shard"), "dimensions", "shard")
     return materialize(shards.groupBy("dimensions", "shard").applyInArrow(build, INDEX))
 
 
@@ -155,12 +163,19 @@ def _top(index: DataFrame, queries: DataFrame, k: int, tile: Tile, propose: Prop
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, tile: Tile = Tile()) -> DataFrame:
+def beam_for(nodes: int) -> int:
+    """A beam that keeps recall steady as a graph grows, even for vectors that have no clusters."""
+    return max(NARROWEST_BEAM, math.isqrt(2 * nodes))
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, beam: int | None = None, tile: Tile = Tile()
+) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query (vec_id, embedding).
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never finds its own
     id, and finds all rows of its length if there are at most ``k``. Queries are screened as in
-    :func:`build_index`. A wider ``beam`` costs time and raises :func:`recall`.
+    :func:`build_index`. A wider ``beam`` costs time and raises :func:`recall`; by default it suits each shard's size.
     """
 
     def propose(shard: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
@@ -170,10 +185,11 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 6
         edges = np.full((len(sizes) - 1, degrees.max()), len(sizes) - 1)
         edges[np.repeat(node, degrees), arrays.ranges(0, degrees)] = lists.flatten().to_numpy()
         units, nth = _units(_matrix(shard)[members[first[:-1]]]), np.arange(min(k + 1, sizes.max()))
+        width = max(beam or beam_for(len(units)), k + 1)
 
         def rows(wanted: np.ndarray) -> np.ndarray:
             # Each node stands for its first rows. Nodes a little beyond the k-th are rescored in double precision too.
-            nodes = beam_search(units, edges, wanted, max(beam, k + 1))[:, : 2 * k + 8, None]
+            nodes = beam_search(units, edges, wanted, width)[:, : 2 * k + 8, None]
             found = np.where(nth < sizes[nodes], members.take(first[nodes] + nth, mode="clip"), -1)
             return found.reshape(len(wanted), -1)
 

@@ -6,14 +6,16 @@ advance together. In a table of edges, the number of nodes stands for "no edge".
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 from pressmark.llm import arrays
 
-# Searches start from the first few nodes, so that no single cluster can trap them.
-ENTRY_POINTS = 16
+# A search starts from the nearest few of the first nodes, so that no distant cluster can trap it. As many of those
+# are compared as this factor times the square root of the graph's size.
+ENTRY_POINTS, LANDMARKS = 16, 4
 AT_ONCE = 256
 
 
@@ -45,12 +47,21 @@ def _nodes(keys: np.ndarray) -> np.ndarray:
     return (keys & (2**32 - 1)) >> 1
 
 
+def landmarks(size: int) -> int:
+    """How many nodes of a graph every search is compared with before it follows an edge."""
+    return min(size, LANDMARKS * math.isqrt(size))
+
+
+def _entry_points(units: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return np.argpartition(-queries @ units.T, min(ENTRY_POINTS, len(units)) - 1)[:, :ENTRY_POINTS]
+
+
 def _search(padded: np.ndarray, edges: np.ndarray, inserted: int, queries: np.ndarray, beam: int):
     """The nearest nodes met, and the nodes expanded on the way, for each query."""
     none, rows = len(padded) - 1, np.arange(len(queries))
     unseen = np.ones((len(queries), len(padded)), bool)
     row_start = rows[:, None] * len(padded)
-    met = np.tile(np.arange(min(ENTRY_POINTS, inserted)), (len(queries), 1))
+    met = _entry_points(padded[: landmarks(inserted)], queries)
     best, expanded = np.zeros((len(queries), 0), np.int64), []
     while True:
         met = np.where(unseen.take(row_start + met), met, none)

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pressmark.llm import jobs
-from pressmark.llm.neighbours import Tile, build_index, recall, search_exactly, search_index
+from pressmark.llm import jobs, pruned_graph
+from pressmark.llm.neighbours import Tile, beam_for, build_index, recall, search_exactly, search_index
 from pressmark.llm.pruned_graph import GraphShape, robust_prune
 from tests.llm.support import frame
 from tests.support import assert_same_rows, read_rows, tuples
@@ -30,6 +31,31 @@ def test_pruning_keeps_one_edge_per_direction():
     assert edges.tolist() == [[1, 4, 5]]
 
 
+def test_a_search_of_a_large_clustered_shard_looks_at_under_a_tenth_of_it(monkeypatch):
+    chance = np.random.default_rng(1)
+    vectors = chance.choice(chance.normal(size=(100, 64)), 16_200) + chance.normal(0, 0.5, (16_200, 64))
+    queries, units = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [200])
+    edges, distances, compared = pruned_graph.build_graph(units, GraphShape()), pruned_graph._distances, []
+
+    def counted(padded, origins, nodes):
+        compared.append(np.count_nonzero(nodes < len(units)))
+        return distances(padded, origins, nodes)
+
+    monkeypatch.setattr(pruned_graph, "_distances", counted)
+    found = pruned_graph.beam_search(units, edges, queries, beam_for(len(units)))[:, :5]
+    exact = np.argpartition(-queries @ units.T, 5)[:, :5]
+    assert (found[:, None] == exact[:, :, None]).any(axis=2).mean() > 0.95
+    assert sum(compared) / len(queries) + pruned_graph.landmarks(len(units)) < len(units) / 10
+
+
+def test_shards_grow_with_the_table_and_keep_their_recall_without_clusters(spark):
+    vectors = np.random.default_rng(4).normal(size=(16_000, 32))
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    index, queries = build_index(table), table.where("vec_id % 100 = 0")
+    assert min(size for _, size in index.groupBy("shard").count().collect()) > 3500
+    assert recall(search_index(index, queries), search_exactly(index, queries)) > 0.95
+
+
 def test_shards_and_blocks_with_crowds_of_copies(spark):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(3000, 24))
