@@ -15,7 +15,7 @@ from pressmark.llm.mixing import mix_documents
 from pressmark.llm.near_duplicates import without_near_duplicates
 from pressmark.llm.repeats import without_repeats
 from pressmark.llm.toxicity import fit_toxicity
-from pressmark.scratch import materialize
+from pressmark.scratch import Passes, materialize
 
 TOXIC_FROM = 0.7
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
@@ -62,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs = open_corpus(spark, sf_dir).for_parsing("documents")
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    Once a result is written, the stage's working tables and the result before it are freed.
+    """
+    docs, passes = open_corpus(spark, sf_dir).for_parsing("documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with passes.next():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pressmark.functions.columns import ColumnOrName, as_column, named, quoted
 from pressmark.operators.joins import lookup, materialize_side, salted_join, with_group_totals
-from pressmark.scratch import materialize, materialize_measured
+from pressmark.scratch import Passes, materialize, materialize_measured
 from pressmark.session import concurrently
 
 log = logging.getLogger(__name__)
@@ -123,15 +123,16 @@ def _rake(
         summed = with_group_totals(cells, name, **totals)
         return summed.withColumn(column, rule(wanted[name], *map(F.col, totals))).drop(*totals)
 
-    previous = math.inf
+    previous, passes = math.inf, Passes()
     for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
         cells = cells.repartition(1) if is_small else cells
-        for name in [*shares] * SWEEPS_PER_JOB:
-            cells = by_class(cells, name, "factor", rescaled)
-        # A column's misses are added up, since in a long tail each class alone is smaller than the tolerance.
-        for name in shares:
-            cells = by_class(cells, name, f"{name}_miss", part_of_miss)
-        cells, misses = materialize_measured(cells, **{name: F.sum(f"{name}_miss") for name in shares})
+        with passes.next():
+            for name in [*shares] * SWEEPS_PER_JOB:
+                cells = by_class(cells, name, "factor", rescaled)
+            # A column's misses are added up, since in a long tail each class alone is smaller than the tolerance.
+            for name in shares:
+                cells = by_class(cells, name, f"{name}_miss", part_of_miss)
+            cells, misses = materialize_measured(cells, **{name: F.sum(f"{name}_miss") for name in shares})
         worst = max(misses.values()) / budget if budget else 0.0
         if worst <= tolerance or previous - worst <= tolerance:
             break

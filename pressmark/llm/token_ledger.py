@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pressmark.errors import IntegrityError
 from pressmark.llm.token_counts import Tokenizer
 from pressmark.operators.joins import materialize_side, stack, without_match
-from pressmark.scratch import materialize
+from pressmark.scratch import freed_afterwards, materialize
 from pressmark.sources.files import Folder
 from pressmark.sources.versions import Versions
 
@@ -89,7 +89,7 @@ class TokenLedger:
         if any(version.number > batch for version in self._versions.newest_first()):
             raise IntegrityError(f"batch {batch} comes after a later batch")
         earlier = self._entry_tables()
-        with self._versions.writing(batch) as version:
+        with freed_afterwards(), self._versions.writing(batch) as version:
             self._entries(changes, tokenizer, earlier).write.parquet(f"{version.folder}/entries")
             entries = self._read(ENTRIES, f"{version.folder}/entries")
             _summed(stack([self.totals(), entries.drop("doc_id", "digest")])).write.parquet(f"{version.folder}/totals")

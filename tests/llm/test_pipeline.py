@@ -2,12 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pressmark.scratch import materialize
 from tests.llm.support import frame, prose
-from tests.support import read_rows, tuples
+from tests.support import read_rows, scratch_tables, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -32,6 +33,15 @@ def test_each_stage_takes_out_its_own_cases(spark, medium):
     assert set(tuples(draw(spark, docs, medium), "doc_id")) <= set(tuples(docs, "doc_id"))
 
 
+def test_the_mix_keeps_half_of_the_tokens_and_favours_the_small_source(spark, tiny):
+    rows = [(number, "a b c", "en", "web" if number % 4 else "books", 5) for number in range(4000)]
+    drawn = corpus_pipeline.draw_mix(spark, frame(spark, rows, DOCUMENTS), tiny)
+    by_source = tuples(drawn.groupBy("source").agg(F.avg("probability"), F.count("*")))
+    books = 2000 / (1 + 3**0.5)
+    assert [row[1] for row in by_source] == pytest.approx([books / 1000, (2000 - books) / 3000])
+    assert [row[2] for row in by_source] == pytest.approx([books, 2000 - books], rel=0.07)
+
+
 def test_no_documents_pass_through_every_stage(spark, tiny):
     for _, stage in corpus_pipeline.STAGES:
         assert not stage(spark, frame(spark, [], DOCUMENTS), tiny).collect()
@@ -39,5 +49,7 @@ def test_no_documents_pass_through_every_stage(spark, tiny):
 
 def test_the_whole_run_draws_distinct_documents(spark, tiny):
     summary = [F.count("*"), F.count_distinct("text"), F.min("probability"), F.max("probability")]
+    before = scratch_tables(spark)
     drawn, distinct, least, most = corpus_pipeline.run(spark, tiny).agg(*summary).first()
     assert 30 < drawn == distinct < 150 and 0 < least <= most <= 1
+    assert len(scratch_tables(spark) - before) == 1

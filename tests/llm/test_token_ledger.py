@@ -16,7 +16,7 @@ from pressmark.llm.token_counts import Tokenizer
 from pressmark.llm.token_ledger import TokenLedger
 from pressmark.sources.versions import Versions
 from tests.llm.support import frame, prose
-from tests.support import evaluate, in_order, read_rows, tuples
+from tests.support import evaluate, in_order, read_rows, scratch_tables, tuples
 
 CHANGES = "doc_id bigint, text string, lang string, source string, deleted boolean"
 TOTALS = ("source", "lang", "n_docs", "n_tokens")
@@ -57,6 +57,14 @@ def test_long_runs_count_as_in_one_call_of_the_tokenizer(spark, file_name):
     assert evaluate(spark, Tokenizer.load(file_name).count, texts) == [len(encode(text)) for text in texts]
 
 
+def test_a_sink_leaves_no_working_tables_behind(spark, tmp_path, ranks):
+    ledger, before = TokenLedger(spark, str(tmp_path)), scratch_tables(spark)
+    for batch, text in enumerate(["one", "one two three"]):
+        ledger.sink(ranks)(frame(spark, [(1, text, "en", "web", False)], CHANGES), batch)
+    assert scratch_tables(spark) == before
+    assert tuples(ledger.totals(), *TOTALS) == [("web", "en", 1, 3)]
+
+
 def test_random_batches_with_replays_and_compaction_equal_a_recount(spark, tmp_path, ranks):
     chance, ledger, state = random.Random(9), TokenLedger(spark, str(tmp_path), compact_every=2), {}
     for batch in range(4):
