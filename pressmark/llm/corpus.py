@@ -75,7 +75,7 @@ def bounded_sample(
 
 
 def bounded_by_class(labels: DataFrame, bounds: Mapping[int, int]) -> DataFrame:
-    """Distinct ``labels`` (doc_id, label), picked by hash up to a bound for each label, so a rare one keeps its rows."""
+    """Distinct ``labels`` (doc_id, label), picked by hash up to a bound for each label, so a rare one stays whole."""
     usable = labels.select("doc_id", F.col("label").cast("bigint")).where("doc_id IS NOT NULL").distinct()
     order = F.xxhash64("doc_id")
     return stack([usable.where(F.col("label") == label).orderBy(order).limit(rows) for label, rows in bounds.items()])

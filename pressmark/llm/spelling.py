@@ -58,17 +58,15 @@ class Spellings:
     """For each of some words, the rows of its features in a table. One more word, with none, pads windows."""
 
     def __init__(self, words: pa.Array, table_rows: int):
-        portions = (
-            (rows, slots % 2 == 1, slot_shares(slots), np.bincount(slots // 2))
-            for _, rows, slots in hashed_features(words, table_rows)
-        )
-        self._rows, self._is_gram, self._shares, counts = map(np.concatenate, zip(*portions))
+        portions = ((rows, np.bincount(slots // 2)) for _, rows, slots in hashed_features(words, table_rows))
+        self._rows, counts = map(np.concatenate, zip(*portions))
         self._counts = np.append(counts, 0)
         self._starts = arrays.starts_of(self._counts)
         self.padding = len(words)
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, slots and shares of the features of these words, which are numbered anew from 0."""
-        entries = arrays.ranges(self._starts[words], self._counts[words])
-        slots = 2 * arrays.owners_of(self._counts[words]) + self._is_gram[entries]
-        return self._rows[entries], slots, self._shares[entries]
+        word = arrays.owners_of(self._counts[words])
+        # A word's first feature is the word itself.
+        slots = 2 * word + ~arrays.opens_run(word)
+        return self._rows[arrays.ranges(self._starts[words], self._counts[words])], slots, slot_shares(slots)
