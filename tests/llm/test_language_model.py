@@ -3,8 +3,9 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -30,6 +31,54 @@ def counted(rows, is_held_out):
         yield doc_id, held_out, len(tokens), sum(token in counts for token in tokens), total, base
 
 
+class PlainRestaurant:
+    """A restaurant that keeps every table's size, and seats and lifts one customer at a time."""
+
+    def __init__(self, rules, parent, chance, uniform=None):
+        self.rules, self.parent, self.chance, self.uniform = rules, parent, chance, uniform
+        self.sizes, self.customers, self.tables = defaultdict(list), 0, 0
+
+    def weights(self, word):
+        passed_on = self.rules.strength + self.rules.discount * self.tables
+        new = passed_on * (self.parent.probability(word) if self.parent else self.uniform)
+        return [*(size - self.rules.discount for size in self.sizes[word]), new]
+
+    def probability(self, word):
+        return sum(self.weights(word)) / (self.rules.strength + self.customers)
+
+    def move(self, word, step):
+        sizes = [*self.sizes[word], 0]
+        sizes[self.chance.choices(range(len(sizes)), self.weights(word) if step > 0 else sizes)[0]] += step
+        self.sizes[word], self.customers = [size for size in sizes if size], self.customers + step
+        if len(self.sizes[word]) != len(sizes) - 1:
+            self.tables += step
+            if self.parent:
+                self.parent.move(word, step)
+
+
+def plainly_sampled(training, probes, model, chance):
+    def pairs(words):
+        return list(pairwise([None, *words, None]))
+
+    seated = [pair for words in training for pair in pairs(words)]
+    parent = PlainRestaurant(model.parent, None, chance, 1 / (len({word for _, word in seated}) + 1))
+    contexts, samples = defaultdict(lambda: PlainRestaurant(model.context, parent, chance)), []
+    for sweep in range(16):
+        for context, word in seated:
+            for step in (-1, 1) if sweep else (1,):
+                contexts[context].move(word, step)
+        samples.append([[contexts[context].probability(word) for context, word in pairs(words)] for words in probes])
+    return np.log10(np.mean(samples[8:], axis=0)).sum(axis=1)
+
+
+def test_scores_agree_with_a_sampler_that_moves_one_customer_at_a_time(spark):
+    chance, words, odds = random.Random(4), [f"w{number}" for number in range(300)], 1 / np.arange(1, 301)
+    texts = [chance.choices(words, odds, k=300) for _ in range(40)]
+    rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
+    found = [score for _, score in tuples(score_texts(frame(spark, rows), F.col("doc_id") < 8), "doc_id", "score")]
+    assert found == pytest.approx(plainly_sampled(texts[8:], texts, PitmanYor(), chance), rel=0.005)
+
+
 def test_reseating_converges_to_the_exact_conditional():
     restaurant, customers, others, chance = Restaurant(0.7, 2.0), 9, 5, 0.3
 
