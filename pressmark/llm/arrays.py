@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -99,3 +101,10 @@ def list_array(counts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArra
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def release_freed_memory() -> None:
+    """Give the memory of freed arrays back to the system. Arrow and glibc would keep it for the life of the process."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

@@ -21,9 +21,10 @@ from pressmark.llm import arrays, recurrent
 from pressmark.llm.corpus import bounded_by_class, labelled_sample
 from pressmark.llm.optimize import Adam
 from pressmark.llm.spelling import Spellings, hashed_features, slot_shares
-from pressmark.llm.warm_up import learn_votes, originality, word_rates
+from pressmark.llm.warm_up import learn_votes, originality, token_portions, word_rates
 
 BYTES_AT_ONCE = 4 * 2**20
+SAMPLE_BYTES_AT_ONCE = 2**20
 WINDOWS_AT_ONCE = 1024
 WORDS_AT_ONCE = 4096
 DOCS_PER_CLASS = (32, 32)
@@ -108,17 +109,33 @@ class ToxicityModel:
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            return self.score_texts(texts)
+            found = self.score_texts(texts)
+            arrays.release_freed_memory()
+            return found
 
         return F.arrow_udf(scores, "double")(text)
 
 
-def _worst_windows(suspicion: np.ndarray, firsts: np.ndarray, stops: np.ndarray, shape: Shape) -> np.ndarray:
-    """Where each text's most suspect window starts, among those that scoring would read."""
-    starts, text = _window_starts(firsts, stops, shape)
-    so_far = np.append(0, np.cumsum(suspicion))
+def _numbered_sample(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What :func:`arrays.numbered_words` gives, with working copies of only a few texts at a time."""
+    portions = (arrays.numbered_words(texts[some]) for some in arrays.text_slices(texts, SAMPLE_BYTES_AT_ONCE))
+    words, tokens, counts = zip(*portions)
+    merged = pa.concat_arrays(words).dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, words))))
+    return merged.dictionary, np.concatenate(list(map(np.take, numbers, tokens))), np.concatenate(counts)
+
+
+def _suspects(rates: np.ndarray, tokens: np.ndarray, counts: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's most suspect window starts, of those that scoring reads, and how suspect the text is."""
+    so_far, totals = np.zeros(len(tokens) + 1), np.zeros(len(counts))
+    for docs, places in token_portions(counts):
+        so_far[places + 1] = suspicion = rates[tokens[places]]
+        totals += np.bincount(docs, suspicion, len(counts))
+    np.cumsum(so_far, out=so_far)
+    stops = np.cumsum(counts) - 1
+    starts, text = _window_starts(arrays.starts_of(counts), stops, shape)
     order = np.lexsort((so_far[starts] - so_far[np.minimum(starts + shape.window, stops[text])], text))
-    return starts[order[arrays.opens_run(text[order])]]
+    return starts[order[arrays.opens_run(text[order])]], -np.expm1(-totals)
 
 
 def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> ToxicityModel:
@@ -131,21 +148,23 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
     def drawn(odds: np.ndarray, size: int) -> np.ndarray:
         return chance.choice(len(odds), size, p=odds / odds.sum())
 
-    words, tokens, counts = arrays.numbered_words(texts)
+    words, tokens, counts = _numbered_sample(texts)
+    arrays.release_freed_memory()
     spellings, weight = Spellings(words, shape.table_rows), originality(tokens, counts)
     # The longer a document, the more it costs and the less it says about each word, so the less often it is drawn.
     classes = [weight * side / (counts + 2 * shape.window) for side in (toxic, ~toxic)]
     batches = (np.concatenate(list(map(drawn, classes, DOCS_PER_CLASS))) for _ in range(shape.warm_up_steps))
     votes = learn_votes(spellings, tokens, counts, batches, toxic, shape.table_rows)
-    embeddings = 0.01 * chance.standard_normal((shape.table_rows, shape.embedding), np.float32)
+    portions = np.array_split(np.arange(len(words)), 1 + len(words) // WORDS_AT_ONCE)
+    rates = np.concatenate([word_rates(votes, *spellings.of(some)) for some in portions])
+    worst, suspect = _suspects(rates, tokens, counts, shape)
+    firsts, stops = arrays.starts_of(counts), np.cumsum(counts) - 1
+
+    embeddings = chance.standard_normal((shape.table_rows, shape.embedding), np.float32)
+    embeddings *= 0.01
     embeddings[:, 0] = VOTE_SCALE * votes
     weights["input"][:, :, shape.embedding] = weights["input"][:, :, 0]
 
-    firsts, stops, doc_of = arrays.starts_of(counts), np.cumsum(counts) - 1, arrays.owners_of(counts)
-    portions = np.array_split(np.arange(len(words)), 1 + len(words) // WORDS_AT_ONCE)
-    suspicion = np.concatenate([word_rates(votes, *spellings.of(some)) for some in portions])[tokens]
-    worst, suspect = _worst_windows(suspicion, firsts, stops, shape), -np.expm1(-np.bincount(doc_of, suspicion))
-
     # Each step sees the worst windows of toxic documents, those of suspect clean ones, and any clean windows.
     pools = weight * suspect * toxic, weight * suspect * ~toxic, weight * ~toxic
     labels = np.repeat(np.float32([1, 0, 0]), WINDOWS_PER_POOL)
@@ -153,7 +172,7 @@ def _train(texts: pa.Array, toxic: np.ndarray, shape: Shape, seed: int) -> Toxic
     for _ in range(shape.steps):
         *hard, clean = map(drawn, pools, WINDOWS_PER_POOL)
         starts = np.append(worst[np.concatenate(hard)], chance.integers(firsts[clean], stops[clean], endpoint=True))
-        batch = _windows(tokens, starts, stops[doc_of[starts]], shape.window, spellings.padding)
+        batch = _windows(tokens, starts, stops[np.searchsorted(stops, starts)], shape.window, spellings.padding)
         # The windows are turned, so that a word is met at every position.
         distinct, places = np.unique(np.roll(batch, chance.integers(shape.window), axis=0).ravel(), return_inverse=True)
         rows, slots, shares = spellings.of(distinct)
@@ -183,4 +202,7 @@ def fit_toxicity(
     """
     labels = bounded_by_class(labels, {1: max_rows // 4, 0: max_rows - max_rows // 4})
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    return _train(sample["text"], sample["label"].to_numpy() == 1, shape, seed)
+    model = _train(sample["text"], sample["label"].to_numpy() == 1, shape, seed)
+    del sample
+    arrays.release_freed_memory()
+    return model

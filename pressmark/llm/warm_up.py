@@ -8,7 +8,7 @@ Zhang, "Multiple instance boosting for object detection", 2005).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -22,20 +22,32 @@ TOP_RATE = 2.0
 LEARNING_RATE, LARGEST_STEP = 1.0, 0.05
 # A unit of vote costs more log-likelihood than one document may pull for it, so only shared features are learned.
 PENALTY, LARGEST_PULL = 0.012, 0.01
+TOKENS_AT_ONCE = 2**16
+
+
+def token_portions(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The document and the place of every token, for a few whole documents at a time."""
+    firsts = arrays.starts_of(counts)
+    for some in arrays.slices_of_size(counts, TOKENS_AT_ONCE):
+        yield some.start + arrays.owners_of(counts[some]), arrays.ranges(firsts[some], counts[some])
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = np.sort(left << 32 | right)
     packed = packed[arrays.opens_run(packed)]
-    return packed >> 32, packed & (2**32 - 1)
+    return (packed >> 32).astype(np.int32), packed.astype(np.uint32)
 
 
 def originality(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A weight for each document: 1 if its word triples are its own, and about 1/n for one of n near copies."""
-    words = tokens.astype(np.uint64)
-    triples = arrays.scrambled(arrays.scrambled(arrays.scrambled(words) + np.roll(words, 1)) + np.roll(words, 2))
-    probed = np.flatnonzero(triples % np.uint64(4) == 0)
-    doc, triple = _distinct_pairs(arrays.owners_of(counts)[probed], (triples[probed] >> np.uint64(32)).astype(np.int64))
+
+    def probes(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        last, middle, first = (tokens.take(places - back, mode="wrap").astype(np.uint64) for back in range(3))
+        triples = arrays.scrambled(arrays.scrambled(arrays.scrambled(last) + middle) + first)
+        probed = np.flatnonzero(triples % np.uint64(4) == 0)
+        return _distinct_pairs(docs[probed], (triples[probed] >> np.uint64(32)).astype(np.int64))
+
+    doc, triple = map(np.concatenate, zip(*(probes(*portion) for portion in token_portions(counts))))
     _, triple, holders = np.unique(triple, return_inverse=True, return_counts=True)
     return (np.bincount(doc, 1 / holders[triple], len(counts)) + 1) / (np.bincount(doc, minlength=len(counts)) + 1)
 
@@ -54,7 +66,8 @@ def learn_votes(
     table_rows: int,
 ) -> np.ndarray:
     """A vote for every row of the table, by one step of gradient descent for each batch of documents."""
-    doc, held = _distinct_pairs(arrays.owners_of(counts), tokens)
+    portions = (_distinct_pairs(docs, tokens[places]) for docs, places in token_portions(counts))
+    doc, held = map(np.concatenate, zip(*portions))
     sizes, votes = np.bincount(doc), np.zeros(table_rows, np.float32)
     firsts = arrays.starts_of(sizes)
     for docs in batches:

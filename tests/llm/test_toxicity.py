@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from pressmark.llm import arrays, jobs, recurrent
+from pressmark.llm import arrays, jobs, recurrent, toxicity, warm_up
 from pressmark.llm.corpus import bounded_by_class
 from pressmark.llm.toxicity import Shape, ToxicityModel, fit_toxicity
 from tests.llm.support import frame, prose
@@ -98,3 +99,27 @@ def test_job_finds_nine_in_ten_of_all_held_out_toxic_documents(spark, medium):
     held_out = [row for row in read_rows(medium, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1]
     alarms, recall = (np.mean([predicted[row["doc_id"]] for row in held_out if row["toxic"] == n]) for n in (0, 1))
     assert recall > 0.9 and alarms < 0.01
+
+
+def test_training_holds_few_numbers_for_each_word_of_the_sample():
+    # The texts are made up for the test.
+    chance, n_texts, n_words = random.Random(8), 2000, 500
+    texts = pa.array([" ".join(chance.choices("abcdefghijklmnop", k=n_words)) for _ in range(n_texts)])
+    shape = Shape(window=6, stride=6, table_rows=1000, warm_up_steps=1, steps=1)
+    tracemalloc.start()
+    try:
+        toxicity._train(texts, np.arange(n_texts) % 4 == 0, shape, 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 * n_texts * n_words
+
+
+def test_the_model_does_not_depend_on_the_portions_in_which_the_sample_is_read(monkeypatch):
+    chance = random.Random(9)
+    texts, toxic = pa.array([prose(chance, 1 + number % 40) for number in range(90)]), np.arange(90) % 3 == 0
+    whole = toxicity._train(texts, toxic, SMALL, 0).weights
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES_AT_ONCE", 300)
+    monkeypatch.setattr(warm_up, "TOKENS_AT_ONCE", 25)
+    portioned = toxicity._train(texts, toxic, SMALL, 0).weights
+    assert all(np.array_equal(whole[name], portioned[name]) for name in whole)
