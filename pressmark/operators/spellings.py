@@ -3,11 +3,14 @@
 Each text gets a few *signatures*, such that two texts within the distance share at least one. Only texts that share
 a signature and are of similar length meet, and their edit distance decides.
 
-An edit destroys at most three of a text's trigrams. So with the trigrams in one order, rarest first, the first two
-that close texts share lie among the first ``3 * distance + 2`` of each, and a signature is a pair from that prefix.
+An edit destroys at most three of a text's trigrams. So with the trigrams in one order, rarest first, the first that
+close texts share lies among the first ``3 * distance + 1`` of each, and these are the signatures. A *crowded* one is
+split by the second shared trigram, which lies at most one place further on. Only the first signature that two texts
+share reports them, so their pair need not be shuffled to be counted once.
+
 Texts too short to be sure of sharing two trigrams are signed by what is left of them after some deletions instead.
-So are the texts of a *crowded* signature, such as names from one template. Deletions give many more signatures, but
-only near neighbours share one, so the work stays in proportion to the texts and their matches.
+So are the texts of a signature that is still crowded when split, such as names from one template. Deletions give many
+more signatures, but only near neighbours share one, so the work stays in proportion to the texts and their matches.
 """
 
 from __future__ import annotations
@@ -18,13 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressmark.functions.columns import let, literals, once, quoted
-from pressmark.operators.joins import balanced_join, lookup, measured_side, salted_join, stack
+from pressmark.operators.joins import lookup, measured_side, salted_join, stack
 from pressmark.scratch import materialize
+from pressmark.session import tasks_for
 
 GRAM = 3
 PADDING = " " * (GRAM - 1)
-# Beyond this many candidates of this length under one signature, deletions cost less than comparing with them all.
-CROWD, USUAL_LENGTH = 1000, 32
+# Beyond this many texts of this length under one signature, deletions cost less than a scan of all their parities.
+CROWD, USUAL_LENGTH = 20_000, 32
+SIGNATURES_PER_TASK = 2**18
+TERMS_AT_ONCE = 128
+COMPARED = ("scope", "text", "size", "parity")
 
 
 def _trigrams() -> Column:
@@ -52,7 +59,7 @@ def _profiles(terms: DataFrame, candidates: DataFrame, by: Sequence[str], distan
     both = side(terms, "term", True).union(side(candidates, "candidate", False)).groupBy("by", "text")
     texts = both.agg(F.max("is_term").alias("is_term"), (~F.min("is_term")).alias("is_candidate"))
     parity = F.expr("aggregate(split(text, ''), 0L, (bits, it) -> bits ^ shiftleft(bigint(it != ''), hash(it)))")
-    traits = {"id": F.monotonically_increasing_id(), "grams": _trigrams(), "parity": parity}
+    traits = {"id": F.monotonically_increasing_id(), "size": F.length("text"), "grams": _trigrams(), "parity": parity}
     # A text costs far more work than its size suggests, so tasks are not merged by size here.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scoped = texts.repartition(tasks, "text").withColumn("scope", F.xxhash64(F.to_json("by")))
@@ -72,47 +79,121 @@ def _deletions(distance: int) -> str:
     return f"transform({remains}, rest -> xxhash64(scope, rest))"
 
 
-def _signatures(distance: int) -> str:
-    """Of two close texts, either both are short enough for deletions or both long enough for trigrams."""
-    short, later = GRAM * distance, "slice(rarest, place + 2, size(rarest))"
-    pairs = f"flatten(transform(rarest, (gram, place) -> transform({later}, other -> xxhash64(gram, other))))"
-    return f"""IF(length(text) <= {short}, {_deletions(distance)}, array())
-               || IF(length(text) > {short - distance}, {pairs}, array())"""
-
+def _by_one_trigram(profiles: DataFrame, distance: int) -> DataFrame:
+    """The longer texts, once for each ``bucket``: a signature within a band of lengths.
 
-def _sides(profiles: DataFrame, signatures: str, distance: int) -> tuple[DataFrame, DataFrame]:
-    """The terms and the candidates, once for each ``bucket``: a signature within a band of lengths."""
-    band, compared = 2 * distance + 1, ("id", "scope", "text", "size", "parity")
-    signed = profiles.selectExpr("*", "length(text) AS size", f"explode({signatures}) AS signature")
-    own = f"xxhash64(signature, (size + {distance}) DIV {band})"
+    ``earlier`` has the text's other trigrams that come before the signature's last.
+    """
+    band, leading = 2 * distance + 1, f"slice(rarest, 1, {GRAM * distance + 1})"
+    long = profiles.where(F.col("size") > (GRAM - 1) * distance)
+    own = f"(size + {distance}) DIV {band}"
     # The lengths that a term can reach lie in at most two bands.
-    reached = f"transform(sequence(size DIV {band}, (size + {2 * distance}) DIV {band}), it -> xxhash64(signature, it))"
-    sought = signed.where("is_term").selectExpr(f"explode({reached}) AS bucket", *compared)
-    return sought, signed.where("is_candidate").selectExpr(f"{own} AS bucket", *compared)
+    reached = f"sequence(size DIV {band}, (size + {2 * distance}) DIV {band})"
+    banded = long.selectExpr("*", f"explode(IF(is_term, {reached}, array({own}))) AS band")
+    placed = {
+        "bucket": F.xxhash64("gram", "band"),
+        "earlier": F.expr("slice(rarest, 1, place)"),
+        "is_candidate": F.expr(f"is_candidate AND band = {own}"),
+    }
+    return banded.selectExpr("*", f"posexplode({leading}) AS (place, gram)").withColumns(placed)
 
 
-def _uncrowded_sides(profiles: DataFrame, distance: int, crowd: int) -> Sequence[DataFrame]:
-    sides = _sides(profiles, _signatures(distance), distance)
-    is_crowded = F.count("*") > crowd * F.pow(F.greatest(F.max("size") / USUAL_LENGTH, F.lit(1)), distance)
-    crowded = measured_side(sides[1].groupBy("bucket").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
-    if crowded.isEmpty():
-        return sides
-    members = balanced_join(stack(sides), crowded, "bucket").select("id").distinct()
-    finer = _sides(materialize(profiles.join(members, "id")), _deletions(distance), distance)
-    calm = (lookup(side, crowded, "bucket").where("is_crowded IS NULL").drop("is_crowded") for side in sides)
-    return [stack(parts) for parts in zip(calm, finer)]
+def _by_two_trigrams(members: DataFrame) -> DataFrame:
+    later = members.selectExpr("*", "posexplode(rarest) AS (next_place, next_gram)").where("next_place > place")
+    earlier = F.expr("array_remove(slice(rarest, 1, next_place), gram)")
+    return later.withColumns({"bucket": F.xxhash64("bucket", "next_gram"), "earlier": earlier}).select(members.columns)
 
 
-def _close_pairs(profiles: DataFrame, distance: int, crowd: int) -> DataFrame:
-    """(id, other_text, distance) for each term and different candidate within the distance."""
-    sought, offered = _uncrowded_sides(profiles, distance, crowd)
-    offered = offered.drop("id").withColumnsRenamed({name: f"other_{name}" for name in offered.columns[2:]})
-    plausible = salted_join(sought, offered, "bucket").where(
+def _split_crowds(members: DataFrame, crowd: int, allowance: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The members of calm buckets, and those of crowded ones if there are any.
+
+    A bucket is crowded if both its sides exceed ``allowance`` times ``crowd``. A calm one gets the ``height`` and
+    ``width`` of a grid whose tiles have about ``crowd`` terms and candidates at most.
+    """
+    terms, candidates = F.count_if("is_term"), F.count_if("is_candidate")
+    buckets = members.groupBy("bucket").agg(
+        F.greatest(F.ceil(terms / crowd), F.lit(1)).alias("height"),
+        F.greatest(F.ceil(candidates / crowd), F.lit(1)).alias("width"),
+        (F.least(terms, candidates) > crowd * allowance).alias("is_crowded"),
+    )
+    large = measured_side(buckets.where("height > 1 OR width > 1"))
+    measured = lookup(members, large, "bucket").fillna({"height": 1, "width": 1, "is_crowded": False})
+    crowded = None if large.where("is_crowded").isEmpty() else measured.where("is_crowded").select(members.columns)
+    return measured.where("NOT is_crowded"), crowded
+
+
+def _tiles(members: DataFrame, carried: Sequence[str], tasks: int) -> DataFrame:
+    """One row for each tile, with its ``terms``, its ``candidates`` and the ``parities`` of those."""
+    row, column = "pmod(xxhash64(id), height)", "pmod(xxhash64(id), width)"
+    tiles = f"""array_union(IF(is_term, sequence({row} * width, ({row} + 1) * width - 1), array()),
+                            IF(is_candidate, sequence({column}, height * width - 1, width), array()))"""
+    dealt = members.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(
+        "bucket",
+        "tile",
+        f"is_term AND tile DIV width = {row} AS is_term",
+        f"is_candidate AND tile % width = {column} AS is_candidate",
+        "id",
+        *carried,
+    )
+    terms = F.collect_list(F.when(F.col("is_term"), F.struct("id", *carried)))
+    candidates = F.collect_list(F.when(F.col("is_candidate"), F.struct(*carried)))
+    grouped = dealt.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
+    return grouped.agg(terms.alias("terms"), candidates.alias("candidates"), candidates["parity"].alias("parities"))
+
+
+def _trigram_meetings(members: DataFrame, distance: int, tasks: int) -> DataFrame:
+    """Each term once beside every candidate of similar parity in its buckets, unless deletions sign them both."""
+    carried = (*COMPARED, "earlier", "has_deletions")
+    # Spark holds all that one row expands to, so a tile's terms are taken a few at a time.
+    few = f"transform(sequence(0, size(terms), {TERMS_AT_ONCE}), at -> slice(terms, at + 1, {TERMS_AT_ONCE}))"
+    other = F.inline(F.array(F.get("candidates", "place"))).alias(*(f"other_{name}" for name in carried))
+    return (
+        _tiles(members, carried, tasks)
+        .selectExpr(f"explode({few}) AS terms", "candidates", "parities")
+        .selectExpr("inline(terms)", "candidates", "parities")
+        .selectExpr("*", "posexplode(parities) AS (place, scanned)")
+        .where(f"bit_count(parity ^ scanned) <= {2 * distance}")
+        .select("id", *carried, other)
+        .where("NOT (has_deletions AND other_has_deletions) AND NOT arrays_overlap(earlier, other_earlier)")
+    )
+
+
+def _deletion_meetings(profiles: DataFrame, distance: int) -> DataFrame:
+    """Each term beside every candidate, as often as deletions leave the same of both."""
+    signed = profiles.selectExpr("*", f"explode({_deletions(distance)}) AS bucket")
+    offered = signed.where("is_candidate").selectExpr("bucket", *(f"{name} AS other_{name}" for name in COMPARED))
+    return salted_join(signed.where("is_term").select("bucket", "id", *COMPARED), offered, "bucket")
+
+
+def _verified(meetings: DataFrame, distance: int) -> DataFrame:
+    plausible = meetings.where(
         f"""bit_count(parity ^ other_parity) + abs(size - other_size) <= {2 * distance}
             AND abs(size - other_size) <= {distance} AND text != other_text AND scope = other_scope"""
     )
     measured = plausible.withColumn("distance", once(F.levenshtein("text", "other_text", distance)))
-    return measured.where("distance > 0").select("id", "other_text", "distance").distinct()
+    return measured.where("distance > 0").select("id", "other_text", "distance")
+
+
+def _close_pairs(profiles: DataFrame, distance: int, crowd: int) -> DataFrame:
+    """(id, other_text, distance) for each term and different candidate within the distance.
+
+    Of two close texts, either both are short enough for deletions or both long enough for trigrams.
+    """
+    spark, has_deletions = profiles.sparkSession, F.col("size") <= GRAM * distance
+    tasks = tasks_for(spark, profiles.count() * (GRAM * distance + 1), SIGNATURES_PER_TASK)
+    calm, crowded = _split_crowds(_by_one_trigram(profiles, distance), crowd, F.lit(1))
+    if crowded is not None:
+        allowance = F.pow(F.greatest(F.max("size") / USUAL_LENGTH, F.lit(1)), distance)
+        calmed, crowded = _split_crowds(_by_two_trigrams(crowded), crowd, allowance)
+        calm = stack([calm, calmed])
+    if crowded is None:
+        deleted = profiles.where(has_deletions)
+    else:
+        in_crowd = measured_side(crowded.select("id", *literals(in_crowd=True)).distinct())
+        calm, has_deletions = lookup(calm, in_crowd, "id"), has_deletions | F.isnotnull("in_crowd")
+        deleted = lookup(profiles, in_crowd, "id").where(has_deletions).repartition(tasks, "id")
+    met_once = _trigram_meetings(calm.withColumn("has_deletions", has_deletions), distance, tasks)
+    return _verified(met_once, distance).union(_verified(_deletion_meetings(deleted, distance), distance).distinct())
 
 
 class SpellingMatch:

@@ -67,6 +67,14 @@ def private_session(spark: SparkSession) -> SparkSession:
     return other
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks that none gets much more than ``per_task`` of some work, and one for each core at least.
+
+    Spark sizes tasks by their shuffled bytes, which say little where rows compress well or multiply within the task.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not leave executors idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -109,6 +109,12 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scans.apply(number).longMetric("numOutputRows").value() for number in range(scans.size()))
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """The number of rows in the largest shuffle of a result that has been collected."""
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\([^)]*rowCount=([^,)]+)", explained(result))
+    return int(max(map(float, counts)))
+
+
 def explained(result: DataFrame) -> str:
     """The formatted plan, which after a run has the number of rows in each shuffle."""
     with redirect_stdout(StringIO()) as printed:

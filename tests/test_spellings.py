@@ -8,7 +8,7 @@ from pressmark.operators.spellings import SpellingMatch
 from pressmark.plans.links import jobs
 from pressmark.plans.traffic.jobs import suggest_redirects
 from pressmark.session import settings
-from tests.support import in_order, physical_plan, tuples
+from tests.support import in_order, physical_plan, rows_shuffled, tuples
 
 LETTERS = "aabcé \n\U0001f332"
 
@@ -77,3 +77,22 @@ def test_redirects_are_suggested_for_the_addresses_that_readers_miss(spark, tabl
         ("grapher/oax", 1, "grapher/oak", 1, 1),
         ("x", 1, None, None, 0),
     ]
+
+
+def numbered_names(spark, count: int):
+    return spark.range(count, numPartitions=4).selectExpr("format_string('Forest area, plot %03d', id)")
+
+
+def test_a_few_rows_are_shuffled_for_each_text_however_many_are_close(spark):
+    names = numbered_names(spark, 1000)
+    closest = SpellingMatch(names.toDF("term"), names.toDF("candidate")).closest()
+    assert min(row.n_close for row in closest.collect()) == 3 * 9 + 3 * 81
+    assert rows_shuffled(closest) <= 15 * 1000
+
+
+@pytest.mark.parametrize(("n_terms", "n_candidates"), [(120, 5), (5, 120)])
+def test_a_long_side_is_tiled_without_losing_or_repeating_a_pair(spark, n_terms, n_candidates):
+    terms = numbered_names(spark, n_terms).toDF("term")
+    candidates = numbered_names(spark, n_candidates).toDF("candidate")
+    expected = terms.crossJoin(candidates).selectExpr("*", "levenshtein(term, candidate) AS distance")
+    assert tuples(SpellingMatch(terms, candidates, crowd=8).pairs()) == tuples(expected.where("distance IN (1, 2)"))
