@@ -96,3 +96,14 @@ def test_a_long_side_is_tiled_without_losing_or_repeating_a_pair(spark, n_terms,
     candidates = numbered_names(spark, n_candidates).toDF("candidate")
     expected = terms.crossJoin(candidates).selectExpr("*", "levenshtein(term, candidate) AS distance")
     assert tuples(SpellingMatch(terms, candidates, crowd=8).pairs()) == tuples(expected.where("distance IN (1, 2)"))
+
+
+def test_similar_addresses_are_not_shuffled_pair_by_pair(spark, tables):
+    slugs = [f"forest-plot-{number:03}" for number in range(1000)]
+    folder = tables(
+        posts=[{"post_id": key, "slug": slug, "published": True} for key, slug in enumerate(slugs[::2])],
+        pageviews=[{"view_id": key, "page_path": f"/{slug}"} for key, slug in enumerate(slugs[1::2])],
+    )
+    suggested = suggest_redirects(spark, folder)
+    assert [(row.distance, row.n_close) for row in suggested.collect()] == [(1, 5 + 2 * 5 * 9)] * 500
+    assert rows_shuffled(suggested) <= 15 * len(slugs)
