@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from pressmark import scratch
 from pressmark.functions import text
 from pressmark.functions.columns import ColumnOrName
-from pressmark.operators.joins import balanced_join, salted_join
+from pressmark.operators.joins import ROW_OVERHEAD, balanced_join, fits_broadcast, measured_side, salted_join
+from pressmark.session import tasks_for
 
 UNIT = 1_000_000
 # A word that every text has. Its counts are the sizes of the labels.
 EVERY_TEXT = ""
+# A vote is the weight that one word of one text gives to one label.
+VOTES_PER_TASK = 2**21
 
 
 def distinct_words(*texts: ColumnOrName) -> Column:
@@ -36,6 +40,31 @@ def _in_units(weight: Column) -> Column:
     return F.floor(weight * UNIT)
 
 
+def _votes(words: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join (key, word) with (word, label, weight), and leave all votes of a key in one task.
+
+    Votes far outnumber words, so none is shuffled as a row. The weights of the most used words are broadcast, as
+    many as fit, and those of any other word travel with it as arrays.
+    """
+    spark, listed = words.sparkSession, F.collect_list(F.struct("label", "weight"))
+    packed = model.groupBy("word").agg(listed["label"].alias("label"), listed["weight"].alias("weight"))
+    packed = packed.join(words.groupBy("word").count(), "word").withColumn("level", F.floor(F.log2("count")))
+    packed = scratch.materialize(packed)
+
+    size = 3 * ROW_OVERHEAD + F.octet_length("word") + 16 * F.size("label") + F.length(F.col("label").cast("string"))
+    levels = packed.groupBy("level").agg(F.sum(size).alias("size"), F.expr("sum(count * size(label)) AS votes"))
+    levels = sorted(levels.collect(), reverse=True)
+    sizes = accumulate(row.size for row in levels)
+    is_common = F.col("level").isin([row.level for row, so_far in zip(levels, sizes) if fits_broadcast(spark, so_far)])
+    common = packed.where(is_common).selectExpr("word", "label AS common_label", "weight AS common_weight")
+
+    with_rare = salted_join(words, packed.where(~is_common).select("word", "label", "weight"), "word", "left")
+    gathered = with_rare.repartition(tasks_for(spark, sum(row.votes for row in levels), VOTES_PER_TASK), *key)
+    either = (F.coalesce(name, f"common_{name}").alias(name) for name in ("label", "weight"))
+    arrays = gathered.join(F.broadcast(common), "word", "left").select(*key, *either)
+    return arrays.select(*key, F.inline(F.arrays_zip("label", "weight")).alias("label", "weight"))
+
+
 @dataclass(frozen=True)
 class WordClassifier:
     """``priors`` has (label, prior), and ``weights`` has (word, label, prior, weight) for telling words."""
@@ -88,10 +117,13 @@ class WordClassifier:
         words speak for and the commonest ones, and no other label needs scoring. The score is a
         label's probability among all labels, in which the others take part with the rest of the priors.
         """
+        priors = measured_side(self.priors.withColumnRenamed("label", "known"))
         commonest = self.priors.orderBy(F.desc("prior"), "label").limit(count)
-        model = self.weights.union(commonest.select(F.lit(EVERY_TEXT), "label", "prior", F.lit(0)))
-        support = salted_join(texts.select(*key, _each_word()), model, "word").groupBy(*key, "label")
-        support = support.agg((F.max("prior") + F.sum("weight")).alias("support"), F.max("prior").alias("prior"))
+        model = self.weights.drop("prior").union(commonest.select(F.lit(EVERY_TEXT), "label", F.lit(0)))
+        words = scratch.materialize(texts.select(*key, "words")).select(*key, _each_word())
+        votes = _votes(words, model, key).groupBy(*key, "label").agg(F.sum("weight").alias("weight"))
+        support = votes.join(priors, F.col("label").eqNullSafe(F.col("known")))
+        support = support.select(*key, "label", (F.col("prior") + F.col("weight")).alias("support"), "prior")
 
         order = Window.partitionBy(*key).orderBy(F.desc("support"), "label")
         whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,7 @@ from pressmark.learning.classifier import WordClassifier
 from pressmark.plans.links.jobs import related_charts
 from pressmark.plans.suggestions import jobs
 from pressmark.session import settings
-from tests.support import html_prose, read_rows, tuples, words_of
+from tests.support import html_prose, read_rows, rows_shuffled, tuples, words_of
 
 
 def tags_by(folder: str, column: str) -> dict[int, set[int]]:
@@ -179,3 +179,24 @@ def test_topics_that_only_rare_words_mark_are_found(spark, tables):
     topics = tuples(jobs.cluster_post_topics(spark, folder, 2), "post_id", "topic")
     found = Counter((key % 2, topic) for key, topic in topics)
     assert max(found[0, 0] + found[1, 1], found[0, 1] + found[1, 0]) > 0.95 * len(titles)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "4k"])
+def test_labels_are_ranked_without_shuffling_a_row_for_each_text_and_label(spark, broadcast_bytes):
+    chance, labels = random.Random(9), range(50)
+    weights = {(f"w{word}", label): chance.randrange(10**6) for word in range(21) for label in labels}
+    texts = [(key, ["w20", f"w{key % 20}", "unknown"]) for key in range(100)]
+    rows = [(word, label, -label, weight) for (word, label), weight in weights.items()]
+    model = WordClassifier(
+        spark.createDataFrame([(label, -label) for label in labels], "label int, prior bigint"),
+        spark.createDataFrame(rows, "word string, label int, prior bigint, weight bigint"),
+        n_examples=1,
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        ranked = model.rank_labels(spark.createDataFrame(texts, "id int, words array<string>"), ["id"], 1)
+        found = {row.id: row.label for row in ranked.collect()}
+    assert found == {
+        key: max(labels, key=lambda label: sum(weights.get((word, label), 0) for word in words) - label)
+        for key, words in texts
+    }
+    assert rows_shuffled(ranked) <= 4 * len(texts)
