@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pressmark.functions import json_walk, text, variants
 from pressmark.functions.columns import ColumnOrName
 from pressmark.functions.json_text import STRING, UNLIMITED
-from pressmark.functions.json_walk import indent, map_documents
+from pressmark.functions.json_walk import indent, map_documents, portions
 
 LEAF = pa.struct({"path": "string", "json_type": "string", "text_value": "string", "number_value": "double"})
 ADDRESS = pa.struct({"block_type": "string", "url": "string"})
@@ -39,8 +39,9 @@ def prose(json_text: ColumnOrName) -> Column:
 
 def _walked(json_text: ColumnOrName, convert: Callable[[Any], Any], result_type: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result_type))
-    def walk(texts: pa.Array) -> pa.Array:
-        return map_documents(convert, texts, result_type)
+    def walk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in portions(batches):
+            yield map_documents(convert, texts, result_type)
 
     return walk(json_text)
 

@@ -264,3 +264,14 @@ def test_a_config_that_no_variant_holds_stops_no_job(spark, tables):
     assert keys == [("dimensions", "array"), (key, "number"), ("originUrl", "string")]
     with pytest.raises(SparkRuntimeException, match="too deep or too large"):
         evaluate(spark, variants.parse_fields, ["9" * 5000])
+
+
+def test_a_worker_does_not_hold_the_results_of_a_whole_batch(spark):
+    def with_memory_in_use(document):
+        return f"{pa.total_allocated_bytes()} {json_walk.markdown(document)}"
+
+    content = json.dumps({"body": [{"type": "heading", "text": "forest " * 1000}]})
+    rows = spark.range(2000, numPartitions=1).selectExpr(f"'{content}' || repeat(' ', int(id % 2)) AS content")
+    walked = rows.select(documents._walked("content", with_memory_in_use, pa.string()).alias("result"))
+    in_use = [size for (size,) in walked.selectExpr("bigint(substring_index(result, ' ', 1))").collect()]
+    assert len(in_use) == 2000 and max(in_use) - min(in_use) < 2000 * len(content) / 4
