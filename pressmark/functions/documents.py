@@ -65,7 +65,8 @@ def indented(compact_json: ColumnOrName, width: int = 2) -> Column:
     """Compact JSON laid out with one member or element per line."""
 
     @F.arrow_udf("string")
-    def lay_out(texts: pa.Array) -> pa.Array:
-        return pa.array([value and indent(value, width) for value in texts.to_pylist()], pa.string())
+    def lay_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in portions(batches):
+            yield pa.array([value and indent(value, width) for value in texts.to_pylist()], pa.string())
 
     return lay_out(compact_json)

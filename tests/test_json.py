@@ -275,3 +275,12 @@ def test_a_worker_does_not_hold_the_results_of_a_whole_batch(spark):
     walked = rows.select(documents._walked("content", with_memory_in_use, pa.string()).alias("result"))
     in_use = [size for (size,) in walked.selectExpr("bigint(substring_index(result, ' ', 1))").collect()]
     assert len(in_use) == 2000 and max(in_use) - min(in_use) < 2000 * len(content) / 4
+
+
+def test_leaves_stay_with_their_documents_across_portions(spark, tables):
+    sizes = [3, json_walk.BYTES_AT_ONCE, 0, *[json_walk.BYTES_AT_ONCE // 3] * 4, 2 * json_walk.BYTES_AT_ONCE, 1]
+    contents = [content for size in sizes for content in (json.dumps(["x" * size]), None, "{")]
+    folder = tables(posts_gdocs=[{"gdoc_id": str(key), "content_json": it} for key, it in enumerate(contents)])
+    found = {int(row.gdoc_id): len(row.text_value) for row in post_jobs.json_leaves(spark, folder).collect()}
+    assert found == {3 * number: size for number, size in enumerate(sizes)}
+    assert list(map(len, json_walk.portions([pa.array(contents), pa.array([], pa.string())]))) == [4, 12, 6, 5]
