@@ -20,6 +20,7 @@ from pressmark.functions.required_text import Choice, required_text
 from pressmark.operators import bitmaps
 from pressmark.operators.joins import stack
 from pressmark.scratch import materialize_measured
+from pressmark.session import tasks_for
 from pressmark.sources.tables import table_path, write_tables
 from pressmark.sources.versions import Versions
 
@@ -32,6 +33,8 @@ GRAMS_PER_NEEDLE = 16
 MAX_NAMED_BLOCKS = 10_000
 # Up to this many masks are broadcast. Beyond that, blocks share a mask as in a Bloom filter.
 MAX_MASKS = 2**20
+# A task holds the masks of its texts in memory, and a text adds at most one for each of its bytes.
+BYTES_PER_TASK = 2**22
 TEXTS = "table_name string, row_id string, text string, block bigint, bit bigint"
 GRAMS = "gram string, block bigint, bits bigint"
 
@@ -95,13 +98,15 @@ class TrigramIndex:
     def build(self, texts: DataFrame) -> TrigramIndex:
         """Index (table_name, row_id, text) as a new version. Searches use the last one until it is complete.
 
-        A block's masks are complete before the shuffle, so the commonest gram sends one row per 64 texts.
+        Whole blocks are dealt to as many tasks as their size needs. Each finishes its masks, so none is shuffled.
         """
         placed = bitmaps.with_bits(texts.select("table_name", "row_id", "text")).where("text IS NOT NULL")
         with self._versions.writing() as version:
             stored = write_tables(self._spark, {"texts": placed}, version.folder)["texts"]
             grams = F.array_distinct(F.regexp_extract_all(_folded("text"), F.lit(GRAM_AT_EACH_CHARACTER)))
-            masks = bitmaps.masks(stored.select(F.explode(grams).alias("gram"), "block", "bit"), "gram")
+            size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+            blocks = stored.repartition(tasks_for(self._spark, size, BYTES_PER_TASK), "block")
+            masks = bitmaps.masks(blocks.select(F.explode(grams).alias("gram"), "block", "bit"), "gram")
             write_tables(self._spark, {"grams": masks}, version.folder)
         return self
 

@@ -109,3 +109,12 @@ def test_the_sample_pages_are_found_as_by_the_job_that_scans_them(spark, tiny):
     scanned = find_mentions(spark, tiny, "forest").selectExpr("coalesce(gdoc_id, string(wordpress_id))", "n_mentions")
     indexed = search_catalogue_patterns(spark, tiny, {"it": {"substring": "forest"}}).where("table_name LIKE 'posts%'")
     assert tuples(indexed, "row_id", "n_matches") == tuples(scanned) != []
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trigram_index, "BYTES_PER_TASK", 4000, raising=False)
+    names = spark.range(12_000, numPartitions=1)
+    names = names.selectExpr("'plots' AS table_name", "string(id) AS row_id", "format_string('plot %05d', id) AS text")
+    index = TrigramIndex(spark, str(tmp_path)).build(names)
+    assert len(list(tmp_path.glob("**/grams.parquet/part-*"))) > 25
+    assert tuples(index.search({"it": {"substring": "t 0777"}}), "row_id") == [(str(key),) for key in range(7770, 7780)]
