@@ -11,11 +11,12 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions.columns import named, quoted
+from pressmark.session import tasks_for
 
 Keys = str | Sequence[str]
 BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
@@ -23,6 +24,8 @@ BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 ROW_OVERHEAD = 32
 # A key is salted so that each of its parts is at most this share of an average task.
 PART_OF_TASK = 0.25
+# Narrow rows take many times their shuffled bytes to sort, so a task of a large join gets about this many at most.
+ROWS_PER_TASK = 2**20
 
 
 def _names(keys: Keys) -> list[str]:
@@ -85,15 +88,16 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner
     return left.join(keyed, balanced_condition(keys), how).drop(*keys.values())
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(facts: DataFrame, keys: list[str], tasks: int) -> tuple[DataFrame, int]:
     """(_key, _parts): the hash of each key that is too frequent for one task, and how many parts it needs.
 
-    Each such key holds a fixed share of the rows, so there are at most a few per shuffle partition.
+    Each such key holds a fixed share of a task's rows, so there are at most a few per task. Also counts the facts.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    parts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * (tasks / PART_OF_TASK))
-    return scratch.materialize(counts.select("_key", parts.alias("_parts")).where("_parts > 1"))
+    counts, counted = facts.groupBy(F.xxhash64(*keys).alias("_key")).count(), Observation()
+    per_task = F.least(counts.agg(F.sum("count")).scalar() / tasks, F.lit(ROWS_PER_TASK))
+    parts = F.ceil(F.col("count") / (per_task * PART_OF_TASK)).alias("_parts")
+    hot = counts.observe(counted, F.sum("count").alias("rows")).select("_key", parts).where("_parts > 1")
+    return scratch.materialize(hot), counted.get["rows"] or 0
 
 
 def salted_join(facts: DataFrame, details: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -101,6 +105,7 @@ def salted_join(facts: DataFrame, details: DataFrame, on: Keys, how: str = "inne
 
     If the details measure small, they are broadcast and the facts never move. Otherwise the keys are
     counted, the facts of each hot key are dealt into parts, and its details are copied to every part.
+    The tasks of a large join grow in number with the facts, not in size.
     """
     keys = _names(on)
     columns = [*facts.columns, *(name for name in details.columns if name not in keys)]
@@ -108,14 +113,21 @@ def salted_join(facts: DataFrame, details: DataFrame, on: Keys, how: str = "inne
     if is_small:
         return facts.join(F.broadcast(details), keys, how).select(*columns)
 
-    hot = F.broadcast(_hot_keys(facts, keys))
+    spark = facts.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot, n_facts = _hot_keys(facts, keys, tasks)
+    hot = F.broadcast(hot)
     is_hot, parts = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_parts", F.lit(1))
     # The input split is hashed too, so that exact copies spread. A retried task deals the same way.
     part = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), parts)
     dealt = facts.join(hot, is_hot, "left").select(*facts.columns, part.alias("_part"))
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
     copied = details.join(hot, is_hot, "left").select(*details.columns, every_part)
-    return balanced_join(dealt, copied, [*keys, "_part"], how).select(*columns)
+    keys = [*keys, "_part"]
+    if n_facts <= ROWS_PER_TASK * min(tasks, spark.sparkContext.defaultParallelism):
+        return balanced_join(dealt, copied, keys, how).select(*columns)
+    tasks = max(tasks, tasks_for(spark, n_facts, ROWS_PER_TASK))
+    return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys, how).select(*columns)
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: Keys) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.cli import all_jobs
+from pressmark.operators import joins
 from pressmark.operators.joins import fits_broadcast, salted_join
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.session import settings
@@ -159,3 +160,16 @@ def test_broadcasts_respect_the_session_threshold(spark, threshold, fits):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_join_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000, raising=False)
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 901 END AS key"
+    facts = spark.range(HOT_ROWS).selectExpr(key, "id")
+    details = spark.range(700).selectExpr("nullif(id % 600, 1) AS key", "-id AS detail")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(facts, details, "key", how).withColumn("task", F.spark_partition_id()).collect()
+        assert salted_join(facts.limit(0), details, "key", how).isEmpty()
+    assert max(Counter(task for _, task in {(row.id, row.task) for row in joined}).values()) < 2500
+    assert in_order(row[:-1] for row in joined) == tuples(facts.join(details, "key", how))
