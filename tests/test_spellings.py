@@ -105,5 +105,7 @@ def test_similar_addresses_are_not_shuffled_pair_by_pair(spark, tables):
         pageviews=[{"view_id": key, "page_path": f"/{slug}"} for key, slug in enumerate(slugs[1::2])],
     )
     suggested = suggest_redirects(spark, folder)
-    assert [(row.distance, row.n_close) for row in suggested.collect()] == [(1, 5 + 2 * 5 * 9)] * 500
+    assert {row.slug: (row.distance, row.n_close) for row in suggested.collect()} == {
+        missed: (1, sum(levenshtein(missed[-3:], live[-3:]) <= 2 for live in slugs[::2])) for missed in slugs[1::2]
+    }
     assert rows_shuffled(suggested) <= 15 * len(slugs)
