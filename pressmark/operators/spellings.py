@@ -3,10 +3,14 @@
 Each text gets a few *signatures*, such that two texts within the distance share at least one. Only texts that share
 a signature and are of similar length meet, and their edit distance decides.
 
-An edit destroys at most three of a text's trigrams. So with the trigrams in one order, rarest first, the first that
-close texts share lies among the first ``3 * distance + 1`` of each, and these are the signatures. A *crowded* one is
-split by the second shared trigram, which lies at most one place further on. Only the first signature that two texts
-share reports them, so their pair need not be shuffled to be counted once.
+An edit destroys at most three of a text's trigrams, and only ones that overlap. So with the trigrams in one order,
+rarest first, a text's signatures are as many as it takes to hold ``distance + 1`` that do not overlap: the first that
+it shares with a close text lies among them. A *crowded* one is split by the second shared trigram, which lies among
+the first ``3 * distance + 2``. Only the first signature that two texts share reports them, so their pair need not be
+shuffled to be counted once.
+
+Any order finds all pairs, as long as all texts use the same. Rarity is therefore read from a fixed number of counters,
+and each text picks its signatures where it lies, without its trigrams being shuffled.
 
 Texts too short to be sure of sharing two trigrams are signed by what is left of them after some deletions instead.
 So are the texts of a signature that is still crowded when split, such as names from one template. Deletions give many
@@ -20,35 +24,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmark.functions.columns import let, literals, once, quoted
+from pressmark.functions.columns import literals, once, quoted
 from pressmark.operators.joins import lookup, measured_side, salted_join, stack
-from pressmark.scratch import materialize
-from pressmark.session import tasks_for
+from pressmark.scratch import materialize, reopened
+from pressmark.session import side_session, tasks_for
 
 GRAM = 3
 PADDING = " " * (GRAM - 1)
 # Beyond this many texts of this length under one signature, deletions cost less than a scan of all their parities.
 CROWD, USUAL_LENGTH = 20_000, 32
+# Trigrams are hashed to codes of this many bits, and counted in this many counters. Sharing either changes no result.
+CODE_BITS, COUNTERS = 31, 2**15
 SIGNATURES_PER_TASK = 2**18
+# A stored text grows tenfold into its signatures, so a task that read the usual share of a table would spill them.
+SMALL_SPLITS = {"spark.sql.files.maxRecordsPerFile": "65536", "spark.sql.files.maxPartitionBytes": "8m"}
 TERMS_AT_ONCE = 128
 COMPARED = ("scope", "text", "size", "parity")
 
 
 def _trigrams() -> Column:
-    """The hashes of a text's trigrams. One that occurs again counts as a second, since two must be shared."""
     padded = F.concat(F.lit(PADDING), "text", F.lit(PADDING))
-    grams = F.sort_array(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{GRAM}}})).")))
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{GRAM}}}))."))
+
+
+def _rarities(texts: DataFrame, spacing: int) -> Column:
+    """A number for each trigram of a text: its count in ``texts``, then its code. Codes lie ``spacing`` apart."""
 
-    def hashes(ordered: Column) -> Column:
-        return F.transform(ordered, lambda gram, at: F.xxhash64("scope", gram, gram.eqNullSafe(F.get(ordered, at - 1))))
+    def hashed(gram: Column) -> Column:
+        return F.pmod(F.hash("scope", gram), 2**CODE_BITS // spacing)
 
-    return F.array_distinct(let(grams, hashes))
+    grams = texts.select("scope", F.explode(_trigrams()).alias("gram"))
+    counted = dict(grams.groupBy(hashed(F.col("gram")) % COUNTERS).count().collect())
+    # Sent as one text, since a list would become one expression for each counter.
+    counts = F.split(F.lit(",".join(str(counted.get(it, 0)) for it in range(COUNTERS))), ",").cast("array<bigint>")
+    hashes = F.transform(_trigrams(), hashed)
+    return F.transform(hashes, lambda it: F.shiftleft(counts[it % COUNTERS], CODE_BITS) + it * spacing)
+
+
+def _with_signatures(texts: DataFrame, distance: int) -> DataFrame:
+    """Add the codes of each text's ``rarest`` trigrams. One of the first ``n_signatures`` outlasts the edits.
+
+    A trigram that occurs again takes the next code, since two must be shared.
+    """
+    kept, starts = GRAM * distance + 2, "slice(starts, 1, n)"
+    for _ in range(distance):
+        starts = f"transform(array({starts}), rest -> filter(rest, it -> it >= array_min(rest) + {GRAM}))[0]"
+    too_few = f"filter(sequence({distance + 1}, {GRAM * distance}), n -> size({starts}) = 0)"
+    codes = f"transform(ranked, (it, at) -> int(pmod(it, {2**CODE_BITS}) + at + 1 - array_position(ranked, it)))"
+    return (
+        texts.withColumn("rarities", once(_rarities(texts, kept)))
+        .withColumn("ranked", once(F.slice(F.sort_array("rarities"), 1, kept)))
+        .withColumn("starts", once(F.expr("transform(ranked, it -> array_position(rarities, it))")))
+        .selectExpr(*texts.columns, f"{codes} AS rarest", f"{distance + 1} + size({too_few}) AS n_signatures")
+    )
 
 
 def _profiles(terms: DataFrame, candidates: DataFrame, by: Sequence[str], distance: int) -> DataFrame:
     """Each distinct (by, text) of either side with ``is_term``, ``is_candidate`` and its ``rarest`` trigrams.
 
-    ``scope`` is the hash of ``by``.
+    The table belongs to a session with ``SMALL_SPLITS``. ``scope`` is the hash of ``by``.
     A bit of ``parity`` says whether the characters of one class are odd in number. An edit flips at most two.
     """
 
@@ -59,16 +93,12 @@ def _profiles(terms: DataFrame, candidates: DataFrame, by: Sequence[str], distan
     both = side(terms, "term", True).union(side(candidates, "candidate", False)).groupBy("by", "text")
     texts = both.agg(F.max("is_term").alias("is_term"), (~F.min("is_term")).alias("is_candidate"))
     parity = F.expr("aggregate(split(text, ''), 0L, (bits, it) -> bits ^ shiftleft(bigint(it != ''), hash(it)))")
-    traits = {"id": F.monotonically_increasing_id(), "size": F.length("text"), "grams": _trigrams(), "parity": parity}
+    traits = {"id": F.monotonically_increasing_id(), "size": F.length("text"), "parity": parity}
     # A text costs far more work than its size suggests, so tasks are not merged by size here.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scoped = texts.repartition(tasks, "text").withColumn("scope", F.xxhash64(F.to_json("by")))
-    texts = materialize(scoped.withColumns(traits))
-
-    grams = texts.select("id", F.explode("grams").alias("gram"))
-    rarest = F.expr(f"slice(sort_array(collect_list((count, gram))).gram, 1, {GRAM * distance + 2}) AS rarest")
-    prefixes = salted_join(grams, grams.groupBy("gram").count(), "gram").groupBy("id").agg(rarest)
-    return materialize(texts.drop("grams").join(prefixes, "id"))
+    texts = reopened(materialize(scoped), side_session(texts.sparkSession, SMALL_SPLITS))
+    return materialize(_with_signatures(texts, distance).withColumns(traits))
 
 
 def _deletions(distance: int) -> str:
@@ -84,18 +114,18 @@ def _by_one_trigram(profiles: DataFrame, distance: int) -> DataFrame:
 
     ``earlier`` has the text's other trigrams that come before the signature's last.
     """
-    band, leading = 2 * distance + 1, f"slice(rarest, 1, {GRAM * distance + 1})"
+    band = 2 * distance + 1
     long = profiles.where(F.col("size") > (GRAM - 1) * distance)
     own = f"(size + {distance}) DIV {band}"
     # The lengths that a term can reach lie in at most two bands.
     reached = f"sequence(size DIV {band}, (size + {2 * distance}) DIV {band})"
     banded = long.selectExpr("*", f"explode(IF(is_term, {reached}, array({own}))) AS band")
     placed = {
-        "bucket": F.xxhash64("gram", "band"),
+        "bucket": F.expr("shiftleft(band, 32) + gram"),
         "earlier": F.expr("slice(rarest, 1, place)"),
         "is_candidate": F.expr(f"is_candidate AND band = {own}"),
     }
-    return banded.selectExpr("*", f"posexplode({leading}) AS (place, gram)").withColumns(placed)
+    return banded.selectExpr("*", "posexplode(slice(rarest, 1, n_signatures)) AS (place, gram)").withColumns(placed)
 
 
 def _by_two_trigrams(members: DataFrame) -> DataFrame:
@@ -117,7 +147,10 @@ def _split_crowds(members: DataFrame, crowd: int, allowance: Column) -> tuple[Da
         (F.least(terms, candidates) > crowd * allowance).alias("is_crowded"),
     )
     large = measured_side(buckets.where("height > 1 OR width > 1"))
-    measured = lookup(members, large, "bucket").fillna({"height": 1, "width": 1, "is_crowded": False})
+    one_tile = {"height": 1, "width": 1, "is_crowded": False}
+    if large.isEmpty():
+        return members.select("*", *literals(**one_tile)), None
+    measured = lookup(members, large, "bucket").fillna(one_tile)
     crowded = None if large.where("is_crowded").isEmpty() else measured.where("is_crowded").select(members.columns)
     return measured.where("NOT is_crowded"), crowded
 
@@ -211,7 +244,8 @@ class SpellingMatch:
             raise ValueError("the greatest distance must be at least 1")
         profiles = _profiles(terms, candidates, by, distance)
         scope = (F.col("by")[name].alias(name) for name in by)
-        self._terms = profiles.where("is_term").select(F.col("id").alias("_id"), *scope, F.col("text").alias("term"))
+        own = reopened(profiles, terms.sparkSession)
+        self._terms = own.where("is_term").select(F.col("id").alias("_id"), *scope, F.col("text").alias("term"))
         self._pairs = _close_pairs(profiles, distance, crowd).toDF("_id", "candidate", "distance")
 
     def pairs(self) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.functions import times, urls
-from pressmark.operators.joins import salted_join
+from pressmark.operators.joins import ROWS_PER_TASK, salted_join
 from pressmark.operators.spans import count_in_spans
+from pressmark.session import tasks_for
 
 # Stands for all pages together where views are grouped by slug. No view's slug starts with a slash.
 WHOLE_SITE = "/"
@@ -18,6 +19,13 @@ def with_slug(views: DataFrame) -> DataFrame:
     return views.withColumn("slug", urls.path_slug("page_path"))
 
 
+def views_per_slug(views: DataFrame) -> DataFrame:
+    """(slug, n_views). Copies are rare, so they are dropped only after the views are dealt to tasks of bounded size."""
+    tasks = tasks_for(views.sparkSession, views.count(), ROWS_PER_TASK)
+    dealt = with_slug(views).select("slug", "view_id").repartition(tasks, "slug", "view_id")
+    return dealt.groupBy("slug").agg(F.count_distinct("view_id").alias("n_views"))
+
+
 def weekly_series(views: DataFrame, by: str) -> DataFrame:
     """(week, series, n_views) for a line chart. Every series has every week, with 0 where it had no views."""
     series = F.coalesce(F.col(by).cast("string"), F.lit("unknown"))

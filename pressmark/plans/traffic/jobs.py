@@ -66,7 +66,7 @@ def suggest_redirects(spark: SparkSession, folder: str, distance: int = 2) -> Da
     """
     db = Database(spark, folder)
     known = redirects.site_addresses(derived.live_slugs(db), db["charts"], db["slug_redirects"], db.site)
-    asked = traffic.with_slug(db["pageviews"]).groupBy("slug").agg(F.count_distinct("view_id").alias("n_views"))
+    asked = traffic.views_per_slug(db["pageviews"])
     missed = scratch.materialize(without_match(asked, known, "slug").toDF("term", "n_views"))
     matched = SpellingMatch(missed, known.where("is_live").selectExpr("slug AS candidate"), distance).closest()
     return missed.join(matched, "term").toDF("slug", "n_views", "suggested_slug", "distance", "n_close")

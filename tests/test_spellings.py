@@ -1,14 +1,17 @@
 """The edit-distance join against comparing all pairs. All texts and their slips are made up for the tests."""
 
 import random
+import string
 
 import pytest
 
+from pressmark.operators import spellings
 from pressmark.operators.spellings import SpellingMatch
 from pressmark.plans.links import jobs
 from pressmark.plans.traffic.jobs import suggest_redirects
+from pressmark.scratch import materialize
 from pressmark.session import settings
-from tests.support import in_order, physical_plan, rows_shuffled, tuples
+from tests.support import explained, in_order, physical_plan, rows_shuffled, tuples
 
 LETTERS = "aabcé \n\U0001f332"
 
@@ -109,3 +112,48 @@ def test_similar_addresses_are_not_shuffled_pair_by_pair(spark, tables):
         missed: (1, sum(levenshtein(missed[-3:], live[-3:]) <= 2 for live in slugs[::2])) for missed in slugs[1::2]
     }
     assert rows_shuffled(suggested) <= 15 * len(slugs)
+
+
+def test_choosing_signatures_shuffles_no_row_for_each_trigram(spark, monkeypatch):
+    shuffled = []
+
+    def measured(rows):
+        rows.collect()
+        if "ShuffleQueryStage" in explained(rows):
+            shuffled.append(rows_shuffled(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(spellings, "materialize", measured)
+    names = numbered_names(spark, 1000).toDF("name").selectExpr("name || ', in hectares for each thousand people'")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        SpellingMatch(names.toDF("term"), names.toDF("candidate"))
+    assert max(shuffled) <= 10 * 1000
+
+
+def test_a_text_takes_fewer_signatures_if_its_rare_trigrams_lie_apart(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(string.ascii_lowercase, k=40)) for _ in range(1000)]
+    term = f"{texts[0][:10]}-{texts[0][11:30]}{texts[0][31:]}"
+    candidates = spark.createDataFrame([(text,) for text in texts], "candidate string")
+    closest = SpellingMatch(spark.createDataFrame([(term,)], "term string"), candidates).closest()
+    assert closest.collect() == [(term, texts[0], 2, 1)]
+    assert rows_shuffled(closest) <= 4 * len(texts)
+
+
+@pytest.mark.parametrize("crowd", [6, 999])
+def test_trigrams_that_share_a_code_or_counter_lose_and_repeat_no_pair(spark, monkeypatch, crowd):
+    monkeypatch.setattr(spellings, "CODE_BITS", 7)
+    monkeypatch.setattr(spellings, "COUNTERS", 3)
+    chance = random.Random(0)
+    texts = {"".join(chance.choices("aaab ", k=chance.randint(3, 13))) for _ in range(250)}
+    terms = spark.createDataFrame([(text,) for text in texts], "term string")
+    candidates = terms.toDF("candidate")
+    measured = ((a, b, levenshtein(a, b)) for a in texts for b in texts if abs(len(a) - len(b)) <= 2)
+    found = SpellingMatch(terms, candidates, crowd=crowd).pairs()
+    assert tuples(found) == in_order(pair for pair in measured if 0 < pair[-1] <= 2)
+
+
+def test_matches_belong_to_the_callers_session(spark):
+    names = numbered_names(spark, 3)
+    match = SpellingMatch(names.toDF("term"), names.toDF("candidate"))
+    assert match.pairs().sparkSession is spark and match.closest().sparkSession is spark
