@@ -1,9 +1,9 @@
 """A copy of a table that is laid out for lookups on several columns at once.
 
-Each lookup column is cut into cells at sampled quantiles, and the rows are sorted along the Z-order curve through
-those cells. A file then spans a narrow range of every lookup column, whatever their distributions. The range of each
-file is kept in a table, so a lookup opens only the files that it may need. Within those, Parquet's own statistics
-and Bloom filters skip further.
+Each lookup column is cut into cells at sampled quantiles. The cells of all but the last column are grouped into strips,
+and each strip is cut into files along the last. A file then spans a narrow range of every lookup column, whatever their
+distributions. The range of each file is kept in a table, so a lookup opens only the files that it may need. Within
+those, rows follow the Z-order curve through the cells, so Parquet's own statistics and Bloom filters skip further.
 """
 
 from __future__ import annotations
@@ -97,7 +97,9 @@ class _Layout(NamedTuple):
 
 
 def _quantiles(rows: DataFrame, columns: Sequence[str], n_rows: int, cells: int) -> dict[str, list[str]]:
-    sample = rows.select(*map(quoted, columns)).sample(min(1.0, cells * SAMPLES_PER_CELL / max(n_rows, 1)), seed=0)
+    share = min(1.0, cells * SAMPLES_PER_CELL / max(n_rows, 1))
+    # PySpark ignores a named seed unless the fraction is named too.
+    sample = rows.select(*map(quoted, columns)).sample(fraction=share, seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(quoted(name))).alias(name) for name in columns))
     cuts = (
         f"transform(sequence(1L, {cells - 1}), _cell -> string(get({name}, int(_cell * size({name}) DIV {cells}))))"
@@ -112,6 +114,20 @@ def _z_value(cells: Sequence[str], bits: int) -> Column:
     return F.expr(" | ".join(f"shiftleft(bigint(bit_get({cell}, {bit})), {to})" for cell, bit, to in moves))
 
 
+def _place_in_strips(cells: Sequence[str], bits: int, n_files: int) -> Column:
+    """A number that orders rows by strip, then by their last cell. All columns are cut about equally often.
+
+    Files cut from the Z-order curve would be longer in the later columns, and would line up along its main borders,
+    so that a narrow range across one of those opens twice as many.
+    """
+    strip, files_per_strip = F.lit(0).cast("bigint"), n_files
+    for number, cell in enumerate(cells[:-1]):
+        parts = round(files_per_strip ** (1 / (len(cells) - number)))
+        strip = strip * parts + F.shiftright(F.col(cell) * parts, bits)
+        files_per_strip /= parts
+    return F.shiftleft(strip, bits) + F.col(cells[-1])
+
+
 def _may_hold(files: DataFrame, layout: _Layout, test: Filter) -> Column:
     """Whether a file's range leaves room for a row that passes a filter."""
     if test.column not in layout.cuts:
@@ -157,11 +173,15 @@ class ClusteredTable:
         bits = min(MAX_CELL_BITS, math.ceil(math.log2(n_files * CELLS_PER_FILE) / len(columns)))
         layout = _Layout(rows.schema.jsonValue(), bits, _quantiles(rows, columns, n_rows, 2**bits))
 
+        cells = list(layout.own_cells)
         placed = layout.with_cells(rows, layout.own_cells).select(
-            F.struct(*map(quoted, rows.columns)), _z_value(list(layout.own_cells), bits), F.spark_partition_id()
+            F.struct(*map(quoted, rows.columns)),
+            _place_in_strips(cells, bits, n_files),
+            _z_value(cells, bits),
+            F.spark_partition_id(),
         )
         order = ["z", *(F.col("row")[name] for name in columns)]
-        ranged = placed.toDF("row", "z", "split").repartitionByRange(n_files, *order, "split")
+        ranged = placed.toDF("row", "place", "z", "split").repartitionByRange(n_files, "place", *order, "split")
         ordered = ranged.sortWithinPartitions(*order).select("row.*")
         with self._versions.writing() as version:
             bloom = {f"parquet.bloom.filter.enabled#{columns[0]}": True, "parquet.bloom.filter.adaptive.enabled": True}
@@ -173,7 +193,7 @@ class ClusteredTable:
     def _list_files(self, folder: str, layout: _Layout) -> list[int]:
         """Store what each file holds, as it reads back, and return the size of them all.
 
-        The curve may jump within a file, so a file has one row of ranges for each coarse tile that it touches.
+        A file may run on into the next strip, so it has one row of ranges for each coarse tile that it touches.
         """
         ranges = (
             end(quoted(column)).alias(name)

@@ -1,5 +1,6 @@
 """The facet index and the clustered copy against plain counting and filtering."""
 
+import json
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pressmark.operators import filters
 from pressmark.plans.lookups import jobs
 from pressmark.session import settings
-from pressmark.sources.clustered import ClusteredTable
+from pressmark.sources.clustered import LAYOUT_FILE, ClusteredTable
 from pressmark.sources.facet_index import FacetIndex
 from pressmark.sources.versions import Versions
 from tests.support import in_order, rows_scanned, tuples
@@ -95,6 +96,13 @@ def test_the_copy_has_every_row_in_files_of_even_size(table, clustered):
     assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 4000
 
 
+def test_the_same_rows_are_cut_into_the_same_cells_every_time(spark, table, tmp_path):
+    for _ in range(2):
+        ClusteredTable(spark, str(tmp_path)).write(table, ["z", "row"])
+    first, second = (json.loads(path.read_text())["cuts"] for path in tmp_path.rglob(LAYOUT_FILE))
+    assert first == second
+
+
 @pytest.mark.parametrize(
     ("where", "share"),
     [
@@ -112,6 +120,13 @@ def test_a_lookup_finds_what_a_filter_does_and_reads_little(table, clustered, wh
     assert rows_scanned(rows) <= reading.n_rows <= share * reading.of_rows
 
 
+def test_a_fortnight_reads_little_wherever_it_lies(clustered):
+    for day in range(7, 343, 12):
+        period = [("row", "ge", START + timedelta(day)), ("row", "lt", START + timedelta(day + 14))]
+        reading = clustered.lookup(period).reading
+        assert 0 < reading.n_rows <= 0.25 * reading.of_rows, day
+
+
 def test_keys_may_come_as_a_table_and_absent_ones_are_not_scanned_for(spark, table, clustered):
     rows, reading = clustered.lookup(keys=spark.range(200).selectExpr("nullif(1500 + id DIV 2, 1500) AS z"))
     assert tuples(rows) == tuples(table.where("z BETWEEN 1501 AND 1599"))
