@@ -96,7 +96,8 @@ def verify_public(written: Tables, policy: Policy) -> DataFrame:
             forbidden[f"{name} that belong to private {parent}"] = strays
 
     profile = column_profile(written).select("table_name", "column_name", "n_rows", "n_filled")
-    checks = [profile, *(row_counts({what: rows}) for what, rows in forbidden.items())]
+    # As one query, the checks share the keys of a parent table.
+    checks = [profile, row_counts(forbidden)] if forbidden else [profile]
     counted, *offences = concurrently(profile.sparkSession, lambda check: check.toArrow(), checks)
     counts = (row.values() for offence in offences for row in offence.to_pylist())
     if leaks := leaks + [f"{count} rows of {what}" for what, count in counts if count]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pressmark import scratch
@@ -15,6 +15,8 @@ from pressmark.operators import medians
 from pressmark.operators.joins import salted_join
 
 STATISTICS = VIEWS["variable_statistics"]
+# Up to this share of all rows, copying those of the large variables costs less than picking them out in every pass.
+WORTH_COPYING = 0.5
 
 
 def with_finite_value(values: DataFrame) -> DataFrame:
@@ -47,11 +49,12 @@ def variable_statistics(
     All rows of a variable count, repeats and revisions included. The variables are sized first, and
     those of at most ``group_limit`` rows are summarised in a single aggregate. Larger ones are never
     held by one task: their entities are counted in two stages and their medians are found by
-    narrowing a bracket.
+    narrowing a bracket. That takes several passes, which read a copy of just their rows.
     """
     values = with_finite_value(values)
     sizes = values.groupBy("variable_id").agg(F.count("*").alias("n_rows"), F.max("loaded_at").alias("loaded_at"))
-    is_large = F.col("n_rows") > group_limit
+    is_large, share = F.col("n_rows") > group_limit, Observation()
+    sizes = sizes.observe(share, (F.sum(F.when(is_large, F.col("n_rows"))) / F.sum("n_rows")).alias("large"))
     listed = (choose(sizes) if choose else sizes.where(is_large)).select("variable_id", is_large.alias("is_large"))
     listed, found = scratch.materialize_measured(listed, large=F.count_if("is_large"))
     values, large = values.drop("obs_value", "loaded_at"), listed.where("is_large")
@@ -68,7 +71,10 @@ def variable_statistics(
         medians.small_group_median(F.col("value")).alias("median_value"),
     )
     if found["large"]:
-        totals = salted_join(values, large, "variable_id").groupBy("variable_id")
+        of_large = salted_join(values, large, "variable_id").drop("is_large")
+        if share.get["large"] <= WORTH_COPYING:
+            values = of_large = scratch.materialize(of_large)
+        totals = of_large.groupBy("variable_id")
         totals = totals.agg(*fixed_size_statistics(), F.count_distinct("entity_id").alias("n_entities"))
         middles = medians.large_group_medians(values, large, "variable_id", group_limit)
         summary = summary.unionByName(totals.join(middles.toDF("variable_id", "median_value"), "variable_id", "left"))

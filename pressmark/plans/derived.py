@@ -66,6 +66,11 @@ def table(db: Database, name: str) -> DataFrame:
     return RECIPES[name](db) if name in RECIPES and name not in db else db[name]
 
 
+def source_tables(db: Database) -> dict[str, DataFrame]:
+    """The tables of a snapshot that others are derived from: the articles, with their markdown, and the charts."""
+    return {name: posts.with_markdown(db.for_parsing(name)) for name in CONTENT_TABLES} | {"charts": db["charts"]}
+
+
 def snapshot_tables(db: Database) -> dict[str, DataFrame]:
     """Everything a snapshot holds, the costliest tables first. Links and embeds share one pass over the HTML."""
     tags = scratch.materialize(db.for_parsing("posts").select("post_id", extraction.address_tags().alias("tags")))

@@ -79,10 +79,19 @@ def publish_public_snapshot(
 
 
 def _staged(db: Database, statistics: DataFrame, root: PublicRoot) -> Release:
-    """Derive from the public rows alone, so that no draft is even parsed."""
-    public = publishing.public_tables({name: db[name] for name in EDITORIAL}, publishing.PUBLIC_POLICY)
-    tables = derived.snapshot_tables(Overlay(db, public)) | {"variable_statistics": statistics}
-    return root.stage(tables, publishing.PUBLIC_POLICY)
+    """Derive from the public rows alone, so that no draft is even parsed.
+
+    The articles and charts are written first and then read from there, so that any merge behind them runs once.
+    """
+    editorial = {name: db[name] for name in EDITORIAL}
+
+    def public(tables: audits.Tables) -> Database:
+        return Overlay(db, publishing.public_tables(tables, publishing.PUBLIC_POLICY))
+
+    def complete(written: audits.Tables) -> audits.Tables:
+        return derived.snapshot_tables(public(editorial | written)) | {"variable_statistics": statistics}
+
+    return root.stage(derived.source_tables(public(editorial)), publishing.PUBLIC_POLICY, complete)
 
 
 def _opened(root: PublicRoot, stored_counts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,21 @@ class PublicRoot:
     def current(self) -> Database:
         return Database(self._spark, self._versions.latest().folder)
 
-    def stage(self, tables: Tables, policy: publishing.Policy) -> Release:
-        """Write the tables into the private folder and verify them there. If they fail, nothing of them remains."""
+    def stage(
+        self, tables: Tables, policy: publishing.Policy, complete: Callable[[Tables], Tables] | None = None
+    ) -> Release:
+        """Write the tables into the private folder and verify them there. If they fail, nothing of them remains.
+
+        ``complete`` gets the tables as written and gives the whole release, whose other tables are then written too.
+        """
         staging = TemporaryFolder(self._spark, self._private)
         try:
             staged = Database(self._spark, f"{staging.uri}/{TABLES}")
-            write_tables(self._spark, tables, staged.folder)
-            return Release(staging, publishing.verify_public(staged.as_stored(tables), policy))
+            written = write_tables(self._spark, tables, staged.folder)
+            if complete:
+                others = {name: rows for name, rows in complete(written).items() if name not in written}
+                written |= write_tables(self._spark, others, staged.folder)
+            return Release(staging, publishing.verify_public(staged.as_stored(written), policy))
         except BaseException:
             staging.remove()
             raise

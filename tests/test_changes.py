@@ -168,3 +168,21 @@ def test_no_file_under_the_public_root_keeps_anything_private(spark, tables, tmp
     assert everything_under(root) == released
     opened = jobs.open_snapshot_catalogue(spark, PublicRoot(spark, str(root)).current().folder)
     assert tuples(opened, "table_name", "column_name", "n_rows") == [row[:3] for row in catalogue]
+
+
+def test_a_release_keeps_null_and_repeated_keys_as_they_are(spark, tables):
+    image = {"content_html": "<img src=x>"}
+    folder = tables(
+        posts=[*[post(1, "twice", **image)] * 2, post(2, None), post(None, "keyless"), post(3, "unsure", None)],
+        posts_gdocs=[{"gdoc_id": "d", "published": True}],
+        posts_revisions=[revision(1, post(4, "new", **image))] * 2,
+        records_later=dump(
+            charts=[{"chart_id": 1}, {"chart_id": 2, "config": '{"originUrl": "/unsure"}'}],
+            tag_links=[{"tag_id": 1, "post_id": key} for key in (1, 1, 3, 4, None)],
+        ),
+    )
+    counts = {row[:2]: row[2:] for row in tuples(jobs.release_public_database(spark, folder))}
+    assert counts["posts", "post_id"] == (5, 4) and counts["posts", "markdown"] == (5, 3)
+    assert counts["posts_unified", "slug"] == counts["posts_unified_with_content", "slug"] == (6, 4)
+    assert counts["post_links", "url"] == (3, 3) and counts["post_charts", "post_id"] == (0, 0)
+    assert counts["tag_links", "post_id"] == (4, 3) and counts["charts_broken_origin_url", "chart_id"] == (1, 1)

@@ -145,6 +145,12 @@ def test_a_config_is_parsed_once(plans_of, name):
     assert plans_of(name).count("parseJson") == 1
 
 
+def test_a_release_merges_each_table_of_revisions_once(plans_of):
+    plans = plans_of("release_public_database")
+    merges = re.findall(r"FileScan parquet \[revision_id.*/(\w+)\.parquet", plans)
+    assert sorted(merges) == ["posts_gdocs_revisions", "posts_revisions"]
+
+
 def test_filters_and_column_choices_reach_the_scan(plans_of):
     assert "config" not in plans_of("lookup_rows")
     assert "content_" not in plans_of("posts_unified")

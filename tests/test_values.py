@@ -14,9 +14,10 @@ from pressmark.operators import medians, statistics
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.plans.snapshots.jobs import build_snapshot
 from pressmark.plans.values import jobs
+from pressmark.session import settings
 from pressmark.sources.stored_statistics import StoredStatistics
 from pressmark.sources.tables import Database
-from tests.support import assert_matches_sql, assert_same_rows, parse_json, read_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, parse_json, physical_plan, read_rows, tuples
 
 
 def is_finite(value) -> bool:
@@ -28,6 +29,19 @@ def test_variables_over_the_size_limit_get_the_same_statistics(spark, small):
     assert_matches_sql(summary, small, plain_sql("variable_statistics"))
 
 
+@pytest.mark.parametrize(("n_small", "is_copied"), [(400, True), (4, False)])
+def test_large_variables_are_copied_once_unless_they_are_most_of_the_table(spark, tables, n_small, is_copied):
+    odd = [None, math.nan, math.inf, 2.0, 2.0, -1.0, 7.5]
+    rows = [(variable, key % 9 or None, odd[key % 7]) for variable in (1, None) for key in range(100)]
+    rows += [(2 + key // 2, key, odd[key % 7]) for key in range(n_small)] + [(0, None, None)] * 60
+    folder = tables(data_values=[dict(zip(("variable_id", "entity_id", "obs_value"), row)) for row in rows])
+    values = Database(spark, folder)["data_values"]
+    summary = statistics.variable_statistics(values, group_limit=50)
+    assert_same_rows(tuples(summary), tuples(statistics.variable_statistics(values)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        assert physical_plan(summary).count("data_values.parquet") == (1 if is_copied else 3)
+
+
 @pytest.mark.parametrize("limit", [2, 1000])
 def test_narrowing_finds_exact_medians(spark, limit):
     chance = random.Random(limit)
