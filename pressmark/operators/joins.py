rank_entities: find current values and rank them in one shuffle

Symptom: Ranking 32 MB of observations wrote 247 MB of shuffle and read 387 MB.
Evidence: Rows were dealt by variable, entity and year (140 MB, read twice), which scatters each ranked group; leaders (78 MB) and group sizes (30 MB) then took a shuffle each.
Fix: Deal rows by variable and year once, then pick current values, count and rank in place; groups that a count of hash slots finds hot keep the staged plan, and only those slots, a few per task, are broadcast.
Effect: at 1 GB of input CPU 640 -> 373 s, shuffle 3.06 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.70 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 705 MB; at 6 GB of input CPU 2598 -> 1493 s, shuffle 19.83 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 4.19 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 525 -> 358 s, shuffle 2.31 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.87 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 604 -> 671 MB.

@@ -26,6 +26,8 @@ ROW_OVERHEAD = 32
 PART_OF_TASK = 0.25
 # Narrow rows take many times their shuffled bytes to sort, so a task of a large join gets about this many at most.
 ROWS_PER_TASK = 2**20
+# Keys that are too many to count one by one are counted in this many hash slots for each task.
+SLOTS_PER_TASK = 64
 
 
 def _names(keys: Keys) -> list[str]:
@@ -100,6 +102,19 @@ def _hot_keys(facts: DataFrame, keys: list[str], tasks: int) -> tuple[DataFrame,
     return scratch.materialize(hot), counted.get["rows"] or 0
 
 
+def split_hot(rows: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+    """The rows that a plain shuffle by the keys deals out evenly, and the rows of keys too frequent for that.
+
+    Only slots of keys are counted and only hot slots are broadcast, so both are bounded by the number of tasks.
+    """
+    # Counting for more tasks than there are keeps a task's load even when several frequent keys meet in it.
+    tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*_names(on)), F.lit(tasks * SLOTS_PER_TASK))
+    hot, _ = _hot_keys(rows.select(slot.alias("_slot")), ["_slot"], tasks)
+    hot, is_hot = F.broadcast(hot), F.xxhash64(slot) == F.col("_key")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def salted_join(facts: DataFrame, details: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An inner or left join of a very large table with one that has few rows per key.
 

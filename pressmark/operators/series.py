@@ -6,13 +6,17 @@ runs. A series then has at most one row per calendar year, however often it was
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressmark.functions import numbers, times
 from pressmark.functions.columns import named
+from pressmark.operators.joins import split_hot, stack
 
 OBSERVATION_KEY = ("variable_id", "entity_id", "obs_year")
+RANKED_GROUP = ("variable_id", "obs_year")
 HAS_WHOLE_KEY = "entity_id IS NOT NULL AND obs_year IS NOT NULL"
 
 
@@ -27,9 +31,17 @@ def latest_observations(values: DataFrame) -> DataFrame:
     return winners.select(*OBSERVATION_KEY, "winner.obs_value", "winner.loaded_at")
 
 
-def current_values(values: DataFrame) -> DataFrame:
-    """(variable_id, entity_id, obs_year, obs_value) for each key that has a value now."""
-    return latest_observations(values).where("obs_value IS NOT NULL").drop("loaded_at")
+def current_values(values: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
+    """(variable_id, entity_id, obs_year, obs_value) for each key that has a value now.
+
+    With ``gather_by``, a part of the key, the one shuffle also brings each such group into one task, so a window
+    over it needs no other. Hot groups stay spread over the tasks, and an added ``is_gathered`` is false for them.
+    """
+    if not gather_by:
+        return latest_observations(values).where("obs_value IS NOT NULL").drop("loaded_at")
+    even, hot = split_hot(values.where(HAS_WHOLE_KEY), gather_by)
+    gathered = current_values(even.repartition(*gather_by)).withColumn("is_gathered", F.lit(True))
+    return gathered.unionByName(current_values(hot).withColumn("is_gathered", F.lit(False)))
 
 
 def _in_year_order() -> Window:
@@ -72,21 +84,27 @@ def _quartile(position: Column, size: Column) -> Column:
 def leading_entities(current: DataFrame, count: int) -> DataFrame:
     """The ``count`` entities with the highest values of each variable and year, with their ranks.
 
-    Each task keeps only its own leaders before the shuffle. Their ranks depend on leaders alone,
-    and the quartile on a plain count, so no task sorts all entities of a variable and year.
+    Groups that :func:`current_values` has gathered are counted and ranked where they lie. Of any other, each task
+    keeps only its own leaders before the shuffle. Their ranks depend on leaders alone, and the quartile on a
+    plain count, so no task sorts all entities of a hot variable and year.
     """
-    group = ["variable_id", "obs_year"]
+    group = list(RANKED_GROUP)
     by_value = Window.partitionBy(*group).orderBy(F.desc("obs_value"))
     by_value_and_id = Window.partitionBy(*group).orderBy(F.desc("obs_value"), "entity_id")
-    leaders = current.withColumn("position", F.row_number().over(by_value_and_id)).where(F.col("position") <= count)
-    ranked = leaders.withColumns(
-        {"value_rank": F.rank().over(by_value), "distinct_rank": F.dense_rank().over(by_value)}
-    )
-    sizes = current.groupBy(*group).agg(F.count("*").alias("n_entities"))
+    whole_group = by_value_and_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(by_value_and_id).alias("position")
+    ranks = {"value_rank": F.rank().over(by_value), "distinct_rank": F.dense_rank().over(by_value)}
+
+    def leaders(rows: DataFrame, *extra: Column) -> DataFrame:
+        return rows.select("*", position, *extra).where(F.col("position") <= count).withColumns(ranks)
+
+    current = current.dropna(subset=group)
+    is_gathered = F.col("is_gathered") if "is_gathered" in current.columns else F.lit(False)
+    gathered, spread = current.where(is_gathered), current.where(~is_gathered)
+    sizes = spread.groupBy(*group).agg(F.count("*").alias("n_entities"))
+    parts = leaders(gathered, F.count("*").over(whole_group).alias("n_entities")), leaders(spread).join(sizes, group)
     quartile = _quartile(F.col("position"), F.col("n_entities")).alias("quartile")
-    return ranked.join(sizes, group).select(
-        *group, "position", "entity_id", "obs_value", "value_rank", "distinct_rank", quartile, "n_entities"
-    )
+    return stack(parts).select(*group, "position", "entity_id", "obs_value", *ranks, quartile, "n_entities")
 
 
 def changes_since(values: DataFrame, since: str) -> DataFrame:

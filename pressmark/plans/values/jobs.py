@@ -93,13 +93,13 @@ def entity_coverage(spark: SparkSession, folder: str, min_variables: int = 2) ->
     )
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return series.current_values(Database(spark, folder)["data_values"])
+def _current(spark: SparkSession, folder: str, gather_by: Sequence[str] = ()) -> DataFrame:
+    return series.current_values(Database(spark, folder)["data_values"], gather_by)
 
 
 def rank_entities(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
     """Rank the entities with the highest current values for every variable and year."""
-    return series.leading_entities(_current(spark, folder), count)
+    return series.leading_entities(_current(spark, folder, series.RANKED_GROUP), count)
 
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from pressmark import scratch
 from pressmark.cli import all_jobs
-from pressmark.operators import joins
+from pressmark.operators import joins, series
 from pressmark.operators.joins import fits_broadcast, salted_join
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.session import settings
 from pressmark.sources import tables as table_source
-from tests.support import assert_matches_sql, in_order, physical_plan, tuples, write_folder
+from tests.support import assert_matches_sql, explained, in_order, physical_plan, tuples, write_folder
 
 JOBS = all_jobs()
 HOT_ROWS = 30_000
@@ -140,6 +140,27 @@ def test_top_lists_are_cut_before_their_shuffle(plans_of, name):
     assert re.search("WindowGroupLimit .* Partial", plans_of(name))
 
 
+def test_ranking_shuffles_each_observation_once(spark, tables):
+    keys = [(key % 500, key // 500, 2000 + key % 7) for key in range(7000)]
+    rows = [dict(zip(series.OBSERVATION_KEY, key), obs_value=1.0, loaded_at=datetime(2024, 1, 1)) for key in keys]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranked = JOBS["rank_entities"](spark, tables(data_values=rows))
+        assert len(ranked.collect()) == len(rows)
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\([^)]*rowCount=([^,)]+)", explained(ranked))
+    assert sum(map(float, shuffled)) == len(rows)
+
+
+@pytest.mark.parametrize("hot_entity", ["id", "5L"])
+def test_a_hot_group_is_not_gathered_for_ranking(spark, hot_entity):
+    row = f"IF(id % 5 = 0, (0L AS variable_id, {hot_entity} AS entity_id), (id % 3000 AS variable_id, id AS entity_id))"
+    values = spark.range(HOT_ROWS).selectExpr(
+        f"inline(array({row}))", "2000 AS obs_year", "double(id) AS obs_value", "TIMESTAMP_NTZ'2024' AS loaded_at"
+    )
+    current = series.current_values(values, series.RANKED_GROUP)
+    assert tuples(current.where("variable_id = 0").select("is_gathered").distinct()) == [(False,)]
+    assert current.where("is_gathered").count() > HOT_ROWS * 0.75
+
+
 @pytest.mark.parametrize("name", ["chart_config_columns", "charts_broken_origin_url", "validate_chart_configs"])
 def test_a_config_is_parsed_once(plans_of, name):
     assert plans_of(name).count("parseJson") == 1

@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pressmark.operators import medians, statistics
+from pressmark.operators import medians, series, statistics
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.plans.snapshots.jobs import build_snapshot
 from pressmark.plans.values import jobs
@@ -71,6 +71,27 @@ def test_statistics_of_one_value_and_of_none(spark, tables):
     ]
 
 
+def test_hot_and_ordinary_groups_rank_alike_on_odd_rows(spark, tables):
+    chance = random.Random(0)
+    rows = [
+        {
+            "variable_id": chance.choice([1, 1, *[chance.randrange(400)] * 7, None]),
+            "entity_id": chance.choice([*range(30), None]),
+            "obs_year": chance.choice([2000, 2000, -5, None]),
+            "obs_value": chance.choice([None, math.nan, math.inf, -1.0, 0.0, 2.0, 2.0, chance.random()]),
+            "loaded_at": datetime(2024, 1, chance.randrange(1, 4)),
+        }
+        for _ in range(4000)
+    ]
+    rows += [*rows[:500], {"entity_id": 1, "obs_year": 1990, "obs_value": 1.0, "loaded_at": datetime(2024, 1, 1)}]
+    folder = tables(data_values=rows)
+    statement = f"SELECT * FROM ({plain_sql('rank_entities')}) WHERE variable_id IS NOT NULL"
+    assert_matches_sql(jobs.rank_entities(spark, folder), folder, statement)
+    ungathered = series.current_values(Database(spark, folder)["data_values"])
+    assert_matches_sql(series.leading_entities(ungathered, 3), folder, statement)
+    assert tuples(jobs.rank_entities(spark, tables())) == []
+
+
 def test_a_refresh_writes_only_changed_variables_and_survives_a_stop(spark, tiny, tmp_path):
     values = Database(spark, tiny)["data_values"]
     stored = StoredStatistics(spark, str(tmp_path))
