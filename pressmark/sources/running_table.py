@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import islice, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pressmark.sources.files import Folder
@@ -122,16 +122,26 @@ class RunningTable:
 
     def _write(self, version: Version, rows: DataFrame, others: Manifest) -> None:
         """Write the partitions of ``rows``, and a manifest that lists them together with the ``others``."""
-        folder, parted = f"{version.folder}/rows", rows.withColumn("_part", F.expr(others.partition_by))
-        if not others.partition_by.isdigit():
-            parted = parted.hint("rebalance", "_part")
-        parted.write.partitionBy("_part").parquet(folder)
-        sizes = self._spark.read.schema(f"{self._schema}, _part string").parquet(folder).groupBy("_part").count()
+        folder = f"{version.folder}/rows"
+        sizes = self._write_partitions(rows, others.partition_by, folder)
         relative = folder.removeprefix(f"{self._current.root.uri}/")
-        written = {name: (f"{relative}/_part={name}", size) for name, size in sizes.collect()}
+        written = {name: (f"{relative}/_part={name}", size) for name, size in sizes.items()}
         manifest = others._replace(partitions=others.partitions | written)
         Folder(self._spark, version.folder).create(MANIFEST, json.dumps(manifest._asdict()))
 
+    def _write_partitions(self, rows: DataFrame, partition_by: str, folder: str) -> dict[str, int]:
+        """Write the rows, and give the size of each partition that got any. A lone one is counted as it is written."""
+        part = F.expr(partition_by)
+        if partition_by.isdigit():
+            counted = Observation()
+            rows = rows.observe(counted, F.count("*").alias("rows"))
+            rows.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
+            size = counted.get["rows"]
+            return {str(int(partition_by)): size} if size else {}
+        rows.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+        written = self._spark.read.schema(f"{self._schema}, _part string").parquet(folder)
+        return dict(written.groupBy("_part").count().collect())
+
     def _newest(self) -> list[Version]:
         return [
             version for versions in (self._changes, self._current) for version in islice(versions.newest_first(), 1)

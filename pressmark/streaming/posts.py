@@ -46,7 +46,7 @@ class LiveArticles(StreamJob):
     """The articles of both systems with their markdown, links and embeds, under their editors' revisions.
 
     All that derives from an article is stored in the article's own row. One revision therefore replaces all of it
-    in one step, and the five :meth:`tables` can never disagree. A deleted article keeps a row, so that a late,
+    in one step, and the five tables can never disagree. A deleted article keeps a row, so that a late,
     older revision cannot revive it. For other jobs the tables are written out as a version under ``OUTPUT/snapshots``,
     when the stream ends and after every ``snapshot_every`` batches while it runs.
     """
@@ -97,11 +97,14 @@ class LiveArticles(StreamJob):
         versions, number = Versions(self.spark, f"{self.output}/snapshots"), self.table.next_batch() - 1
         if not (version := versions.get(number)):
             with versions.writing(number) as version:
-                write_tables(self.spark, self.tables(), version.folder)
+                written = write_tables(self.spark, self.tables(), version.folder)
+                # Each written table holds one system's articles, already merged with their revisions.
+                unified = posts.unify(written["posts"], written["posts_gdocs"])
+                write_tables(self.spark, {"posts_unified": unified}, version.folder)
         return Database(self.spark, version.folder)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The two tables of articles, and the three derived from them, as a snapshot would hold them."""
+        """The two tables of articles, and those of their links and embeds, as a snapshot holds them."""
         current = self.table.read().where("NOT deleted")
         legacy = current.where("gdoc_id IS NULL").withColumnRenamed("wordpress_id", "post_id")
         gdocs = current.where("gdoc_id IS NOT NULL")
@@ -110,14 +113,16 @@ class LiveArticles(StreamJob):
             "posts_gdocs": gdocs.select(*EDITORIAL["posts_gdocs"].columns, "markdown"),
             "post_links": extraction.link_rows(legacy, F.col("links")),
             "post_charts": extraction.embed_rows(legacy, F.col("embeds")),
-            "posts_unified": posts.unify(legacy, gdocs),
         }
 
     def result(self) -> DataFrame:
-        """One row per article: whether it is live, its numbers of links and embeds, and its markdown."""
+        """One row per article: whether it is live, its numbers of links and embeds, and its markdown.
+
+        The slugs that documents have taken come from the :meth:`snapshot`, which is written now if it is missing.
+        """
         current, is_legacy = self.table.read().where("NOT deleted"), F.isnull("gdoc_id")
         sizes = {f"n_{name}": F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in ("links", "embeds")}
         counted = current.withColumns({name: F.when(is_legacy, size) for name, size in sizes.items()})
-        flagged = flag_matches(counted, published_only(current).where(~is_legacy), "slug", "is_taken")
+        flagged = flag_matches(counted, published_only(self.snapshot()["posts_gdocs"]), "slug", "is_taken")
         is_live = F.col("published").eqNullSafe(True) & ~(is_legacy & F.col("is_taken"))
         return flagged.select(*self.keys, "revision_id", "slug", "title", is_live.alias("is_live"), *sizes, "markdown")

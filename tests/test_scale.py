@@ -172,6 +172,12 @@ def test_a_release_merges_each_table_of_revisions_once(plans_of):
     assert sorted(merges) == ["posts_gdocs_revisions", "posts_revisions"]
 
 
+def test_live_posts_are_found_from_the_written_articles(plans_of):
+    scanned = re.findall(r"FileScan parquet .*/table/current/version=[1-9]", plans_of("stream_article_revisions"))
+    # One scan each for posts, documents, links, embeds and the result.
+    assert len(scanned) == 5
+
+
 def test_filters_and_column_choices_reach_the_scan(plans_of):
     assert "config" not in plans_of("lookup_rows")
     assert "content_" not in plans_of("posts_unified")

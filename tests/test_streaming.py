@@ -14,7 +14,7 @@ from pressmark.errors import IntegrityError
 from pressmark.plans.live import jobs
 from pressmark.plans.plain_sql import plain_sql
 from pressmark.session import settings
-from pressmark.sources.running_table import RunningTable, obsolete_folders
+from pressmark.sources.running_table import Manifest, RunningTable, obsolete_folders
 from pressmark.sources.tables import Database
 from pressmark.sources.versions import Versions
 from pressmark.streaming.values import CurrentValues
@@ -82,6 +82,20 @@ def test_a_running_table_takes_each_batch_once_and_compacts_itself(spark, tmp_pa
     assert obsolete_folders(spark, str(tmp_path), keep=2) == obsolete
 
 
+@pytest.mark.parametrize("ids", [[], [None, 1, 1]])
+def test_a_table_in_one_piece_is_counted_by_the_job_that_writes_it(spark, tmp_path, ids):
+    table, context = RunningTable(spark, str(tmp_path), "id long", lambda rows: rows), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        stored = table.replace(0, spark.createDataFrame([(key,) for key in ids], "id long"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(stored) == [(key,) for key in ids]
+    partitions = Manifest.of(spark, Versions(spark, f"{tmp_path}/current").latest()).partitions
+    assert {name: size for name, (_, size) in partitions.items()} == ({"0": len(ids)} if ids else {})
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1
+
+
 @pytest.fixture
 def counters(spark, tmp_path) -> RunningTable:
     """A table of 1000 counters at 1, in ten partitions, that compacts itself after every second batch."""
@@ -231,6 +245,27 @@ def test_late_revisions_revive_nothing_and_a_hidden_post_returns(spark, land, ou
     assert second == [(None, "d", 1, True, None, None), (1, None, 6, True, 0, "**new**")]
 
 
+def test_articles_with_null_and_repeated_keys_are_merged_and_null_slugs_hide_nothing(spark, tables):
+    def published(slug, **columns) -> dict:
+        return {"slug": slug, "published": True} | columns
+
+    legacy = [published(slug, post_id=key) for key, slug in [(1, "a"), (1, "a"), (2, None), (None, "b"), (3, "c")]]
+    gdocs = [published(slug, gdoc_id=key) for key, slug in [("d", "a"), ("d", "a"), ("e", None), ("f", "c")]]
+    folder = tables(
+        posts=legacy,
+        posts_gdocs=[*gdocs, {"gdoc_id": "g", "slug": "b"}],
+        posts_gdocs_revisions=[{"revision_id": 1, "gdoc_id": "f", "deleted": True}] * 2,
+    )
+    articles, keys = jobs.stream_article_revisions(spark, folder), ("wordpress_id", "gdoc_id")
+    live = [(None, None), (None, "d"), (None, "e"), (2, None), (3, None)]
+    assert tuples(articles.where("is_live"), *keys) == tuples(spark.table("posts_unified"), *keys) == live
+    assert tuples(articles.where("NOT is_live"), *keys) == [(None, "g"), (1, None)]
+
+
+def test_no_articles_give_empty_tables(spark, tables):
+    assert tuples(jobs.stream_article_revisions(spark, tables())) == tuples(spark.table("posts_unified")) == []
+
+
 def test_the_latest_load_wins_whenever_it_arrives(spark, land, output):
     landing = land("data_values", value(1, 5.0, 9), value(2, 5.0, 0), value(3, None, 0), value(None, 1.0, 0))
     jobs.merge_data_values(spark, landing, output)
